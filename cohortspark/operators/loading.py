@@ -127,7 +127,7 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     pending, _ = run_concurrently(
         rows.sparkSession,
         lambda: materialize(accepted.select(*rows.columns, versions.alias("versions")).sortWithinPartitions("load_tag")),
-        lambda: quarantine.append(rejected),
+        lambda: quarantine.upsert(rejected, in_load),
     )
 
     tags = [row[0] for row in pending.select("load_tag").distinct().orderBy("load_tag").take(MAX_SINGLE_COMMITS + 1)]

@@ -66,14 +66,15 @@ def apply_mapping(documents: DataFrame, mapping: Mapping[str, FieldMapping]) ->
     """
     documents = without_helpers(documents)
     present = {column.name: column.dataType for column in documents.schema}
-    columns = {name: quoted(name) for name in present}
+    metadata = {column.name: column.metadata for column in documents.schema}
+    columns = {name: F.col(quoted(name)) for name in present}
     for name, declared in {**mapping, **_SYSTEM_MAPPING}.items():
-        value = F.expr(columns[name] if name in present else "NULL")
+        value = columns.get(name, F.lit(None))
         if isinstance(declared.datatype, T.ArrayType) and isinstance(present.get(name), T.AtomicType):
             value = F.array_compact(F.array(value))
         if present.get(name) != declared.datatype:
             value = value.cast(declared.datatype)
-        columns[name] = value.alias(name, metadata={"kind": declared.kind})
+        columns[name] = value.alias(name, metadata={**metadata.get(name, {}), "kind": declared.kind})
     analyzed = {token_column(name): tokens(quoted(name)) for name, declared in mapping.items() if declared.kind == "text"}
     return documents.select(*columns.values()).withColumns(analyzed)
 

@@ -11,7 +11,7 @@ from cohortspark.session import shuffle_width
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **totals: Total) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` but without gathering a group in one task.
 
     Groups are salted by the column ``spread_by``. Only their subtotals, one per salt, meet in a

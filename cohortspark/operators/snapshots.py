@@ -79,7 +79,8 @@ def _related(keys: DataFrame, table: DataFrame, column: str) -> DataFrame:
     if not isinstance(table.select(column).schema[0].dataType, ArrayType):
         return table.withColumn("_key", F.col(column)).join(keys, "_key").drop("_key")
     # Rows have no identity, so it is their lists that are matched. A list reached twice counts once.
-    listed = table.where(F.array_size(column) > 0).withColumn("_list", F.unhex(F.sha2(F.to_json(column), 256)))
+    spelled = F.array_join(F.transform(column, lambda element: F.hex(element.cast("string"))), ",", "null")
+    listed = table.where(F.array_size(column) > 0).withColumn("_list", F.unhex(F.sha2(spelled, 256)))
     elements = listed.select("_list", F.explode(column).alias("_key")).distinct()
     reached = elements.join(keys, "_key").select("snapshot_id", "_list").distinct()
     return listed.join(reached, "_list").drop("_list")
@@ -109,9 +110,10 @@ def create_snapshots(workspace: Workspace, tables: Mapping[str, DataFrame], asse
 
 def read_snapshot(workspace: Workspace, asset: Asset, table: str, snapshot_id: str) -> DataFrame:
     """One table of one snapshot that :func:`create_snapshots` wrote."""
-    rows = workspace.table(f"snapshots/{asset.name}/{table}").read()
-    folder = _folder(F.lit(snapshot_id), rows.schema["_folder"].metadata["of"])
-    return rows.where((F.col("_folder") == folder) & (F.col("snapshot_id") == snapshot_id)).drop("_folder", "snapshot_id")
+    stored = workspace.table(f"snapshots/{asset.name}/{table}")
+    folder = _folder(F.lit(snapshot_id), stored.schema()["_folder"].metadata["of"])
+    rows = stored.read().where((F.col("_folder") == folder) & (F.col("snapshot_id") == snapshot_id))
+    return rows.drop("_folder", "snapshot_id")
 
 
 def _folder(snapshot_id: Column, folders: int) -> Column:

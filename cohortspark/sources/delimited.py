@@ -14,7 +14,7 @@ from cohortspark.functions.arrays import using
 from cohortspark.functions.cells import clean_cell, header_name, typed_cell
 from cohortspark.model import Table
 from cohortspark.sources.raw_files import RawFiles, spread_records
-from cohortspark.sources.records import STRAY_QUOTE, TOO_FEW_CELLS, UNKNOWN_VALUES, type_records
+from cohortspark.sources.records import STRAY_QUOTE, TOO_FEW_CELLS, type_records
 
 
 @dataclass(frozen=True)

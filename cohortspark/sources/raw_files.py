@@ -95,6 +95,9 @@ class StoredFiles(RawFiles):
         headed = lines.join(layouts.hint("rebalance"), "_source_path")
         return headed.withColumn("_is_header", F.col("_position") == F.col("_first")).drop("_first")
 
+    def _scan(self, **options) -> DataFrame:
+        return self._spark.read.text(self._path, recursiveFileLookup=True, **options)
+
 
 def spread_records(bodies: DataFrame, records: Column) -> DataFrame:
     """A row of ``_position`` and ``_text`` per record, shared out so that one large file is not one slow task."""

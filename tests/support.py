@@ -1,10 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortspark.plans.repository import SCHEMAS
+from cohortspark.sources.raw_files import InlineFiles
 
 
 def at(*parts: int) -> datetime:
@@ -31,6 +34,33 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
     return spark.createDataFrame(_arrow_table(schema, rows))
 
 
+def inline_files(spark: SparkSession, *bodies: str | None) -> InlineFiles:
+    """Files with these texts, named by their position."""
+    return InlineFiles(frame(spark, "source_path string, body string", [(str(n), body) for n, body in enumerate(bodies)]))
+
+
+def policies_of(spark: SparkSession, others: Iterable[tuple] = (), **readable: Iterable[str]) -> DataFrame:
+    """Policies that make each named member a reader of some snapshots."""
+    grants = [("datasnapshot", snapshot, "reader", member) for member in readable for snapshot in readable[member]]
+    return frame(spark, SCHEMAS["policies"], [*grants, *others])
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(owner: type, method: str, call_no: int):
+    """A context in which one call of a method raises :class:`Stopped` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == call_no:
+            raise Stopped
+        return original(*arguments, **options)
+
+    return mock.patch.object(owner, method, stopping)
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     """A data repository with these rows. The tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
