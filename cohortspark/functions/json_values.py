@@ -1,124 +1,134 @@
 """Strict JSON on top of ``from_json``.
 
-Left to itself ``from_json`` ignores whatever follows the first value and turns numbers into
-strings. Here the text is parsed with a seal after it, its own hash, which is only found in its place
-if the parser consumed everything. Values stay variants until their JSON type has been checked.
+Left to itself ``from_json`` ignores whatever follows the first value, and reads the number 1 and the
+string "1" alike. So a mark is first put at the start of every string in the text. Values are then
+read as text, whose first character tells their JSON type. An unmarked string, which no input can
+contain, is appended as a seal: it is only found in its place if the parser consumed everything.
+
+A *value* here is such marked text, with null for a JSON null, and *fields* are a map of them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType
 
 from cohortspark.functions.arrays import using
 from cohortspark.functions.times import parse_zoned_time
 from cohortspark.model import BOOLEAN, FLOAT, INTEGER, STRING, TIMESTAMP
 
-_OBJECT = "map<string,variant>"
+_MARK = "'"
+_SEAL = "end"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_QUOTED_NUMBER = {INTEGER: r"\A-?[0-9]+\z", FLOAT: r"\A-?[0-9]+(\.[0-9]+)?\z"}
+_QUOTED_NUMBER = {INTEGER: rf"\A{_MARK}-?[0-9]+\z", FLOAT: rf"\A{_MARK}-?[0-9]+(\.[0-9]+)?\z"}
 # A line break between two braces. It cannot be inside a string, where JSON escapes line breaks.
 _OBJECT_BREAK = r"\}[ \t\r]*+\n[ \t\r\n]*+\{"
-# The JSON type for the first three letters of a variant's Spark type.
-_JSON_TYPES = "STR:string,BOO:boolean,BIG:number,DEC:number,DOU:number,ARR:array,OBJ:object"
 
 
 def parse_object(text: Column) -> Column:
-    """The fields of a text that is exactly one JSON object, as a map to variants, else null."""
-    seal = _seal(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
+    """The fields of a text that is exactly one JSON object, else null."""
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(f',{{"{_SEAL}":0}}]'))
     return using(
-        F.from_json(sealed, f"array<{_OBJECT}>", _STRICT),
-        lambda pair: F.when(F.map_contains_key(F.get(pair, 1), seal), F.get(pair, 0)),
+        F.from_json(sealed, "array<map<string,string>>", _STRICT),
+        lambda pair: F.when(F.map_contains_key(F.get(pair, 1), _SEAL), F.get(pair, 0)),
     )
 
 
-def last_of_each_name(fields: Column) -> Column:
-    """The fields of a parsed object without those that a later field of the same name overrides."""
-
-    def last_only(entries: Column) -> Column:
-        names = F.reverse(entries["key"])
-        is_last = F.filter(entries, lambda entry, n: F.array_position(names, entry["key"]) == F.array_size(entries) - n)
-        return F.when(F.array_size(F.array_distinct(names)) == F.array_size(entries), entries).otherwise(is_last)
-
-    return F.map_from_entries(using(F.map_entries(fields), last_only))
-
-
-def split_array(text: Column) -> Column:
-    """The text of each element of a text that is exactly one JSON array, else null."""
-    seal = _seal(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal, F.lit("]]"))
+def parse_array(text: Column) -> Column:
+    """The values in a text that is exactly one JSON array, else null."""
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(f',["{_SEAL}"]]'))
     return using(
         F.from_json(sealed, "array<array<string>>", _STRICT),
-        lambda pair: F.when(F.get(F.get(pair, 1), 0) == seal, F.get(pair, 0)),
+        lambda pair: F.when(F.get(F.get(pair, 1), 0) == _SEAL, F.get(pair, 0)),
     )
 
 
-def holds_only_objects(array_text: Column) -> Column:
-    return F.forall(F.from_json(array_text, "array<struct<_:string>>", _STRICT), F.isnotnull)
-
-
-def split_sequence(text: Column) -> Column:
-    """The text of each object of a text that is wholly JSON objects separated by line breaks, else null.
+def parse_sequence(text: Column) -> Column:
+    """The values in a text that is one JSON value, or several objects separated by line breaks, else null.
 
     Each break becomes a seal between two array elements. A break inside an object leaves the array
     too short, and any other separator leaves a seal out of place.
     """
-    seal = _seal(text)
-    separated = F.regexp_replace(text, F.lit(_OBJECT_BREAK), F.concat(F.lit("},\n"), seal, F.lit(",{")))
-    sealed = F.concat(F.lit("["), separated, F.lit(","), seal, F.lit("]"))
+    separated = F.regexp_replace(_marked(text), _OBJECT_BREAK, f'}},\n"{_SEAL}",{{')
+    sealed = F.concat(F.lit("["), separated, F.lit(f',"{_SEAL}"]'))
     expected = F.regexp_count(text, F.lit(_OBJECT_BREAK)) + 1
 
-    def objects(elements: Column) -> Column:
-        seals = F.filter(elements, lambda _, position: position % 2 == 1)
-        whole = (F.array_size(elements) == 2 * expected) & (F.array_distinct(seals) == F.array(seal))
-        return F.when(whole, F.filter(elements, lambda _, position: position % 2 == 0))
+    def values(elements: Column) -> Column:
+        seals = F.array_distinct(F.filter(elements, lambda _, position: position % 2 == 1))
+        is_whole = (F.array_size(elements) == 2 * expected) & (seals == F.lit([_SEAL]))
+        return F.when(is_whole, F.array_remove(elements, _SEAL))
+
+    return using(F.from_json(sealed, "array<string>", _STRICT), values)
+
 
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), using(F.from_json(sealed, "array<string>", _STRICT), objects))
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def readable_text(value: Column) -> Column:
+    """A value without its marks, for showing it to a person."""
+    unmarked = F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1')
+    return F.coalesce(typed_value(value, STRING), unmarked)
 
 
-def as_object(value: Column) -> Column:
-    return value.try_cast(_OBJECT)
+def is_object(value: Column) -> Column:
+    return value.isNotNull() & value.startswith("{")
+
+
+def as_fields(value: Column) -> Column:
+    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
 
 
 def as_elements(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
 
 
-def unless_json_null(value: Column) -> Column:
-    return F.when(~F.is_variant_null(value), value)
+def field_key(name: str) -> str:
+    """The key under which parsed fields hold a name."""
+    return _MARK + name
 
 
-def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``array`` or ``object``; null for a JSON null."""
-    return F.try_element_at(F.str_to_map(F.lit(_JSON_TYPES)), F.substring(F.schema_of_variant(value), 1, 3))
+def field(fields: Column | str, name: str) -> Column:
+    return F.try_element_at(fields, F.lit(field_key(name)))
 
 
-def string_field(fields: Column, name: str) -> Column:
-    """The field of exactly this name if it is a JSON string, else null."""
-    return typed_value(F.try_element_at(fields, F.lit(name)), STRING)
+def field_types(fields: Column) -> Column:
+    """A ``field_name`` and ``json_type`` for each distinct name. Of two fields with one name the last counts."""
+
+    def described(backwards: Column) -> Column:
+        def describe(key: Column) -> Column:
+            entry = F.element_at(backwards, F.array_position(backwards["key"], key).cast("int"))
+            return F.struct(typed_value(key, STRING).alias("field_name"), json_type(entry["value"]).alias("json_type"))
+
+        return F.transform(F.array_distinct(backwards["key"]), describe)
+
+    return using(F.reverse(F.map_entries(fields)), described)
+
+
+def json_type(value: Column) -> Column:
+    """``string``, ``array``, ``object``, ``boolean`` or ``number``; null for a JSON null."""
+    return (
+        F.when(value.startswith(_MARK), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
 def typed_value(value: Column, datatype: DataType, quoted_numbers: bool = False) -> Column:
-    """A variant as a value of ``datatype``, or null when its JSON type does not fit."""
-    if isinstance(datatype, VariantType):
-        return value
+    """A value as ``datatype``, or null when its JSON type does not fit."""
+    if datatype == STRING:
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+    if datatype == BOOLEAN:
+        return F.when(value == "true", True).when(value == "false", False)
+    if datatype in (INTEGER, FLOAT):
+        if quoted_numbers:
+            value = F.when(value.rlike(_QUOTED_NUMBER[datatype]), F.substr(value, F.lit(2))).otherwise(value)
+        return value.try_cast(datatype.simpleString())
+    if datatype == TIMESTAMP:
+        return parse_zoned_time(typed_value(value, STRING))
     if isinstance(datatype, ArrayType):
         elements = F.transform(as_elements(value), lambda item: typed_value(item, datatype.elementType, quoted_numbers))
         return using(elements, lambda typed: F.when(F.forall(typed, F.isnotnull), typed))
-    if datatype == TIMESTAMP:
-        return parse_zoned_time(typed_value(value, STRING))
-    if datatype == FLOAT:
-        fits = json_type(value) == "number"
-    elif datatype in (STRING, INTEGER, BOOLEAN):
-        fits = F.schema_of_variant(value) == datatype.simpleString().upper()
-    else:
-        raise ValueError(f"JSON cannot be loaded into a column of type {datatype.simpleString()}")
-    typed = F.when(fits, value.try_cast(datatype.simpleString()))
-    if quoted_numbers and datatype in _QUOTED_NUMBER:
-        text = typed_value(value, STRING)
-        return typed.when(text.rlike(_QUOTED_NUMBER[datatype]), text.try_cast(datatype.simpleString()))
-    return typed
+    raise ValueError(f"JSON cannot be loaded into a column of type {datatype.simpleString()}")

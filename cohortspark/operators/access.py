@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import holds_any, sorted_set
 from cohortspark.operators.frames import latest_rows, union_all
-from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.skew import salted_join
 
 POLICY = ["resource_type", "resource_id", "policy_name"]
 GRANT = [*POLICY, "member_email"]
@@ -39,7 +39,7 @@ def visible_to(documents: DataFrame, policies: DataFrame, member: str, max_inlin
     first = grants.take(max_inline + 1)
     if len(first) <= max_inline:
         return documents.where(holds_any("snapshot_ids", {row[0] for row in first}))
-    readable = join_per_key(memberships(documents), grants.distinct(), "snapshot_id", "left_semi")
+    readable = salted_join(memberships(documents), grants.distinct(), ["snapshot_id"], "root_id", "left_semi")
     return documents.join(readable.select("root_id").distinct(), "root_id", "left_semi")
 
 

@@ -18,6 +18,8 @@ from cohortspark.sources.scratch import materialize
 WIDE_PAIRS = 1_000_000
 # The widest snapshots get one bit each. The rest, however many, take the ordinary join.
 MAX_WIDE_SNAPSHOTS = 16
+# At 16 KB per sketch, 2 MB for each field.
+MAX_BROADCAST_SKETCHES = 128
 
 
 def count_visible(
@@ -117,10 +119,31 @@ def change_impact(documents: DataFrame, policies: DataFrame, changes: DataFrame)
 def estimate_reach(documents: DataFrame, policies: DataFrame, **fields: str) -> DataFrame:
     """Estimate, under each given name, the distinct values of a field that each member's grants expose.
 
-    Every snapshot is reduced to a sketch of fixed size, so the work is documents plus grants, not their product.
+    Every snapshot is reduced to sketches of bounded size, so the work is documents plus grants, not their
+    product. The sketches that would be copied most are not shuffled per reader but broadcast at the end.
     """
+    grants = reader_grants(policies)
     members = memberships(documents, *(set(fields.values()) - {"root_id"}))
-    sketches = members.groupBy("snapshot_id").agg(*(distinct_sketch(F.col(field)).alias(name) for name, field in fields.items()))
-    granted = join_per_key(reader_grants(policies).distinct(), sketches, "snapshot_id")
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in fields)
-    return granted.groupBy("member_email").agg(F.count("*").alias("snapshot_count"), *estimates)
+    sketches = F.array(*(distinct_sketch(F.col(field)) for field in fields.values()))
+    sketched = members.groupBy("snapshot_id").agg(sketches.alias("_sketches"))
+    sketched = materialize(sketched.join(grants.groupBy("snapshot_id").count(), "snapshot_id"))
+
+    copied_bytes = F.col("count") * F.octet_length(F.get("_sketches", 0))
+    popular = sketched.orderBy(copied_bytes.desc(), "snapshot_id").limit(MAX_BROADCAST_SKETCHES)
+    popular = F.broadcast(popular.selectExpr("snapshot_id AS _popular_id", "_sketches AS _popular"))
+    shuffled = sketched.join(popular, F.col("snapshot_id") == F.col("_popular_id"), "left").selectExpr(
+        "snapshot_id", "_popular_id", "if(_popular_id IS NULL, _sketches, NULL) AS _sketches"
+    )
+
+    merged = [F.hll_union_agg(F.get("_sketches", n)) for n in range(len(fields))]
+    granted = join_per_key(grants.distinct(), shuffled, "snapshot_id")
+    per_member = granted.groupBy("member_email").agg(
+        F.count("*").alias("snapshot_count"),
+        F.when(F.count("_sketches") > 0, F.array(*merged)).alias("_own"),
+        F.collect_list("_popular_id").alias("_ids"),
+    )
+    # The null id stands for the member's own merge.
+    parts = per_member.withColumn("_popular_id", F.explode(F.array_append("_ids", F.lit(None))))
+    parts = parts.join(popular, "_popular_id", "left").withColumn("_sketches", F.coalesce("_popular", "_own"))
+    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in zip(fields, merged))
+    return parts.groupBy("member_email", "snapshot_count").agg(*estimates)

@@ -17,9 +17,29 @@ DATATYPES = {"INTEGER": INTEGER, "FLOAT": FLOAT, "STRING": STRING}
 MAX_COLUMNS = 10_000
 
 
+def read_delimited(files: RawFiles, delimiter: str = "\t") -> DataFrame:
+    """Headed files without a declared table: a text column for every header of any file, with cells as written."""
+    text_format = HeadedText(delimiter)
+    lines = files.headed_lines(lambda header: F.lit(None)).where("_is_header")
+    headers = lines.select(F.posexplode(text_format.split(F.col("_text")))).where("trim(col) <> ''")
+    found = headers.groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_COLUMNS} different headers; do they all start with one?")
+    names = [row["col"] for row in found]
+    return text_format.cells(files, names).select(*(F.get("_cells", n).alias(name) for n, name in enumerate(names)))
+
+
 def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Make headers column names: ``Case ID`` becomes ``CaseID`` and ``# Genes`` becomes ``Genes``."""
-    return rows.toDF(*(column_name(header) for header in rows.columns))
+    """Make headers column names: ``Case ID`` becomes ``CaseID`` and ``# Genes`` becomes ``Genes``.
+
+    Columns whose names then differ at most in case are merged into the first of them.
+    """
+    names, merged = {}, {}
+    for position, header in enumerate(rows.columns):
+        name = names.setdefault(column_name(header).lower(), column_name(header))
+        merged.setdefault(name, []).append(f"_{position}")
+    numbered = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
+    return numbered.select(*(F.coalesce(*sources).alias(name) for name, sources in merged.items()))
 
 
 def clean_cells(rows: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
@@ -79,21 +99,6 @@ def profile_columns(files: RawFiles, text_format: HeadedText) -> DataFrame:
     ).where("column_name IS NOT NULL")
 
 
-def propose_table(name: str, files: RawFiles, text_format: HeadedText) -> Table:
-    """A table that holds every column of every file, each in the narrowest type that fits all its values."""
-    profile = profile_columns(files, text_format).where("column_name <> ''")
-    rank = F.when(F.col("value_count") > 0, F.array_position(F.lit(list(DATATYPES)), F.col("datatype")) - 1)
-    merged = profile.groupBy(F.lower("column_name")).agg(
-        F.min("column_name").alias("name"),
-        F.min("column_no").alias("column_no"),
-        _datatype_name(F.max(rank).cast("int")).alias("datatype"),
-    )
-    columns = merged.orderBy("column_no", "name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different headers; do they all start with one?")
-    return Table(name, {column["name"]: DATATYPES[column["datatype"]] for column in columns})
-
-
 def _text_columns(rows: DataFrame) -> dict[str, Column]:
     return {name: F.col(quoted(name)) for name, datatype in rows.dtypes if datatype == "string"}
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType
 from cohortspark.functions.times import creation_stamp
 from cohortspark.model import SYSTEM_FIELDS, Table
 from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.snapshots import requested_roots
 from cohortspark.session import shuffle_width
 from cohortspark.sources.json_formats import NOT_BLANK, JsonObjects
 
@@ -85,11 +86,12 @@ def build_per_snapshot(catalog: DataFrame, roots: DataFrame, known: DataFrame, b
 
     The ``outcome`` is ``built`` or the builder's error, in which case ``output`` holds what it returned.
     """
-    wanted = join_per_key(roots.distinct(), known.distinct(), "root_value", "left_semi").join(catalog, "snapshot_id")
+    listed = requested_roots(catalog, roots, "snapshot_name", "data_project").distinct()
+    wanted = join_per_key(listed, known.distinct(), "root_value", "left_semi")
     rows = wanted.selectExpr(
         "root_value AS _root_id", "snapshot_id AS _snapshot_id", "snapshot_name AS _snapshot_name", "data_project AS _data_project"
     )
-    # Spread by root as well, or one task would run the builder for all of a large snapshot.
+    # User code may be slow, so it gets every task however few bytes the rows are.
     rows = rows.repartition(shuffle_width(rows.sparkSession), "_snapshot_id", "_root_id")
     built = run_builder(builder or column_builder([], now, "text"), rows)
     built = built.withColumns({name: F.lit(None).cast("string") for name in ("_error", "_text") if name not in built.columns})

@@ -121,6 +121,12 @@ def remove_files(catalog: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFra
     return catalog.join(wanted, "file_id", "left_anti"), wanted.join(catalog, "file_id", "left_anti")
 
 
+def dangling_refs(rows: DataFrame, ref_column: str, catalog: DataFrame) -> DataFrame:
+    """The rows whose ``ref_column`` holds the id of a file that is not in the catalog."""
+    ids = catalog.select(F.col("file_id").alias(ref_column))
+    return rows.dropna(subset=[ref_column]).join(ids, ref_column, "left_anti").select(*rows.columns)
+
+
 def resolve_paths(rows: DataFrame, path_column: str, catalog: DataFrame) -> DataFrame:
     """Add the ``file_id`` and ``description`` of the file at each row's path; both are null if there is none."""
     return rows.join(catalog.select(F.col("file_path").alias(path_column), "file_id", "description"), path_column, "left")

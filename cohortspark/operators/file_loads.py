@@ -1,5 +1,6 @@
 """Bulk file loads: their manifests, running them, and auditing their results."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from cohortspark.functions.checksums import base64_bytes, checksum_of, derived_uuid, md5_hex
 from cohortspark.functions.paths import after_prefix, name_stem
 from cohortspark.functions.times import instant
+from cohortspark.operators.frames import latest_rows
 from cohortspark.operators.ordering import number_rows, running_total, top_rows
-from cohortspark.operators.skew import join_per_key, with_group_totals
+from cohortspark.operators.skew import salted_join, with_group_totals
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import Progress, StoredTable
 
@@ -71,7 +73,7 @@ def decide_loads(waiting: DataFrame, listing: DataFrame, catalog: DataFrame, max
         checked = checked.withColumn("_stop", F.lit(None))
     else:
         checked = materialize(checked)
-        checked = join_per_key(checked, _nth_failure(checked, max_failed + 1), "job_id", "left")
+        checked = salted_join(checked, _nth_failure(checked, max_failed + 1), ["job_id"], "line_id", "left")
 
     state = F.when(F.col("line_id") > F.col("_stop"), "not_tried").when(F.isnull("_error"), "succeeded").otherwise("failed")
     succeeded = state == "succeeded"
@@ -129,11 +131,19 @@ class BulkLoader:
         return results
 
 
-def summarize_jobs(results: DataFrame, max_failed: int = 0) -> DataFrame:
+def lines_to_retry(results: DataFrame) -> DataFrame:
+    """The last failed line of each load tag and target path that has no line that succeeded or is running."""
+    tried = results.where(F.col("load_state").isin("failed", "succeeded", "running"))
+    settled = tried.withColumn("_is_settled", F.col("load_state") != "failed")
+    last = latest_rows(settled, ["load_tag", "target_path"], ["_is_settled", "line_id"])
+    return last.where("NOT _is_settled").select(*results.columns)
+
+
+def summarize_jobs(results: DataFrame, max_failed: int | None = 0) -> DataFrame:
     """Each job's files by state and whether it kept its failure budget, with the totals of its load tag."""
     by_state = (F.count_if(F.col("load_state") == state).alias(f"{state}_files") for state in ("succeeded", "failed", "not_tried"))
     jobs = results.groupBy(*JOB).agg(F.count("*").alias("total_files"), *by_state)
-    jobs = jobs.withColumn("within_budget", F.col("failed_files") <= max_failed)
+    jobs = jobs.withColumn("within_budget", F.lit(True) if max_failed is None else F.col("failed_files") <= max_failed)
     return with_group_totals(
         jobs, ["load_tag"], "job_id", tag_total_files=(F.sum, "total_files"), tag_failed_files=(F.sum, "failed_files")
     )
@@ -147,10 +157,12 @@ def superseded_jobs(results: DataFrame) -> DataFrame:
     return per_tag.where("_was_rerun").selectExpr("load_tag", "_first AS job_id")
 
 
-def purge_results(results: DataFrame, requests: DataFrame) -> DataFrame:
-    """The results that no request covers. A request has a ``load_tag`` and a ``job_id``, null for the whole tag."""
-    whole_tags = requests.where("job_id IS NULL").select("load_tag")
-    return results.join(whole_tags, "load_tag", "left_anti").join(requests, JOB, "left_anti").select(*results.columns)
+def purge_results(results: DataFrame, load_tags: Sequence[str] = (), jobs: DataFrame | None = None) -> DataFrame:
+    """The results without those of whole ``load_tags`` and of single ``jobs``, each a ``load_tag`` and ``job_id``."""
+    remaining = results.where(~F.col("load_tag").isin(list(load_tags)))
+    if jobs is not None:
+        remaining = salted_join(remaining, jobs, JOB, "line_id", "left_anti")
+    return remaining.select(*results.columns)
 
 
 def verify_copies(results: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Following links to any depth. Each pass is written to the shared folder, so a lost executor costs one pass."""
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.frames import union_all
-from cohortspark.operators.skew import fan_out_join, join_per_key
+from cohortspark.operators.skew import fan_out_join
 from cohortspark.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Three jumps make every pointer four times as long, so a chain of a million links takes ten passes.
@@ -77,30 +81,51 @@ def _search_junctions(links: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, near: str = "src") -> DataFrame:
     """A ``component`` label for each ``node`` that ``edges`` (``src``, ``dst``) links to another one.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). Each node merges into its
-    neighbour with the least hash, which shrinks any graph by a constant share per pass. The merges
-    are then undone in reverse to label the nodes.
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020): each node merges into the one of
+    least hash that it is seen to be connected to, which shrinks any graph by a constant share per pass.
+    The merges are then undone in reverse. Edges that sort together by the column ``near`` are seen
+    together in the first pass, so a good choice leaves little for the others; any choice is correct.
     """
     merges = []
-    edges, size = materialize_counted(_undirected(edges))
-    while size:
-        rank = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst")]
-        offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*rank).alias("_best"))
-        merged = offers.groupBy("node").agg(F.min("_best")["id"].alias("component"))
+    edges, remaining = edges.where("src <> dst"), True
+    while remaining:
+        hashes = [F.xxhash64(end, F.lit(len(merges))).alias(f"{end}_hash") for end in ("src", "dst")]
+        together = edges.hint("rebalance", near).sortWithinPartitions(near).select("src", "dst", *hashes)
+        offers = together.mapInPandas(_local_merges(), together.selectExpr("src AS node", "src", "src_hash").schema)
+        merged = materialize(offers.groupBy("node").agg(F.min(F.struct("src_hash", "src"))["src"].alias("component")))
         merges.append(merged)
         for end in ("src", "dst"):
-            edges = join_per_key(edges, merged.toDF(end, "_into"), end).drop(end).withColumnRenamed("_into", end)
-        edges, size = materialize_counted(_undirected(edges))
+            edges = edges.join(merged.toDF(end, "_into"), end).drop(end).withColumnRenamed("_into", end)
+        crossing = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, remaining = materialize_counted(crossing.distinct())
+        near = "src"
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = merges.pop()
     while merges:
-        later = labels.toDF("component", "_final")
-        labels = join_per_key(merges.pop(), later, "component", "left").selectExpr("node", "coalesce(_final, component) AS component")
+        relabelled = merges.pop().join(labels.toDF("component", "_final"), "component", "left")
+        labels = relabelled.selectExpr("node", "coalesce(_final, component) AS component")
     return labels
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+def _local_merges() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A task that offers each node the node of least hash that the edges of one Arrow batch connect it to."""
+
+    def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch["src"], batch["dst"]]), sort=True)
+            hashes = np.empty(len(nodes), np.int64)
+            hashes[ends] = np.concatenate([batch["src_hash"], batch["dst_hash"]])
+            by_hash = np.argsort(hashes, kind="stable")
+            left, right = np.argsort(by_hash)[ends].reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (leader[left] != leader[right]).any():
+                np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            best = by_hash[leader]
+            yield pd.DataFrame({"node": nodes[by_hash], "src": nodes[best], "src_hash": hashes[best]})
+
+    return offer

@@ -61,7 +61,8 @@ def index_snapshots(
     origin = F.struct("created_at", "snapshot_id", "snapshot_name", "data_project")
     origin = F.max(origin) if update else F.min(origin)
     joined = F.array(origin["snapshot_id"]) if resets else sorted_set(_indexing_order())["snapshot_id"]
-    per_root = roots.dropna(subset=["root_value"]).join(catalog, "snapshot_id").groupBy(F.col("root_value").alias("_root_id"))
+    listed = requested_roots(catalog, roots, "created_at", "snapshot_name", "data_project")
+    per_root = listed.dropna(subset=["root_value"]).groupBy(F.col("root_value").alias("_root_id"))
     work = per_root.agg(
         joined.alias("_snapshot_ids"),
         *(origin[name].alias(f"_{name}") for name in ("snapshot_id", "snapshot_name", "data_project")),
@@ -115,9 +116,10 @@ def require_unique_roots(index: DataFrame) -> None:
 
 
 def expected_roots(catalog: DataFrame, roots: DataFrame, root_table: DataFrame, root_column: str) -> DataFrame:
-    """``snapshot_id``, ``root_id`` and the other columns of its row, for each root that can be indexed."""
+    """Each root that can be indexed, with its row's columns and its snapshot's id and ``created_at``."""
     sole = sole_rows(root_table.withColumn("root_id", F.col(root_column).cast("string")), "root_id")
-    return join_per_key(requested_roots(catalog, roots).withColumnRenamed("root_value", "root_id"), sole, "root_id")
+    listed = requested_roots(catalog, roots, "created_at").withColumnRenamed("root_value", "root_id")
+    return join_per_key(listed.distinct(), sole, "root_id")
 
 
 def pending_roots(index: DataFrame, catalog: DataFrame, roots: DataFrame, root_table: DataFrame, root_column: str) -> DataFrame:
@@ -125,10 +127,10 @@ def pending_roots(index: DataFrame, catalog: DataFrame, roots: DataFrame, root_t
 
     Runs finish roots in no order, so the gaps are found by a join and not from a high-water mark.
     """
-    expected = expected_roots(catalog, roots, root_table.select(root_column), root_column).select("snapshot_id", "root_id")
+    expected = expected_roots(catalog, roots, root_table.select(root_column), root_column)
     missing = expected.join(memberships(index), ["snapshot_id", "root_id"], "left_anti")
     stored = index.selectExpr("root_id", "true AS _stored")
-    missing = materialize(missing.join(catalog.select("snapshot_id", "created_at"), "snapshot_id").join(stored, "root_id", "left"))
+    missing = materialize(missing.join(stored, "root_id", "left"))
     ordered = with_group_totals(missing, ["root_id"], "snapshot_id", _first=(F.min, _indexing_order()))
     builds = F.isnull("_stored") & (F.col("_first.snapshot_id") == F.col("snapshot_id"))
     return ordered.select("snapshot_id", "root_id", F.when(builds, "build").otherwise("tag").alias("work_kind"))

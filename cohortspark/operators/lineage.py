@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators.fields import field_or_empty
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.graph import connected_components, trace_to_roots
-from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.skew import join_per_key, salted_join
 from cohortspark.sources.scratch import materialize
 
 
@@ -59,15 +59,16 @@ def kin_groups(pedigree: DataFrame, unknown: str = "0") -> DataFrame:
     A group is named after its least id, and counts its members and the families on their own rows.
     """
     rows = pedigree.where(F.col("individual_id") != unknown)
-    parents = F.explode(F.array("paternal_id", "maternal_id"))
-    edges = rows.select(F.col("individual_id").alias("src"), parents.alias("dst")).where(F.col("dst") != unknown)
-    people = union_all([rows.selectExpr("individual_id AS node", "family_id"), edges.selectExpr("dst AS node")]).distinct()
-    labelled = join_per_key(people, connected_components(edges), "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
-    groups = labelled.groupBy("component").agg(
-        F.min("node").alias("group_id"),
-        F.count_distinct("node").alias("group_size"),
-        F.count_distinct("family_id").alias("family_count"),
+    edges = rows.selectExpr("individual_id AS src", "explode(array(paternal_id, maternal_id)) AS dst", "family_id")
+    edges = edges.where(F.col("dst") != unknown)
+    components = connected_components(edges, near="family_id")
+
+    families = rows.selectExpr("individual_id AS node", "family_id").distinct()
+    labels = union_all([components, families]).groupBy("node").agg(F.coalesce(F.max("component"), "node").alias("component"))
+    labels = materialize(labels)
+    declared = families.join(labels, "node").select("component", "family_id").distinct()
+    groups = union_all([labels, declared]).groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("node").alias("group_size"), F.count("family_id").alias("family_count")
     )
-    members = labelled.selectExpr("node AS individual_id", "component").distinct()
-    return join_per_key(members, groups, "component").drop("component")
+    members = salted_join(labels, groups, ["component"], "node")
+    return members.drop("component").withColumnRenamed("node", "individual_id")

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from cohortspark.functions.times import load_tag_at
 from cohortspark.model import Table
 from cohortspark.operators.frames import latest_rows, union_all
-from cohortspark.operators.skew import join_per_key, with_group_totals
+from cohortspark.operators.skew import join_per_key, salted_join, with_group_totals
 from cohortspark.session import run_concurrently
 from cohortspark.sources.raw_files import RawFiles, StoredFiles
-from cohortspark.sources.records import FileFormat
+from cohortspark.sources.records import NULL_KEY, REPEATED_KEY, FileFormat
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import Progress, StoredTable
 from cohortspark.sources.workspace import Workspace
 
-NULL_KEY = "null key"
-REPEATED_KEY = "repeated key"
-
 # So many loads are each committed on their own. A longer backlog is folded into one further commit.
 MAX_SINGLE_COMMITS = 8
 
@@ -65,7 +62,7 @@ def load_table(
     good = records.where("_error IS NULL")
     if max_bad_records is not None:
         refused = records.where("_error IS NOT NULL").groupBy("_source_path").count().where(F.col("count") > max_bad_records)
-        good = join_per_key(good, refused, "_source_path", "left_anti")
+        good = salted_join(good, refused, ["_source_path"], "_position", "left_anti")
     rows = good.select(*table.columns, "_source_path", tag.alias("_load_tag"))
     bad = bad_records(records).withColumn("load_tag", tag)
 

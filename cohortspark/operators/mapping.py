@@ -102,9 +102,10 @@ def compare_fields(documents: DataFrame, bodies: DataFrame) -> DataFrame:
     The ``outcome`` is ``conflict`` if its type varies or differs from the index's, else ``existing``,
     ``skipped`` if only nulls were seen, or ``added``.
     """
-    entries = bodies.select(F.explode(json_values.last_of_each_name(json_values.parse_object(F.col("body")))))
-    typed = entries.select(F.col("key").alias("field_name"), json_values.json_type(F.col("value")).alias("_type"))
-    seen = typed.groupBy("field_name").agg(F.count("_type").alias("doc_count"), sorted_set("_type").alias("json_types"))
+    typed = bodies.select(F.inline(json_values.field_types(json_values.parse_object(F.col("body")))))
+    seen = typed.groupBy("field_name").agg(
+        F.count("json_type").alias("doc_count"), sorted_set("json_type").alias("json_types")
+    )
 
     known = without_helpers(documents).schema
     names = F.lit([column.metadata.get("json_name", column.name) for column in known])

@@ -4,13 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from cohortspark.session import shuffle_width
-from cohortspark.sources.scratch import materialize_counted
+from cohortspark.sources.scratch import materialize
 
-SLICES_PER_TASK = 8
-MAX_SLICES = 16_384
 SPAN_CHUNK = 100_000
 
 
@@ -34,8 +31,8 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
     task. Here the whole order is cut into slices, each slice gets its own window, and the few groups
     that cross a cut are corrected by their sums in the other slices.
     """
-    stored, row_count = materialize_counted(rows)
-    sliced = stored.withColumn("_slice", _slice_number(stored, [*by, *order], row_count))
+    # Written down because the cuts come from a sample, and both uses below must see the same ones.
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
 
     group = Window.partitionBy("_group")
@@ -56,8 +53,9 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
     piece = Window.partitionBy("_group", "_slice").orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = sliced.repartitionById(shuffle_width(rows.sparkSession), "_slice")
     # A cut lies in one group, so at most two rows per cut are broadcast.
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+    return placed.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns,
         (F.sum(amount).over(so_far) + F.zeroifnull("_earlier")).alias("running_total"),
         (F.sum(amount).over(whole) + F.zeroifnull("_elsewhere")).alias("group_total"),
@@ -70,20 +68,6 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     return totals.withColumnsRenamed({"running_total": "row_no", "group_total": "group_size"})
 
 
-def _slice_number(rows: DataFrame, columns: Sequence[str], row_count: int) -> Column:
-    """How many cuts sort at or before a row, by binary search. The cuts are keys picked by their hash."""
-    key = F.struct(*columns)
-    wanted = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
-    stride = row_count // wanted + 1
-    picked = rows.where(F.pmod(F.xxhash64(key), F.lit(stride)) == 0).orderBy(*columns).limit(2 * wanted)
-    texts = [row[0] for row in picked.select(F.to_json(key)).collect()]
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(rows.select(*columns).schema)))
-    steps = F.lit([1 << power for power in range(len(texts).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(cuts, found + step - 1) <= key, found + step).otherwise(found)
-    )
-
-
 def expand_span(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row for each integer ``name`` from column ``first`` to ``last``. Long spans are shared out in chunks."""
     chunks = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(SPAN_CHUNK))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.ordering import number_rows
-from cohortspark.operators.skew import with_group_totals
+from cohortspark.operators.skew import fan_out_join, with_group_totals
 from cohortspark.sources.scratch import materialize
 
 # Prefixes are lengthened by this share of a snapshot, so that one chance match makes no candidate.
@@ -16,7 +16,7 @@ PREFIX_MARGIN = Fraction(1, 8)
 def similar_snapshots(roots: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     """All pairs whose shared roots are at least ``min_jaccard`` of their union, with their sizes and overlap.
 
-    ``roots`` holds distinct pairs of ``snapshot_id`` and ``root_value``. This is prefix filtering (Xiao,
+    ``roots`` holds pairs of ``snapshot_id`` and ``root_value``. This is prefix filtering (Xiao,
     Wang, Lin and Yu, 2008): with roots ordered from rare to popular, two similar snapshots must share a
     root early in both. Only those prefixes are joined, which leaves the popular roots out, and the few
     candidates are then counted exactly.
@@ -24,6 +24,7 @@ def similar_snapshots(roots: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
     share = Fraction(str(min_jaccard))
+    roots = roots.dropna().distinct()
     counted = with_group_totals(roots, ["root_value"], "snapshot_id", _snapshots=(F.sum, F.lit(1)))
     # A root that no other snapshot has counts towards the size, but can be in no overlap.
     ranked = materialize(number_rows(counted, ["snapshot_id"], ["_snapshots", "root_value"]).where("_snapshots > 1"))
@@ -33,7 +34,8 @@ def similar_snapshots(roots: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     small_size, large_size = F.col("small_size"), F.col("large_size")
     needed = _at_least(small_size + large_size, share / (1 + share))
     in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large")))
-    met = small.join(large, "root_value").where(in_order & (small_size >= _at_least(large_size, share)))
+    met = fan_out_join(small, large, "root_value", "small")
+    met = met.where(in_order & (small_size >= _at_least(large_size, share)))
     pair = ["small", "large", "small_size", "large_size"]
     # Whatever else a pair shares lies behind the prefix that ends first.
     possible = F.count("*") + F.greatest(F.max("small_rest"), F.max("large_rest"))

@@ -1,4 +1,8 @@
-"""Joins and per-group figures that stay spread out when one key holds a large share of the rows."""
+"""Joins and per-group figures that stay spread out when one key holds a large share of the rows.
+
+A salt is the hash of a column ``spread_by`` that varies within a key. Unlike a random one, it comes
+out the same when a lost task is run again.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,42 +11,75 @@ from pyspark.sql import functions as F
 
 from cohortspark.session import shuffle_width
 
+SALTS_PER_TASK = 4
+# A key is hot from so many rows on. The commonest ones are salted; any other has under 1 percent of the rows.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100
+# The share of the rows in which hot keys are looked for. It affects the plan only, never the result.
+PROBE_SHARE = 0.005
+
 # An aggregate that can be applied to its own partial results (sum, min, max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **totals: Total) -> DataFrame:
-    """Add aggregates of each row's group, like a window over ``keys`` but without gathering a group in one task.
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of stored rows, whose key may be hot, to a table with few rows per key.
 
-    Groups are salted by the column ``spread_by``. Only their subtotals, one per salt, meet in a
-    window, and each goes back to its own share of the rows. Rows with a null key get nulls.
+    One narrow pass over ``rows`` finds the hot keys. Their rows are salted and only their partners are
+    copied to every salt, so all other keys cost what they do in a plain join.
     """
-    salted = _salted(rows, spread_by)
-    subtotals = salted.groupBy(*keys, "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
-    group = Window.partitionBy(*keys)
-    merged = subtotals.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    return salted.join(merged, [*keys, "_salt"], "left").drop("_salt")
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    probed = rows.select(key_hash.alias("_hash")).sample(PROBE_SHARE, seed=0).groupBy("_hash").count()
+    hot = probed.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if not hot:
+        return rows.join(per_key, list(keys), how)
+
+    is_hot = key_hash.isin([row["_hash"] for row in hot])
+    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
+    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows whose key may be hot to an aggregate with one row per key.
+    """The join of :func:`salted_join` for rows that are costly to compute twice: adaptive execution splits hot keys.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle,
-    and an aggregate on the join key does not. Rebalancing the aggregate, the smaller side, allows it.
+    It does so only if both sides come straight from a shuffle, and an aggregate on the join key does
+    not. Rebalancing ``per_key``, the smaller side, allows it.
     """
     return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
 def fan_out_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join in which one key may have many rows on both sides.
+    """An inner join in which one key may have many rows on both sides.
 
-    Adaptive execution sees the size of the inputs but not of their product. So ``rows`` are salted by
-    the column ``spread_by``, and the partners of a key are copied to the salts that it uses.
+    Adaptive execution sees the size of the inputs but not of their product. So ``rows`` are always
+    salted, and the partners of a key are copied to the salts that it uses.
     """
-    salted = _salted(rows, spread_by).repartition(shuffle_width(rows.sparkSession), key, "_salt")
+    salted = rows.withColumn("_salt", _salt(rows, spread_by))
     copies = salted.select(key, "_salt").distinct().join(partners, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    spread = salted.repartition(shuffle_width(rows.sparkSession), key, "_salt")
+    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **totals: Total) -> DataFrame:
+    """Add aggregates of each row's group, like a window over ``keys`` but without gathering a group in one task.
+
+    Only a group's subtotals, one per salt, meet in a window, and each goes back to its own share of
+    the rows. Rows with a null key get nulls.
+    """
+    salted = rows.withColumn("_salt", _salt(rows, spread_by))
+    subtotals = (merge(value).alias(name) for name, (merge, value) in totals.items())
+    merged = {name: merge(name).over(Window.partitionBy(*keys)) for name, (merge, _) in totals.items()}
+    per_salt = salted.groupBy(*keys, "_salt").agg(*subtotals).withColumns(merged)
+    return salted.join(per_salt, [*keys, "_salt"], "left").drop("_salt")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return SALTS_PER_TASK * shuffle_width(rows.sparkSession)
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession))))
+def _salt(rows: DataFrame, spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from cohortspark.model import Asset
 from cohortspark.operators.frames import each_value
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
-from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.skew import join_per_key, salted_join
 from cohortspark.session import run_concurrently, shuffle_width
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.workspace import Workspace
@@ -32,14 +32,15 @@ class Snapshots:
     unmatched_roots: DataFrame
 
 
-def requested_roots(catalog: DataFrame, roots: DataFrame) -> DataFrame:
-    """The distinct non-null ``root_value`` entries of each snapshot in ``catalog``."""
-    return roots.join(catalog, "snapshot_id", "left_semi").select("snapshot_id", "root_value").dropna().distinct()
+def requested_roots(catalog: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
+    """``snapshot_id`` and ``root_value`` of the snapshots in ``catalog``, as listed, with the catalog's ``columns``."""
+    wanted = catalog.select("snapshot_id", *columns)
+    return salted_join(roots.select("snapshot_id", "root_value"), wanted, ["snapshot_id"], "root_value")
 
 
 def select_roots(table: DataFrame, root_column: str, roots: DataFrame) -> DataFrame:
     """For each snapshot, the rows whose root column equals one of its root values, which are given as text."""
-    return _related(_root_keys(table, root_column, roots).select("snapshot_id", "_key").dropna().distinct(), table, root_column)
+    return _related(_root_keys(table, root_column, roots).drop("root_value").distinct(), table, root_column)
 
 
 def follow(parent: DataFrame, parent_column: str, child: DataFrame, child_column: str) -> DataFrame:

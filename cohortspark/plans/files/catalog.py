@@ -60,3 +60,10 @@ def remove_loaded_files(spark: SparkSession, data_dir: str, output_dir: str | No
         lambda: workspace.report("file_ids_not_found").replace(unknown),
     )
     return written.select("file_id", "file_path", "size_bytes", "load_tag")
+
+
+def find_dangling_file_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the laboratory records that refer to a file which is no longer in the catalog, since removal allows that."""
+    repository = Repository(spark, data_dir)
+    records = repository["lab_records"].select("record_kind", "record_id", "load_tag", "file_ref")
+    return file_catalog.dangling_refs(records, "file_ref", repository["file_catalog"])

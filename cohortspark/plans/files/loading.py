@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.paths import folder_of
 from cohortspark.operators import file_loads
-from cohortspark.operators.frames import union_all
 from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM
 from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, Repository
 from cohortspark.session import run_concurrently
@@ -58,16 +57,31 @@ def bam_load_manifest(
 
 
 def bulk_file_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed: int = 0, run_id: str = "first"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed: int = 0, run_id: str = "waiting"
 ) -> DataFrame:
     """Run the waiting load requests: register each good file, and stop a job once its failure budget is spent."""
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir)
+    waiting = repository["file_loads"].where("load_state = 'not_tried'")
+    return _run_loads(repository, Workspace(spark, output_dir), waiting, run_id, max_failed)
+
+
+def retry_failed_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "retry"
+) -> DataFrame:
+    """Try once more, without a failure budget, every file that failed and has not succeeded under its load tag."""
+    repository = Repository(spark, data_dir)
+    failed = file_loads.lines_to_retry(repository["file_loads"])
+    return _run_loads(repository, Workspace(spark, output_dir), failed, run_id, max_failed=None)
+
+
+def _run_loads(
+    repository: Repository, workspace: Workspace, lines: DataFrame, run_id: str, max_failed: int | None
+) -> DataFrame:
     loader = file_loads.BulkLoader(workspace.table("file_catalog"), workspace.table("file_load_results"))
     loader.catalog.create(repository["file_catalog"])
-    waiting = repository["file_loads"].where("load_state = 'not_tried'")
-    results = loader.run(waiting, repository["source_objects"], run_id, max_failed)
-    workspace.report("file_load_jobs").replace(file_loads.summarize_jobs(results, max_failed))
-    return results.select("line_id", "load_tag", "job_id", "target_path", "load_state", "error_code", "size_bytes", "md5", "file_id")
+    results = loader.run(lines, repository["source_objects"], run_id, max_failed)
+    workspace.report(f"file_load_jobs/{run_id}").replace(file_loads.summarize_jobs(results, max_failed))
+    return results.drop("source_path", "mime_type", "run_id")
 
 
 def file_load_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:
@@ -80,8 +94,7 @@ def purge_load_results(
 ) -> DataFrame:
     """Clear the load results of whole tags, and of the first job of every tag that was run again. Files stay."""
     results = Repository(spark, data_dir)["file_loads"]
-    whole_tags = spark.range(1).select(F.explode(F.lit(list(load_tags)).cast("array<string>")).alias("load_tag"))
-    remaining = file_loads.purge_results(results, union_all([whole_tags, file_loads.superseded_jobs(results)]))
+    remaining = file_loads.purge_results(results, load_tags, file_loads.superseded_jobs(results))
     written = Workspace(spark, output_dir).table("file_loads").replace(remaining)
     return written.select("line_id", "load_tag", "job_id", "target_path", "load_state", "file_id")
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions import json_values
 from cohortspark.functions.arrays import or_empty, sorted_set
+from cohortspark.functions.json_values import as_elements, as_fields, field, parse_array, typed_value
 from cohortspark.functions.times import parse_zoned_time, time_text
 from cohortspark.model import STRING, Table, array_of
 from cohortspark.operators.documents import Builder, Related, assemble_documents, build_per_snapshot, json_builder
@@ -123,8 +123,10 @@ def cancer_case_documents(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _specimens(files: InlineFiles) -> DataFrame:
     """The case, id and type of every sample in the downloads, whatever its other fields hold."""
-    cases = spread_records(files.bodies(), json_values.split_array(F.col("_body")))
-    cases = cases.select(F.explode(F.array(json_values.parse_object(F.col("_text")))).alias("_case"))
-    samples = F.transform(json_values.as_elements(F.try_element_at("_case", F.lit("samples"))), json_values.as_object)
-    rows = cases.select(json_values.string_field(F.col("_case"), "case_id").alias("case_id"), F.explode(samples).alias("_sample"))
-    return rows.select("case_id", *(json_values.string_field(F.col("_sample"), name).alias(name) for name in ("sample_id", "sample_type")))
+    cases = spread_records(files.bodies(), parse_array(F.col("_body"))).select(as_fields(F.col("_text")).alias("_case"))
+    samples = cases.select(
+        typed_value(field("_case", "case_id"), STRING).alias("case_id"),
+        F.explode(F.transform(as_elements(field("_case", "samples")), as_fields)).alias("_sample"),
+    )
+    strings = (typed_value(field("_sample", name), STRING).alias(name) for name in ("sample_id", "sample_type"))
+    return samples.select("case_id", *strings)

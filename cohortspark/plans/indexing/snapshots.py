@@ -21,11 +21,21 @@ def index_sample_snapshots(
     root_column: str = "sample_id",
     builder: Builder = SAMPLE_BUILDER,
     update: bool = True,
+    keep_membership: bool = False,
 ) -> DataFrame:
     """Index the named snapshots, or all, into the job's index. Rejected root ids are quarantined."""
     repository = job.repository
-    catalog, roots = repository.sample_snapshots(), repository["snapshot_roots"]
-    change = indexing.index_snapshots(job.documents, catalog, roots, repository[root_table], root_column, builder, update, snapshot_names)
+    change = indexing.index_snapshots(
+        job.documents,
+        repository.sample_snapshots(),
+        repository["snapshot_roots"],
+        repository[root_table],
+        root_column,
+        builder,
+        update,
+        snapshot_names,
+        keep_membership,
+    )
     return job.commit(change, "rejected_roots").select("root_id", "snapshot_ids", "date_created", *SAMPLE_MAPPING, "notes")
 
 
@@ -43,6 +53,13 @@ def index_snapshots_keep(
     return index_sample_snapshots(SampleIndexJob(spark, data_dir, output_dir), snapshot_names, update=False)
 
 
+def index_snapshots_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_names: Sequence[str] | None = None
+) -> DataFrame:
+    """Rebuild the document of every root, as after a correction of the samples, without taking it from any reader."""
+    return index_sample_snapshots(SampleIndexJob(spark, data_dir, output_dir), snapshot_names, keep_membership=True)
+
+
 def resume_indexing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the work that interrupted runs left, do it, and return it. A second run finds none."""
     job = SampleIndexJob(spark, data_dir, output_dir)

@@ -4,6 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.model import Table
+from cohortspark.operators import cleaning
 from cohortspark.operators.frames import union_labelled
 from cohortspark.operators.loading import load_table, merge_loads
 from cohortspark.plans.ingest import declarations
@@ -11,6 +13,8 @@ from cohortspark.plans.ingest.declarations import Intake
 from cohortspark.plans.repository import Repository
 from cohortspark.session import run_concurrently
 from cohortspark.sources.delimited import Csv
+from cohortspark.sources.export import export_ndjson
+from cohortspark.sources.json_formats import JsonLines
 from cohortspark.sources.raw_files import InlineFiles
 from cohortspark.sources.tables import Progress
 from cohortspark.sources.workspace import Workspace
@@ -90,6 +94,28 @@ def ingest_lab_json(spark: SparkSession, data_dir: str, output_dir: str | None =
     return union_labelled(loaded, "target_table").select("source_path", "target_table", *declarations.LAB_COLUMNS)
 
 
+def ingest_undeclared_tsv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "case"
+) -> DataFrame:
+    """Load tab-separated downloads that have no declared table yet, naming and typing columns by what they hold."""
+    raw = cleaning.read_delimited(InlineFiles(Repository(spark, data_dir).table_files(table)))
+    if not raw.columns:
+        return raw
+    typed = cleaning.coerce_numbers(cleaning.clean_cells(cleaning.normalize_headers(raw)))
+    return Workspace(spark, output_dir).table(table).replace(typed)
+
+
+def copy_table_through_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "sample_info"
+) -> DataFrame:
+    """Copy a table into a new dataset: declare it from its schema, export it as JSON files, and load those."""
+    workspace, source = Workspace(spark, output_dir), Repository(spark, data_dir)[table]
+    declared = Table(table, {column.name: column.dataType for column in source.schema})
+    folder = workspace.new_folder(f"exports/{table}")
+    export_ndjson(source, folder)
+    return load_table(workspace, declared, folder, JsonLines(ignore_unknown=False)).rows.select(*declared.columns)
+
+
 def upsert_lab_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the successive loads of laboratory records into one table with the newest version of each."""
     workspace = Workspace(spark, output_dir)

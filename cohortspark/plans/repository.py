@@ -11,6 +11,7 @@ from cohortspark.operators.access import visible_to
 from cohortspark.operators.file_catalog import files_under
 from cohortspark.operators.mapping import apply_mapping, keyword, text
 from cohortspark.operators.search import Request, Response, search
+from cohortspark.operators.snapshots import requested_roots
 
 SCHEMAS = {
     "sample_info": """sample_id string, family_id string, population string, population_description string,
@@ -111,7 +112,7 @@ class Repository:
         return self.snapshots_of(SAMPLE_PEDIGREE, SAMPLE_BAM)
 
     def roots_of(self, catalog: DataFrame) -> DataFrame:
-        return self["snapshot_roots"].join(catalog, "snapshot_id", "left_semi")
+        return requested_roots(catalog, self["snapshot_roots"])
 
     def lab_records(self, kind: str) -> DataFrame:
         return self["lab_records"].where(F.col("record_kind") == kind)

@@ -14,9 +14,9 @@ def union_snapshot_tables(spark: SparkSession, data_dir: str, population: str =
     """List one population's samples in the sample tables of all snapshots, labelled with the snapshot's name."""
     repository = Repository(spark, data_dir)
     samples = repository["sample_info"].where(F.col("population") == population)
-    stacked = snapshots.select_roots(samples, "sample_id", repository["snapshot_roots"])
-    labelled = stacked.join(repository.sample_snapshots(), "snapshot_id")
-    return labelled.select("snapshot_name", "sample_id", "population", "population_description")
+    roots = snapshots.requested_roots(repository.sample_snapshots(), repository["snapshot_roots"], "snapshot_name")
+    stacked = snapshots.select_roots(samples, "sample_id", roots)
+    return stacked.select("snapshot_name", "sample_id", "population", "population_description")
 
 
 def find_snapshots(
@@ -49,4 +49,4 @@ def list_root_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_overlap(spark: SparkSession, data_dir: str, min_jaccard: float = 0.5) -> DataFrame:
     """Find every pair of snapshots that largely share their roots, and so are near copies of each other."""
     repository = Repository(spark, data_dir)
-    return similar_snapshots(snapshots.requested_roots(repository["snapshots"], repository["snapshot_roots"]), min_jaccard)
+    return similar_snapshots(repository.roots_of(repository["snapshots"]), min_jaccard)

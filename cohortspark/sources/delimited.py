@@ -53,7 +53,7 @@ class Csv:
         error = F.when(~is_sound, STRAY_QUOTE).when(width < len(table.columns), TOO_FEW_CELLS)
         raw = split.withColumns({"_error": error, **{name: F.get("_cells", n) for n, name in enumerate(table.columns)}})
         has_unknown = None if self.ignore_unknown else width > len(table.columns)
-        return type_records(raw, records.columns, table.columns, typed_cell, has_unknown)
+        return type_records(raw, records.columns, table, typed_cell, has_unknown)
 
     def _value(self, text: Column) -> Column:
         inside = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(self.quote * 2), F.lit(self.quote))
@@ -76,12 +76,17 @@ class HeadedText:
     ignore_case: bool = False
 
     def parse(self, files: RawFiles, table: Table) -> DataFrame:
-        lines = files.headed_lines(lambda header: self._positions(header, list(table.columns))).where("NOT _is_header")
-        picked = F.transform("_layout", lambda position: clean_cell(F.get("_cells", position), self.null_markers))
-        cleaned = lines.withColumn("_cells", self.split(F.col("_text"))).withColumn("_cells", picked)
+        lines = self.cells(files, list(table.columns))
+        cleaned = lines.withColumn("_cells", F.transform("_cells", lambda cell: clean_cell(cell, self.null_markers)))
         values = {name: F.get("_cells", n) for n, name in enumerate(table.columns)}
         raw = cleaned.withColumns({"_error": F.lit(None).cast("string"), **values})
-        return type_records(raw, lines.drop("_layout", "_is_header").columns, table.columns, typed_cell)
+        return type_records(raw, lines.drop("_cells").columns, table, typed_cell)
+
+    def cells(self, files: RawFiles, names: Sequence[str]) -> DataFrame:
+        """The data lines, each with its raw cells under the headers ``names`` as the list ``_cells``."""
+        lines = files.headed_lines(lambda header: self._positions(header, names)).where("NOT _is_header")
+        picked = using(self.split(F.col("_text")), lambda cells: F.transform("_layout", lambda n: F.get(cells, n)))
+        return lines.withColumn("_cells", picked).drop("_layout", "_is_header")
 
     def split(self, line: Column) -> Column:
         return F.split(line, self.delimiter if self.delimiter in "\t,;" else _pattern_for(self.delimiter))

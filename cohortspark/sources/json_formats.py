@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions import json_values
+from cohortspark.functions.arrays import using
 from cohortspark.model import Table
 from cohortspark.sources.raw_files import RawFiles, spread_records
 from cohortspark.sources.records import NOT_AN_OBJECT, UNREADABLE_FILE, type_records
@@ -20,40 +21,50 @@ class JsonObjects:
     """How the fields of an object fill a table. Absent fields are null, and a value of the wrong type is bad.
 
     ``field_names`` gives the field of any column that is named otherwise. With ``quoted_numbers`` a
-    string holding a decimal number also fits a number column.
+    string holding a decimal number also fits a number column. If ``lenient``, a value of the wrong type
+    is null instead, and a record is bad only if its primary key is then null.
     """
 
     ignore_unknown: bool = True
     ignore_case: bool = False
     quoted_numbers: bool = False
+    lenient: bool = False
     field_names: Mapping[str, str] = field(default_factory=dict)
 
     def parse_texts(self, rows: DataFrame, table: Table) -> DataFrame:
         """Type the object that each row holds in ``_text``, keeping the row's other columns."""
         return self._typed(rows.withColumn("_fields", json_values.parse_object(F.col("_text"))), table)
 
+    def _parse_values(self, rows: DataFrame, table: Table) -> DataFrame:
+        """The same for rows whose ``_text`` is a value that has been parsed already."""
+        typed = self._typed(rows.withColumn("_fields", json_values.as_fields(F.col("_text"))), table)
+        return typed.withColumn("_text", json_values.readable_text(F.col("_text")))
+
     def _typed(self, objects: DataFrame, table: Table) -> DataFrame:
-        names = {column: self.field_names.get(column, column) for column in table.columns}
+        wanted = {column: json_values.field_key(self.field_names.get(column, column)) for column in table.columns}
         keys = F.map_keys("_fields")
         if self.ignore_case:
-            names = {column: name.lower() for column, name in names.items()}
+            wanted = {column: key.lower() for column, key in wanted.items()}
             keys = F.transform(keys, lambda key: F.lower(key))
         error = F.when(F.isnull("_fields"), NOT_AN_OBJECT)
         if "_error" in objects.columns:
             error = F.coalesce("_error", error)
 
         # Searched from the end, so that the last of two fields with one name counts.
-        backwards = objects.withColumns({"_keys": F.reverse(keys), "_values": F.reverse(F.map_values("_fields"))})
-        declared = F.lit(list(names.values()))
-        picked = F.transform(
-            declared,
-            lambda name: json_values.unless_json_null(F.get("_values", (F.array_position("_keys", name) - 1).cast("int"))),
+        backwards = {"_keys": F.reverse(keys), "_values": F.reverse(F.map_values("_fields"))}
+        values = {
+            column: F.get("_values", (F.array_position("_keys", key) - 1).cast("int")) for column, key in wanted.items()
+        }
+        raw = objects.withColumns({"_error": error, **backwards}).withColumns(values)
+        unknown = F.array_except("_keys", F.lit(list(wanted.values())))
+        return type_records(
+            raw,
+            objects.drop("_fields").columns,
+            table,
+            partial(json_values.typed_value, quoted_numbers=self.quoted_numbers),
+            has_unknown=None if self.ignore_unknown else F.array_size(unknown) > 0,
+            lenient=self.lenient,
         )
-        raw = backwards.withColumns({"_error": error, "_values": picked})
-        raw = raw.withColumns({column: F.get("_values", n) for n, column in enumerate(names)})
-        has_unknown = None if self.ignore_unknown else F.array_size(F.array_except("_keys", declared)) > 0
-        convert = partial(json_values.typed_value, quoted_numbers=self.quoted_numbers)
-        return type_records(raw, objects.drop("_fields").columns, table.columns, convert, has_unknown)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -69,7 +80,7 @@ class JsonSequence(JsonObjects):
     """Objects of any number of lines, back to back. A file that is not wholly that is one bad record."""
 
     def parse(self, files: RawFiles, table: Table) -> DataFrame:
-        return self.parse_texts(_split_files(files, json_values.split_sequence(F.col("_body"))), table)
+        return self._parse_values(_objects(files, json_values.parse_sequence(F.col("_body"))), table)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -82,22 +93,19 @@ class JsonArray(JsonObjects):
     nested: str | None = None
 
     def parse(self, files: RawFiles, table: Table) -> DataFrame:
-        body = F.col("_body")
-        outer = _split_files(files, F.when(json_values.holds_only_objects(body), json_values.split_array(body)))
-        if self.nested is None:
-            return self.parse_texts(outer, table)
-
-        parsed = outer.withColumn("_outer", json_values.parse_object(F.col("_text")))
-        elements = json_values.as_elements(F.try_element_at("_outer", F.lit(self.nested)))
-        inner = parsed.withColumn("_inner", F.explode_outer(elements)).where("_inner IS NOT NULL OR _outer IS NULL")
-        records = inner.withColumns(
-            {"_fields": json_values.as_object(F.col("_inner")), "_text": F.coalesce(F.to_json("_inner"), "_text")}
-        )
-        return self._typed(records.drop("_outer", "_inner"), table)
+        records = _objects(files, json_values.parse_array(F.col("_body")))
+        if self.nested is not None:
+            inner = json_values.field(json_values.as_fields(F.col("_text")), self.nested)
+            elements = F.when(F.isnull("_error"), using(inner, json_values.as_elements)).otherwise(F.array("_text"))
+            records = records.withColumn("_text", F.explode(elements))
+        return self._parse_values(records, table)
+
+
+def _objects(files: RawFiles, values: Column) -> DataFrame:
+    """A row for each of a file's ``values`` if all are objects, else one with an ``_error``; none if it is blank."""
 
+    def checked(parsed: Column) -> Column:
+        return F.when(F.forall(parsed, json_values.is_object), parsed).otherwise(F.array(F.lit(None)))
 
-def _split_files(files: RawFiles, records: Column) -> DataFrame:
-    """The records of each file that is not blank. Where ``records`` is null, one row says so in ``_error``."""
-    bodies = files.bodies().where(F.col("_body").rlike(NOT_BLANK))
-    rows = spread_records(bodies, F.coalesce(records, F.array(F.lit(None).cast("string"))))
+    rows = spread_records(files.bodies().where(F.col("_body").rlike(NOT_BLANK)), using(values, checked))
     return rows.withColumn("_error", F.when(F.isnull("_text"), UNREADABLE_FILE))

@@ -1,6 +1,6 @@
 """What every file format delivers: typed records, each either good or carrying the reason why not."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ NOT_AN_OBJECT = "not one JSON object"
 UNKNOWN_VALUES = "values that the table does not declare"
 TOO_FEW_CELLS = "too few cells"
 STRAY_QUOTE = "stray or unclosed quote"
+NULL_KEY = "null key"
+REPEATED_KEY = "repeated key"
 
 
 class FileFormat(Protocol):
@@ -28,21 +30,25 @@ class FileFormat(Protocol):
 def type_records(
     rows: DataFrame,
     keep: Sequence[str],
-    columns: Mapping[str, DataType],
+    table: Table,
     convert: Callable[[Column, DataType], Column],
     has_unknown: Column | None = None,
+    lenient: bool = False,
 ) -> DataFrame:
-    """Convert the raw values in ``columns``. A value that does not fit sets ``_error`` unless it is set already."""
-    raw = {name: rows[name] for name in columns}
-    typed = rows.withColumns({f"_typed_{name}": convert(raw[name], datatype) for name, datatype in columns.items()})
-    misfits = (
-        f"WHEN `{name}` IS NOT NULL AND `_typed_{name}` IS NULL THEN '{name} is not {datatype.simpleString()}'"
-        for name, datatype in columns.items()
-    )
-    problems = [F.col("_error"), F.expr(f"CASE {' '.join(misfits)} END")]
+    """Convert the raw values in the table's columns, and give ``_error`` the first reason why a record is bad."""
+    columns = table.columns
+    typed = rows.withColumns({f"_typed_{name}": convert(F.col(name), datatype) for name, datatype in columns.items()})
+    if lenient:
+        checks = {f"`_typed_{name}` IS NULL": NULL_KEY for name in table.primary_key}
+    else:
+        checks = {
+            f"`{name}` IS NOT NULL AND `_typed_{name}` IS NULL": f"{name} is not {datatype.simpleString()}"
+            for name, datatype in columns.items()
+        }
+    reasons = [F.expr(f"if({check}, '{reason}', NULL)") for check, reason in checks.items()]
     if has_unknown is not None:
-        problems.append(F.when(has_unknown, UNKNOWN_VALUES))
-    return typed.withColumn("_error", F.coalesce(*problems)).selectExpr(
+        reasons.append(F.when(has_unknown, UNKNOWN_VALUES))
+    return typed.withColumn("_error", F.coalesce("_error", *reasons)).selectExpr(
         *(name for name in keep if name not in ("_error", "_text")),
         "_error",
         "if(_error IS NULL, NULL, _text) AS _text",

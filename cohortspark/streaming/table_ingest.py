@@ -1,58 +1,52 @@
-"""Upserting a table continuously from newline-delimited JSON files as they arrive."""
-
-from collections.abc import Mapping
+"""Upserting a table continuously from files as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from cohortspark.functions.json_values import typed_value
 from cohortspark.model import Table
-from cohortspark.operators.loading import NULL_KEY, bad_records
+from cohortspark.operators.loading import bad_records
 from cohortspark.session import run_concurrently
-from cohortspark.sources.json_formats import NOT_BLANK, JsonObjects
 from cohortspark.sources.raw_files import InlineFiles
+from cohortspark.sources.records import FileFormat
 from cohortspark.sources.tables import Progress
 from cohortspark.sources.workspace import Workspace
 from cohortspark.streaming.feed import catch_up
 
 
-def ingest_files(files: DataFrame, workspace: Workspace, table: Table, field_names: Mapping[str, str] | None = None) -> DataFrame:
+def ingest_files(files: DataFrame, workspace: Workspace, table: Table, file_format: FileFormat) -> DataFrame:
     """Keep one row per primary key from a stream of ``source_path``, ``updated_at`` and ``body``.
 
-    A key's row comes from its newest line, by arrival time, path and place in the file, whichever batch
-    brings it; ``line_count`` counts all its lines. Field names match without case, and a value of the
-    wrong type is null. Lines that are no JSON object or have no key are quarantined.
+    A key's row comes from its newest record, by arrival time, path and place in the file, whichever
+    batch brings it; ``line_count`` counts all its records. Bad records are quarantined.
     """
     stored, quarantine = workspace.table(table.name), workspace.quarantine(table.name)
     key = list(table.primary_key)
     values = [*(name for name in table.columns if name not in key), "source_path", "_version"]
-    objects = JsonObjects(ignore_case=True, field_names=field_names or {})
-    untyped = Table(table.name, dict.fromkeys(table.columns, VariantType()))
-
-    def parse(batch: DataFrame) -> DataFrame:
-        lines = InlineFiles(batch.selectExpr("source_path", "body", "updated_at AS _arrival")).lines()
-        lines = lines.where(F.col("_text").rlike(NOT_BLANK)).withColumn("_line", F.col("_text"))
-        typed = objects.parse_texts(lines, untyped).withColumns(
-            {name: typed_value(F.col(name), datatype) for name, datatype in table.columns.items()}
-        )
-        error = F.coalesce("_error", *(F.when(F.isnull(name), NULL_KEY) for name in key))
-        return typed.withColumns({"_error": error, "_text": F.when(error.isNotNull(), F.col("_line"))}).drop("_line")
 
     def merge(records: DataFrame, progress: Progress) -> None:
-        version = F.struct("_arrival", "_source_path", "_position")
-        rows = records.where("_error IS NULL").withColumns({"source_path": F.col("_source_path"), "_version": version})
-        rows = rows.select(*key, *values, F.lit(1).alias("line_count"))
+        rows = records.where("_error IS NULL").select(
+            *table.columns,
+            F.col("_source_path").alias("source_path"),
+            F.struct("_arrival", "_source_path", "_position").alias("_version"),
+            F.lit(1).alias("line_count"),
+        )
         if stored.exists():
             rows = rows.unionByName(stored.read().join(rows.select(*key).distinct(), key, "left_semi"))
-        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "_version").alias("_row"), F.sum("line_count").alias("line_count"))
+        newest = rows.groupBy(*key).agg(
+            F.max_by(F.struct(*values), "_version").alias("_row"), F.sum("line_count").alias("line_count")
+        )
         stored.upsert(newest.select(*key, "_row.*", "line_count"), key, progress)
 
     def apply(batch: DataFrame, number: int) -> None:
         progress = Progress(f"ingest {table.name}", number)
-        records = parse(batch).persist()
+        arrived = InlineFiles(batch.selectExpr("source_path", "body", "updated_at AS _arrival"))
+        records = file_format.parse(arrived, table).persist()
         try:
-            run_concurrently(workspace.spark, lambda: merge(records, progress), lambda: quarantine.append(bad_records(records), progress))
+            run_concurrently(
+                workspace.spark,
+                lambda: merge(records, progress),
+                lambda: quarantine.append(bad_records(records), progress),
+            )
         finally:
             records.unpersist()
 

@@ -152,6 +152,26 @@ def ingest_lab_json(source_objects):
         yield from ({**origin, **row} for row in rows if row)
 
 
+def ingest_undeclared_tsv(source_objects):
+    spellings, records = [], []
+    for file in files_of(source_objects, "case"):
+        header, *lines = [line.split("\t") for line in re.split(r"\r?\n", file["body"] or "") if line] or [[]]
+        spellings += [(position, name) for position, name in enumerate(header) if name.strip(" ")]
+        records += [dict(zip(header, cells + [None] * len(header))) for cells in lines]
+    rows, columns = [{} for _ in records], {}
+    for _, header in sorted(spellings):
+        name = header.replace("# ", "").replace(" ", "")
+        columns.setdefault(name.lower(), (name, []))[1].append(header)
+    for name, headers in columns.values():
+        cells = [next((record[h] for h in headers if record.get(h) is not None), "").strip(" ") for record in records]
+        values = [cell for cell in cells if cell not in ("", "'--", "null")]
+        is_number = all(re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]+)?", value) for value in values)
+        kind = str if not is_number else float if "." in "".join(values) else int
+        for row, cell in zip(rows, cells):
+            row[name] = None if cell in ("", "'--", "null") else kind(cell)
+    return rows
+
+
 def stream_table_ingest(source_objects):
     table = {}
     files = files_of(source_objects, "sample_info")

@@ -49,7 +49,9 @@ def test_shortest_paths_equal_breadth_first_search(spark, monkeypatch, edges):
 
 
 @pytest.mark.parametrize("edges", [[("a", "a")], [*random_edges(2, 300, 220), *chain("c", 400), *(("hub", f"s{n}") for n in range(200))]])
-def test_components_equal_breadth_first_search(spark, edges):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_components_equal_breadth_first_search(spark, configure, edges, batch_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
     members = defaultdict(set)
     for node, component in tuples(graph.connected_components(frame(spark, "src string, dst string", edges))):
         members[component].add(node)

@@ -2,12 +2,10 @@
 
 import pytest
 
-from cohortspark.functions.cells import HEADER_NOISE, NULL_MARKERS
 from cohortspark.model import FLOAT, INTEGER, STRING, TIMESTAMP, Table, array_of
 from cohortspark.operators import cleaning, loading
 from cohortspark.operators.loading import load_table, merge_loads
 from cohortspark.plans.ingest.dataset import STEPS, ingest_whole_dataset
-from cohortspark.sources.delimited import HeadedText
 from cohortspark.sources.json_formats import JsonLines
 from cohortspark.sources.tables import Progress, StoredTable
 from cohortspark.sources.workspace import Workspace
@@ -120,7 +118,10 @@ def test_flatten_drops_the_parent_and_named_parts(spark):
     assert tuples(cleaning.flatten_records(cases, "samples", drop=["portions"])) == [("a",), ("b",)]
 
 
-def test_proposed_table_fits_all_files(spark):
-    files = inline_files(spark, "Case ID\t# Genes\tDepth\na\t1\t1", "Depth\tgenes\tNote\n2.5\t'--\t", "")
-    table = cleaning.propose_table("cases", files, HeadedText(null_markers=NULL_MARKERS, header_noise=HEADER_NOISE))
-    assert table.columns == {"CaseID": STRING, "Depth": FLOAT, "Genes": INTEGER, "Note": STRING}
+def test_files_without_a_declared_table(spark):
+    files = inline_files(spark, "Case ID\t# Genes\na\t 1\tsurplus\n\nshort", "Depth\tgenes\t\n2.5\t7\t", "")
+    raw = cleaning.read_delimited(files)
+    assert raw.columns == ["Case ID", "Depth", "# Genes", "genes"]
+    merged = cleaning.normalize_headers(raw)
+    assert merged.columns == ["CaseID", "Depth", "Genes"]
+    assert tuples(merged) == [(None, "2.5", "7"), ("a", None, " 1"), ("short", None, None)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import ordering
-from cohortspark.operators.skew import fan_out_join, join_per_key, with_group_totals
+from cohortspark.operators.skew import fan_out_join, join_per_key, salted_join, with_group_totals
 from tests.support import column, executed_plan, frame, tuples
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -49,6 +49,14 @@ def test_group_totals_spread_a_hot_group(skewed):
     assert largest_share(counted.where("rows > 0")) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed, how):
+    per_key = spark.range(0 if how != "left_anti" else 1, 1000, 3).selectExpr("int(id) AS key", "-id AS value")
+    salted = salted_join(skewed, per_key, ["key"], "id", how)
+    assert tuples(salted) == tuples(skewed.join(per_key, "key", how))
+    assert largest_share(salted) < 0.3
+
+
 def test_fan_out_spreads_a_hot_key(spark, skewed):
     partners = spark.range(10).selectExpr("id DIV 10 AS key", "id AS partner")
     pairs = fan_out_join(skewed, partners, "key", "id")
