@@ -29,7 +29,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
     parser.add_argument("--output-dir", help="where to write; without it the first rows of the result are shown")
     parser.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job argument, as JSON or text"
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a job argument, as JSON or text",
     )
     options = parser.parse_args(arguments)
 

@@ -29,7 +29,9 @@ def readable_by(policies: DataFrame, member: str) -> DataFrame:
     return reader_grants(policies).where(F.col("member_email") == member).select("snapshot_id")
 
 
-def visible_to(documents: DataFrame, policies: DataFrame, member: str, max_inline: int = MAX_INLINE_GRANTS) -> DataFrame:
+def visible_to(
+    documents: DataFrame, policies: DataFrame, member: str, max_inline: int = MAX_INLINE_GRANTS
+) -> DataFrame:
     """The documents of one index that belong to a snapshot that ``member`` may read, each once.
 
     Normally the grants become a set filter on the scan, and nothing is shuffled. A member with more

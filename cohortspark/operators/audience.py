@@ -47,11 +47,11 @@ def count_visible(
     through_narrow = _count_distinct(narrow.where(shared == 0), [*viewer, *by])
 
     viewers = grants.where("_read <> 0").select(*viewer, "_read").distinct()
-    document_classes = _each_bit(documents.groupBy("_held", *by).agg(F.count("*").alias("doc_count")), "_held", len(wide))
+    document_classes = _each_bit(documents.groupBy("_held", *by).count(), "_held", len(wide))
     viewer_classes = _each_bit(viewers.select("_read").distinct(), "_read", len(wide))
     # Two classes meet once for each bit that they share, and count at the lowest.
     met = document_classes.join(viewer_classes, "_bit").where(shared.bitwiseAND(-shared) == F.col("_bit"))
-    through_wide = viewers.join(met.groupBy("_read", *by).agg(F.sum("doc_count").alias("doc_count")).hint("rebalance"), "_read")
+    through_wide = join_per_key(viewers, met.groupBy("_read", *by).agg(F.sum("count").alias("doc_count")), "_read")
 
     both = union_all([through_narrow, through_wide.drop("_read")])
     return both.groupBy(*viewer, *by).agg(F.sum("doc_count").alias("doc_count"))
@@ -98,15 +98,22 @@ def change_impact(documents: DataFrame, policies: DataFrame, changes: DataFrame)
     Gains and losses follow from a third count, of the documents seen at either time.
     """
     relevant = changes.where(GRANTS_READING).where(F.col("change_kind").isin("add", "remove"))
-    relevant = relevant.selectExpr("member_email", "resource_id AS snapshot_id", "change_id", "change_kind = 'add' AS _adds")
-    existing = join_per_key(reader_grants(policies), relevant.select("member_email").distinct(), "member_email", "left_semi")
+    relevant = relevant.selectExpr(
+        "member_email", "resource_id AS snapshot_id", "change_id", "change_kind = 'add' AS _adds"
+    )
+    touched = relevant.select("member_email").distinct()
+    existing = join_per_key(reader_grants(policies), touched, "member_email", "left_semi")
     before = F.bool_or(F.isnull("change_id"))
     after = F.coalesce(F.max_by("_adds", "change_id"), before)
     times = F.array_compact(F.array(F.when(before, "before"), F.when(after, "after"), F.when(before | after, "either")))
-    pairs = materialize(union_all([relevant, existing]).groupBy("member_email", "snapshot_id").agg(times.alias("_times")))
+    history = union_all([relevant, existing])
+    pairs = materialize(history.groupBy("member_email", "snapshot_id").agg(times.alias("_times")))
 
     counts = count_visible(documents, pairs.select("member_email", F.explode("_times").alias("_time"), "snapshot_id"))
-    seen = {time: F.zeroifnull(F.sum(F.when(F.col("_time") == time, F.col("doc_count")))) for time in ("before", "after", "either")}
+    seen = {
+        time: F.zeroifnull(F.sum(F.when(F.col("_time") == time, F.col("doc_count"))))
+        for time in ("before", "after", "either")
+    }
     per_member = union_all([counts, pairs.select("member_email")]).groupBy("member_email")
     return per_member.agg(
         seen["before"].alias("docs_before"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import using
 from cohortspark.functions.text import edit_distance, phrase_count, query_tokens, terms_found, wildcard_match
-from cohortspark.operators.fields import Field, field_or_empty, find_field
+from cohortspark.operators.fields import Field, field_values, find_field
 from cohortspark.operators.relevance import Relevance, Term
 
 MAX_FUZZINESS = 2
@@ -55,7 +55,9 @@ def term(name: str, value: Any, boost: float = 1.0) -> Clause:
     """Exactly this value, scored by relevance. On a text field it is compared, as it is, with each token."""
 
     def bind(field: Field) -> Condition:
-        return Condition(field.equals(value), lambda relevance: relevance.score(field, value) * boost, frozenset([(name, value)]))
+        return Condition(
+            field.equals(value), lambda relevance: relevance.score(field, value) * boost, frozenset([(name, value)])
+        )
 
     return _on_field(name, bind)
 
@@ -67,19 +69,25 @@ def terms(name: str, values: Sequence[Any], boost: float = 1.0) -> Clause:
         wanted = [field.literal(value) for value in values]
         if not wanted:
             return _constant(F.lit(False), boost)
-        return _constant(F.arrays_overlap(field.column, F.array(*wanted)) if field.is_list else field.column.isin(wanted), boost)
+        found = F.arrays_overlap(field.column, F.array(*wanted)) if field.is_list else field.column.isin(wanted)
+        return _constant(found, boost)
 
     return _on_field(name, bind)
 
 
-def value_range(name: str, *, gt: Any = None, gte: Any = None, lt: Any = None, lte: Any = None, boost: float = 1.0) -> Clause:
+def value_range(
+    name: str, *, gt: Any = None, gte: Any = None, lt: Any = None, lte: Any = None, boost: float = 1.0
+) -> Clause:
     """One value lies within all bounds, compared in the field's own type. A bound of another type is an error."""
     bounds = [(operator.gt, gt), (operator.ge, gte), (operator.lt, lt), (operator.le, lte)]
 
     def bind(field: Field) -> Condition:
         limits = [(compare, field.literal(bound)) for compare, bound in bounds if bound is not None]
-        inside = field.any(lambda value: _all([value.isNotNull(), *(compare(value, limit) for compare, limit in limits)]))
-        return _constant(inside, boost)
+
+        def is_inside(value: Column) -> Column:
+            return value.isNotNull() & _all(compare(value, limit) for compare, limit in limits)
+
+        return _constant(field.any(is_inside), boost)
 
     return _on_field(name, bind)
 
@@ -108,7 +116,9 @@ def nested(path: str, test: Callable[[Column], Column], boost: float = 1.0) -> C
     return _any_value(path, test, boost)
 
 
-def match(name: str, text: str, operator: str = "or", zero_terms: str = "none", fuzziness: int = 0, boost: float = 1.0) -> Clause:
+def match(
+    name: str, text: str, operator: str = "or", zero_terms: str = "none", fuzziness: int = 0, boost: float = 1.0
+) -> Clause:
     """A text field holds any (``or``) or all (``and``) words of ``text``, scored by BM25. A keyword must equal it.
 
     Text without words matches ``none`` or ``all`` of the documents, as ``zero_terms`` says.
@@ -148,7 +158,8 @@ def match_phrase(name: str, text: str, boost: float = 1.0) -> Clause:
         occurrences = phrase_count(field.column, words)
 
         def score(relevance: Relevance) -> Column:
-            return relevance.saturation(field, occurrences) * (boost * sum(relevance.rarity(field, word) for word in words))
+            rarity = sum(relevance.rarity(field, word) for word in words)
+            return boost * rarity * relevance.saturation(field, occurrences)
 
         return Condition(occurrences > 0, score, frozenset((name, word) for word in words))
 
@@ -172,7 +183,7 @@ def expand_term(
     if not 0 <= fuzziness <= MAX_FUZZINESS:
         raise ValueError(f"fuzziness must be from 0 to {MAX_FUZZINESS}")
     word = F.col("word")
-    words = documents.select(F.explode(field_or_empty(documents, name).values()).alias("word"))
+    words = documents.select(F.explode(field_values(documents, name)).alias("word"))
     plausible = words.where(word.startswith(value[:prefix_length]) & (F.abs(F.length(word) - len(value)) <= fuzziness))
     # Sorted rather than filtered: a filter would be pushed below the distinct and run for every occurrence.
     measured = plausible.distinct().withColumn("distance", edit_distance(word, value, fuzziness, transpositions))

@@ -60,7 +60,10 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Cast to the declared columns, matching names without case. Absent columns and misfits become null."""
     present = {name.lower(): F.col(quoted(name)) for name in rows.columns}
     return rows.select(
-        *(present.get(name.lower(), F.lit(None)).try_cast(datatype).alias(name) for name, datatype in table.columns.items())
+        *(
+            present.get(name.lower(), F.lit(None)).try_cast(datatype).alias(name)
+            for name, datatype in table.columns.items()
+        )
     )
 
 

@@ -49,7 +49,9 @@ def provenance_builder(now: datetime) -> Builder:
     return column_builder(columns, now, "text")
 
 
-def json_builder(function: Callable[[str, str, str, str | None], str | None], fields: Mapping[str, DataType]) -> Builder:
+def json_builder(
+    function: Callable[[str, str, str, str | None], str | None], fields: Mapping[str, DataType]
+) -> Builder:
     """A document holds the ``fields`` of the JSON object that a Python function returns.
 
     The function runs on the executors, on Arrow batches, and gets the root id and the snapshot's id,
@@ -68,7 +70,8 @@ def json_builder(function: Callable[[str, str, str, str | None], str | None], fi
         )
         parsed = JsonObjects().parse_texts(texts, Table("document", fields))
         error = F.when(F.col("_text").rlike(NOT_BLANK), INVALID_OUTPUT).when(F.isnotnull("_error"), EMPTY_OUTPUT)
-        return parsed.withColumns({"_body": F.when(F.isnull("_error"), F.struct(*fields)), "_error": error}).drop(*fields)
+        body = F.when(F.isnull("_error"), F.struct(*fields))
+        return parsed.withColumns({"_body": body, "_error": error}).drop(*fields)
 
     return build
 
@@ -81,7 +84,9 @@ def run_builder(builder: Builder, rows: DataFrame) -> DataFrame:
     return built.select(*(name for name in built.columns if name.startswith("_")))
 
 
-def build_per_snapshot(catalog: DataFrame, roots: DataFrame, known: DataFrame, builder: Builder | None, now: datetime) -> DataFrame:
+def build_per_snapshot(
+    catalog: DataFrame, roots: DataFrame, known: DataFrame, builder: Builder | None, now: datetime
+) -> DataFrame:
     """Build a separate document for each snapshot and each of its roots whose ``root_value`` is in ``known``.
 
     The ``outcome`` is ``built`` or the builder's error, in which case ``output`` holds what it returned.
@@ -89,12 +94,17 @@ def build_per_snapshot(catalog: DataFrame, roots: DataFrame, known: DataFrame, b
     listed = requested_roots(catalog, roots, "snapshot_name", "data_project").distinct()
     wanted = join_per_key(listed, known.distinct(), "root_value", "left_semi")
     rows = wanted.selectExpr(
-        "root_value AS _root_id", "snapshot_id AS _snapshot_id", "snapshot_name AS _snapshot_name", "data_project AS _data_project"
+        "root_value AS _root_id",
+        "snapshot_id AS _snapshot_id",
+        "snapshot_name AS _snapshot_name",
+        "data_project AS _data_project",
     )
     # User code may be slow, so it gets every task however few bytes the rows are.
     rows = rows.repartition(shuffle_width(rows.sparkSession), "_snapshot_id", "_root_id")
     built = run_builder(builder or column_builder([], now, "text"), rows)
-    built = built.withColumns({name: F.lit(None).cast("string") for name in ("_error", "_text") if name not in built.columns})
+    built = built.withColumns(
+        {name: F.lit(None).cast("string") for name in ("_error", "_text") if name not in built.columns}
+    )
     return built.selectExpr(
         "_snapshot_id AS snapshot_id",
         "_root_id AS root_id",
@@ -122,5 +132,6 @@ def assemble_documents(roots: DataFrame, *related: Related) -> DataFrame:
     """
     for part in related:
         per_key = part.rows.dropna(subset=[part.key]).groupBy(F.col(part.key).alias(part.on))
-        roots = join_per_key(roots, per_key.agg(*(value.alias(name) for name, value in part.fields.items())), part.on, "left")
+        fields = (value.alias(name) for name, value in part.fields.items())
+        roots = join_per_key(roots, per_key.agg(*fields), part.on, "left")
     return roots

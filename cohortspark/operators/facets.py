@@ -13,7 +13,7 @@ from pyspark.sql.types import FractionalType, TimestampType
 
 from cohortspark.functions.times import utc_date
 from cohortspark.operators.clauses import Clause, exists, negate, value_range
-from cohortspark.operators.fields import field_or_empty
+from cohortspark.operators.fields import field_or_empty, field_values
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.ordering import expand_span, number_rows, running_total, top_rows
 from cohortspark.operators.search import SortKey, sorts_after
@@ -28,7 +28,7 @@ _DAYS_SINCE_MONDAY = 3
 def each_combination(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per document and combination of its distinct values of the fields, in columns named after them."""
     for n, name in enumerate(names):
-        documents = documents.withColumn(f"_value_{n}", F.explode(field_or_empty(documents, name).values(distinct=True)))
+        documents = documents.withColumn(f"_value_{n}", F.explode(field_values(documents, name, distinct=True)))
     return documents.select(*(F.col(f"_value_{n}").alias(name.replace(".", "_")) for n, name in enumerate(names)))
 
 
@@ -38,7 +38,7 @@ def top_buckets(buckets: DataFrame, value: str, size: int, by: Sequence[str] = (
 
 def term_counts(documents: DataFrame, name: str, **metrics: Column) -> DataFrame:
     """Every value of a field as ``term``, with its ``doc_count`` and any further aggregates in ``metrics``."""
-    valued = documents.withColumn("term", F.explode(field_or_empty(documents, name).values(distinct=True)))
+    valued = documents.withColumn("term", F.explode(field_values(documents, name, distinct=True)))
     return _count(valued, ["term"], metrics)
 
 
@@ -52,19 +52,25 @@ def terms_facets(documents: DataFrame, names: Sequence[str], size: int = 10) ->
 
     ``other_count`` sums ``doc_count`` over the values of the field that are not returned.
     """
-    values = {name: field_or_empty(documents, name).values(distinct=True).cast("array<string>") for name in names}
+    values = {name: field_values(documents, name, distinct=True).cast("array<string>") for name in names}
     stacked = _stack(documents, values).select("field_name", F.explode("_values").alias("term"))
     buckets = _count(stacked, ["field_name", "term"])
     totals = buckets.groupBy("field_name").agg(F.sum("doc_count").alias("_total"))
     returned = F.sum("doc_count").over(Window.partitionBy("field_name"))
     top = top_buckets(buckets, "term", size, ["field_name"]).withColumn("_returned", returned)
-    return top.join(totals, "field_name").selectExpr("field_name", "row_no", "term", "doc_count", "_total - _returned AS other_count")
+    return top.join(totals, "field_name").selectExpr(
+        "field_name", "row_no", "term", "doc_count", "_total - _returned AS other_count"
+    )
 
 
 def value_counts(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per field, in one scan: its values with repeats, its distinct values, and the documents that have none."""
     stacked = _stack(documents, {name: _values_as_text(documents, name) for name in names})
-    per_value = stacked.select("field_name", F.explode_outer("_values").alias("_value")).groupBy("field_name", "_value").count()
+    per_value = (
+        stacked.select("field_name", F.explode_outer("_values").alias("_value"))
+        .groupBy("field_name", "_value")
+        .count()
+    )
     per_field = union_all([per_value, _field_names(documents, names)]).groupBy("field_name")
     return per_field.agg(
         F.zeroifnull(F.sum(F.when(F.isnotnull("_value"), F.col("count")))).alias("value_count"),
@@ -85,7 +91,7 @@ def _values_as_text(documents: DataFrame, name: str) -> Column:
 
 def stats(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric field, in one scan: count, extremes, sum, mean, and population variance and deviation."""
-    stacked = _stack(documents, {name: field_or_empty(documents, name).values().cast("array<double>") for name in names})
+    stacked = _stack(documents, {name: field_values(documents, name).cast("array<double>") for name in names})
     values = stacked.select("field_name", F.explode("_values").alias("_value"))
     per_field = union_all([values, _field_names(documents, names)]).groupBy("field_name")
     return per_field.agg(
@@ -100,7 +106,7 @@ def stats(documents: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def filter_buckets(documents: DataFrame, buckets: Mapping[str, Clause], **maxima: str) -> DataFrame:
-    """One row per named bucket, even if empty, with its ``doc_count`` and the greatest value of each field in ``maxima``.
+    """Every named bucket, even if empty, with its ``doc_count`` and the greatest value of each field in ``maxima``.
 
     Buckets may overlap. All are counted in one scan.
     """
@@ -136,7 +142,7 @@ def percentiles(documents: DataFrame, name: str, percents: Sequence[float], by:
     Spark's own ``percentile`` holds all values of a group in one task. Here equal values are counted
     first, and a distributed running total finds the two that surround each wanted position.
     """
-    values = documents.select(*by, F.explode(field_or_empty(documents, name).values().cast("array<double>")).alias("_value"))
+    values = documents.select(*by, F.explode(field_values(documents, name).cast("array<double>")).alias("_value"))
     ranked = running_total(values.groupBy(*by, "_value").count(), by, ["_value"], "count")
     wanted = ranked.withColumn("pct", F.explode(F.lit(sorted(set(percents)))))
     wanted = wanted.withColumn("_position", (F.col("group_total") - 1) * F.col("pct") / 100)
@@ -152,13 +158,14 @@ def histogram(documents: DataFrame, name: str, interval: float) -> DataFrame:
     """Documents per fixed-width bucket, from ``bucket_start`` on. Empty buckets between the extremes are kept."""
     if interval <= 0:
         raise ValueError("the interval must be positive")
-    numbers = F.transform(field_or_empty(documents, name).values(), lambda value: F.floor(value / interval))
-    return _consecutive_buckets(documents, numbers).select((F.col("_bucket") * interval).alias("bucket_start"), "doc_count")
+    numbers = F.transform(field_values(documents, name), lambda value: F.floor(value / interval))
+    start = F.col("_bucket") * interval
+    return _consecutive_buckets(documents, numbers).select(start.alias("bucket_start"), "doc_count")
 
 
 def date_histogram(documents: DataFrame, name: str, unit: str = "month") -> DataFrame:
     """Documents per UTC day, week, month, quarter or year, from the date ``bucket_start`` on. Empty ones are kept."""
-    days = F.transform(field_or_empty(documents, name).values().cast("array<timestamp>"), utc_date)
+    days = F.transform(field_values(documents, name).cast("array<timestamp>"), utc_date)
     if unit in _MONTHS_PER_UNIT:
         months = _MONTHS_PER_UNIT[unit]
         numbers = F.transform(days, lambda day: F.floor(((F.year(day) - 1970) * 12 + F.month(day) - 1) / months))
@@ -175,7 +182,9 @@ def date_histogram(documents: DataFrame, name: str, unit: str = "month") -> Data
 def _consecutive_buckets(documents: DataFrame, numbers: Column) -> DataFrame:
     occupied = _count(documents.select(F.explode(F.array_distinct(numbers)).alias("_bucket")), ["_bucket"])
     # Asking for the sum keeps this branch's aggregate equal to the other's, so that the scan is shared.
-    extremes = occupied.agg(F.min("_bucket").alias("_first"), F.max("_bucket").alias("_last"), F.sum("doc_count").alias("_all"))
+    extremes = occupied.agg(
+        F.min("_bucket").alias("_first"), F.max("_bucket").alias("_last"), F.sum("doc_count").alias("_all")
+    )
     span = extremes.where("_all > 0").selectExpr("_first", "_last", "0L AS doc_count")
     filled = union_all([occupied, expand_span(span, "_first", "_last", "_bucket")])
     return filled.groupBy("_bucket").agg(F.sum("doc_count").alias("doc_count"))
@@ -190,7 +199,7 @@ def bucket_series(buckets: DataFrame, window: int = 3) -> DataFrame:
     in_order = Window.orderBy("bucket_start")
     return buckets.withColumns(
         {
-            "running_count": F.sum("doc_count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "running_count": F.sum("doc_count").over(in_order),
             "count_change": F.col("doc_count") - F.lag("doc_count").over(in_order),
             "moving_avg": F.avg("doc_count").over(in_order.rowsBetween(-window, -1)),
         }
@@ -226,7 +235,9 @@ def facet_tree(documents: DataFrame, sizes: Mapping[str, int], **metrics: Column
     return union_all(kept).select("tree_level", *path, "doc_count", *metrics)
 
 
-def composite_page(documents: DataFrame, names: Sequence[str], size: int = 10, after: Sequence[Any] | None = None) -> DataFrame:
+def composite_page(
+    documents: DataFrame, names: Sequence[str], size: int = 10, after: Sequence[Any] | None = None
+) -> DataFrame:
     """The next ``size`` combinations of the fields' values in ascending order, strictly after the key ``after``."""
     combinations = each_combination(documents, names)
     keys = combinations.columns

@@ -72,6 +72,11 @@ def field_or_empty(documents: DataFrame, name: str, analyzed: bool = True) -> Fi
     return find_field(documents, name, analyzed) or Field(name, F.lit(None).cast("string"), T.StringType())
 
 
+def field_values(documents: DataFrame, name: str, distinct: bool = False) -> Column:
+    """The non-null values of a field as a list, which is null or empty when there are none."""
+    return field_or_empty(documents, name).values(distinct)
+
+
 def _literal(value: Any, datatype: T.DataType) -> Column:
     if isinstance(datatype, T.BooleanType):
         return F.lit({"true": True, "false": False}[str(value).lower()])

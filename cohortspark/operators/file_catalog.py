@@ -28,25 +28,28 @@ class Lookup(NamedTuple):
 def files_under(catalog: DataFrame, directory: str, directly: bool = False) -> DataFrame:
     """The files under a directory, or only ``directly`` in it, with the rest of their path as ``file_name``."""
     start = directory.rstrip("/") + "/"
-    files = catalog.where(F.col("file_path").startswith(start)).withColumn("file_name", after_prefix("file_path", start))
+    under = catalog.where(F.col("file_path").startswith(start))
+    files = under.withColumn("file_name", after_prefix("file_path", start))
     return files.where(~F.col("file_name").contains("/")) if directly else files
 
 
 def lookup_paths(catalog: DataFrame, requests: Mapping[str, Lookup]) -> DataFrame:
     """The objects that each named request finds, with their ``levels_down`` from the path asked for."""
     path = F.col("file_path")
-    found, covered = [], F.lit(False)
+    covered, spans = F.lit(False), []
     for name, (asked, depth) in requests.items():
         asked = asked.rstrip("/")
-        within = (path == asked) | path.startswith(asked + "/")
         top = asked.count("/")
         bottom = F.lit(None if depth < 0 else top + depth).cast("int")
-        found.append(F.when(within, F.struct(F.lit(name).alias("request_name"), F.lit(top).alias("_top"), bottom.alias("_bottom"))))
-        covered |= within
-    under = catalog.where(covered).select("*", path_depth(path).alias("_depth"), F.inline(F.array_compact(F.array(*found))))
+        span = F.struct(F.lit(name).alias("request_name"), F.lit(top).alias("_top"), bottom.alias("_bottom"))
+        is_within = (path == asked) | path.startswith(asked + "/")
+        spans.append(F.when(is_within, span))
+        covered |= is_within
+    under = catalog.where(covered).withColumn("_depth", path_depth(path))
+    under = under.select("*", F.inline(F.array_compact(F.array(*spans))))
 
     files = under.where("_bottom IS NULL OR _depth <= _bottom")
-    levels = under.where("_depth > _top").withColumn("_level", F.explode(F.expr("sequence(_top, least(_bottom, _depth - 1))")))
+    levels = under.where("_depth > _top").selectExpr("*", "explode(sequence(_top, least(_bottom, _depth - 1))) _level")
     directories = levels.select(
         "request_name",
         ancestor(path, F.col("_level")).alias("object_path"),
@@ -112,7 +115,8 @@ def summarize_groups(files: DataFrame, key: str, max_joined: int = MAX_JOINED) -
     files = materialize(files.select(key, "size_bytes", checksum_of("checksums", "md5").alias("checksum")))
     sizes = files.groupBy(key).agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
     sizes, measured = materialize_measured(sizes, largest=F.max("file_count"))
-    return sizes.join(group_checksums(files, key, measured["largest"] or 0, max_joined), key, "left").drop("child_count")
+    checksums = group_checksums(files, key, measured["largest"] or 0, max_joined)
+    return sizes.join(checksums.drop("child_count"), key, "left")
 
 
 def remove_files(catalog: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +133,8 @@ def dangling_refs(rows: DataFrame, ref_column: str, catalog: DataFrame) -> DataF
 
 def resolve_paths(rows: DataFrame, path_column: str, catalog: DataFrame) -> DataFrame:
     """Add the ``file_id`` and ``description`` of the file at each row's path; both are null if there is none."""
-    return rows.join(catalog.select(F.col("file_path").alias(path_column), "file_id", "description"), path_column, "left")
+    files = catalog.select(F.col("file_path").alias(path_column), "file_id", "description")
+    return rows.join(files, path_column, "left")
 
 
 def patch_file_refs(rows: DataFrame, key_column: str, ref_column: str, files: DataFrame, file_key: Column) -> DataFrame:

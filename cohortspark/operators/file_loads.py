@@ -20,6 +20,9 @@ JOB = ["load_tag", "job_id"]
 MICROS_PER_SECOND = 1_000_000
 BYTES_PER_MB = 1_000_000
 
+# What a request may say about its file, for the catalog.
+_DESCRIPTIVE = ("description", "mime_type")
+
 # Spark limits the rows of a group before the shuffle only for a top-k of up to this size.
 _LARGEST_TOP_K = 1_000
 
@@ -58,7 +61,8 @@ def decide_loads(waiting: DataFrame, listing: DataFrame, catalog: DataFrame, max
     or if its source is not listed. A job stops at the failure that exceeds ``max_failed``, and its later
     lines stay ``not_tried``; with None it never stops.
     """
-    lines = waiting.select("line_id", *JOB, "source_path", "target_path", "mime_type")
+    optional = (name if name in waiting.columns else f"string(NULL) AS {name}" for name in _DESCRIPTIVE)
+    lines = waiting.selectExpr("line_id", *JOB, "source_path", "target_path", *optional)
     first_claims = lines.groupBy("target_path").agg(F.min("line_id").alias("line_id"))
     free = first_claims.join(catalog.selectExpr("file_path AS target_path"), "target_path", "left_anti")
     checked = lines.join(listing.select("source_path", "size_bytes", "md5_base64"), "source_path", "left")
@@ -75,7 +79,11 @@ def decide_loads(waiting: DataFrame, listing: DataFrame, catalog: DataFrame, max
         checked = materialize(checked)
         checked = salted_join(checked, _nth_failure(checked, max_failed + 1), ["job_id"], "line_id", "left")
 
-    state = F.when(F.col("line_id") > F.col("_stop"), "not_tried").when(F.isnull("_error"), "succeeded").otherwise("failed")
+    state = (
+        F.when(F.col("line_id") > F.col("_stop"), "not_tried")
+        .when(F.isnull("_error"), "succeeded")
+        .otherwise("failed")
+    )
     succeeded = state == "succeeded"
     return checked.select(
         *lines.columns,
@@ -104,7 +112,12 @@ class BulkLoader:
     results: StoredTable
 
     def run(
-        self, waiting: DataFrame, listing: DataFrame, run_id: str, max_failed: int | None = 0, now: datetime | None = None
+        self,
+        waiting: DataFrame,
+        listing: DataFrame,
+        run_id: str,
+        max_failed: int | None = 0,
+        now: datetime | None = None,
     ) -> DataFrame:
         """Decide the waiting lines, register the files that succeed, and return the results.
 
@@ -124,7 +137,7 @@ class BulkLoader:
             "size_bytes",
             F.array_compact(F.array(md5)).alias("checksums"),
             instant(now or datetime.now(UTC)).alias("created_at"),
-            "mime_type",
+            *_DESCRIPTIVE,
             "load_tag",
         )
         self.catalog.append(files, progress)
@@ -141,7 +154,10 @@ def lines_to_retry(results: DataFrame) -> DataFrame:
 
 def summarize_jobs(results: DataFrame, max_failed: int | None = 0) -> DataFrame:
     """Each job's files by state and whether it kept its failure budget, with the totals of its load tag."""
-    by_state = (F.count_if(F.col("load_state") == state).alias(f"{state}_files") for state in ("succeeded", "failed", "not_tried"))
+    by_state = (
+        F.count_if(F.col("load_state") == state).alias(f"{state}_files")
+        for state in ("succeeded", "failed", "not_tried")
+    )
     jobs = results.groupBy(*JOB).agg(F.count("*").alias("total_files"), *by_state)
     jobs = jobs.withColumn("within_budget", F.lit(True) if max_failed is None else F.col("failed_files") <= max_failed)
     return with_group_totals(
@@ -167,7 +183,9 @@ def purge_results(results: DataFrame, load_tags: Sequence[str] = (), jobs: DataF
 
 def verify_copies(results: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:
     """A ``verdict`` on each succeeded line's copy against its source, and how many other files have its content."""
-    copies = catalog.select("file_id", F.col("size_bytes").alias("_size"), checksum_of("checksums", "md5").alias("_md5"))
+    copies = catalog.select(
+        "file_id", F.col("size_bytes").alias("_size"), checksum_of("checksums", "md5").alias("_md5")
+    )
     copies = with_group_totals(copies, ["_size", "_md5"], "file_id", _alike=(F.sum, F.lit(1)))
     lines = results.where("load_state = 'succeeded'").select("line_id", "file_id", "source_path")
     compared = lines.join(listing.select("source_path", "size_bytes", "md5_base64"), "source_path", "left")
@@ -200,7 +218,11 @@ def throughput(loads: DataFrame) -> DataFrame:
     loads = materialize(loads.select("load_tag", "size_bytes", "seconds", "submitted_at", "completed_at"))
     moments = loads.selectExpr("load_tag", "stack(2, submitted_at, 1, completed_at, -1) AS (_moment, _change)")
     net = moments.groupBy("load_tag", "_moment").agg(F.sum("_change").alias("_change"))
-    peaks = running_total(net, ["load_tag"], ["_moment"], "_change").groupBy("load_tag").agg(F.max("running_total").alias("peak_parallel"))
+    peaks = (
+        running_total(net, ["load_tag"], ["_moment"], "_change")
+        .groupBy("load_tag")
+        .agg(F.max("running_total").alias("peak_parallel"))
+    )
     figures = loads.groupBy("load_tag").agg(
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("total_bytes"),

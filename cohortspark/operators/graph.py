@@ -34,9 +34,13 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
         finished.append(current.where("done"))
         moving = current.where("NOT done")
         for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(targets, "root").selectExpr("node", "_root AS root", "hops + _hops AS hops", "_done AS done")
+            moving = moving.join(targets, "root").selectExpr(
+                "node", "_root AS root", "hops + _hops AS hops", "_done AS done"
+            )
         current, counts = materialize_measured(moving, **measures)
-    return union_all([*finished, current]).selectExpr("node", "if(done, root, NULL) AS root", "if(done, hops, NULL) AS hops")
+    return union_all([*finished, current]).selectExpr(
+        "node", "if(done, root, NULL) AS root", "if(done, hops, NULL) AS hops"
+    )
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -49,7 +53,11 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame) ->
     edges = materialize(edges.select("src", "dst").dropna().distinct())
     sources, targets = sources.select("node").dropna().distinct(), targets.select("node").dropna().distinct()
     mentions = union_all(
-        [edges.selectExpr("dst AS node", "src"), edges.selectExpr("src AS node"), sources.selectExpr("node", "true AS _source")]
+        [
+            edges.selectExpr("dst AS node", "src"),
+            edges.selectExpr("src AS node"),
+            sources.selectExpr("node", "true AS _source"),
+        ]
     )
     sole_way_in = F.when((F.count("src") == 1) & (F.count("_source") == 0), F.min("src"))
     below = trace_to_roots(mentions.groupBy("node").agg(sole_way_in.alias("parent"))).dropna()
@@ -74,7 +82,11 @@ def _search_junctions(links: DataFrame, sources: DataFrame) -> DataFrame:
         if len(found) > MAX_UNIONS:
             found = [materialize(union_all(found))]
         steps = frontier.join(links, "root").selectExpr("source", "dst AS root", "hops + _length AS _new")
-        compared = union_all([steps, *found]).groupBy("source", "root").agg(F.min("_new").alias("_new"), F.min("hops").alias("_old"))
+        compared = (
+            union_all([steps, *found])
+            .groupBy("source", "root")
+            .agg(F.min("_new").alias("_new"), F.min("hops").alias("_old"))
+        )
         better = compared.where("_new < _old OR _old IS NULL").selectExpr("source", "root", "_new AS hops")
         frontier, size = materialize_counted(better)
         found.append(frontier)

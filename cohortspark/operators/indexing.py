@@ -56,24 +56,10 @@ def index_snapshots(
         catalog = named_snapshots(catalog, snapshot_names)
     index = without_helpers(index)
     source = root_table.withColumn("_root_id", F.col(root_column).cast("string"))
-    resets = update and not keep_membership
-
-    origin = F.struct("created_at", "snapshot_id", "snapshot_name", "data_project")
-    origin = F.max(origin) if update else F.min(origin)
-    joined = F.array(origin["snapshot_id"]) if resets else sorted_set(_indexing_order())["snapshot_id"]
-    listed = requested_roots(catalog, roots, "created_at", "snapshot_name", "data_project")
-    per_root = listed.dropna(subset=["root_value"]).groupBy(F.col("root_value").alias("_root_id"))
-    work = per_root.agg(
-        joined.alias("_snapshot_ids"),
-        *(origin[name].alias(f"_{name}") for name in ("snapshot_id", "snapshot_name", "data_project")),
-    )
-    work = work.join(source.groupBy("_root_id").agg(F.count("*").alias("_rows")), "_root_id", "left")
-    work, measured = materialize_measured(_match_existing(work, index), most_stored=F.max("_stored"))
-    if (measured["most_stored"] or 0) > 1:
-        require_unique_roots(index)
+    work = _match_roots(_fold_snapshots(catalog, roots, update, keep_membership), source, index)
 
-    reason = F.when(F.isnull("_rows"), "no row").otherwise("several rows")
-    rejected = work.where("_rows IS DISTINCT FROM 1").select(F.col("_root_id").alias("root_id"), reason.alias("reason"))
+    reason = "if(_rows IS NULL, 'no row', 'several rows') AS reason"
+    rejected = work.where("_rows IS DISTINCT FROM 1").selectExpr("_root_id AS root_id", reason)
     work = work.where("_rows = 1")
 
     to_build = work if update else work.where("_stored IS NULL")
@@ -84,30 +70,52 @@ def index_snapshots(
         built = to_build = built.where("_error IS NULL")
     new = built.selectExpr("_root_id AS root_id", "_snapshot_ids AS snapshot_ids", "_body.*")
 
-    if update:
-        if keep_membership:
-            earlier = index.selectExpr("root_id", "snapshot_ids AS _earlier")
-            merged = new.join(earlier, "root_id", "left").withColumn("snapshot_ids", append_missing("_earlier", "snapshot_ids"))
-            new = merged.drop("_earlier")
-        untouched = index.join(to_build.selectExpr("_root_id AS root_id"), "root_id", "left_anti")
-        return IndexChange(union_all([untouched, new]), new, rejected)
-
-    stored = index.join(work.selectExpr("_root_id AS root_id", "_snapshot_ids"), "root_id", "left")
-    gained = F.when(F.isnotnull("_snapshot_ids"), append_missing("snapshot_ids", "_snapshot_ids")).otherwise(F.col("snapshot_ids"))
-    tagged = stored.withColumns({"_changed": ~gained.eqNullSafe(F.col("snapshot_ids")), "snapshot_ids": gained})
-    tagged = tagged.drop("_snapshot_ids")
-    return IndexChange(
-        union_all([tagged.drop("_changed"), new]), union_all([tagged.where("_changed").drop("_changed"), new]), rejected
-    )
+    if not update:
+        stored = _add_memberships(index, work)
+        changed = stored.where("_changed").drop("_changed")
+        return IndexChange(union_all([stored.drop("_changed"), new]), union_all([changed, new]), rejected)
+    if keep_membership:
+        new = new.join(index.selectExpr("root_id", "snapshot_ids AS _earlier"), "root_id", "left")
+        new = new.withColumn("snapshot_ids", append_missing("_earlier", "snapshot_ids")).drop("_earlier")
+    untouched = index.join(to_build.selectExpr("_root_id AS root_id"), "root_id", "left_anti")
+    return IndexChange(union_all([untouched, new]), new, rejected)
 
 
 def _indexing_order() -> Column:
     return F.struct("created_at", "snapshot_id")
 
 
-def _match_existing(work: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``_stored``, the number of documents with each root id; null for a new root."""
-    return work.join(index.groupBy(F.col("root_id").alias("_root_id")).agg(F.count("*").alias("_stored")), "_root_id", "left")
+def _fold_snapshots(catalog: DataFrame, roots: DataFrame, update: bool, keep_membership: bool) -> DataFrame:
+    """One row per root: the snapshot whose build would last, and the ``_snapshot_ids`` that it joins, in order."""
+    described = ["snapshot_id", "snapshot_name", "data_project"]
+    origin = (F.max if update else F.min)(F.struct("created_at", *described))
+    if update and not keep_membership:
+        joined = F.array(origin["snapshot_id"])
+    else:
+        joined = sorted_set(_indexing_order())["snapshot_id"]
+    listed = requested_roots(catalog, roots, "created_at", *described[1:]).dropna(subset=["root_value"])
+    return listed.groupBy(F.col("root_value").alias("_root_id")).agg(
+        joined.alias("_snapshot_ids"), *(origin[name].alias(f"_{name}") for name in described)
+    )
+
+
+def _match_roots(work: DataFrame, source: DataFrame, index: DataFrame) -> DataFrame:
+    """Add each root's number of source ``_rows`` and of ``_stored`` documents, null for none."""
+    rows = source.groupBy("_root_id").agg(F.count("*").alias("_rows"))
+    stored = index.groupBy(F.col("root_id").alias("_root_id")).agg(F.count("*").alias("_stored"))
+    matched = work.join(rows, "_root_id", "left").join(stored, "_root_id", "left")
+    matched, measured = materialize_measured(matched, repeated=F.count_if(F.col("_stored") > 1))
+    if measured["repeated"]:
+        require_unique_roots(index)
+    return matched
+
+
+def _add_memberships(index: DataFrame, work: DataFrame) -> DataFrame:
+    """All stored documents with the snapshots that they gain, and whether that has ``_changed`` them."""
+    stored = index.join(work.selectExpr("_root_id AS root_id", "_snapshot_ids"), "root_id", "left")
+    before = F.col("snapshot_ids")
+    after = F.when(F.isnull("_snapshot_ids"), before).otherwise(append_missing(before, "_snapshot_ids"))
+    return stored.withColumns({"_changed": ~after.eqNullSafe(before), "snapshot_ids": after}).drop("_snapshot_ids")
 
 
 def require_unique_roots(index: DataFrame) -> None:
@@ -122,7 +130,9 @@ def expected_roots(catalog: DataFrame, roots: DataFrame, root_table: DataFrame,
     return join_per_key(listed.distinct(), sole, "root_id")
 
 
-def pending_roots(index: DataFrame, catalog: DataFrame, roots: DataFrame, root_table: DataFrame, root_column: str) -> DataFrame:
+def pending_roots(
+    index: DataFrame, catalog: DataFrame, roots: DataFrame, root_table: DataFrame, root_column: str
+) -> DataFrame:
     """The memberships that the index still lacks, each to be made by a ``build`` or by a ``tag`` of a document.
 
     Runs finish roots in no order, so the gaps are found by a join and not from a high-water mark.
@@ -164,13 +174,22 @@ def delete_documents(index: DataFrame, ids: DataFrame) -> DataFrame:
 
 def high_water_marks(index: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each snapshot's number of documents and greatest root id, which is empty text before the first."""
-    marks = memberships(index).groupBy("snapshot_id").agg(F.count("*").alias("doc_count"), F.max("root_id").alias("max_root_id"))
+    marks = (
+        memberships(index)
+        .groupBy("snapshot_id")
+        .agg(F.count("*").alias("doc_count"), F.max("root_id").alias("max_root_id"))
+    )
     listed = catalog.select("snapshot_id", "snapshot_name").join(marks, "snapshot_id", "left")
     return listed.fillna({"doc_count": 0, "max_root_id": ""})
 
 
 def reconcile(
-    index: DataFrame, catalog: DataFrame, roots: DataFrame, root_table: DataFrame, root_column: str, fields: Sequence[str]
+    index: DataFrame,
+    catalog: DataFrame,
+    roots: DataFrame,
+    root_table: DataFrame,
+    root_column: str,
+    fields: Sequence[str],
 ) -> DataFrame:
     """Count each snapshot's missing and surplus documents, and those whose ``fields`` differ from their row."""
     expected = expected_roots(catalog, roots, root_table.select(root_column, *fields), root_column)

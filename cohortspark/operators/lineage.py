@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.fields import field_or_empty
+from cohortspark.operators.fields import field_values
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.graph import connected_components, trace_to_roots
 from cohortspark.operators.skew import join_per_key, salted_join
@@ -15,7 +15,8 @@ from cohortspark.sources.scratch import materialize
 def record_links(records: DataFrame, link_columns: Sequence[str]) -> DataFrame:
     """``record_id``, ``link_column`` and ``target_id`` for each id in the link columns, which may be lists."""
     lists = (
-        F.struct(F.lit(name).alias("link_column"), field_or_empty(records, name).values().alias("_targets")) for name in link_columns
+        F.struct(F.lit(name).alias("link_column"), field_values(records, name).alias("_targets"))
+        for name in link_columns
     )
     stacked = records.dropna(subset=["record_id"]).select("record_id", F.inline(F.array(*lists)))
     return stacked.select("record_id", "link_column", F.explode("_targets").alias("target_id"))
@@ -29,10 +30,13 @@ def faulty_links(records: DataFrame, back_links: Mapping[str, str | None]) -> Da
     links = record_links(records, list(back_links)).distinct()
     opposite = F.create_map(*(F.lit(name) for pair in back_links.items() for name in pair))
     present = records.selectExpr("record_id AS target_id", "true AS _is_present").distinct()
-    returned = links.selectExpr("target_id AS record_id", "link_column AS _opposite", "record_id AS target_id", "true AS _is_returned")
+    returned = links.selectExpr(
+        "target_id AS record_id", "link_column AS _opposite", "record_id AS target_id", "true AS _is_returned"
+    )
     checked = join_per_key(links, present, "target_id", "left").withColumn("_opposite", opposite[F.col("link_column")])
     checked = checked.join(returned, ["record_id", "_opposite", "target_id"], "left")
-    problem = F.when(F.isnull("_is_present"), "dangling").when(F.isnotnull("_opposite") & F.isnull("_is_returned"), "one_sided")
+    is_one_sided = F.isnotnull("_opposite") & F.isnull("_is_returned")
+    problem = F.when(F.isnull("_is_present"), "dangling").when(is_one_sided, "one_sided")
     return checked.select("record_id", "link_column", "target_id", problem.alias("problem")).dropna(subset=["problem"])
 
 
@@ -42,14 +46,22 @@ def trace_origins(records: DataFrame, parent_column: str) -> DataFrame:
     The ``outcome`` is ``origin`` if the last record has no parent, ``dangling`` if its parent is not
     among ``records``, and ``cycle`` if the chain never ends.
     """
-    named = records.dropna(subset=["record_id"]).groupBy(F.col("record_id").alias("node")).agg(F.min(parent_column).alias("_named"))
+    named = (
+        records.dropna(subset=["record_id"])
+        .groupBy(F.col("record_id").alias("node"))
+        .agg(F.min(parent_column).alias("_named"))
+    )
     known = named.selectExpr("node AS _named", "node AS parent")
     nodes = materialize(join_per_key(named, known, "_named", "left"))
-    ends = nodes.where("parent IS NULL").selectExpr("node AS root", "if(_named IS NULL, 'origin', 'dangling') AS outcome")
+    ends = nodes.where("parent IS NULL").selectExpr(
+        "node AS root", "if(_named IS NULL, 'origin', 'dangling') AS outcome"
+    )
     return (
         trace_to_roots(nodes)
         .join(ends, "root", "left")
-        .selectExpr("node AS record_id", "coalesce(outcome, 'cycle') AS outcome", "root AS origin_id", "int(hops) AS hops")
+        .selectExpr(
+            "node AS record_id", "coalesce(outcome, 'cycle') AS outcome", "root AS origin_id", "int(hops) AS hops"
+        )
     )
 
 
@@ -64,7 +76,11 @@ def kin_groups(pedigree: DataFrame, unknown: str = "0") -> DataFrame:
     components = connected_components(edges, near="family_id")
 
     families = rows.selectExpr("individual_id AS node", "family_id").distinct()
-    labels = union_all([components, families]).groupBy("node").agg(F.coalesce(F.max("component"), "node").alias("component"))
+    labels = (
+        union_all([components, families])
+        .groupBy("node")
+        .agg(F.coalesce(F.max("component"), "node").alias("component"))
+    )
     labels = materialize(labels)
     declared = families.join(labels, "node").select("component", "family_id").distinct()
     groups = union_all([labels, declared]).groupBy("component").agg(

@@ -61,7 +61,12 @@ def load_table(
 
     good = records.where("_error IS NULL")
     if max_bad_records is not None:
-        refused = records.where("_error IS NOT NULL").groupBy("_source_path").count().where(F.col("count") > max_bad_records)
+        refused = (
+            records.where("_error IS NOT NULL")
+            .groupBy("_source_path")
+            .count()
+            .where(F.col("count") > max_bad_records)
+        )
         good = salted_join(good, refused, ["_source_path"], "_position", "left_anti")
     rows = good.select(*table.columns, "_source_path", tag.alias("_load_tag"))
     bad = bad_records(records).withColumn("load_tag", tag)
@@ -94,10 +99,12 @@ def load_report(records: DataFrame, paths: DataFrame, max_bad_records: int | Non
 
 
 def _with_key_errors(records: DataFrame, table: Table) -> DataFrame:
-    counted = with_group_totals(records, table.primary_key, "_position", _copies=(F.sum, F.isnull("_error").cast("int")))
+    is_good = F.isnull("_error").cast("int")
+    counted = with_group_totals(records, table.primary_key, "_position", _copies=(F.sum, is_good))
     key_error = F.when(F.isnull("_copies"), NULL_KEY).when(F.col("_copies") > 1, REPEATED_KEY)
     as_text = F.when(key_error.isNotNull(), F.to_json(F.struct(*table.columns)))
-    return counted.withColumns({"_error": F.coalesce("_error", key_error), "_text": F.coalesce("_text", as_text)}).drop("_copies")
+    judged = counted.withColumns({"_error": F.coalesce("_error", key_error), "_text": F.coalesce("_text", as_text)})
+    return judged.drop("_copies")
 
 
 def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
@@ -123,7 +130,9 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
         versions = versions + F.zeroifnull("_stored")
     pending, _ = run_concurrently(
         rows.sparkSession,
-        lambda: materialize(accepted.select(*rows.columns, versions.alias("versions")).sortWithinPartitions("load_tag")),
+        lambda: materialize(
+            accepted.select(*rows.columns, versions.alias("versions")).sortWithinPartitions("load_tag")
+        ),
         lambda: quarantine.upsert(rejected, in_load),
     )
 

@@ -24,6 +24,7 @@ MAX_ADDED_FIELDS = 1_000
 
 # The column that a new field gets for its JSON type. Objects, also inside lists, are kept as JSON text.
 _COLUMN_TYPES = {"string": STRING, "number": FLOAT, "boolean": BOOLEAN, "array": array_of(STRING), "object": STRING}
+_JSON_TYPES = {T.NumericType: "number", T.BooleanType: "boolean", T.ArrayType: "array", T.StructType: "object"}
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,9 @@ def apply_mapping(documents: DataFrame, mapping: Mapping[str, FieldMapping]) ->
         if present.get(name) != declared.datatype:
             value = value.cast(declared.datatype)
         columns[name] = value.alias(name, metadata={**metadata.get(name, {}), "kind": declared.kind})
-    analyzed = {token_column(name): tokens(quoted(name)) for name, declared in mapping.items() if declared.kind == "text"}
+    analyzed = {
+        token_column(name): tokens(quoted(name)) for name, declared in mapping.items() if declared.kind == "text"
+    }
     return documents.select(*columns.values()).withColumns(analyzed)
 
 
@@ -109,7 +112,8 @@ def compare_fields(documents: DataFrame, bodies: DataFrame) -> DataFrame:
 
     known = without_helpers(documents).schema
     names = F.lit([column.metadata.get("json_name", column.name) for column in known])
-    stored_type = F.try_element_at(F.map_from_arrays(names, F.lit([_json_type_of(column) for column in known])), "field_name")
+    types = F.lit([_json_type_of(column) for column in known])
+    stored_type = F.try_element_at(F.map_from_arrays(names, types), "field_name")
     outcome = (
         F.when((F.array_size("json_types") > 1) | (F.get("json_types", 0) != stored_type), "conflict")
         .when(stored_type.isNotNull(), "existing")
@@ -138,6 +142,5 @@ def with_added_fields(documents: DataFrame, comparison: DataFrame) -> DataFrame:
 
 
 def _json_type_of(column: T.StructField) -> str:
-    kinds = {T.NumericType: "number", T.BooleanType: "boolean", T.ArrayType: "array", (T.StructType, T.MapType): "object"}
-    by_column_type = next((name for kind, name in kinds.items() if isinstance(column.dataType, kind)), "string")
+    by_column_type = next((name for kind, name in _JSON_TYPES.items() if isinstance(column.dataType, kind)), "string")
     return column.metadata.get("json_type", by_column_type)

@@ -35,7 +35,8 @@ class DurationModel:
             F.count("*").alias("n"), F.avg(size).alias("x"), F.exp(F.avg(F.log("seconds"))).alias("y")
         )
         weighted = classes.selectExpr("x", "y", "n / pow(y + 1, 2) AS w")
-        w, x, y, xx, xy = weighted.selectExpr("sum(w)", "sum(w * x)", "sum(w * y)", "sum(w * x * x)", "sum(w * x * y)").first()
+        sums = weighted.selectExpr("sum(w)", "sum(w * x)", "sum(w * y)", "sum(w * x * x)", "sum(w * x * y)")
+        w, x, y, xx, xy = sums.first()
         if w is None:
             return cls(0.0, 0.0)
         spread = w * xx - x * x
@@ -60,7 +61,8 @@ class LogScale:
     deviation: float
 
     def feature(self) -> Column:
-        standard = F.when(F.col(self.name) <= 0, -MAX_DEVIATIONS).otherwise((F.log(self.name) - self.mean) / self.deviation)
+        standard = (F.log(self.name) - self.mean) / self.deviation
+        standard = F.when(F.col(self.name) <= 0, -MAX_DEVIATIONS).otherwise(standard)
         return F.least(F.greatest(F.zeroifnull(standard), F.lit(-MAX_DEVIATIONS)), F.lit(MAX_DEVIATIONS))
 
 
@@ -82,7 +84,8 @@ class VerdictModel:
             return cls([], [], math.log((passed + 1) / (total - passed + 1)))
 
         scales = [
-            LogScale(name, _settled(mean or 0.0), _settled(deviation or 1.0)) for name, (mean, deviation) in zip(measurements, measured)
+            LogScale(name, _settled(mean or 0.0), _settled(deviation or 1.0))
+            for name, (mean, deviation) in zip(measurements, measured)
         ]
         features = array_to_vector(F.array(*(scale.feature() for scale in scales)))
         examples = judged.select(features.alias("features"), F.col(verdict).cast("double").alias("label"))
@@ -91,7 +94,9 @@ class VerdictModel:
         return cls(scales, [_settled(weight) for weight in fitted.coefficients.toArray()], _settled(fitted.intercept))
 
     def probability(self) -> Column:
-        logit = sum((weight * scale.feature() for scale, weight in zip(self.scales, self.weights)), F.lit(self.intercept))
+        logit = sum(
+            (weight * scale.feature() for scale, weight in zip(self.scales, self.weights)), F.lit(self.intercept)
+        )
         return 1 / (1 + F.exp(-logit))
 
 

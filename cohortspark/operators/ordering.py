@@ -11,7 +11,9 @@ from cohortspark.sources.scratch import materialize
 SPAN_CHUNK = 100_000
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], size: int, by: Sequence[str] = (), offset: int = 0) -> DataFrame:
+def top_rows(
+    rows: DataFrame, order: Sequence[Column | str], size: int, by: Sequence[str] = (), offset: int = 0
+) -> DataFrame:
     """The first ``size`` rows after ``offset`` of each group, with their position in it as ``row_no``.
 
     Spark plans this as a top-k in every task before the shuffle, so a large group costs no more than

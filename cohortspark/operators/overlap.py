@@ -42,7 +42,9 @@ def similar_snapshots(roots: DataFrame, min_jaccard: float = 0.5) -> DataFrame:
     candidates = met.groupBy(*pair).agg(possible.alias("_possible")).where(F.col("_possible") >= needed)
 
     of_small = candidates.join(ranked.selectExpr("snapshot_id AS small", "root_value"), "small")
-    of_both = of_small.join(ranked.selectExpr("snapshot_id AS large", "root_value"), ["large", "root_value"], "left_semi")
+    of_both = of_small.join(
+        ranked.selectExpr("snapshot_id AS large", "root_value"), ["large", "root_value"], "left_semi"
+    )
     similar = of_both.groupBy(*pair).agg(F.count("*").alias("shared_roots")).where(F.col("shared_roots") >= needed)
     return similar.selectExpr(
         "least(small, large) AS snapshot_a",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators.access import visible_to
 from cohortspark.operators.clauses import Clause, match_all
-from cohortspark.operators.fields import field_or_empty
+from cohortspark.operators.fields import field_or_empty, field_values
 from cohortspark.operators.frames import union_labelled
 from cohortspark.operators.mapping import without_helpers
 from cohortspark.operators.ordering import top_rows
@@ -68,7 +68,9 @@ class Response:
     @cached_property
     def matches(self) -> DataFrame:
         """The documents that aggregations run on. They are not scored unless a minimum score requires it."""
-        return self._visible.where(self._condition.matches) if self._request.min_score is None else self._scored.drop("_score")
+        if self._request.min_score is None:
+            return self._visible.where(self._condition.matches)
+        return self._scored.drop("_score")
 
     @cached_property
     def all_hits(self) -> DataFrame:
@@ -119,7 +121,9 @@ def search(
     return Response(visible, request if max_hits is None else replace(request, size=max_hits))
 
 
-def multi_search(index: DataFrame, policies: DataFrame, member: str, queries: Mapping[str, Clause], scored: bool = False) -> DataFrame:
+def multi_search(
+    index: DataFrame, policies: DataFrame, member: str, queries: Mapping[str, Clause], scored: bool = False
+) -> DataFrame:
     """All matches of several queries in one scan, each with its ``query_name`` and, if ``scored``, its ``_score``."""
     visible = visible_to(index, policies, member)
     conditions = {name: query(visible) for name, query in queries.items()}
@@ -132,7 +136,11 @@ def multi_search(index: DataFrame, policies: DataFrame, member: str, queries: Ma
 
 
 def page_hits(
-    hits: DataFrame, sort: Sequence[SortKey] = BY_SCORE, size: int = 10, offset: int = 0, after: Sequence[Any] | None = None
+    hits: DataFrame,
+    sort: Sequence[SortKey] = BY_SCORE,
+    size: int = 10,
+    offset: int = 0,
+    after: Sequence[Any] | None = None,
 ) -> DataFrame:
     """One page of sorted hits, with ``row_no`` from 1. Ties go by root id.
 
@@ -147,7 +155,7 @@ def page_hits(
 
 def top_hits_per_group(hits: DataFrame, name: str, size: int = 1, sort: Sequence[SortKey] = BY_SCORE) -> DataFrame:
     """The best hits for each ``group_value`` of a field, with ``row_no`` from 1. A size of 1 collapses on the field."""
-    grouped = hits.withColumn("group_value", F.explode(field_or_empty(hits, name).values(distinct=True)))
+    grouped = hits.withColumn("group_value", F.explode(field_values(hits, name, distinct=True)))
     return top_rows(grouped, _order(hits, _total_order(sort)), size, ["group_value"])
 
 

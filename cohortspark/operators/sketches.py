@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.fields import field_or_empty
+from cohortspark.functions.arrays import or_empty
+from cohortspark.operators.fields import field_values
 from cohortspark.sources.scratch import materialize_measured
 
 # 2**14 HyperLogLog registers: 16 KB at most, and a standard error of 0.8 percent.
@@ -24,15 +25,15 @@ def distinct_sketch(value: Column) -> Column:
 def approx_cardinality(documents: DataFrame, by: Sequence[str] = (), **fields: str) -> DataFrame:
     """Per group: the exact ``doc_count`` and, under each given name, an estimate of a field's distinct values."""
     # The lists are walked side by side, so that one scan feeds all sketches and no list multiplies another.
-    lists = (F.coalesce(field_or_empty(documents, field).values(), F.array()).alias(name) for name, field in fields.items())
+    lists = (or_empty(field_values(documents, field)).alias(name) for name, field in fields.items())
     walked = documents.select(*by, F.posexplode_outer(F.arrays_zip(*lists)).alias("_index", "_values"))
     estimates = (F.hll_sketch_estimate(distinct_sketch(F.col("_values")[name])).alias(name) for name in fields)
     return walked.groupBy(*by).agg(F.count_if(F.zeroifnull("_index") == 0).alias("doc_count"), *estimates)
 
 
 def approx_percentiles(documents: DataFrame, name: str, percents: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``pct``: a value of the field at nearly that rank as ``pct_value``, and the exact ``value_count``."""
-    values = documents.select(*by, F.explode(field_or_empty(documents, name).values().cast("array<double>")).alias("_value"))
+    """Per group and ``pct``: a value at nearly that rank as ``pct_value``, and the exact ``value_count``."""
+    values = documents.select(*by, F.explode(field_values(documents, name).cast("array<double>")).alias("_value"))
     estimates = F.percentile_approx("_value", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     summary = values.groupBy(*by).agg(F.count("*").alias("value_count"), estimates.alias("pct_value"))
     return summary.select(*by, F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "pct_value")), "value_count")
@@ -55,7 +56,11 @@ def frequent_terms(documents: DataFrame, name: str, share: float = 0.01, error:
             # The null term counts the documents themselves.
             yield pa.record_batch([pa.nulls(1, terms.type), pa.array([batch.num_rows])], ["term", "count"])
 
-    held = documents.select(field_or_empty(documents, name).values(distinct=True).cast("array<string>").alias("terms"))
-    counted = held.mapInArrow(count_batches, "term string, count bigint").groupBy("term").agg(F.sum("count").alias("approx_doc_count"))
+    held = documents.select(field_values(documents, name, distinct=True).cast("array<string>").alias("terms"))
+    counted = (
+        held.mapInArrow(count_batches, "term string, count bigint")
+        .groupBy("term")
+        .agg(F.sum("count").alias("approx_doc_count"))
+    )
     counted, measured = materialize_measured(counted, documents=F.max("approx_doc_count"))
     return counted.dropna().where(F.col("approx_doc_count") >= (share - error) * (measured["documents"] or 0))

@@ -63,7 +63,10 @@ def cut_snapshots(tables: Mapping[str, DataFrame], asset: Asset, roots: DataFram
     present = root_table.select(F.col(asset.root_column).alias("_key")).distinct()
     unmatched = join_per_key(_root_keys(root_table, asset.root_column, roots), present, "_key", "left_anti")
     return Snapshots(
-        {name: rows.select("snapshot_id", *(asset.columns.get(name) or tables[name].columns)) for name, rows in kept.items()},
+        {
+            name: rows.select("snapshot_id", *(asset.columns.get(name) or tables[name].columns))
+            for name, rows in kept.items()
+        },
         unmatched.select("snapshot_id", "root_value").distinct(),
     )
 
@@ -87,7 +90,9 @@ def _related(keys: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return listed.join(reached, "_list").drop("_list")
 
 
-def create_snapshots(workspace: Workspace, tables: Mapping[str, DataFrame], asset: Asset, roots: DataFrame) -> Snapshots:
+def create_snapshots(
+    workspace: Workspace, tables: Mapping[str, DataFrame], asset: Asset, roots: DataFrame
+) -> Snapshots:
     """Cut snapshots, write them for :func:`read_snapshot`, and return them as written.
 
     A folder per snapshot would mean millions of tiny files. Snapshots are hashed to a fixed number of
@@ -97,7 +102,9 @@ def create_snapshots(workspace: Workspace, tables: Mapping[str, DataFrame], asse
     folders = min(shuffle_width(workspace.spark) // TASKS_PER_FOLDER + 1, MAX_FOLDERS)
 
     def write(name: str) -> DataFrame:
-        placed = cut.tables[name].select("*", _folder(F.col("snapshot_id"), folders).alias("_folder", metadata={"of": folders}))
+        placed = cut.tables[name].select(
+            "*", _folder(F.col("snapshot_id"), folders).alias("_folder", metadata={"of": folders})
+        )
         clustered = placed.hint("rebalance", "_folder").sortWithinPartitions("_folder", "snapshot_id")
         return workspace.table(f"snapshots/{asset.name}/{name}").replace(clustered, ["_folder"]).drop("_folder")
 
@@ -127,7 +134,10 @@ def numbered_root_ids(table: DataFrame, root_column: str, roots: DataFrame) -> D
     wanted = _root_keys(table, root_column, roots).select("snapshot_id", "_key").distinct()
     totals = running_total(join_per_key(wanted, copies, "_key"), ["snapshot_id"], ["_key"], "_copies")
     spans = totals.selectExpr(
-        "snapshot_id", "CAST(_key AS STRING) AS root_id", "running_total - _copies + 1 AS _first", "running_total AS _last"
+        "snapshot_id",
+        "CAST(_key AS STRING) AS root_id",
+        "running_total - _copies + 1 AS _first",
+        "running_total AS _last",
     )
     return expand_span(spans, "_first", "_last", "row_no").select("snapshot_id", "row_no", "root_id")
 
@@ -137,7 +147,9 @@ def matching_snapshots(
 ) -> DataFrame:
     """Catalog rows whose name or description holds ``text``, ignoring case, or with exactly this name or id."""
     if text is not None:
-        catalog = catalog.where(F.lower("snapshot_name").contains(text.lower()) | F.lower("description").contains(text.lower()))
+        catalog = catalog.where(
+            F.lower("snapshot_name").contains(text.lower()) | F.lower("description").contains(text.lower())
+        )
     if name is not None:
         catalog = catalog.where(F.col("snapshot_name") == name)
     if snapshot_id is not None:

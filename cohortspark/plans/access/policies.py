@@ -43,4 +43,6 @@ def access_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_member_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate cheaply how many distinct documents and families each member's grants expose."""
     repository = Repository(spark, data_dir)
-    return audience.estimate_reach(repository["sample_docs"], repository["policies"], approx_docs="root_id", approx_families="family_id")
+    return audience.estimate_reach(
+        repository["sample_docs"], repository["policies"], approx_docs="root_id", approx_families="family_id"
+    )

@@ -13,16 +13,22 @@ from cohortspark.plans.repository import ANALYST, Repository
 def approx_facet_cardinality(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
     """Estimate the distinct families and the distinct words in the notes of each super-population."""
     documents = Repository(spark, data_dir).visible_samples(member).dropna(subset=["super_population"])
-    return sketches.approx_cardinality(documents, ["super_population"], approx_families="family_id", approx_words="notes")
+    return sketches.approx_cardinality(
+        documents, ["super_population"], approx_families="family_id", approx_words="notes"
+    )
 
 
-def approx_facet_percentiles(spark: SparkSession, data_dir: str, member: str = ANALYST, percents: Sequence[float] = PERCENTS) -> DataFrame:
+def approx_facet_percentiles(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, percents: Sequence[float] = PERCENTS
+) -> DataFrame:
     """Estimate percentiles of file size for each file format."""
-    files = flatten_records(Repository(spark, data_dir).visible_samples(member), "data_files").dropna(subset=["file_format"])
+    documents = Repository(spark, data_dir).visible_samples(member)
+    files = flatten_records(documents, "data_files").dropna(subset=["file_format"])
     estimates = sketches.approx_percentiles(files, "size_bytes", percents, ["file_format"])
     return estimates.selectExpr("file_format", "pct", "value_count", "pct_value AS approx_bytes")
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, member: str = ANALYST, share: float = 0.01) -> DataFrame:
     """Find every word that at least ``share`` of the documents hold in their notes, with an estimate of how many."""
-    return sketches.frequent_terms(Repository(spark, data_dir).visible_samples(member), "notes", share, error=share / 10)
+    documents = Repository(spark, data_dir).visible_samples(member)
+    return sketches.frequent_terms(documents, "notes", share, error=share / 10)

@@ -59,13 +59,17 @@ def facet_stats(
     return facets.stats(Repository(spark, data_dir).search(member, Request(q.term("gender", "female"))).matches, fields)
 
 
-def facet_percentiles(spark: SparkSession, data_dir: str, member: str = ANALYST, percents: Sequence[float] = PERCENTS) -> DataFrame:
+def facet_percentiles(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, percents: Sequence[float] = PERCENTS
+) -> DataFrame:
     """Give exact percentiles of viral coverage for each super-population."""
     documents = Repository(spark, data_dir).search(member, Request(q.exists("super_population"))).matches
     return facets.percentiles(documents, "ebv_coverage", percents, ["super_population"])
 
 
-def facet_histogram(spark: SparkSession, data_dir: str, member: str = ANALYST, field: str = "ebv_coverage", interval: float = 5) -> DataFrame:
+def facet_histogram(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, field: str = "ebv_coverage", interval: float = 5
+) -> DataFrame:
     """Show the distribution of a measurement in buckets of one width, keeping the empty ones."""
     return facets.histogram(Repository(spark, data_dir).visible_samples(member), field, interval)
 
@@ -79,7 +83,8 @@ def facet_date_series(spark: SparkSession, data_dir: str, member: str = ANALYST)
 def facet_tree(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
     """Drill down from super-population to population to sequencing center, with the mean coverage of each bucket."""
     sizes = {"super_population": 3, "population": 3, "centers": 2}
-    tree = facets.facet_tree(Repository(spark, data_dir).visible_samples(member), sizes, mean_ebv_coverage=F.avg("ebv_coverage"))
+    documents = Repository(spark, data_dir).visible_samples(member)
+    tree = facets.facet_tree(documents, sizes, mean_ebv_coverage=F.avg("ebv_coverage"))
     return tree.withColumnRenamed("centers", "center")
 
 
@@ -89,5 +94,8 @@ def facet_composite_pages(
     """Count documents per population, platform and center, in pages: all of them, or the one ``after`` a key."""
     documents = Repository(spark, data_dir).visible_samples(member)
     fields = ["population", "phase1_e_platform", "centers"]
-    pages = facets.composite_pages(documents, fields, size) if after is None else facets.composite_page(documents, fields, size, after)
+    if after is None:
+        pages = facets.composite_pages(documents, fields, size)
+    else:
+        pages = facets.composite_page(documents, fields, size, after)
     return pages.withColumnRenamed("centers", "center")

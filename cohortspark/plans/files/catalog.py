@@ -22,7 +22,9 @@ LOOKUPS = {
 }
 
 
-def lookup_files(spark: SparkSession, data_dir: str, requests: Mapping[str, Lookup] = LOOKUPS, load_tag: str = NIGHTLY_TAG) -> DataFrame:
+def lookup_files(
+    spark: SparkSession, data_dir: str, requests: Mapping[str, Lookup] = LOOKUPS, load_tag: str = NIGHTLY_TAG
+) -> DataFrame:
     """Look up files and directories by path, each to a chosen depth, and the files of one load by id."""
     repository = Repository(spark, data_dir)
     catalog = repository["file_catalog"]
@@ -46,10 +48,16 @@ def snapshot_directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = repository.snapshots_of(SAMPLE_BAM)
     samples = select_roots(repository["sample_info"].select("sample_id"), "sample_id", repository.roots_of(catalog))
     files = follow(samples, "sample_id", repository.bam_files(directly=True), "sample_id")
-    return catalog.select("snapshot_id").join(file_catalog.summarize_groups(files, "snapshot_id"), "snapshot_id", "left").fillna(0)
+    return (
+        catalog.select("snapshot_id")
+        .join(file_catalog.summarize_groups(files, "snapshot_id"), "snapshot_id", "left")
+        .fillna(0)
+    )
 
 
-def remove_loaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str = NIGHTLY_TAG) -> DataFrame:
+def remove_loaded_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str = NIGHTLY_TAG
+) -> DataFrame:
     """Write the catalog without the files of one load, even if tables refer to them, and report unknown ids."""
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
     ids = repository["file_loads"].where(F.col("load_tag") == load_tag)

@@ -40,10 +40,12 @@ def link_bam_files(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.array_join(F.split("description", BAM_DESCRIPTION, 2), "").alias("sample_id"),
     )
     links = materialize(links)
+    found = conform(links.where("is_found"), BAM_FILE)
+    missing = links.where("NOT is_found").select("source_path", "bam_file_path")
     run_concurrently(
         spark,
-        lambda: workspace.table(BAM_FILE.name).replace(workspace.export(BAM_FILE.name, conform(links.where("is_found"), BAM_FILE))),
-        lambda: workspace.report("paths_not_in_catalog").replace(links.where("NOT is_found").select("source_path", "bam_file_path")),
+        lambda: workspace.table(BAM_FILE.name).replace(workspace.export(BAM_FILE.name, found)),
+        lambda: workspace.report("paths_not_in_catalog").replace(missing),
     )
     return links
 
@@ -51,6 +53,8 @@ def link_bam_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def patch_lab_file_refs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in the file ids of laboratory file records, then export the records and load them as a table."""
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
-    exported = workspace.export("lab_files", with_lab_file_refs(repository.lab_records("file"), repository["file_catalog"]))
+    exported = workspace.export(
+        "lab_files", with_lab_file_refs(repository.lab_records("file"), repository["file_catalog"])
+    )
     loaded = workspace.table("lab_files").replace(exported)
     return loaded.select("record_id", "load_tag", "file_format", "size_bytes", "file_ref", "patched")

@@ -26,7 +26,8 @@ def list_source_files(
     """Mirror the bucket's text files as a folder tree, then list its table files with measured size and SHA-256."""
     mirror = Workspace(spark, output_dir).new_folder("intake")
     objects = Repository(spark, data_dir)["source_objects"].dropna(subset=["body"])
-    write_files(file_loads.listed_under(objects, INTAKE_BUCKET, "").withColumnRenamed("file_name", "relative_path"), mirror)
+    in_bucket = file_loads.listed_under(objects, INTAKE_BUCKET, target_prefix="")
+    write_files(in_bucket.withColumnRenamed("target_path", "relative_path"), mirror)
     listed = with_digests(list_files(spark, mirror, folder, names), mirror)
     return listed.select("relative_path", folder_of("relative_path").alias("folder"), "content_bytes", "sha256")
 
@@ -53,7 +54,9 @@ def bam_load_manifest(
 
     unusable = listed.where(~has_dot).select("source_path", "file_name")
     manifest, _ = run_concurrently(spark, export, lambda: workspace.report("names_without_dot").replace(unusable))
-    return manifest if first is None else file_loads.manifest_slice(manifest, first, batch_size if last is None else last)
+    if first is None:
+        return manifest
+    return file_loads.manifest_slice(manifest, first, batch_size if last is None else last)
 
 
 def bulk_file_load(
@@ -81,7 +84,7 @@ def _run_loads(
     loader.catalog.create(repository["file_catalog"])
     results = loader.run(lines, repository["source_objects"], run_id, max_failed)
     workspace.report(f"file_load_jobs/{run_id}").replace(file_loads.summarize_jobs(results, max_failed))
-    return results.drop("source_path", "mime_type", "run_id")
+    return results.drop("source_path", "description", "mime_type", "run_id")
 
 
 def file_load_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:

@@ -57,16 +57,21 @@ def index_with_custom_builder(
     """
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
     ids = repository["sample_info"].selectExpr("sample_id AS root_value")
-    built = materialize(build_per_snapshot(repository.sample_snapshots(), repository["snapshot_roots"], ids, builder, BUILD_TIME))
+    built = materialize(
+        build_per_snapshot(repository.sample_snapshots(), repository["snapshot_roots"], ids, builder, BUILD_TIME)
+    )
     documents = built.where("outcome = 'built'").select("root_id", "snapshot_ids", "body.*")
+    failures = built.where("outcome <> 'built'").drop("snapshot_ids", "body")
     run_concurrently(
         spark,
         lambda: workspace.table("provenance_documents").replace(documents),
-        lambda: workspace.quarantine("builder_output").replace(built.where("outcome <> 'built'").drop("snapshot_ids", "body")),
+        lambda: workspace.quarantine("builder_output").replace(failures),
     )
 
     shown = ["root_row_id", "snapshot_name", "snapshot_data_project", "date_created"]
-    values = {name: (F.col("body")[name] if name in documents.columns else F.lit(None)).cast("string") for name in shown}
+    values = {
+        name: (F.col("body")[name] if name in documents.columns else F.lit(None)).cast("string") for name in shown
+    }
     created_millis = F.unix_millis(parse_zoned_time(F.concat(values["date_created"], F.lit(" UTC"))))
     return built.withColumns({**values, "created_millis": created_millis}).select(
         "snapshot_id", "root_id", "outcome", *shown, "created_millis", "snapshot_ids"
@@ -116,7 +121,9 @@ def cancer_case_documents(spark: SparkSession, data_dir: str, output_dir: str |
     counts = {"specimen_count": F.count_distinct("sample_id"), "specimen_types": sorted_set("sample_type")}
     specimens = _specimens(InlineFiles(repository.table_files("biospecimen")))
     documents = assemble_documents(cases.dropna(subset=["case_id"]), Related(specimens, "case_id", "case_id", counts))
-    documents = documents.fillna(0).withColumns({"specimen_types": or_empty("specimen_types"), "root_id": F.col("case_id")})
+    documents = documents.fillna(0).withColumns(
+        {"specimen_types": or_empty("specimen_types"), "root_id": F.col("case_id")}
+    )
     written = Index(spark, Workspace(spark, output_dir).path("indexes/cases")).write(documents, CASE_MAPPING)
     return written.select("case_id", "project_id", "vital_status", "treatments", *counts)
 

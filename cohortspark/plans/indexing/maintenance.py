@@ -45,7 +45,10 @@ class SampleIndexJob:
 
 
 def create_sample_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mapping: Mapping[str, FieldMapping] = SAMPLE_MAPPING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mapping: Mapping[str, FieldMapping] = SAMPLE_MAPPING,
 ) -> DataFrame:
     """Create the index under a declared mapping, store the documents, and show its fields as read back."""
     job = SampleIndexJob(spark, data_dir, output_dir)
@@ -57,7 +60,9 @@ def analyze_text_fields(spark: SparkSession, data_dir: str, output_dir: str | No
     job = SampleIndexJob(spark, data_dir, output_dir)
     mapping = {**job.mapping, **SEARCH_MAPPING}
     names = [name for name, declared in mapping.items() if declared.kind == "text"]
-    stored = job.index.write(job.documents, mapping).select("root_id", *(F.col(token_column(name)).alias(name) for name in names))
+    stored = job.index.write(job.documents, mapping).select(
+        "root_id", *(F.col(token_column(name)).alias(name) for name in names)
+    )
     analyzed = stored.unpivot("root_id", names, "field_name", "tokens").dropna(subset=["tokens"])
     return analyzed.withColumn("token_count", F.array_size("tokens").cast("bigint"))
 
@@ -80,7 +85,10 @@ def delete_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def extend_index_fields(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, declared: Mapping[str, FieldMapping] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    declared: Mapping[str, FieldMapping] | None = None,
 ) -> DataFrame:
     """Add the fields ``declared`` by hand and those that ``put`` events bring, and report each field's outcome.
 
@@ -97,7 +105,9 @@ def extend_index_fields(
     return comparison
 
 
-def dump_index(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_documents: int | None = None) -> DataFrame:
+def dump_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_documents: int | None = None
+) -> DataFrame:
     """Export the whole index as newline-delimited JSON, with no access filter, and return it as read back."""
     job = SampleIndexJob(spark, data_dir, output_dir)
     exported = job.workspace.export("samples", dump_documents(job.documents, max_documents))

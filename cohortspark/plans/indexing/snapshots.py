@@ -36,7 +36,9 @@ def index_sample_snapshots(
         snapshot_names,
         keep_membership,
     )
-    return job.commit(change, "rejected_roots").select("root_id", "snapshot_ids", "date_created", *SAMPLE_MAPPING, "notes")
+    return job.commit(change, "rejected_roots").select(
+        "root_id", "snapshot_ids", "date_created", *SAMPLE_MAPPING, "notes"
+    )
 
 
 def index_snapshots_replace(

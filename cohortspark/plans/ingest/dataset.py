@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.paths import name_stem
 from cohortspark.operators.file_loads import BulkLoader, listed_under
 from cohortspark.operators.frames import union_all, union_labelled
 from cohortspark.operators.ordering import number_rows
-from cohortspark.plans.files.linking import OCTET_STREAM, with_lab_file_refs
+from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM, with_lab_file_refs
 from cohortspark.plans.ingest.declarations import ALL_TABLES, BAM_FILE
 from cohortspark.plans.ingest.tables import load_from_bucket
 from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, Repository, bam_file_table
@@ -32,10 +33,14 @@ def _declare_schema(repository: Repository, workspace: Workspace, load_tag: str)
 def _load_tables(repository: Repository, workspace: Workspace, load_tag: str) -> DataFrame:
     load = partial(load_from_bucket, repository, workspace, load_tag=load_tag, progress=Progress(load_tag))
     run_concurrently(workspace.spark, *(partial(load, intake) for intake in ALL_TABLES))
-    reports = union_labelled({intake.table.name: workspace.report(intake.table.name).read() for intake in ALL_TABLES}, "table_name")
+    reports = union_labelled(
+        {intake.table.name: workspace.report(intake.table.name).read() for intake in ALL_TABLES}, "table_name"
+    )
     # The good records of a refused file were not loaded either.
     return reports.where(F.col("load_tag") == load_tag).selectExpr(
-        "table_name", "if(accepted, row_count, 0) AS row_count", "bad_row_count + if(accepted, 0, row_count) AS bad_row_count"
+        "table_name",
+        "if(accepted, row_count, 0) AS row_count",
+        "bad_row_count + if(accepted, 0, row_count) AS bad_row_count",
     )
 
 
@@ -45,8 +50,16 @@ def _load_files(repository: Repository, workspace: Workspace, load_tag: str) ->
     listing = repository["source_objects"].where("body IS NULL AND target_table IS NULL")
     listed = union_all(listed_under(listing, source, target) for source, target in FILE_DIRECTORIES.items())
     new = listed.join(catalog.selectExpr("file_path AS target_path"), "target_path", "left_anti")
-    lines = number_rows(new.select("source_path", "target_path"), [], ["source_path"]).withColumnRenamed("row_no", "line_id")
-    requests = lines.withColumns({"load_tag": F.lit(load_tag), "job_id": F.lit(load_tag), "mime_type": F.lit(OCTET_STREAM)})
+    name, is_alignment = F.col("file_name"), F.col("target_path").startswith(BAM_DIRECTORY)
+    requests = number_rows(new.select("source_path", "target_path", "file_name"), [], ["source_path"]).withColumns(
+        {
+            "line_id": F.col("row_no"),
+            "load_tag": F.lit(load_tag),
+            "job_id": F.lit(load_tag),
+            "description": F.when(is_alignment, F.concat(name_stem(name), F.lit(BAM_DESCRIPTION))).otherwise(name),
+            "mime_type": F.lit(OCTET_STREAM),
+        }
+    )
     results = loader.run(requests, listing, run_id=load_tag, max_failed=None)
     return _tally("file_catalog", results, "load_state = 'succeeded'")
 
@@ -63,10 +76,17 @@ def _link_files(repository: Repository, workspace: Workspace, load_tag: str) ->
 
 def _tally(table_name: str, rows: DataFrame, is_good: str) -> DataFrame:
     good = F.expr(is_good).cast("bigint")
-    return rows.select(F.lit(table_name).alias("table_name"), good.alias("row_count"), (1 - good).alias("bad_row_count"))
+    return rows.select(
+        F.lit(table_name).alias("table_name"), good.alias("row_count"), (1 - good).alias("bad_row_count")
+    )
 
 
-STEPS = {"declare_schema": _declare_schema, "load_tables": _load_tables, "load_files": _load_files, "link_files": _link_files}
+STEPS = {
+    "declare_schema": _declare_schema,
+    "load_tables": _load_tables,
+    "load_files": _load_files,
+    "link_files": _link_files,
+}
 
 
 def ingest_whole_dataset(

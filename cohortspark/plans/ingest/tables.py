@@ -30,11 +30,15 @@ def load_from_bucket(
 ) -> DataFrame:
     """Load a table's files, quarantining and reporting the bad records, and return the rows loaded with their file."""
     files = InlineFiles(repository.table_files(intake.table.name))
-    load = load_table(workspace, intake.table, files, intake.file_format, strategy, load_tag, intake.max_bad_records, progress)
+    load = load_table(
+        workspace, intake.table, files, intake.file_format, strategy, load_tag, intake.max_bad_records, progress
+    )
     return load.rows.withColumnRenamed("_source_path", "source_path").select("source_path", *intake.table.columns)
 
 
-def _load_and_export(spark: SparkSession, data_dir: str, output_dir: str | None, intake: Intake, load_tag: str | None) -> DataFrame:
+def _load_and_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None, intake: Intake, load_tag: str | None
+) -> DataFrame:
     workspace = Workspace(spark, output_dir)
     rows = load_from_bucket(Repository(spark, data_dir), workspace, intake, load_tag)
     workspace.export(intake.table.name, rows.drop("source_path"))
@@ -66,30 +70,43 @@ def ingest_pedigree_csv(
     return load_from_bucket(Repository(spark, data_dir), Workspace(spark, output_dir), intake, load_tag)
 
 
-def ingest_clinical_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None) -> DataFrame:
+def ingest_clinical_tsv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None
+) -> DataFrame:
     """Clean tab-separated clinical downloads of padding and null markers, then load and export them."""
     return _load_and_export(spark, data_dir, output_dir, declarations.CLINICAL, load_tag)
 
 
-def ingest_case_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None) -> DataFrame:
+def ingest_case_tsv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None
+) -> DataFrame:
     """Load and export tab-separated case summaries, whose headers such as ``# Genes`` are made column names."""
     return _load_and_export(spark, data_dir, output_dir, declarations.CASE, load_tag)
 
 
-def ingest_file_table_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None) -> DataFrame:
+def ingest_file_table_tsv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None
+) -> DataFrame:
     """Load and export tab-separated lists of study files."""
     return _load_and_export(spark, data_dir, output_dir, declarations.STUDY_FILE, load_tag)
 
 
-def ingest_biospecimen_json(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None) -> DataFrame:
+def ingest_biospecimen_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None
+) -> DataFrame:
     """Flatten nested case downloads to one row per specimen, without its portions, then load and export them."""
     return _load_and_export(spark, data_dir, output_dir, declarations.BIOSPECIMEN, load_tag)
 
 
-def ingest_lab_json(spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None) -> DataFrame:
+def ingest_lab_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None
+) -> DataFrame:
     """Load pretty-printed JSON records into the donor, biosample and library tables."""
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
-    loads = {intake.table.name: partial(load_from_bucket, repository, workspace, intake, load_tag) for intake in declarations.LAB_TABLES}
+    loads = {
+        intake.table.name: partial(load_from_bucket, repository, workspace, intake, load_tag)
+        for intake in declarations.LAB_TABLES
+    }
     loaded = dict(zip(loads, run_concurrently(spark, *loads.values())))
     return union_labelled(loaded, "target_table").select("source_path", "target_table", *declarations.LAB_COLUMNS)
 

@@ -33,9 +33,13 @@ def biosample_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def donor_file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every file that descends from each donor, for instance to act on a withdrawn consent."""
     repository = Repository(spark, data_dir)
-    edges = lineage.record_links(repository["lab_records"], DOWNSTREAM_LINKS).selectExpr("record_id AS src", "target_id AS dst")
+    edges = lineage.record_links(repository["lab_records"], DOWNSTREAM_LINKS).selectExpr(
+        "record_id AS src", "target_id AS dst"
+    )
     donors, files = (repository.lab_records(kind).selectExpr("record_id AS node") for kind in ("donor", "file"))
-    return shortest_paths(edges, donors, files).selectExpr("source AS donor_id", "target AS file_record_id", "int(hops) AS hops")
+    return shortest_paths(edges, donors, files).selectExpr(
+        "source AS donor_id", "target AS file_record_id", "int(hops) AS hops"
+    )
 
 
 def pedigree_kin_groups(spark: SparkSession, data_dir: str) -> DataFrame:

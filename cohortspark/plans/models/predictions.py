@@ -13,7 +13,12 @@ from cohortspark.plans.repository import Repository
 from cohortspark.sources.scratch import materialize
 
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
-QC_MEASUREMENTS = ("lc_non_duplicated_aligned_coverage", "total_lc_sequence", "verifybam_lc_omni_free", "lc_indel_ratio")
+QC_MEASUREMENTS = (
+    "lc_non_duplicated_aligned_coverage",
+    "total_lc_sequence",
+    "verifybam_lc_omni_free",
+    "lc_indel_ratio",
+)
 # Samples whose id ends in one of these are kept out of training, to measure the model on.
 HELD_OUT_ENDINGS = ("0", "5")
 

@@ -68,7 +68,9 @@ BUILD_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 SAMPLE_PEDIGREE = Asset(
     "sample_pedigree", "sample_info", "sample_id", [Relationship("pedigree", "family_id", "sample_info", "family_id")]
 )
-SAMPLE_BAM = Asset("sample_bam", "sample_info", "sample_id", [Relationship("sample_info", "sample_id", "bam_file", "sample_id")])
+SAMPLE_BAM = Asset(
+    "sample_bam", "sample_info", "sample_id", [Relationship("sample_info", "sample_id", "bam_file", "sample_id")]
+)
 DONOR_LIBRARIES = Asset(
     "donor_libraries",
     "donor",

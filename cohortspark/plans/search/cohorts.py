@@ -15,7 +15,15 @@ from cohortspark.operators.indexing import index_snapshots
 from cohortspark.operators.search import Request, search
 from cohortspark.operators.snapshots import create_snapshots
 from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER
-from cohortspark.plans.repository import ANALYST, CUSTODIAN, GUEST, SAMPLE_BAM, SAMPLE_MAPPING, SAMPLE_PEDIGREE, Repository
+from cohortspark.plans.repository import (
+    ANALYST,
+    CUSTODIAN,
+    GUEST,
+    SAMPLE_BAM,
+    SAMPLE_MAPPING,
+    SAMPLE_PEDIGREE,
+    Repository,
+)
 from cohortspark.session import run_concurrently
 from cohortspark.sources.workspace import Workspace
 
@@ -59,22 +67,31 @@ def search_post_filter(spark: SparkSession, data_dir: str, member: str = ANALYST
 def search_across_indexes(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
     """Find female samples and donors in one search of two indexes that have different fields."""
     repository = Repository(spark, data_dir)
-    donors = sole_rows(repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound"), "root_id")
+    donors = sole_rows(
+        repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound"), "root_id"
+    )
     listed = repository["snapshot_roots"].groupBy(F.col("root_value").alias("root_id"))
     donors = donors.join(listed.agg(F.collect_set("snapshot_id").alias("snapshot_ids")), "root_id")
     request = Request(q.bool_query(should=[q.term("gender", "female"), q.term("sex", "female")]))
-    matches = search({"samples": repository["sample_docs"], "donors": donors}, repository["policies"], member, request).matches
+    indexes = {"samples": repository["sample_docs"], "donors": donors}
+    matches = search(indexes, repository["policies"], member, request).matches
     return matches.selectExpr("_index AS index_name", "root_id", "population", "age_lower_bound")
 
 
-def cohort_file_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, member: str = ANALYST) -> DataFrame:
+def cohort_file_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, member: str = ANALYST
+) -> DataFrame:
     """Export a download manifest of a cohort's alignment files, and its root values as a snapshot request."""
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
     query = q.bool_query(filter=[q.terms("super_population", ["NRV", "KOA"]), q.value_range("ebv_coverage", gte=10)])
     cohort = repository.search(member, Request(query)).matches.select("root_id", "population")
     alignments = repository.bam_files().where(F.col("file_path").endswith(".bam"))
     files = alignments.select(
-        F.col("sample_id").alias("root_id"), "file_id", "file_path", "size_bytes", checksum_of("checksums", "md5").alias("md5")
+        F.col("sample_id").alias("root_id"),
+        "file_id",
+        "file_path",
+        "size_bytes",
+        checksum_of("checksums", "md5").alias("md5"),
     )
     manifest, _ = run_concurrently(
         spark,
@@ -111,12 +128,15 @@ def cohort_search_end_to_end(
     catalog = repository.sample_snapshots()
     index.put(index_snapshots(index.read(), catalog, roots, samples, "sample_id", SAMPLE_BUILDER, update=False).changed)
 
-    request = Request(q.term("super_population", super_population), {"populations": partial(term_counts, name="population")})
+    request = Request(
+        q.term("super_population", super_population), {"populations": partial(term_counts, name="population")}
+    )
 
     def answer(member: str) -> tuple[DataFrame, DataFrame]:
         response = search(index.read(), repository["policies"], member, request, max_hits=0)
         label = F.lit(member).alias("member_email")
-        return response.total.select(label, F.col("doc_count").alias("total")), response.aggregations["populations"].select(label, "*")
+        total = response.total.select(label, F.col("doc_count").alias("total"))
+        return total, response.aggregations["populations"].select(label, "*")
 
     totals, facets = zip(*run_concurrently(spark, *(partial(answer, member) for member in members)))
     answers = union_all(totals).join(union_all(facets), "member_email", "left")

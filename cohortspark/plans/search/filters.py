@@ -15,7 +15,9 @@ from cohortspark.plans.repository import ANALYST, Repository
 NOTE_TOKENS = token_column("notes")
 
 
-def _run_all(spark: SparkSession, data_dir: str, member: str, queries: dict[str, q.Clause], scored: bool = False) -> DataFrame:
+def _run_all(
+    spark: SparkSession, data_dir: str, member: str, queries: dict[str, q.Clause], scored: bool = False
+) -> DataFrame:
     repository = Repository(spark, data_dir)
     return multi_search(repository.sample_index(), repository["policies"], member, queries, scored)
 
@@ -56,7 +58,8 @@ def search_patterns(spark: SparkSession, data_dir: str, member: str = ANALYST) -
         "prefix": q.prefix("phase1_lc_centers", "ARQ,"),
         "regexp": q.regexp("family_id", "FM[1-4][0-9]*[05]"),
     }
-    return _run_all(spark, data_dir, member, queries, scored=True).selectExpr("query_name", "root_id", "_score AS score")
+    matches = _run_all(spark, data_dir, member, queries, scored=True)
+    return matches.selectExpr("query_name", "root_id", "_score AS score")
 
 
 def search_missing_fields(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
@@ -73,7 +76,11 @@ def search_missing_fields(spark: SparkSession, data_dir: str, member: str = ANAL
 
 
 def search_match_text(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, any_of: str = "Saliva, CAFÉ проба", all_of: str = "low-coverage Blood"
+    spark: SparkSession,
+    data_dir: str,
+    member: str = ANALYST,
+    any_of: str = "Saliva, CAFÉ проба",
+    all_of: str = "low-coverage Blood",
 ) -> DataFrame:
     """Match free text against the notes, needing any or all of its words, and count the words found."""
     queries = {
@@ -89,7 +96,8 @@ def search_match_text(
         .when(name == "all", len(set(query_tokens(all_of))))
         .otherwise((name == "keyword").cast("int"))
     )
-    return _run_all(spark, data_dir, member, queries).select("query_name", "root_id", matched_terms.alias("matched_terms"))
+    matches = _run_all(spark, data_dir, member, queries)
+    return matches.select("query_name", "root_id", matched_terms.alias("matched_terms"))
 
 
 def search_phrase(spark: SparkSession, data_dir: str, member: str = ANALYST, phrase: str = "Cell line") -> DataFrame:
@@ -103,12 +111,16 @@ def search_phrase(spark: SparkSession, data_dir: str, member: str = ANALYST, phr
     )
 
 
-def search_fuzzy(spark: SparkSession, data_dir: str, member: str = ANALYST, word: str = "coverage", fuzziness: int = 2) -> DataFrame:
+def search_fuzzy(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, word: str = "coverage", fuzziness: int = 2
+) -> DataFrame:
     """Find notes despite typing errors, by expanding a word to the nearest ones in the visible notes."""
     visible = Repository(spark, data_dir).visible_samples(member)
     distances = q.expand_term(visible, "notes", word, fuzziness)
     matches = Response(visible, Request(q.terms("notes", list(distances)))).matches
-    found = matches.select("root_id", F.sort_array(terms_found(F.col(NOTE_TOKENS), list(distances))).alias("matched_terms"))
+    found = matches.select(
+        "root_id", F.sort_array(terms_found(F.col(NOTE_TOKENS), list(distances))).alias("matched_terms")
+    )
     distance_of = F.from_json(F.lit(json.dumps(distances)), "map<string,int>")
     return found.withColumn("distance", F.array_min(F.transform("matched_terms", lambda term: distance_of[term])))
 
@@ -137,13 +149,18 @@ def search_nested_files(
 def search_bool(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
     """Select a cohort with nested must, filter, should and must-not clauses, adding up the scoring ones."""
     origin = q.bool_query(
-        should=[q.constant_score(q.term("population", "VEL")), q.constant_score(q.term("centers", "ARQ"), 0.25)], boost=3
+        should=[q.constant_score(q.term("population", "VEL")), q.constant_score(q.term("centers", "ARQ"), 0.25)],
+        boost=3,
     )
     cohort = q.bool_query(
         must=[q.match_all(1.2)],
         filter=[q.terms("super_population", ["NRV", "KOA", "ZEP"])],
         must_not=[q.term("phase1_e_platform", "IONQUE"), q.term("centers", "HALQ")],
-        should=[q.constant_score(q.term("gender", "female"), 2), q.value_range("ebv_coverage", gte=15, boost=0.5), origin],
+        should=[
+            q.constant_score(q.term("gender", "female"), 2),
+            q.value_range("ebv_coverage", gte=15, boost=0.5),
+            origin,
+        ],
         minimum_should_match=2,
     )
     return Repository(spark, data_dir).search(member, Request(cohort)).all_hits.selectExpr("root_id", "_score AS score")

@@ -19,15 +19,22 @@ def rank_bm25(
 
 
 def rank_boosting(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, text: str = "coverage", unwanted: str = "failed withdrawn"
+    spark: SparkSession,
+    data_dir: str,
+    member: str = ANALYST,
+    text: str = "coverage",
+    unwanted: str = "failed withdrawn",
 ) -> DataFrame:
     """Score all notes that match a text, halving the score of those that also hold an unwanted word."""
     negative = q.match("notes", unwanted)
-    hits = Repository(spark, data_dir).search(member, Request(q.boosting(q.match("notes", text), negative, 0.5))).all_hits
+    query = q.boosting(q.match("notes", text), negative, negative_boost=0.5)
+    hits = Repository(spark, data_dir).search(member, Request(query)).all_hits
     return hits.select("root_id", negative(hits).holds().alias("demoted"), F.col("_score").alias("score"))
 
 
-def rank_multi_match(spark: SparkSession, data_dir: str, member: str = ANALYST, text: str = "northern river", size: int = 100) -> DataFrame:
+def rank_multi_match(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, text: str = "northern river", size: int = 100
+) -> DataFrame:
     """Search all text fields at once, ranking by the best field plus a share of the others."""
     query = q.multi_match(["notes", "population_description", "super_population_description"], text, tie_breaker=0.3)
     hits = Repository(spark, data_dir).search(member, Request(query, size=size)).hits
@@ -59,5 +66,10 @@ def top_hits_per_group(spark: SparkSession, data_dir: str, member: str = ANALYST
     """Return the three most deeply sequenced samples of each population, and the best one of each family."""
     documents = Repository(spark, data_dir).visible_samples(member)
     sort = [SortKey("total_lc_sequence", descending=True)]
-    groups = {name: search.top_hits_per_group(documents, name, size, sort) for name, size in (("population", 3), ("family_id", 1))}
-    return union_labelled(groups, "group_field").select("group_field", "group_value", "row_no", "root_id", "total_lc_sequence")
+    groups = {
+        name: search.top_hits_per_group(documents, name, size, sort)
+        for name, size in (("population", 3), ("family_id", 1))
+    }
+    return union_labelled(groups, "group_field").select(
+        "group_field", "group_value", "row_no", "root_id", "total_lc_sequence"
+    )

@@ -43,7 +43,9 @@ def find_snapshots(
 def list_root_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the root ids of each sample snapshot in ascending order, repeated ids included."""
     repository = Repository(spark, data_dir)
-    return snapshots.numbered_root_ids(repository["sample_info"], "sample_id", repository.roots_of(repository.sample_snapshots()))
+    return snapshots.numbered_root_ids(
+        repository["sample_info"], "sample_id", repository.roots_of(repository.sample_snapshots())
+    )
 
 
 def snapshot_overlap(spark: SparkSession, data_dir: str, min_jaccard: float = 0.5) -> DataFrame:

@@ -14,10 +14,12 @@ def create_pedigree_snapshots(spark: SparkSession, data_dir: str, output_dir: st
     tables = {name: repository[name] for name in ("sample_info", "pedigree")}
     roots = repository.roots_of(repository.snapshots_of(SAMPLE_PEDIGREE))
     cut = create_snapshots(Workspace(spark, output_dir), tables, SAMPLE_PEDIGREE, roots)
-    with_ids = {name: rows.withColumnsRenamed({"sample_id": "row_id", "individual_id": "row_id"}) for name, rows in cut.tables.items()}
     shown = ["row_id", "family_id", "population", "relationship"]
-    stacked = union_labelled({name: rows.select("snapshot_id", *shown) for name, rows in with_ids.items()}, "table_name")
-    return stacked.select("snapshot_id", "table_name", *shown)
+    identified = {
+        "sample_info": cut.tables["sample_info"].withColumnRenamed("sample_id", "row_id").select("snapshot_id", *shown),
+        "pedigree": cut.tables["pedigree"].withColumnRenamed("individual_id", "row_id").select("snapshot_id", *shown),
+    }
+    return union_labelled(identified, "table_name").select("snapshot_id", "table_name", *shown)
 
 
 def create_bam_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ class Csv:
 
         if self.quoted_newlines:
             found = F.regexp_extract_all("_body", F.lit(rf"({cell}(?:{delimiter}{cell})*+)(?:\r?\n|\z)"), 1)
-            records = spread_records(files.bodies(), F.array_remove(found, "")).where(F.col("_position") > self.skip_rows)
+            records = spread_records(files.bodies(), F.array_remove(found, ""))
+            records = records.where(F.col("_position") > self.skip_rows)
         else:
             records = files.lines(self.skip_rows)
 

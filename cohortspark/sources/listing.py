@@ -48,7 +48,9 @@ def _folder_opener(system: fs.FileSystem, base: str, recursive: bool):
             for path in batch.loc[is_folder, "relative_path"]:
                 selector = fs.FileSelector(f"{base}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
                 found = [entry for entry in system.get_file_info(selector) if entry.is_file or not recursive]
-                yield pd.DataFrame([(entry.path[len(base) + 1 :], entry.size) for entry in found], columns=batch.columns)
+                yield pd.DataFrame(
+                    [(entry.path[len(base) + 1 :], entry.size) for entry in found], columns=batch.columns
+                )
 
     return open_folders
 
@@ -67,7 +69,9 @@ def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha2
                             running.update(block)
             yield batch.assign(**{name: [row[n].hexdigest() for row in hashes] for n, name in enumerate(algorithms)})
 
-    return files.mapInPandas(digest, StructType([*files.schema, *(StructField(name, StringType()) for name in algorithms)]))
+    return files.mapInPandas(
+        digest, StructType([*files.schema, *(StructField(name, StringType()) for name in algorithms)])
+    )
 
 
 def write_files(rows: DataFrame, root: str) -> None:

@@ -67,7 +67,9 @@ class StoredFiles(RawFiles):
         return self._spark.createDataFrame([(path,) for path in self._scan().inputFiles()], "_source_path string")
 
     def bodies(self) -> DataFrame:
-        return self._scan(wholetext=True).select(F.input_file_name().alias("_source_path"), F.col("value").alias("_body"))
+        return self._scan(wholetext=True).select(
+            F.input_file_name().alias("_source_path"), F.col("value").alias("_body")
+        )
 
     def lines(self, skip: int = 0) -> DataFrame:
         # The offset of the line's split in KiB, then the line's 33-bit serial number within its task.

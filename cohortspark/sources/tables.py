@@ -78,7 +78,9 @@ class StoredTable:
             return self._scan(schema, [name for part in manifest.parts for name in part["folders"]])
 
         stored = StructType([*schema, StructField(DELETED, BooleanType())])
-        scans = [self._scan(stored, part["folders"]).withColumn("_part", F.lit(n)) for n, part in enumerate(manifest.parts)]
+        scans = [
+            self._scan(stored, part["folders"]).withColumn("_part", F.lit(n)) for n, part in enumerate(manifest.parts)
+        ]
         rows = reduce(DataFrame.union, scans).where(f"{DELETED} IS NOT TRUE")
         if upserts := [scan for scan, part in zip(scans[1:], manifest.parts[1:]) if part["upsert"]]:
             key = F.struct(*manifest.key)

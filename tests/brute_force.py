@@ -192,7 +192,9 @@ def stream_table_ingest(source_objects):
 def directory_checksums(file_catalog):
     tree, rows = {}, []
     for file in file_catalog:
-        md5 = next((entry["checksum"] for entry in file["checksums"] if entry and entry["checksum_type"] == "md5"), None)
+        md5 = next(
+            (entry["checksum"] for entry in file["checksums"] if entry and entry["checksum_type"] == "md5"), None
+        )
         if md5 is not None:
             *folders, name = file["file_path"].split("/")[1:]
             directory = tree
@@ -231,7 +233,10 @@ def donor_file_provenance(lab_records):
             links[record["record_id"]].update(record[name] or [])
     for donor in of_kind["donor"]:
         reached = distances(links, donor)
-        yield from ({"donor_id": donor, "file_record_id": file, "hops": reached[file]} for file in of_kind["file"] & set(reached))
+        yield from (
+            {"donor_id": donor, "file_record_id": file, "hops": reached[file]}
+            for file in of_kind["file"] & set(reached)
+        )
 
 
 def words_of(text):

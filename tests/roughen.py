@@ -67,4 +67,6 @@ def damaged(text: str, chance: random.Random) -> str:
     """The text with one piece dropped, inserted or cut off."""
     place = chance.randrange(len(text) + 1)
     insertion = chance.choice(['"', "{", "}", "[", "]", ",", ":", "\n", "\r\n", "\t", " ", "0", ".5", "null", "'", "é"])
-    return chance.choice([text[:place] + text[place + 1 :], text[:place] + insertion + text[place:], text[:place], text])
+    return chance.choice(
+        [text[:place] + text[place + 1 :], text[:place] + insertion + text[place:], text[:place], text]
+    )

@@ -36,7 +36,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) ->
 
 def inline_files(spark: SparkSession, *bodies: str | None) -> InlineFiles:
     """Files with these texts, named by their position."""
-    return InlineFiles(frame(spark, "source_path string, body string", [(str(n), body) for n, body in enumerate(bodies)]))
+    return InlineFiles(
+        frame(spark, "source_path string, body string", [(str(n), body) for n, body in enumerate(bodies)])
+    )
 
 
 def policies_of(spark: SparkSession, others: Iterable[tuple] = (), **readable: Iterable[str]) -> DataFrame:

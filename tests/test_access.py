@@ -24,9 +24,16 @@ DOCUMENTS = [
 def test_only_readers_of_a_snapshot_see_its_documents(spark, max_inline):
     documents = frame(spark, "root_id string, snapshot_ids array<string>", DOCUMENTS)
     roles = [("datasnapshot", "A", role, "keeper") for role in ("custodian", "steward", "discoverer")]
-    policies = policies_of(spark, ann=["A", "B", "A"], odd=AWKWARD_IDS, others=[*roles, ("dataset", "A", "reader", "keeper")])
-    seen = {member: column(access.visible_to(documents, policies, member, max_inline), "root_id") for member in ("ann", "Ann", "keeper", "odd")}
-    assert seen == {"ann": ["both", "in_a"], "Ann": [], "keeper": [], "odd": [f"odd{n}" for n in range(len(AWKWARD_IDS))]}
+    policies = policies_of(
+        spark, ann=["A", "B", "A"], odd=AWKWARD_IDS, others=[*roles, ("dataset", "A", "reader", "keeper")]
+    )
+    seen = {
+        member: column(access.visible_to(documents, policies, member, max_inline), "root_id")
+        for member in ("ann", "Ann", "keeper", "odd")
+    }
+    assert seen == {
+        "ann": ["both", "in_a"], "Ann": [], "keeper": [], "odd": [f"odd{n}" for n in range(len(AWKWARD_IDS))]
+    }
 
 
 def test_a_few_grants_filter_without_a_shuffle(spark):
@@ -41,9 +48,17 @@ def test_counts_are_exact_however_many_snapshots_are_wide(spark, wide_pairs):
     def snapshots():
         return [str(int(chance.paretovariate(0.6))) for _ in range(chance.randrange(5))]
 
-    documents = [(str(n), chance.choice([None, "x", "y"]), chance.choice([None, [None, *snapshots()], snapshots()])) for n in range(600)]
+    documents = [
+        (str(n), chance.choice([None, "x", "y"]), chance.choice([None, [None, *snapshots()], snapshots()]))
+        for n in range(600)
+    ]
     grants = [(f"m{n}", snapshot) for n in range(80) for snapshot in snapshots()]
-    seen = {(member, kind, root_id) for member, snapshot in grants for root_id, kind, held in documents if snapshot in (held or [])}
+    seen = {
+        (member, kind, root_id)
+        for member, snapshot in grants
+        for root_id, kind, held in documents
+        if snapshot in (held or [])
+    }
     counts = audience.count_visible(
         frame(spark, "root_id string, kind string, snapshot_ids array<string>", documents),
         frame(spark, "member_email string, snapshot_id string", grants),
@@ -54,10 +69,13 @@ def test_counts_are_exact_however_many_snapshots_are_wide(spark, wide_pairs):
 
 
 def test_changes_apply_in_order_of_their_ids(spark):
-    log = [(3, "remove", "A"), (1, "add", "A"), (-2, "remove", "B"), (5, "add", "D"), (4, "remove", "D"), (9, "pause", "C")]
+    log = [
+        (3, "remove", "A"), (1, "add", "A"), (-2, "remove", "B"), (5, "add", "D"), (4, "remove", "D"), (9, "pause", "C")
+    ]
     changes = frame(
         spark,
-        "change_id bigint, change_kind string, resource_id string, resource_type string, policy_name string, member_email string",
+        "change_id bigint, change_kind string, resource_id string, "
+        "resource_type string, policy_name string, member_email string",
         [(*change, "datasnapshot", "reader", "ann") for change in log * 2],
     )
     updated = access.apply_changes(policies_of(spark, ann=["A", "B", "C", "C"]), changes)

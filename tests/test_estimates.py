@@ -40,7 +40,9 @@ def test_cardinalities_are_close(spark, data_dir, visible):
 
 
 def test_cardinality_of_no_values_is_zero_and_empty_text_is_a_value(spark):
-    documents = frame(spark, "kind string, name string, tags array<string>", [("a", None, None), ("b", "", [None, "x", "x"])])
+    documents = frame(
+        spark, "kind string, name string, tags array<string>", [("a", None, None), ("b", "", [None, "x", "x"])]
+    )
     counted = sketches.approx_cardinality(documents, ["kind"], names="name", labels="tags")
     assert tuples(counted) == [("a", 1, 0, 0), ("b", 1, 1, 1)]
 
@@ -68,7 +70,9 @@ def test_member_reach_is_close(spark, data_dir):
             row = rows.pop(member)
             assert row["snapshot_count"] == len(snapshots & occupied)
             assert row["approx_docs"] == pytest.approx(len(seen), rel=0.03, abs=1)
-            assert row["approx_families"] == pytest.approx(len({one["family_id"] for one in seen} - {None}), rel=0.03, abs=1)
+            assert row["approx_families"] == pytest.approx(
+                len({one["family_id"] for one in seen} - {None}), rel=0.03, abs=1
+            )
     assert not rows
 
 
@@ -95,7 +99,9 @@ def test_top_terms_keep_their_bounds_when_batches_drop_rare_terms(spark):
 def test_durations_beat_the_mean_and_ignore_later_outcomes(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     loads, catalog = read_rows(data_dir, "file_loads"), read_rows(data_dir, "file_catalog")
-    past = [load for load in loads if load["file_id"] and load["completed_at"] and load["submitted_at"] < TRAINING_CUTOFF]
+    past = [
+        load for load in loads if load["file_id"] and load["completed_at"] and load["submitted_at"] < TRAINING_CUTOFF
+    ]
     usual = mean((load["completed_at"] - load["submitted_at"]).total_seconds() for load in past)
     rows = dicts(learn_load_duration(spark, data_dir))
     error = mean(abs(row["predicted_seconds"] - row["actual_seconds"]) for row in rows)
@@ -105,20 +111,28 @@ def test_durations_beat_the_mean_and_ignore_later_outcomes(spark, data_root, tmp
         if load["completed_at"] and load["submitted_at"] >= TRAINING_CUTOFF:
             load["completed_at"] += load["completed_at"] - load["submitted_at"]
     again = learn_load_duration(spark, write_tables(tmp_path, file_loads=loads, file_catalog=catalog))
-    assert tuples(again, "line_id", "predicted_seconds") == sorted((row["line_id"], row["predicted_seconds"]) for row in rows)
+    assert tuples(again, "line_id", "predicted_seconds") == sorted(
+        (row["line_id"], row["predicted_seconds"]) for row in rows
+    )
 
 
-@pytest.mark.parametrize("loads", [[], [(0, 3.0)], [(5, 2.0), (5, 8.0)], [(1, 90.0), (10**12, 1.0)], [(10**6, 1.0), (2 * 10**6, 900.0)]])
+@pytest.mark.parametrize(
+    "loads", [[], [(0, 3.0)], [(5, 2.0), (5, 8.0)], [(1, 90.0), (10**12, 1.0)], [(10**6, 1.0), (2 * 10**6, 900.0)]]
+)
 def test_durations_are_finite_and_not_negative_after_odd_training(spark, loads):
     model = DurationModel.fit(frame(spark, "size_bytes bigint, seconds double", loads))
     sizes = frame(spark, "size_bytes bigint", [(-1,), (0,), (10**15,)])
-    assert all(math.isfinite(seconds) and seconds >= 0 for seconds in column(sizes.withColumn("s", model.seconds()), "s"))
+    assert all(
+        math.isfinite(seconds) and seconds >= 0 for seconds in column(sizes.withColumn("s", model.seconds()), "s")
+    )
 
 
 def test_verdicts_rank_held_out_samples_and_ignore_their_labels(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     rows = dicts(learn_sample_qc(spark, data_dir))
-    passed, failed = ([row["pass_probability"] for row in rows if row["lc_passed_qc"] is verdict] for verdict in (True, False))
+    passed, failed = (
+        [row["pass_probability"] for row in rows if row["lc_passed_qc"] is verdict] for verdict in (True, False)
+    )
     assert mean((a > b) + (a == b) / 2 for a in passed for b in failed) >= 0.82
 
     samples = read_rows(data_dir, "sample_info")
@@ -131,10 +145,14 @@ def test_verdicts_rank_held_out_samples_and_ignore_their_labels(spark, data_root
     for sample in scored:
         sample["lc_passed_qc"] = None if sample["lc_passed_qc"] is None else not sample["lc_passed_qc"]
     again = learn_sample_qc(spark, write_tables(tmp_path, sample_info=samples[::-1]))
-    assert tuples(again, "sample_id", "pass_probability") == sorted((row["sample_id"], row["pass_probability"]) for row in rows)
+    assert tuples(again, "sample_id", "pass_probability") == sorted(
+        (row["sample_id"], row["pass_probability"]) for row in rows
+    )
 
 
-@pytest.mark.parametrize("samples", [[], [(True, 1.0)], [(True, None), (False, None)], [(True, 9.0), (False, 0.0), (False, -2.0)]])
+@pytest.mark.parametrize(
+    "samples", [[], [(True, 1.0)], [(True, None), (False, None)], [(True, 9.0), (False, 0.0), (False, -2.0)]]
+)
 def test_probabilities_stay_in_range_after_odd_training(spark, samples):
     model = VerdictModel.fit(frame(spark, "passed boolean, depth double", samples), "passed", ["depth"])
     new = frame(spark, "depth double", [(None,), (-1.0,), (0.0,), (1e300,)])

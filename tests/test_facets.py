@@ -28,7 +28,9 @@ def documents(spark):
 def test_a_document_counts_once_per_value(documents):
     top = facets.terms_facet(documents, "tags", 2, last=F.max("root_id"))
     assert tuples(top, "row_no", "term", "doc_count", "last") == [(1, "b", 2, "s14"), (2, "a", 1, "s10")]
-    assert tuples(facets.terms_facets(documents, ["tags", "kind", "colour"], 1)) == [("kind", 1, "x", 2, 1), ("tags", 1, "b", 2, 2)]
+    assert tuples(facets.terms_facets(documents, ["tags", "kind", "colour"], 1)) == [
+        ("kind", 1, "x", 2, 1), ("tags", 1, "b", 2, 2)
+    ]
 
 
 def test_value_counts(documents):
@@ -41,14 +43,22 @@ def test_no_documents(documents):
     assert tuples(facets.value_counts(none, ["tags"])) == [("tags", 0, 0, 0)]
     assert tuples(facets.stats(none, ["depths"])) == [("depths", 0, None, None, 0.0, None, None, None)]
     assert tuples(facets.filter_buckets(none, {"all": q.match_all()}, last="root_id")) == [("all", 0, None)]
-    for empty in (facets.histogram(none, "depths", 5), facets.percentiles(none, "depths", [50]), facets.composite_pages(none, ["kind"])):
+    for empty in (
+        facets.histogram(none, "depths", 5),
+        facets.percentiles(none, "depths", [50]),
+        facets.composite_pages(none, ["kind"]),
+    ):
         assert empty.count() == 0
 
 
 def test_buckets_may_overlap_and_ids_compare_as_text(documents):
     buckets = facets.range_buckets("depths", {"low": (None, 0), "rest": (0, None)}, missing="none")
-    counted = facets.filter_buckets(documents, {**buckets, "s": q.prefix("root_id", "s")}, last="root_id", deepest="depths")
-    assert tuples(counted) == [("low", 1, "s10", 0.0), ("none", 2, "t", None), ("rest", 2, "s14", 10.0), ("s", 3, "s9", 10.0)]
+    counted = facets.filter_buckets(
+        documents, {**buckets, "s": q.prefix("root_id", "s")}, last="root_id", deepest="depths"
+    )
+    assert tuples(counted) == [
+        ("low", 1, "s10", 0.0), ("none", 2, "t", None), ("rest", 2, "s14", 10.0), ("s", 3, "s9", 10.0)
+    ]
 
 
 def test_histograms_keep_empty_buckets(documents):
@@ -56,16 +66,30 @@ def test_histograms_keep_empty_buckets(documents):
     assert tuples(facets.histogram(documents, "depths", 7.5)) == [(-7.5, 1), (0.0, 2), (7.5, 1)]
     weeks = [(date(2023, 12, 25), 1), (date(2024, 1, 1), 1), (date(2024, 1, 8), 0), (date(2024, 1, 15), 1)]
     assert tuples(facets.date_histogram(documents, "created", "week")) == weeks
-    assert tuples(facets.date_histogram(documents, "created", "quarter")) == [(date(2023, 10, 1), 1), (date(2024, 1, 1), 2)]
-    assert tuples(facets.date_histogram(documents, "created", "day"))[:2] == [(date(2023, 12, 31), 1), (date(2024, 1, 1), 1)]
+    assert tuples(facets.date_histogram(documents, "created", "quarter")) == [
+        (date(2023, 10, 1), 1), (date(2024, 1, 1), 2)
+    ]
+    assert tuples(facets.date_histogram(documents, "created", "day"))[:2] == [
+        (date(2023, 12, 31), 1), (date(2024, 1, 1), 1)
+    ]
 
 
 def test_percentiles_equal_numpy(spark):
     chance = random.Random(2)
-    groups = {"one": [4.0], "same": [1.0] * 50, "many": [chance.choice([0.0, round(chance.gauss(0, 9), 1)]) for _ in range(2000)]}
-    rows = frame(spark, "kind string, depth double", [(kind, value) for kind in groups for value in [*groups[kind], None]])
+    groups = {
+        "one": [4.0],
+        "same": [1.0] * 50,
+        "many": [chance.choice([0.0, round(chance.gauss(0, 9), 1)]) for _ in range(2000)],
+    }
+    rows = frame(
+        spark, "kind string, depth double", [(kind, value) for kind in groups for value in [*groups[kind], None]]
+    )
     percents = [0, 0.1, 25, 50, 99.9, 100]
-    expected = [(kind, pct, pytest.approx(np.percentile(groups[kind], pct)), len(groups[kind])) for kind in sorted(groups) for pct in percents]
+    expected = [
+        (kind, pct, pytest.approx(np.percentile(groups[kind], pct)), len(groups[kind]))
+        for kind in sorted(groups)
+        for pct in percents
+    ]
     assert tuples(facets.percentiles(rows, "depth", percents, ["kind"])) == expected
 
 

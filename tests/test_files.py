@@ -18,19 +18,28 @@ from tests.support import Stopped, assert_same_rows, column, frame, stop_at_call
 
 
 def file(path: str, md5: str | None = None) -> dict:
-    checksums = [None, {"checksum_type": "crc32c", "checksum": "00"}, *([{"checksum_type": "md5", "checksum": md5}] if md5 else [])]
+    checksums = [
+        None,
+        {"checksum_type": "crc32c", "checksum": "00"},
+        *([{"checksum_type": "md5", "checksum": md5}] if md5 else []),
+    ]
     return {"file_id": f"id of {path}", "file_path": path, "size_bytes": 1, "checksums": checksums}
 
 
 def test_listing_finds_empty_hidden_and_deep_files(spark, tmp_path):
-    listed = {"t/a.json": "é\r\n", "t/_empty.json": "", "t/.x/y=1/z [1]/%20 é/deep.tsv": "1\t2", "t/b.json/c.gz.tsv": "x"}
+    listed = {
+        "t/a.json": "é\r\n", "t/_empty.json": "", "t/.x/y=1/z [1]/%20 é/deep.tsv": "1\t2", "t/b.json/c.gz.tsv": "x"
+    }
     others = {"t/a.JSON": "", "t/a.csv": "", "tt/a.json": "", "a.json": ""}
     root = str(tmp_path / "tree")
     bodies = frame(spark, "relative_path string, body string", {**listed, **others}.items())
     write_files(bodies, root)
     found = with_digests(list_files(spark, root, "t", ["*.json", "*.tsv"]), root, ["md5", "sha256"])
     contents = {path: body.encode() for path, body in listed.items()}
-    expected = [(path, len(data), hashlib.md5(data).hexdigest(), hashlib.sha256(data).hexdigest()) for path, data in contents.items()]
+    expected = [
+        (path, len(data), hashlib.md5(data).hexdigest(), hashlib.sha256(data).hexdigest())
+        for path, data in contents.items()
+    ]
     assert tuples(found) == sorted(expected)
     assert list_files(spark, root).count() == len(listed) + len(others)
     assert list_files(spark, root, "absent").count() == 0
@@ -51,7 +60,15 @@ def test_manifest_slices_and_names_without_a_dot(spark, tmp_path, workspace):
 
 @pytest.fixture
 def waiting(spark):
-    lines = [("j", "s", "/a"), ("j", "s", "b"), ("j", "s", "/c"), ("j", "s", "/old"), ("j", "s", "/e"), ("k", "s", "/e"), ("l", "gone", "/g")]
+    lines = [
+        ("j", "s", "/a"),
+        ("j", "s", "b"),
+        ("j", "s", "/c"),
+        ("j", "s", "/old"),
+        ("j", "s", "/e"),
+        ("k", "s", "/e"),
+        ("l", "gone", "/g"),
+    ]
     rows = [
         {"line_id": n, "load_tag": "tag", "job_id": job, "source_path": source, "target_path": target}
         for n, (job, source, target) in enumerate(lines)
@@ -80,12 +97,16 @@ def test_a_rerun_after_a_stop_registers_each_file_once(waiting, workspace):
     for run_id in ("night", "night", "morning"):
         assert loader.run(lines, listing, run_id).count() == 7
     assert tuples(loader.catalog.read(), "file_path", "size_bytes") == [("/a", 5), ("/old", 1)]
-    assert column(loader.catalog.read().where("size_bytes = 5"), "checksums") == [[{"checksum_type": "md5", "checksum": "ab" * 16}]]
+    assert column(loader.catalog.read().where("size_bytes = 5"), "checksums") == [
+        [{"checksum_type": "md5", "checksum": "ab" * 16}]
+    ]
 
 
 def test_lookups_match_whole_segments(spark):
     catalog = frame(spark, SCHEMAS["file_catalog"], [file("/a/b/c"), file("/a/d"), file("/ab")])
-    found = file_catalog.lookup_paths(catalog, {"a": Lookup("/a/", 1), "file": Lookup("/ab", -1), "none": Lookup("/a/b/c/x")})
+    found = file_catalog.lookup_paths(
+        catalog, {"a": Lookup("/a/", 1), "file": Lookup("/ab", -1), "none": Lookup("/a/b/c/x")}
+    )
     assert tuples(found, "request_name", "object_path", "file_type", "levels_down") == [
         ("a", "/a", "directory", 0),
         ("a", "/a/b", "directory", 1),
@@ -95,7 +116,9 @@ def test_lookups_match_whole_segments(spark):
 
 
 def test_a_directory_hashes_its_childrens_sorted_checksums(spark):
-    catalog = frame(spark, SCHEMAS["file_catalog"], [file("/a", "72794b6d"), file("/b", "5e089d29"), file("/c/unhashed")])
+    catalog = frame(
+        spark, SCHEMAS["file_catalog"], [file("/a", "72794b6d"), file("/b", "5e089d29"), file("/c/unhashed")]
+    )
     assert tuples(file_catalog.directory_checksums(catalog)) == [("/", 2, "d1e304fe6e1551623cfd3b919e1d6077")]
     assert file_catalog.directory_checksums(catalog.where("file_path = '/c/unhashed'")).count() == 0
 
@@ -104,7 +127,10 @@ def test_a_directory_hashes_its_childrens_sorted_checksums(spark):
 def test_large_directories_stream_to_the_same_checksums(spark, max_joined):
     chance = random.Random(4)
     folders = ["", "/hot", "/hot", "/hot", "/a", "/b", "/c", "/a/é é"]
-    files = [file(f"{chance.choice(folders)}/{n}", chance.choice(["0000aa", f"000{chance.randrange(4096):03x}"])) for n in range(300)]
+    files = [
+        file(f"{chance.choice(folders)}/{n}", chance.choice(["0000aa", f"000{chance.randrange(4096):03x}"]))
+        for n in range(300)
+    ]
     files.append(file("/deep" * 11, "ff"))
     hashed = file_catalog.directory_checksums(frame(spark, SCHEMAS["file_catalog"], files), max_joined)
     assert_same_rows(hashed, brute_force.directory_checksums(files))
@@ -114,6 +140,8 @@ def test_only_the_record_named_after_a_file_is_patched(spark):
     long_name = "aggregated_alignment_file_alignment_post_processing_"
     paths = ["/aggregated_aln_07.bam", f"/{long_name}7", "/aggregated_aln_08.bam.bai", "/plain", "/sub/deep"]
     ids = [f"{long_name}7", f"{long_name}8", "plain", "deep", None]
-    records = frame(spark, "n int, record_id string, file_ref string", [(n, record_id, "old") for n, record_id in enumerate(ids)])
+    records = frame(
+        spark, "n int, record_id string, file_ref string", [(n, record_id, "old") for n, record_id in enumerate(ids)]
+    )
     patched = with_lab_file_refs(records, frame(spark, SCHEMAS["file_catalog"], map(file, paths)))
     assert [row[2] for row in tuples(patched)] == [f"id of {paths[0]}", "old", "id of /plain", "old", "old"]

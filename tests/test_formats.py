@@ -19,13 +19,18 @@ from tests.roughen import damaged
 from tests.support import assert_same_rows, at, column, inline_files, tuples
 
 PAIR = Table("pair", {"name": STRING, "n": INTEGER})
-ODD_VALUES = [None, True, 0, -7, 12.0, 1.5e3, "", "x", "12", "-1.5", "1e3", " 1", [], ["a"], ["a", None], [1], {}, {"id": 1}]
+ODD_VALUES = [
+    None, True, 0, -7, 12.0, 1.5e3, "", "x", "12", "-1.5", "1e3", " 1", [], ["a"], ["a", None], [1], {}, {"id": 1}
+]
 ODD_TIMES = ["2023-02-28 23:59:59 UTC", "2023-02-29 00:00:00 UTC", "2023-2-28 1:00:00 UTC", "2023-02-28 10:00:00"]
 
 
 def parse(spark, file_format, *bodies, table=PAIR):
     parsed = file_format.parse(inline_files(spark, *bodies), table)
-    return [(*row[:-1],) if row[-1] is None else row[-1] for _, _, *row in tuples(parsed, "_source_path", "_position", *table.columns, "_error")]
+    return [
+        (*row[:-1],) if row[-1] is None else row[-1]
+        for _, _, *row in tuples(parsed, "_source_path", "_position", *table.columns, "_error")
+    ]
 
 
 def assert_like_python(spark, intake, bodies, expected):
@@ -37,15 +42,22 @@ def assert_like_python(spark, intake, bodies, expected):
 
 
 def odd_object(chance, names):
-    return {name: chance.choice(ODD_VALUES + ODD_TIMES + ["a}\n{b"]) for name in chance.sample([*names, "other"], chance.randrange(3))}
+    return {
+        name: chance.choice(ODD_VALUES + ODD_TIMES + ["a}\n{b"])
+        for name in chance.sample([*names, "other"], chance.randrange(3))
+    }
 
 
 def test_json_lines_agree_with_python(spark):
     chance = random.Random(1)
     names = [*brute_force.SAMPLE_FIELDS, "SAMPLE", "EBV_Coverage"]
     lines = [damaged(json.dumps(odd_object(chance, names)), chance).replace("\n", "") for _ in range(3000)]
-    lines += ['{"Sample":"a"} x', '{"Sample":"a"}{"Sample":"b"}', '{"Sample":"a"},{}', '{"Sample":"a"}]', "{'Sample':'a'}"]
-    lines += ['{"EBV_Coverage":NaN}', '{"EBV_Coverage":01}', '[{"Sample":"a"}]', "null", '"{}"', ' {"Sample":"\\u00e9"} ']
+    lines += [
+        '{"Sample":"a"} x', '{"Sample":"a"}{"Sample":"b"}', '{"Sample":"a"},{}', '{"Sample":"a"}]', "{'Sample':'a'}"
+    ]
+    lines += [
+        '{"EBV_Coverage":NaN}', '{"EBV_Coverage":01}', '[{"Sample":"a"}]', "null", '"{}"', ' {"Sample":"\\u00e9"} '
+    ]
     assert_like_python(spark, declarations.SAMPLE_INFO, lines, brute_force.ingest_sample_json)
 
 
@@ -53,10 +65,14 @@ def test_json_sequences_agree_with_python(spark):
     chance = random.Random(2)
 
     def body():
-        objects = [json.dumps(odd_object(chance, brute_force.LAB_FIELDS), indent=chance.choice([0, 2])) for _ in range(3)]
+        objects = [
+            json.dumps(odd_object(chance, brute_force.LAB_FIELDS), indent=chance.choice([0, 2])) for _ in range(3)
+        ]
         return damaged(chance.choice(["\n", "\r\n", " \n\n "]).join(objects), chance)
 
-    bodies = [body() for _ in range(1500)] + ["{},\n{}", "{}{}", '{"a":[{}\n{}]}', '{"a":[{}\n{}]},{},{}', "{}\n[]", "{}\n1", "[{}]"]
+    bodies = [body() for _ in range(1500)] + [
+        "{},\n{}", "{}{}", '{"a":[{}\n{}]}', '{"a":[{}\n{}]},{},{}', "{}\n[]", "{}\n1", "[{}]"
+    ]
     assert_like_python(spark, declarations.LAB_TABLES[0], bodies, brute_force.ingest_lab_json)
 
 
@@ -69,7 +85,9 @@ def test_nested_json_arrays_agree_with_python(spark):
 
     bodies = [damaged(json.dumps([case(), case()], indent=1), chance) for _ in range(1500)]
     one = '{"samples":[{}]}'
-    bodies += [one, f"[{one},null]", f'[{one},"{{}}"]', f"[{one},[]]", f"[{one}] x", f"[{one}],[1]", f"[[{one}]]", "[]", None]
+    bodies += [
+        one, f"[{one},null]", f'[{one},"{{}}"]', f"[{one},[]]", f"[{one}] x", f"[{one}],[1]", f"[[{one}]]", "[]", None
+    ]
     assert_like_python(spark, declarations.BIOSPECIMEN, bodies, brute_force.ingest_biospecimen_json)
 
 
@@ -81,7 +99,9 @@ def test_csv_agrees_with_python(spark):
         text = io.StringIO()
         for _ in range(8):
             quoting, line_end = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), chance.choice(["\n", "\r\n", "\n\n"])
-            csv.writer(text, quoting=quoting, lineterminator=line_end).writerow(chance.choices(cells, k=chance.choice([0, 11, 12, 12, 14])))
+            csv.writer(text, quoting=quoting, lineterminator=line_end).writerow(
+                chance.choices(cells, k=chance.choice([0, 11, 12, 12, 14]))
+            )
         return text.getvalue().rstrip("\r\n") if chance.random() < 0.5 else text.getvalue()
 
     assert_like_python(spark, declarations.PEDIGREE, [body() for _ in range(300)], brute_force.ingest_pedigree_csv)
@@ -139,7 +159,9 @@ def test_unknown_fields_are_dropped_or_refused(spark):
     assert parse(spark, JsonLines(ignore_unknown=False, field_names={"n": "number"}), line) == [("a", 1)]
 
 
-@pytest.mark.parametrize("file_format, good", [(JsonArray(), '[{"n":1},{"n":"2"}]'), (JsonSequence(), '{\n"n":1\n}\n{"n":"2"}')])
+@pytest.mark.parametrize(
+    "file_format, good", [(JsonArray(), '[{"n":1},{"n":"2"}]'), (JsonSequence(), '{\n"n":1\n}\n{"n":"2"}')]
+)
 def test_a_cut_off_file_is_one_bad_record_and_a_blank_one_none(spark, file_format, good):
     assert parse(spark, file_format, good, good[:-2], " \n") == [(None, 1), "n is not bigint", records.UNREADABLE_FILE]
 

@@ -30,12 +30,18 @@ def neighbours(edges) -> dict[str, set[str]]:
 
 
 def test_tracing_a_long_chain_loops_and_tails(spark):
-    parents = [*chain("c", 700), ("c700", None), ("self", "self"), ("x", "y"), ("y", "x"), *chain("t", 30), ("t30", "x")]
-    traced = {node: rest for node, *rest in tuples(graph.trace_to_roots(frame(spark, "node string, parent string", parents)))}
+    parents = [
+        *chain("c", 700), ("c700", None), ("self", "self"), ("x", "y"), ("y", "x"), *chain("t", 30), ("t30", "x")
+    ]
+    traced = {
+        node: rest for node, *rest in tuples(graph.trace_to_roots(frame(spark, "node string, parent string", parents)))
+    }
     assert traced == {node: ["c700", 700 - int(node[1:])] if node[0] == "c" else [None, None] for node, _ in parents}
 
 
-@pytest.mark.parametrize("edges", [[], [*random_edges(1, 120, 170), ("3", "c0"), *chain("c", 300), ("5", "c200"), ("c300", "3")]])
+@pytest.mark.parametrize(
+    "edges", [[], [*random_edges(1, 120, 170), ("3", "c0"), *chain("c", 300), ("5", "c200"), ("c300", "3")]]
+)
 def test_shortest_paths_equal_breadth_first_search(spark, monkeypatch, edges):
     monkeypatch.setattr(graph, "MAX_UNIONS", 3)
     sources, targets = [str(n) for n in range(12)], [*(str(n) for n in range(0, 120, 3)), "c150", "c300"]
@@ -44,11 +50,18 @@ def test_shortest_paths_equal_breadth_first_search(spark, monkeypatch, edges):
         *(frame(spark, "node string", [(node,) for node in [*nodes, nodes[0], None]]) for nodes in (sources, targets)),
     )
     links = neighbours(edges)
-    expected = [(source, *reached) for source in sources for reached in distances(links, source).items() if reached[0] in targets]
+    expected = [
+        (source, *reached)
+        for source in sources
+        for reached in distances(links, source).items()
+        if reached[0] in targets
+    ]
     assert tuples(found) == sorted(expected)
 
 
-@pytest.mark.parametrize("edges", [[("a", "a")], [*random_edges(2, 300, 220), *chain("c", 400), *(("hub", f"s{n}") for n in range(200))]])
+@pytest.mark.parametrize(
+    "edges", [[("a", "a")], [*random_edges(2, 300, 220), *chain("c", 400), *(("hub", f"s{n}") for n in range(200))]]
+)
 @pytest.mark.parametrize("batch_size", ["3", "10000"])
 def test_components_equal_breadth_first_search(spark, configure, edges, batch_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
@@ -56,7 +69,9 @@ def test_components_equal_breadth_first_search(spark, configure, edges, batch_si
     for node, component in tuples(graph.connected_components(frame(spark, "src string, dst string", edges))):
         members[component].add(node)
     links = neighbours(pair for src, dst in edges if src != dst for pair in [(src, dst), (dst, src)])
-    assert {frozenset(group) for group in members.values()} == {frozenset(distances(links, node)) for node in list(links)}
+    assert {frozenset(group) for group in members.values()} == {
+        frozenset(distances(links, node)) for node in list(links)
+    }
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
@@ -70,5 +85,7 @@ def test_similar_snapshots_equal_all_pairs(spark, threshold):
         for a, b in itertools.combinations(sets, 2)
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(str(threshold))
     ]
-    roots = frame(spark, "snapshot_id string, root_value string", [(name, str(root)) for name in sets for root in sets[name]])
+    roots = frame(
+        spark, "snapshot_id string, root_value string", [(name, str(root)) for name in sets for root in sets[name]]
+    )
     assert expected and tuples(similar_snapshots(roots, threshold).drop("jaccard")) == expected

@@ -29,7 +29,9 @@ def run(spark):
         [("G", "newer", None, at(2024, 1, 1)), ("F", "older", "project", at(2023, 1, 1))],
     )
     listed = {"F": ["both", "both", "f", "twice", "absent", None], "G": ["both", "g"], "gone": ["f"]}
-    roots = frame(spark, "snapshot_id string, root_value string", [(name, root) for name in listed for root in listed[name]])
+    roots = frame(
+        spark, "snapshot_id string, root_value string", [(name, root) for name in listed for root in listed[name]]
+    )
     table = frame(spark, "id string, n int", [("both", 1), ("f", 2), ("g", 3), ("twice", 4), ("twice", 4), (None, 5)])
 
     def index_snapshots(stored=(), builder=None, **options):
@@ -99,7 +101,13 @@ def test_a_written_index_keeps_its_mapping_through_changes(spark, tmp_path):
         index.create({})
     assert list(index.mapping()) == ["depth", "notes", "root_id", "snapshot_ids"]
 
-    index.put(frame(spark, "root_id int, snapshot_ids string, depth int, notes string", [(1, "A", 3, "Hello, World"), (2, None, 4, "x")]))
+    index.put(
+        frame(
+            spark,
+            "root_id int, snapshot_ids string, depth int, notes string",
+            [(1, "A", 3, "Hello, World"), (2, None, 4, "x")],
+        )
+    )
     index.put(frame(spark, "root_id string, colour string", [("2", "red"), ("3", "blue")]))
     index.delete(frame(spark, "root_id string", [("3",), ("3",), ("9",), (None,)]))
     index.add_fields({"email": keyword(), "notes": text()})
@@ -107,7 +115,9 @@ def test_a_written_index_keeps_its_mapping_through_changes(spark, tmp_path):
         ("1", ["A"], 3.0, ["hello", "world"], None, None),
         ("2", None, None, None, "red", None),
     ]
-    assert {("colour", "unmapped", False, 1), ("email", "keyword", False, 0), ("root_id", "keyword", True, 2)} < set(tuples(index.show()))
+    assert {
+        ("colour", "unmapped", False, 1), ("email", "keyword", False, 0), ("root_id", "keyword", True, 2)
+    } < set(tuples(index.show()))
     assert column(dump_documents(index.read(), 1), "root_id") == ["1"]
     with pytest.raises(TypeError):
         index.add_fields({"depth": keyword(STRING)})
@@ -117,7 +127,13 @@ def test_a_written_index_keeps_its_mapping_through_changes(spark, tmp_path):
 
 def test_fields_that_bodies_bring(spark, tmp_path):
     index = Index(spark, tmp_path).create({"depth": keyword(FLOAT)}, frame(spark, INDEX, [("old", [])]))
-    bodies = ['{"depth": "deep", "Depth": 1, "a.b": [], "_x": {"y": 1}, "gone": null}', '{"slot": 1, "a.b": 1, "a.b": []}', '{"slot": "A"}', "[]", None]
+    bodies = [
+        '{"depth": "deep", "Depth": 1, "a.b": [], "_x": {"y": 1}, "gone": null}',
+        '{"slot": 1, "a.b": 1, "a.b": []}',
+        '{"slot": "A"}',
+        "[]",
+        None,
+    ]
     bodies = frame(spark, "body string", [(body,) for body in bodies])
     comparison = compare_fields(index.read(), bodies)
     assert tuples(comparison) == [
@@ -131,7 +147,9 @@ def test_fields_that_bodies_bring(spark, tmp_path):
     index.add_seen_fields(comparison)
     index.write(index.read())
     assert tuples(index.read()) == [("old", [], None, None, None, None)]
-    assert column(compare_fields(index.read(), bodies).where("outcome = 'existing'"), "field_name") == ["Depth", "_x", "a.b"]
+    assert column(
+        compare_fields(index.read(), bodies).where("outcome = 'existing'"), "field_name"
+    ) == ["Depth", "_x", "a.b"]
 
 
 @pytest.mark.parametrize("job", [index_snapshots_keep, index_snapshots_replace])

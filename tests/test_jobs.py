@@ -20,7 +20,9 @@ def check_job(spark, name: str, data_dir: str) -> None:
         assert_matches_sql(rows, sql, data_dir)
     else:
         expected = getattr(brute_force, name)
-        assert_same_rows(rows, expected(*(read_rows(data_dir, table) for table in inspect.signature(expected).parameters)))
+        assert_same_rows(
+            rows, expected(*(read_rows(data_dir, table) for table in inspect.signature(expected).parameters))
+        )
 
 
 @pytest.fixture(scope="module", params=["generated", "roughened"])
@@ -42,7 +44,18 @@ def test_only_estimates_and_the_ingest_journal_lack_an_exact_check():
 
 def test_command_line_runs_a_job_with_arguments(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr("cohortspark.__main__.create_session", lambda name: spark)
-    main(["rank_bm25", str(data_root / "sf0.001"), "--output-dir", str(tmp_path), "--set", "size=3", "--set", "text=blood"])
+    main(
+        [
+            "rank_bm25",
+            str(data_root / "sf0.001"),
+            "--output-dir",
+            str(tmp_path),
+            "--set",
+            "size=3",
+            "--set",
+            "text=blood",
+        ]
+    )
     assert spark.read.parquet(str(tmp_path / "results/rank_bm25/000001")).count() == 3
     with pytest.raises(SystemExit):
         main(["rank_bm25", str(data_root / "sf0.001"), "--set", "colour=red"])

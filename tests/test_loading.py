@@ -40,7 +40,9 @@ def test_appends_add_up_unless_their_step_was_taken(spark, workspace):
 
 def test_upsert_replaces_by_key_and_rejects_null_and_repeated_keys(spark, workspace):
     load_table(workspace, PAIR, inline_files(spark, '{"name": "a", "n": 1}\n{"name": "b", "n": 2}'), JsonLines())
-    files = inline_files(spark, '{"name": "a"}\n{"name": "b", "n": 3}\n{"n": 5}', '{"name": "b", "n": 4}\n{"name": "c", "n": 6}')
+    files = inline_files(
+        spark, '{"name": "a"}\n{"name": "b", "n": 3}\n{"n": 5}', '{"name": "b", "n": 4}\n{"name": "c", "n": 6}'
+    )
     load_table(workspace, PAIR, files, JsonLines(), "upsert", max_bad_records=None)
     assert tuples(workspace.table("pair").read(), "name", "n") == [("a", None), ("b", 2), ("c", 6)]
     assert column(workspace.quarantine("pair").read(), "reason") == ["null key", "repeated key", "repeated key"]
@@ -69,7 +71,9 @@ def test_merging_loads_survives_a_stop_and_folds_a_backlog(spark, workspace, mon
     for _ in range(2):
         merge_loads(table, quarantine, loads, ["id"])
         assert tuples(table.read()) == [("a", "load-5", 5, 6), ("b", "load-0", 0, 1), ("c", "load-4", None, 1)]
-    assert tuples(quarantine.read(), "id", "reason") == [(None, "null key"), ("b", "repeated key"), ("b", "repeated key")]
+    assert tuples(quarantine.read(), "id", "reason") == [
+        (None, "null key"), ("b", "repeated key"), ("b", "repeated key")
+    ]
 
 
 def test_whole_ingest_resumes_without_loading_anything_twice(spark, data_root, tmp_path):
@@ -102,19 +106,27 @@ def test_cleaning_a_raw_table(spark):
         [(" a\t", " 47 ", "1", "12d", ""), ("null cell", "'--", "2.5", "7", "null")],
     )
     cleaned = cleaning.coerce_numbers(cleaning.clean_cells(cleaning.normalize_headers(raw)))
-    assert cleaned.dtypes == [("CaseID", "string"), ("Genes", "bigint"), ("Depth.mm", "double"), ("Code", "string"), ("Empty", "string")]
+    assert cleaned.dtypes == [
+        ("CaseID", "string"), ("Genes", "bigint"), ("Depth.mm", "double"), ("Code", "string"), ("Empty", "string")
+    ]
     assert tuples(cleaned) == [("a\t", 47, 1.0, "12d", None), ("null cell", None, 2.5, "7", None)]
 
 
 def test_conform_matches_names_without_case(spark):
-    raw = frame(spark, "AGE string, Created string, tags array<int>, extra int", [("30", "2018-04-09 18:50:31 UTC", [1], 0)])
+    raw = frame(
+        spark, "AGE string, Created string, tags array<int>, extra int", [("30", "2018-04-09 18:50:31 UTC", [1], 0)]
+    )
     table = Table("donor", {"age": FLOAT, "created": TIMESTAMP, "tags": array_of(STRING), "absent": INTEGER})
     assert tuples(cleaning.conform(raw, table)) == [(30.0, at(2018, 4, 9, 18, 50, 31), ["1"], None)]
 
 
 def test_flatten_drops_the_parent_and_named_parts(spark):
     samples = [{"id": "a", "portions": [1]}, None, {"id": "b", "portions": []}]
-    cases = frame(spark, "case_id int, samples array<struct<id: string, portions: array<int>>>", [(1, samples), (2, []), (3, None)])
+    cases = frame(
+        spark,
+        "case_id int, samples array<struct<id: string, portions: array<int>>>",
+        [(1, samples), (2, []), (3, None)],
+    )
     assert tuples(cleaning.flatten_records(cases, "samples", drop=["portions"])) == [("a",), ("b",)]
 
 

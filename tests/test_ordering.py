@@ -28,8 +28,13 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("size", [0, 1, 5, 3000])
 def test_running_totals_equal_a_sequential_sum(spark, size):
     chance = random.Random(size)
-    keys = {(chance.choice([None, "hot", "hot", "é", str(n % 40)]), chance.choice([None, 1.5, -2.0]), str(n)) for n in range(size)}
-    rows = frame(spark, "g string, x double, y string, n int", [(*key, chance.randint(-5, 5)) for key in sorted(keys, key=str)])
+    keys = {
+        (chance.choice([None, "hot", "hot", "é", str(n % 40)]), chance.choice([None, 1.5, -2.0]), str(n))
+        for n in range(size)
+    }
+    rows = frame(
+        spark, "g string, x double, y string, n int", [(*key, chance.randint(-5, 5)) for key in sorted(keys, key=str)]
+    )
     totals, expected = Counter(), []
     for row in tuples(rows):
         totals[row[0]] += row[-1]

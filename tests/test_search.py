@@ -21,7 +21,16 @@ from tests.support import at, executed_plan, frame, policies_of, tuples
 SCHEMA = """root_id string, snapshot_ids array<string>, code string, depth double, tags array<string>, notes string,
     created timestamp, files array<struct<kind: string, size: bigint>>"""
 DOCUMENTS = [
-    ("a", ["S"], "9", 1.0, ["B", "Y"], "Cell-line, cell line", at(2023, 1, 1), [{"kind": "bam", "size": 1}, {"kind": "vcf", "size": 9}]),
+    (
+        "a",
+        ["S"],
+        "9",
+        1.0,
+        ["B", "Y"],
+        "Cell-line, cell line",
+        at(2023, 1, 1),
+        [{"kind": "bam", "size": 1}, {"kind": "vcf", "size": 9}],
+    ),
     ("b", ["S"], "12346", 10.0, ["M", None], "line cell", at(2022, 12, 31, 23), [None, {"kind": "bam", "size": 9}]),
     ("c", ["S"], "1%_\\\n", None, [None], "", None, []),
     ("d", ["S"], None, None, None, None, None, None),
@@ -81,7 +90,10 @@ def test_a_clause_and_its_negation_split_the_documents(index, query, expected):
     assert set(scores(index, q.negate(query))) == set("abcd") - set(expected)
 
 
-@pytest.mark.parametrize("query", [q.value_range("depth", gte="deep"), q.value_range("created", lt=5), q.term("code", True), q.term("depth", "nan")])
+@pytest.mark.parametrize(
+    "query",
+    [q.value_range("depth", gte="deep"), q.value_range("created", lt=5), q.term("code", True), q.term("depth", "nan")],
+)
 def test_a_value_that_does_not_fit_its_field_is_an_error(index, query):
     with pytest.raises(ValueError, match="does not fit"):
         query(index)
@@ -95,7 +107,9 @@ def test_scores(index):
     assert scores(index, cell) == pytest.approx({"a": bm25(2, 4), "b": bm25(1, 2)})
     assert scores(index, q.match_phrase("notes", "cell line")) == pytest.approx({"a": 2 * bm25(2, 4)})
     assert scores(index, q.term("code", "9", boost=2)) == pytest.approx({"a": 2 * math.log(1 + 2.5 / 1.5)})
-    assert scores(index, q.boosting(cell, q.term("tags", "M"), 0.5)) == pytest.approx({"a": bm25(2, 4), "b": bm25(1, 2) / 2})
+    assert scores(index, q.boosting(cell, q.term("tags", "M"), 0.5)) == pytest.approx(
+        {"a": bm25(2, 4), "b": bm25(1, 2) / 2}
+    )
     assert scores(index, q.dis_max([q.exists("tags", 4), q.exists("code", 2)], 0.5)) == {"a": 5, "b": 5, "c": 2}
 
     deep = q.exists("tags")
@@ -106,7 +120,9 @@ def test_scores(index):
 
 def test_hidden_documents_change_no_hit_count_or_score(spark, index):
     hidden = frame(spark, SCHEMA, [{"root_id": "h", "snapshot_ids": ["T"], "code": "9", "notes": "cell aine aline"}])
-    query = q.bool_query(should=[q.match("notes", "cell"), q.term("code", "9"), q.fuzzy("notes", "mine", 1, max_expansions=1)])
+    query = q.bool_query(
+        should=[q.match("notes", "cell"), q.term("code", "9"), q.fuzzy("notes", "mine", 1, max_expansions=1)]
+    )
     request = Request(query, {"codes": partial(terms_facet, name="code")})
 
     def answer(documents):
@@ -119,14 +135,18 @@ def test_hidden_documents_change_no_hit_count_or_score(spark, index):
 def test_the_maximum_overrides_the_size_and_no_query_matches_all(spark, index):
     policies = policies_of(spark, ann=["S"])
     request = Request(size=1, fields=["code"])
-    assert tuples(search(index, policies, "ann", request, max_hits=2).hits) == [(1, "a", 1.0, "9"), (2, "b", 1.0, "12346")]
+    assert tuples(search(index, policies, "ann", request, max_hits=2).hits) == [
+        (1, "a", 1.0, "9"), (2, "b", 1.0, "12346")
+    ]
     counted = search(index, policies, "ann", request, max_hits=0)
     assert (counted.hits.count(), tuples(counted.total)) == (0, [(4,)])
     assert tuples(search(index, policies, "stranger").total) == [(0,)]
 
 
 def test_several_indexes_are_searched_as_one(spark, index):
-    other = frame(spark, "root_id string, snapshot_ids array<string>, sex string", [("a", ["S"], "f"), ("b", ["T"], "f")])
+    other = frame(
+        spark, "root_id string, snapshot_ids array<string>, sex string", [("a", ["S"], "f"), ("b", ["T"], "f")]
+    )
     request = Request(q.bool_query(should=[q.terms("sex", ["f"]), q.terms("code", ["9"])]))
     hits = search({"samples": index, "donors": other}, policies_of(spark, ann=["S"]), "ann", request).hits
     assert tuples(hits, "row_no", "_index", "root_id") == [(1, "donors", "a"), (2, "samples", "a")]
@@ -135,7 +155,9 @@ def test_several_indexes_are_searched_as_one(spark, index):
 def test_paging_by_last_key_visits_every_hit_once(spark):
     chance = random.Random(1)
     rows = [(f"{n:02d}", chance.choice([None, "x", "y"]), chance.choice([None, 0.1 + 0.2, 2.0])) for n in range(30)]
-    hits, sort = frame(spark, "root_id string, code string, _score double", rows), [SortKey("code"), SortKey("_score", descending=True)]
+    hits, sort = frame(spark, "root_id string, code string, _score double", rows), [
+        SortKey("code"), SortKey("_score", descending=True)
+    ]
     visited, after = [], None
     while page := tuples(page_hits(hits, sort, 4, after=after), "row_no", "code", "_score", "root_id"):
         visited, after = visited + [row[-1] for row in page], page[-1][1:]
@@ -162,6 +184,8 @@ def test_queries_and_documents_are_split_alike(spark):
 @pytest.mark.parametrize("target", ["", "ca", "ab𝔠a"])
 def test_edit_distance_of_all_short_words(spark, target):
     words = ["".join(letters) for length in range(6) for letters in itertools.product("abc𝔠", repeat=length)]
-    measured = frame(spark, "word string", [(word,) for word in words]).withColumn("d", edit_distance(F.col("word"), target, 2))
+    measured = frame(spark, "word string", [(word,) for word in words]).withColumn(
+        "d", edit_distance(F.col("word"), target, 2)
+    )
     exact = {word: alignment_distance(word, target) for word in words}
     assert dict(tuples(measured)) == {word: distance if distance <= 2 else None for word, distance in exact.items()}

@@ -24,7 +24,13 @@ def test_an_asset_must_be_a_tree(extra, message):
 
 
 def test_snapshots_follow_lists_both_ways_and_can_be_read_singly(spark, workspace):
-    tissues = [("t1", [1, 2, 1], ["a", None]), ("t1", [1, 2, 1], ["a", None]), (None, [None, 2], ["b"]), ("t3", [], ["c"]), ("t4", None, None)]
+    tissues = [
+        ("t1", [1, 2, 1], ["a", None]),
+        ("t1", [1, 2, 1], ["a", None]),
+        (None, [None, 2], ["b"]),
+        ("t3", [], ["c"]),
+        ("t4", None, None),
+    ]
     tables = {
         "donor": frame(spark, "id int, sex string", [(1, "f"), (2, "m"), (2, "m"), (None, "f")]),
         "tissue": frame(spark, "id string, donors array<int>, assays array<string>", tissues),
@@ -46,16 +52,24 @@ def test_snapshots_follow_lists_both_ways_and_can_be_read_singly(spark, workspac
 def test_root_ids_are_numbered_in_the_order_of_their_own_type(spark):
     table = frame(spark, "id int", [(10,), (9,), (9,), (None,), (100,)])
     roots = frame(spark, ROOTS, [("S", "10"), ("S", "9"), ("S", "9"), ("T", "100"), ("T", None)])
-    assert tuples(snapshots.numbered_root_ids(table, "id", roots)) == [("S", 1, "9"), ("S", 2, "9"), ("S", 3, "10"), ("T", 1, "100")]
+    assert tuples(snapshots.numbered_root_ids(table, "id", roots)) == [
+        ("S", 1, "9"), ("S", 2, "9"), ("S", 3, "10"), ("T", 1, "100")
+    ]
 
 
 def test_catalog_lookups(spark):
-    rows = [("1", "Panel_A", None, at(2023, 1, 1)), ("2", "b", "a PANEL", at(2023, 1, 1)), ("3", "100%", None, at(2024, 1, 1))]
+    rows = [
+        ("1", "Panel_A", None, at(2023, 1, 1)),
+        ("2", "b", "a PANEL", at(2023, 1, 1)),
+        ("3", "100%", None, at(2024, 1, 1)),
+    ]
     catalog = frame(spark, "snapshot_id string, snapshot_name string, description string, created_at timestamp", rows)
 
     def found(**request):
         return column(snapshots.matching_snapshots(catalog, **request), "snapshot_id")
 
-    assert (found(text="pAnel"), found(text="%"), found(name="panel_a"), found(name="b")) == (["1", "2"], ["3"], [], ["2"])
+    assert (found(text="pAnel"), found(text="%"), found(name="panel_a"), found(name="b")) == (
+        ["1", "2"], ["3"], [], ["2"]
+    )
     assert found(snapshot_id="3") == ["3"]
     assert tuples(snapshots.catalog_page(catalog, offset=1, limit=1), "row_no", "snapshot_id", "total") == [(2, "1", 3)]
