@@ -17,6 +17,17 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: expression(bound)), 0)
 
 
+def last_values(keys: Column, values: Column, wanted: Column) -> Column:
+    """For each of ``wanted``, the element of ``values`` at its last position in ``keys``, or null."""
+
+    def pick(both: Column) -> Column:
+        return F.transform(
+            wanted, lambda key: F.get(both["values"], (F.array_position(both["keys"], key) - 1).cast("int"))
+        )
+
+    return using(F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values")), pick)
+
+
 def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from cohortspark.functions.arrays import using
+from cohortspark.functions.arrays import last_values, using
 from cohortspark.functions.times import parse_zoned_time
 from cohortspark.model import BOOLEAN, FLOAT, INTEGER, STRING, TIMESTAMP
 
@@ -95,14 +95,13 @@ def field(fields: Column | str, name: str) -> Column:
 def field_types(fields: Column) -> Column:
     """A ``field_name`` and ``json_type`` for each distinct name. Of two fields with one name the last counts."""
 
-    def described(backwards: Column) -> Column:
-        def describe(key: Column) -> Column:
-            entry = F.element_at(backwards, F.array_position(backwards["key"], key).cast("int"))
-            return F.struct(typed_value(key, STRING).alias("field_name"), json_type(entry["value"]).alias("json_type"))
+    def describe(parsed: Column) -> Column:
+        keys = F.array_distinct(F.map_keys(parsed))
+        values = last_values(F.map_keys(parsed), F.map_values(parsed), keys)
+        names = F.transform(keys, lambda key: typed_value(key, STRING))
+        return F.arrays_zip(names.alias("field_name"), F.transform(values, json_type).alias("json_type"))
 
-        return F.transform(F.array_distinct(backwards["key"]), describe)
-
-    return using(F.reverse(F.map_entries(fields)), described)
+    return using(fields, describe)
 
 
 def json_type(value: Column) -> Column:

@@ -36,3 +36,13 @@ def folder_of(relative_path: Column | str) -> Column:
 def derive_key(name: Column, pattern: str, replacement: str) -> Column:
     """Rewrite a name that wholly matches ``pattern`` into a join key. Any other name is its own key."""
     return F.regexp_replace(name, rf"(?s)\A(?:{pattern})\z", replacement)
+
+
+def as_file_path(object_name: Column | str) -> Column:
+    """A bucket's object name as a path that a file system can hold: empty, ``.`` and ``..`` segments get a ``~``."""
+    return F.regexp_replace(object_name, r"(?<![^/])(?=~|\.{0,2}(?![^/]))", "~")
+
+
+def as_object_name(file_path: Column | str) -> Column:
+    """The reverse of :func:`as_file_path`."""
+    return F.regexp_replace(file_path, "(?<![^/])~", "")

@@ -1,23 +1,21 @@
 """What every member sees, worked out for all members at once."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.access import GRANTS_READING, memberships, reader_grants
 from cohortspark.operators.facets import top_buckets
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.sketches import distinct_sketch
-from cohortspark.operators.skew import join_per_key, with_group_totals
+from cohortspark.operators.skew import fan_out_join, join_per_key, with_group_totals
 from cohortspark.sources.scratch import materialize
 
-# A snapshot is wide when pairing its readers with its documents would add more rows than this.
+# A snapshot is wide when pairing its readers with its documents would give more rows than this.
 WIDE_PAIRS = 1_000_000
 # The widest snapshots get one bit each. The rest, however many, take the ordinary join.
-MAX_WIDE_SNAPSHOTS = 16
+MAX_WIDE_SNAPSHOTS = 62
 # At 16 KB per sketch, 2 MB for each field.
 MAX_BROADCAST_SKETCHES = 128
 
@@ -28,9 +26,8 @@ def count_visible(
     """The exact ``doc_count`` of distinct documents per viewer and value of the fields ``by``.
 
     ``grants`` has a ``snapshot_id`` and the columns that identify a viewer. Joining it to the documents
-    would pair every reader of a public release with every document in it. So viewers and documents are
-    reduced to the set of such wide snapshots that they have, and only those classes are paired. The
-    join then adds the documents that a viewer reaches through no wide snapshot.
+    would pair every reader of a public release with every document in it. So what viewers see through
+    such wide snapshots is counted by classes, and the join only adds what they see through no wide one.
     """
     viewer = grants.drop("snapshot_id").columns
     grants = grants.distinct()
@@ -38,39 +35,37 @@ def count_visible(
     if not wide:
         return _count_distinct(memberships(documents, *by).join(grants, "snapshot_id"), [*viewer, *by])
 
-    documents = documents.withColumn("_held", _bits(wide, F.col("snapshot_ids")))
-    grants = with_group_totals(grants, viewer, "snapshot_id", _read=(F.sum, _bits(wide, F.array("snapshot_id"))))
-    grants = materialize(grants)
-    shared = F.col("_held").bitwiseAND(F.col("_read"))
+    bit_of = F.map_from_arrays(F.lit(wide), F.lit([1 << n for n in range(len(wide))]).cast("array<bigint>"))
+    bit = F.zeroifnull(bit_of[F.col("snapshot_id")])
+    grants = materialize(with_group_totals(grants.withColumn("_bit", bit), viewer, "snapshot_id", _read=(F.sum, bit)))
+    all_bits = F.aggregate("snapshot_ids", F.expr("0L"), lambda bits, one: bits.bitwiseOR(F.zeroifnull(bit_of[one])))
+    held = memberships(documents.withColumn("_held", all_bits), "_held", *by).withColumn("_bit", bit)
 
-    narrow = memberships(documents, "_held", *by).join(grants.where(~F.col("snapshot_id").isin(wide)), "snapshot_id")
-    through_narrow = _count_distinct(narrow.where(shared == 0), [*viewer, *by])
-
-    viewers = grants.where("_read <> 0").select(*viewer, "_read").distinct()
-    document_classes = _each_bit(documents.groupBy("_held", *by).count(), "_held", len(wide))
-    viewer_classes = _each_bit(viewers.select("_read").distinct(), "_read", len(wide))
-    # Two classes meet once for each bit that they share, and count at the lowest.
-    met = document_classes.join(viewer_classes, "_bit").where(shared.bitwiseAND(-shared) == F.col("_bit"))
-    through_wide = join_per_key(viewers, met.groupBy("_read", *by).agg(F.sum("count").alias("doc_count")), "_read")
-
-    both = union_all([through_narrow, through_wide.drop("_read")])
+    narrow = held.where("_bit = 0").join(grants.where("_bit = 0"), "snapshot_id").where("_held & _read = 0")
+    through_wide = _count_by_classes(held.where("_bit > 0"), grants.where("_bit > 0"), by)
+    both = union_all([_count_distinct(narrow, [*viewer, *by]), through_wide])
     return both.groupBy(*viewer, *by).agg(F.sum("doc_count").alias("doc_count"))
 
 
 def _wide_snapshots(documents: DataFrame, grants: DataFrame, wide_pairs: int) -> list[str]:
+    """The ids of the wide snapshots, widest first."""
     sides = union_all([memberships(documents), grants.selectExpr("snapshot_id", "true AS _is_reader")])
-    pairs = F.count("root_id").cast("double") * (F.count("_is_reader") - 1)
+    pairs = F.count("root_id").cast("double") * F.count("_is_reader")
     wide = sides.groupBy("snapshot_id").agg(pairs.alias("_pairs")).where(F.col("_pairs") > wide_pairs)
     return [row["snapshot_id"] for row in wide.orderBy(F.desc("_pairs"), "snapshot_id").take(MAX_WIDE_SNAPSHOTS)]
 
 
-def _bits(wide: Sequence[str], snapshot_ids: Column) -> Column:
-    return reduce(add, (F.when(F.array_contains(snapshot_ids, one), 1 << n).otherwise(0) for n, one in enumerate(wide)))
+def _count_by_classes(held: DataFrame, grants: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each grant of a wide snapshot, its documents that no wider snapshot shows the same viewer.
 
-
-def _each_bit(classes: DataFrame, bits: str, width: int) -> DataFrame:
-    exploded = classes.withColumn("_bit", F.explode(F.lit([1 << n for n in range(width)])))
-    return exploded.where(F.col(bits).bitwiseAND(F.col("_bit")) != 0)
+    That depends only on which wider ones the document is in and the viewer reads. So the widest snapshot
+    has one class of documents and one of viewers, the next at most two of each, and so on.
+    """
+    documents = held.groupBy("snapshot_id", F.expr("_held & (_bit - 1) AS _held"), *by).count()
+    grants = grants.withColumn("_read", F.expr("_read & (_bit - 1)"))
+    met = fan_out_join(documents, grants.select("snapshot_id", "_read").distinct(), "snapshot_id", "_held")
+    per_class = met.where("_held & _read = 0").groupBy("snapshot_id", "_read", *by)
+    return join_per_key(grants, per_class.agg(F.sum("count").alias("doc_count")), ["snapshot_id", "_read"])
 
 
 def _count_distinct(reached: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,9 +73,9 @@ def value_counts(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     per_field = union_all([per_value, _field_names(documents, names)]).groupBy("field_name")
     return per_field.agg(
-        F.zeroifnull(F.sum(F.when(F.isnotnull("_value"), F.col("count")))).alias("value_count"),
+        _sum_or_zero(F.when(F.isnotnull("_value"), F.col("count"))).alias("value_count"),
         F.count("_value").alias("distinct_count"),
-        F.zeroifnull(F.sum(F.when(F.isnull("_value"), F.col("count")))).alias("missing_count"),
+        _sum_or_zero(F.when(F.isnull("_value"), F.col("count"))).alias("missing_count"),
     )
 
 
@@ -98,33 +98,46 @@ def stats(documents: DataFrame, names: Sequence[str]) -> DataFrame:
         F.count("_value").alias("value_count"),
         F.min("_value").alias("min_value"),
         F.max("_value").alias("max_value"),
-        F.zeroifnull(F.sum("_value")).alias("sum_value"),
+        _sum_or_zero("_value").alias("sum_value"),
         F.avg("_value").alias("mean_value"),
         F.var_pop("_value").alias("pop_variance"),
         F.stddev_pop("_value").alias("pop_stddev"),
     )
 
 
-def filter_buckets(documents: DataFrame, buckets: Mapping[str, Clause], **maxima: str) -> DataFrame:
-    """Every named bucket, even if empty, with its ``doc_count`` and the greatest value of each field in ``maxima``.
+def metric(documents: DataFrame, kind: str, name: str, where: Column | None = None) -> Column:
+    """Aggregate: the ``min``, ``max``, ``count``, ``sum`` or ``avg`` of a field's values in documents ``where``."""
+    if kind == "avg":
+        return F.try_divide(metric(documents, "sum", name, where), metric(documents, "count", name, where))
+    field = field_or_empty(documents, name, analyzed=False)
+    if kind == "min":
+        merge, of_document = F.min, F.array_min(field.column) if field.is_list else field.column
+    elif kind == "max":
+        merge, of_document = F.max, F.array_max(field.column) if field.is_list else field.column
+    elif kind == "count":
+        merge, of_document = _sum_or_zero, F.array_size(field.values())
+    elif kind == "sum":
+        merge, of_document = _sum_or_zero, F.aggregate(field.values(), F.lit(0.0), lambda total, one: total + one)
+    else:
+        raise ValueError(f"kind must be min, max, count, sum or avg, not {kind!r}")
+    return merge(of_document if where is None else F.when(where, of_document))
+
+
+def filter_buckets(documents: DataFrame, buckets: Mapping[str, Clause], **metrics: tuple[str, str]) -> DataFrame:
+    """Every named bucket, even if empty, with its ``doc_count`` and a :func:`metric` for each kind and field given.
 
     Buckets may overlap. All are counted in one scan.
     """
-    greatest = {}
-    for alias, name in maxima.items():
-        field = field_or_empty(documents, name, analyzed=False)
-        greatest[f"_{alias}"] = F.array_max(field.column) if field.is_list else field.column
     flags = {f"_in_{n}": clause(documents).matches for n, clause in enumerate(buckets.values())}
-    marked = documents.withColumns({**greatest, **flags})
     rows = [
         F.struct(
-            F.lit(name).alias("bucket_name"),
+            F.lit(bucket).alias("bucket_name"),
             F.count_if(flag).alias("doc_count"),
-            *(F.expr(f"max(if({flag}, `_{alias}`, NULL))").alias(alias) for alias in maxima),
+            *(metric(documents, kind, name, F.col(flag)).alias(alias) for alias, (kind, name) in metrics.items()),
         )
-        for name, flag in zip(buckets, flags)
+        for bucket, flag in zip(buckets, flags)
     ]
-    return marked.agg(F.array(*rows).alias("_buckets")).select(F.inline("_buckets"))
+    return documents.withColumns(flags).agg(F.array(*rows).alias("_buckets")).select(F.inline("_buckets"))
 
 
 def range_buckets(name: str, ranges: Mapping[str, tuple[Any, Any]], missing: str | None = None) -> dict[str, Clause]:
@@ -259,6 +272,10 @@ def composite_pages(documents: DataFrame, names: Sequence[str], size: int = 10)
     )
 
 
+def _sum_or_zero(value: Column | str) -> Column:
+    return F.zeroifnull(F.sum(value))
+
+
 def _count(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, Column] | None = None) -> DataFrame:
     measured = (metric.alias(name) for name, metric in (metrics or {}).items())
     return rows.groupBy(*keys).agg(F.count("*").alias("doc_count"), *measured)

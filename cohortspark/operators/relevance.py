@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Collection, Hashable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,21 @@ from cohortspark.operators.fields import Field, find_field
 Term = tuple[str, Hashable]
 
 
+class Bm25(NamedTuple):
+    """``k1`` is how slowly repeats of a term stop adding to its score, and ``b`` how much a long text is discounted."""
+
+    k1: float = 1.2
+    b: float = 0.75
+
+
 class Relevance:
     """Scores for the terms of one query, from statistics that a single pass over ``documents`` gathers.
 
     Pass only the documents that the member may see, so that a score reveals nothing about the others.
     """
 
-    def __init__(self, documents: DataFrame, terms: Collection[Term], k1: float = 1.2, b: float = 0.75):
-        self._k1, self._b = k1, b
+    def __init__(self, documents: DataFrame, terms: Collection[Term], bm25: Bm25 = Bm25()):
+        self._k1, self._b = bm25
         fields = {name: find_field(documents, name) for name, _ in terms}
         measures = {("holding", name, value): F.count_if(fields[name].equals(value)) for name, value in terms}
         for name, field in fields.items():

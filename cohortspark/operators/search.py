@@ -14,7 +14,7 @@ from cohortspark.operators.fields import field_or_empty, field_values
 from cohortspark.operators.frames import union_labelled
 from cohortspark.operators.mapping import without_helpers
 from cohortspark.operators.ordering import top_rows
-from cohortspark.operators.relevance import Relevance
+from cohortspark.operators.relevance import Bm25, Relevance
 
 # Scores that agree to so many decimals tie, so that the order of hits does not hang on rounding errors.
 SCORE_DECIMALS = 9
@@ -49,6 +49,7 @@ class Request:
     fields: Sequence[str] | None = None
     post_filter: Clause | None = None
     min_score: float | None = None
+    bm25: Bm25 = Bm25()
 
 
 class Response:
@@ -61,7 +62,7 @@ class Response:
 
     @cached_property
     def _scored(self) -> DataFrame:
-        score = self._condition.score(Relevance(self._visible, self._condition.terms))
+        score = self._condition.score(Relevance(self._visible, self._condition.terms, self._request.bm25))
         scored = self._visible.where(self._condition.matches).withColumn("_score", score)
         return scored if self._request.min_score is None else scored.where(F.col("_score") >= self._request.min_score)
 

@@ -45,8 +45,13 @@ def facet_filter_buckets(spark: SparkSession, data_dir: str, member: str = ANALY
         "nobody": q.term("population", "XXX"),
         "all": q.match_all(),
     }
-    maxima = {"max_root_id": "root_id", "max_ebv_coverage": "ebv_coverage", "max_file_bytes": "data_files.size_bytes"}
-    return facets.filter_buckets(Repository(spark, data_dir).visible_samples(member), buckets, **maxima)
+    return facets.filter_buckets(
+        Repository(spark, data_dir).visible_samples(member),
+        buckets,
+        max_root_id=("max", "root_id"),
+        max_ebv_coverage=("max", "ebv_coverage"),
+        max_file_bytes=("max", "data_files.size_bytes"),
+    )
 
 
 def facet_stats(

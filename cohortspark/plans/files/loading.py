@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.paths import folder_of
+from cohortspark.functions.paths import as_file_path, as_object_name, folder_of
 from cohortspark.operators import file_loads
 from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM
 from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, Repository
@@ -25,10 +25,12 @@ def list_source_files(
 ) -> DataFrame:
     """Mirror the bucket's text files as a folder tree, then list its table files with measured size and SHA-256."""
     mirror = Workspace(spark, output_dir).new_folder("intake")
-    objects = Repository(spark, data_dir)["source_objects"].dropna(subset=["body"])
+    # An object whose name ends in a slash only stands for a folder.
+    objects = Repository(spark, data_dir)["source_objects"].where("body IS NOT NULL AND NOT endswith(source_path, '/')")
     in_bucket = file_loads.listed_under(objects, INTAKE_BUCKET, target_prefix="")
-    write_files(in_bucket.withColumnRenamed("target_path", "relative_path"), mirror)
+    write_files(in_bucket.withColumn("relative_path", as_file_path("target_path")), mirror)
     listed = with_digests(list_files(spark, mirror, folder, names), mirror)
+    listed = listed.withColumn("relative_path", as_object_name("relative_path"))
     return listed.select("relative_path", folder_of("relative_path").alias("folder"), "content_bytes", "sha256")
 
 

@@ -104,7 +104,10 @@ class Repository:
         self._data_dir = str(data_dir).rstrip("/")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[table]).parquet(f"{self._data_dir}/{table}.parquet")
+        return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+
+    def path(self, table: str) -> str:
+        return f"{self._data_dir}/{table}.parquet"
 
     def snapshots_of(self, *assets: Asset) -> DataFrame:
         return self["snapshots"].where(F.col("asset_name").isin([asset.name for asset in assets]))

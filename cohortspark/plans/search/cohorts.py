@@ -13,6 +13,7 @@ from cohortspark.operators.frames import sole_rows, union_all, union_labelled
 from cohortspark.operators.index import Index
 from cohortspark.operators.indexing import index_snapshots
 from cohortspark.operators.search import Request, search
+from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import create_snapshots
 from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER
 from cohortspark.plans.repository import (
@@ -70,8 +71,8 @@ def search_across_indexes(spark: SparkSession, data_dir: str, member: str = ANAL
     donors = sole_rows(
         repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound"), "root_id"
     )
-    listed = repository["snapshot_roots"].groupBy(F.col("root_value").alias("root_id"))
-    donors = donors.join(listed.agg(F.collect_set("snapshot_id").alias("snapshot_ids")), "root_id")
+    listed = join_per_key(repository["snapshot_roots"].withColumnRenamed("root_value", "root_id"), donors, "root_id")
+    donors = listed.groupBy(*donors.columns).agg(F.collect_set("snapshot_id").alias("snapshot_ids"))
     request = Request(q.bool_query(should=[q.term("gender", "female"), q.term("sex", "female")]))
     indexes = {"samples": repository["sample_docs"], "donors": donors}
     matches = search(indexes, repository["policies"], member, request).matches

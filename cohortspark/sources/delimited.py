@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import using
+from cohortspark.functions.arrays import last_values, using
 from cohortspark.functions.cells import clean_cell, header_name, typed_cell
 from cohortspark.model import Table
 from cohortspark.sources.raw_files import RawFiles, spread_records
@@ -99,13 +99,9 @@ class HeadedText:
             name = header_name(cell, self.header_noise)
             return F.lower(name) if self.ignore_case else name
 
-        def position(backwards: Column, name: Column) -> Column:
-            from_end = F.array_position(backwards, name)
-            return F.when(from_end > 0, F.array_size(backwards) - from_end).cast("int")
-
+        headers = F.transform(self.split(header), spelled)
         wanted = F.lit([name.lower() if self.ignore_case else name for name in names])
-        headers = F.reverse(F.transform(self.split(header), spelled))
-        return using(headers, lambda backwards: F.transform(wanted, lambda name: position(backwards, name)))
+        return last_values(headers, F.transform(headers, lambda _, index: index), wanted)
 
 
 def _pattern_for(character: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions import json_values
-from cohortspark.functions.arrays import using
+from cohortspark.functions.arrays import last_values, using
 from cohortspark.model import Table
 from cohortspark.sources.raw_files import RawFiles, spread_records
 from cohortspark.sources.records import NOT_AN_OBJECT, UNREADABLE_FILE, type_records
@@ -41,22 +41,16 @@ class JsonObjects:
         return typed.withColumn("_text", json_values.readable_text(F.col("_text")))
 
     def _typed(self, objects: DataFrame, table: Table) -> DataFrame:
-        wanted = {column: json_values.field_key(self.field_names.get(column, column)) for column in table.columns}
-        keys = F.map_keys("_fields")
-        if self.ignore_case:
-            wanted = {column: key.lower() for column, key in wanted.items()}
-            keys = F.transform(keys, lambda key: F.lower(key))
+        names = [json_values.field_key(self.field_names.get(column, column)) for column in table.columns]
+        declared = F.lit([name.lower() if self.ignore_case else name for name in names])
+        keys = F.transform(F.map_keys("_fields"), lambda key: F.lower(key) if self.ignore_case else key)
         error = F.when(F.isnull("_fields"), NOT_AN_OBJECT)
         if "_error" in objects.columns:
             error = F.coalesce("_error", error)
 
-        # Searched from the end, so that the last of two fields with one name counts.
-        backwards = {"_keys": F.reverse(keys), "_values": F.reverse(F.map_values("_fields"))}
-        values = {
-            column: F.get("_values", (F.array_position("_keys", key) - 1).cast("int")) for column, key in wanted.items()
-        }
-        raw = objects.withColumns({"_error": error, **backwards}).withColumns(values)
-        unknown = F.array_except("_keys", F.lit(list(wanted.values())))
+        picked = objects.withColumns({"_error": error, "_values": last_values(keys, F.map_values("_fields"), declared)})
+        raw = picked.withColumns({column: F.get("_values", n) for n, column in enumerate(table.columns)})
+        unknown = F.array_except(keys, declared)
         return type_records(
             raw,
             objects.drop("_fields").columns,

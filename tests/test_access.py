@@ -41,8 +41,9 @@ def test_a_few_grants_filter_without_a_shuffle(spark):
     assert "Exchange" not in executed_plan(access.visible_to(documents, policies_of(spark, ann=["1", "2"]), "ann"))
 
 
-@pytest.mark.parametrize("wide_pairs", [0, 2_000, 10**9])
-def test_counts_are_exact_however_many_snapshots_are_wide(spark, wide_pairs):
+@pytest.mark.parametrize("wide_pairs, most_wide", [(0, 62), (0, 5), (2_000, 62), (10**9, 62)])
+def test_counts_are_exact_however_many_snapshots_are_wide(spark, monkeypatch, wide_pairs, most_wide):
+    monkeypatch.setattr(audience, "MAX_WIDE_SNAPSHOTS", most_wide)
     chance = random.Random(7)
 
     def snapshots():

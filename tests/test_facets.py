@@ -42,7 +42,7 @@ def test_no_documents(documents):
     none = documents.where("root_id = 'nobody'")
     assert tuples(facets.value_counts(none, ["tags"])) == [("tags", 0, 0, 0)]
     assert tuples(facets.stats(none, ["depths"])) == [("depths", 0, None, None, 0.0, None, None, None)]
-    assert tuples(facets.filter_buckets(none, {"all": q.match_all()}, last="root_id")) == [("all", 0, None)]
+    assert tuples(facets.filter_buckets(none, {"all": q.match_all()}, last=("max", "root_id"))) == [("all", 0, None)]
     for empty in (
         facets.histogram(none, "depths", 5),
         facets.percentiles(none, "depths", [50]),
@@ -54,13 +54,19 @@ def test_no_documents(documents):
 def test_buckets_may_overlap_and_ids_compare_as_text(documents):
     buckets = facets.range_buckets("depths", {"low": (None, 0), "rest": (0, None)}, missing="none")
     counted = facets.filter_buckets(
-        documents, {**buckets, "s": q.prefix("root_id", "s")}, last="root_id", deepest="depths"
+        documents, {**buckets, "s": q.prefix("root_id", "s")}, last=("max", "root_id"), deepest=("max", "depths")
     )
     assert tuples(counted) == [
         ("low", 1, "s10", 0.0), ("none", 2, "t", None), ("rest", 2, "s14", 10.0), ("s", 3, "s9", 10.0)
     ]
 
 
+def test_metrics_take_every_element_of_a_list(documents):
+    kinds = {kind: (kind, "depths") for kind in ("min", "max", "count", "sum", "avg")}
+    measured = facets.filter_buckets(documents, {"all": q.match_all(), "y": q.term("kind", "y")}, **kinds)
+    assert tuples(measured) == [("all", 4, -4.0, 10.0, 5, 5.5, 1.1), ("y", 1, None, None, 0, 0.0, None)]
+
+
 def test_histograms_keep_empty_buckets(documents):
     assert tuples(facets.histogram(documents, "depths", 5)) == [(-5, 1), (0, 2), (5, 0), (10, 1)]
     assert tuples(facets.histogram(documents, "depths", 7.5)) == [(-7.5, 1), (0.0, 2), (7.5, 1)]

@@ -9,8 +9,8 @@ import pytest
 from cohortspark.operators import file_catalog, file_loads
 from cohortspark.operators.file_catalog import Lookup
 from cohortspark.plans.files.linking import with_lab_file_refs
-from cohortspark.plans.files.loading import bam_load_manifest
-from cohortspark.plans.repository import BAM_SOURCE, SCHEMAS
+from cohortspark.plans.files.loading import bam_load_manifest, list_source_files
+from cohortspark.plans.repository import BAM_SOURCE, INTAKE_BUCKET, SCHEMAS
 from cohortspark.sources.listing import list_files, with_digests, write_files
 from cohortspark.sources.tables import StoredTable
 from tests import brute_force
@@ -49,6 +49,13 @@ def test_listing_finds_empty_hidden_and_deep_files(spark, tmp_path):
         write_files(frame(spark, "relative_path string, body string", [("../outside", "")]), str(tmp_path / "other"))
 
 
+def test_object_names_that_are_no_valid_paths_are_listed_too(spark, tmp_path):
+    names = ["tables//a.json", "tables/../../b.json", "tables/./~c.tsv", "tables/~/...json"]
+    objects = [{"source_path": INTAKE_BUCKET + name, "body": ""} for name in [*names, "tables/", "/tables/d.json"]]
+    listed = list_source_files(spark, write_tables(tmp_path, source_objects=objects))
+    assert column(listed, "relative_path") == sorted(names)
+
+
 def test_manifest_slices_and_names_without_a_dot(spark, tmp_path, workspace):
     names = ["S3.bam", "S1.mapped.x.bam", "S2.bam.bai", "DONE"]
     data_dir = write_tables(tmp_path / "data", source_objects=[{"source_path": BAM_SOURCE + name} for name in names])

@@ -14,6 +14,7 @@ from cohortspark.operators import clauses as q
 from cohortspark.operators.facets import terms_facet
 from cohortspark.operators.index import Index
 from cohortspark.operators.mapping import apply_mapping, text
+from cohortspark.operators.relevance import Bm25
 from cohortspark.operators.search import Request, Response, SortKey, page_hits, search
 from tests.brute_force import alignment_distance
 from tests.support import at, executed_plan, frame, policies_of, tuples
@@ -112,6 +113,9 @@ def test_scores(index):
     )
     assert scores(index, q.dis_max([q.exists("tags", 4), q.exists("code", 2)], 0.5)) == {"a": 5, "b": 5, "c": 2}
 
+    unweighted = Response(index, Request(cell, bm25=Bm25(k1=0))).all_hits
+    assert dict(tuples(unweighted, "root_id", "_score")) == pytest.approx(dict.fromkeys("ab", math.log(1.2)))
+
     deep = q.exists("tags")
     for _ in range(6):
         deep = q.bool_query(should=[deep, q.match_none()], boost=2)
