@@ -18,14 +18,14 @@ def using(value: Column, expression: Callable[[Column], Column]) -> Column:
 
 
 def last_values(keys: Column, values: Column, wanted: Column) -> Column:
-    """For each of ``wanted``, the element of ``values`` at its last position in ``keys``, or null."""
+    """For each of the distinct ``wanted``, the element of ``values`` at its last position in ``keys``, or null."""
 
-    def pick(both: Column) -> Column:
-        return F.transform(
-            wanted, lambda key: F.get(both["values"], (F.array_position(both["keys"], key) - 1).cast("int"))
-        )
+    def pick(backwards: Column) -> Column:
+        positions = F.transform(wanted, lambda key: F.array_position(backwards["keys"], key).cast("int"))
+        return F.transform(positions, lambda position: F.get(backwards["values"], position - 1))
 
-    return using(F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values")), pick)
+    searched = using(F.struct(F.reverse(keys).alias("keys"), F.reverse(values).alias("values")), pick)
+    return F.when(keys == wanted, values).otherwise(searched)
 
 
 def or_empty(values: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Strict JSON on top of ``from_json``.
 
 Left to itself ``from_json`` ignores whatever follows the first value, and reads the number 1 and the
-string "1" alike. So a mark is first put at the start of every string in the text. Values are then
+string "1" alike. So a space is first put as a mark at the start of every string. Values are then
 read as text, whose first character tells their JSON type. An unmarked string, which no input can
 contain, is appended as a seal: it is only found in its place if the parser consumed everything.
 
@@ -16,7 +16,7 @@ from cohortspark.functions.arrays import last_values, using
 from cohortspark.functions.times import parse_zoned_time
 from cohortspark.model import BOOLEAN, FLOAT, INTEGER, STRING, TIMESTAMP
 
-_MARK = "'"
+_MARK = " "
 _SEAL = "end"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -62,7 +62,9 @@ def parse_sequence(text: Column) -> Column:
 
 
 def _marked(text: Column) -> Column:
-    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    """Without escapes every quote can simply be followed by a space, which after a closing one means nothing."""
+    by_string = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    return F.when(text.contains("\\"), by_string).otherwise(F.replace(text, F.lit('"'), F.lit(f'"{_MARK}')))
 
 
 def readable_text(value: Column) -> Column:
@@ -122,9 +124,10 @@ def typed_value(value: Column, datatype: DataType, quoted_numbers: bool = False)
     if datatype == BOOLEAN:
         return F.when(value == "true", True).when(value == "false", False)
     if datatype in (INTEGER, FLOAT):
+        may_fit = ~value.startswith(_MARK)
         if quoted_numbers:
-            value = F.when(value.rlike(_QUOTED_NUMBER[datatype]), F.substr(value, F.lit(2))).otherwise(value)
-        return value.try_cast(datatype.simpleString())
+            may_fit |= value.rlike(_QUOTED_NUMBER[datatype])
+        return F.when(may_fit, value.try_cast(datatype.simpleString()))
     if datatype == TIMESTAMP:
         return parse_zoned_time(typed_value(value, STRING))
     if isinstance(datatype, ArrayType):

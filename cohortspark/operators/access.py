@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.arrays import holds_any, sorted_set
 from cohortspark.operators.frames import latest_rows, union_all
 from cohortspark.operators.skew import salted_join
+from cohortspark.sources.scratch import materialize
 
 POLICY = ["resource_type", "resource_id", "policy_name"]
 GRANT = [*POLICY, "member_email"]
@@ -35,14 +36,14 @@ def visible_to(
     """The documents of one index that belong to a snapshot that ``member`` may read, each once.
 
     Normally the grants become a set filter on the scan, and nothing is shuffled. A member with more
-    than ``max_inline`` of them is served by joins instead.
+    than ``max_inline`` of them is served by a join to their documents' ids, which are worked out once.
     """
     grants = readable_by(policies, member)
     first = grants.take(max_inline + 1)
     if len(first) <= max_inline:
         return documents.where(holds_any("snapshot_ids", {row[0] for row in first}))
     readable = salted_join(memberships(documents), grants.distinct(), ["snapshot_id"], "root_id", "left_semi")
-    return documents.join(readable.select("root_id").distinct(), "root_id", "left_semi")
+    return documents.join(materialize(readable.select("root_id").distinct()), "root_id", "left_semi")
 
 
 def memberships(documents: DataFrame, *columns: str) -> DataFrame:

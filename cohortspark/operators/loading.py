@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,29 +58,28 @@ def load_table(
     records = materialize(file_format.parse(files, table))
     if strategy == "upsert":
         records = materialize(_with_key_errors(records, table))
-    report = load_report(records, files.paths(), max_bad_records)
 
+    rows = _within_budget(records, max_bad_records).select(*table.columns, "_source_path", tag.alias("_load_tag"))
+    stored, quarantine = workspace.table(table.name), workspace.quarantine(table.name)
+    write = partial(stored.upsert, key=table.primary_key) if strategy == "upsert" else stored.append
+    written, _ = run_concurrently(
+        workspace.spark,
+        lambda: write(rows, progress=progress),
+        lambda: quarantine.append(bad_records(records).withColumn("load_tag", tag), progress),
+    )
+    # The report comes last, so that it never announces rows that are not there.
+    report = load_report(records, files.paths(), max_bad_records).withColumn("load_tag", tag)
+    return Load(written, workspace.report(table.name).append(report, progress))
+
+
+def _within_budget(records: DataFrame, max_bad_records: int | None) -> DataFrame:
+    """The good records of the files that have no more bad ones than allowed."""
     good = records.where("_error IS NULL")
-    if max_bad_records is not None:
-        refused = (
-            records.where("_error IS NOT NULL")
-            .groupBy("_source_path")
-            .count()
-            .where(F.col("count") > max_bad_records)
-        )
-        good = salted_join(good, refused, ["_source_path"], "_position", "left_anti")
-    rows = good.select(*table.columns, "_source_path", tag.alias("_load_tag"))
-    bad = bad_records(records).withColumn("load_tag", tag)
-
-    def store() -> None:
-        if strategy == "upsert":
-            workspace.table(table.name).upsert(rows, table.primary_key, progress)
-        else:
-            workspace.table(table.name).append(rows, progress)
-        workspace.report(table.name).append(report.withColumn("load_tag", tag), progress)
-
-    run_concurrently(workspace.spark, store, lambda: workspace.quarantine(table.name).append(bad, progress))
-    return Load(rows, report)
+    if max_bad_records is None:
+        return good
+    bad_counts = records.where("_error IS NOT NULL").groupBy("_source_path").count()
+    refused = bad_counts.where(F.col("count") > max_bad_records)
+    return salted_join(good, refused, ["_source_path"], "_position", "left_anti")
 
 
 def bad_records(records: DataFrame) -> DataFrame:

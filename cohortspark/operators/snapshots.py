@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cohortspark.model import Asset
-from cohortspark.operators.frames import each_value
+from cohortspark.operators.frames import each_value, union_all
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
 from cohortspark.operators.skew import join_per_key, salted_join
 from cohortspark.session import run_concurrently, shuffle_width
 from cohortspark.sources.scratch import materialize
+from cohortspark.sources.tables import DELETED, StoredTable
 from cohortspark.sources.workspace import Workspace
 
 MAX_FOLDERS = 1024
@@ -95,22 +96,15 @@ def create_snapshots(
 ) -> Snapshots:
     """Cut snapshots, write them for :func:`read_snapshot`, and return them as written.
 
-    A folder per snapshot would mean millions of tiny files. Snapshots are hashed to a fixed number of
-    folders instead and sorted within each file, so reading one skips nearly all folders and row groups.
+    Snapshots that were written earlier stay, unless they are cut again.
     """
     cut = cut_snapshots(tables, asset, roots)
-    folders = min(shuffle_width(workspace.spark) // TASKS_PER_FOLDER + 1, MAX_FOLDERS)
-
-    def write(name: str) -> DataFrame:
-        placed = cut.tables[name].select(
-            "*", _folder(F.col("snapshot_id"), folders).alias("_folder", metadata={"of": folders})
-        )
-        clustered = placed.hint("rebalance", "_folder").sortWithinPartitions("_folder", "snapshot_id")
-        return workspace.table(f"snapshots/{asset.name}/{name}").replace(clustered, ["_folder"]).drop("_folder")
-
     *written, unmatched = run_concurrently(
         workspace.spark,
-        *(partial(write, name) for name in cut.tables),
+        *(
+            partial(_write_table, _stored_table(workspace, asset, name), rows, roots)
+            for name, rows in cut.tables.items()
+        ),
         lambda: workspace.report(f"{asset.name}_unmatched_roots").replace(cut.unmatched_roots),
     )
     return Snapshots(dict(zip(cut.tables, written)), unmatched)
@@ -118,10 +112,34 @@ def create_snapshots(
 
 def read_snapshot(workspace: Workspace, asset: Asset, table: str, snapshot_id: str) -> DataFrame:
     """One table of one snapshot that :func:`create_snapshots` wrote."""
-    stored = workspace.table(f"snapshots/{asset.name}/{table}")
-    folder = _folder(F.lit(snapshot_id), stored.schema()["_folder"].metadata["of"])
-    rows = stored.read().where((F.col("_folder") == folder) & (F.col("snapshot_id") == snapshot_id))
-    return rows.drop("_folder", "snapshot_id")
+    stored = _stored_table(workspace, asset, table)
+    in_folder = stored.read().where(F.col("_folder") == _folder(F.lit(snapshot_id), _folder_count(stored)))
+    return in_folder.where(F.col("snapshot_id") == snapshot_id).drop("_folder", "snapshot_id")
+
+
+def _stored_table(workspace: Workspace, asset: Asset, table: str) -> StoredTable:
+    return workspace.table(f"snapshots/{asset.name}/{table}", partition_by=["_folder"])
+
+
+def _write_table(stored: StoredTable, rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Hash snapshots to a fixed number of folders and sort each file, so that reading one skips nearly all others.
+
+    A folder per snapshot would mean millions of tiny files.
+    """
+    rows = rows.withColumn(DELETED, F.lit(False))
+    if stored.exists():
+        # A snapshot that is cut again loses its old rows even if it now has none.
+        rows = union_all([rows, roots.select("snapshot_id", F.lit(True).alias(DELETED)).distinct()])
+    folders = _folder_count(stored)
+    placed = rows.select("*", _folder(F.col("snapshot_id"), folders).alias("_folder", metadata={"of": folders}))
+    clustered = placed.hint("rebalance", "_folder").sortWithinPartitions("_folder", "snapshot_id")
+    return stored.upsert(clustered, ["snapshot_id"]).where(f"NOT {DELETED}").drop("_folder", DELETED)
+
+
+def _folder_count(stored: StoredTable) -> int:
+    if stored.exists():
+        return stored.schema()["_folder"].metadata["of"]
+    return min(shuffle_width(stored.spark) // TASKS_PER_FOLDER + 1, MAX_FOLDERS)
 
 
 def _folder(snapshot_id: Column, folders: int) -> Column:

@@ -78,7 +78,7 @@ class StoredFiles(RawFiles):
         lines = self._scan(lineSep="\n").select(
             F.input_file_name().alias("_source_path"),
             position.alias("_position"),
-            F.regexp_replace("value", r"\r\z", "").alias("_text"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("_text"),
         )
         lines = lines.where("_text <> ''")
         if not skip:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from cohortspark.sources.folders import Folder
 
@@ -35,6 +35,7 @@ class Progress(NamedTuple):
 class _Manifest:
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
+    # Oldest first. A part is the folder of one upsert, or the folders of appends that followed each other.
     parts: list[dict] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
@@ -57,9 +58,10 @@ class _Manifest:
 class StoredTable:
     """A table in a folder, changed by whole writes only."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._partition_by = list(partition_by)
 
     def exists(self) -> bool:
         return self._manifest().schema is not None
@@ -75,24 +77,21 @@ class StoredTable:
         manifest = self._written_manifest()
         schema = StructType.fromJson(manifest.schema)
         if not any(part["upsert"] for part in manifest.parts):
-            return self._scan(schema, [name for part in manifest.parts for name in part["folders"]])
-
-        stored = StructType([*schema, StructField(DELETED, BooleanType())])
-        scans = [
-            self._scan(stored, part["folders"]).withColumn("_part", F.lit(n)) for n, part in enumerate(manifest.parts)
-        ]
-        rows = reduce(DataFrame.union, scans).where(f"{DELETED} IS NOT TRUE")
-        if upserts := [scan for scan, part in zip(scans[1:], manifest.parts[1:]) if part["upsert"]]:
-            key = F.struct(*manifest.key)
-            newer = reduce(DataFrame.union, upserts).select(key.alias("_key"), F.col("_part").alias("_newer"))
-            rows = rows.join(newer, (key == F.col("_key")) & (F.col("_part") < F.col("_newer")), "left_anti")
+            scans = [self._scan(schema, part["folders"]) for part in manifest.parts]
+            return reduce(DataFrame.unionByName, scans or [self._scan(schema, [])])
+
+        schema.add(DELETED, BooleanType())
+        scans, overrides, key = [], [], F.struct(*manifest.key)
+        for number, part in enumerate(manifest.parts):
+            scans.append(self._scan(schema, part["folders"]).withColumn("_part", F.lit(number)))
+            if part["upsert"] and number > 0:
+                overrides.append(scans[-1].select(key.alias("_key"), F.lit(number).alias("_upserted_in")))
+        rows = reduce(DataFrame.unionByName, scans).where(f"{DELETED} IS NOT TRUE")
+        if overrides:
+            is_outdated = (key == F.col("_key")) & (F.col("_part") < F.col("_upserted_in"))
+            rows = rows.join(reduce(DataFrame.union, overrides).distinct(), is_outdated, "left_anti")
         return rows.drop(DELETED, "_part")
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. They may be derived from the table."""
-        manifest = _Manifest(progress=self._manifest().progress)
-        return self._write(rows, manifest, partition_by=partition_by)
-
     def declare(self, schema: StructType) -> None:
         """Give the table these columns, starting it empty if need be. Stored rows read new columns as null."""
         manifest = self._manifest()
@@ -103,16 +102,19 @@ class StoredTable:
         """Start the table with ``rows`` unless it exists, and return what it holds."""
         return self.read() if self.exists() else self.replace(rows)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows. Columns that only the table or only the rows have read as null for the other."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. They may be derived from the table."""
+        return self._write(rows, _Manifest(progress=self._manifest().progress))
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Add rows and return them as stored. Columns that only the table or only the rows have read as null."""
         manifest = self._manifest()
-        if not manifest.has_taken(progress):
-            self._write(rows, manifest, progress)
+        return rows.limit(0) if manifest.has_taken(progress) else self._write(rows, manifest, progress)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> DataFrame:
         """Replace all stored rows of each key in ``rows``, writing only the change, and return that change.
 
-        A row whose ``_deleted`` column is true removes its key.
+        A row whose ``_deleted`` column is true only removes what was stored.
         """
         manifest = self._manifest()
         if manifest.has_taken(progress):
@@ -126,19 +128,15 @@ class StoredTable:
         return self._write(rows, manifest, progress, upsert=True)
 
     def _write(
-        self,
-        rows: DataFrame,
-        manifest: _Manifest,
-        progress: Progress | None = None,
-        upsert: bool = False,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, manifest: _Manifest, progress: Progress | None = None, upsert: bool = False
     ) -> DataFrame:
         manifest.add_columns(rows.drop(DELETED).schema)
         name = self.folder.next_number()
         target = self.folder / name
-        rows.write.parquet(target.path, partitionBy=list(partition_by) or None)
+        rows.write.parquet(target.path, partitionBy=self._partition_by or None)
 
-        if upsert or not manifest.parts or manifest.parts[-1]["upsert"]:
+        # Spark cannot read two partitioned folders in one scan.
+        if upsert or self._partition_by or not manifest.parts or manifest.parts[-1]["upsert"]:
             manifest.parts.append({"upsert": upsert, "folders": []})
         manifest.parts[-1]["folders"].append(name)
         if progress is not None:

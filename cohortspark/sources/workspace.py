@@ -1,6 +1,7 @@
 """The folder in which a job leaves its tables, reports and exports."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,8 @@ class Workspace:
         """The path of the next unused numbered folder under ``name``."""
         return f"{self.path(name)}/{Folder(self.spark, self.path(name)).next_number()}"
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(f"tables/{name}"))
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, self.path(f"tables/{name}"), partition_by)
 
     def report(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.path(f"reports/{name}"))

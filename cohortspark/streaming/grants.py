@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from cohortspark.operators.access import GRANTS_READING, deciding_changes, reader_grants
-from cohortspark.sources.tables import DELETED
+from cohortspark.sources.tables import DELETED, StoredTable
 from cohortspark.sources.workspace import Workspace
 from cohortspark.streaming.feed import catch_up
 
 
-def maintain_grants(changes: DataFrame, workspace: Workspace, policies: DataFrame) -> DataFrame:
+def maintain_grants(changes: DataFrame, workspace: Workspace, policies: DataFrame) -> StoredTable:
     """Keep the table ``reader_grants``, starting from ``policies``, with the change that decided each grant.
 
     Spark's state store holds the newest change of every grant, revoked ones included, so a late ``add``
@@ -30,4 +30,4 @@ def maintain_grants(changes: DataFrame, workspace: Workspace, policies: DataFram
         table.upsert(touched.hint("rebalance"), ["member_email", "snapshot_id"])
 
     catch_up(decided, workspace, "reader_grants", apply, "update")
-    return table.read()
+    return table

@@ -8,16 +8,16 @@ from cohortspark.operators.loading import bad_records
 from cohortspark.session import run_concurrently
 from cohortspark.sources.raw_files import InlineFiles
 from cohortspark.sources.records import FileFormat
-from cohortspark.sources.tables import Progress
+from cohortspark.sources.tables import Progress, StoredTable
 from cohortspark.sources.workspace import Workspace
 from cohortspark.streaming.feed import catch_up
 
 
-def ingest_files(files: DataFrame, workspace: Workspace, table: Table, file_format: FileFormat) -> DataFrame:
+def ingest_files(files: DataFrame, workspace: Workspace, table: Table, file_format: FileFormat) -> StoredTable:
     """Keep one row per primary key from a stream of ``source_path``, ``updated_at`` and ``body``.
 
-    A key's row comes from its newest record, by arrival time, path and place in the file, whichever
-    batch brings it; ``line_count`` counts all its records. Bad records are quarantined.
+    A key's row comes from its newest record, by the arrival time, path and place in the file that ``_version``
+    holds, whichever batch brings it; ``line_count`` counts all its records. Bad records are quarantined.
     """
     stored, quarantine = workspace.table(table.name), workspace.quarantine(table.name)
     key = list(table.primary_key)
@@ -51,4 +51,4 @@ def ingest_files(files: DataFrame, workspace: Workspace, table: Table, file_form
             records.unpersist()
 
     catch_up(files, workspace, f"ingest_{table.name}", apply)
-    return stored.read().drop("_version")
+    return stored

@@ -1,4 +1,4 @@
-"""Every job against its SQL or its brute-force version, on generated tables and on a roughened copy."""
+"""Every job against its SQL or its brute-force version, on a roughened copy of the generated tables."""
 
 import inspect
 
@@ -25,11 +25,9 @@ def check_job(spark, name: str, data_dir: str) -> None:
         )
 
 
-@pytest.fixture(scope="module", params=["generated", "roughened"])
-def data_dir(request, spark, data_root, tmp_path_factory):
-    if request.param == "generated":
-        return str(data_root / "sf0.01")
-    return roughen(str(data_root / "sf0.001"), tmp_path_factory.mktemp("roughened"))
+@pytest.fixture(scope="module")
+def data_dir(spark, data_root, tmp_path_factory):
+    return roughen(str(data_root / "sf0.01"), tmp_path_factory.mktemp("roughened"))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

@@ -49,6 +49,18 @@ def test_snapshots_follow_lists_both_ways_and_can_be_read_singly(spark, workspac
     assert "PartitionFilters: [isnotnull(_folder" in executed_plan(single)
 
 
+def test_later_cuts_keep_earlier_snapshots_and_replace_those_cut_again(spark, workspace, configure):
+    tables, asset = {"donor": frame(spark, "id string", [("a",), ("b",)])}, Asset("donors", "donor", "id")
+    snapshots.create_snapshots(workspace, tables, asset, frame(spark, ROOTS, [("S", "a"), ("T", "a"), ("U", "a")]))
+    configure({"spark.sql.shuffle.partitions": "20"})
+    later = snapshots.create_snapshots(
+        workspace, tables, asset, frame(spark, ROOTS, [("T", "b"), ("U", "x"), ("V", "b")])
+    )
+    assert tuples(later.tables["donor"]) == [("T", "b"), ("V", "b")]
+    stored = {name: column(snapshots.read_snapshot(workspace, asset, "donor", name), "id") for name in "STUV"}
+    assert stored == {"S": ["a"], "T": ["b"], "U": [], "V": ["b"]}
+
+
 def test_root_ids_are_numbered_in_the_order_of_their_own_type(spark):
     table = frame(spark, "id int", [(10,), (9,), (9,), (None,), (100,)])
     roots = frame(spark, ROOTS, [("S", "10"), ("S", "9"), ("S", "9"), ("T", "100"), ("T", None)])
