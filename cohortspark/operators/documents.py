@@ -64,10 +64,9 @@ def json_builder(
     def build(rows: DataFrame) -> DataFrame:
         # Declared nondeterministic, so that the optimizer never calls it twice for one document.
         output = F.pandas_udf(call, "string").asNondeterministic()
-        texts = rows.select(
-            *(name for name in rows.columns if name.startswith("_")),
-            output("_root_id", "_snapshot_id", "_snapshot_name", "_data_project").alias("_text"),
-        )
+        # The function may be slow, so it gets every task however few bytes its input is.
+        spread = _added_columns(rows).repartition(shuffle_width(rows.sparkSession), "_snapshot_id", "_root_id")
+        texts = spread.withColumn("_text", output("_root_id", "_snapshot_id", "_snapshot_name", "_data_project"))
         parsed = JsonObjects().parse_texts(texts, Table("document", fields))
         error = F.when(F.col("_text").rlike(NOT_BLANK), INVALID_OUTPUT).when(F.isnotnull("_error"), EMPTY_OUTPUT)
         body = F.when(F.isnull("_error"), F.struct(*fields))
@@ -76,12 +75,24 @@ def json_builder(
     return build
 
 
-def run_builder(builder: Builder, rows: DataFrame) -> DataFrame:
-    """Apply a builder. It may not set the system fields, or it could grant access to its documents."""
-    built = builder(rows)
+def run_builder(builder: Builder, rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Apply a builder to rows that have ``_root_id`` and ``_snapshot_id``.
+
+    It may not set the system fields, or it could grant access to its documents.
+    """
+    # Grouping shows Spark that the ids are unique, so it drops the join for a builder that does not use it.
+    described = catalog.groupBy(F.col("snapshot_id").alias("_snapshot_id")).agg(
+        F.first("snapshot_name").alias("_snapshot_name"), F.first("data_project").alias("_data_project")
+    )
+    built = builder(join_per_key(rows, described, "_snapshot_id", "left"))
     if claimed := {name.lower() for name in built.schema["_body"].dataType.names} & set(SYSTEM_FIELDS):
         raise ValueError(f"a builder cannot set {sorted(claimed)}")
-    return built.select(*(name for name in built.columns if name.startswith("_")))
+    return _added_columns(built)
+
+
+def _added_columns(rows: DataFrame) -> DataFrame:
+    """The rows without the columns of the root table."""
+    return rows.select(*(name for name in rows.columns if name.startswith("_")))
 
 
 def build_per_snapshot(
@@ -91,17 +102,9 @@ def build_per_snapshot(
 
     The ``outcome`` is ``built`` or the builder's error, in which case ``output`` holds what it returned.
     """
-    listed = requested_roots(catalog, roots, "snapshot_name", "data_project").distinct()
-    wanted = join_per_key(listed, known.distinct(), "root_value", "left_semi")
-    rows = wanted.selectExpr(
-        "root_value AS _root_id",
-        "snapshot_id AS _snapshot_id",
-        "snapshot_name AS _snapshot_name",
-        "data_project AS _data_project",
-    )
-    # User code may be slow, so it gets every task however few bytes the rows are.
-    rows = rows.repartition(shuffle_width(rows.sparkSession), "_snapshot_id", "_root_id")
-    built = run_builder(builder or column_builder([], now, "text"), rows)
+    wanted = join_per_key(requested_roots(catalog, roots).distinct(), known.distinct(), "root_value", "left_semi")
+    rows = wanted.selectExpr("root_value AS _root_id", "snapshot_id AS _snapshot_id")
+    built = run_builder(builder or column_builder([], now, "text"), rows, catalog)
     built = built.withColumns(
         {name: F.lit(None).cast("string") for name in ("_error", "_text") if name not in built.columns}
     )

@@ -14,8 +14,8 @@ from cohortspark.operators.skew import join_per_key
 from cohortspark.session import run_concurrently
 from cohortspark.sources.scratch import materialize, materialize_measured
 
-# Lineage is cut after so many levels of a deep directory tree.
-LEVELS_PER_PLAN = 8
+# Each level of directories feeds both the result and the level above, so after so many they are written down.
+LEVELS_PER_PLAN = 4
 
 
 class Lookup(NamedTuple):
@@ -99,15 +99,17 @@ def directory_checksums(catalog: DataFrame, max_joined: int = MAX_JOINED) -> Dat
         lambda: materialize(files.withColumn("_depth", path_depth(F.col("dir_path"))), ["_depth"]),
         lambda: directory_sizes(hashed).groupBy("dir_depth").max("child_count").collect(),
     )
-    finished = []
+    written, pending, below = [], [], None
     for depth, largest in sorted(levels, reverse=True) or [(0, 0)]:
         children = files.where(F.col("_depth") == depth).drop("_depth")
-        if finished:
-            children = children.union(finished[-1].select(parent(F.col("dir_path")), "dir_md5"))
-        level = group_checksums(children, "dir_path", largest, max_joined)
-        is_costly = largest > max_joined or len(finished) % LEVELS_PER_PLAN == LEVELS_PER_PLAN - 1
-        finished.append(materialize(level) if is_costly else level)
-    return union_all(finished)
+        if below is not None:
+            children = children.union(below.select(parent(F.col("dir_path")), "dir_md5"))
+        below = group_checksums(children, "dir_path", largest, max_joined)
+        pending.append(below)
+        if largest > max_joined or len(pending) == LEVELS_PER_PLAN:
+            written.append(materialize(union_all(pending)))
+            pending, below = [], written[-1].where(path_depth(F.col("dir_path")) == depth)
+    return union_all([*written, *pending])
 
 
 def summarize_groups(files: DataFrame, key: str, max_joined: int = MAX_JOINED) -> DataFrame:

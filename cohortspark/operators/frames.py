@@ -26,10 +26,10 @@ def each_value(rows: DataFrame, column: str) -> Column:
     return F.explode(F.array_distinct(column)) if is_list else F.col(column)
 
 
-def sole_rows(rows: DataFrame, key: str) -> DataFrame:
+def sole_rows(rows: DataFrame, *key: str) -> DataFrame:
     """The rows whose non-null ``key`` is on no other row, not even an identical one."""
-    others = [F.first(quoted(name)).alias(name) for name in rows.drop(key).columns]
-    counted = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("_copies"), *others)
+    others = [F.first(quoted(name)).alias(name) for name in rows.drop(*key).columns]
+    counted = rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("_copies"), *others)
     return counted.where("_copies = 1").drop("_copies")
 
 

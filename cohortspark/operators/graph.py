@@ -1,6 +1,6 @@
 """Following links to any depth. Each pass is written to the shared folder, so a lost executor costs one pass."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,24 +23,20 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     Each node is listed once and each parent is a node. Pointers are replaced by their target's
     pointer, and a pass that finishes no node leaves only those that lead into loops.
     """
-    start = nodes.selectExpr(
+    pointers = nodes.selectExpr(
         "node", "coalesce(parent, node) AS root", "if(parent IS NULL, 0L, 1L) AS hops", "parent IS NULL AS done"
     )
-    measures = {"finished": F.count_if("done"), "open": F.count_if(~F.col("done"))}
-    current, counts = materialize_measured(start, **measures)
-    finished = []
-    while counts["finished"] and counts["open"]:
-        targets = union_all([*finished, current]).toDF("root", "_root", "_hops", "_done")
-        finished.append(current.where("done"))
-        moving = current.where("NOT done")
+    open_before = None
+    while True:
+        pointers, measured = materialize_measured(pointers, open=F.count_if(~F.col("done")))
+        if measured["open"] in (0, open_before):
+            return pointers.selectExpr("node", "if(done, root, NULL) AS root", "if(done, hops, NULL) AS hops")
+        open_before = measured["open"]
+        moving, targets = pointers.where("NOT done"), pointers.toDF("root", "_root", "_hops", "_done")
         for _ in range(JUMPS_PER_PASS):
-            moving = moving.join(targets, "root").selectExpr(
-                "node", "_root AS root", "hops + _hops AS hops", "_done AS done"
-            )
-        current, counts = materialize_measured(moving, **measures)
-    return union_all([*finished, current]).selectExpr(
-        "node", "if(done, root, NULL) AS root", "if(done, hops, NULL) AS hops"
-    )
+            jumped = moving.join(targets, "root")
+            moving = jumped.selectExpr("node", "_root AS root", "hops + _hops AS hops", "_done AS done")
+        pointers = pointers.where("done").union(moving).hint("rebalance")
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
@@ -104,10 +100,7 @@ def connected_components(edges: DataFrame, near: str = "src") -> DataFrame:
     merges = []
     edges, remaining = edges.where("src <> dst"), True
     while remaining:
-        hashes = [F.xxhash64(end, F.lit(len(merges))).alias(f"{end}_hash") for end in ("src", "dst")]
-        together = edges.hint("rebalance", near).sortWithinPartitions(near).select("src", "dst", *hashes)
-        offers = together.mapInPandas(_local_merges(), together.selectExpr("src AS node", "src", "src_hash").schema)
-        merged = materialize(offers.groupBy("node").agg(F.min(F.struct("src_hash", "src"))["src"].alias("component")))
+        merged = materialize(_merge_locally(edges, near, seed=len(merges)))
         merges.append(merged)
         for end in ("src", "dst"):
             edges = edges.join(merged.toDF(end, "_into"), end).drop(end).withColumnRenamed("_into", end)
@@ -122,22 +115,28 @@ def connected_components(edges: DataFrame, near: str = "src") -> DataFrame:
     return labels
 
 
-def _local_merges() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that offers each node the node of least hash that the edges of one Arrow batch connect it to."""
+def _merge_locally(edges: DataFrame, near: str, seed: int) -> DataFrame:
+    """For each ``node``, as its ``component``, the node of least hash that any Arrow batch of edges connects it to."""
 
-    def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lead_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ends, nodes = pd.factorize(pd.concat([batch["src"], batch["dst"]]), sort=True)
+            ends, nodes = pd.factorize(pd.concat([batch["src"], batch["dst"]]))
             hashes = np.empty(len(nodes), np.int64)
             hashes[ends] = np.concatenate([batch["src_hash"], batch["dst_hash"]])
-            by_hash = np.argsort(hashes, kind="stable")
+            by_hash = np.argsort(hashes)
+            nodes, hashes = nodes[by_hash], hashes[by_hash]
             left, right = np.argsort(by_hash)[ends].reshape(2, -1)
+
+            # Union-find on whole arrays: hook each edge's greater leader to its lesser, then flatten the trees.
             leader = np.arange(len(nodes))
             while (leader[left] != leader[right]).any():
                 np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
                 while (leader != leader[leader]).any():
                     leader = leader[leader]
-            best = by_hash[leader]
-            yield pd.DataFrame({"node": nodes[by_hash], "src": nodes[best], "src_hash": hashes[best]})
+            yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "hash": hashes[leader]})
 
-    return offer
+    hashes = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_hash") for end in ("src", "dst"))
+    together = edges.hint("rebalance", near).sortWithinPartitions(near).select("src", "dst", *hashes)
+    node_type = edges.schema["src"].dataType.simpleString()
+    offers = together.mapInPandas(lead_batches, f"node {node_type}, leader {node_type}, hash bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))

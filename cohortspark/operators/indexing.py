@@ -56,14 +56,18 @@ def index_snapshots(
         catalog = named_snapshots(catalog, snapshot_names)
     index = without_helpers(index)
     source = root_table.withColumn("_root_id", F.col(root_column).cast("string"))
-    work = _match_roots(_fold_snapshots(catalog, roots, update, keep_membership), source, index)
+    work = _match_roots(_fold_snapshots(catalog, roots, only_last=update and not keep_membership), source, index)
 
     reason = "if(_rows IS NULL, 'no row', 'several rows') AS reason"
     rejected = work.where("_rows IS DISTINCT FROM 1").selectExpr("_root_id AS root_id", reason)
     work = work.where("_rows = 1")
 
     to_build = work if update else work.where("_stored IS NULL")
-    built = run_builder(builder or minimal_builder(datetime.now(UTC)), to_build.join(source, "_root_id"))
+    # Updates would overwrite each other, so the last snapshot's build is the one that counts; else the first's.
+    rows = to_build.join(source, "_root_id").withColumn(
+        "_snapshot_id", F.element_at("_snapshot_ids", -1 if update else 1)
+    )
+    built = run_builder(builder or minimal_builder(datetime.now(UTC)), rows, catalog)
     if "_error" in built.columns:
         built = materialize(built)
         rejected = rejected.union(built.where("_error IS NOT NULL").select("_root_id", "_error"))
@@ -85,18 +89,11 @@ def _indexing_order() -> Column:
     return F.struct("created_at", "snapshot_id")
 
 
-def _fold_snapshots(catalog: DataFrame, roots: DataFrame, update: bool, keep_membership: bool) -> DataFrame:
-    """One row per root: the snapshot whose build would last, and the ``_snapshot_ids`` that it joins, in order."""
-    described = ["snapshot_id", "snapshot_name", "data_project"]
-    origin = (F.max if update else F.min)(F.struct("created_at", *described))
-    if update and not keep_membership:
-        joined = F.array(origin["snapshot_id"])
-    else:
-        joined = sorted_set(_indexing_order())["snapshot_id"]
-    listed = requested_roots(catalog, roots, "created_at", *described[1:]).dropna(subset=["root_value"])
-    return listed.groupBy(F.col("root_value").alias("_root_id")).agg(
-        joined.alias("_snapshot_ids"), *(origin[name].alias(f"_{name}") for name in described)
-    )
+def _fold_snapshots(catalog: DataFrame, roots: DataFrame, only_last: bool) -> DataFrame:
+    """One row per root with the ``_snapshot_ids`` that list it, in the order of indexing."""
+    joined = F.array(F.max(_indexing_order())) if only_last else sorted_set(_indexing_order())
+    listed = requested_roots(catalog, roots, "created_at").dropna(subset=["root_value"])
+    return listed.groupBy(F.col("root_value").alias("_root_id")).agg(joined["snapshot_id"].alias("_snapshot_ids"))
 
 
 def _match_roots(work: DataFrame, source: DataFrame, index: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.times import load_tag_at
 from cohortspark.model import Table
-from cohortspark.operators.frames import latest_rows, union_all
+from cohortspark.operators.frames import latest_rows, sole_rows, union_all
 from cohortspark.operators.skew import join_per_key, salted_join, with_group_totals
 from cohortspark.session import run_concurrently
 from cohortspark.sources.raw_files import RawFiles, StoredFiles
@@ -115,24 +115,12 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     a later load, so a run that stopped can simply be repeated.
     """
     in_load = [*key, "load_tag"]
-    others = rows.drop(*in_load).columns
-    grouped = rows.dropna(subset=key).groupBy(*in_load)
-    counted = grouped.agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in others))
-    accepted = counted.where("_copies = 1").select(*rows.columns)
-    has_null_key = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
-    rejected = join_per_key(rows, accepted.select(*in_load), in_load, "left_anti")
-    rejected = rejected.withColumn("reason", F.when(has_null_key, NULL_KEY).otherwise(REPEATED_KEY))
-
-    versions = F.row_number().over(Window.partitionBy(*key).orderBy("load_tag")).cast("bigint")
-    if table.exists():
-        stored = table.read().select(*key, F.col("load_tag").alias("_stored_tag"), F.col("versions").alias("_stored"))
-        accepted = accepted.join(stored, list(key), "left").where("_stored_tag IS NULL OR load_tag > _stored_tag")
-        versions = versions + F.zeroifnull("_stored")
+    accepted = sole_rows(rows, *in_load).select(*rows.columns)
+    reason = F.coalesce(*(F.when(F.isnull(name), NULL_KEY) for name in key), F.lit(REPEATED_KEY))
+    rejected = join_per_key(rows, accepted.select(*in_load), in_load, "left_anti").withColumn("reason", reason)
     pending, _ = run_concurrently(
         rows.sparkSession,
-        lambda: materialize(
-            accepted.select(*rows.columns, versions.alias("versions")).sortWithinPartitions("load_tag")
-        ),
+        lambda: materialize(_new_versions(table, accepted, key).sortWithinPartitions("load_tag")),
         lambda: quarantine.upsert(rejected, in_load),
     )
 
@@ -142,4 +130,14 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     if len(tags) > MAX_SINGLE_COMMITS:
         table.upsert(latest_rows(pending.where(F.col("load_tag") >= tags[-1]), key, ["load_tag"]), key)
     if not table.exists():
-        table.replace(pending)
+        table.declare(pending.schema)
+
+
+def _new_versions(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of later loads than the stored row of their key, with ``versions`` counted on from it."""
+    versions = F.row_number().over(Window.partitionBy(*key).orderBy("load_tag")).cast("bigint")
+    if not table.exists():
+        return rows.withColumn("versions", versions)
+    stored = table.read().selectExpr(*key, "load_tag AS _stored_tag", "versions AS _stored_versions")
+    newer = rows.join(stored, list(key), "left").where("_stored_tag IS NULL OR load_tag > _stored_tag")
+    return newer.select(*rows.columns, (versions + F.zeroifnull("_stored_versions")).alias("versions"))

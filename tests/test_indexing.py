@@ -14,7 +14,7 @@ from cohortspark.operators.mapping import compare_fields, keyword, text
 from cohortspark.plans.indexing.documents import index_with_custom_builder
 from cohortspark.plans.indexing.maintenance import delete_documents
 from cohortspark.plans.indexing.snapshots import index_snapshots_keep, index_snapshots_replace, resume_indexing
-from tests.support import at, column, frame, policies_of, read_rows, tuples
+from tests.support import at, column, executed_plan, frame, policies_of, read_rows, tuples
 
 NOW = at(2025, 1, 1)
 INDEX = "root_id string, snapshot_ids array<string>"
@@ -73,6 +73,7 @@ def test_without_update_only_new_roots_are_built_and_only_changes_written(run):
 
 
 def test_a_failed_build_leaves_its_document_alone(run):
+    # The blank and the cut-off output are made up.
     outputs = {"both": " ", "f": '{"n": ', "g": '{"n": 1}'}
     change = run([("both", ["X"])], json_builder(lambda root_id, *snapshot: outputs[root_id], {"n": INTEGER}))
     assert tuples(change.documents) == [("both", ["X"], None), ("g", ["G"], 1)]
@@ -86,6 +87,11 @@ def test_the_default_document_holds_only_its_creation_time(spark, run, data_root
     assert set(tuples(built, "outcome", "snapshot_name", "created_millis")) == {("built", None, 1_735_689_600_000)}
 
 
+def test_the_catalog_is_joined_only_for_a_builder_that_uses_it(run):
+    assert "_data_project" in executed_plan(run(builder=provenance_builder(NOW)).changed)
+    assert "_snapshot_id#" not in executed_plan(run(builder=column_builder(["n"], NOW)).changed)
+
+
 def test_errors(run):
     with pytest.raises(LookupError, match="missing"):
         run(snapshot_names=["older", "missing"])
