@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from cohortspark.functions.checksums import base64_bytes, checksum_of, derived_uuid, md5_hex
 from cohortspark.functions.paths import after_prefix, name_stem
 from cohortspark.functions.times import instant
+from cohortspark.model import STRING, Table
 from cohortspark.operators.frames import latest_rows
 from cohortspark.operators.ordering import number_rows, running_total, top_rows
 from cohortspark.operators.skew import salted_join, with_group_totals
+from cohortspark.sources.json_formats import JsonLines
+from cohortspark.sources.raw_files import RawFiles
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import Progress, StoredTable
 
@@ -20,6 +23,13 @@ JOB = ["load_tag", "job_id"]
 MICROS_PER_SECOND = 1_000_000
 BYTES_PER_MB = 1_000_000
 
+# The field of a control file's line that fills each column of a request.
+_CONTROL_FIELDS = {
+    "source_path": "sourcePath",
+    "target_path": "targetPath",
+    "mime_type": "mimeType",
+    "description": "description",
+}
 # What a request may say about its file, for the catalog.
 _DESCRIPTIVE = ("description", "mime_type")
 
@@ -54,6 +64,18 @@ def manifest_slice(manifest: DataFrame, first: int, last: int) -> DataFrame:
     return head.where(F.col("line_no") > head.agg(F.max("line_no") - last).scalar())
 
 
+def read_control_files(files: RawFiles, load_tag: str, job_id: str) -> DataFrame:
+    """The waiting lines of a job whose requests are JSON lines, in the order written. A bad line is an error."""
+    parsed = JsonLines(field_names=_CONTROL_FIELDS).parse(
+        files, Table("control", dict.fromkeys(_CONTROL_FIELDS, STRING))
+    )
+    lines = number_rows(parsed, [], ["_source_path", "_position"])
+    if bad := lines.where("_error IS NOT NULL OR source_path IS NULL OR target_path IS NULL").take(1):
+        raise ValueError(f"request {bad[0]['row_no']} is not an object with a sourcePath and a targetPath")
+    job = [F.lit(load_tag).alias("load_tag"), F.lit(job_id).alias("job_id")]
+    return lines.select(F.col("row_no").alias("line_id"), *job, *_CONTROL_FIELDS)
+
+
 def decide_loads(waiting: DataFrame, listing: DataFrame, catalog: DataFrame, max_failed: int | None = 0) -> DataFrame:
     """The outcome of each waiting line, as if every job took its lines in order of ``line_id``.
 

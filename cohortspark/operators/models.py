@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -27,22 +28,25 @@ class DurationModel:
     def fit(cls, loads: DataFrame) -> "DurationModel":
         """Fit to ``size_bytes`` and positive ``seconds``.
 
-        Durations scatter in proportion to their length and a few loads stall. So each narrow size class
-        is reduced to its geometric mean, and the line through those minimizes the relative error.
+        Durations scatter in proportion to their length and a few loads stall. So Spark reduces each narrow
+        size class, of which there are at most 256, to its geometric mean. Of the lines through two classes,
+        the one with the least relative error wins, which a few absurd sizes or times cannot change.
         """
         size = _size()
         classes = loads.groupBy(F.floor(F.log2(size + 1) * SIZE_CLASSES_PER_DOUBLING)).agg(
-            F.count("*").alias("n"), F.avg(size).alias("x"), F.exp(F.avg(F.log("seconds"))).alias("y")
+            F.avg(size), F.exp(F.avg(F.log("seconds"))), F.count("*")
         )
-        weighted = classes.selectExpr("x", "y", "n / pow(y + 1, 2) AS w")
-        sums = weighted.selectExpr("sum(w)", "sum(w * x)", "sum(w * y)", "sum(w * x * x)", "sum(w * x * y)")
-        w, x, y, xx, xy = sums.first()
-        if w is None:
+        summary = sorted([_settled(value) for value in row[1:]] for row in classes.collect())
+        if not summary:
             return cls(0.0, 0.0)
-        spread = w * xx - x * x
-        slope = max((w * xy - x * y) / spread, 0.0) if spread > 1e-9 * w * xx else 0.0
-        overhead = (y - slope * x) / w
-        return cls(_settled(overhead), _settled(slope)) if overhead >= 0 else cls(0.0, _settled(xy / xx))
+        sizes, seconds, counts = np.array(summary).T
+        # A class paired with itself gives the level line through it.
+        low, high = np.triu_indices(len(sizes))
+        slopes = ((seconds[high] - seconds[low]) / np.maximum(sizes[high] - sizes[low], 1)).clip(min=0)
+        overheads = (seconds[low] - slopes * sizes[low]).clip(min=0)
+        errors = np.abs(np.log1p(overheads[:, None] + slopes[:, None] * sizes) - np.log1p(seconds))
+        best = (errors * counts).sum(axis=1).argmin()
+        return cls(float(overheads[best]), float(slopes[best]))
 
     def seconds(self) -> Column:
         return self.overhead_seconds + self.seconds_per_byte * _size()

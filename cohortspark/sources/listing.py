@@ -74,6 +74,15 @@ def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha2
     )
 
 
+def bucket_listing(spark: SparkSession, root: str) -> DataFrame:
+    """``source_path``, ``size_bytes`` and ``md5_base64`` of every file under ``root``, as a bulk load needs them."""
+    return with_digests(list_files(spark, root), root, ["md5"]).select(
+        F.concat(F.lit(root.rstrip("/") + "/"), "relative_path").alias("source_path"),
+        F.col("content_bytes").alias("size_bytes"),
+        F.base64(F.unhex("md5")).alias("md5_base64"),
+    )
+
+
 def write_files(rows: DataFrame, root: str) -> None:
     """Write each row's ``body`` as UTF-8 to its ``relative_path`` under ``root``, which must be new.
 

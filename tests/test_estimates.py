@@ -127,6 +127,12 @@ def test_durations_are_finite_and_not_negative_after_odd_training(spark, loads):
     )
 
 
+def test_absurd_loads_do_not_bend_the_line(spark):
+    loads = [(size, 20 + size / 1e6) for size in (10**power for power in range(4, 11)) for _ in range(30)]
+    model = DurationModel.fit(frame(spark, "size_bytes bigint, seconds double", [*loads, (10**17, 0.001), (0, 1e9)]))
+    assert (model.overhead_seconds, model.seconds_per_byte) == pytest.approx((20, 1e-6))
+
+
 def test_verdicts_rank_held_out_samples_and_ignore_their_labels(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     rows = dicts(learn_sample_qc(spark, data_dir))

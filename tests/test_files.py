@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import random
 
 import pytest
@@ -11,10 +12,11 @@ from cohortspark.operators.file_catalog import Lookup
 from cohortspark.plans.files.linking import with_lab_file_refs
 from cohortspark.plans.files.loading import bam_load_manifest, list_source_files
 from cohortspark.plans.repository import BAM_SOURCE, INTAKE_BUCKET, SCHEMAS
-from cohortspark.sources.listing import list_files, with_digests, write_files
+from cohortspark.sources.listing import bucket_listing, list_files, with_digests, write_files
+from cohortspark.sources.raw_files import StoredFiles
 from cohortspark.sources.tables import StoredTable
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, column, frame, stop_at_call, tuples, write_tables
+from tests.support import Stopped, assert_same_rows, column, frame, inline_files, stop_at_call, tuples, write_tables
 
 
 def file(path: str, md5: str | None = None) -> dict:
@@ -109,6 +111,27 @@ def test_a_rerun_after_a_stop_registers_each_file_once(waiting, workspace):
     ]
 
 
+def test_a_control_file_loads_files_from_a_real_folder(spark, tmp_path, workspace):
+    (tmp_path / "bucket").mkdir()
+    (tmp_path / "bucket/a.bam").write_bytes(b"reads")
+    requests = [
+        {"sourcePath": f"{tmp_path}/bucket/{name}", "targetPath": f"/{name}", "description": "first"}
+        for name in ("a.bam", "absent.bam")
+    ]
+    (tmp_path / "control.json").write_text("\n".join(map(json.dumps, requests)))
+    lines = file_loads.read_control_files(StoredFiles(spark, tmp_path / "control.json"), "tag", "job")
+    loader = file_loads.BulkLoader(workspace.table("catalog"), workspace.table("results"))
+    loader.catalog.declare(frame(spark, SCHEMAS["file_catalog"], []).schema)
+    results = loader.run(lines, bucket_listing(spark, f"{tmp_path}/bucket"), "run")
+
+    assert tuples(results, "line_id", "error_code") == [(1, None), (2, "missing_source")]
+    md5 = {"checksum_type": "md5", "checksum": hashlib.md5(b"reads").hexdigest()}
+    stored = tuples(loader.catalog.read(), "file_path", "size_bytes", "checksums", "description")
+    assert stored == [("/a.bam", 5, [md5], "first")]
+    with pytest.raises(ValueError, match="request 2"):
+        file_loads.read_control_files(inline_files(spark, json.dumps(requests[0]) + "\n{}"), "tag", "job")
+
+
 def test_lookups_match_whole_segments(spark):
     catalog = frame(spark, SCHEMAS["file_catalog"], [file("/a/b/c"), file("/a/d"), file("/ab")])
     found = file_catalog.lookup_paths(
