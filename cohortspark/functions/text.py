@@ -36,6 +36,10 @@ def terms_found(words: Column, terms: Sequence[str]) -> Column:
     return F.array_intersect(words, F.lit(list(terms)).cast("array<string>"))
 
 
+def holds_phrase(words: Column, phrase: Sequence[str]) -> Column:
+    return _spaced(words).contains(f" {' '.join(phrase)} ")
+
+
 def phrase_count(words: Column, phrase: Sequence[str]) -> Column:
     """How often the tokens of ``phrase`` stand side by side and in order. Occurrences may overlap."""
     return F.regexp_count(_spaced(words), F.lit(f" (?={' '.join(phrase)} )"))

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import using
-from cohortspark.functions.text import edit_distance, phrase_count, query_tokens, terms_found, wildcard_match
+from cohortspark.functions.text import (
+    edit_distance,
+    holds_phrase,
+    phrase_count,
+    query_tokens,
+    terms_found,
+    wildcard_match,
+)
 from cohortspark.operators.fields import Field, field_values, find_field
 from cohortspark.operators.relevance import Relevance, Term
 
@@ -161,7 +168,7 @@ def match_phrase(name: str, text: str, boost: float = 1.0) -> Clause:
             rarity = sum(relevance.rarity(field, word) for word in words)
             return boost * rarity * relevance.saturation(field, occurrences)
 
-        return Condition(occurrences > 0, score, frozenset((name, word) for word in words))
+        return Condition(holds_phrase(field.column, words), score, frozenset((name, word) for word in words))
 
     return bind
 

@@ -36,7 +36,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
         for _ in range(JUMPS_PER_PASS):
             jumped = moving.join(targets, "root")
             moving = jumped.selectExpr("node", "_root AS root", "hops + _hops AS hops", "_done AS done")
-        pointers = pointers.where("done").union(moving).hint("rebalance")
+        pointers = pointers.where("done").union(moving).hint("rebalance", "node")
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def salted_join(
     One narrow pass over ``rows`` finds the hot keys. Their rows are salted and only their partners are
     copied to every salt, so all other keys cost what they do in a plain join.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    key_hash = _key_hash(keys)
     probed = rows.select(key_hash.alias("_hash")).sample(PROBE_SHARE, seed=0).groupBy("_hash").count()
     hot = probed.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
@@ -47,9 +47,11 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str],
     """The join of :func:`salted_join` for rows that are costly to compute twice: adaptive execution splits hot keys.
 
     It does so only if both sides come straight from a shuffle, and an aggregate on the join key does
-    not. Rebalancing ``per_key``, the smaller side, allows it.
+    not. Joining on the key's hash as well gives such an aggregate, the smaller side, its own shuffle.
     """
-    return rows.join(per_key.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    left, right = (side.withColumn("_hash", _key_hash(keys)) for side in (rows, per_key))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def fan_out_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -77,6 +79,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, *
     return salted.join(per_salt, [*keys, "_salt"], "left").drop("_salt")
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Hashed as text, so that the two sides agree even if their integers differ in width."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
 def _salt_count(rows: DataFrame) -> int:
     return SALTS_PER_TASK * shuffle_width(rows.sparkSession)
 

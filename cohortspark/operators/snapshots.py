@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortspark.model import Asset
+from cohortspark.model import Asset, Relationship
 from cohortspark.operators.frames import each_value, union_all
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
 from cohortspark.operators.skew import join_per_key, salted_join
@@ -44,9 +44,13 @@ def select_roots(table: DataFrame, root_column: str, roots: DataFrame) -> DataFr
     return _related(_root_keys(table, root_column, roots).drop("root_value").distinct(), table, root_column)
 
 
-def follow(parent: DataFrame, parent_column: str, child: DataFrame, child_column: str) -> DataFrame:
-    """For each snapshot, the child rows related to a row that it keeps of ``parent``, each once."""
-    return _related(_link_keys(parent, parent_column), child, child_column)
+def follow(parent: DataFrame, child: DataFrame, hop: Relationship, store_keys: bool = False) -> DataFrame:
+    """For each snapshot, the child rows related to a row that it keeps of ``parent``, each once.
+
+    With ``store_keys`` the joins that led to ``parent`` are run now, and not again for each use of the result.
+    """
+    keys = parent.select("snapshot_id", each_value(parent, hop.from_column).alias("_key")).dropna().distinct()
+    return _related(materialize(keys) if store_keys else keys, child, hop.to_column)
 
 
 def cut_snapshots(tables: Mapping[str, DataFrame], asset: Asset, roots: DataFrame) -> Snapshots:
@@ -55,11 +59,8 @@ def cut_snapshots(tables: Mapping[str, DataFrame], asset: Asset, roots: DataFram
     kept = {asset.root_table: select_roots(root_table, asset.root_column, roots)}
     hops = asset.hops()
     for hop in hops:
-        keys = _link_keys(kept[hop.from_table], hop.from_column)
-        if any(further.from_table == hop.to_table for further in hops):
-            # Otherwise each deeper table would repeat all the joins above it.
-            keys = materialize(keys)
-        kept[hop.to_table] = _related(keys, tables[hop.to_table], hop.to_column)
+        leads_on = any(further.from_table == hop.to_table for further in hops)
+        kept[hop.to_table] = follow(kept[hop.from_table], tables[hop.to_table], hop, store_keys=leads_on)
 
     present = root_table.select(F.col(asset.root_column).alias("_key")).distinct()
     unmatched = join_per_key(_root_keys(root_table, asset.root_column, roots), present, "_key", "left_anti")
@@ -76,10 +77,6 @@ def _root_keys(table: DataFrame, root_column: str, roots: DataFrame) -> DataFram
     return roots.withColumn("_key", F.col("root_value").try_cast(table.select(root_column).schema[0].dataType))
 
 
-def _link_keys(kept: DataFrame, column: str) -> DataFrame:
-    return kept.select("snapshot_id", each_value(kept, column).alias("_key")).dropna().distinct()
-
-
 def _related(keys: DataFrame, table: DataFrame, column: str) -> DataFrame:
     if not isinstance(table.select(column).schema[0].dataType, ArrayType):
         return table.withColumn("_key", F.col(column)).join(keys, "_key").drop("_key")

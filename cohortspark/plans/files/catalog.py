@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import file_catalog
 from cohortspark.operators.file_catalog import Lookup
-from cohortspark.operators.snapshots import follow, select_roots
+from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.snapshots import select_roots
 from cohortspark.plans.files.loading import NIGHTLY_TAG
 from cohortspark.plans.repository import SAMPLE_BAM, Repository
 from cohortspark.session import run_concurrently
@@ -46,13 +47,10 @@ def snapshot_directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and checksum of the alignment directory as each snapshot of alignments sees it."""
     repository = Repository(spark, data_dir)
     catalog = repository.snapshots_of(SAMPLE_BAM)
-    samples = select_roots(repository["sample_info"].select("sample_id"), "sample_id", repository.roots_of(catalog))
-    files = follow(samples, "sample_id", repository.bam_files(directly=True), "sample_id")
-    return (
-        catalog.select("snapshot_id")
-        .join(file_catalog.summarize_groups(files, "snapshot_id"), "snapshot_id", "left")
-        .fillna(0)
-    )
+    samples = repository["sample_info"].select("sample_id").distinct()
+    files = join_per_key(repository.bam_files(directly=True), samples, "sample_id", "left_semi")
+    sizes = file_catalog.summarize_groups(select_roots(files, "sample_id", repository.roots_of(catalog)), "snapshot_id")
+    return catalog.select("snapshot_id").join(sizes, "snapshot_id", "left").fillna(0)
 
 
 def remove_loaded_files(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.checksums import checksum_of
+from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
 from cohortspark.operators.facets import term_counts, terms_facet
 from cohortspark.operators.frames import sole_rows, union_all, union_labelled
@@ -16,15 +17,7 @@ from cohortspark.operators.search import Request, search
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import create_snapshots
 from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER
-from cohortspark.plans.repository import (
-    ANALYST,
-    CUSTODIAN,
-    GUEST,
-    SAMPLE_BAM,
-    SAMPLE_MAPPING,
-    SAMPLE_PEDIGREE,
-    Repository,
-)
+from cohortspark.plans.repository import ANALYST, CUSTODIAN, GUEST, SAMPLE_MAPPING, Repository
 from cohortspark.session import run_concurrently
 from cohortspark.sources.workspace import Workspace
 
@@ -114,19 +107,15 @@ def cohort_search_end_to_end(
     A member whose facet is empty gets one row without a population, so that their total is still shown.
     """
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
-    samples = repository["sample_info"]
-    tables = {"sample_info": samples, "pedigree": repository["pedigree"], "bam_file": repository.bam_file_table()}
-    cuts = [
-        partial(create_snapshots, workspace, tables, asset, repository.roots_of(repository.snapshots_of(asset)))
-        for asset in (SAMPLE_PEDIGREE, SAMPLE_BAM)
-    ]
-    kept = union_all(cut.tables["sample_info"] for cut in run_concurrently(spark, *cuts))
+    samples, catalog = repository["sample_info"], repository.sample_snapshots()
+    # Documents are built from the root table alone, so that is all of the snapshots that is needed here.
+    asset = Asset("samples", "sample_info", "sample_id")
+    cut = create_snapshots(workspace, {"sample_info": samples}, asset, repository.roots_of(catalog))
 
     index = Index(spark, workspace.path("indexes/samples"))
     if not index.exists():
         index.create(SAMPLE_MAPPING)
-    roots = kept.selectExpr("snapshot_id", "sample_id AS root_value")
-    catalog = repository.sample_snapshots()
+    roots = cut.tables["sample_info"].selectExpr("snapshot_id", "sample_id AS root_value")
     index.put(index_snapshots(index.read(), catalog, roots, samples, "sample_id", SAMPLE_BUILDER, update=False).changed)
 
     request = Request(

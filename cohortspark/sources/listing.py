@@ -103,7 +103,11 @@ def write_files(rows: DataFrame, root: str) -> None:
                     stream.write(body.encode())
             yield batch[["relative_path"]]
 
-    written = rows.select("relative_path", "body").hint("rebalance").mapInPandas(write, "relative_path string")
+    written = (
+        rows.select("relative_path", "body")
+        .hint("rebalance", "relative_path")
+        .mapInPandas(write, "relative_path string")
+    )
     written.write.format("noop").mode("append").save()
 
 

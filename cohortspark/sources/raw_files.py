@@ -105,4 +105,5 @@ def spread_records(bodies: DataFrame, records: Column) -> DataFrame:
     """A row of ``_position`` and ``_text`` per record, shared out so that one large file is not one slow task."""
     carried = bodies.drop("_body").columns
     exploded = bodies.select(*carried, F.posexplode(records).alias("_index", "_text"))
-    return exploded.select(*carried, (F.col("_index") + 1).cast("bigint").alias("_position"), "_text").hint("rebalance")
+    numbered = exploded.select(*carried, (F.col("_index") + 1).cast("bigint").alias("_position"), "_text")
+    return numbered.hint("rebalance", "_source_path", "_position")
