@@ -35,6 +35,7 @@ def count_visible(
     if not wide:
         return _count_distinct(memberships(documents, *by).join(grants, "snapshot_id"), [*viewer, *by])
 
+    # _held has the bits of the wide snapshots that a document is in, and _read those that a viewer reads.
     bit_of = F.map_from_arrays(F.lit(wide), F.lit([1 << n for n in range(len(wide))]).cast("array<bigint>"))
     bit = F.zeroifnull(bit_of[F.col("snapshot_id")])
     grants = materialize(with_group_totals(grants.withColumn("_bit", bit), viewer, "snapshot_id", _read=(F.sum, bit)))

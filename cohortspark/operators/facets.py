@@ -277,7 +277,7 @@ def _sum_or_zero(value: Column | str) -> Column:
 
 
 def _count(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, Column] | None = None) -> DataFrame:
-    measured = (metric.alias(name) for name, metric in (metrics or {}).items())
+    measured = (aggregate.alias(name) for name, aggregate in (metrics or {}).items())
     return rows.groupBy(*keys).agg(F.count("*").alias("doc_count"), *measured)
 
 

@@ -11,7 +11,6 @@ from cohortspark.functions.paths import after_prefix, ancestor, parent, path_dep
 from cohortspark.operators.digests import MAX_JOINED, group_checksums
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.skew import join_per_key
-from cohortspark.session import run_concurrently
 from cohortspark.sources.scratch import materialize, materialize_measured
 
 # Each level of directories feeds both the result and the level above, so after so many they are written down.
@@ -94,11 +93,9 @@ def directory_checksums(catalog: DataFrame, max_joined: int = MAX_JOINED) -> Dat
     """
     hashed = catalog.withColumn("checksum", checksum_of("checksums", "md5")).dropna(subset=["checksum"])
     files = hashed.select(parent(F.col("file_path")).alias("dir_path"), "checksum")
-    files, levels = run_concurrently(
-        catalog.sparkSession,
-        lambda: materialize(files.withColumn("_depth", path_depth(F.col("dir_path"))), ["_depth"]),
-        lambda: directory_sizes(hashed).groupBy("dir_depth").max("child_count").collect(),
-    )
+    files = materialize(files.withColumn("_depth", path_depth(F.col("dir_path"))), ["_depth"])
+    levels = directory_sizes(hashed).groupBy("dir_depth").max("child_count").collect()
+
     written, pending, below = [], [], None
     for depth, largest in sorted(levels, reverse=True) or [(0, 0)]:
         children = files.where(F.col("_depth") == depth).drop("_depth")

@@ -118,11 +118,8 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     accepted = sole_rows(rows, *in_load).select(*rows.columns)
     reason = F.coalesce(*(F.when(F.isnull(name), NULL_KEY) for name in key), F.lit(REPEATED_KEY))
     rejected = join_per_key(rows, accepted.select(*in_load), in_load, "left_anti").withColumn("reason", reason)
-    pending, _ = run_concurrently(
-        rows.sparkSession,
-        lambda: materialize(_new_versions(table, accepted, key).sortWithinPartitions("load_tag")),
-        lambda: quarantine.upsert(rejected, in_load),
-    )
+    quarantine.upsert(rejected, in_load)
+    pending = materialize(_new_versions(table, accepted, key).sortWithinPartitions("load_tag"))
 
     tags = [row[0] for row in pending.select("load_tag").distinct().orderBy("load_tag").take(MAX_SINGLE_COMMITS + 1)]
     for tag in tags[:MAX_SINGLE_COMMITS]:

@@ -4,9 +4,8 @@ Any number of snapshots are cut at once. A table of the result holds the rows of
 labelled with its ``snapshot_id``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from cohortspark.model import Asset, Relationship
 from cohortspark.operators.frames import each_value, union_all
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
 from cohortspark.operators.skew import join_per_key, salted_join
-from cohortspark.session import run_concurrently, shuffle_width
+from cohortspark.session import shuffle_width
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import DELETED, StoredTable
 from cohortspark.sources.workspace import Workspace
@@ -53,24 +52,35 @@ def follow(parent: DataFrame, child: DataFrame, hop: Relationship, store_keys: b
     return _related(materialize(keys) if store_keys else keys, child, hop.to_column)
 
 
-def cut_snapshots(tables: Mapping[str, DataFrame], asset: Asset, roots: DataFrame) -> Snapshots:
-    """Cut the snapshots whose ``snapshot_id`` and ``root_value`` pairs are in ``roots``."""
-    root_table = tables[asset.root_table]
-    kept = {asset.root_table: select_roots(root_table, asset.root_column, roots)}
-    hops = asset.hops()
+def cut_snapshots(
+    tables: Mapping[str, DataFrame],
+    asset: Asset,
+    roots: DataFrame,
+    store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> Snapshots:
+    """Cut the snapshots whose ``snapshot_id`` and ``root_value`` pairs are in ``roots``.
+
+    ``store`` gets each table as soon as it is cut. If it returns the table as written, the tables below
+    are cut from that, without repeating the joins above.
+    """
+    kept, stored = {}, {}
+
+    def keep(name: str, rows: DataFrame) -> None:
+        kept[name] = rows
+        stored[name] = store(name, rows.select("snapshot_id", *(asset.columns.get(name) or tables[name].columns)))
+
+    root_table, hops = tables[asset.root_table], asset.hops()
+    keep(asset.root_table, select_roots(root_table, asset.root_column, roots))
     for hop in hops:
-        leads_on = any(further.from_table == hop.to_table for further in hops)
-        kept[hop.to_table] = follow(kept[hop.from_table], tables[hop.to_table], hop, store_keys=leads_on)
+        if hop.from_column in stored[hop.from_table].columns:
+            keep(hop.to_table, follow(stored[hop.from_table], tables[hop.to_table], hop))
+        else:
+            leads_on = any(further.from_table == hop.to_table for further in hops)
+            keep(hop.to_table, follow(kept[hop.from_table], tables[hop.to_table], hop, store_keys=leads_on))
 
     present = root_table.select(F.col(asset.root_column).alias("_key")).distinct()
     unmatched = join_per_key(_root_keys(root_table, asset.root_column, roots), present, "_key", "left_anti")
-    return Snapshots(
-        {
-            name: rows.select("snapshot_id", *(asset.columns.get(name) or tables[name].columns))
-            for name, rows in kept.items()
-        },
-        unmatched.select("snapshot_id", "root_value").distinct(),
-    )
+    return Snapshots(stored, unmatched.select("snapshot_id", "root_value").distinct())
 
 
 def _root_keys(table: DataFrame, root_column: str, roots: DataFrame) -> DataFrame:
@@ -95,16 +105,12 @@ def create_snapshots(
 
     Snapshots that were written earlier stay, unless they are cut again.
     """
-    cut = cut_snapshots(tables, asset, roots)
-    *written, unmatched = run_concurrently(
-        workspace.spark,
-        *(
-            partial(_write_table, _stored_table(workspace, asset, name), rows, roots)
-            for name, rows in cut.tables.items()
-        ),
-        lambda: workspace.report(f"{asset.name}_unmatched_roots").replace(cut.unmatched_roots),
-    )
-    return Snapshots(dict(zip(cut.tables, written)), unmatched)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return _write_table(_stored_table(workspace, asset, name), rows, roots)
+
+    cut = cut_snapshots(tables, asset, roots, store)
+    return Snapshots(cut.tables, workspace.report(f"{asset.name}_unmatched_roots").replace(cut.unmatched_roots))
 
 
 def read_snapshot(workspace: Workspace, asset: Asset, table: str, snapshot_id: str) -> DataFrame:

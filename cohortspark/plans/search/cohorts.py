@@ -61,9 +61,8 @@ def search_post_filter(spark: SparkSession, data_dir: str, member: str = ANALYST
 def search_across_indexes(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
     """Find female samples and donors in one search of two indexes that have different fields."""
     repository = Repository(spark, data_dir)
-    donors = sole_rows(
-        repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound"), "root_id"
-    )
+    records = repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound")
+    donors = sole_rows(records, "root_id")
     listed = join_per_key(repository["snapshot_roots"].withColumnRenamed("root_value", "root_id"), donors, "root_id")
     donors = listed.groupBy(*donors.columns).agg(F.collect_set("snapshot_id").alias("snapshot_ids"))
     request = Request(q.bool_query(should=[q.term("gender", "female"), q.term("sex", "female")]))
@@ -108,7 +107,7 @@ def cohort_search_end_to_end(
     """
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
     samples, catalog = repository["sample_info"], repository.sample_snapshots()
-    # Documents are built from the root table alone, so that is all of the snapshots that is needed here.
+    # Documents are built from the root table alone, so no relationship has to be followed.
     asset = Asset("samples", "sample_info", "sample_id")
     cut = create_snapshots(workspace, {"sample_info": samples}, asset, repository.roots_of(catalog))
 

@@ -43,7 +43,11 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
+    """Submit independent Spark actions together, so that one's last tasks do not idle the cluster.
+
+    The actions may share only DataFrames that read from files. Spark evaluates expressions over rows
+    held in memory while it plans, and two threads doing so on one plan get wrong results.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

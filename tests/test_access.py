@@ -69,6 +69,16 @@ def test_counts_are_exact_however_many_snapshots_are_wide(spark, monkeypatch, wi
     assert {(member, kind): count for member, kind, count in tuples(counts)} == Counter(row[:2] for row in seen)
 
 
+def test_more_wide_snapshots_than_bits(spark):
+    ids = [str(n) for n in range(audience.MAX_WIDE_SNAPSHOTS + 8)]
+    documents = frame(
+        spark, "root_id string, snapshot_ids array<string>", [("all", ids), *((one, [one]) for one in ids)]
+    )
+    grants = access.reader_grants(policies_of(spark, ann=ids, bob=ids[::2]))
+    counts = audience.count_visible(documents, grants, wide_pairs=0)
+    assert tuples(counts) == [("ann", len(ids) + 1), ("bob", len(ids) // 2 + 1)]
+
+
 def test_changes_apply_in_order_of_their_ids(spark):
     log = [
         (3, "remove", "A"), (1, "add", "A"), (-2, "remove", "B"), (5, "add", "D"), (4, "remove", "D"), (9, "pause", "C")

@@ -1,12 +1,19 @@
-"""The example in the README runs as it is written."""
+"""The README stays true: its example runs as it is written, and it lists every job."""
 
 import json
 import re
 from pathlib import Path
 
+from cohortspark.jobs import all_jobs
 from cohortspark.plans.repository import SCHEMAS
 from tests.support import column, frame, policies_of, tuples
 
+README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+
+
+def test_every_job_is_listed():
+    assert sorted(re.findall(r"^- `(\w+)`:", README, re.MULTILINE)) == sorted(all_jobs())
+
 
 def test_example(spark, tmp_path):
     samples = [
@@ -23,7 +30,6 @@ def test_example(spark, tmp_path):
         "snapshot_roots": frame(spark, SCHEMAS["snapshot_roots"], roots),
         "policies": policies_of(spark, **{"ann@lab.example": ["S"]}),
     }
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    exec(re.search(r"```python\n(.*?)```", README, re.DOTALL)[1], names)
     assert tuples(names["response"].hits, "row_no", "root_id") == [(1, "a"), (2, "b")]
     assert column(names["response"].aggregations["populations"], "doc_count") == [2]

@@ -49,6 +49,20 @@ def test_snapshots_follow_lists_both_ways_and_can_be_read_singly(spark, workspac
     assert "PartitionFilters: [isnotnull(_folder" in executed_plan(single)
 
 
+def test_many_rows_held_in_memory_are_cut_right(spark, workspace):
+    numbers = range(20_000)
+    tables = {
+        "donor": frame(spark, "id int", [(n,) for n in numbers]),
+        "tissue": frame(spark, "id int, donors array<int>, assays array<int>", [(n, [n], [n]) for n in numbers]),
+        "assay": frame(spark, "id int", [(n,) for n in numbers]),
+    }
+    asset = Asset("lab", "donor", "id", CHAIN, columns={"tissue": ["id"]})
+    cut = snapshots.create_snapshots(
+        workspace, tables, asset, frame(spark, ROOTS, [("S", str(n)) for n in numbers[::2]])
+    )
+    assert column(cut.tables["tissue"], "id") == column(cut.tables["assay"], "id") == list(numbers[::2])
+
+
 def test_later_cuts_keep_earlier_snapshots_and_replace_those_cut_again(spark, workspace, configure):
     tables, asset = {"donor": frame(spark, "id string", [("a",), ("b",)])}, Asset("donors", "donor", "id")
     snapshots.create_snapshots(workspace, tables, asset, frame(spark, ROOTS, [("S", "a"), ("T", "a"), ("U", "a")]))
