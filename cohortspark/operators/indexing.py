@@ -56,7 +56,13 @@ def index_snapshots(
         catalog = named_snapshots(catalog, snapshot_names)
     index = without_helpers(index)
     source = root_table.withColumn("_root_id", F.col(root_column).cast("string"))
-    work = _match_roots(_fold_snapshots(catalog, roots, only_last=update and not keep_membership), source, index)
+    stored = index.selectExpr("root_id AS _root_id")
+    work = _fold_snapshots(catalog, roots, only_last=update and not keep_membership)
+    if snapshot_names is not None:
+        # Once Spark knows that the roots are few, it scans the two large tables without shuffling them.
+        work = materialize(work)
+        source, stored = (table.join(work, "_root_id", "left_semi") for table in (source, stored))
+    work = _match_roots(work, source, stored)
 
     reason = "if(_rows IS NULL, 'no row', 'several rows') AS reason"
     rejected = work.where("_rows IS DISTINCT FROM 1").selectExpr("_root_id AS root_id", reason)
@@ -75,9 +81,9 @@ def index_snapshots(
     new = built.selectExpr("_root_id AS root_id", "_snapshot_ids AS snapshot_ids", "_body.*")
 
     if not update:
-        stored = _add_memberships(index, work)
-        changed = stored.where("_changed").drop("_changed")
-        return IndexChange(union_all([stored.drop("_changed"), new]), union_all([changed, new]), rejected)
+        tagged = _add_memberships(index, work)
+        changed = tagged.where("_changed").drop("_changed")
+        return IndexChange(union_all([tagged.drop("_changed"), new]), union_all([changed, new]), rejected)
     if keep_membership:
         new = new.join(index.selectExpr("root_id", "snapshot_ids AS _earlier"), "root_id", "left")
         new = new.withColumn("snapshot_ids", append_missing("_earlier", "snapshot_ids")).drop("_earlier")
@@ -96,15 +102,14 @@ def _fold_snapshots(catalog: DataFrame, roots: DataFrame, only_last: bool) -> Da
     return listed.groupBy(F.col("root_value").alias("_root_id")).agg(joined["snapshot_id"].alias("_snapshot_ids"))
 
 
-def _match_roots(work: DataFrame, source: DataFrame, index: DataFrame) -> DataFrame:
+def _match_roots(work: DataFrame, source: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each root's number of source ``_rows`` and of ``_stored`` documents, null for none."""
-    rows = source.groupBy("_root_id").agg(F.count("*").alias("_rows"))
-    stored = index.groupBy(F.col("root_id").alias("_root_id")).agg(F.count("*").alias("_stored"))
-    matched = work.join(rows, "_root_id", "left").join(stored, "_root_id", "left")
-    matched, measured = materialize_measured(matched, repeated=F.count_if(F.col("_stored") > 1))
+    for name, table in (("_rows", source), ("_stored", stored)):
+        work = work.join(table.groupBy("_root_id").agg(F.count("*").alias(name)), "_root_id", "left")
+    work, measured = materialize_measured(work, repeated=F.count_if(F.col("_stored") > 1))
     if measured["repeated"]:
-        require_unique_roots(index)
-    return matched
+        require_unique_roots(stored.toDF("root_id"))
+    return work
 
 
 def _add_memberships(index: DataFrame, work: DataFrame) -> DataFrame:
