@@ -14,6 +14,7 @@ from cohortspark.sources.scratch import materialize
 POLICY = ["resource_type", "resource_id", "policy_name"]
 GRANT = [*POLICY, "member_email"]
 
+# How policies name the resource type of a snapshot and the one role that shows its documents.
 ON_SNAPSHOT = "resource_type = 'datasnapshot'"
 GRANTS_READING = f"{ON_SNAPSHOT} AND policy_name = 'reader'"
 

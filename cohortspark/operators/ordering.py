@@ -56,7 +56,7 @@ def running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], amou
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = sliced.repartitionById(shuffle_width(rows.sparkSession), "_slice")
-    # A cut lies in one group, so at most two rows per cut are broadcast.
+    # A cut lies in one group, so at most two rows per shuffle partition are broadcast.
     return placed.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns,
         (F.sum(amount).over(so_far) + F.zeroifnull("_earlier")).alias("running_total"),
