@@ -115,6 +115,19 @@ def connected_components(edges: DataFrame, near: str = "src") -> DataFrame:
     return labels
 
 
+def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the least one that the edges from ``left`` to ``right`` connect it to.
+
+    This is union-find on whole arrays: hook each edge's greater leader to its lesser, then flatten the trees.
+    """
+    leader = np.arange(count)
+    while (leader[left] != leader[right]).any():
+        np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    return leader
+
+
 def _merge_locally(edges: DataFrame, near: str, seed: int) -> DataFrame:
     """For each ``node``, as its ``component``, the node of least hash that any Arrow batch of edges connects it to."""
 
@@ -125,14 +138,7 @@ def _merge_locally(edges: DataFrame, near: str, seed: int) -> DataFrame:
             hashes[ends] = np.concatenate([batch["src_hash"], batch["dst_hash"]])
             by_hash = np.argsort(hashes)
             nodes, hashes = nodes[by_hash], hashes[by_hash]
-            left, right = np.argsort(by_hash)[ends].reshape(2, -1)
-
-            # Union-find on whole arrays: hook each edge's greater leader to its lesser, then flatten the trees.
-            leader = np.arange(len(nodes))
-            while (leader[left] != leader[right]).any():
-                np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
+            leader = least_connected(len(nodes), *np.argsort(by_hash)[ends].reshape(2, -1))
             yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "hash": hashes[leader]})
 
     hashes = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_hash") for end in ("src", "dst"))
