@@ -1,10 +1,13 @@
 """Folders on the file system that Spark itself reads and writes, with the same credentials."""
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Names the folder for a local session without ``spark.checkpoint.dir``, which otherwise uses its warehouse.
+LOCAL_FOLDER_VARIABLE = "COHORTSPARK_LOCAL_DIR"
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
@@ -80,5 +83,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortspark-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/cohortspark"

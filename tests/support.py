@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +77,18 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def written_rows(folder: str) -> list[int]:
+    """The number of rows that each write to a table has put on disk, oldest first."""
+    writes = sorted(path for path in Path(folder).iterdir() if path.name.isdecimal())
+    return [sum(pq.read_metadata(file).num_rows for file in write.rglob("*.parquet")) for write in writes]
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = column(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
