@@ -20,7 +20,7 @@ from cohortspark.sources.folders import Folder
 DELETED = "_deleted"
 _MANIFEST = "_MANIFEST"
 
-# Every read applies the upserts made since the table was last rewritten, so their number is kept low.
+# Every read applies the pending upserts, so when there are this many they are folded into one.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -74,23 +74,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned DataFrame."""
-        manifest = self._written_manifest()
-        schema = StructType.fromJson(manifest.schema)
-        if not any(part["upsert"] for part in manifest.parts):
-            scans = [self._scan(schema, part["folders"]) for part in manifest.parts]
-            return reduce(DataFrame.unionByName, scans or [self._scan(schema, [])])
-
-        schema.add(DELETED, BooleanType())
-        scans, overrides, key = [], [], F.struct(*manifest.key)
-        for number, part in enumerate(manifest.parts):
-            scans.append(self._scan(schema, part["folders"]).withColumn("_part", F.lit(number)))
-            if part["upsert"] and number > 0:
-                overrides.append(scans[-1].select(key.alias("_key"), F.lit(number).alias("_upserted_in")))
-        rows = reduce(DataFrame.unionByName, scans).where(f"{DELETED} IS NOT TRUE")
-        if overrides:
-            is_outdated = (key == F.col("_key")) & (F.col("_part") < F.col("_upserted_in"))
-            rows = rows.join(reduce(DataFrame.union, overrides).distinct(), is_outdated, "left_anti")
-        return rows.drop(DELETED, "_part")
+        return self._read(self._written_manifest())
 
     def declare(self, schema: StructType) -> None:
         """Give the table these columns, starting it empty if need be. Stored rows read new columns as null."""
@@ -122,27 +106,58 @@ class StoredTable:
         if manifest.key not in ([], list(key)):
             raise ValueError(f"{self.folder.path} is keyed by {manifest.key}, not {list(key)}")
         if sum(part["upsert"] for part in manifest.parts) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-            manifest = self._manifest()
+            self._fold(manifest)
         manifest.key = list(key)
         return self._write(rows, manifest, progress, upsert=True)
 
+    def _read(self, manifest: _Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        if not any(part["upsert"] for part in manifest.parts):
+            scans = [self._scan(schema, part["folders"]) for part in manifest.parts]
+            return reduce(DataFrame.unionByName, scans or [self._scan(schema, [])])
+
+        schema.add(DELETED, BooleanType())
+        scans, overrides, key = [], [], F.struct(*manifest.key)
+        for number, part in enumerate(manifest.parts):
+            scans.append(self._scan(schema, part["folders"]).withColumn("_part", F.lit(number)))
+            if part["upsert"] and number > 0:
+                overrides.append(scans[-1].select(key.alias("_key"), F.lit(number).alias("_upserted_in")))
+        rows = reduce(DataFrame.unionByName, scans).where(f"{DELETED} IS NOT TRUE")
+        if overrides:
+            is_outdated = (key == F.col("_key")) & (F.col("_part") < F.col("_upserted_in"))
+            rows = rows.join(reduce(DataFrame.union, overrides).distinct(), is_outdated, "left_anti")
+        return rows.drop(DELETED, "_part")
+
+    def _fold(self, manifest: _Manifest) -> None:
+        """Rewrite all parts but the first as the keys that they override and the rows that remain of them."""
+        base, *later = manifest.parts
+        schema = StructType.fromJson(manifest.schema)
+        upserts = (self._scan(schema, part["folders"]) for part in later if part["upsert"])
+        upserted = reduce(DataFrame.unionByName, upserts)
+        overridden = upserted.select(*manifest.key, *self._partition_by).distinct().withColumn(DELETED, F.lit(True))
+        remaining = self._read(_Manifest(manifest.schema, manifest.key, later))
+        manifest.parts = [base]
+        self._add_part(overridden, manifest, upsert=True)
+        self._add_part(remaining.hint("rebalance"), manifest, upsert=False)
+
     def _write(
         self, rows: DataFrame, manifest: _Manifest, progress: Progress | None = None, upsert: bool = False
     ) -> DataFrame:
         manifest.add_columns(rows.drop(DELETED).schema)
-        name = self.folder.next_number()
-        target = self.folder / name
-        rows.write.parquet(target.path, partitionBy=self._partition_by or None)
+        name = self._add_part(rows, manifest, upsert)
+        if progress is not None:
+            manifest.progress[progress.job] = progress.step
+        (self.folder / name).write_note(_MANIFEST, json.dumps(asdict(manifest)))
+        return self._scan(rows.schema, [name])
 
+    def _add_part(self, rows: DataFrame, manifest: _Manifest, upsert: bool) -> str:
+        name = self.folder.next_number()
+        rows.write.parquet((self.folder / name).path, partitionBy=self._partition_by or None)
         # Spark cannot read two partitioned folders in one scan.
         if upsert or self._partition_by or not manifest.parts or manifest.parts[-1]["upsert"]:
             manifest.parts.append({"upsert": upsert, "folders": []})
         manifest.parts[-1]["folders"].append(name)
-        if progress is not None:
-            manifest.progress[progress.job] = progress.step
-        target.write_note(_MANIFEST, json.dumps(asdict(manifest)))
-        return self._scan(rows.schema, [name])
+        return name
 
     def _manifest(self) -> _Manifest:
         for name in self.folder.numbered():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.sources import folders, tables
 from cohortspark.sources.scratch import materialize, materialize_counted
 from cohortspark.sources.tables import Progress
-from tests.support import at, frame, tuples
+from tests.support import at, frame, tuples, written_rows
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
@@ -40,6 +40,17 @@ def test_upserts_appends_and_deletes_apply_in_order_across_rewrites(spark, works
         table.upsert(table.read(), ["v"])
 
 
+def test_small_upserts_never_rewrite_the_base(spark, workspace):
+    table = workspace.table("large")
+    table.replace(spark.range(1000).withColumn("version", F.lit(0)))
+    for version in range(1, 41):
+        change = [(version % 25, version, version == 20)]
+        table.upsert(frame(spark, "id long, version int, _deleted boolean", change), ["id"])
+    assert max(written_rows(table.folder.path)[1:]) <= 25
+    expected = dict.fromkeys(range(1000), 0) | {version % 25: version for version in range(1, 41)}
+    assert tuples(table.read()) == [row for row in expected.items() if row[0] != 20]
+
+
 def test_columns_can_be_added_but_not_retyped(spark, workspace):
     table = workspace.table("growing")
     table.append(frame(spark, "a int", [(1,)]))
@@ -63,7 +74,7 @@ def test_exports_read_back_unchanged(spark, workspace):
 
 def test_scratch_tables_are_in_the_shared_folder(spark):
     stored, count = materialize_counted(spark.range(5))
-    root = folders.Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    root = folders.Folder(spark, spark.conf.get("spark.checkpoint.dir"))
     assert count == 5 and all(root.qualified().partition(":")[2] in path for path in stored.inputFiles())
     assert materialize_counted(spark.range(5).where("false"))[1] == 0
     assert materialize(spark.range(0).withColumn("part", F.lit(1)), ["part"]).count() == 0
