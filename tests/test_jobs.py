@@ -14,8 +14,8 @@ JOBS = all_jobs()
 EXACT_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job) or hasattr(brute_force, name)]
 
 
-def check_job(spark, name: str, data_dir: str) -> None:
-    rows = JOBS[name](spark, data_dir)
+def check_job(spark, name: str, data_dir: str, **arguments) -> None:
+    rows = JOBS[name](spark, data_dir, **arguments)
     if sql := equivalent_sql(JOBS[name]):
         assert_matches_sql(rows, sql, data_dir)
     else:
