@@ -3,6 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In this order: the marks of as_file_path, what Hadoop refuses, what hides a file, what names a compression,
+# and the empty name of an object that ends in a slash.
+_ESCAPES = {
+    "%": "%25",
+    "~": "%7E",
+    ":": "%3A",
+    "(?<![^/])_": "%5F",
+    r"(?<![^/])\.": "%2E",
+    r"(?i)\.(?=(gz|gzip|bz2|deflate|snappy|lz4|zstd?)\z)": "%2E",
+    r"(?<![^/])\z": "%",
+}
+_MAX_NAME_BYTES = 245
+
 
 def after_prefix(path: Column | str, prefix: str) -> Column:
     """The rest of a path that starts with ``prefix``."""
@@ -39,10 +52,25 @@ def derive_key(name: Column, pattern: str, replacement: str) -> Column:
 
 
 def as_file_path(object_name: Column | str) -> Column:
-    """A bucket's object name as a path that a file system can hold: empty, ``.`` and ``..`` segments get a ``~``."""
-    return F.regexp_replace(object_name, r"(?<![^/])(?=~|\.{0,2}(?![^/]))", "~")
+    """A bucket's object name as a path that a file system can hold, and that Spark reads as plain text.
+
+    Folders end in ``~``, so that ``a`` can stand beside ``a/b``, and a name that is too long goes on in a
+    folder that ends in ``~~``. Characters with a meaning are percent-encoded.
+    """
+    for pattern, code in _ESCAPES.items():
+        object_name = F.regexp_replace(object_name, pattern, code)
+
+    def shorten(name: Column) -> Column:
+        continued = F.regexp_replace(name, r"(?s)(.{1,60})(?=[^_.])", "$1~~/")
+        return F.when(F.octet_length(name) > _MAX_NAME_BYTES, continued).otherwise(name)
+
+    return F.array_join(F.transform(F.split(object_name, "/"), shorten), "~/")
 
 
 def as_object_name(file_path: Column | str) -> Column:
     """The reverse of :func:`as_file_path`."""
-    return F.regexp_replace(file_path, "(?<![^/])~", "")
+    return percent_decoded(F.regexp_replace(file_path, r"~~/|~|%\z", ""))
+
+
+def percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

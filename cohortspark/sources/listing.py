@@ -6,53 +6,64 @@ less than an alignment file. So tasks reach the file system through Arrow and st
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortspark.functions.text import wildcard_match
 from cohortspark.session import shuffle_width
 from cohortspark.sources.folders import Folder
+from cohortspark.sources.scratch import materialize_measured
 
-# Subfolders are shared out among tasks down to this depth. Below it a task walks its own subtree.
-SHARED_LEVELS = 2
 READ_BYTES = 8 << 20
 
 
 def list_files(spark: SparkSession, root: str, folder: str = "", names: Sequence[str] = ("*",)) -> DataFrame:
-    """``relative_path`` to ``root`` and ``content_bytes`` of the files at any depth under ``folder``.
+    """``relative_path`` to ``root`` and ``content_bytes`` of the file ``folder``, or of those at any depth under it.
 
-    A file is listed if its name fits one of the wildcard patterns ``names``.
+    A file is listed if its name fits one of the wildcard patterns ``names``. The folders of each level
+    are shared out among tasks.
     """
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit(folder.strip("/")).alias("relative_path"), F.lit(None).cast("bigint").alias("content_bytes")
-    )
     system, base = _locate(spark, root)
-    for level in range(SHARED_LEVELS + 1):
-        opened = entries.mapInPandas(_folder_opener(system, base, recursive=level == SHARED_LEVELS), entries.schema)
-        entries = opened.repartition(shuffle_width(spark), "relative_path")
-    name = F.substring_index("relative_path", "/", -1)
-    return entries.where(F.array_contains(F.array(*(wildcard_match(name, pattern) for pattern in names)), True))
-
-
-def _folder_opener(system: fs.FileSystem, base: str, recursive: bool):
-    """A task that replaces each folder, an entry without a size, by what it holds."""
 
     def open_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path in (f"{base}/{name}".rstrip("/") for batch in batches for name in batch["relative_path"]):
+            own = system.get_file_info(path)
+            found = [own] if own.is_file else system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            yield pd.DataFrame([(entry.path[len(base) + 1 :], entry.size) for entry in found])
+
+    folders = spark.range(1, numPartitions=1).select(F.lit(folder.strip("/")).alias("relative_path"))
+    count, levels = 1, []
+    while count:
+        entries = folders.mapInPandas(open_folders, "relative_path string, content_bytes bigint")
+        entries, measured = materialize_measured(entries, folders=F.count_if(F.isnull("content_bytes")))
+        levels.append(entries.where("content_bytes IS NOT NULL"))
+        count = measured["folders"]
+        folders = entries.where("content_bytes IS NULL").repartition(max(1, min(count, shuffle_width(spark))))
+    return reduce(DataFrame.union, levels).where(is_named("relative_path", names))
+
+
+def is_named(path: Column | str, names: Sequence[str]) -> Column:
+    """Whether the last segment of a path fits one of the wildcard patterns ``names``."""
+    name = F.substring_index(path, "/", -1)
+    return F.array_contains(F.array(*(wildcard_match(name, pattern) for pattern in names)), True)
+
+
+def with_bodies(files: DataFrame, root: str) -> DataFrame:
+    """Add the whole text of each listed file as ``body``."""
+    system, base = _locate(files.sparkSession, root)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            is_folder = batch["content_bytes"].isna()
-            yield batch[~is_folder]
-            for path in batch.loc[is_folder, "relative_path"]:
-                selector = fs.FileSelector(f"{base}/{path}".rstrip("/"), allow_not_found=True, recursive=recursive)
-                found = [entry for entry in system.get_file_info(selector) if entry.is_file or not recursive]
-                yield pd.DataFrame(
-                    [(entry.path[len(base) + 1 :], entry.size) for entry in found], columns=batch.columns
-                )
+            for row, path in enumerate(batch["relative_path"]):
+                with system.open_input_stream(f"{base}/{path}") as stream:
+                    yield batch.iloc[[row]].assign(body=stream.read().decode(errors="replace"))
 
-    return open_folders
+    return files.mapInPandas(read, StructType([*files.schema, StructField("body", StringType())]))
 
 
 def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha256",)) -> DataFrame:
@@ -91,6 +102,7 @@ def write_files(rows: DataFrame, root: str) -> None:
     if Folder(rows.sparkSession, root).exists():
         raise FileExistsError(root)
     system, base = _locate(rows.sparkSession, root)
+    system.create_dir(base)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,11 +1,21 @@
 """Raw text files, either on storage or held in the cells of a table, as lines or as whole bodies."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.paths import percent_decoded
+from cohortspark.sources.folders import Folder
+from cohortspark.sources.listing import list_files, with_bodies
+
+_MARKERS = r"/(_SUCCESS\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/)"
+# The names that Spark's file sources pass over: below the path that they are given, or that path if it is a file.
+_HIDDEN = r"(/|\A(?![^/]*/))(\.|_(?!(common_)?metadata|[^/]*=))|\._COPYING_\z"
+
 
 class RawFiles(ABC):
     """Every DataFrame returned here names the file in ``_source_path``."""
@@ -56,31 +66,37 @@ class InlineFiles(RawFiles):
 
 
 class StoredFiles(RawFiles):
-    """The files at or under ``path``. Their lines are read in splits, so a file may be of any size."""
+    """The files at or under ``path``, whatever their names, but for the markers that Spark's writers leave.
+
+    Lines are read in splits, so a file may be of any size. Spark's reader passes over names that start
+    with ``_`` or ``.``, so those files are read whole by tasks of their own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        folder = Folder(spark, path)
+        if not folder.exists():
+            raise FileNotFoundError(path)
         self._spark = spark
-        self._path = str(path)
+        self._path = folder.qualified()
+        self._parent, _, self._name = self._path.rpartition("/")
 
     def paths(self) -> DataFrame:
-        # A scan gives no row for an empty file, but Spark's listing for the scan has it.
-        return self._spark.createDataFrame([(path,) for path in self._scan().inputFiles()], "_source_path string")
+        return self._listing.select("_source_path")
 
     def bodies(self) -> DataFrame:
-        return self._scan(wholetext=True).select(
-            F.input_file_name().alias("_source_path"), F.col("value").alias("_body")
-        )
+        bodies = self._scan(wholetext=True).select(_scanned_path(), F.col("value").alias("_body"))
+        return bodies.unionByName(self._hidden.bodies())
 
     def lines(self, skip: int = 0) -> DataFrame:
         # The offset of the line's split in KiB, then the line's 33-bit serial number within its task.
         split = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), 33)
         position = split + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
         lines = self._scan(lineSep="\n").select(
-            F.input_file_name().alias("_source_path"),
+            _scanned_path(),
             position.alias("_position"),
             F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("_text"),
         )
-        lines = lines.where("_text <> ''")
+        lines = lines.where("_text <> ''").unionByName(self._hidden.lines())
         if not skip:
             return lines
         line_no = F.row_number().over(Window.partitionBy("_source_path").orderBy("_position"))
@@ -97,8 +113,24 @@ class StoredFiles(RawFiles):
         headed = lines.join(layouts.hint("rebalance"), "_source_path")
         return headed.withColumn("_is_header", F.col("_position") == F.col("_first")).drop("_first")
 
+    @cached_property
+    def _listing(self) -> DataFrame:
+        listed = list_files(self._spark, self._parent, self._name).where(~F.col("relative_path").rlike(_MARKERS))
+        return listed.withColumn("_source_path", F.concat(F.lit(f"{self._parent}/"), "relative_path"))
+
+    @cached_property
+    def _hidden(self) -> InlineFiles:
+        hidden = with_bodies(self._listing.where(F.col("relative_path").rlike(_HIDDEN)), self._parent)
+        return InlineFiles(hidden.selectExpr("_source_path AS source_path", "body"))
+
     def _scan(self, **options) -> DataFrame:
-        return self._spark.read.text(self._path, recursiveFileLookup=True, **options)
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path)
+        return self._spark.read.text(literal_path, recursiveFileLookup=True, **options)
+
+
+def _scanned_path() -> Column:
+    """The path of the file being read, spelled as a listing spells it."""
+    return percent_decoded(F.regexp_replace(F.input_file_name(), "^([^/]*):///", "$1:/")).alias("_source_path")
 
 
 def spread_records(bodies: DataFrame, records: Column) -> DataFrame:
