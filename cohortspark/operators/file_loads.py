@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.checksums import base64_bytes, checksum_of, derived_uuid, md5_hex
@@ -13,11 +13,11 @@ from cohortspark.functions.times import instant
 from cohortspark.model import STRING, Table
 from cohortspark.operators.frames import latest_rows
 from cohortspark.operators.ordering import number_rows, running_total, top_rows
-from cohortspark.operators.skew import salted_join, with_group_totals
+from cohortspark.operators.skew import join_per_key, salted_join, with_group_totals
 from cohortspark.sources.json_formats import JsonLines
-from cohortspark.sources.raw_files import RawFiles
+from cohortspark.sources.raw_files import RawFiles, StoredFiles
 from cohortspark.sources.scratch import materialize
-from cohortspark.sources.tables import Progress, StoredTable
+from cohortspark.sources.tables import StoredTable
 
 JOB = ["load_tag", "job_id"]
 MICROS_PER_SECOND = 1_000_000
@@ -64,34 +64,58 @@ def manifest_slice(manifest: DataFrame, first: int, last: int) -> DataFrame:
     return head.where(F.col("line_no") > head.agg(F.max("line_no") - last).scalar())
 
 
-def read_control_files(files: RawFiles, load_tag: str, job_id: str) -> DataFrame:
-    """The waiting lines of a job whose requests are JSON lines, in the order written. A bad line is an error."""
-    parsed = JsonLines(field_names=_CONTROL_FIELDS).parse(
+def read_control_files(files: RawFiles, load_tag: str | DataFrame) -> DataFrame:
+    """The waiting lines of control files, in the order of their paths and then as written, with each one's ``line_no``.
+
+    A control file is one job, whose requests are JSON lines. It is named after the file and runs under
+    ``load_tag``, unless that is a table with the ``load_tag`` and ``job_id`` of every ``control_file``. A line
+    that is no such request has no paths.
+    """
+    parsed = JsonLines(field_names=_CONTROL_FIELDS, lenient=True).parse(
         files, Table("control", dict.fromkeys(_CONTROL_FIELDS, STRING))
     )
-    lines = number_rows(parsed, [], ["_source_path", "_position"])
-    if bad := lines.where("_error IS NOT NULL OR source_path IS NULL OR target_path IS NULL").take(1):
-        raise ValueError(f"request {bad[0]['row_no']} is not an object with a sourcePath and a targetPath")
-    job = [F.lit(load_tag).alias("load_tag"), F.lit(job_id).alias("job_id")]
-    return lines.select(F.col("row_no").alias("line_id"), *job, *_CONTROL_FIELDS)
-
-
-def decide_loads(waiting: DataFrame, listing: DataFrame, catalog: DataFrame, max_failed: int | None = 0) -> DataFrame:
-    """The outcome of each waiting line, as if every job took its lines in order of ``line_id``.
-
-    A line fails if its target does not start with ``/``, is in the catalog or on an earlier waiting line,
-    or if its source is not listed. A job stops at the failure that exceeds ``max_failed``, and its later
-    lines stay ``not_tried``; with None it never stops.
+    lines = materialize(number_rows(parsed.drop("_error", "_text"), [], ["_source_path", "_position"]))
+    lines = with_group_totals(lines, ["_source_path"], "row_no", _first=(F.min, "row_no")).selectExpr(
+        "_source_path AS control_file", "row_no AS line_id", "row_no - _first + 1 AS line_no", *_CONTROL_FIELDS
+    )
+    if isinstance(load_tag, str):
+        return lines.withColumnRenamed("control_file", "job_id").withColumn("load_tag", F.lit(load_tag))
+    return join_per_key(lines, load_tag, "control_file").drop("control_file")
+
+
+def decide_loads(
+    waiting: DataFrame,
+    listing: DataFrame,
+    catalog: DataFrame,
+    max_failed: int | None = 0,
+    job: Sequence[str] = ("job_id",),
+) -> DataFrame:
+    """The outcome of each waiting line, as if every ``job`` took its lines in order of ``line_id``.
+
+    A line fails if it lacks a path, if its target does not start with ``/``, is in the catalog or on an
+    earlier waiting line, or if its source is not listed. A job stops at the failure that exceeds
+    ``max_failed``, and its later lines stay ``not_tried``; with None it never stops.
+
+    A file's id follows from its line. So a line whose own file is in the catalog has succeeded before,
+    and does so again, without being ``_is_new``.
     """
-    optional = (name if name in waiting.columns else f"string(NULL) AS {name}" for name in _DESCRIPTIVE)
+    defaults = {"line_no": "line_id", **dict.fromkeys(_DESCRIPTIVE, "string(NULL)")}
+    optional = (name if name in waiting.columns else f"{value} AS {name}" for name, value in defaults.items())
     lines = waiting.selectExpr("line_id", *JOB, "source_path", "target_path", *optional)
+    file_id = derived_uuid("job_id", F.col("line_no").alias("line_id"), "target_path")
+    stored = F.struct("file_id", "load_tag", "size_bytes", checksum_of("checksums", "md5").alias("md5"))
     first_claims = lines.groupBy("target_path").agg(F.min("line_id").alias("line_id"))
-    free = first_claims.join(catalog.selectExpr("file_path AS target_path"), "target_path", "left_anti")
-    checked = lines.join(listing.select("source_path", "size_bytes", "md5_base64"), "source_path", "left")
-    checked = checked.join(free.selectExpr("line_id", "true AS _is_free"), "line_id", "left")
+    checked = (
+        lines.join(listing.select("source_path", "size_bytes", "md5_base64"), "source_path", "left")
+        .join(catalog.select(F.col("file_path").alias("target_path"), stored.alias("_file")), "target_path", "left")
+        .join(first_claims.selectExpr("line_id", "true AS _is_first"), "line_id", "left")
+    )
+    is_loaded = F.col("_file.file_id").eqNullSafe(file_id) & F.col("_file.load_tag").eqNullSafe(F.col("load_tag"))
     error = (
-        F.when(~F.col("target_path").startswith("/"), "bad_target")
-        .when(F.isnull("_is_free"), "target_exists")
+        F.when(F.isnull("source_path") | F.isnull("target_path"), "bad_line")
+        .when(is_loaded, None)
+        .when(~F.col("target_path").startswith("/"), "bad_target")
+        .when(F.isnotnull("_file") | F.isnull("_is_first"), "target_exists")
         .when(F.isnull("size_bytes"), "missing_source")
     )
     checked = checked.withColumn("_error", error)
@@ -99,36 +123,38 @@ def decide_loads(waiting: DataFrame, listing: DataFrame, catalog: DataFrame, max
         checked = checked.withColumn("_stop", F.lit(None))
     else:
         checked = materialize(checked)
-        checked = salted_join(checked, _nth_failure(checked, max_failed + 1), ["job_id"], "line_id", "left")
+        checked = salted_join(checked, _nth_failure(checked, max_failed + 1, job), job, "line_id", "left")
 
     state = (
-        F.when(F.col("line_id") > F.col("_stop"), "not_tried")
+        F.when((F.col("line_id") > F.col("_stop")) & ~is_loaded, "not_tried")
         .when(F.isnull("_error"), "succeeded")
         .otherwise("failed")
     )
-    succeeded = state == "succeeded"
-    return checked.select(
+    source = F.struct(file_id.alias("file_id"), "load_tag", "size_bytes", md5_hex("md5_base64").alias("md5"))
+    succeeded = F.col("load_state") == "succeeded"
+    loaded = F.when(succeeded, F.coalesce("_file", source))
+    decided = checked.withColumn("load_state", state).withColumn("_loaded", loaded)
+    return decided.select(
         *lines.columns,
-        state.alias("load_state"),
-        F.when(state == "failed", F.col("_error")).alias("error_code"),
-        F.when(succeeded, F.col("size_bytes")).alias("size_bytes"),
-        F.when(succeeded, md5_hex("md5_base64")).alias("md5"),
-        F.when(succeeded, derived_uuid("job_id", "line_id", "target_path")).alias("file_id"),
+        "load_state",
+        F.when(F.col("load_state") == "failed", F.col("_error")).alias("error_code"),
+        *(f"_loaded.{name}" for name in ("size_bytes", "md5", "file_id")),
+        (succeeded & F.isnull("_file")).alias("_is_new"),
     )
 
 
-def _nth_failure(checked: DataFrame, nth: int) -> DataFrame:
-    failures = checked.where("_error IS NOT NULL").select("job_id", "line_id")
+def _nth_failure(checked: DataFrame, nth: int, job: Sequence[str]) -> DataFrame:
+    failures = checked.where("_error IS NOT NULL").select(*job, "line_id")
     if nth <= _LARGEST_TOP_K:
-        numbered = top_rows(failures, ["line_id"], nth, ["job_id"])
+        numbered = top_rows(failures, ["line_id"], nth, job)
     else:
-        numbered = number_rows(failures, ["job_id"], ["line_id"])
-    return numbered.where(F.col("row_no") == nth).selectExpr("job_id", "line_id AS _stop")
+        numbered = number_rows(failures, job, ["line_id"])
+    return numbered.where(F.col("row_no") == nth).selectExpr(*job, "line_id AS _stop")
 
 
 @dataclass(frozen=True)
 class BulkLoader:
-    """Runs bulk loads against a written file catalog and keeps a result for every line."""
+    """Runs bulk loads against a written file catalog and keeps the latest result of every line."""
 
     catalog: StoredTable
     results: StoredTable
@@ -137,23 +163,20 @@ class BulkLoader:
         self,
         waiting: DataFrame,
         listing: DataFrame,
-        run_id: str,
         max_failed: int | None = 0,
+        job: Sequence[str] = ("job_id",),
         now: datetime | None = None,
     ) -> DataFrame:
-        """Decide the waiting lines, register the files that succeed, and return the results.
+        """Decide all waiting lines, register the files that succeed, and return the results.
 
-        The results are written first and the catalog then gets all their files in one write. Repeating a
-        ``run_id`` only does what is left of those two steps, so no file is registered twice.
+        The results are written first and the catalog then gets the new files in one write. A later run, or one
+        after a stop, decides every line against the catalog as it is then, and registers no file twice.
         """
-        progress = Progress(f"bulk load {run_id}")
-        if not self.results.has_taken(progress):
-            decided = decide_loads(waiting, listing, self.catalog.read(), max_failed)
-            self.results.append(decided.withColumn("run_id", F.lit(run_id)), progress)
-        results = self.results.read().where(F.col("run_id") == run_id)
+        decided = decide_loads(waiting, listing, self.catalog.read(), max_failed, job)
+        results = self.results.upsert(decided, [*JOB, "line_no"])
 
         md5 = F.when(F.isnotnull("md5"), F.struct(F.lit("md5").alias("checksum_type"), F.col("md5").alias("checksum")))
-        files = results.where("load_state = 'succeeded'").select(
+        files = results.where("_is_new").select(
             "file_id",
             F.col("target_path").alias("file_path"),
             "size_bytes",
@@ -162,8 +185,25 @@ class BulkLoader:
             *_DESCRIPTIVE,
             "load_tag",
         )
-        self.catalog.append(files, progress)
-        return results
+        self.catalog.append(files)
+        return results.drop("_is_new")
+
+    def run_control_files(
+        self, source: str | RawFiles, listing: DataFrame, load_tag: str | DataFrame, max_failed: int | None = 0
+    ) -> DataFrame:
+        """Run the control files at a path, as :func:`read_control_files` reads them, and summarize each.
+
+        A summary has the lines by state, the bytes loaded, and the number and error of the first line that failed.
+        """
+        files = source if isinstance(source, RawFiles) else StoredFiles(listing.sparkSession, source)
+        results = self.run(read_control_files(files, load_tag), listing, max_failed, JOB)
+        failed_line = F.when(F.col("load_state") == "failed", F.col("line_no"))
+        return results.groupBy(*JOB).agg(
+            *_counts_by_state(),
+            F.zeroifnull(F.sum("size_bytes")).alias("loaded_bytes"),
+            F.min(failed_line).alias("failed_line_no"),
+            F.min_by("error_code", failed_line).alias("error_code"),
+        )
 
 
 def lines_to_retry(results: DataFrame) -> DataFrame:
@@ -176,17 +216,19 @@ def lines_to_retry(results: DataFrame) -> DataFrame:
 
 def summarize_jobs(results: DataFrame, max_failed: int | None = 0) -> DataFrame:
     """Each job's files by state and whether it kept its failure budget, with the totals of its load tag."""
-    by_state = (
-        F.count_if(F.col("load_state") == state).alias(f"{state}_files")
-        for state in ("succeeded", "failed", "not_tried")
-    )
-    jobs = results.groupBy(*JOB).agg(F.count("*").alias("total_files"), *by_state)
+    jobs = results.groupBy(*JOB).agg(*_counts_by_state())
     jobs = jobs.withColumn("within_budget", F.lit(True) if max_failed is None else F.col("failed_files") <= max_failed)
     return with_group_totals(
         jobs, ["load_tag"], "job_id", tag_total_files=(F.sum, "total_files"), tag_failed_files=(F.sum, "failed_files")
     )
 
 
+def _counts_by_state() -> list[Column]:
+    states = ("succeeded", "failed", "not_tried")
+    by_state = (F.count_if(F.col("load_state") == state).alias(f"{state}_files") for state in states)
+    return [F.count("*").alias("total_files"), *by_state]
+
+
 def superseded_jobs(results: DataFrame) -> DataFrame:
     """The first job of each load tag that has been run more than once."""
     per_tag = results.groupBy("load_tag").agg(

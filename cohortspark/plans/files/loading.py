@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.paths import as_file_path, as_object_name, folder_of
+from cohortspark.functions.paths import after_prefix, as_file_path, as_object_name, folder_of
 from cohortspark.operators import file_loads
 from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM
 from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, Repository
 from cohortspark.session import run_concurrently
-from cohortspark.sources.listing import list_files, with_digests, write_files
+from cohortspark.sources.listing import is_named, list_files, with_digests, write_files
 from cohortspark.sources.workspace import Workspace
 
 NIGHTLY_TAG = "nightly-sync"
@@ -23,17 +23,22 @@ def list_source_files(
     folder: str = "tables",
     names: Sequence[str] = ("*.json", "*.tsv"),
 ) -> DataFrame:
-    """Mirror the bucket's text files as a folder tree, then list its table files with measured size and SHA-256."""
+    """Mirror the text files of a folder of the bucket as a tree, then list them with measured size and SHA-256."""
     mirror = Workspace(spark, output_dir).new_folder("intake")
-    # An object whose name ends in a slash only stands for a folder.
-    objects = Repository(spark, data_dir)["source_objects"].where("body IS NOT NULL AND NOT endswith(source_path, '/')")
-    in_bucket = file_loads.listed_under(objects, INTAKE_BUCKET, target_prefix="")
-    write_files(in_bucket.withColumn("relative_path", as_file_path("target_path")), mirror)
-    listed = with_digests(list_files(spark, mirror, folder, names), mirror)
-    listed = listed.withColumn("relative_path", as_object_name("relative_path"))
+    prefix = f"{folder.strip('/')}/".lstrip("/")
+    mirror_objects(Repository(spark, data_dir)["source_objects"], INTAKE_BUCKET + prefix, mirror)
+    object_name = F.concat(F.lit(prefix), as_object_name("relative_path"))
+    listed = with_digests(list_files(spark, mirror).where(is_named(object_name, names)), mirror)
+    listed = listed.withColumn("relative_path", object_name)
     return listed.select("relative_path", folder_of("relative_path").alias("folder"), "content_bytes", "sha256")
 
 
+def mirror_objects(objects: DataFrame, prefix: str, root: str) -> None:
+    """Write the bodies of the objects under ``prefix`` to the new folder ``root``, named by :func:`as_file_path`."""
+    under = objects.where(F.isnotnull("body") & F.col("source_path").startswith(prefix))
+    write_files(under.withColumn("relative_path", as_file_path(after_prefix("source_path", prefix))), root)
+
+
 def bam_load_manifest(
     spark: SparkSession,
     data_dir: str,
@@ -61,32 +66,28 @@ def bam_load_manifest(
     return file_loads.manifest_slice(manifest, first, batch_size if last is None else last)
 
 
-def bulk_file_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed: int = 0, run_id: str = "waiting"
-) -> DataFrame:
+def bulk_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed: int = 0) -> DataFrame:
     """Run the waiting load requests: register each good file, and stop a job once its failure budget is spent."""
     repository = Repository(spark, data_dir)
     waiting = repository["file_loads"].where("load_state = 'not_tried'")
-    return _run_loads(repository, Workspace(spark, output_dir), waiting, run_id, max_failed)
+    return _run_loads(repository, Workspace(spark, output_dir), waiting, "file_load_jobs", max_failed)
 
 
-def retry_failed_loads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = "retry"
-) -> DataFrame:
+def retry_failed_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try once more, without a failure budget, every file that failed and has not succeeded under its load tag."""
     repository = Repository(spark, data_dir)
     failed = file_loads.lines_to_retry(repository["file_loads"])
-    return _run_loads(repository, Workspace(spark, output_dir), failed, run_id, max_failed=None)
+    return _run_loads(repository, Workspace(spark, output_dir), failed, "file_load_retries", max_failed=None)
 
 
 def _run_loads(
-    repository: Repository, workspace: Workspace, lines: DataFrame, run_id: str, max_failed: int | None
+    repository: Repository, workspace: Workspace, lines: DataFrame, report: str, max_failed: int | None
 ) -> DataFrame:
     loader = file_loads.BulkLoader(workspace.table("file_catalog"), workspace.table("file_load_results"))
     loader.catalog.create(repository["file_catalog"])
-    results = loader.run(lines, repository["source_objects"], run_id, max_failed)
-    workspace.report(f"file_load_jobs/{run_id}").replace(file_loads.summarize_jobs(results, max_failed))
-    return results.drop("source_path", "description", "mime_type", "run_id")
+    results = loader.run(lines, repository["source_objects"], max_failed)
+    workspace.report(report).replace(file_loads.summarize_jobs(results, max_failed))
+    return results.drop("source_path", "description", "mime_type", "line_no")
 
 
 def file_load_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:

@@ -1,6 +1,6 @@
 """The whole ingest of a dataset, from an empty folder to tables that refer to their files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +44,21 @@ def _load_tables(repository: Repository, workspace: Workspace, load_tag: str) ->
     )
 
 
-def _load_files(repository: Repository, workspace: Workspace, load_tag: str) -> DataFrame:
+def _load_files(
+    repository: Repository, workspace: Workspace, load_tag: str, directories: Mapping[str, str] = FILE_DIRECTORIES
+) -> DataFrame:
     loader = BulkLoader(workspace.table("file_catalog"), workspace.table("file_load_results"))
-    catalog = loader.catalog.create(repository["file_catalog"])
-    listing = repository["source_objects"].where("body IS NULL AND target_table IS NULL")
-    listed = union_all(listed_under(listing, source, target) for source, target in FILE_DIRECTORIES.items())
-    new = listed.join(catalog.selectExpr("file_path AS target_path"), "target_path", "left_anti")
+    catalog = loader.catalog.create(repository["file_catalog"]).where(F.col("load_tag") != load_tag)
+    feeds_table = F.col("target_table").isin([intake.table.name for intake in ALL_TABLES])
+    listing = repository["source_objects"].where(~feeds_table.eqNullSafe(True))
+
+    placed, unplaced = [listed_under(listing.limit(0), "", "")], listing
+    for source in sorted(directories, key=len, reverse=True):
+        placed.append(listed_under(unplaced, source, directories[source]))
+        unplaced = unplaced.where(~F.col("source_path").startswith(source) | (F.col("source_path") == source))
+    unplaced = workspace.report("unplaced_objects").replace(unplaced.drop("body"))
+
+    new = union_all(placed).join(catalog.selectExpr("file_path AS target_path"), "target_path", "left_anti")
     name, is_alignment = F.col("file_name"), F.col("target_path").startswith(BAM_DIRECTORY)
     requests = number_rows(new.select("source_path", "target_path", "file_name"), [], ["source_path"]).withColumns(
         {
@@ -60,8 +69,9 @@ def _load_files(repository: Repository, workspace: Workspace, load_tag: str) ->
             "mime_type": F.lit(OCTET_STREAM),
         }
     )
-    results = loader.run(requests, listing, run_id=load_tag, max_failed=None)
-    return _tally("file_catalog", results, "load_state = 'succeeded'")
+    results = loader.run(requests, listing, max_failed=None)
+    loaded = _tally("file_catalog", results, "load_state = 'succeeded'")
+    return union_all([loaded, _tally("unplaced_objects", unplaced, "false")])
 
 
 def _link_files(repository: Repository, workspace: Workspace, load_tag: str) -> DataFrame:
@@ -95,18 +105,23 @@ def ingest_whole_dataset(
     output_dir: str | None = None,
     load_tag: str = "initial-ingest",
     steps: Sequence[str] = tuple(STEPS),
+    file_directories: Mapping[str, str] = FILE_DIRECTORIES,
 ) -> DataFrame:
     """Declare a dataset's tables, load them, load its data files, and link the tables to those files.
 
     Run again with the same ``output_dir`` and ``load_tag``, the job skips the steps that finished and
     completes the one that did not. It returns, for each finished step and table, the rows or files
     that went in and those that did not: bad records, failed files, and records left without a file.
+
+    Every object that feeds no declared table is a data file. ``file_directories`` maps folders of the bucket
+    to directories of the catalog, and objects in none of them are counted and reported as ``unplaced_objects``.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {list(STEPS)}")
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
     journal = workspace.report("ingest_steps")
-    for number, (name, step) in enumerate(STEPS.items(), 1):
+    configured = STEPS | {"load_files": partial(_load_files, directories=file_directories)}
+    for number, (name, step) in enumerate(configured.items(), 1):
         if name not in steps or journal.has_taken(Progress(load_tag, number)):
             continue
         if number > 1 and not journal.has_taken(Progress(load_tag, number - 1)):
