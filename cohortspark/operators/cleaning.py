@@ -10,23 +10,39 @@ from cohortspark.functions.cells import FLOAT_TEXT, INTEGER_TEXT, NULL_MARKERS,
 from cohortspark.model import FLOAT, INTEGER, STRING, Table
 from cohortspark.sources.delimited import HeadedText
 from cohortspark.sources.raw_files import RawFiles
+from cohortspark.sources.scratch import materialize
 
 # The types that raw text can have, each holding all values of the one before.
 DATATYPES = {"INTEGER": INTEGER, "FLOAT": FLOAT, "STRING": STRING}
 
-MAX_COLUMNS = 10_000
+# A code such as 007, which would be another one as a number.
+_LEADING_ZERO = r"\A-?0[0-9]"
 
 
-def read_delimited(files: RawFiles, delimiter: str = "\t") -> DataFrame:
-    """Headed files without a declared table: a text column for every header of any file, with cells as written."""
+def read_delimited(files: RawFiles, delimiter: str = "\t") -> tuple[DataFrame, DataFrame]:
+    """Headed files without a declared table as text columns with cells as written, and the files that have no header.
+
+    The table's header is the commonest first line, preferably one without numbers. A file whose first
+    line shares no name with it is left out, and is listed with its ``source_path`` and ``first_line``. Every
+    header of any other file is a column.
+    """
     text_format = HeadedText(delimiter)
-    lines = files.headed_lines(lambda header: F.lit(None)).where("_is_header")
-    headers = lines.select(F.posexplode(text_format.split(F.col("_text")))).where("trim(col) <> ''")
-    found = headers.groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different headers; do they all start with one?")
-    names = [row["col"] for row in found]
-    return text_format.cells(files, names).select(*(F.get("_cells", n).alias(name) for n, name in enumerate(names)))
+    cells = text_format.split(F.col("_text"))
+    names = F.array_remove(F.transform(cells, lambda cell: F.lower(header_name(cell))), "")
+    firsts = files.headed_lines(lambda header: F.lit(None)).where("_is_header")
+    firsts = materialize(firsts.select("_source_path", "_text", F.sort_array(F.array_distinct(names)).alias("_names")))
+    has_number = F.exists("_names", lambda name: name.rlike(FLOAT_TEXT))
+    candidates = firsts.where("size(_names) > 0").groupBy("_names").count()
+    usual = candidates.orderBy(has_number, F.desc("count"), "_names").first()
+    is_header = F.arrays_overlap("_names", F.lit(usual["_names"])) if usual else F.lit(False)
+
+    headers = firsts.where(is_header).select(F.posexplode(cells)).where("trim(col) <> ''")
+    in_order = headers.groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
+    columns = [row["col"] for row in in_order.collect()]
+    headless = firsts.where(~is_header)
+    lines = text_format.cells(files, columns).join(headless, "_source_path", "left_anti")
+    rows = lines.select(*(F.get("_cells", n).alias(name) for n, name in enumerate(columns)))
+    return rows, headless.selectExpr("_source_path AS source_path", "_text AS first_line")
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -48,11 +64,13 @@ def clean_cells(rows: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) ->
 
 
 def coerce_numbers(rows: DataFrame) -> DataFrame:
-    """Make a text column numeric if every value in it is a number. One pass profiles all columns."""
+    """Make a text column numeric if every value in it is a number without leading zeros. One pass profiles them all."""
     cells = _text_columns(rows)
     if not cells:
         return rows
-    profile = rows.agg(*(_datatype_name(F.max(_narrowest_type(cell))) for cell in cells.values())).first()
+    text = list(DATATYPES).index("STRING")
+    types = (F.when(cell.rlike(_LEADING_ZERO), text).otherwise(_narrowest_type(cell)) for cell in cells.values())
+    profile = rows.agg(*(_datatype_name(F.max(position)) for position in types)).first()
     return rows.withColumns({name: cell.cast(DATATYPES[found]) for (name, cell), found in zip(cells.items(), profile)})
 
 

@@ -19,9 +19,6 @@ from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import Progress, StoredTable
 from cohortspark.sources.workspace import Workspace
 
-# So many loads are each committed on their own. A longer backlog is folded into one further commit.
-MAX_SINGLE_COMMITS = 8
-
 
 @dataclass(frozen=True)
 class Load:
@@ -40,13 +37,17 @@ def load_table(
     load_tag: str | None = None,
     max_bad_records: int | None = 0,
     progress: Progress | None = None,
+    file_order: Sequence[str] = (),
 ) -> Load:
     """Load the files at the path ``source`` into the workspace's table, by ``append`` or by ``upsert``.
 
     A file with more than ``max_bad_records`` bad records loads nothing; None allows any number. In an
     upsert, records with a null or repeated primary key are bad too. Bad records go to the table's
     quarantine. Rows get the columns ``_source_path`` and ``_load_tag``, by default the time of the load.
-    With ``progress``, repeating the call after a failure writes nothing twice.
+
+    The table is written last, so a load that fails leaves it as it was and can be repeated. With
+    ``progress``, so can one that succeeded. With ``file_order``, columns that the files carry, each file
+    of an upsert is a load of its own: a key may come again in another file, and the last file wins.
     """
     if strategy not in ("append", "upsert"):
         raise ValueError(f"strategy must be 'append' or 'upsert', not {strategy!r}")
@@ -57,19 +58,22 @@ def load_table(
 
     records = materialize(file_format.parse(files, table))
     if strategy == "upsert":
-        records = materialize(_with_key_errors(records, table))
+        records = materialize(_with_key_errors(records, table, ["_source_path"] if file_order else []))
+    rows = _within_budget(records, max_bad_records)
+    if strategy == "upsert" and file_order:
+        rows = latest_rows(rows, table.primary_key, file_order)
 
-    rows = _within_budget(records, max_bad_records).select(*table.columns, "_source_path", tag.alias("_load_tag"))
-    stored, quarantine = workspace.table(table.name), workspace.quarantine(table.name)
-    write = partial(stored.upsert, key=table.primary_key) if strategy == "upsert" else stored.append
-    written, _ = run_concurrently(
+    def note(target: StoredTable, notes: DataFrame) -> DataFrame:
+        return target.upsert(notes.withColumn("load_tag", tag), ["load_tag", "source_path"], progress)
+
+    _, report = run_concurrently(
         workspace.spark,
-        lambda: write(rows, progress=progress),
-        lambda: quarantine.append(bad_records(records).withColumn("load_tag", tag), progress),
+        partial(note, workspace.quarantine(table.name), bad_records(records)),
+        partial(note, workspace.report(table.name), load_report(records, files.paths(), max_bad_records)),
     )
-    # The report comes last, so that it never announces rows that are not there.
-    report = load_report(records, files.paths(), max_bad_records).withColumn("load_tag", tag)
-    return Load(written, workspace.report(table.name).append(report, progress))
+    stored = workspace.table(table.name)
+    write = partial(stored.upsert, key=table.primary_key) if strategy == "upsert" else stored.append
+    return Load(write(rows.select(*table.columns, "_source_path", tag.alias("_load_tag")), progress=progress), report)
 
 
 def _within_budget(records: DataFrame, max_bad_records: int | None) -> DataFrame:
@@ -98,9 +102,9 @@ def load_report(records: DataFrame, paths: DataFrame, max_bad_records: int | Non
     return per_file.agg(*(F.count_if(name).alias(name) for name in conditions)).withColumn("accepted", accepted)
 
 
-def _with_key_errors(records: DataFrame, table: Table) -> DataFrame:
+def _with_key_errors(records: DataFrame, table: Table, within: Sequence[str]) -> DataFrame:
     is_good = F.isnull("_error").cast("int")
-    counted = with_group_totals(records, table.primary_key, "_position", _copies=(F.sum, is_good))
+    counted = with_group_totals(records, [*within, *table.primary_key], "_position", _copies=(F.sum, is_good))
     key_error = F.when(F.isnull("_copies"), NULL_KEY).when(F.col("_copies") > 1, REPEATED_KEY)
     as_text = F.when(key_error.isNotNull(), F.to_json(F.struct(*table.columns)))
     judged = counted.withColumns({"_error": F.coalesce("_error", key_error), "_text": F.coalesce("_text", as_text)})
@@ -108,7 +112,7 @@ def _with_key_errors(records: DataFrame, table: Table) -> DataFrame:
 
 
 def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Upsert the loads stacked in ``rows`` into a keyed table, in ascending order of their ``load_tag``.
+    """Upsert the loads stacked in ``rows`` into a keyed table, one by one in ascending order of their ``load_tag``.
 
     Rows with a null key, or with a key that their load has twice, are quarantined and change nothing.
     The column ``versions`` counts the loads that wrote a key. A row never replaces one of the same or
@@ -121,11 +125,8 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     quarantine.upsert(rejected, in_load)
     pending = materialize(_new_versions(table, accepted, key).sortWithinPartitions("load_tag"))
 
-    tags = [row[0] for row in pending.select("load_tag").distinct().orderBy("load_tag").take(MAX_SINGLE_COMMITS + 1)]
-    for tag in tags[:MAX_SINGLE_COMMITS]:
+    for (tag,) in pending.select("load_tag").distinct().orderBy("load_tag").toLocalIterator():
         table.upsert(pending.where(F.col("load_tag") == tag), key)
-    if len(tags) > MAX_SINGLE_COMMITS:
-        table.upsert(latest_rows(pending.where(F.col("load_tag") >= tags[-1]), key, ["load_tag"]), key)
     if not table.exists():
         table.declare(pending.schema)
 

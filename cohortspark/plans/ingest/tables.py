@@ -1,20 +1,20 @@
 """Loading each kind of table file from the intake bucket."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortspark.model import Table
 from cohortspark.operators import cleaning
-from cohortspark.operators.frames import union_labelled
+from cohortspark.operators.frames import union_all, union_labelled
 from cohortspark.operators.loading import load_table, merge_loads
 from cohortspark.plans.ingest import declarations
 from cohortspark.plans.ingest.declarations import Intake
 from cohortspark.plans.repository import Repository
 from cohortspark.session import run_concurrently
 from cohortspark.sources.delimited import Csv
-from cohortspark.sources.export import export_ndjson
-from cohortspark.sources.json_formats import JsonLines
 from cohortspark.sources.raw_files import InlineFiles
 from cohortspark.sources.tables import Progress
 from cohortspark.sources.workspace import Workspace
@@ -114,23 +114,71 @@ def ingest_lab_json(
 def ingest_undeclared_tsv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "case"
 ) -> DataFrame:
-    """Load tab-separated downloads that have no declared table yet, naming and typing columns by what they hold."""
-    raw = cleaning.read_delimited(InlineFiles(Repository(spark, data_dir).table_files(table)))
+    """Load tab-separated downloads that have no declared table yet, naming and typing columns by what they hold.
+
+    Files without a header are not loaded but reported.
+    """
+    workspace = Workspace(spark, output_dir)
+    raw, headless = cleaning.read_delimited(InlineFiles(Repository(spark, data_dir).table_files(table)))
+    workspace.report("files_without_header").replace(headless)
     if not raw.columns:
         return raw
     typed = cleaning.coerce_numbers(cleaning.clean_cells(cleaning.normalize_headers(raw)))
-    return Workspace(spark, output_dir).table(table).replace(typed)
+    return workspace.table(table).replace(typed)
 
 
 def copy_table_through_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "sample_info"
 ) -> DataFrame:
-    """Copy a table into a new dataset: declare it from its schema, export it as JSON files, and load those."""
-    workspace, source = Workspace(spark, output_dir), Repository(spark, data_dir)[table]
-    declared = Table(table, {column.name: column.dataType for column in source.schema})
-    folder = workspace.new_folder(f"exports/{table}")
-    export_ndjson(source, folder)
-    return load_table(workspace, declared, folder, JsonLines(ignore_unknown=False)).rows.select(*declared.columns)
+    """Copy a table into a new dataset: export it as JSON files, and load those under the table's own schema.
+
+    Every value comes back as it was. A damaged file is an error, and then nothing is copied.
+    """
+    workspace = Workspace(spark, output_dir)
+    return workspace.table(table).replace(workspace.export(table, Repository(spark, data_dir)[table]))
+
+
+def upsert_sample_json(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_tag: str | None = None,
+    primary_key: Sequence[str] = ("sample_id",),
+    max_bad_records: int | None = 0,
+) -> DataFrame:
+    """Merge the JSON sample files into the existing sample table in order of arrival, replacing rows by key.
+
+    A null key, or one that a file has twice, is a bad record. A file over the budget changes nothing.
+    """
+    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    declared, file_format, _ = declarations.SAMPLE_INFO
+    table = replace(declared, primary_key=primary_key)
+    stored = workspace.table(table.name)
+    stored.create(repository[table.name])
+    files = InlineFiles(repository.table_files(table.name).withColumnRenamed("updated_at", "_arrival"))
+    arrival = ["_arrival", "_source_path"]
+    load_table(workspace, table, files, file_format, "upsert", load_tag, max_bad_records, file_order=arrival)
+    return stored.read().withColumnRenamed("_source_path", "source_path").select("source_path", *table.columns)
+
+
+def load_folders(
+    workspace: Workspace, sources: Mapping[str, Intake], strategy: str = "append", load_tag: str | None = None
+) -> DataFrame:
+    """Load the file or folder at each path into its table, and account for every file found, even an empty one.
+
+    A file's row has its good and bad records, and the ``loaded_rows`` that the written table got from it.
+    """
+
+    def load(path: str, intake: Intake) -> DataFrame:
+        done = load_table(workspace, intake.table, path, intake.file_format, strategy, load_tag, intake.max_bad_records)
+        loaded = done.rows.groupBy(F.col("_source_path").alias("source_path")).agg(F.count("*").alias("loaded_rows"))
+        counts = done.report.join(loaded, "source_path", "left").fillna({"loaded_rows": 0})
+        name = F.lit(intake.table.name).alias("table_name")
+        return counts.select("source_path", name, "row_count", "bad_row_count", "loaded_rows")
+
+    if len({intake.table.name for intake in sources.values()}) < len(sources):
+        raise ValueError("a table can be loaded from only one path at a time")
+    return union_all(run_concurrently(workspace.spark, *(partial(load, *source) for source in sources.items())))
 
 
 def upsert_lab_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

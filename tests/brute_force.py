@@ -5,7 +5,7 @@ import hashlib
 import io
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 from cohortspark.plans.ingest import declarations
@@ -77,6 +77,14 @@ def files_of(source_objects, *tables):
     return [file for file in source_objects if file["target_table"] in tables]
 
 
+def in_order_of_arrival(files):
+    return sorted(files, key=lambda file: (file["updated_at"], file["source_path"]))
+
+
+def md5_of(file):
+    return next((entry["checksum"] for entry in file["checksums"] if entry and entry["checksum_type"] == "md5"), None)
+
+
 def folded(line):
     fields = parsed(line)
     return {name.lower(): value for name, value in fields.items()} if isinstance(fields, dict) else None
@@ -109,15 +117,37 @@ def table_load_report(source_objects):
             yield {"source_path": file["source_path"], "ignore_unknown": ignore_unknown, **counts}
 
 
+def upsert_sample_json(source_objects, sample_info):
+    columns = declarations.SAMPLE_INFO.table.columns
+    table = [{"source_path": None, **{name: row[name] for name in columns}} for row in sample_info]
+    for file in in_order_of_arrival(files_of(source_objects, "sample_info")):
+        rows = [sample_line(line) for line in lines_of(file)]
+        keys = {row["sample_id"] for row in rows if row} - {None}
+        if len(keys) == len(rows):
+            table = [row for row in table if row["sample_id"] not in keys]
+            table += [{"source_path": file["source_path"], **row} for row in rows]
+    return table
+
+
+def are_integers(*cells):
+    return all(re.fullmatch("-?[0-9]{1,18}", cell or "0") for cell in cells)
+
+
+def pedigree_records(file):
+    """Each record as a row, or as None if it is bad."""
+    for cells in [cells for cells in csv.reader(io.StringIO(file["body"] or "", newline="")) if cells][1:]:
+        row = {name: cell or None for name, cell in zip(declarations.PEDIGREE.table.columns, cells)}
+        is_good = len(row) == 12 and are_integers(row["gender"], row["phenotype"])
+        yield row | {name: row[name] and int(row[name]) for name in ("gender", "phenotype")} if is_good else None
+
+
 def ingest_pedigree_csv(source_objects):
-    names = list(declarations.PEDIGREE.table.columns)
     for file in files_of(source_objects, "pedigree"):
-        for cells in [cells for cells in csv.reader(io.StringIO(file["body"] or "", newline="")) if cells][1:]:
-            row = {name: cell or None for name, cell in zip(names, cells)}
-            numbers = {name: row.get(name) for name in ("gender", "phenotype")}
-            if len(row) == 12 and all(re.fullmatch("-?[0-9]{1,18}", cell or "0") for cell in numbers.values()):
-                numbers = {name: cell and int(cell) for name, cell in numbers.items()}
-                yield {"source_path": file["source_path"], **row, **numbers}
+        yield from ({"source_path": file["source_path"], **row} for row in pedigree_records(file) if row)
+
+
+def tab_separated(file):
+    return [line.split("\t") for line in re.split(r"\r?\n", file["body"] or "") if line] or [[]]
 
 
 def ingest_biospecimen_json(source_objects):
@@ -153,9 +183,16 @@ def ingest_lab_json(source_objects):
 
 
 def ingest_undeclared_tsv(source_objects):
-    spellings, records = [], []
-    for file in files_of(source_objects, "case"):
-        header, *lines = [line.split("\t") for line in re.split(r"\r?\n", file["body"] or "") if line] or [[]]
+    def names(header):
+        return sorted({name.replace("# ", "").replace(" ", "").lower() for name in header} - {""})
+
+    def has_number(listed):
+        return any(re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]+)?", name) for name in listed)
+
+    files, spellings, records = list(map(tab_separated, files_of(source_objects, "case"))), [], []
+    counts = Counter(tuple(names(header)) for header, *_ in files if names(header))
+    usual = min(counts, key=lambda listed: (has_number(listed), -counts[listed], listed), default=())
+    for header, *lines in (file for file in files if set(names(file[0])) & set(usual)):
         spellings += [(position, name) for position, name in enumerate(header) if name.strip(" ")]
         records += [dict(zip(header, cells + [None] * len(header))) for cells in lines]
     rows, columns = [{} for _ in records], {}
@@ -165,7 +202,7 @@ def ingest_undeclared_tsv(source_objects):
     for name, headers in columns.values():
         cells = [next((record[h] for h in headers if record.get(h) is not None), "").strip(" ") for record in records]
         values = [cell for cell in cells if cell not in ("", "'--", "null")]
-        is_number = all(re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]+)?", value) for value in values)
+        is_number = all(re.fullmatch(r"-?(0|[1-9][0-9]{0,17})(\.[0-9]+)?", value) for value in values)
         kind = str if not is_number else float if "." in "".join(values) else int
         for row, cell in zip(rows, cells):
             row[name] = None if cell in ("", "'--", "null") else kind(cell)
@@ -174,8 +211,7 @@ def ingest_undeclared_tsv(source_objects):
 
 def stream_table_ingest(source_objects):
     table = {}
-    files = files_of(source_objects, "sample_info")
-    for file in sorted(files, key=lambda file: (file["updated_at"], file["source_path"])):
+    for file in in_order_of_arrival(files_of(source_objects, "sample_info")):
         for line in lines_of(file):
             strings = {name: value for name, value in (folded(line) or {}).items() if isinstance(value, str)}
             if (sample_id := strings.get("sample")) is not None:
@@ -192,9 +228,7 @@ def stream_table_ingest(source_objects):
 def directory_checksums(file_catalog):
     tree, rows = {}, []
     for file in file_catalog:
-        md5 = next(
-            (entry["checksum"] for entry in file["checksums"] if entry and entry["checksum_type"] == "md5"), None
-        )
+        md5 = md5_of(file)
         if md5 is not None:
             *folders, name = file["file_path"].split("/")[1:]
             directory = tree
@@ -215,6 +249,38 @@ def directory_checksums(file_catalog):
     return rows
 
 
+def lookup_snapshot_files(snapshots, snapshot_roots, sample_info, file_catalog, file_loads, policies):
+    samples, loaded = {row["sample_id"] for row in sample_info}, {row["file_id"] for row in file_loads}
+    of_alignments = {row["snapshot_id"] for row in snapshots if row["asset_name"] == "sample_bam"}
+    alignments = [file for file in file_catalog if file["file_path"].startswith("/bam_files/")]
+
+    def walk(path, files):
+        """The object at a path, followed by all below it, each with its depth in the tree."""
+        found = {"object_path": path or "/", "depth": path.count("/")}
+        if files[0]["file_path"] == path:
+            stored = {name: files[0][name] for name in ("file_id", "size_bytes")}
+            return [found | stored | {"file_type": "file", "md5": md5_of(files[0])}]
+        branches = defaultdict(list)
+        for file in files:
+            branches[file["file_path"][len(path) + 1 :].split("/")[0]].append(file)
+        below = [walk(f"{path}/{name}", branch) for name, branch in branches.items()]
+        joined = "".join(sorted(child["md5"] for child, *_ in below if child["md5"]))
+        size = sum(child["size_bytes"] for child, *_ in below)
+        found |= {"file_type": "directory", "file_id": None, "size_bytes": size}
+        return [found | {"md5": hashlib.md5(joined.encode()).hexdigest() if joined else None}, *sum(below, [])]
+
+    for snapshot_id in readable(policies)["user_a@lab.example"] & of_alignments:
+        roots = {row["root_value"] for row in snapshot_roots if row["snapshot_id"] == snapshot_id} & samples
+        held = [file for file in alignments if file["file_path"].removeprefix("/bam_files/").split(".")[0] in roots]
+        for found in walk("", held) if held else []:
+            depth = found.pop("depth")
+            levels = {"root": (depth <= 1, depth), "full": (depth >= 1, depth - 1)}
+            levels["by_id"] = (found["file_type"] == "file" and found["file_id"] in loaded, 0)
+            for name, (is_found, levels_down) in levels.items():
+                if is_found:
+                    yield {"snapshot_id": snapshot_id, "request_name": name, "levels_down": levels_down, **found}
+
+
 def distances(links, start):
     """The fewest links, one or more, from ``start`` to each node that it reaches."""
     found, frontier, hops = {}, {start}, 0

@@ -1,16 +1,22 @@
 """Loading and cleaning tables. The damaged records here are made up."""
 
+import json
+import math
+from pathlib import Path
+
 import pytest
 
 from cohortspark.model import FLOAT, INTEGER, STRING, TIMESTAMP, Table, array_of
-from cohortspark.operators import cleaning, loading
+from cohortspark.operators import cleaning
 from cohortspark.operators.loading import load_table, merge_loads
-from cohortspark.plans.ingest.dataset import STEPS, ingest_whole_dataset
+from cohortspark.plans.ingest.dataset import FILE_DIRECTORIES, STEPS, ingest_whole_dataset
+from cohortspark.plans.ingest.tables import copy_table_through_json, upsert_sample_json
+from cohortspark.plans.repository import INTAKE_BUCKET, Repository
 from cohortspark.sources.json_formats import JsonLines
 from cohortspark.sources.tables import Progress, StoredTable
 from cohortspark.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import Stopped, at, column, frame, inline_files, read_rows, stop_at_call, tuples
+from tests.support import Stopped, at, column, frame, inline_files, read_rows, stop_at_call, tuples, write_tables
 
 PAIR = Table("pair", {"name": STRING, "n": INTEGER}, primary_key=["name"])
 
@@ -58,19 +64,19 @@ def test_wrong_requests_are_refused(spark, workspace):
             Table("table", columns)
 
 
-def test_merging_loads_survives_a_stop_and_folds_a_backlog(spark, workspace, monkeypatch):
-    monkeypatch.setattr(loading, "MAX_SINGLE_COMMITS", 2)
-    rows = [("a", f"load-{n}", n) for n in range(6)] + [("b", "load-0", 0), ("b", "load-3", 3), ("b", "load-3", 3)]
+def test_any_number_of_loads_are_merged_one_by_one_and_survive_a_stop(spark, workspace):
+    rows = [("a", f"load-{n:x}", n) for n in range(16)] + [("a", f"load-x{n}", n) for n in range(4)]
+    rows += [("b", "load-0", 0), ("b", "load-3", 3), ("b", "load-3", 3)]
     loads = frame(spark, "id string, load_tag string, n int", [*rows, (None, "load-1", 1), ("c", "load-4", None)])
     table, quarantine = workspace.table("records"), workspace.quarantine("records")
 
-    # The quarantine and the first load are written before the stop.
-    with stop_at_call(StoredTable, "upsert", 3), pytest.raises(Stopped):
+    # The quarantine and twelve loads are written before the stop.
+    with stop_at_call(StoredTable, "upsert", 14), pytest.raises(Stopped):
         merge_loads(table, quarantine, loads, ["id"])
-    assert tuples(table.read()) == [("a", "load-0", 0, 1), ("b", "load-0", 0, 1)]
+    assert tuples(table.read()) == [("a", "load-b", 11, 12), ("b", "load-0", 0, 1), ("c", "load-4", None, 1)]
     for _ in range(2):
         merge_loads(table, quarantine, loads, ["id"])
-        assert tuples(table.read()) == [("a", "load-5", 5, 6), ("b", "load-0", 0, 1), ("c", "load-4", None, 1)]
+        assert tuples(table.read()) == [("a", "load-x3", 3, 20), ("b", "load-0", 0, 1), ("c", "load-4", None, 1)]
     assert tuples(quarantine.read(), "id", "reason") == [
         (None, "null key"), ("b", "repeated key"), ("b", "repeated key")
     ]
@@ -80,7 +86,7 @@ def test_whole_ingest_resumes_without_loading_anything_twice(spark, data_root, t
     data_dir, output_dir = str(data_root / "sf0.001"), str(tmp_path)
     with pytest.raises(ValueError, match="not finished"):
         ingest_whole_dataset(spark, data_dir, output_dir, steps=["link_files"])
-    with stop_at_call(StoredTable, "append", 9), pytest.raises(Stopped):
+    with stop_at_call(StoredTable, "append", 5), pytest.raises(Stopped):
         ingest_whole_dataset(spark, data_dir, output_dir)
     journal = ingest_whole_dataset(spark, data_dir, output_dir)
     assert tuples(ingest_whole_dataset(spark, data_dir, output_dir)) == tuples(journal)
@@ -131,9 +137,96 @@ def test_flatten_drops_the_parent_and_named_parts(spark):
 
 
 def test_files_without_a_declared_table(spark):
-    files = inline_files(spark, "Case ID\t# Genes\na\t 1\tsurplus\n\nshort", "Depth\tgenes\t\n2.5\t7\t", "")
-    raw = cleaning.read_delimited(files)
+    headerless = [f"case {n}\t{n}\nmore\t1" for n in range(6000)]
+    headed = ["Case ID\t# Genes\na\t 1\tsurplus\n\nshort", "Depth\tgenes\t\n2.5\t7\t", ""]
+    files = inline_files(spark, *headed, *headerless)
+    raw, left_out = cleaning.read_delimited(files)
+    assert left_out.count() == len(headerless) and ("3", "case 0\t0") in tuples(left_out)
     assert raw.columns == ["Case ID", "Depth", "# Genes", "genes"]
     merged = cleaning.normalize_headers(raw)
     assert merged.columns == ["CaseID", "Depth", "Genes"]
     assert tuples(merged) == [(None, "2.5", "7"), ("a", None, " 1"), ("short", None, None)]
+
+
+def test_codes_with_leading_zeros_stay_text(spark):
+    raw = frame(spark, "code string, n string", [("007", "0"), ("07", "0.5"), ("7", "-0.25")])
+    typed = cleaning.coerce_numbers(raw)
+    assert tuples(typed) == [("007", 0.0), ("07", 0.5), ("7", -0.25)]
+
+
+def test_files_that_spark_hides_are_loaded_but_its_markers_are_not(workspace, tmp_path):
+    folder, loaded = tmp_path / "in [1]", ["a.json", "_b.json", ".c.json", "_d/e+ é%20.json", "_f=1/g.json"]
+    for name in [*loaded, "_SUCCESS", ".other.json.crc", "_temporary/0/part"]:
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps({"name": name}))
+    load = load_table(workspace, PAIR, str(folder), JsonLines())
+    assert dict(tuples(load.rows, "name", "_source_path")) == {name: f"file:{folder / name}" for name in loaded}
+    assert column(load.report, "row_count") == [1] * len(loaded)
+    assert column(load_table(workspace, PAIR, str(folder / "_b.json"), JsonLines()).rows, "name") == ["_b.json"]
+
+
+@pytest.mark.parametrize("blocked", ["quarantine", "reports"])
+def test_a_load_that_cannot_write_its_notes_leaves_the_table_as_it_was(spark, workspace, blocked):
+    workspace.table("pair").declare(PAIR.schema)
+    Path(workspace.path(blocked)).touch()
+    with pytest.raises(Exception, match=blocked):
+        load_table(workspace, PAIR, inline_files(spark, '{"name": "a"}'), JsonLines())
+    assert tuples(workspace.table("pair").read()) == []
+
+
+def test_an_upsert_by_file_lets_the_last_accepted_file_win(spark, tmp_path, workspace):
+    bodies = [
+        '{"Sample": "a", "Gender": "late"}',
+        '{"Sample": "a"}\n{"Sample": "b"}',
+        '{"Sample": "b"}\n{"Sample": "b"}\n{}',
+    ]
+    files = [
+        {"source_path": f"file{n}", "target_table": "sample_info", "updated_at": at(2023, 1, day), "body": body}
+        for n, (day, body) in enumerate(zip([2, 1, 3], bodies))
+    ]
+    samples = [{"sample_id": name, "gender": "old"} for name in ("a", "a", None, "c", "c")]
+    data_dir = write_tables(tmp_path / "data", source_objects=files, sample_info=samples)
+    table = upsert_sample_json(spark, data_dir, workspace.root)
+    assert tuples(table, "sample_id", "gender", "source_path") == [
+        (None, "old", None), ("a", "late", "file0"), ("b", None, "file1"), ("c", "old", None), ("c", "old", None)
+    ]
+    assert column(workspace.quarantine("sample_info").read(), "reason") == ["null key", "repeated key", "repeated key"]
+    report = tuples(workspace.report("sample_info").read(), "source_path", "row_count", "bad_row_count", "accepted")
+    assert report == [("file0", 1, 0, True), ("file1", 2, 0, True), ("file2", 0, 3, False)]
+
+
+def test_data_files_go_where_the_caller_says_and_the_rest_are_reported(spark, tmp_path, workspace):
+    paths = ["bam/a.bam", "scans/b.png", "scans/raw/c.txt", "elsewhere/d"]
+    objects = [{"source_path": INTAKE_BUCKET + path, "size_bytes": 1} for path in paths]
+    objects[2]["body"] = "x"
+    directories = FILE_DIRECTORIES | {INTAKE_BUCKET + "scans/": "/scans/", INTAKE_BUCKET + "scans/raw/": "/raw/"}
+    data_dir = write_tables(tmp_path / "data", source_objects=objects)
+    journal = ingest_whole_dataset(spark, data_dir, workspace.root, file_directories=directories)
+    catalog = workspace.table("file_catalog").read()
+    assert column(catalog, "file_path") == ["/bam_files/a.bam", "/raw/c.txt", "/scans/b.png"]
+    assert column(workspace.report("unplaced_objects").read(), "source_path") == [INTAKE_BUCKET + "elsewhere/d"]
+    assert ("unplaced_objects", 0, 1) in tuples(journal, "table_name", "row_count", "bad_row_count")
+
+
+def test_a_copy_through_json_keeps_times_odd_numbers_and_null_elements(spark, tmp_path, workspace):
+    moment = at(2023, 1, 2, 3, 4, 5, 678901)
+    tables = {
+        "snapshots": [{"snapshot_id": "s", "created_at": moment}],
+        "lab_records": [{"aliases": ["a", None], "modified_at": moment}, {}],
+        "sample_info": [{"ebv_coverage": math.nan, "total_lc_sequence": -math.inf}],
+    }
+    repository = Repository(spark, write_tables(tmp_path / "data", **tables))
+    for name in tables:
+        copy = copy_table_through_json(spark, tmp_path / "data", workspace.root, name)
+        assert repr(tuples(copy)) == repr(tuples(repository[name]))
+
+
+def test_a_copy_from_a_damaged_export_is_an_error(spark, tmp_path, workspace, monkeypatch):
+    def export_cut_off(rows, path):
+        frame(spark, "line string", [('{"sample_id": "a"}',), ('{"sample_id": "b',)]).write.text(path)
+
+    monkeypatch.setattr("cohortspark.sources.workspace.export_ndjson", export_cut_off)
+    with pytest.raises(Exception, match="MALFORMED"):
+        copy_table_through_json(spark, write_tables(tmp_path / "data"), workspace.root)
+    assert not workspace.table("sample_info").exists()
