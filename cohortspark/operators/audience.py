@@ -9,64 +9,68 @@ from cohortspark.operators.access import GRANTS_READING, memberships, reader_gra
 from cohortspark.operators.facets import top_buckets
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.sketches import distinct_sketch
-from cohortspark.operators.skew import fan_out_join, join_per_key, with_group_totals
-from cohortspark.sources.scratch import materialize
+from cohortspark.operators.skew import fan_out_join, join_per_key
+from cohortspark.sources.scratch import materialize, materialize_counted
 
-# A snapshot is wide when pairing its readers with its documents would give more rows than this.
-WIDE_PAIRS = 1_000_000
-# The widest snapshots get one bit each. The rest, however many, take the ordinary join.
-MAX_WIDE_SNAPSHOTS = 62
+# A snapshot is wide when it has more readers and more documents than this. Any other has few pairs for its size.
+WIDE_FROM = 100
 # At 16 KB per sketch, 2 MB for each field.
 MAX_BROADCAST_SKETCHES = 128
 
 
 def count_visible(
-    documents: DataFrame, grants: DataFrame, by: Sequence[str] = (), wide_pairs: int = WIDE_PAIRS
+    documents: DataFrame, grants: DataFrame, by: Sequence[str] = (), wide_from: int = WIDE_FROM
 ) -> DataFrame:
     """The exact ``doc_count`` of distinct documents per viewer and value of the fields ``by``.
 
     ``grants`` has a ``snapshot_id`` and the columns that identify a viewer. Joining it to the documents
-    would pair every reader of a public release with every document in it. So what viewers see through
-    such wide snapshots is counted by classes, and the join only adds what they see through no wide one.
+    would pair every reader of a public release with every document in it. So documents are grouped by
+    the wide snapshots that hold them and viewers by those that they read, however many there are, and
+    these classes are paired. The plain join only adds what a viewer sees through no wide snapshot.
     """
     viewer = grants.drop("snapshot_id").columns
-    grants = grants.distinct()
-    wide = _wide_snapshots(documents, grants, wide_pairs)
-    if not wide:
-        return _count_distinct(memberships(documents, *by).join(grants, "snapshot_id"), [*viewer, *by])
-
-    # _held has the bits of the wide snapshots that a document is in, and _read those that a viewer reads.
-    bit_of = F.map_from_arrays(F.lit(wide), F.lit([1 << n for n in range(len(wide))]).cast("array<bigint>"))
-    bit = F.zeroifnull(bit_of[F.col("snapshot_id")])
-    grants = materialize(with_group_totals(grants.withColumn("_bit", bit), viewer, "snapshot_id", _read=(F.sum, bit)))
-    all_bits = F.aggregate("snapshot_ids", F.expr("0L"), lambda bits, one: bits.bitwiseOR(F.zeroifnull(bit_of[one])))
-    held = memberships(documents.withColumn("_held", all_bits), "_held", *by).withColumn("_bit", bit)
-
-    narrow = held.where("_bit = 0").join(grants.where("_bit = 0"), "snapshot_id").where("_held & _read = 0")
-    through_wide = _count_by_classes(held.where("_bit > 0"), grants.where("_bit > 0"), by)
-    both = union_all([_count_distinct(narrow, [*viewer, *by]), through_wide])
+    held, grants = memberships(documents, *by), grants.distinct()
+    wide, wide_count = materialize_counted(_wide_snapshots(held, grants, wide_from))
+    if not wide_count:
+        return _count_distinct(fan_out_join(held, grants, "snapshot_id", "root_id"), [*viewer, *by])
+
+    widest_first = F.sort_array(F.collect_list(F.struct("_pairs", "snapshot_id")), asc=False)["snapshot_id"]
+    held_sets = materialize(held.join(wide, "snapshot_id").groupBy("root_id", *by).agg(widest_first.alias("_held")))
+    read_sets = materialize(grants.join(wide, "snapshot_id").groupBy(*viewer).agg(widest_first.alias("_read")))
+
+    held = held.join(wide, "snapshot_id", "left_anti").join(held_sets.drop(*by), "root_id", "left")
+    grants = grants.join(wide, "snapshot_id", "left_anti").join(read_sets, viewer, "left")
+    narrow = fan_out_join(held, grants, "snapshot_id", "root_id").where("arrays_overlap(_held, _read) IS NOT TRUE")
+    both = union_all([_count_distinct(narrow, [*viewer, *by]), _count_by_classes(held_sets, read_sets, by)])
     return both.groupBy(*viewer, *by).agg(F.sum("doc_count").alias("doc_count"))
 
 
-def _wide_snapshots(documents: DataFrame, grants: DataFrame, wide_pairs: int) -> list[str]:
-    """The ids of the wide snapshots, widest first."""
-    sides = union_all([memberships(documents), grants.selectExpr("snapshot_id", "true AS _is_reader")])
-    pairs = F.count("root_id").cast("double") * F.count("_is_reader")
-    wide = sides.groupBy("snapshot_id").agg(pairs.alias("_pairs")).where(F.col("_pairs") > wide_pairs)
-    return [row["snapshot_id"] for row in wide.orderBy(F.desc("_pairs"), "snapshot_id").take(MAX_WIDE_SNAPSHOTS)]
+def _wide_snapshots(held: DataFrame, grants: DataFrame, wide_from: int) -> DataFrame:
+    sides = union_all([held, grants.selectExpr("snapshot_id", "true AS _is_reader")])
+    counts = [F.count("root_id").alias("_documents"), F.count("_is_reader").alias("_readers")]
+    wide = sides.groupBy("snapshot_id").agg(*counts).where(F.least("_documents", "_readers") > wide_from)
+    return wide.selectExpr("snapshot_id", "double(_documents) * _readers AS _pairs")
 
 
-def _count_by_classes(held: DataFrame, grants: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each grant of a wide snapshot, its documents that no wider snapshot shows the same viewer.
+def _count_by_classes(held_sets: DataFrame, read_sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What each viewer sees through wide snapshots. A document counts at the widest one that shows it.
 
     That depends only on which wider ones the document is in and the viewer reads. So the widest snapshot
     has one class of documents and one of viewers, the next at most two of each, and so on.
     """
-    documents = held.groupBy("snapshot_id", F.expr("_held & (_bit - 1) AS _held"), *by).count()
-    grants = grants.withColumn("_read", F.expr("_read & (_bit - 1)"))
-    met = fan_out_join(documents, grants.select("snapshot_id", "_read").distinct(), "snapshot_id", "_held")
-    per_class = met.where("_held & _read = 0").groupBy("snapshot_id", "_read", *by)
-    return join_per_key(grants, per_class.agg(F.sum("count").alias("doc_count")), ["snapshot_id", "_read"])
+
+    def each_snapshot(sets: DataFrame, name: str) -> DataFrame:
+        listed = sets.select("*", F.posexplode(name).alias("_position", "snapshot_id"))
+        return listed.withColumn(f"{name}_wider", F.slice(name, 1, F.col("_position")))
+
+    documents = each_snapshot(held_sets.groupBy("_held", *by).count(), "_held")
+    documents = documents.groupBy("snapshot_id", "_held_wider", *by).agg(F.sum("count").alias("doc_count"))
+    readers, reader_class = each_snapshot(read_sets.select("_read").distinct(), "_read"), ["snapshot_id", "_read_wider"]
+    total = F.sum("doc_count").alias("doc_count")
+    met = fan_out_join(documents, readers.select(*reader_class).distinct(), "snapshot_id", "_held_wider")
+    per_class = met.where("NOT arrays_overlap(_held_wider, _read_wider)").groupBy(*reader_class, *by).agg(total)
+    per_set = join_per_key(readers, per_class, reader_class).groupBy("_read", *by).agg(total)
+    return join_per_key(read_sets, per_set, "_read").drop("_read")
 
 
 def _count_distinct(reached: DataFrame, keys: Sequence[str]) -> DataFrame:

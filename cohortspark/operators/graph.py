@@ -77,7 +77,8 @@ def _search_junctions(links: DataFrame, sources: DataFrame) -> DataFrame:
     while size:
         if len(found) > MAX_UNIONS:
             found = [materialize(union_all(found))]
-        steps = frontier.join(links, "root").selectExpr("source", "dst AS root", "hops + _length AS _new")
+        steps = fan_out_join(frontier, links, "root", "source")
+        steps = steps.selectExpr("source", "dst AS root", "hops + _length AS _new")
         compared = (
             union_all([steps, *found])
             .groupBy("source", "root")

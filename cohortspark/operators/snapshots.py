@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from cohortspark.model import Asset, Relationship
 from cohortspark.operators.frames import each_value, union_all
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
-from cohortspark.operators.skew import join_per_key, salted_join
+from cohortspark.operators.skew import fan_out_join, join_per_key, salted_join
 from cohortspark.session import shuffle_width
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import DELETED, StoredTable
@@ -89,13 +89,13 @@ def _root_keys(table: DataFrame, root_column: str, roots: DataFrame) -> DataFram
 
 def _related(keys: DataFrame, table: DataFrame, column: str) -> DataFrame:
     if not isinstance(table.select(column).schema[0].dataType, ArrayType):
-        return table.withColumn("_key", F.col(column)).join(keys, "_key").drop("_key")
+        return fan_out_join(keys, table.withColumn("_key", F.col(column)), "_key", "snapshot_id").drop("_key")
     # Rows have no identity, so it is their lists that are matched. A list reached twice counts once.
     spelled = F.array_join(F.transform(column, lambda element: F.hex(element.cast("string"))), ",", "null")
     listed = table.where(F.array_size(column) > 0).withColumn("_list", F.unhex(F.sha2(spelled, 256)))
     elements = listed.select("_list", F.explode(column).alias("_key")).distinct()
-    reached = elements.join(keys, "_key").select("snapshot_id", "_list").distinct()
-    return listed.join(reached, "_list").drop("_list")
+    reached = fan_out_join(keys, elements, "_key", "snapshot_id").select("snapshot_id", "_list").distinct()
+    return fan_out_join(reached, listed, "_list", "snapshot_id").drop("_list")
 
 
 def create_snapshots(
@@ -107,7 +107,7 @@ def create_snapshots(
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return _write_table(_stored_table(workspace, asset, name), rows, roots)
+        return _write_table(_stored_table(workspace, asset.name, name), rows, roots)
 
     cut = cut_snapshots(tables, asset, roots, store)
     return Snapshots(cut.tables, workspace.report(f"{asset.name}_unmatched_roots").replace(cut.unmatched_roots))
@@ -115,13 +115,27 @@ def create_snapshots(
 
 def read_snapshot(workspace: Workspace, asset: Asset, table: str, snapshot_id: str) -> DataFrame:
     """One table of one snapshot that :func:`create_snapshots` wrote."""
-    stored = _stored_table(workspace, asset, table)
+    return _read_one(_stored_table(workspace, asset.name, table), snapshot_id)
+
+
+def read_snapshots(workspace: Workspace, asset: Asset, table: str) -> DataFrame:
+    """One table of all written snapshots of an asset, each row with its ``snapshot_id``."""
+    return _stored_table(workspace, asset.name, table).read().drop("_folder")
+
+
+def open_snapshot(workspace: Workspace, catalog: DataFrame, snapshot_name: str, table: str) -> DataFrame:
+    """One table of the written snapshot of this name. An unknown name or table is an error."""
+    entry = named_snapshots(catalog, [snapshot_name]).first()
+    return _read_one(_stored_table(workspace, entry["asset_name"], table), entry["snapshot_id"])
+
+
+def _read_one(stored: StoredTable, snapshot_id: str) -> DataFrame:
     in_folder = stored.read().where(F.col("_folder") == _folder(F.lit(snapshot_id), _folder_count(stored)))
     return in_folder.where(F.col("snapshot_id") == snapshot_id).drop("_folder", "snapshot_id")
 
 
-def _stored_table(workspace: Workspace, asset: Asset, table: str) -> StoredTable:
-    return workspace.table(f"snapshots/{asset.name}/{table}", partition_by=["_folder"])
+def _stored_table(workspace: Workspace, asset_name: str, table: str) -> StoredTable:
+    return workspace.table(f"snapshots/{asset_name}/{table}", partition_by=["_folder"])
 
 
 def _write_table(stored: StoredTable, rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from cohortspark.operators import access, audience
+from cohortspark.operators.skew import fan_out_join
 from tests.support import column, executed_plan, frame, policies_of, tuples
 
 # Made-up ids that would break out of a carelessly built SQL literal.
@@ -41,9 +42,8 @@ def test_a_few_grants_filter_without_a_shuffle(spark):
     assert "Exchange" not in executed_plan(access.visible_to(documents, policies_of(spark, ann=["1", "2"]), "ann"))
 
 
-@pytest.mark.parametrize("wide_pairs, most_wide", [(0, 62), (0, 5), (2_000, 62), (10**9, 62)])
-def test_counts_are_exact_however_many_snapshots_are_wide(spark, monkeypatch, wide_pairs, most_wide):
-    monkeypatch.setattr(audience, "MAX_WIDE_SNAPSHOTS", most_wide)
+@pytest.mark.parametrize("wide_from", [0, 5, 30, 10**9])
+def test_counts_are_exact_however_many_snapshots_are_wide(spark, wide_from):
     chance = random.Random(7)
 
     def snapshots():
@@ -64,19 +64,22 @@ def test_counts_are_exact_however_many_snapshots_are_wide(spark, monkeypatch, wi
         frame(spark, "root_id string, kind string, snapshot_ids array<string>", documents),
         frame(spark, "member_email string, snapshot_id string", grants),
         ["kind"],
-        wide_pairs,
+        wide_from,
     )
     assert {(member, kind): count for member, kind, count in tuples(counts)} == Counter(row[:2] for row in seen)
 
 
-def test_more_wide_snapshots_than_bits(spark):
-    ids = [str(n) for n in range(audience.MAX_WIDE_SNAPSHOTS + 8)]
-    documents = frame(
-        spark, "root_id string, snapshot_ids array<string>", [("all", ids), *((one, [one]) for one in ids)]
+def test_hundreds_of_wide_snapshots_pair_no_readers_with_documents(spark, monkeypatch):
+    ids, paired = [str(n) for n in range(200)], []
+    listed = [("all", ids), *((f"{one}/{n}", [one]) for one in ids for n in range(101))]
+    grants = [("everything", one) for one in ids] + [(f"{one}/{n}", one) for one in ids for n in range(101)]
+    monkeypatch.setattr(audience, "fan_out_join", lambda *sides: paired.append(fan_out_join(*sides)) or paired[-1])
+    counts = audience.count_visible(
+        frame(spark, "root_id string, snapshot_ids array<string>", listed),
+        frame(spark, "member_email string, snapshot_id string", grants),
     )
-    grants = access.reader_grants(policies_of(spark, ann=ids, bob=ids[::2]))
-    counts = audience.count_visible(documents, grants, wide_pairs=0)
-    assert tuples(counts) == [("ann", len(ids) + 1), ("bob", len(ids) // 2 + 1)]
+    assert dict(tuples(counts)) == {member: 102 for member, _ in grants} | {"everything": len(listed)}
+    assert 0 < sum(pairs.count() for pairs in paired) <= 4 * len(ids)
 
 
 def test_changes_apply_in_order_of_their_ids(spark):
