@@ -1,16 +1,18 @@
 """A written index: one Parquet row per document, stored together with its mapping and tokens."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortspark.operators.mapping import (
+    OPEN_FIELDS,
     FieldMapping,
     apply_mapping,
     describe_fields,
     mapping_of,
-    with_added_fields,
+    open_field,
     without_helpers,
 )
 from cohortspark.sources.tables import DELETED, Progress, StoredTable
@@ -21,6 +23,7 @@ class Index:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
+        self._open_types = StoredTable(spark, f"{self._table.folder.path}/{OPEN_FIELDS}")
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -35,9 +38,20 @@ class Index:
             self.write(documents, mapping)
         return self
 
-    def read(self) -> DataFrame:
-        """All documents with their tokens, ready to be searched."""
-        return self._table.read()
+    def read(self, open_fields: Sequence[str] = ()) -> DataFrame:
+        """All documents with their tokens, ready to be searched, and with the named ``open_fields`` as columns."""
+        if not open_fields:
+            return self._table.read()
+        types = dict(self.open_types().where(F.col("field_name").isin(*open_fields)).collect())
+        if unknown := set(open_fields) - set(types):
+            raise LookupError(f"the index has no open fields {sorted(unknown)}")
+        return self._table.read().withColumns({name: open_field(name, types[name]) for name in open_fields})
+
+    def open_types(self) -> DataFrame:
+        """The ``field_name`` and ``json_type`` of every open field."""
+        if self._open_types.exists():
+            return self._open_types.read()
+        return self._table.spark.range(0).selectExpr("string(NULL) AS field_name", "string(NULL) AS json_type")
 
     def mapping(self) -> dict[str, FieldMapping]:
         return mapping_of(self._table.schema())
@@ -66,8 +80,10 @@ class Index:
         self._table.declare(apply_mapping(self.read(), {**mapping, **fields}).schema)
 
     def add_seen_fields(self, comparison: DataFrame) -> None:
-        """Declare as keywords the fields of incoming documents that ``compare_fields`` found can be added."""
-        self._table.declare(with_added_fields(self.read(), comparison).schema)
+        """Make open fields of those that ``compare_fields`` found can be added. Older documents read them as null."""
+        self._table.declare(StructType.fromDDL(f"{OPEN_FIELDS} map<string, string>"))
+        added = comparison.where("outcome = 'added'").selectExpr("field_name", "json_types[0] AS json_type")
+        self._open_types.upsert(added, ["field_name"])
 
 
 def dump_documents(documents: DataFrame, max_documents: int | None = 10) -> DataFrame:

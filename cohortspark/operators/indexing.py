@@ -12,23 +12,25 @@ from cohortspark.model import Table
 from cohortspark.operators.access import memberships
 from cohortspark.operators.documents import Builder, minimal_builder, run_builder
 from cohortspark.operators.frames import latest_rows, repeated_keys, sole_rows, union_all
-from cohortspark.operators.mapping import without_helpers
+from cohortspark.operators.mapping import OPEN_FIELDS, open_values, without_helpers
 from cohortspark.operators.skew import join_per_key, with_group_totals
 from cohortspark.operators.snapshots import named_snapshots, requested_roots
 from cohortspark.sources.json_formats import JsonObjects
 from cohortspark.sources.scratch import materialize, materialize_measured
+from cohortspark.sources.tables import DELETED
 
 
 @dataclass(frozen=True)
 class IndexChange:
     """The whole next index, the documents in it that are new or changed, and the input that was not used.
 
-    Write ``documents`` to make a new index, or put only ``changed`` into the written one.
+    Write ``documents`` to make a new index, or put only ``changed`` into the written one. There a
+    document that goes is a row whose ``_deleted`` is true.
     """
 
     documents: DataFrame
     changed: DataFrame
-    rejected: DataFrame
+    rejected: DataFrame | None = None
 
 
 def index_snapshots(
@@ -91,6 +93,17 @@ def index_snapshots(
     return IndexChange(union_all([untouched, new]), new, rejected)
 
 
+def index_cut(
+    index: DataFrame, catalog: DataFrame, cut: DataFrame, root_column: str, builder: Builder, update: bool = False
+) -> IndexChange:
+    """Like :func:`index_snapshots`, from the snapshots' own root table as it was ``cut`` and not from the live one."""
+    labelled = cut.select("snapshot_id", root_column).join(catalog.select("snapshot_id", "created_at"), "snapshot_id")
+    deciding = (F.max if update else F.min)(_indexing_order())["snapshot_id"].alias("snapshot_id")
+    rows = cut.join(labelled.groupBy(root_column).agg(deciding), [root_column, "snapshot_id"], "left_semi")
+    roots = cut.select("snapshot_id", F.col(root_column).cast("string").alias("root_value"))
+    return index_snapshots(index, catalog, roots, materialize(rows.drop("snapshot_id")), root_column, builder, update)
+
+
 def _indexing_order() -> Column:
     return F.struct("created_at", "snapshot_id")
 
@@ -157,21 +170,51 @@ def put_json_documents(index: DataFrame, puts: DataFrame, fields: Table) -> Inde
     """Apply ``put`` events, each with a ready-made document in ``body``. Of a root's valid puts the last wins.
 
     A put is rejected without a root id, or unless its body is one JSON object that fits ``fields``.
+    The body's other fields are kept as open fields.
     """
     texts = puts.selectExpr("root_id", "snapshot_id AS _snapshot_id", "event_seq AS put_seq", "body AS _text")
+    texts = texts.withColumn(OPEN_FIELDS, open_values(F.col("_text"), list(fields.columns)))
     parsed = JsonObjects().parse_texts(texts, fields)
     parsed = materialize(parsed.withColumn("_error", F.coalesce("_error", F.when(F.isnull("root_id"), "no root id"))))
     rejected = parsed.where("_error IS NOT NULL").selectExpr("put_seq", "root_id", "_error AS reason", "_text AS body")
-    valid = parsed.where("_error IS NULL").select(
-        "root_id", F.array_compact(F.array("_snapshot_id")).alias("snapshot_ids"), "put_seq", *fields.columns
-    )
+    membership = F.array_compact(F.array("_snapshot_id")).alias("snapshot_ids")
+    valid = parsed.where("_error IS NULL").select("root_id", membership, "put_seq", *fields.columns, OPEN_FIELDS)
     newest = latest_rows(valid, ["root_id"], ["put_seq"])
     return IndexChange(put_documents(without_helpers(index), newest), newest, rejected.distinct())
 
 
-def delete_documents(index: DataFrame, ids: DataFrame) -> DataFrame:
-    """The index without the documents whose ``root_id`` is in ``ids``. Null, unknown and repeated ids do no harm."""
-    return index.join(ids.select("root_id").distinct(), "root_id", "left_anti")
+def delete_documents(index: DataFrame, ids: DataFrame) -> IndexChange:
+    """Remove the documents whose ``root_id`` is in ``ids``. Null, unknown and repeated ids do no harm."""
+    ids = ids.select("root_id").distinct()
+    gone = ids.join(index, "root_id", "left_semi").withColumn(DELETED, F.lit(True))
+    return IndexChange(index.join(ids, "root_id", "left_anti"), gone)
+
+
+def put_and_delete(index: DataFrame, events: DataFrame, fields: Table) -> IndexChange:
+    """Apply ``put`` and ``delete`` events in order of ``event_seq``, so a root's last delete or valid put decides."""
+    puts = put_json_documents(index, events.where("event_kind = 'put'"), fields)
+    deletes = events.where("event_kind = 'delete' AND root_id IS NOT NULL")
+    deletes = deletes.selectExpr("root_id", "event_seq AS put_seq", f"true AS {DELETED}")
+    last = latest_rows(union_all([puts.changed, deletes]), ["root_id"], ["put_seq"])
+    documents = put_documents(without_helpers(index), last).where(f"{DELETED} IS NULL").drop(DELETED)
+    return IndexChange(documents, last, puts.rejected)
+
+
+def trim_memberships(index: DataFrame, live: DataFrame) -> DataFrame:
+    """The documents that list anything but ``live`` snapshots, with those alone and a ``removed_count``.
+
+    The remaining memberships keep their order and repeats. A document left without any is marked ``_deleted``.
+    """
+    listed = index.select("root_id", F.posexplode("snapshot_ids").alias("_position", "snapshot_id"))
+    stale = listed.join(live, "snapshot_id", "left_anti")
+    stale = stale.groupBy("root_id").agg(F.collect_list("_position").alias("_stale"))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("snapshot_ids") - 1), "_stale")
+    changes = {
+        "snapshot_ids": F.transform(staying, lambda position: F.get("snapshot_ids", position)),
+        "removed_count": F.size("_stale").cast("bigint"),
+        DELETED: F.size("_stale") == F.size("snapshot_ids"),
+    }
+    return without_helpers(index).join(stale, "root_id").withColumns(changes).drop("_stale")
 
 
 def high_water_marks(index: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 The mapping is kept in the metadata of the columns. A text field also has a helper column holding its
 tokens, so that a search of a written index does not split the text again.
+
+Documents may bring any number of fields that nobody declared. These open fields are not columns: their
+values are text in one map column, and their types are rows of a table.
 """
 
-import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,11 +20,9 @@ from cohortspark.functions.text import tokens
 from cohortspark.model import BOOLEAN, FLOAT, STRING, SYSTEM_FIELDS, array_of
 
 _TOKENS = "_tokens_"
+OPEN_FIELDS = "open_fields"
 
-# An index is a table, so bodies that use data as field names must be refused rather than made columns.
-MAX_ADDED_FIELDS = 1_000
-
-# The column that a new field gets for its JSON type. Objects, also inside lists, are kept as JSON text.
+# The column that an open field is read as, by its JSON type. Objects, also inside lists, are kept as JSON text.
 _COLUMN_TYPES = {"string": STRING, "number": FLOAT, "boolean": BOOLEAN, "array": array_of(STRING), "object": STRING}
 _JSON_TYPES = {T.NumericType: "number", T.BooleanType: "boolean", T.ArrayType: "array", T.StructType: "object"}
 
@@ -82,6 +82,13 @@ def apply_mapping(documents: DataFrame, mapping: Mapping[str, FieldMapping]) ->
     return documents.select(*columns.values()).withColumns(analyzed)
 
 
+def with_tokens(documents: DataFrame, mapping: Mapping[str, FieldMapping]) -> DataFrame:
+    """Analyze those text fields of ``mapping`` that the documents have without their tokens."""
+    names = (name for name, declared in mapping.items() if declared.kind == "text" and name in documents.columns)
+    missing = (name for name in names if token_column(name) not in documents.columns)
+    return documents.withColumns({token_column(name): tokens(quoted(name)) for name in missing})
+
+
 def describe_fields(documents: DataFrame) -> DataFrame:
     """Each field with its kind, whether it is a system field, and the number of documents that have a value."""
     descriptions = []
@@ -99,8 +106,8 @@ def describe_fields(documents: DataFrame) -> DataFrame:
     return documents.agg(F.array(*descriptions).alias("_fields")).select(F.inline("_fields"))
 
 
-def compare_fields(documents: DataFrame, bodies: DataFrame) -> DataFrame:
-    """How each top-level field of the JSON objects in ``body`` relates to the fields of an index.
+def compare_fields(documents: DataFrame, open_types: DataFrame, bodies: DataFrame) -> DataFrame:
+    """How each top-level field of the JSON objects in ``body`` relates to the columns and open fields of an index.
 
     The ``outcome`` is ``conflict`` if its type varies or differs from the index's, else ``existing``,
     ``skipped`` if only nulls were seen, or ``added``.
@@ -110,37 +117,28 @@ def compare_fields(documents: DataFrame, bodies: DataFrame) -> DataFrame:
         F.count("json_type").alias("doc_count"), sorted_set("json_type").alias("json_types")
     )
 
-    known = without_helpers(documents).schema
-    names = F.lit([column.metadata.get("json_name", column.name) for column in known])
-    types = F.lit([_json_type_of(column) for column in known])
-    stored_type = F.try_element_at(F.map_from_arrays(names, types), "field_name")
+    known = without_helpers(documents).drop(OPEN_FIELDS).schema
+    column_types = F.map_from_arrays(F.lit(known.names), F.lit([_json_type_of(column) for column in known]))
+    stored_type = F.coalesce(F.try_element_at(column_types, "field_name"), "json_type")
     outcome = (
         F.when((F.array_size("json_types") > 1) | (F.get("json_types", 0) != stored_type), "conflict")
         .when(stored_type.isNotNull(), "existing")
         .when(F.col("doc_count") == 0, "skipped")
         .otherwise("added")
     )
-    return seen.withColumn("outcome", outcome)
-
-
-def with_added_fields(documents: DataFrame, comparison: DataFrame) -> DataFrame:
-    """Give the documents a null column for each field that :func:`compare_fields` found can be added."""
-    added = comparison.where("outcome = 'added'").orderBy("field_name").take(MAX_ADDED_FIELDS + 1)
-    if len(added) > MAX_ADDED_FIELDS:
-        raise ValueError(f"the documents bring more than {MAX_ADDED_FIELDS} new fields")
-    taken = {name.lower() for name in documents.columns}
-    columns = []
-    for field in added:
-        name, json_type = field["field_name"], field["json_types"][0]
-        # Column names ignore case and may not start with an underscore, while field names are free.
-        is_usable = name and not name.startswith("_") and name.lower() not in taken
-        column = name if is_usable else f"field_{zlib.crc32(name.encode()):08x}_{name}"
-        taken.add(column.lower())
-        metadata = {"kind": "keyword", "json_name": name, "json_type": json_type}
-        columns.append(F.lit(None).cast(_COLUMN_TYPES[json_type]).alias(column, metadata=metadata))
-    return documents.select("*", *columns)
+    return seen.join(open_types, "field_name", "left").select(*seen.columns, outcome.alias("outcome"))
+
+
+def open_values(body: Column, declared: Sequence[str]) -> Column:
+    """The fields of a JSON object other than the ``declared`` ones, as the map of open fields holds them."""
+    return F.map_filter(F.from_json(body, "map<string, string>"), lambda name, _: ~name.isin(*declared))
+
+
+def open_field(name: str, json_type: str) -> Column:
+    """The value of an open field in its own type. It is null in a document that lacks it or has another type."""
+    value, datatype = F.try_element_at(OPEN_FIELDS, F.lit(name)), _COLUMN_TYPES[json_type]
+    return F.from_json(value, datatype) if json_type == "array" else value.try_cast(datatype)
 
 
 def _json_type_of(column: T.StructField) -> str:
-    by_column_type = next((name for kind, name in _JSON_TYPES.items() if isinstance(column.dataType, kind)), "string")
-    return column.metadata.get("json_type", by_column_type)
+    return next((name for kind, name in _JSON_TYPES.items() if isinstance(column.dataType, kind)), "string")

@@ -1,7 +1,7 @@
 """Creating, changing and exporting the sample index.
 
 These jobs write the index ``indexes/samples`` in their ``output_dir``. They start from the index that
-is there, or from the table ``sample_docs`` if there is none yet.
+is there, and then write only the documents that change, or else from the table ``sample_docs``.
 """
 
 from collections.abc import Mapping
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from cohortspark.model import FLOAT, STRING, Table
 from cohortspark.operators import indexing
+from cohortspark.operators.frames import union_all
 from cohortspark.operators.index import Index, dump_documents
 from cohortspark.operators.mapping import FieldMapping, compare_fields, token_column
 from cohortspark.plans.repository import SAMPLE_MAPPING, SEARCH_MAPPING, Repository
-from cohortspark.session import run_concurrently
+from cohortspark.sources.scratch import materialize_counted
+from cohortspark.sources.tables import DELETED
 from cohortspark.sources.workspace import Workspace
 
 PUT_FIELDS = Table("put_document", {"family_id": STRING, "population": STRING, "notes": STRING, "ebv_coverage": FLOAT})
@@ -23,25 +25,36 @@ PUT_FIELDS = Table("put_document", {"family_id": STRING, "population": STRING, "
 class SampleIndexJob:
     """The input tables, the workspace and the sample index of one run."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, index_path: str | None = None):
         self.repository = Repository(spark, data_dir)
         self.workspace = Workspace(spark, output_dir)
-        self.index = Index(spark, self.workspace.path("indexes/samples"))
+        self.index_path = index_path or self.workspace.path("indexes/samples")
+        self.index = Index(spark, self.index_path)
         is_written = self.index.exists()
-        self.documents = self.index.read() if is_written else self.repository["sample_docs"]
-        self.mapping = self.index.mapping() if is_written else SAMPLE_MAPPING
+        self.documents = self.index.read() if is_written or index_path else self.repository["sample_docs"]
+        self.mapping = self.index.mapping() if is_written else SEARCH_MAPPING
+
+    def current(self, table: str) -> DataFrame:
+        """A table as earlier jobs left it in the workspace, or else as the repository has it."""
+        stored = self.workspace.table(table)
+        return stored.read() if stored.exists() else self.repository[table]
+
+    def written_index(self) -> Index:
+        return self.index if self.index.exists() else self.index.create(self.mapping, self.documents)
 
     def events(self, kind: str) -> DataFrame:
         return self.repository["index_events"].where(F.col("event_kind") == kind)
 
-    def commit(self, change: indexing.IndexChange, quarantine: str) -> DataFrame:
-        """Write the next index and quarantine what it rejected."""
-        written, _ = run_concurrently(
-            self.workspace.spark,
-            lambda: self.index.write(change.documents, self.mapping),
-            lambda: self.workspace.quarantine(quarantine).replace(change.rejected),
-        )
-        return written
+    def commit(self, change: indexing.IndexChange, quarantine: str | None = None) -> DataFrame:
+        """Quarantine what was rejected and then change the index, so that any failure leaves it as it was."""
+        if quarantine:
+            self.workspace.quarantine(quarantine).replace(change.rejected)
+        if not self.index.exists():
+            return self.index.write(change.documents, self.mapping)
+        changed, count = materialize_counted(change.changed)
+        if count:
+            self.index.put(changed)
+        return union_all([self.index.read(), changed.drop(DELETED).limit(0)])
 
 
 def create_sample_index(
@@ -77,11 +90,11 @@ def put_documents(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def delete_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove every document that a ``delete`` event names, and report how many went."""
     job = SampleIndexJob(spark, data_dir, output_dir)
-    written = job.index.write(indexing.delete_documents(job.documents, job.events("delete")), job.mapping)
-    removed = job.documents.agg(F.count("*")).scalar() - F.col("remaining")
-    counts = written.agg(F.count("*").alias("remaining")).withColumn("removed", removed)
+    change = indexing.delete_documents(job.documents, job.events("delete"))
+    remaining = job.documents.agg(F.count("*")).scalar() - F.col("removed")
+    counts = change.changed.agg(F.count("*").alias("removed")).withColumn("remaining", remaining)
     job.workspace.report("deleted_documents").replace(counts)
-    return written.select("root_id", "snapshot_ids", "date_created", "population")
+    return job.commit(change).select("root_id", "snapshot_ids", "date_created", "population")
 
 
 def extend_index_fields(
@@ -95,13 +108,13 @@ def extend_index_fields(
     Stored documents read the new fields as null. A field whose type conflicts leaves the mapping as it is.
     """
     job = SampleIndexJob(spark, data_dir, output_dir)
-    if not job.index.exists():
-        job.index.create(job.mapping, job.documents)
+    index = job.written_index()
     if declared:
-        job.index.add_fields(declared)
+        index.add_fields(declared)
     bodies = job.events("put").select("event_seq", "body").distinct()
-    comparison = job.workspace.report("field_outcomes").replace(compare_fields(job.index.read(), bodies))
-    job.index.add_seen_fields(comparison)
+    comparison = compare_fields(index.read(), index.open_types(), bodies)
+    comparison = job.workspace.report("field_outcomes").replace(comparison)
+    index.add_seen_fields(comparison)
     return comparison
 
 

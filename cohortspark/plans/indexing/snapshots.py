@@ -74,7 +74,7 @@ def resume_indexing(spark: SparkSession, data_dir: str, output_dir: str | None =
     pending, _ = run_concurrently(spark, find_work, lambda: indexing.require_unique_roots(job.documents))
     roots = pending.selectExpr("snapshot_id", "root_id AS root_value")
     change = indexing.index_snapshots(job.documents, catalog, roots, samples, "sample_id", SAMPLE_BUILDER, update=False)
-    job.index.write(change.documents, job.mapping)
+    job.commit(change)
     return pending
 
 
