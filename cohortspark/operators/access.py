@@ -3,11 +3,13 @@
 This filters queries. It does not protect the Parquet files from someone who can read them directly.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.arrays import holds_any, sorted_set
-from cohortspark.operators.frames import latest_rows, union_all
+from cohortspark.operators.frames import latest_rows, union_all, union_labelled
 from cohortspark.operators.skew import salted_join
 from cohortspark.sources.scratch import materialize
 
@@ -47,6 +49,20 @@ def visible_to(
     return documents.join(materialize(readable.select("root_id").distinct()), "root_id", "left_semi")
 
 
+def visible_to_each(
+    documents: DataFrame, policies: DataFrame, members: Sequence[str], max_inline: int = MAX_INLINE_GRANTS
+) -> DataFrame:
+    """:func:`visible_to` for a few members, named in ``member_email``, in one scan if their grants fit the plan."""
+    members = list(dict.fromkeys(members))
+    grants = reader_grants(policies).where(F.col("member_email").isin(members)).take(max_inline + 1)
+    if len(grants) > max_inline:
+        separately = {one: visible_to(documents, policies, one, max_inline) for one in members}
+        return union_labelled(separately, "member_email")
+    readable = {one: {snapshot for member, snapshot in grants if member == one} for one in members}
+    viewers = F.array(*(F.when(holds_any("snapshot_ids", ids), one) for one, ids in readable.items()))
+    return documents.select(F.explode(F.array_compact(viewers.cast("array<string>"))).alias("member_email"), "*")
+
+
 def memberships(documents: DataFrame, *columns: str) -> DataFrame:
     """One row of ``snapshot_id``, ``root_id`` and ``columns`` for each document and distinct snapshot of it."""
     exploded = documents.select(F.explode(F.array_distinct("snapshot_ids")).alias("snapshot_id"), "root_id", *columns)

@@ -12,6 +12,7 @@ from cohortspark.operators.access import visible_to
 from cohortspark.operators.clauses import Clause, match_all
 from cohortspark.operators.fields import field_or_empty, field_values
 from cohortspark.operators.frames import union_labelled
+from cohortspark.operators.index import Index
 from cohortspark.operators.mapping import without_helpers
 from cohortspark.operators.ordering import top_rows
 from cohortspark.operators.relevance import Bm25, Relevance
@@ -122,6 +123,11 @@ def search(
     return Response(visible, request if max_hits is None else replace(request, size=max_hits))
 
 
+def search_written(index_path: str, policies: DataFrame, member: str, request: Request | None = None) -> Response:
+    """Search the index at a path as it is now, through its stored tokens. A path without an index is an error."""
+    return search(Index(policies.sparkSession, index_path).read(), policies, member, request)
+
+
 def multi_search(
     index: DataFrame, policies: DataFrame, member: str, queries: Mapping[str, Clause], scored: bool = False
 ) -> DataFrame:

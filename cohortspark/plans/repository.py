@@ -9,7 +9,8 @@ from cohortspark.functions.paths import name_stem
 from cohortspark.model import FLOAT, Asset, Relationship
 from cohortspark.operators.access import visible_to
 from cohortspark.operators.file_catalog import files_under
-from cohortspark.operators.mapping import apply_mapping, keyword, text
+from cohortspark.operators.index import Index
+from cohortspark.operators.mapping import apply_mapping, keyword, text, with_tokens
 from cohortspark.operators.search import Request, Response, search
 from cohortspark.operators.snapshots import requested_roots
 
@@ -97,11 +98,15 @@ SEARCH_MAPPING = {**SAMPLE_MAPPING, "notes": text()}
 
 
 class Repository:
-    """The tables in ``data_dir``, each a file or folder ``<name>.parquet``, read under their declared schemas."""
+    """The tables in ``data_dir``, each a file or folder ``<name>.parquet``, read under their declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Searches read the written index at ``index_path``, or without one the table ``sample_docs``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, index_path: str | None = None):
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
+        self._index_path = index_path
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
@@ -133,7 +138,9 @@ class Repository:
         return bam_file_table(self["file_catalog"])
 
     def sample_index(self) -> DataFrame:
-        """The sample documents under their mapping. Only the text fields that a query uses are analyzed."""
+        """The sample documents under their mapping. A text field without stored tokens is analyzed if it is used."""
+        if self._index_path:
+            return with_tokens(Index(self._spark, self._index_path).read(), SEARCH_MAPPING)
         return apply_mapping(self["sample_docs"], SEARCH_MAPPING)
 
     def visible_samples(self, member: str) -> DataFrame:

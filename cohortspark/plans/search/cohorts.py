@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.checksums import checksum_of
 from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
+from cohortspark.operators.access import readable_by, visible_to_each
 from cohortspark.operators.facets import term_counts, terms_facet
 from cohortspark.operators.frames import sole_rows, union_all, union_labelled
 from cohortspark.operators.index import Index
-from cohortspark.operators.indexing import index_snapshots
-from cohortspark.operators.search import Request, search
-from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.indexing import index_cut, put_and_delete
+from cohortspark.operators.search import Request, Response, search
 from cohortspark.operators.snapshots import create_snapshots
+from cohortspark.plans.indexing.maintenance import PUT_FIELDS, SampleIndexJob
 from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER
 from cohortspark.plans.repository import ANALYST, CUSTODIAN, GUEST, SAMPLE_MAPPING, Repository
 from cohortspark.session import run_concurrently
@@ -29,10 +30,11 @@ def search_index(
     query: q.Clause | None = q.term("super_population", "NRV"),
     facet: str = "population",
     max_hits: int | None = None,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Answer one request as a member: its best hits, its total, and the commonest values of a field."""
     request = Request(query, aggregations={facet: partial(terms_facet, name=facet)})
-    response = Repository(spark, data_dir).search(member, request, max_hits)
+    response = Repository(spark, data_dir, index_path).search(member, request, max_hits)
     sections = {
         "hit": response.hits.selectExpr("row_no", "root_id AS item", "_score AS score"),
         "total": response.total.selectExpr("1 AS row_no", "doc_count"),
@@ -41,7 +43,23 @@ def search_index(
     return union_labelled(sections, "section_name")
 
 
-def search_post_filter(spark: SparkSession, data_dir: str, member: str = ANALYST, platform: str = "SOLVA") -> DataFrame:
+def search_stored_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, member: str = ANALYST, text: str = "Blood sample"
+) -> DataFrame:
+    """Bring the written index up to date with the ``put`` and ``delete`` events, then search its notes.
+
+    Invalid puts are quarantined. Deleted documents and replaced versions are never found.
+    """
+    job = SampleIndexJob(spark, data_dir, output_dir)
+    job.commit(put_and_delete(job.written_index().read(), job.repository["index_events"], PUT_FIELDS), "invalid_puts")
+    matches = Repository(spark, data_dir, job.index_path).search(member, Request(q.match("notes", text))).matches
+    put_seq = F.col("put_seq") if "put_seq" in matches.columns else F.lit(None).cast("bigint")
+    return matches.select("root_id", "population", "notes", put_seq.alias("put_seq"))
+
+
+def search_post_filter(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, platform: str = "SOLVA", index_path: str | None = None
+) -> DataFrame:
     """Narrow the hits to one platform while the platform facet stays whole. A minimum score narrows both."""
     points = [q.term("gender", "female"), q.value_range("ebv_coverage", gte=10), q.term("centers", "ARQ")]
     request = Request(
@@ -50,7 +68,7 @@ def search_post_filter(spark: SparkSession, data_dir: str, member: str = ANALYST
         post_filter=q.term("phase1_e_platform", platform),
         min_score=2,
     )
-    response = Repository(spark, data_dir).search(member, request)
+    response = Repository(spark, data_dir, index_path).search(member, request)
     sections = {
         "facet": response.aggregations["platforms"].selectExpr("term AS item", "doc_count"),
         "hit": response.all_hits.selectExpr("root_id AS item", "_score AS score"),
@@ -58,24 +76,33 @@ def search_post_filter(spark: SparkSession, data_dir: str, member: str = ANALYST
     return union_labelled(sections, "section_name")
 
 
-def search_across_indexes(spark: SparkSession, data_dir: str, member: str = ANALYST) -> DataFrame:
+def search_across_indexes(
+    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+) -> DataFrame:
     """Find female samples and donors in one search of two indexes that have different fields."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, index_path)
     records = repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound")
     donors = sole_rows(records, "root_id")
-    listed = join_per_key(repository["snapshot_roots"].withColumnRenamed("root_value", "root_id"), donors, "root_id")
-    donors = listed.groupBy(*donors.columns).agg(F.collect_set("snapshot_id").alias("snapshot_ids"))
+    # One readable snapshot is enough to show a donor, so the others are not gathered.
+    readable = repository.roots_of(readable_by(repository["policies"], member).distinct())
+    any_one = F.array(F.min("snapshot_id")).alias("snapshot_ids")
+    shown = readable.groupBy(F.col("root_value").alias("root_id")).agg(any_one)
+    donors = donors.join(shown, "root_id")
     request = Request(q.bool_query(should=[q.term("gender", "female"), q.term("sex", "female")]))
-    indexes = {"samples": repository["sample_docs"], "donors": donors}
+    indexes = {"samples": repository.sample_index(), "donors": donors}
     matches = search(indexes, repository["policies"], member, request).matches
     return matches.selectExpr("_index AS index_name", "root_id", "population", "age_lower_bound")
 
 
 def cohort_file_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, member: str = ANALYST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Export a download manifest of a cohort's alignment files, and its root values as a snapshot request."""
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository, workspace = Repository(spark, data_dir, index_path), Workspace(spark, output_dir)
     query = q.bool_query(filter=[q.terms("super_population", ["NRV", "KOA"]), q.value_range("ebv_coverage", gte=10)])
     cohort = repository.search(member, Request(query)).matches.select("root_id", "population")
     alignments = repository.bam_files().where(F.col("file_path").endswith(".bam"))
@@ -114,19 +141,16 @@ def cohort_search_end_to_end(
     index = Index(spark, workspace.path("indexes/samples"))
     if not index.exists():
         index.create(SAMPLE_MAPPING)
-    roots = cut.tables["sample_info"].selectExpr("snapshot_id", "sample_id AS root_value")
-    index.put(index_snapshots(index.read(), catalog, roots, samples, "sample_id", SAMPLE_BUILDER, update=False).changed)
-
-    request = Request(
-        q.term("super_population", super_population), {"populations": partial(term_counts, name="population")}
+    index.put(index_cut(index.read(), catalog, cut.tables["sample_info"], "sample_id", SAMPLE_BUILDER).changed)
+
+    visible = visible_to_each(index.read(), repository["policies"], members)
+    matches = Response(visible, Request(q.term("super_population", super_population))).matches
+    everyone = spark.range(1).select(F.explode(F.lit(list(members))).alias("member_email"))
+    buckets = union_all([matches, everyone]).groupBy("member_email", "population")
+    of_member = Window.partitionBy("member_email")
+    answers = buckets.agg(F.count("root_id").alias("doc_count")).withColumns(
+        {"total": F.sum("doc_count").over(of_member), "_terms": F.count("population").over(of_member)}
+    )
+    return answers.where("population IS NOT NULL OR _terms = 0").selectExpr(
+        "member_email", "population", "if(population IS NULL, 0, doc_count) AS doc_count", "total"
     )
-
-    def answer(member: str) -> tuple[DataFrame, DataFrame]:
-        response = search(index.read(), repository["policies"], member, request, max_hits=0)
-        label = F.lit(member).alias("member_email")
-        total = response.total.select(label, F.col("doc_count").alias("total"))
-        return total, response.aggregations["populations"].select(label, "*")
-
-    totals, facets = zip(*run_concurrently(spark, *(partial(answer, member) for member in members)))
-    answers = union_all(totals).join(union_all(facets), "member_email", "left")
-    return answers.selectExpr("member_email", "term AS population", "coalesce(doc_count, 0) AS doc_count", "total")

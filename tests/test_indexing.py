@@ -1,6 +1,7 @@
 """Building documents and maintaining an index."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,14 @@ from cohortspark.operators.access import visible_to
 from cohortspark.operators.documents import column_builder, json_builder, provenance_builder
 from cohortspark.operators.index import Index, dump_documents
 from cohortspark.operators.mapping import compare_fields, keyword, text
+from cohortspark.operators.search import search_written
 from cohortspark.plans.indexing.documents import index_with_custom_builder
-from cohortspark.plans.indexing.maintenance import delete_documents
+from cohortspark.plans.indexing.maintenance import SampleIndexJob, delete_documents, extend_index_fields, put_documents
 from cohortspark.plans.indexing.snapshots import index_snapshots_keep, index_snapshots_replace, resume_indexing
-from tests.support import at, column, executed_plan, frame, policies_of, read_rows, tuples
+from cohortspark.plans.repository import ANALYST
+from cohortspark.plans.search.cohorts import search_stored_index
+from cohortspark.plans.search.ranking import rank_bm25
+from tests.support import at, column, executed_plan, frame, policies_of, read_rows, tuples, write_tables, written_rows
 
 NOW = at(2025, 1, 1)
 INDEX = "root_id string, snapshot_ids array<string>"
@@ -141,7 +146,7 @@ def test_fields_that_bodies_bring(spark, tmp_path):
         None,
     ]
     bodies = frame(spark, "body string", [(body,) for body in bodies])
-    comparison = compare_fields(index.read(), bodies)
+    comparison = compare_fields(index.read(), index.open_types(), bodies)
     assert tuples(comparison) == [
         ("Depth", 1, ["number"], "added"),
         ("_x", 1, ["object"], "added"),
@@ -152,10 +157,71 @@ def test_fields_that_bodies_bring(spark, tmp_path):
     ]
     index.add_seen_fields(comparison)
     index.write(index.read())
-    assert tuples(index.read()) == [("old", [], None, None, None, None)]
-    assert column(
-        compare_fields(index.read(), bodies).where("outcome = 'existing'"), "field_name"
-    ) == ["Depth", "_x", "a.b"]
+    added = ["Depth", "_x", "a.b"]
+    assert tuples(index.read(added), "root_id", "Depth", "_x", "`a.b`") == [("old", None, None, None)]
+    again = compare_fields(index.read(), index.open_types(), bodies)
+    assert column(again.where("outcome = 'existing'"), "field_name") == added
+
+
+def put(number: int, root_id: str | None, body: dict | list) -> dict:
+    return {"event_seq": number, "event_kind": "put", "root_id": root_id, "snapshot_id": "S", "body": json.dumps(body)}
+
+
+def test_any_number_of_fields_can_be_added_and_filled(spark, tmp_path, workspace):
+    body = {f"field{n}": n for n in range(1500)} | {"tags": ["a", "b"]}
+    data_dir = write_tables(tmp_path / "data", sample_docs=[{"root_id": "old"}], index_events=[put(1, "new", body)])
+    assert column(extend_index_fields(spark, data_dir, workspace.root), "outcome") == ["added"] * len(body)
+    put_documents(spark, data_dir, workspace.root)
+    documents = Index(spark, workspace.path("indexes/samples")).read(["field1499", "tags"])
+    assert tuples(documents, "root_id", "field1499", "tags") == [("new", 1499.0, ["a", "b"]), ("old", None, None)]
+
+
+@pytest.fixture
+def small_change(spark, tmp_path, workspace):
+    """A written index of 50 documents, and tables with a snapshot of three roots, a put and a delete."""
+    documents = [{"root_id": str(n), "snapshot_ids": ["S"], "notes": "blood" if n < 3 else None} for n in range(50)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        sample_docs=documents,
+        sample_info=[{"sample_id": str(n)} for n in range(60)],
+        snapshots=[{"snapshot_id": "T", "snapshot_name": "three", "asset_name": "sample_bam", "created_at": NOW}],
+        snapshot_roots=[("T", "10"), ("T", "11"), ("T", "55")],
+        index_events=[
+            put(1, "new", {"notes": "Blood!"}),
+            put(2, "0", {}),
+            {"event_seq": 3, "event_kind": "delete", "root_id": "1"},
+        ],
+        policies=[("datasnapshot", "S", "reader", ANALYST)],
+    )
+    SampleIndexJob(spark, data_dir, workspace.root).written_index()
+    return data_dir
+
+
+def test_a_job_that_cannot_write_its_quarantine_leaves_the_index_as_it_was(spark, small_change, workspace):
+    Path(workspace.path("quarantine")).touch()
+    for job in (index_snapshots_replace, index_snapshots_keep, put_documents, search_stored_index):
+        with pytest.raises(Exception, match="quarantine"):
+            job(spark, small_change, workspace.root)
+    assert written_rows(workspace.path("indexes/samples")) == [50]
+
+
+def test_only_changed_documents_are_written_and_an_idle_run_writes_nothing(spark, small_change, workspace):
+    for job in (index_snapshots_replace, resume_indexing, delete_documents, delete_documents):
+        job(spark, small_change, workspace.root)
+    assert written_rows(workspace.path("indexes/samples")) == [50, 3, 1]
+
+
+def test_searches_see_the_changes_to_a_written_index_through_its_stored_tokens(spark, small_change, workspace):
+    path = workspace.path("indexes/samples")
+    assert column(rank_bm25(spark, small_change, index_path=path), "root_id") == ["0", "1", "2"]
+    put_documents(spark, small_change, workspace.root)
+    delete_documents(spark, small_change, workspace.root)
+    hits = rank_bm25(spark, small_change, index_path=path)
+    assert column(hits, "root_id") == ["2", "new"]
+    assert "lower(" not in executed_plan(hits) and "lower(" in executed_plan(rank_bm25(spark, small_change))
+    assert column(search_written(path, policies_of(spark, ann=["S"]), "ann").total, "doc_count") == [50]
+    with pytest.raises(FileNotFoundError):
+        search_written(workspace.path("indexes/unknown"), policies_of(spark), "ann")
 
 
 @pytest.mark.parametrize("job", [index_snapshots_keep, index_snapshots_replace])
