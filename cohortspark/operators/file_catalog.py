@@ -1,6 +1,6 @@
 """The catalog of files. Its directories are not stored; they follow from the paths."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +32,11 @@ def files_under(catalog: DataFrame, directory: str, directly: bool = False) -> D
     return files.where(~F.col("file_name").contains("/")) if directly else files
 
 
-def lookup_paths(catalog: DataFrame, requests: Mapping[str, Lookup]) -> DataFrame:
-    """The objects that each named request finds, with their ``levels_down`` from the path asked for."""
+def lookup_paths(catalog: DataFrame, requests: Mapping[str, Lookup], by: Sequence[str] = ()) -> DataFrame:
+    """The objects that each named request finds, with their ``levels_down`` from the path asked for.
+
+    Each group of the columns ``by`` is a tree of its own.
+    """
     path = F.col("file_path")
     covered, spans = F.lit(False), []
     for name, (asked, depth) in requests.items():
@@ -50,17 +53,19 @@ def lookup_paths(catalog: DataFrame, requests: Mapping[str, Lookup]) -> DataFram
     files = under.where("_bottom IS NULL OR _depth <= _bottom")
     levels = under.where("_depth > _top").selectExpr("*", "explode(sequence(_top, least(_bottom, _depth - 1))) _level")
     directories = levels.select(
+        *by,
         "request_name",
         ancestor(path, F.col("_level")).alias("object_path"),
         F.lit("directory").alias("file_type"),
         F.expr("_level - _top").alias("levels_down"),
     )
-    return union_all([files.select("request_name", *_file_object(F.expr("_depth - _top"))), directories.distinct()])
+    files = files.select(*by, "request_name", *_file_object(F.expr("_depth - _top")))
+    return union_all([files, directories.distinct()])
 
 
-def lookup_ids(catalog: DataFrame, ids: DataFrame) -> DataFrame:
+def lookup_ids(catalog: DataFrame, ids: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The files whose ``file_id`` is in ``ids``, each once, in the form of :func:`lookup_paths`."""
-    return catalog.join(ids.select("file_id").distinct(), "file_id", "left_semi").select(*_file_object(F.lit(0)))
+    return catalog.join(ids.select("file_id").distinct(), "file_id", "left_semi").select(*by, *_file_object(F.lit(0)))
 
 
 def _file_object(levels_down: Column) -> list[Column | str]:
@@ -86,15 +91,16 @@ def directory_sizes(catalog: DataFrame) -> DataFrame:
     return branches.groupBy("dir_path", "dir_depth").agg(*sums, F.sum(children).alias("child_count"))
 
 
-def directory_checksums(catalog: DataFrame, max_joined: int = MAX_JOINED) -> DataFrame:
-    """The MD5 of every directory, from those of its direct children, level by level up to the root.
+def directory_checksums(catalog: DataFrame, max_joined: int = MAX_JOINED, min_depth: int = 0) -> DataFrame:
+    """The MD5 of every directory, from those of its direct children, level by level up to ``min_depth``.
 
     Names are not hashed. Files without an MD5 are left out, and so are directories that hold no other.
     """
     hashed = catalog.withColumn("checksum", checksum_of("checksums", "md5")).dropna(subset=["checksum"])
     files = hashed.select(parent(F.col("file_path")).alias("dir_path"), "checksum")
     files = materialize(files.withColumn("_depth", path_depth(F.col("dir_path"))), ["_depth"])
-    levels = directory_sizes(hashed).groupBy("dir_depth").max("child_count").collect()
+    levels = directory_sizes(hashed).where(F.col("dir_depth") >= min_depth)
+    levels = levels.groupBy("dir_depth").max("child_count").collect()
 
     written, pending, below = [], [], None
     for depth, largest in sorted(levels, reverse=True) or [(0, 0)]:
@@ -109,6 +115,18 @@ def directory_checksums(catalog: DataFrame, max_joined: int = MAX_JOINED) -> Dat
     return union_all([*written, *pending])
 
 
+def describe_trees(files: DataFrame, key: str) -> DataFrame:
+    """``size_bytes`` and ``md5`` of every file and directory, by ``object_path``, in the tree of each text ``key``."""
+    # All trees are hung into one, each under a directory named after its key.
+    hung = files.withColumn("file_path", F.concat(F.lit("/k"), F.hex(key), "file_path"))
+    sizes = directory_sizes(hung).where("dir_depth > 0")
+    directories = sizes.join(directory_checksums(hung, min_depth=1), "dir_path", "left")
+    top, rest = (F.regexp_extract("dir_path", r"(?s)/k([^/]*)/?(.*)", group) for group in (1, 2))
+    directories = directories.select(F.unhex(top).cast("string"), F.concat(F.lit("/"), rest), "total_bytes", "dir_md5")
+    objects = files.select(key, "file_path", "size_bytes", checksum_of("checksums", "md5")).union(directories)
+    return objects.toDF(key, "object_path", "size_bytes", "md5")
+
+
 def summarize_groups(files: DataFrame, key: str, max_joined: int = MAX_JOINED) -> DataFrame:
     """``file_count``, ``total_bytes`` and ``dir_md5`` of each group of catalog rows, as if it were a directory."""
     files = materialize(files.select(key, "size_bytes", checksum_of("checksums", "md5").alias("checksum")))

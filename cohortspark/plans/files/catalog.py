@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import file_catalog
+from cohortspark.operators.access import readable_by
 from cohortspark.operators.file_catalog import Lookup
+from cohortspark.operators.frames import union_all
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import select_roots
 from cohortspark.plans.files.loading import NIGHTLY_TAG
-from cohortspark.plans.repository import SAMPLE_BAM, Repository
-from cohortspark.session import run_concurrently
+from cohortspark.plans.repository import ANALYST, SAMPLE_BAM, Repository
+from cohortspark.sources.scratch import materialize
 from cohortspark.sources.workspace import Workspace
 
 LOOKUPS = {
@@ -21,6 +23,7 @@ LOOKUPS = {
     "full": Lookup("/cases", -1),
     "absent": Lookup("/cases/ONC", -1),
 }
+SNAPSHOT_LOOKUPS = {"root": Lookup("/", 1), "full": Lookup("/bam_files", -1), "outside": Lookup("/cases", -1)}
 
 
 def lookup_files(
@@ -33,6 +36,51 @@ def lookup_files(
     return file_catalog.lookup_paths(catalog, requests).unionByName(by_id.withColumn("request_name", F.lit("by_id")))
 
 
+def lookup_snapshot_files(
+    spark: SparkSession,
+    data_dir: str,
+    member: str = ANALYST,
+    snapshot_id: str | None = None,
+    path: str | None = None,
+    file_id: str | None = None,
+    depth: int = 0,
+) -> DataFrame:
+    """Look up a path or file id inside snapshots of alignments, which show only the files that they hold.
+
+    Directories get their size and checksum from those files alone. Without ``snapshot_id`` all snapshots
+    that the member may read are searched, and naming any other is refused. Without a ``path`` or ``file_id``
+    the lookups are the top of the tree, its data directories, and the ids of all loaded files.
+    """
+    repository = Repository(spark, data_dir)
+    readable = readable_by(repository["policies"], member).distinct()
+    catalog = repository.snapshots_of(SAMPLE_BAM).join(readable, "snapshot_id", "left_semi")
+    if snapshot_id is not None:
+        if readable.where(F.col("snapshot_id") == snapshot_id).isEmpty():
+            raise PermissionError(f"{member} may not read the snapshot {snapshot_id}")
+        catalog = catalog.where(F.col("snapshot_id") == snapshot_id)
+    columns = ["snapshot_id", "file_id", "file_path", "size_bytes", "checksums"]
+    held = materialize(_held_alignments(repository, catalog).select(*columns))
+
+    found, is_overview = [], path is None and file_id is None
+    if is_overview or path is not None:
+        requests = SNAPSHOT_LOOKUPS if is_overview else {"by_path": Lookup(path, depth)}
+        found.append(file_catalog.lookup_paths(held, requests, ["snapshot_id"]))
+    if is_overview or file_id is not None:
+        ids = repository["file_loads"] if is_overview else held.where(F.col("file_id") == file_id)
+        found.append(file_catalog.lookup_ids(held, ids, ["snapshot_id"]).withColumn("request_name", F.lit("by_id")))
+    described = file_catalog.describe_trees(held, "snapshot_id")
+    return union_all(found).drop("size_bytes").join(described, ["snapshot_id", "object_path"]).select(
+        "snapshot_id", "request_name", "object_path", "file_type", "levels_down", "file_id", "size_bytes", "md5"
+    )
+
+
+def _held_alignments(repository: Repository, catalog: DataFrame, directly: bool = False) -> DataFrame:
+    """For each snapshot in ``catalog``, the files that are named after its samples."""
+    samples = repository["sample_info"].select("sample_id").distinct()
+    files = join_per_key(repository.bam_files(directly), samples, "sample_id", "left_semi")
+    return select_roots(files, "sample_id", repository.roots_of(catalog))
+
+
 def directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the files and bytes under every directory of the catalog."""
     return file_catalog.directory_sizes(Repository(spark, data_dir)["file_catalog"])
@@ -47,9 +95,7 @@ def snapshot_directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and checksum of the alignment directory as each snapshot of alignments sees it."""
     repository = Repository(spark, data_dir)
     catalog = repository.snapshots_of(SAMPLE_BAM)
-    samples = repository["sample_info"].select("sample_id").distinct()
-    files = join_per_key(repository.bam_files(directly=True), samples, "sample_id", "left_semi")
-    sizes = file_catalog.summarize_groups(select_roots(files, "sample_id", repository.roots_of(catalog)), "snapshot_id")
+    sizes = file_catalog.summarize_groups(_held_alignments(repository, catalog, directly=True), "snapshot_id")
     return catalog.select("snapshot_id").join(sizes, "snapshot_id", "left").fillna(0)
 
 
@@ -60,11 +106,8 @@ def remove_loaded_files(
     repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
     ids = repository["file_loads"].where(F.col("load_tag") == load_tag)
     remaining, unknown = file_catalog.remove_files(repository["file_catalog"], ids)
-    written, _ = run_concurrently(
-        spark,
-        lambda: workspace.table("file_catalog").replace(remaining),
-        lambda: workspace.report("file_ids_not_found").replace(unknown),
-    )
+    workspace.report("file_ids_not_found").replace(unknown)
+    written = workspace.table("file_catalog").replace(remaining)
     return written.select("file_id", "file_path", "size_bytes", "load_tag")
 
 

@@ -9,14 +9,15 @@ import pytest
 
 from cohortspark.operators import file_catalog, file_loads
 from cohortspark.operators.file_catalog import Lookup
+from cohortspark.plans.files.catalog import lookup_snapshot_files
 from cohortspark.plans.files.linking import with_lab_file_refs
-from cohortspark.plans.files.loading import bam_load_manifest, list_source_files
-from cohortspark.plans.repository import BAM_SOURCE, INTAKE_BUCKET, SCHEMAS
+from cohortspark.plans.files.loading import bam_load_manifest, bulk_file_load, list_source_files, retry_failed_loads
+from cohortspark.plans.repository import ANALYST, BAM_SOURCE, INTAKE_BUCKET, SCHEMAS
 from cohortspark.sources.listing import bucket_listing, list_files, with_digests, write_files
-from cohortspark.sources.raw_files import StoredFiles
 from cohortspark.sources.tables import StoredTable
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, column, frame, inline_files, stop_at_call, tuples, write_tables
+from tests.support import Stopped, assert_same_rows, column, frame, stop_at_call, tuples, write_tables
+from tests.test_jobs import check_job
 
 
 def file(path: str, md5: str | None = None) -> dict:
@@ -53,6 +54,7 @@ def test_listing_finds_empty_hidden_and_deep_files(spark, tmp_path):
 
 def test_object_names_that_are_no_valid_paths_are_listed_too(spark, tmp_path):
     names = ["tables//a.json", "tables/../../b.json", "tables/./~c.tsv", "tables/~/...json"]
+    names += ["tables/a.json", "tables/a.json/b.json", "tables/_x:%41+.json", f"tables/{'é' * 300}.json"]
     objects = [{"source_path": INTAKE_BUCKET + name, "body": ""} for name in [*names, "tables/", "/tables/d.json"]]
     listed = list_source_files(spark, write_tables(tmp_path, source_objects=objects))
     assert column(listed, "relative_path") == sorted(names)
@@ -100,11 +102,11 @@ def test_a_rerun_after_a_stop_registers_each_file_once(waiting, workspace):
     lines, listing, catalog = waiting
     loader = file_loads.BulkLoader(workspace.table("catalog"), workspace.table("results"))
     loader.catalog.create(catalog)
-    with stop_at_call(StoredTable, "append", 2), pytest.raises(Stopped):
-        loader.run(lines, listing, "night")
+    with stop_at_call(StoredTable, "append", 1), pytest.raises(Stopped):
+        loader.run(lines, listing)
     assert column(loader.catalog.read(), "file_path") == ["/old"]
-    for run_id in ("night", "night", "morning"):
-        assert loader.run(lines, listing, run_id).count() == 7
+    first, second = (tuples(loader.run(lines, listing)) for _ in range(2))
+    assert first == second and len(first) == loader.results.read().count() == 7
     assert tuples(loader.catalog.read(), "file_path", "size_bytes") == [("/a", 5), ("/old", 1)]
     assert column(loader.catalog.read().where("size_bytes = 5"), "checksums") == [
         [{"checksum_type": "md5", "checksum": "ab" * 16}]
@@ -118,18 +120,51 @@ def test_a_control_file_loads_files_from_a_real_folder(spark, tmp_path, workspac
         {"sourcePath": f"{tmp_path}/bucket/{name}", "targetPath": f"/{name}", "description": "first"}
         for name in ("a.bam", "absent.bam")
     ]
-    (tmp_path / "control.json").write_text("\n".join(map(json.dumps, requests)))
-    lines = file_loads.read_control_files(StoredFiles(spark, tmp_path / "control.json"), "tag", "job")
+    # The last two lines are made-up damage.
+    (tmp_path / "control.json").write_text("\n".join([*map(json.dumps, requests), "{}", '{"sourcePath":']))
     loader = file_loads.BulkLoader(workspace.table("catalog"), workspace.table("results"))
     loader.catalog.declare(frame(spark, SCHEMAS["file_catalog"], []).schema)
-    results = loader.run(lines, bucket_listing(spark, f"{tmp_path}/bucket"), "run")
+    listing = bucket_listing(spark, f"{tmp_path}/bucket")
+    summary = loader.run_control_files(str(tmp_path / "control.json"), listing, "tag", max_failed=3)
 
-    assert tuples(results, "line_id", "error_code") == [(1, None), (2, "missing_source")]
+    assert tuples(summary) == [("tag", f"file:{tmp_path}/control.json", 4, 1, 3, 0, 5, 2, "missing_source")]
+    errors = [error for _, error in tuples(loader.results.read(), "line_no", "error_code")]
+    assert errors == [None, "missing_source", "bad_line", "bad_line"]
     md5 = {"checksum_type": "md5", "checksum": hashlib.md5(b"reads").hexdigest()}
     stored = tuples(loader.catalog.read(), "file_path", "size_bytes", "checksums", "description")
     assert stored == [("/a.bam", 5, [md5], "first")]
-    with pytest.raises(ValueError, match="request 2"):
-        file_loads.read_control_files(inline_files(spark, json.dumps(requests[0]) + "\n{}"), "tag", "job")
+
+
+@pytest.mark.parametrize("job, state", [(bulk_file_load, "not_tried"), (retry_failed_loads, "failed")])
+def test_a_later_run_decides_the_new_lines_and_registers_no_file_twice(spark, tmp_path, workspace, job, state):
+    def run(name: str, *lines: tuple[int, str, str]) -> list[tuple]:
+        common = {"load_state": state, "source_path": "s"}
+        rows = [{"line_id": n, "load_tag": tag, "job_id": tag, "target_path": path, **common} for n, tag, path in lines]
+        listing = [{"source_path": "s", "size_bytes": 1}]
+        data_dir = write_tables(tmp_path / name, file_loads=rows, source_objects=listing)
+        return tuples(job(spark, data_dir, workspace.root), "line_id", "load_state")
+
+    assert run("first", (5, "j", "/a")) == [(5, "succeeded")]
+    later = run("second", (1, "k", "/a"), (5, "j", "/a"), (6, "j", "/b"))
+    assert later == [(1, "failed"), (5, "succeeded"), (6, "succeeded")]
+    assert column(workspace.table("file_catalog").read(), "file_path") == ["/a", "/b"]
+
+
+def test_a_snapshot_shows_only_its_own_files_and_only_to_its_readers(spark, tmp_path):
+    paths = {"/bam_files/a.bam": "aa", "/bam_files/a.d/x": "bb", "/bam_files/a.e/y": None, "/bam_files/b.bam": "cc"}
+    data_dir = write_tables(
+        tmp_path,
+        snapshots=[{"snapshot_id": name, "asset_name": "sample_bam"} for name in "ST"],
+        snapshot_roots=[("S", "a"), ("T", "b")],
+        sample_info=[{"sample_id": name} for name in "ab"],
+        file_catalog=[file(*entry) for entry in paths.items()],
+        policies=[("datasnapshot", "S", "reader", ANALYST), ("datasnapshot", "T", "steward", ANALYST)],
+    )
+    check_job(spark, "lookup_snapshot_files", data_dir)
+    found = lookup_snapshot_files(spark, data_dir, snapshot_id="S", path="/bam_files", file_id="id of /bam_files/b.bam")
+    assert tuples(found, "object_path", "size_bytes") == [("/bam_files", 3)]
+    with pytest.raises(PermissionError):
+        lookup_snapshot_files(spark, data_dir, snapshot_id="T", path="/")
 
 
 def test_lookups_match_whole_segments(spark):
