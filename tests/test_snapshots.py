@@ -4,7 +4,11 @@ import pytest
 
 from cohortspark.model import Asset, Relationship
 from cohortspark.operators import snapshots
-from tests.support import at, column, executed_plan, frame, tuples
+from cohortspark.operators.index import Index
+from cohortspark.plans.repository import ANALYST, GUEST
+from cohortspark.plans.snapshots.families import summarize_families
+from cohortspark.plans.snapshots.lifecycle import publish_cohort_snapshot, retire_snapshots
+from tests.support import at, column, executed_plan, frame, largest_share, tuples, write_tables
 
 ROOTS = "snapshot_id string, root_value string"
 CHAIN = [Relationship("tissue", "donors", "donor", "id"), Relationship("tissue", "assays", "assay", "id")]
@@ -99,3 +103,57 @@ def test_catalog_lookups(spark):
     )
     assert found(snapshot_id="3") == ["3"]
     assert tuples(snapshots.catalog_page(catalog, offset=1, limit=1), "row_no", "snapshot_id", "total") == [(2, "1", 3)]
+
+
+@pytest.mark.parametrize("datatype, link", [("string", "hot"), ("array<string>", ["hot"])])
+def test_a_family_in_many_snapshots_is_cut_by_many_tasks(spark, configure, datatype, link):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parents = frame(spark, "snapshot_id string, family string", [(str(n), "hot") for n in range(400)])
+    children = frame(spark, f"id int, family {datatype}", [(n, link) for n in range(500)])
+    related = snapshots.follow(parents, children, Relationship("parent", "family", "child", "family"))
+    assert related.count() == 400 * 500 and largest_share(related) < 0.35
+
+
+def test_a_cohort_is_published_queried_as_it_was_cut_and_retired(spark, tmp_path, workspace):
+    held = dict.fromkeys(["child", "twice", "absent"], ["A"])
+    held |= {"father": ["A", "B"], "mother": ["A", None], "hidden": ["B"]}
+    fields = {"super_population": "NRV", "notes": "old"}
+    samples = ["child", "father", "mother", "twice", "twice", "hidden"]
+    data_dir = write_tables(
+        tmp_path / "data",
+        sample_docs=[{"root_id": name, "snapshot_ids": ids, **fields} for name, ids in held.items()],
+        sample_info=[{"sample_id": name, "family_id": "F"} for name in samples],
+        pedigree=[{"family_id": "F", "individual_id": "child", "paternal_id": "father", "maternal_id": "mother"}] * 2,
+        snapshots=[{"snapshot_id": name, "snapshot_name": name.lower()} for name in "AB"],
+        snapshot_roots=[("A", "child"), ("gone", "child")],
+        policies=[("datasnapshot", "A", "reader", ANALYST), ("dataset", "A", "steward", ANALYST)],
+    )
+    with pytest.raises(ValueError, match="already"):
+        publish_cohort_snapshot(spark, data_dir, workspace.root, snapshot_name="a")
+    assert tuples(publish_cohort_snapshot(spark, data_dir, workspace.root, snapshot_name="trio")) == [
+        ("absent", 0, 0, False, False),
+        *((name, 1, 2, False, True) for name in ("child", "father", "mother")),
+        ("twice", 2, 2, False, False),
+    ]
+    assert tuples(workspace.quarantine("rejected_roots").read()) == [("twice", "several rows")]
+    assert column(workspace.report("sample_pedigree_unmatched_roots").read(), "root_value") == ["absent"]
+
+    catalog = workspace.table("snapshots").read()
+    assert column(snapshots.open_snapshot(workspace, catalog, "trio", "sample_info"), "sample_id") == samples[:5]
+    with pytest.raises(LookupError):
+        snapshots.open_snapshot(workspace, catalog, "unknown", "sample_info")
+    remaining = frame(spark, "sample_id string", [("child",)])
+    assert tuples(summarize_families(workspace, catalog, remaining)) == [("trio", "F", 4, 3, 1, 1)]
+
+    (new_id,) = column(catalog.where("snapshot_name = 'trio'"), "snapshot_id")
+    outcomes = dict(tuples(retire_snapshots(spark, data_dir, workspace.root, ["a"]), "root_id", "outcome"))
+    assert (outcomes["twice"], outcomes["mother"], outcomes["hidden"]) == ("deleted", "trimmed", "unchanged")
+    index = Index(spark, workspace.path("indexes/samples")).read()
+    assert dict(tuples(index.where("notes = 'old'"), "root_id", "snapshot_ids")) == {
+        "child": [new_id], "father": ["B", new_id], "hidden": ["B"], "mother": [new_id]
+    }
+    assert column(workspace.table("snapshots").read(), "snapshot_name") == ["b", "trio"]
+    assert set(column(workspace.table("snapshot_roots").read(), "snapshot_id")) == {new_id}
+    assert tuples(workspace.table("policies").read()) == [
+        ("dataset", "A", "steward", ANALYST), ("datasnapshot", new_id, "reader", GUEST)
+    ]
