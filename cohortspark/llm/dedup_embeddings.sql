@@ -1,7 +1,8 @@
 WITH RECURSIVE vectors AS (
     SELECT row_number() OVER () AS row_no, vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS (
     SELECT own.row_no, own.vec_id, other.vec_id AS other_id
     FROM vectors own JOIN vectors other ON own.row_no <> other.row_no

@@ -3,7 +3,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), sets AS (
     SELECT row_no, doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, 1)), n -> coalesce(array_to_string(words[n + 1:n + 5], ' '), '')
+        range(greatest(len(words) - 4, 1)), lambda n: coalesce(array_to_string(words[n + 1:n + 5], ' '), '')
     )) AS shingles
     FROM split
 ), listed AS (
