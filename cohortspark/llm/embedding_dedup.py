@@ -30,7 +30,7 @@ _CROWDING_BITS = 2
 
 @dataclass(frozen=True)
 class Search:
-    """Each pass compares a vector with the ``window`` before it. There are enough passes for ``recall`` at the threshold."""
+    """A pass compares each vector with the ``window`` before it. Enough are run for ``recall`` at the threshold."""
 
     threshold: float = 0.9
     window: int = 256
@@ -92,7 +92,8 @@ def _compare_windows(contents: DataFrame, search: Search, passes: range) -> Data
 
     def project(batch: pa.RecordBatch) -> dict:
         vectors = _scaled(batch["vector"])
-        planes = (np.random.default_rng([search.seed, n]).standard_normal((vectors.shape[1], CODE_BITS)) for n in passes)
+        shape = (vectors.shape[1], CODE_BITS)
+        planes = (np.random.default_rng([search.seed, n]).standard_normal(shape) for n in passes)
         codes = [(vectors @ plane > 0) @ (1 << np.arange(CODE_BITS)[::-1]) for plane in planes]
         digests = batch["digest"].take(np.tile(np.arange(len(batch)), len(passes)))
         return {"digest": digests, "pass_no": np.repeat(passes, len(batch)), "code": np.concatenate(codes)}
@@ -109,12 +110,13 @@ def _compare_windows(contents: DataFrame, search: Search, passes: range) -> Data
             yield classes.summarize_links(members, *np.concatenate(pairs, axis=1))
 
     codes = store(map_batches(contents.select("digest", "vector"), project, "digest binary, pass_no int, code long"))
-    ranked = number_rows(codes, ["pass_no"], ["code", "digest"])
-    ranks = ranked.groupBy("digest").agg(F.collect_list(F.struct("pass_no", F.col("row_no").alias("rank"))).alias("ranks"))
+    ranked = number_rows(codes, ["pass_no"], ["code", "digest"]).withColumnRenamed("row_no", "rank")
+    ranks = ranked.groupBy("digest").agg(F.collect_list(F.struct("pass_no", "rank")).alias("ranks"))
     placed = contents.join(ranks, "digest").select("digest", "copies", "vector", F.inline("ranks"))
     # The last window of a slice is copied to the next one, so that no pair is lost at the cut.
-    first, last = (F.floor((F.col("rank") + ahead) / (WINDOWS_PER_SLICE * search.window)) for ahead in (0, search.window))
-    sliced = placed.withColumn("slice", F.explode(F.sequence(first, last))).withColumn("slice", F.xxhash64("pass_no", "slice"))
+    slice_rows = WINDOWS_PER_SLICE * search.window
+    slices = F.sequence(*(F.floor((F.col("rank") + ahead) / slice_rows) for ahead in (0, search.window)))
+    sliced = placed.withColumn("slice", F.explode(slices)).withColumn("slice", F.xxhash64("pass_no", "slice"))
     return map_whole_groups(sliced.drop("pass_no"), "slice", compare, classes.LINK_SUMMARY)
 
 

@@ -43,8 +43,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, that of the least id, from each class of :func:`link_similar`."""
     leading = store(text_classes(docs, forest, id_column, text_column, **options).where("leads").select("digest"))
-    rows = docs.select(digest(text_bytes(text_column)), ordered_id(id_column), F.struct("*")).toDF("digest", "id", "row")
-    firsts = rows.groupBy("digest").agg(F.min_by("row", "id").alias("row"))
+    rows = docs.select(digest(text_bytes(text_column)), ordered_id(id_column), F.struct("*"))
+    firsts = rows.toDF("digest", "id", "row").groupBy("digest").agg(F.min_by("row", "id").alias("row"))
     return firsts.join(leading, "digest").select("row.*")
 
 
@@ -67,7 +67,7 @@ def text_classes(
 
     text = text_bytes(text_column)
     texts = docs.select(digest(text).alias("digest"), ordered_id(id_column).alias("id"), text.alias("text"))
-    signed = texts.select("digest", "id", F.length("text").alias("bytes"), text_function(sign, "binary")("text").alias("signature"))
+    signed = texts.withColumns({"bytes": F.length("text"), "signature": text_function(sign, "binary")("text")})
     same_text = signed.groupBy("digest", "bytes", "signature")
     contents = store(same_text.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
 

@@ -33,7 +33,7 @@ class PieceTrie:
         self.neighbours[[prefix[-2] << 8 | prefix[-1] for prefix in prefixes if len(prefix) > 1]] = True
 
     def transitions(self) -> np.ndarray:
-        """The child at ``node << 8 | byte``, or 0. It is large and nearly empty, so tasks build it and do not receive it."""
+        """The child at ``node << 8 | byte``, or 0. Tasks build this table, which is large and nearly empty."""
         table = np.zeros(self.inner_nodes << 8, np.min_scalar_type(len(self.pieces)))
         table[self.arrivals] = np.arange(1, len(self.pieces))
         return table
@@ -50,7 +50,9 @@ class Lattice(NamedTuple):
     chances: np.ndarray
 
 
-def sample_pieces(texts: Texts, seeds: np.ndarray, trie: PieceTrie, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sample_pieces(
+    texts: Texts, seeds: np.ndarray, trie: PieceTrie, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids, and where each text's begin. A segmentation's chance is in proportion to ``exp`` of its ``weights``.
 
     Each draw is a hash of the text's seed and the byte position, so it does not depend on the batch.

@@ -9,6 +9,7 @@ _LEARNING_RATE = 0.2
 _MIN_LEAF = 2
 _FEATURE_SHARE = 0.5
 _ROW_SHARE = 0.7
+_LASSO_STEPS = 2000
 
 
 class Condition(NamedTuple):
@@ -28,7 +29,8 @@ Path = tuple[Condition, ...]
 def tree_paths(features: np.ndarray, labels: np.ndarray, trees: int, depth: int, seed: int) -> list[Path]:
     """The path to every node of gradient-boosted trees, each grown on a random part of the rows and features."""
     random, count = np.random.default_rng(seed), features.shape[1]
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, _CUTS_PER_FEATURE), method="lower")) for column in features.T]
+    shares = np.linspace(0, 1, _CUTS_PER_FEATURE)
+    cuts = [np.unique(np.quantile(column, shares, method="lower")) for column in features.T]
     bins = np.stack([edges.searchsorted(column) for edges, column in zip(cuts, features.T)])
     margins, paths = np.zeros(len(labels)), []
     for _ in range(trees):
@@ -59,7 +61,7 @@ def distinct_rules(paths: list[Path], features: np.ndarray) -> tuple[list[Path],
     return list(chosen.values()), np.frombuffer(b"".join(chosen), bool).reshape(len(chosen), len(features))
 
 
-def lasso_logistic(flags: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 2000) -> tuple[float, np.ndarray]:
+def lasso_logistic(flags: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
     """The intercept and the weights that minimize the mean log loss plus ``penalty`` times their absolute sum.
 
     This is accelerated proximal gradient descent. Rows that the same rules select are counted together.
@@ -72,7 +74,7 @@ def lasso_logistic(flags: np.ndarray, labels: np.ndarray, penalty: float, steps:
     shrink = np.append(0, np.full(len(flags), step * penalty))
 
     weights = ahead = np.zeros(design.shape[1])
-    for done in range(steps):
+    for done in range(_LASSO_STEPS):
         moved = ahead - step * ((shares * sigmoid(design @ ahead) - positive) @ design)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
         weights, ahead = moved, moved + done / (done + 3) * (moved - weights)
@@ -93,7 +95,8 @@ def _best_split(
         counts, sums = np.cumsum(np.bincount(own)), np.cumsum(np.bincount(own, residuals))
         allowed = np.flatnonzero((counts >= _MIN_LEAF) & (len(rows) - counts >= _MIN_LEAF))
         if len(allowed):
-            gains = sums[allowed] ** 2 / counts[allowed] + (sums[-1] - sums[allowed]) ** 2 / (len(rows) - counts[allowed])
+            lower, lower_count = sums[allowed], counts[allowed]
+            gains = lower**2 / lower_count + (sums[-1] - lower) ** 2 / (len(rows) - lower_count)
             if gains.max() > best_gain:
                 below, values = own <= allowed[gains.argmax()], features[rows, feature]
                 best = Condition(feature, False, float(values[below].max() + values[~below].min()) / 2)

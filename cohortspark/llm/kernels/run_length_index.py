@@ -64,7 +64,7 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def matching_statistics(index: RunLengthIndex, texts: Texts, streamed: np.ndarray) -> np.ndarray:
-    """For each byte of the texts numbered ``streamed``, the length of the longest string from there that also starts elsewhere.
+    """For each byte of the texts numbered ``streamed``, how long a string from there also starts elsewhere.
 
     The longest match of a suffix is with the row above or below it. The texts are read backwards, all in
     step, by last-to-first mapping. Inside a run both neighbours come along and their matches grow by

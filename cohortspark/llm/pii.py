@@ -46,13 +46,15 @@ def _permute_text(text_column: str, key: bytes, formats: Sequence[Format], inver
 
             def rewrite(number: Column) -> Column:
                 digits = derange(number["digits"], number["radices"], name, key, inverse)
-                return F.when(F.isnotnull(number), using(digits, lambda new: by_kind(lambda kind: kind.write(value, new))))
+                written = using(digits, lambda new: by_kind(lambda kind: kind.write(value, new)))
+                return F.when(F.isnotnull(number), written)
 
             name = F.get(F.lit([kind.name for kind in formats]), kind_no)
             pseudonym = using(by_kind(lambda kind: kind.read(value)), rewrite)
             return F.struct(name.alias("kind"), pseudonym.alias("pseudonym"), value.alias("value"))
 
-        return using(F.coalesce(*(F.when(value.rlike(f"^(?:{kind.pattern})$"), n) for n, kind in enumerate(formats))), of_kind)
+        kinds = (F.when(value.rlike(f"^(?:{kind.pattern})$"), n) for n, kind in enumerate(formats))
+        return using(F.coalesce(*kinds), of_kind)
 
     def assemble(found: Column) -> Column:
         def rejoin(gap: Column, match: Column) -> Column:
@@ -63,4 +65,5 @@ def _permute_text(text_column: str, key: bytes, formats: Sequence[Format], inver
         listed = F.transform(valid, lambda match: match.dropFields("value"))
         return F.struct(F.when(F.size(valid) > 0, rewritten).otherwise(text).alias("text"), listed.alias("pii"))
 
-    return using(F.when(text.rlike(_HINT), F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), permute)), assemble)
+    matches = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(pattern), 0))
+    return using(F.transform(matches, permute), assemble)

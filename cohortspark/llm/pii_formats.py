@@ -11,8 +11,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortspark.functions.arrays import using
-
 _FIRST_DAY = date(1900, 1, 1)
 # The factors of 73,049, the days from 1900 to 2099.
 _DAY_RADICES = [17, 4297]
@@ -57,7 +55,9 @@ def _put_digits(value: Column, digits: Column) -> Column:
 
 def _luhn_sum(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    weighed = F.transform(F.reverse(digits), lambda digit, n: F.when(n % 2 == 1, F.get(doubled, digit)).otherwise(digit))
+    weighed = F.transform(
+        F.reverse(digits), lambda digit, position: F.when(position % 2 == 1, F.get(doubled, digit)).otherwise(digit)
+    )
     return F.aggregate(weighed, F.lit(0), lambda total, digit: total + digit)
 
 

@@ -103,5 +103,6 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.5,
     A score depends on the text alone. A null text scores as an empty one does.
     """
     statistics = spare_name("statistics")
-    scored = docs.withColumn(statistics, text_statistics(text_column)).withColumn("score", model.compile(F.col(statistics)))
+    measured = docs.withColumn(statistics, text_statistics(text_column))
+    scored = measured.withColumn("score", model.compile(F.col(statistics)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop(statistics)

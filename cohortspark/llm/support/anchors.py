@@ -40,7 +40,7 @@ FEW_HITS = 48
 _PLACE = ["id", "version", "origin"]
 _PLACE_TYPES = "id long, version long, origin int"
 
-# Takes pieces in the order of their places and the copies of each. Gives the piece, start and end of spans of their data.
+# Takes pieces in the order of their places, and the copies of each. Gives the piece, start and end of each span.
 Matcher = Callable[[Texts, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -106,7 +106,8 @@ def _shared_stretches(texts: DataFrame, windows: Windows, seed: int, shard_bytes
         several = np.minimum(batch["copies"].to_numpy(), 2)[found.row]
         return found._asdict() | {name: batch[name].take(found.row) for name in _PLACE} | {"hits": found.hits * several}
 
-    anchored = store(map_batches(texts, anchor, f"{_PLACE_TYPES}, number int, anchor long, start int, end int, hits int"))
+    returns = f"{_PLACE_TYPES}, number int, anchor long, start int, end int, hits int"
+    anchored = store(map_batches(texts, anchor, returns))
     spot = F.xxhash64("id", "version", F.floor((F.col("origin") + F.col("start")) / BLOCK_BYTES))
     totals = anchored.groupBy("anchor").agg(
         F.sum("hits").alias("hits"), F.sum(F.col("end") - F.col("start")).alias("bytes"), F.min(spot).alias("spot")

@@ -17,7 +17,9 @@ from cohortspark.llm.kernels.arrays import run_bounds
 PART_BYTES = 1 << 20
 
 
-def text_function(function: Callable[..., pa.Array], returns: str, part_bytes: int = PART_BYTES) -> Callable[..., Column]:
+def text_function(
+    function: Callable[..., pa.Array], returns: str, part_bytes: int = PART_BYTES
+) -> Callable[..., Column]:
     """A column function that calls ``function`` on rows whose first argument adds up to about ``part_bytes``."""
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)

@@ -40,7 +40,8 @@ def successor(digits: Column, radices: Column, step: int) -> Column:
 
     def carry(stop: Column) -> Column:
         def move(digit: Column, position: Column) -> Column:
-            return F.when((stop == 0) | (position < stop), F.pmod(digit + step, F.get(radices, position))).otherwise(digit)
+            moved = F.pmod(digit + step, F.get(radices, position))
+            return F.when((stop == 0) | (position < stop), moved).otherwise(digit)
 
         return F.transform(digits, move)
 

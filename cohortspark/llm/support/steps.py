@@ -25,7 +25,8 @@ def store_counted(rows: DataFrame, condition: Column | None = None) -> tuple[Dat
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        stored, measured = materialize_measured(rows, count=F.count("*") if condition is None else F.count_if(condition))
+        count = F.count("*") if condition is None else F.count_if(condition)
+        stored, measured = materialize_measured(rows, count=count)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
     return stored, measured["count"]

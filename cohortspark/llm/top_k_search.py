@@ -50,8 +50,8 @@ def top_k(
     def distinct(rows: DataFrame) -> tuple[DataFrame, int]:
         vector = F.col(vector_column).cast("array<long>")
         usable = rows.where(F.isnotnull(id_column) & is_finite(vector))
-        listed = usable.select(F.col(id_column).cast("long"), F.xxhash64(vector), vector).toDF("id", "version", "vector")
-        return store_counted(listed.groupBy(*listed.columns).count())
+        listed = usable.select(F.col(id_column).cast("long"), F.xxhash64(vector), vector)
+        return store_counted(listed.toDF("id", "version", "vector").groupBy("id", "version", "vector").count())
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
         return pa.table(dict(zip(_HITS, _search_shard(asked, indexed, k, leaf_size))))

@@ -36,7 +36,8 @@ def reshared_targets(sizes: Counter, weights: dict, total: float, max_epochs: fl
     while True:
         left, weight = total * sizes.total() - sum(full.values()), sum(weights[name] for name in sizes.keys() - full)
         targets = {name: left * weights[name] / weight for name in sizes.keys() - full}
-        if not (over := {name: max_epochs * sizes[name] for name in targets if targets[name] > max_epochs * sizes[name]}):
+        over = {name: max_epochs * sizes[name] for name in targets if targets[name] > max_epochs * sizes[name]}
+        if not over:
             return targets | full
         full |= over
 
@@ -58,13 +59,14 @@ def test_every_source_gets_its_exact_budget_however_the_rows_are_spread(docs, co
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     again = by_id(plan_mix(docs.repartition(5), RECIPE))
-    assert Counter((row["doc_id"], row["taken"]) for row in again) == Counter((row["doc_id"], row["taken"]) for row in rows)
+    first, second = (Counter((row["doc_id"], row["taken"]) for row in run) for run in (rows, again))
+    assert first == second
 
 
 def test_the_mixed_texts_hold_the_budgeted_words(docs):
     weights = {"web": 2, "long": 3, "repeats": 0.01, None: 0.25}
     rows = by_id(mix(docs, Recipe(weights, total=0.8, max_epochs=3.5)))
-    sizes = totals([{"source": source, "text": text} for _, text, source in ROWS], lambda row: len(words_of(row["text"])))
+    sizes = totals(by_id(docs), lambda row: len(words_of(row["text"])))
     targets = reshared_targets(sizes, Counter(weights), 0.8, 3.5)
     words = totals(rows, lambda row: len(words_of(row["text"])))
     assert words == pytest.approx({name: targets[name] for name in weights}, abs=0.5)

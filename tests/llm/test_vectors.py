@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from cohortspark.llm.embedding_dedup import Search, link_near_vectors
 from cohortspark.llm.kernels.kd_tree import KdTree
@@ -39,7 +38,8 @@ def test_clusters_far_larger_than_the_window_get_exact_counts(spark):
     tight, loose = (turned(np.tile(lone[n], (200, 1)), cosine, random) for n, cosine in ((0, 0.995), (1, 0.95)))
     chain = [math.cos(step / 5) * lone[2] + math.sin(step / 5) * lone[3] for step in range(20)]
     vectors = random.permutation(np.vstack([lone, tight, loose, chain, tight[:20], 3 * loose[:20]]))
-    rows = by_id(link_near_vectors(table(spark, enumerate(vectors.tolist())), Search(window=8), block_vectors=50), "vec_id")
+    linked = link_near_vectors(table(spark, enumerate(vectors.tolist())), Search(window=8), block_vectors=50)
+    rows = by_id(linked, "vec_id")
     links = near_rows(vectors)
     assert [row["n_links"] for row in rows] == list(map(len, links))
     assert [row["component_id"] for row in rows] == classes_of(links)
@@ -49,7 +49,8 @@ def test_clusters_far_larger_than_the_window_get_exact_counts(spark):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(3000, 64)))
-    vectors = np.vstack([originals, turned(originals[:1000], 0.9001, random), turned(originals[1000:2000], 0.8999, random)])
+    above, below = turned(originals[:1000], 0.9001, random), turned(originals[1000:2000], 0.8999, random)
+    vectors = np.vstack([originals, above, below])
     rows = by_id(link_near_vectors(table(spark, enumerate(vectors.tolist()))), "vec_id")
     assert np.mean([row["component_id"] == n for n, row in enumerate(rows[3000:4000])]) >= 0.99
     assert not any(row["n_links"] for row in rows[1000:3000] + rows[4000:])
@@ -86,7 +87,8 @@ def test_top_k_over_several_shards_with_many_ties(spark):
 
 def test_top_k_of_odd_rows(spark):
     large = (2**30 + 1) / 256
-    rows = [(1, [-0.001, 1.0]), (2, [large]), (2, [large]), (3, [large, 0.0, 1.0]), (None, [1.0]), *enumerate(UNUSABLE, 10)]
+    rows = [(1, [-0.001, 1.0]), (2, [large]), (2, [large]), (3, [large, 0.0, 1.0]), (None, [1.0])]
+    rows += enumerate(UNUSABLE, 10)
     vectors = table(spark, rows, "score", "rank").withColumn("embedding", quantize("embedding", 256))
     usable = [(1, [-1, 256]), (2, [2**30 + 1]), (3, [2**30 + 1, 0, 256])]
     assert tuples(top_k(vectors, vectors, 5)) == best_products([*usable, usable[1]], usable, 5)
@@ -95,7 +97,7 @@ def test_top_k_of_odd_rows(spark):
 def test_the_tree_skips_boxes_that_cannot_reach_the_kth_score(monkeypatch):
     points = np.random.default_rng(3).integers(-1000, 1000, size=(20_000, 3))
     tree, scanned, products = KdTree(points, np.arange(len(points)), 16, 1000), [], KdTree._products
-    monkeypatch.setattr(KdTree, "_products", lambda self, rows, query: scanned.append(len(rows)) or products(self, rows, query))
+    monkeypatch.setattr(tree, "_products", lambda rows, query: scanned.append(len(rows)) or products(tree, rows, query))
     _, scores = tree.search(points[0], 0, 5, floor=-(2**63))
     assert scores.tolist() == sorted(points[1:] @ points[0], reverse=True)[:5] and sum(scanned) < 500
     scanned.clear()
