@@ -66,32 +66,29 @@ def remove_repeated_chunks(
     key, kept = document_key(id_column, text_column), spare_name("kept")
     text = F.col(text_column).cast("string")
 
-    def content(lines: Column, chunk: Column) -> Column:
-        return F.array_join(F.slice(lines, chunk["first"], chunk["count"]), "\n")
+    def cut(lines: Column) -> Column:
+        def with_content(chunk: Column) -> Column:
+            return F.struct(chunk.alias("chunk"), _content(lines, chunk).cast("binary").alias("content"))
 
-    def with_content(lines: Column) -> Column:
-        chunks = line_chunks(lines, **chunking)
-        return F.transform(chunks, lambda chunk: F.struct(chunk.alias("chunk"), content(lines, chunk).alias("content")))
+        return F.transform(line_chunks(lines, **chunking), with_content)
 
     def rebuild(lines: Column) -> Column:
         count = F.when(text != "", F.size(lines)).otherwise(0).cast("long")
         remaining = F.aggregate(or_empty(kept), F.lit(0), lambda total, chunk: total + chunk["count"])
-        joined = F.array_join(F.transform(or_empty(kept), lambda chunk: content(lines, chunk)), "\n")
+        joined = F.array_join(F.transform(or_empty(kept), lambda chunk: _content(lines, chunk)), "\n")
         removed = F.when(count > 1, count - remaining).otherwise(0)
         new_text = F.when(removed > 0, joined).otherwise(text)
         return F.struct(new_text.alias("text"), count.alias("n_lines"), removed.alias("n_removed_lines"))
 
-    named_key = F.struct(*(value.alias(name) for name, value in key.items()))
-    listed = using(named_key, lambda place: _placed(place, using(F.split(text, "\n"), with_content)))
+    keyed = docs.select(*key.values(), text).toDF(*key, "text")
+    chunks = keyed.select(*key, F.inline(using(F.split("text", "\n"), cut)))
     # The hash only speeds up the sort: chunks are equal if their bytes are.
-    same_bytes = docs.select(F.inline(listed)).groupBy(F.xxhash64("content"), F.col("content").cast("binary"))
-    firsts = same_bytes.agg(F.min("place").alias("place")).select("place.*")
-    staying = store(firsts.groupBy(*key).agg(F.sort_array(F.collect_list("chunk")).alias(kept)))
+    firsts = chunks.groupBy(F.xxhash64("content"), "content").agg(F.min(F.struct(*key, "chunk")).alias("place"))
+    staying = store(firsts.select("place.*").groupBy(*key).agg(F.sort_array(F.collect_list("chunk")).alias(kept)))
     return with_fields(attach(docs, key, staying), using(F.split(text, "\n"), rebuild), text=text_column).drop(kept)
 
 
-def _placed(document: Column, chunks: Column) -> Column:
-    def place(chunk: Column) -> Column:
-        return F.struct(document.withField("chunk", chunk["chunk"]).alias("place"), chunk["content"].alias("content"))
-
-    return F.transform(chunks, place)
+def _content(lines: Column, chunk: Column) -> Column:
+    """Picked line by line, because ``slice`` copies the whole list for every chunk."""
+    numbers = F.sequence(chunk["first"], chunk["first"] + chunk["count"] - 1)
+    return F.array_join(F.transform(numbers, lambda number: F.element_at(lines, number)), "\n")
