@@ -45,7 +45,7 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_sentence_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode each document as a sampled segmentation, and confirm that it decodes to the same text."""
     docs, vocabulary = read_table(spark, data_dir, "documents"), sentence_pieces.Vocabulary(model_path)
-    return sentence_pieces.encode_checked(docs, vocabulary).select("doc_id", "piece_ids", "n_pieces", "lossless")
+    return sentence_pieces.encode(docs, vocabulary).select("doc_id", "piece_ids", "n_pieces", "lossless")
 
 
 def dedup_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cohortspark.llm.kernels.arrays import offsets_of
 from cohortspark.llm.kernels.piece_lattice import PieceTrie, sample_pieces
 from cohortspark.llm.kernels.texts import Texts
-from cohortspark.llm.support.batches import text_function
+from cohortspark.llm.support.batches import struct, text_function
+from cohortspark.llm.support.rows import with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -37,7 +38,8 @@ class Vocabulary:
         if not all(model.is_byte(self.fallbacks)):
             raise ValueError("without byte fallback a model cannot encode every text losslessly")
 
-        special = np.any([test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
+        kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+        special = np.any([is_kind(ids) for is_kind in kinds], axis=0)
         ordinary = np.flatnonzero(~special).tolist()
         pieces = {model.id_to_piece(n).replace(_SPACE_MARK, " ").encode(): n for n in ordinary}
         self.trie = PieceTrie(pieces, self.fallbacks)
@@ -55,6 +57,16 @@ class Vocabulary:
         weights[self.fallbacks] = weights.min() - _FALLBACK_PENALTY
         return weights
 
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        known = pa.concat_arrays([self.surfaces, pa.array([b""], self.surfaces.type)])
+        data, piece_offsets = Texts.of(known.take(np.minimum(ids, len(self.surfaces))))
+        texts = Texts(data, piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        spaced = np.flatnonzero(pc.starts_with(texts.arrow(), " ").to_numpy(zero_copy_only=False) & self.adds_space)
+        texts = texts.without(spaced, texts.offsets[spaced], texts.offsets[spaced] + 1)
+        return pc.if_else(lists.is_valid(), texts.arrow(), None)
+
 
 def encode(
     docs: DataFrame,
@@ -69,41 +81,32 @@ def encode(
     It is drawn from all segmentations by forward filtering and backward sampling, and depends only on the
     text, the row's key and ``seed``. So reruns and repeated rows agree, and a null key is a key like any
     other. Texts are not normalized, and characters without a piece become bytes, as does a literal space
-    mark. A null text gives null and an empty one no pieces.
+    mark. Each row also gains ``n_pieces``, and ``lossless``: whether decoding its ids gave its text back.
+    A null text has null ids and an empty one none.
     """
     if alpha < 0:
         raise ValueError("alpha cannot be negative")
-    trie, weights = vocabulary.trie, vocabulary.weights(alpha)
+    weights = vocabulary.weights(alpha)
 
-    def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        ids, offsets = sample_pieces(Texts.of(texts), seeds.to_numpy(), trie, weights)
-        return pa.LargeListArray.from_arrays(offsets, ids, mask=texts.is_null())
+    def sample(texts: pa.Array, seeds: pa.Array) -> pa.StructArray:
+        data, offsets = Texts.of(texts)
+        spaced = (np.diff(offsets) > 0) & vocabulary.adds_space
+        marked = Texts(np.insert(data, offsets[:-1][spaced], ord(" ")), offsets + offsets_of(spaced))
+        ids, id_offsets = sample_pieces(marked, seeds.to_numpy(), vocabulary.trie, weights)
+        lists = pa.LargeListArray.from_arrays(id_offsets, ids, mask=texts.is_null())
+        lossless = pc.equal(vocabulary.spell(lists), texts).fill_null(True)
+        return struct(piece_ids=lists, n_pieces=lists.value_lengths(), lossless=lossless)
 
-    text = F.col(text_column).cast("string")
-    marked = F.when((text != "") & F.lit(vocabulary.adds_space), F.concat(F.lit(" "), text)).otherwise(text)
     row_seed = F.xxhash64(*(F.col(name).cast("string") for name in key_columns), F.lit(seed))
-    return docs.withColumn("piece_ids", text_function(sample, "array<int>", _PART_BYTES)(marked.cast("binary"), row_seed))
-
-
-def encode_checked(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", **options) -> DataFrame:
-    """Like :func:`encode`, adding also ``n_pieces`` and whether decoding gives the text back: ``lossless``."""
-    lossless = decode("piece_ids", vocabulary).eqNullSafe(F.col(text_column))
-    encoded = encode(docs, vocabulary, text_column=text_column, **options)
-    return encoded.withColumns({"n_pieces": F.array_size("piece_ids"), "lossless": lossless})
+    sampled = text_function(sample, "piece_ids array<int>, n_pieces int, lossless boolean", _PART_BYTES)
+    return with_fields(docs, sampled(F.col(text_column).cast("binary"), row_seed))
 
 
 def decode(ids_column: str, vocabulary: Vocabulary) -> Column:
     """The text that a list of ids stands for, or null for null. Control, null and unknown ids stand for nothing."""
-    surfaces, adds_space = vocabulary.surfaces, vocabulary.adds_space
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        known = pa.concat_arrays([surfaces, pa.array([b""], surfaces.type)])
-        data, piece_offsets = Texts.of(known.take(np.minimum(ids, len(surfaces))))
-        texts = Texts(data, piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
-        spaced = np.flatnonzero(pc.starts_with(texts.arrow(), " ").to_numpy(zero_copy_only=False) & adds_space)
-        texts = texts.without(spaced, texts.offsets[spaced], texts.offsets[spaced] + 1)
-        return pc.if_else(lists.is_valid(), texts.arrow(), None).cast(pa.binary())
+        return vocabulary.spell(lists).cast(pa.binary())
 
     return spell(F.col(ids_column).cast("array<int>")).cast("string")

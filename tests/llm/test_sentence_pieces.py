@@ -10,7 +10,7 @@ import sentencepiece
 
 from cohortspark.llm.kernels.piece_lattice import sample_pieces
 from cohortspark.llm.kernels.texts import Texts
-from cohortspark.llm.sentence_pieces import DEFAULT_MODEL, Vocabulary, decode, encode, encode_checked
+from cohortspark.llm.sentence_pieces import DEFAULT_MODEL, Vocabulary, decode, encode
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import frame
 
@@ -24,7 +24,7 @@ def vocabulary():
 
 def test_decoding_gives_every_text_back(spark, vocabulary):
     docs = with_clashes(documents(spark, TEXTS), "PIECE_IDS", "lossless")
-    rows = by_id(encode_checked(docs, vocabulary).withColumn("decoded", decode("piece_ids", vocabulary)))
+    rows = by_id(encode(docs, vocabulary).withColumn("decoded", decode("piece_ids", vocabulary)))
     assert [row["decoded"] for row in rows] == TEXTS and all(row["lossless"] for row in rows)
     assert [(row["piece_ids"], row["n_pieces"]) for row in rows[:2]] == [(None, None), ([], 0)]
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
@@ -68,5 +68,5 @@ def test_odd_ids_and_an_empty_table(spark, vocabulary):
     letter = vocabulary.fallbacks[ord("A")]
     rows = frame(spark, "ids array<int>", [([1, letter, None, -5, 10**6, 2],)])
     assert rows.select(decode("ids", vocabulary)).first()[0] == "A"
-    assert encode_checked(documents(spark, []), vocabulary).collect() == []
-    assert encode_checked(documents(spark, [None]), vocabulary).first()["lossless"]
+    assert encode(documents(spark, []), vocabulary).collect() == []
+    assert encode(documents(spark, [None]), vocabulary).first()["lossless"]
