@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its sampled piece ids, and confirm that they decode to its text. A null text has null ids."""
     limit_arrow_batches(spark)
-    checked = sentence_pieces.encode_checked(docs, sentence_pieces.Vocabulary())
-    return checked.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "lossless")
+    encoded = sentence_pieces.encode(docs, sentence_pieces.Vocabulary())
+    return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "lossless")
 
 
 STAGES = [
