@@ -1,14 +1,15 @@
-"""Each operator applied to a whole table of a corpus folder, which holds ``documents``, ``labels`` and ``embeddings``."""
+"""Each operator applied to a whole table of a folder that holds ``documents``, ``labels`` and ``embeddings``."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import embedding_dedup, jaccard_join, line_dedup, mixing, pii, quality, sentence_pieces, top_k_search
+from cohortspark.llm import embedding_dedup, jaccard_join, line_dedup, mixing, pii, quality, sentence_pieces
 from cohortspark.llm.substring_dedup import remove_repeated_words
 from cohortspark.llm.suffix_dedup import remove_repeated_bytes
 from cohortspark.llm.support.steps import limit_arrow_batches
+from cohortspark.llm.top_k_search import quantize, top_k
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), total=1.5, max_epochs=2)
 MIN_QUALITY = 0.3
@@ -83,12 +84,12 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str | None =
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products, at a resolution of 1/256, of every vector whose id is a multiple of 50."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", top_k_search.quantize("embedding", 256))
-    return top_k_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize("embedding", 256))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
 def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that occurs twice, and give each document's counts and a checksum of the rest."""
+    """Remove every repeated string of 400 bytes, and give each document's counts and a checksum of the rest."""
     cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400)
     return cleaned.select(
         "doc_id",

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from cohortspark.llm import queries
 from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, with_clashes, words_of
 from tests.llm.test_jaccard_join import similar_rows
 from tests.llm.test_repeats import covered_bytes
-from tests.support import assert_matches_sql, dicts, frame, read_rows
+from tests.support import assert_matches_sql, dicts, frame, read_rows, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -81,3 +82,11 @@ def test_pipeline_on_an_empty_corpus(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id long, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_example_in_the_readme_runs(spark, small):
+    readme = (Path(corpus_pipeline.__file__).parent / "README.md").read_text(encoding="utf-8")
+    docs = queries.read_table(spark, small, "documents").replace({"src0": "books", "src1": "web"}, subset="source")
+    names = {"docs": docs, "labels": queries.read_table(spark, small, "labels"), "key": b"made up for the test"}
+    exec(re.search(r"```python\n(from cohortspark.llm.*?)```", readme, re.DOTALL)[1], names)
+    assert set(tuples(names["tokens"], "source", "lossless")) == {("books", True), ("web", True)}
