@@ -64,6 +64,7 @@ def link_near_vectors(
 
     A vector that is null, zero or not finite links with nothing. Shorter vectors count as filled up with
     zeros. Repeated rows link to each other. A row with a null id is kept if all that it reaches have one.
+    Other columns pass through, and an empty table stays empty.
     """
     vector = F.col(vector_column)
     usable = is_finite(vector) & F.exists(vector, lambda value: value != 0)
@@ -73,8 +74,8 @@ def link_near_vectors(
     contents, count = store_counted(distinct.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
 
     passes = range(search.passes(count))
-    rounds = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
-    found = union_all([store(_compare_windows(contents, search, some)) for some in rounds])
+    groups = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
+    found = union_all([store(_compare_windows(contents, search, some)) for some in groups])
     members = store(classes.components_of(found).join(contents, "digest"))
     links = _count_links(members, search.threshold, block_vectors)
 

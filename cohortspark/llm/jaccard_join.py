@@ -33,6 +33,7 @@ def link_similar(
     ``options`` are those of :func:`text_classes`. Words are separated by ASCII white space and compared as
     they are. A text that is shorter than a shingle is one shingle, so all texts without words, null among
     them, make one class. Repeated rows link to each other. A class of null ids has a null ``class_id``.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     labelled = store(text_classes(docs, forest, id_column, text_column, **options).drop("leads"))
     return attach(docs, {"digest": digest(text_bytes(text_column))}, labelled)

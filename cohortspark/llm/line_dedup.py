@@ -62,6 +62,7 @@ def remove_repeated_chunks(
     Each row keeps its place, with the remaining lines as its text, and gains ``n_lines`` and
     ``n_removed_lines``. A null text stays null, and like an empty one has no lines. A text that loses
     every line becomes empty. Rows with the same id and text are one document and keep the same lines.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     key, kept = document_key(id_column, text_column), spare_name("kept")
     text = F.col(text_column).cast("string")

@@ -69,6 +69,7 @@ def plan_mix(
     taken in part. The result does not depend on the order or partitioning of the rows.
 
     Null is a source like any other, and a null text has size 0. Every row counts, also a repeated one.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     key = {
         "id": ordered_id(id_column),

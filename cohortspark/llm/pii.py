@@ -24,7 +24,10 @@ def pseudonymize(
     table of them or any shuffle. What fails validation, such as a wrong check digit, is left alone.
 
     The text is replaced, and ``pii`` lists the ``kind`` and ``pseudonym`` of each value in order. A null text
-    stays null and has an empty list. The key is part of the query plan, so guard the logs as you do the key.
+    stays null and has an empty list.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
+
+    The key is part of the query plan, so guard Spark's logs as you do the key.
     """
     return with_fields(docs, _permute_text(text_column, key, formats, inverse=False), text=text_column)
 

@@ -100,7 +100,8 @@ def fit_rules(
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
     """Add the ``score``, from 0 to 1, and ``predicted``, which is 1 if it reaches ``threshold`` and else 0.
 
-    A score depends on the text alone. A null text scores as an empty one does.
+    A score depends on the text alone, so repeated rows agree. A null text scores as an empty one does.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     statistics = spare_name("statistics")
     measured = docs.withColumn(statistics, text_statistics(text_column))

@@ -83,6 +83,7 @@ def encode(
     other. Texts are not normalized, and characters without a piece become bytes, as does a literal space
     mark. Each row also gains ``n_pieces``, and ``lossless``: whether decoding its ids gave its text back.
     A null text has null ids and an empty one none.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     if alpha < 0:
         raise ValueError("alpha cannot be negative")

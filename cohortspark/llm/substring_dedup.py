@@ -28,6 +28,7 @@ def remove_repeated_words(
     Each row keeps its place. Its text loses the maximal repeats and the white space after them, and it
     gains ``n_words``, ``n_removed`` and ``spans``, the byte ranges of the input text that went. A null text
     comes back empty. Rows with the same id and text are one document, so neither is earlier than the other.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
     seed = max(1, 2 * min_words // 5)
 

@@ -28,6 +28,7 @@ def remove_repeated_bytes(
     Each row gains ``kept_bytes``, which is binary because a cut may fall inside a character, ``n_bytes``,
     and ``spans``, the maximal removed ranges. A null text is empty. Every row counts as an occurrence, so
     a repeated row loses all of a text of ``min_bytes`` or more.
+    Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
 
     def mark_long_matches(pieces: Texts, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -42,7 +42,8 @@ def top_k(
 
     A row without an id or a whole vector takes no part, and no query finds a row of its own id. Shorter
     vectors count as filled up with zeros. A repeated candidate is listed as often as it occurs, a repeated
-    query once. Scores beyond the range of a long are clamped to it. Other columns are left out.
+    query once. Scores beyond the range of a long are clamped to it. Other columns are left out, and
+    if either table is empty so is the result.
     """
     if min(k, shard_rows, block_queries, leaf_size) < 1:
         raise ValueError("k and all sizes are at least 1")
