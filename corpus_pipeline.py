@@ -2,6 +2,9 @@
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. The data folder holds ``documents.parquet``
 and ``labels.parquet``.
+
+Every stage reads texts whole, takes nulls in any column and repeated rows, and turns an empty table into an
+empty one. All but the last hand further columns on unchanged, whatever their names.
 """
 
 import argparse
