@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, TimestampType
 
+from cohortspark.functions.arrays import or_empty
 from cohortspark.functions.times import utc_date
 from cohortspark.operators.clauses import Clause, exists, negate, value_range
 from cohortspark.operators.fields import field_or_empty, field_values
@@ -47,6 +48,15 @@ def terms_facet(documents: DataFrame, name: str, size: int = 10, **metrics: Colu
     return top_buckets(term_counts(documents, name, **metrics), "term", size)
 
 
+def terms_facet_with_total(documents: DataFrame, name: str, size: int = 10) -> DataFrame:
+    """:func:`terms_facet` and, from the same scan, a row 0 without a term that counts all documents."""
+    terms = F.explode(F.concat(or_empty(field_values(documents, name, distinct=True)), F.array(F.lit(None))))
+    nothing = documents.sparkSession.range(1, numPartitions=1).selectExpr("0 AS _one")
+    buckets = union_all([documents.select(terms.alias("term"), F.lit(1).alias("_one")), nothing]).groupBy("term")
+    top = top_buckets(buckets.agg(F.sum("_one").alias("doc_count")), "term", size + 1)
+    return top.withColumn("row_no", F.col("row_no") - 1)
+
+
 def terms_facets(documents: DataFrame, names: Sequence[str], size: int = 10) -> DataFrame:
     """:func:`terms_facet` for several fields in one scan, with values as text.
 

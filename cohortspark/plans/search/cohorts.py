@@ -10,7 +10,7 @@ from cohortspark.functions.checksums import checksum_of
 from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
 from cohortspark.operators.access import readable_by, visible_to_each
-from cohortspark.operators.facets import term_counts, terms_facet
+from cohortspark.operators.facets import term_counts, terms_facet_with_total
 from cohortspark.operators.frames import sole_rows, union_all, union_labelled
 from cohortspark.operators.index import Index
 from cohortspark.operators.indexing import index_cut, put_and_delete
@@ -33,14 +33,15 @@ def search_index(
     index_path: str | None = None,
 ) -> DataFrame:
     """Answer one request as a member: its best hits, its total, and the commonest values of a field."""
-    request = Request(query, aggregations={facet: partial(terms_facet, name=facet)})
-    response = Repository(spark, data_dir, index_path).search(member, request, max_hits)
-    sections = {
-        "hit": response.hits.selectExpr("row_no", "root_id AS item", "_score AS score"),
-        "total": response.total.selectExpr("1 AS row_no", "doc_count"),
-        "facet": response.aggregations[facet].selectExpr("row_no", "string(term) AS item", "doc_count"),
-    }
-    return union_labelled(sections, "section_name")
+    response = Repository(spark, data_dir, index_path).search(member, Request(query), max_hits)
+    hits = response.hits.selectExpr("'hit' AS section_name", "row_no", "root_id AS item", "_score AS score")
+    counts = terms_facet_with_total(response.matches, facet).selectExpr(
+        "if(row_no = 0, 'total', 'facet') AS section_name",
+        "greatest(row_no, 1) AS row_no",
+        "string(term) AS item",
+        "doc_count",
+    )
+    return union_all([hits, counts])
 
 
 def search_stored_index(
