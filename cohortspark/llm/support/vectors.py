@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has no null, infinite or not-a-number component."""
-    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < float("inf")), F.lit(False))
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf")), F.lit(False))
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, min_width: int = 1) -> np.ndarray:

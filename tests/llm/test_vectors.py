@@ -94,6 +94,11 @@ def test_top_k_of_odd_rows(spark):
     assert tuples(top_k(vectors, vectors, 5)) == best_products([*usable, usable[1]], usable, 5)
 
 
+def test_scores_beyond_the_range_of_a_long_are_clamped(spark):
+    vectors = table(spark, [(0, [1e30]), (1, [-1e30]), (2, [1.0])]).withColumn("embedding", quantize("embedding", 256))
+    assert tuples(top_k(vectors.where("vec_id = 0"), vectors, 5)) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, -(2**63))]
+
+
 def test_the_tree_skips_boxes_that_cannot_reach_the_kth_score(monkeypatch):
     points = np.random.default_rng(3).integers(-1000, 1000, size=(20_000, 3))
     tree, scanned, products = KdTree(points, np.arange(len(points)), 16, 1000), [], KdTree._products
