@@ -9,7 +9,7 @@ empty one. All but the last hand further columns on unchanged, whatever their na
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import jaccard_join, line_dedup, mixing, quality, sentence_pieces
@@ -21,13 +21,13 @@ from cohortspark.session import create_session
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject. Null and empty texts are scored like any other."""
     scored = quality.score_quality(_wrap(docs), learn_quality(spark, docs, sf_dir), MIN_QUALITY)
-    return _unwrap(scored.where("predicted = 1"))
+    return _unwrap(scored.where("predicted = 1"), was_cut=F.lit(False))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated chunks of lines, and the documents that consisted of nothing else. Other empty texts stay."""
     cleaned = line_dedup.remove_repeated_chunks(_wrap(docs))
-    return _unwrap(cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines"))
+    return _unwrap(cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines"), F.col("n_removed_lines") > 0)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents until every source has its budget of words. Those without words go."""
-    return _unwrap(mixing.mix(_wrap(docs), RECIPE))
+    return _unwrap(mixing.mix(_wrap(docs), RECIPE), F.col("taken") < F.col("size"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +70,10 @@ def _wrap(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
-def _unwrap(rows: DataFrame) -> DataFrame:
-    """The documents with their present texts and lengths."""
-    document = F.col("document").withField("text", F.col("text"))
-    document = document.withField("n_chars", F.length("text").cast("long"))
+def _unwrap(rows: DataFrame, was_cut: Column) -> DataFrame:
+    """The documents with their present texts, and with a new length where the text ``was_cut``."""
+    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("document.n_chars"))
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return rows.select(document.alias("document")).select("document.*")
 
 
