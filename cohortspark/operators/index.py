@@ -39,13 +39,19 @@ class Index:
         return self
 
     def read(self, open_fields: Sequence[str] = ()) -> DataFrame:
-        """All documents with their tokens, ready to be searched, and with the named ``open_fields`` as columns."""
+        """All documents with their tokens, ready to be searched, and with the named ``open_fields`` as columns.
+
+        Column names ignore case, so a field whose name is taken in that way gets the prefix ``open_``.
+        """
+        documents = self._table.read()
         if not open_fields:
-            return self._table.read()
+            return documents
         types = dict(self.open_types().where(F.col("field_name").isin(*open_fields)).collect())
         if unknown := set(open_fields) - set(types):
             raise LookupError(f"the index has no open fields {sorted(unknown)}")
-        return self._table.read().withColumns({name: open_field(name, types[name]) for name in open_fields})
+        taken = {name.lower() for name in documents.columns}
+        columns = {f"open_{name}" if name.lower() in taken else name: name for name in open_fields}
+        return documents.withColumns({column: open_field(name, types[name]) for column, name in columns.items()})
 
     def open_types(self) -> DataFrame:
         """The ``field_name`` and ``json_type`` of every open field."""

@@ -14,7 +14,7 @@ from cohortspark.sources.listing import list_files, with_bodies
 
 _MARKERS = r"/(_SUCCESS\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/)"
 # The names that Spark's file sources pass over: below the path that they are given, or that path if it is a file.
-_HIDDEN = r"(/|\A(?![^/]*/))(\.|_(?!(common_)?metadata|[^/]*=))|\._COPYING_\z"
+_HIDDEN = r"(/|\A(?![^/]*/))(\.|_(?!(common_)?metadata[^/]*/|[^/]*=))|\._COPYING_(/|\z)"
 
 
 class RawFiles(ABC):

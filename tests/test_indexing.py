@@ -158,7 +158,7 @@ def test_fields_that_bodies_bring(spark, tmp_path):
     index.add_seen_fields(comparison)
     index.write(index.read())
     added = ["Depth", "_x", "a.b"]
-    assert tuples(index.read(added), "root_id", "Depth", "_x", "`a.b`") == [("old", None, None, None)]
+    assert tuples(index.read(added), "root_id", "open_Depth", "_x", "`a.b`") == [("old", None, None, None)]
     again = compare_fields(index.read(), index.open_types(), bodies)
     assert column(again.where("outcome = 'existing'"), "field_name") == added
 

@@ -155,7 +155,8 @@ def test_codes_with_leading_zeros_stay_text(spark):
 
 
 def test_files_that_spark_hides_are_loaded_but_its_markers_are_not(workspace, tmp_path):
-    folder, loaded = tmp_path / "in [1]", ["a.json", "_b.json", ".c.json", "_d/e+ é%20.json", "_f=1/g.json"]
+    folder = tmp_path / "_in [1]"
+    loaded = ["a.json", "_b.json", ".c.json", "_d/e+ é%20.json", "_f=1/g.json", "_metadata.json", "_metadata/h.json"]
     for name in [*loaded, "_SUCCESS", ".other.json.crc", "_temporary/0/part"]:
         path = folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
