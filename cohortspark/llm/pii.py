@@ -17,7 +17,7 @@ _HINT = "[0-9@]"
 def pseudonymize(
     docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS, text_column: str = "text"
 ) -> DataFrame:
-    """Replace each valid card, phone and social security number, IP address, date and mailbox by a pseudonym.
+    """Replace each valid card, account, phone and social security number, IP address, date and mailbox.
 
     A pseudonym is another valid value of the same format, chosen by a Feistel network under ``key``. Equal
     values get equal pseudonyms in every row and run, and different values different ones, without any

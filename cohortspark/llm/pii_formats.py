@@ -71,6 +71,24 @@ def _write_card(value: Column, digits: Column) -> Column:
     return _put_digits(value, F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), F.lit(10))))
 
 
+def _iban_remainder(value: Column) -> Column:
+    """The number modulo 97, read from its fifth character round to its fourth, with letters as 10 to 35."""
+    characters = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), F.lit(r"\w"), 0)
+    numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97)
+
+
+def _read_iban(value: Column) -> Column:
+    digits, check = _numbers(value), F.substring(value, 3, 2).cast("int")
+    is_valid = (_iban_remainder(value) == 1) & check.between(2, 98) & (F.size(digits) > 2)
+    return F.when(is_valid, _decimal(F.slice(digits, 3, F.size(digits))))
+
+
+def _write_iban(value: Column, digits: Column) -> Column:
+    unchecked = _put_digits(value, F.concat(F.lit([0, 0]), digits))
+    return F.overlay(unchecked, F.format_string("%02d", 98 - _iban_remainder(unchecked)), 3)
+
+
 def _phone_prefix(value: Column) -> Column:
     """How many digits stay: the first of a country code. A number then has one pseudonym with and without +1."""
     return (value.startswith("+") | (F.size(_numbers(value)) > 10)).cast("int")
@@ -112,7 +130,7 @@ def _write_address(value: Column, digits: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
-def _date_format(pattern: str, separator: str, order: str) -> Format:
+def date_format(pattern: str, separator: str, order: str) -> Format:
     """Dates whose year, month and day stand in ``order``, such as ``dmy``."""
 
     def read(value: Column) -> Column:
@@ -163,6 +181,13 @@ CARD = Format(
     _read_card,
     _write_card,
 )
+# A bank account whose check digits are right, as its pseudonym's are. Its country and other letters stay.
+IBAN = Format(
+    "iban",
+    _alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)", "."),
+    _read_iban,
+    _write_iban,
+)
 # North American with separators, or international with a plus sign and 8 to 15 digits.
 PHONE = Format(
     "phone",
@@ -176,8 +201,9 @@ SSN = Format("ssn", _alone(r"\d{3}-\d\d-\d{4}", "-"), _read_ssn, _write_ssn)
 IPV4 = Format("ipv4", _alone(rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."), _read_address, _write_address)
 # Real days from 1900 to 2099. A day has one pseudonym in all layouts, written with a two-digit month and day.
 DATES = (
-    _date_format(rf"(?<![\p{{L}}\p{{N}}])(?<!\d-){_YEAR}-\d\d-\d\d(?=T\d|(?![\p{{L}}\p{{N}}]|-\d))", "-", "ymd"),
-    _date_format(_alone(rf"\d\d?/\d\d?/{_YEAR}", "/"), "/", "mdy"),
-    _date_format(_alone(rf"\d\d?\.\d\d?\.{_YEAR}", "."), ".", "dmy"),
+    date_format(rf"(?<![\p{{L}}\p{{N}}])(?<!\d-){_YEAR}-\d\d-\d\d(?=T\d|(?![\p{{L}}\p{{N}}]|-\d))", "-", "ymd"),
+    date_format(_alone(rf"{_YEAR}/\d\d?/\d\d?", "/"), "/", "ymd"),
+    date_format(_alone(rf"\d\d?/\d\d?/{_YEAR}", "/"), "/", "mdy"),
+    date_format(_alone(rf"\d\d?\.\d\d?\.{_YEAR}", "."), ".", "dmy"),
 )
-FORMATS = (EMAIL, PHONE, CARD, SSN, IPV4, *DATES)
+FORMATS = (EMAIL, PHONE, CARD, IBAN, SSN, IPV4, *DATES)

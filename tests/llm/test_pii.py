@@ -13,6 +13,7 @@ KEY = b"test key"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+44 20 7946 0958"],
+    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"],
     "ssn": ["123-45-6789", "667-01-0001"],
     "ipv4": ["192.0.2.17", "0.0.0.0", "255.255.255.255"],
     "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
@@ -21,6 +22,7 @@ VALID = {
 INVALID = [
     *("4111111111111112", "a4111111111111111", "0.4111111111111111", "2025550143", "666-12-3456", "123-00-4567"),
     *("256.1.1.1", "1.2.3.4.5", "2023-02-29", "13/13/2020", "version 4.0.", "a@b", "...@example.org"),
+    "GB83WEST12345698765432",
 ]
 
 
@@ -52,6 +54,8 @@ def test_pseudonyms_are_valid_and_link_a_value_across_layouts(spark):
     values = [value for listed in VALID.values() for value in listed]
     new = dict(zip(values, pseudonyms(spark, values)))
     assert all(passes_luhn(new[card]) and new[card][0] == card[0] for card in VALID["card"])
+    for account in (new[value].replace(" ", "") for value in VALID["iban"]):
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert len({re.sub(r"\D", "", new[phone])[-10:] for phone in VALID["phone"][:3]}) == 1
     layouts = zip(VALID["date"], ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y"))
