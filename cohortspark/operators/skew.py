@@ -15,6 +15,8 @@ SALTS_PER_TASK = 4
 # A key is hot from so many rows on. The commonest ones are salted; any other has under 1 percent of the rows.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100
+# The same for the rows that a key gives in a many-to-many join.
+HOT_KEY_PAIRS = 100_000
 # The share of the rows in which hot keys are looked for. It affects the plan only, never the result.
 PROBE_SHARE = 0.005
 
@@ -35,11 +37,7 @@ def salted_join(
     hot = probed.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(per_key, list(keys), how)
-
-    is_hot = key_hash.isin([row["_hash"] for row in hot])
-    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
-    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
-    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted, copied = _salt_hot_keys(rows, per_key, key_hash.isin([row["_hash"] for row in hot]), spread_by)
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -61,9 +59,22 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str)
     salted, and the partners of a key are copied to the salts that it uses.
     """
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
-    copies = salted.select(key, "_salt").distinct().join(partners, key)
-    spread = salted.repartition(shuffle_width(rows.sparkSession), key, "_salt")
-    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    return _join_spread(salted, salted.select(key, "_salt").distinct().join(partners, key), key)
+
+
+def measured_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The join of :func:`fan_out_join` for wide ``partners``, which that would shuffle twice.
+
+    One narrow pass over both sides finds the keys with a large product, and only those are salted.
+    """
+    key_hash = _key_hash([key])
+    sides = rows.select(key_hash, F.lit(True)).union(partners.select(key_hash, F.lit(False))).toDF("_hash", "_left")
+    pairs = F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))
+    sizes = sides.groupBy("_hash").agg(pairs.alias("_pairs"))
+    hot = sizes.where(F.col("_pairs") >= HOT_KEY_PAIRS).orderBy(F.desc("_pairs")).take(MAX_HOT_KEYS)
+    if not hot:
+        return rows.join(partners, key)
+    return _join_spread(*_salt_hot_keys(rows, partners, key_hash.isin([row["_hash"] for row in hot]), spread_by), key)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, **totals: Total) -> DataFrame:
@@ -79,6 +90,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, *
     return salted.join(per_salt, [*keys, "_salt"], "left").drop("_salt")
 
 
+def _salt_hot_keys(rows: DataFrame, partners: DataFrame, is_hot: Column, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    salted = rows.withColumn("_salt", F.when(is_hot, _salt(rows, spread_by)).otherwise(0))
+    last_salt = F.when(is_hot, _salt_count(rows) - 1).otherwise(0)
+    return salted, partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def _join_spread(salted: DataFrame, copies: DataFrame, key: str) -> DataFrame:
+    """At a fixed width, since adaptive execution would merge the small inputs of a large product into one task."""
+    spread = salted.repartition(shuffle_width(salted.sparkSession), key, "_salt")
+    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that the two sides agree even if their integers differ in width."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

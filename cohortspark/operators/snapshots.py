@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from cohortspark.model import Asset, Relationship
 from cohortspark.operators.frames import each_value, union_all
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
-from cohortspark.operators.skew import fan_out_join, join_per_key, salted_join
+from cohortspark.operators.skew import fan_out_join, join_per_key, measured_join, salted_join
 from cohortspark.session import shuffle_width
 from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import DELETED, StoredTable
@@ -89,13 +89,13 @@ def _root_keys(table: DataFrame, root_column: str, roots: DataFrame) -> DataFram
 
 def _related(keys: DataFrame, table: DataFrame, column: str) -> DataFrame:
     if not isinstance(table.select(column).schema[0].dataType, ArrayType):
-        return fan_out_join(keys, table.withColumn("_key", F.col(column)), "_key", "snapshot_id").drop("_key")
+        return measured_join(keys, table.withColumn("_key", F.col(column)), "_key", "snapshot_id").drop("_key")
     # Rows have no identity, so it is their lists that are matched. A list reached twice counts once.
     spelled = F.array_join(F.transform(column, lambda element: F.hex(element.cast("string"))), ",", "null")
     listed = table.where(F.array_size(column) > 0).withColumn("_list", F.unhex(F.sha2(spelled, 256)))
     elements = listed.select("_list", F.explode(column).alias("_key")).distinct()
     reached = fan_out_join(keys, elements, "_key", "snapshot_id").select("snapshot_id", "_list").distinct()
-    return fan_out_join(reached, listed, "_list", "snapshot_id").drop("_list")
+    return measured_join(materialize(reached), listed, "_list", "snapshot_id").drop("_list")
 
 
 def create_snapshots(
