@@ -6,8 +6,8 @@ where it is. The others are cut out in pieces and sent to a shard that depends o
 - An anchor with few occurrences goes to the shard of one place where it occurs. The anchors of a copied
   passage agree on that place, so the passage travels whole.
 - A common anchor is a shard of its own. Identical pieces are counted before the shuffle.
-- An anchor that is too common for a task has its distinct pieces sharded again, with a longer seed. The
-  last seed is the whole window, and then all pieces of a shard are identical.
+- An anchor with more than ``shard_bytes`` of text has its distinct pieces sharded again, with a longer
+  seed. The last seed is the whole window, and then all pieces of a shard are identical.
 
 Each window is in exactly one piece. A text or piece is known by its place: the ``id`` and ``version``
 of its document and its ``origin`` there, in bytes.
@@ -31,6 +31,7 @@ from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.operators.frames import union_all
 
 SPANS = "array<struct<start int, end int>>"
+# The most text that one anchor brings to a task. It is high, since splitting an anchor may copy each of its windows.
 SHARD_BYTES = 4 << 20
 # No piece is much longer, and the anchors of so many bytes of a document share a shard.
 BLOCK_BYTES = 4096
@@ -81,7 +82,7 @@ def with_repeats(
 
     spans.append(_match(union_all(sharded), matcher))
     listed = union_all(spans).groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return attach(docs, key, listed)
+    return attach(docs, key, store(listed))
 
 
 def read_spans(texts: Texts, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
