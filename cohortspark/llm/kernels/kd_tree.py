@@ -1,10 +1,11 @@
 """A KD-tree for exact maximum inner product search over integer points."""
 
-import heapq
-
 import numpy as np
 
+from cohortspark.llm.kernels.arrays import ragged, run_bounds
+
 _LONG = np.iinfo(np.int64)
+_CELLS_AT_ONCE = 1 << 21
 
 
 class KdTree:
@@ -34,36 +35,69 @@ class KdTree:
         self.points, self.ids = points[order].astype(self.number), ids[order]
         self.boxes = np.array(boxes).astype(self.number)
 
-    def search(self, query: np.ndarray, own_id: int, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best points that score at least ``floor``, with ties to the lesser id.
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
+        """The query's number, the id and the score of each query's ``k`` best points that reach its floor.
 
-        Nodes are visited by descending bound until the bound is below the ``k``-th score so far.
+        Ties go to the lesser id, and no query finds a point of its own id.
         """
-        query = query.astype(self.number)
-        corner = np.concatenate([np.minimum(query, 0), np.maximum(query, 0)])
-        ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        waiting = [(-int(self._products(self.boxes[:1], corner)[0]), 0)]
-        while waiting and -waiting[0][0] >= floor:
-            _, node = heapq.heappop(waiting)
-            if node < self.first_leaf:
-                bounds = self._products(self.boxes[2 * node + 1 : 2 * node + 3], corner).tolist()
-                for child, bound in enumerate(bounds, 2 * node + 1):
-                    heapq.heappush(waiting, (-bound, child))
-                continue
-            leaf = slice(*self.ranges[node])
-            products = self._products(self.points[leaf], query)
-            good = np.flatnonzero((products >= floor) & (self.ids[leaf] != own_id))
-            if len(good):
-                ids, scores = np.concatenate([ids, self.ids[leaf][good]]), np.concatenate([scores, products[good]])
-                best = np.lexsort((ids, ~scores))[:k]
-                ids, scores = ids[best], scores[best]
-                floor = int(scores[-1]) if len(best) == k else floor
-        return ids, scores
-
-    def _products(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        products = rows @ query
+        found, count = [np.empty((3, 0), np.int64)], len(queries)
+        at_once = max(1, _CELLS_AT_ONCE // (len(self.boxes) + len(self.points) // (self.first_leaf + 1)))
+        for part in np.split(np.arange(count), range(at_once, count, at_once)):
+            best = _BestHits(own_ids[part], k, floors[part])
+            self._traverse(queries[part].astype(self.number), best)
+            found.append(np.vstack([part[best.hits[0]], best.hits[1:]]))
+        return np.hstack(found)
+
+    def _traverse(self, queries: np.ndarray, best: "_BestHits") -> None:
+        """Each query visits the nodes by descending bound, until the bound is below its ``k``-th score so far.
+
+        The queries take their steps together, so that those which are at one node share a matrix product.
+        """
+        corners = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        # The bounds of the nodes that wait for a visit. Rounding to doubles keeps their order, so it prunes no hit.
+        waiting = np.full((len(queries), len(self.boxes)), -np.inf)
+        waiting[:, :1] = self._products(self.boxes[:1], corners)
+        while len(active := np.flatnonzero(waiting.max(axis=1) >= best.floors)):
+            nodes = waiting.argmax(axis=1)
+            waiting[active, nodes[active]] = -np.inf
+            active, found = active[np.argsort(nodes[active])], []
+            for askers in np.split(active, run_bounds(nodes[active])[1:-1]):
+                node = int(nodes[askers[0]])
+                if node < self.first_leaf:
+                    children = slice(2 * node + 1, 2 * node + 3)
+                    waiting[askers, children] = self._products(self.boxes[children], corners[askers])
+                    continue
+                first, stop = self.ranges[node]
+                scores = self._products(self.points[first:stop], queries[askers])
+                rows, columns = np.divmod(np.flatnonzero(scores >= best.floors[askers, None]), stop - first)
+                found.append(np.array([askers[rows], self.ids[first + columns], scores[rows, columns]]))
+            if found:
+                best.offer(np.hstack(found))
+
+    def _products(self, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        products = queries @ rows.T
         return (products.clip(_LONG.min, _LONG.max) if self.number is object else products).astype(np.int64)
 
 
+class _BestHits:
+    """Up to ``k`` columns of query, id and score for each query, and the floor that another hit has to reach."""
+
+    def __init__(self, own_ids: np.ndarray, k: int, floors: np.ndarray):
+        self.hits, self.floors = np.empty((3, 0), np.int64), floors.copy()
+        self._own_ids, self._k, self._last_ids = own_ids, k, np.full(len(floors), _LONG.max)
+
+    def offer(self, found: np.ndarray) -> None:
+        """Take in hits that reach their floors. Ties that lose are dropped before sorting, as copies make many."""
+        askers, ids, scores = found
+        wins = (ids != self._own_ids[askers]) & ((scores > self.floors[askers]) | (ids <= self._last_ids[askers]))
+        challenged = np.isin(self.hits[0], askers[wins], kind="table")
+        rivals = np.hstack([self.hits[:, challenged], found[:, wins]])
+        rivals = rivals[:, np.lexsort((rivals[1], ~rivals[2], rivals[0]))]
+        ranks = ragged(np.bincount(rivals[0]))[1]
+        full, last_ids, floors = rivals[:, ranks == self._k - 1]
+        self._last_ids[full], self.floors[full] = last_ids, floors
+        self.hits = np.hstack([self.hits[:, ~challenged], rivals[:, ranks < self._k]])
+
+
 def largest_magnitude(points: np.ndarray) -> float:
     return max(float(points.max()), -float(points.min()))

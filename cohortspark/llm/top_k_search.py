@@ -31,7 +31,7 @@ def top_k(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     shard_rows: int = 16_384,
-    block_queries: int = 512,
+    block_queries: int = 16_384,
     leaf_size: int = 256,
 ) -> DataFrame:
     """For each ``query_id``, the ``k`` candidates of the highest ``score``, by ``rank``, with ties to the lesser id.
@@ -39,6 +39,7 @@ def top_k(
     Both tables hold integer vectors, as from :func:`quantize`. Candidates are hashed into shards and
     queries into blocks, and a task searches one shard's tree for one block. A query first searches a single
     shard. The ``k``-th score there is passed on to all others, which skip every box that cannot reach it.
+    A shard is sent once for each block and a block once for each shard, so equal sizes shuffle the least.
 
     A row without an id or a whole vector takes no part, and no query finds a row of its own id. Shorter
     vectors count as filled up with zeros. A repeated candidate is listed as often as it occurs, a repeated
@@ -87,13 +88,12 @@ def top_k(
 
 
 def _search_shard(asked: pa.Table, indexed: pa.Table, k: int, leaf_size: int) -> np.ndarray:
-    hits = [np.empty((len(_HITS), 0), np.int64)]
-    if len(asked) and len(indexed):
-        points = matrix(indexed["vector"], matrix(asked["vector"]).shape[1])
-        queries = matrix(asked["vector"], points.shape[1])
-        rows = np.repeat(np.arange(len(indexed)), np.minimum(indexed["count"].to_numpy(), k))
-        tree = KdTree(points[rows], indexed["id"].to_numpy()[rows], leaf_size, largest_magnitude(queries))
-        for query, query_id, version, floor in zip(queries, *(asked[name].to_pylist() for name in (*_QUERY, "floor"))):
-            ids, scores = tree.search(query, query_id, k, floor)
-            hits.append(np.stack([np.full_like(ids, query_id), np.full_like(ids, version), ids, scores]))
-    return np.concatenate(hits, axis=1)
+    if not (len(asked) and len(indexed)):
+        return np.empty((len(_HITS), 0), np.int64)
+    points = matrix(indexed["vector"], matrix(asked["vector"]).shape[1])
+    queries = matrix(asked["vector"], points.shape[1])
+    rows = np.repeat(np.arange(len(indexed)), np.minimum(indexed["count"].to_numpy(), k))
+    tree = KdTree(points[rows], indexed["id"].to_numpy()[rows], leaf_size, largest_magnitude(queries))
+    query_ids, versions, floors = (asked[name].to_numpy() for name in (*_QUERY, "floor"))
+    askers, ids, scores = tree.search(queries, query_ids, k, floors)
+    return np.stack([query_ids[askers], versions[askers], ids, scores])

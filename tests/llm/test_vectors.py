@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from cohortspark.llm.embedding_dedup import Search, link_near_vectors
+from cohortspark.llm.kernels import kd_tree
 from cohortspark.llm.kernels.kd_tree import KdTree
 from cohortspark.llm.top_k_search import quantize, top_k
 from tests.llm.corpus import by_id, classes_of, with_clashes
@@ -103,7 +104,18 @@ def test_the_tree_skips_boxes_that_cannot_reach_the_kth_score(monkeypatch):
     points = np.random.default_rng(3).integers(-1000, 1000, size=(20_000, 3))
     tree, scanned, products = KdTree(points, np.arange(len(points)), 16, 1000), [], KdTree._products
     monkeypatch.setattr(tree, "_products", lambda rows, query: scanned.append(len(rows)) or products(tree, rows, query))
-    _, scores = tree.search(points[0], 0, 5, floor=-(2**63))
+    *_, scores = tree.search(points[:1], np.array([0]), 5, floors=np.array([-(2**63)]))
     assert scores.tolist() == sorted(points[1:] @ points[0], reverse=True)[:5] and sum(scanned) < 500
     scanned.clear()
-    assert not len(tree.search(points[0], 0, 5, floor=4_000_000)[0]) and scanned == [1]
+    assert not tree.search(points[:1], np.array([0]), 5, floors=np.array([4_000_000])).size and scanned == [1]
+
+
+def test_queries_that_search_together_keep_their_own_floors_and_ties(monkeypatch):
+    monkeypatch.setattr(kd_tree, "_CELLS_AT_ONCE", 10_000)
+    random = np.random.default_rng(4)
+    points, ids = random.integers(-2, 3, size=(600, 3)), random.permutation(600) // 2
+    queries, floors = random.integers(-2, 3, size=(200, 3)), random.integers(-5, 13, size=200)
+    found = KdTree(points, ids, 8, 2).search(queries, np.arange(200), 5, floors)
+    best = best_products(list(zip(ids.tolist(), points.tolist())), list(enumerate(queries.tolist())), 5)
+    reaching = [[query, n, score] for query, _, n, score in best if score >= floors[query]]
+    assert sorted(found.T.tolist()) == sorted(reaching)
