@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.llm.support.rows import ordered_id, spare_name
-from cohortspark.llm.support.steps import store
+from cohortspark.llm.support.rows import attach, digest, ordered_id, spare_name
+from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.operators.ordering import number_rows, running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+# A source's cut takes under 200 bytes. With more sources it is joined by a shuffle, which adaptive execution splits.
+MAX_BROADCAST_SOURCES = 100_000
+_PLACE = ["lot", "id", "version"]
 
 
 @dataclass(frozen=True)
@@ -71,34 +74,10 @@ def plan_mix(
     Null is a source like any other, and a null text has size 0. Every row counts, also a repeated one.
     Texts of any length are read whole, other columns pass through, and an empty table stays empty.
     """
-    key = {
-        "id": ordered_id(id_column),
-        "version": F.xxhash64(text_column, F.isnull(source_column), source_column),
-    }
-    size = F.zeroifnull(F.regexp_count(text_column, F.lit(WORD))).cast("long")
-    # As a struct, a null source joins like any other.
-    source = F.struct(F.isnull(source_column).alias("missing"), F.col(source_column).cast("string").alias("name"))
-    measured = docs.select(*key.values(), source, size).toDF(*key, "source", "size")
-    sized = store(measured.groupBy(*measured.columns).agg(F.sum("size").alias("words")))
-
-    targets = source_targets(store(sized.groupBy("source").agg(F.sum("words").alias("source_size"))), recipe)
-    shuffled = sized.withColumn("lot", F.xxhash64(*key, F.lit(recipe.seed)))
-    summed = running_total(shuffled, ["source"], ["lot", *key], "words").join(targets, "source")
-
-    plan = spare_name("plan")
-    before = (F.col("running_total") - F.col("words")).alias("before")
-    hidden = {spare_name(name): value for name, value in key.items()}
-    planned = summed.select(*key, F.struct("size", "source_size", "target", before)).toDF(*hidden, plan)
-    joined = docs.withColumns(hidden).join(planned, list(hidden))
-
-    size, source_size, target, before = (F.col(plan)[name] for name in ("size", "source_size", "target", "before"))
-    budget = F.round(target).cast("long")
-    rest = F.zeroifnull(F.try_mod(budget, source_size))
-    epochs = F.round((budget - rest) / F.greatest(source_size, F.lit(1))).cast("long")
-    earlier_copies = F.row_number().over(Window.partitionBy(*hidden).orderBy(*hidden)) - 1
-    last_epoch = F.least(size, F.greatest(rest - before - earlier_copies * size, F.lit(0)))
-    results = {"size": size, "source_size": source_size, "target": target, "taken": epochs * size + last_epoch}
-    return joined.withColumns(results).drop(plan, *hidden)
+    shared, share = _with_shares(docs, recipe, id_column, text_column, source_column)
+    results = {name: F.col(share)[name] for name in ("source_size", "target")}
+    taken = F.col(share)["whole_epochs"] * F.col("size") + F.col(share)["part"]
+    return shared.withColumn("size", _size(text_column)).withColumns({**results, "taken": taken}).drop(share)
 
 
 def mix(
@@ -106,13 +85,102 @@ def mix(
 ) -> DataFrame:
     """The rows that :func:`plan_mix` takes, once for each ``epoch`` from 1, with ``size`` and ``taken`` for that epoch.
 
-    A text that is taken in part ends after its last taken word. A row without words is never taken.
+    A text that is taken in part is ``shortened`` to end after its last taken word. A row without words is never taken.
     """
-    planned = plan_mix(docs, recipe, id_column, text_column, source_column).where("taken > 0")
-    epochs = planned.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
-    taken = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size"))
-    text = F.when(taken < F.col("size"), _first_words(text_column, taken.cast("int"))).otherwise(F.col(text_column))
-    return epochs.withColumns({text_column: text, "taken": taken})
+    shared, share = _with_shares(docs, recipe, id_column, text_column, source_column)
+    whole_epochs, part = F.col(share)["whole_epochs"], F.col(share)["part"]
+    readings = whole_epochs + (part > 0).cast("long")
+    wanted = shared.where((readings > 0) & F.col(text_column).rlike(WORD)).withColumn("size", _size(text_column))
+    shortened = F.col("epoch") > whole_epochs
+    results = {
+        text_column: F.when(shortened, _first_words(text_column, part.cast("int"))).otherwise(F.col(text_column)),
+        "taken": F.when(shortened, part).otherwise(F.col("size")),
+        "shortened": shortened,
+    }
+    return wanted.withColumn("epoch", F.explode(F.sequence(F.lit(1), readings))).withColumns(results).drop(share)
+
+
+def _with_shares(
+    docs: DataFrame, recipe: Recipe, id_column: str, text_column: str, source_column: str
+) -> tuple[DataFrame, str]:
+    """The rows with a struct of their ``whole_epochs`` and the ``part`` in words of one more, and that struct's name.
+
+    A row only has to compare its place in the random order with its source's cut, so texts are not shuffled.
+    """
+    row_id, version = ordered_id(id_column), F.xxhash64(text_column, F.isnull(source_column), source_column)
+    lot = F.xxhash64(row_id, version, F.lit(recipe.seed))
+    place = F.struct(lot.alias("lot"), row_id.alias("id"), version.alias("version"))
+    # As a struct, a null source groups and sorts like any other.
+    source = F.struct(F.isnull(source_column).alias("missing"), F.col(source_column).cast("string").alias("name"))
+    measured = docs.select(source, place, _size(text_column)).toDF("source", "place", "size")
+    cuts, any_among_copies = _find_cuts(measured, recipe)
+
+    plan, copy = spare_name("plan"), spare_name("copy")
+    placed = attach(docs, {"source_key": _source_key(source)}, cuts.withColumnRenamed("cut", plan))
+    cut = F.col(plan)
+    numbered = placed.withColumn(copy, F.lit(0))
+    if any_among_copies:
+        divided = F.coalesce(cut["among_copies"] & (place == cut["last"]["place"]), F.lit(False))
+        numbered = numbered.where(~divided).union(_number_copies(placed.where(divided), source, copy))
+
+    own, last = F.struct(place.alias("place"), F.col(copy).cast("long").alias("copy")), cut["last"]
+    share = F.struct(
+        cut["source_size"].alias("source_size"),
+        cut["target"].alias("target"),
+        (cut["epochs"] + F.when(own < last, 1).otherwise(0)).alias("whole_epochs"),
+        F.when(own == last, cut["part"]).otherwise(0).alias("part"),
+    )
+    return numbered.withColumn(plan, share).drop(copy), plan
+
+
+def _find_cuts(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, bool]:
+    """The ``cut`` of each ``source_key``, and whether any falls among the copies of a repeated row.
+
+    After its whole ``epochs``, a source is read up to the ``last`` place and copy, of which ``part`` words are taken.
+    """
+    same_row = measured.select("source", "place.*", "size").groupBy("source", *_PLACE, "size")
+    sized = store(same_row.agg(F.sum("size").alias("words")))
+    sizes, sources = store_counted(sized.groupBy("source").agg(F.sum("words").alias("source_size")))
+
+    def to_join(per_source: DataFrame) -> DataFrame:
+        return F.broadcast(per_source) if sources <= MAX_BROADCAST_SOURCES else per_source
+
+    source_key = _source_key(F.col("source")).alias("source_key")
+    epochs, rest = _divide(F.round("target").cast("long"), F.greatest("source_size", F.lit(1)))
+    targets = source_targets(sizes, recipe)
+    budgets = targets.select(source_key, "source_size", "target", epochs.alias("epochs"), rest.alias("rest"))
+
+    summed = running_total(sized.select(source_key, *_PLACE, "size", "words"), ["source_key"], _PLACE, "words")
+    left = F.col("rest") - F.col("running_total") + F.col("words")
+    copy, part = _divide(left, F.col("size"))
+    crossing = summed.join(to_join(budgets), "source_key").where((left >= 0) & (left < F.col("words")))
+    ends = crossing.select(
+        "source_key",
+        F.struct(F.struct(*_PLACE).alias("place"), copy.alias("copy")).alias("last"),
+        part.alias("part"),
+        (F.col("words") > F.col("size")).alias("among_copies"),
+    )
+    cuts, among_copies = store_counted(budgets.join(ends, "source_key", "left"), F.col("among_copies"))
+    cut = F.struct("source_size", "target", "epochs", "last", "part", "among_copies")
+    return to_join(cuts.select("source_key", cut.alias("cut"))), among_copies > 0
+
+
+def _number_copies(rows: DataFrame, group: Column, name: str) -> DataFrame:
+    """Number the rows of each group from 0, in many tasks. Writing them down fixes the serials that tell them apart."""
+    listed = store(rows.select(group, F.monotonically_increasing_id(), F.struct("*")).toDF("group", "serial", "row"))
+    return number_rows(listed, ["group"], ["serial"]).select("row.*", (F.col("row_no") - 1).alias(name))
+
+
+def _size(text_column: str) -> Column:
+    return F.zeroifnull(F.regexp_count(text_column, F.lit(WORD))).cast("long")
+
+
+def _source_key(source: Column) -> Column:
+    return digest(F.concat_ws(":", source["missing"], source["name"]))
+
+
+def _divide(dividend: Column, divisor: Column) -> tuple[Column, Column]:
+    return F.call_function("div", dividend, divisor), dividend % divisor
 
 
 def _weigh(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

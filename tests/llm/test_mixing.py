@@ -2,9 +2,10 @@ from collections import Counter
 
 import pytest
 
+from cohortspark.llm import mixing
 from cohortspark.llm.mixing import Recipe, mix, plan_mix
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes, words_of
-from tests.support import executed_plan, frame
+from tests.support import executed_plan, frame, largest_share, tuples
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["web"] * 12 + ["Books", "é", "😀", "￿", "", None, "wiki", "wiki"]
@@ -75,6 +76,26 @@ def test_the_mixed_texts_hold_the_budgeted_words(docs):
     assert max(row["epoch"] for row in rows) == 3
 
 
+def test_texts_are_shuffled_only_if_the_sources_are_too_many_to_broadcast(docs, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    distinct = docs.where("doc_id <> 600")
+    broadcast = mix(distinct, RECIPE)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 3)
+    shuffled = mix(distinct, RECIPE)
+    assert "hashpartitioning" not in executed_plan(broadcast) and "Broadcast" not in executed_plan(shuffled)
+    columns = ("doc_id", "epoch", "text", "size", "taken", "shortened")
+    assert tuples(broadcast, *columns) == tuples(shuffled, *columns)
+    assert all(shortened == (taken < size) for *_, size, taken, shortened in tuples(broadcast, *columns))
+
+
+def test_a_cut_among_very_many_copies_of_a_row_is_exact_and_spread_out(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = with_clashes(frame(spark, SCHEMA, [(None, "one two three", None)] * 8000), "row_no", "_slice", "group")
+    planned = plan_mix(copies, Recipe((1,), total=36_001 / 24_000, max_epochs=2))
+    assert Counter(row["taken"] for row in by_id(planned)) == {6: 4000, 4: 1, 3: 3999}
+    assert largest_share(planned.where("taken > 0")) < 0.3
+
+
 def test_empty_table_and_bad_recipes(spark):
     assert mix(frame(spark, SCHEMA, []), RECIPE).collect() == []
     for weights in ((), (1, -1)):
