@@ -38,7 +38,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents until every source has its budget of words. Those without words go."""
-    return _unwrap(mixing.mix(_wrap(docs), RECIPE), F.col("taken") < F.col("size"))
+    return _unwrap(mixing.mix(_wrap(docs), RECIPE), F.col("shortened"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
