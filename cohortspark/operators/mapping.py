@@ -7,7 +7,7 @@ Documents may bring any number of fields that nobody declared. These open fields
 values are text in one map column, and their types are rows of a table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +89,17 @@ def with_tokens(documents: DataFrame, mapping: Mapping[str, FieldMapping]) -> Da
     return documents.withColumns({token_column(name): tokens(quoted(name)) for name in missing})
 
 
+def analyze_once(documents: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The same rows, in which later filters and scores share the tokens of the text fields among ``fields``.
+
+    Spark copies the analysis into each filter that it pushes down, but it pushes none through a generator.
+    Filters on other fields still reach the scan.
+    """
+    for name in sorted({token_column(field) for field in fields}.intersection(documents.columns)):
+        documents = documents.withColumn(name, F.explode(F.array(quoted(name))))
+    return documents
+
+
 def describe_fields(documents: DataFrame) -> DataFrame:
     """Each field with its kind, whether it is a system field, and the number of documents that have a value."""
     descriptions = []

@@ -13,7 +13,7 @@ from cohortspark.operators.clauses import Clause, match_all
 from cohortspark.operators.fields import field_or_empty, field_values
 from cohortspark.operators.frames import union_labelled
 from cohortspark.operators.index import Index
-from cohortspark.operators.mapping import without_helpers
+from cohortspark.operators.mapping import analyze_once, without_helpers
 from cohortspark.operators.ordering import top_rows
 from cohortspark.operators.relevance import Bm25, Relevance
 
@@ -64,7 +64,8 @@ class Response:
     @cached_property
     def _scored(self) -> DataFrame:
         score = self._condition.score(Relevance(self._visible, self._condition.terms, self._request.bm25))
-        scored = self._visible.where(self._condition.matches).withColumn("_score", score)
+        analyzed = analyze_once(self._visible, (name for name, _ in self._condition.terms))
+        scored = analyzed.where(self._condition.matches).withColumn("_score", score)
         return scored if self._request.min_score is None else scored.where(F.col("_score") >= self._request.min_score)
 
     @cached_property

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.text import phrase_count, phrase_position, query_tokens, terms_found
 from cohortspark.operators import clauses as q
-from cohortspark.operators.mapping import token_column
+from cohortspark.operators.mapping import analyze_once, token_column
 from cohortspark.operators.search import Request, Response, multi_search
 from cohortspark.plans.repository import ANALYST, Repository
 
@@ -108,7 +108,8 @@ def search_phrase(
     spark: SparkSession, data_dir: str, member: str = ANALYST, phrase: str = "Cell line", index_path: str | None = None
 ) -> DataFrame:
     """Find notes that hold the words of a phrase side by side and in order, with how often and where first."""
-    matches = Repository(spark, data_dir, index_path).search(member, Request(q.match_phrase("notes", phrase))).matches
+    visible = analyze_once(Repository(spark, data_dir, index_path).visible_samples(member), ["notes"])
+    matches = visible.where(q.match_phrase("notes", phrase)(visible).matches)
     words, wanted = F.col(NOTE_TOKENS), query_tokens(phrase)
     return matches.select(
         "root_id",
