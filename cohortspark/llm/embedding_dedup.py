@@ -10,20 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.kernels.arrays import run_bounds
+from cohortspark.llm.kernels.arrays import offsets_of, run_bounds
 from cohortspark.llm.support import classes
 from cohortspark.llm.support.batches import map_batches, map_whole_groups, numbers
 from cohortspark.llm.support.rows import attach, digest, ordered_id
 from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.llm.support.vectors import is_finite, matrix
 from cohortspark.operators.frames import union_all
-from cohortspark.operators.ordering import number_rows
+from cohortspark.operators.ordering import number_rows, top_rows
 
 CODE_BITS = 62
 # Passes are run so many at a time, which bounds the copies of the vectors that are on disk together.
 PASSES_AT_ONCE = 32
 WINDOWS_PER_SLICE = 4
 BLOCK_VECTORS = 1024
+# A component's centre is the mean of so many members at most. Any centre gives the same links.
+CENTRE_VECTORS = 128
 # Real embeddings crowd together, so their neighbours in the order agree on more bits than even ones would.
 _CROWDING_BITS = 2
 
@@ -124,7 +126,7 @@ def _compare_windows(contents: DataFrame, search: Search, passes: range) -> Data
 def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """Shares of the exact number of ``links`` of each ``digest`` within its component.
 
-    Members within half the threshold's angle of a chosen centre are its core. They all link to each other
+    Members within half the threshold's angle of its centre are its core. They all link to each other
     by the triangle inequality, so a tight cluster of any size costs one cosine for each member. Only the
     fringe is compared with everything, block by block.
     """
@@ -132,8 +134,8 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
 
     @F.arrow_udf("boolean")
     def in_core(own: pa.Array, centre: pa.Array) -> pa.Array:
-        left, right = np.split(_scaled(pa.concat_arrays([own, centre.cast(own.type)])), 2)
-        return pa.array((left * right).sum(axis=1) >= core_cosine * _norms(left) * _norms(right))
+        left, right = np.split(_scaled(pa.concat_arrays([own.cast(centre.type), centre])), 2)
+        return pa.array((left * right).sum(axis=1) > core_cosine * _norms(left) * _norms(right))
 
     def compare(batch: pa.RecordBatch) -> Iterator[dict]:
         tiles, sides = numbers(batch, "tile", "side")
@@ -143,7 +145,7 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
             on_left, on_right = np.nonzero(wanted & (_cosines(vectors[left], vectors[right]) >= threshold))
             yield classes.summarize_links(batch[first:stop], left[on_left], right[on_right])
 
-    centres = members.where("digest = component").select("component", F.col("vector").alias("centre"))
+    centres = store(_centres(members))
     members = store(members.join(centres, "component").withColumn("core", in_core("vector", "centre")).drop("centre"))
     core = F.col("core")
     sizes = members.groupBy("component").agg(
@@ -161,6 +163,20 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
     return within_core.union(map_whole_groups(tiles, "tile", compare, classes.LINK_SUMMARY).drop("leader"))
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    """The mean direction of each component. In many dimensions, members lie far nearer to it than to each other."""
+
+    @F.arrow_udf("array<double>")
+    def mean_direction(lists: pa.Array) -> pa.Array:
+        vectors = _scaled(lists.flatten())
+        sums = np.add.reduceat(vectors / _norms(vectors)[:, None], offsets_of(lists.value_lengths().to_numpy())[:-1])
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
+
+    chosen = top_rows(members.select("component", "digest", "vector"), ["digest"], CENTRE_VECTORS, ["component"])
+    listed = chosen.groupBy("component").agg(F.collect_list("vector").alias("vectors"))
+    return listed.select("component", mean_direction("vectors").alias("centre"))
+
+
 def _scaled(vectors: pa.Array) -> np.ndarray:
     """Doubles near 1, whose squares neither overflow nor vanish. Scaling by a power of two changes no cosine."""
     rows = matrix(vectors).astype(np.float64)

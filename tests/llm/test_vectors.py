@@ -7,6 +7,7 @@ import numpy as np
 from cohortspark.llm.embedding_dedup import Search, link_near_vectors
 from cohortspark.llm.kernels import kd_tree
 from cohortspark.llm.kernels.kd_tree import KdTree
+from cohortspark.llm.support import classes
 from cohortspark.llm.top_k_search import quantize, top_k
 from tests.llm.corpus import by_id, classes_of, with_clashes
 from tests.support import frame, tuples
@@ -47,6 +48,14 @@ def test_clusters_far_larger_than_the_window_get_exact_counts(spark):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in rows)
 
 
+def test_a_cloud_around_an_absent_centre_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, tiled, into_tiles = np.random.default_rng(5), [], classes.into_tiles
+    monkeypatch.setattr(classes, "into_tiles", lambda rows, *how: tiled.append(rows.count()) or into_tiles(rows, *how))
+    cloud = turned(np.tile(unit(random.normal(size=64)), (3000, 1)), 0.98, random)
+    linked = link_near_vectors(frame(spark, "vec_id long, embedding array<float>", enumerate(cloud.tolist())))
+    assert set(tuples(linked, "n_links", "component_id")) == {(2999, 0)} and tiled == [0]
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(3000, 64)))
