@@ -17,14 +17,14 @@ from cohortspark.llm.support.rows import attach, digest, ordered_id
 from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.llm.support.vectors import is_finite, matrix
 from cohortspark.operators.frames import union_all
-from cohortspark.operators.ordering import number_rows, top_rows
+from cohortspark.operators.ordering import number_rows
 
 CODE_BITS = 62
 # Passes are run so many at a time, which bounds the copies of the vectors that are on disk together.
 PASSES_AT_ONCE = 32
 WINDOWS_PER_SLICE = 4
 BLOCK_VECTORS = 1024
-# A component's centre is the mean of so many members at most. Any centre gives the same links.
+# A component's centre is the mean of about so many members at most. Any centre gives the same links.
 CENTRE_VECTORS = 128
 # Real embeddings crowd together, so their neighbours in the order agree on more bits than even ones would.
 _CROWDING_BITS = 2
@@ -172,8 +172,11 @@ def _centres(members: DataFrame) -> DataFrame:
         sums = np.add.reduceat(vectors / _norms(vectors)[:, None], offsets_of(lists.value_lengths().to_numpy())[:-1])
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
 
-    chosen = top_rows(members.select("component", "digest", "vector"), ["digest"], CENTRE_VECTORS, ["component"])
-    listed = chosen.groupBy("component").agg(F.collect_list("vector").alias("vectors"))
+    # Large components are thinned out before they are gathered. The member that names one always stays.
+    large = store(members.groupBy("component").count().where(F.col("count") > CENTRE_VECTORS))
+    is_drawn = F.isnull("count") | (F.pmod(F.xxhash64("digest"), "count") < CENTRE_VECTORS)
+    chosen = members.join(large, "component", "left").where(is_drawn | (F.col("digest") == F.col("component")))
+    listed = store(chosen).groupBy("component").agg(F.collect_list("vector").alias("vectors"))
     return listed.select("component", mean_direction("vectors").alias("centre"))
 
 
