@@ -63,7 +63,7 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
                 with system.open_input_stream(f"{base}/{path}") as stream:
                     yield batch.iloc[[row]].assign(body=stream.read().decode(errors="replace"))
 
-    return files.mapInPandas(read, StructType([*files.schema, StructField("body", StringType())]))
+    return _shared_out(files).mapInPandas(read, StructType([*files.schema, StructField("body", StringType())]))
 
 
 def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha256",)) -> DataFrame:
@@ -80,7 +80,7 @@ def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha2
                             running.update(block)
             yield batch.assign(**{name: [row[n].hexdigest() for row in hashes] for n, name in enumerate(algorithms)})
 
-    return files.mapInPandas(
+    return _shared_out(files).mapInPandas(
         digest, StructType([*files.schema, *(StructField(name, StringType()) for name in algorithms)])
     )
 
@@ -123,6 +123,11 @@ def write_files(rows: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _shared_out(files: DataFrame) -> DataFrame:
+    """A listing is tiny beside its files, so Spark would leave the reading of a whole folder to one task."""
+    return files.repartition(max(1, min(files.count(), shuffle_width(files.sparkSession))), "relative_path")
+
+
 def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = Folder(spark, root).qualified().partition(":")
     if scheme == "file":

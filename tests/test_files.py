@@ -4,8 +4,10 @@ import base64
 import hashlib
 import json
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortspark.operators import file_catalog, file_loads
 from cohortspark.operators.file_catalog import Lookup
@@ -13,7 +15,7 @@ from cohortspark.plans.files.catalog import lookup_snapshot_files
 from cohortspark.plans.files.linking import with_lab_file_refs
 from cohortspark.plans.files.loading import bam_load_manifest, bulk_file_load, list_source_files, retry_failed_loads
 from cohortspark.plans.repository import ANALYST, BAM_SOURCE, INTAKE_BUCKET, SCHEMAS
-from cohortspark.sources.listing import bucket_listing, list_files, with_digests, write_files
+from cohortspark.sources.listing import bucket_listing, list_files, with_bodies, with_digests, write_files
 from cohortspark.sources.tables import StoredTable
 from tests import brute_force
 from tests.support import Stopped, assert_same_rows, column, frame, stop_at_call, tuples, write_tables
@@ -52,6 +54,15 @@ def test_listing_finds_empty_hidden_and_deep_files(spark, tmp_path):
         write_files(frame(spark, "relative_path string, body string", [("../outside", "")]), str(tmp_path / "other"))
 
 
+@pytest.mark.parametrize("read", [with_bodies, with_digests])
+def test_the_files_of_one_folder_are_read_by_many_tasks(spark, tmp_path, read):
+    for number in range(200):
+        (tmp_path / f"{number}.bam").write_text(str(number))
+    files = read(list_files(spark, str(tmp_path)), str(tmp_path))
+    per_task = Counter(column(files.withColumn("task", F.spark_partition_id()), "task"))
+    assert per_task.total() == 200 and max(per_task.values()) <= 50
+
+
 def test_object_names_that_are_no_valid_paths_are_listed_too(spark, tmp_path):
     names = ["tables//a.json", "tables/../../b.json", "tables/./~c.tsv", "tables/~/...json"]
     names += ["tables/a.json", "tables/a.json/b.json", "tables/_x:%41+.json", f"tables/{'é' * 300}.json"]
