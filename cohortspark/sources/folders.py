@@ -30,8 +30,13 @@ class Folder:
 
     def numbered(self) -> list[str]:
         """The names of the numbered subfolders, newest first."""
-        entries = self._system.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Fetched as one string, since asking the JVM for each name takes several round trips.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
         return sorted((name for name in names if name.isdecimal()), key=int, reverse=True)
 
     def next_number(self) -> str:

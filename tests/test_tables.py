@@ -72,6 +72,17 @@ def test_exports_read_back_unchanged(spark, workspace):
     assert ('{"text":null,"list":null,"x":null,"time":null}',) in lines
 
 
+def test_numbered_subfolders_come_newest_first_whatever_the_folder_is_called(spark, tmp_path):
+    root = tmp_path / "7, 8 é%20"
+    folder = folders.Folder(spark, str(root))
+    assert folder.numbered() == []
+    root.mkdir()
+    assert folder.numbered() == [] and folder.next_number() == "000001"
+    for name in ("000002", "1000000", "999999", "notes, 3", "4.draft"):
+        (root / name).mkdir()
+    assert folder.numbered() == ["1000000", "999999", "000002"] and folder.next_number() == "1000001"
+
+
 def test_scratch_tables_are_in_the_shared_folder(spark):
     stored, count = materialize_counted(spark.range(5))
     root = folders.Folder(spark, spark.conf.get("spark.checkpoint.dir"))
