@@ -18,6 +18,7 @@ from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.llm.support.vectors import is_finite, matrix
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.ordering import number_rows
+from cohortspark.operators.skew import join_per_key
 
 CODE_BITS = 62
 # Passes are run so many at a time, which bounds the copies of the vectors that are on disk together.
@@ -44,12 +45,16 @@ class Search:
             raise ValueError("the threshold and the recall lie between 0 and 1, and the window is positive")
 
     def passes(self, count: int) -> int:
-        """A pair falls into one window if it agrees on the bits that narrow ``count`` vectors down to a window."""
+        """A pair is compared in every pass in which it agrees on the prefix."""
         if count <= self.window + 1:
             return 1
-        found = (1 - math.acos(self.threshold) / math.pi) ** (math.log2(count / self.window) + _CROWDING_BITS)
+        found = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(count)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
+    def prefix_bits(self, count: int) -> float:
+        """So many bits narrow ``count`` vectors down to a window, except in a dense region."""
+        return math.log2(max(count / self.window, 1)) + _CROWDING_BITS
+
 
 def link_near_vectors(
     rows: DataFrame,
@@ -61,8 +66,9 @@ def link_near_vectors(
     """Add ``n_links``, ``component_id``, the least id that links lead to, and whether that is the row's own: ``kept``.
 
     Every pass orders the distinct vectors by the concatenated signs of random projections and verifies
-    each window by its cosine in double precision. The pairs of all passes are united into components. A
-    cluster may outgrow the window, so the links inside each component are then counted exactly.
+    each window by its cosine in double precision. Where more vectors share a prefix than a window holds, they
+    are compared in full, so the recall holds however densely they lie. The pairs of all passes are united into
+    components. A cluster may outgrow the window, so the links inside each component are then counted exactly.
 
     A vector that is null, zero or not finite links with nothing. Shorter vectors count as filled up with
     zeros. Repeated rows link to each other. A row with a null id is kept if all that it reaches have one.
@@ -75,10 +81,7 @@ def link_near_vectors(
     distinct = listed.groupBy(digest(F.col("vector").cast("string")).alias("digest"), "vector")
     contents, count = store_counted(distinct.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
 
-    passes = range(search.passes(count))
-    groups = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
-    found = union_all([store(_compare_windows(contents, search, some)) for some in groups])
-    members = store(classes.components_of(found).join(contents, "digest"))
+    members = store(_find_components(contents, count, search, block_vectors).join(contents, "digest"))
     links = _count_links(members, search.threshold, block_vectors)
 
     labelled = classes.label_classes(contents, members.select("digest", "component"), links)
@@ -90,8 +93,24 @@ def link_near_vectors(
     )
 
 
-def _compare_windows(contents: DataFrame, search: Search, passes: range) -> DataFrame:
-    """Link summaries of the verified pairs that these passes bring within a window of each other."""
+def _find_components(contents: DataFrame, count: int, search: Search, block_vectors: int) -> DataFrame:
+    """The ``component`` of each linked ``digest``. Linked vectors that share a prefix in any pass get the same."""
+    passes = range(search.passes(count))
+    groups = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
+    codes = [store(_project(contents, search, some)) for some in groups]
+    found = union_all([store(_compare_windows(contents, some, search)) for some in codes])
+    components = store(classes.components_of(found))
+    for some in codes:
+        # Rounding down shortens the prefix, which only adds pairs to those that the number of passes relies on.
+        crowds, size = store_counted(_crowds(some, components, int(search.prefix_bits(count)), search.window))
+        if size:
+            bridges, size = store_counted(_compare_crowds(contents, crowds, search.threshold, block_vectors))
+            components = _merge(components, bridges) if size else components
+    return components
+
+
+def _project(contents: DataFrame, search: Search, passes: range) -> DataFrame:
+    """The ``code`` of each ``digest`` in each of these passes."""
 
     def project(batch: pa.RecordBatch) -> dict:
         vectors = _scaled(batch["vector"])
@@ -101,6 +120,12 @@ def _compare_windows(contents: DataFrame, search: Search, passes: range) -> Data
         digests = batch["digest"].take(np.tile(np.arange(len(batch)), len(passes)))
         return {"digest": digests, "pass_no": np.repeat(passes, len(batch)), "code": np.concatenate(codes)}
 
+    return map_batches(contents.select("digest", "vector"), project, "digest binary, pass_no int, code long")
+
+
+def _compare_windows(contents: DataFrame, codes: DataFrame, search: Search) -> DataFrame:
+    """Link summaries of the verified pairs that these codes bring within a window of each other."""
+
     def compare(batch: pa.RecordBatch) -> Iterator[dict]:
         batch = batch.sort_by([("slice", "ascending"), ("rank", "ascending")])
         for first, stop in pairwise(run_bounds(batch["slice"].to_numpy())):
@@ -112,7 +137,6 @@ def _compare_windows(contents: DataFrame, search: Search, passes: range) -> Data
                 pairs.append(start + np.stack([left, right])[:, (left < right) & (right <= left + search.window)])
             yield classes.summarize_links(members, *np.concatenate(pairs, axis=1))
 
-    codes = store(map_batches(contents.select("digest", "vector"), project, "digest binary, pass_no int, code long"))
     ranked = number_rows(codes, ["pass_no"], ["code", "digest"]).withColumnRenamed("row_no", "rank")
     ranks = ranked.groupBy("digest").agg(F.collect_list(F.struct("pass_no", "rank")).alias("ranks"))
     placed = contents.join(ranks, "digest").select("digest", "copies", "vector", F.inline("ranks"))
@@ -123,6 +147,41 @@ def _compare_windows(contents: DataFrame, search: Search, passes: range) -> Data
     return map_whole_groups(sliced.drop("pass_no"), "slice", compare, classes.LINK_SUMMARY)
 
 
+def _crowds(codes: DataFrame, components: DataFrame, bits: int, window: int) -> DataFrame:
+    """The members of each ``prefix`` that overflows the window and holds more than one ``component``.
+
+    Its largest component is its ``core``. Pairs inside that can connect nothing new, so a cluster that the
+    windows have found is not compared with itself again.
+    """
+    prefix = F.xxhash64("pass_no", F.shiftright("code", CODE_BITS - bits))
+    placed = codes.select("digest", prefix.alias("prefix"))
+    crowded = store(placed.groupBy("prefix").count().where(F.col("count") > window + 1))
+    members = placed.join(crowded, "prefix", "left_semi").join(components, "digest", "left")
+    members = store(members.withColumn("component", F.coalesce("component", "digest")))
+    parts = members.groupBy("prefix", "component").count()
+    sizes = parts.groupBy("prefix").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max("count").alias("core_vectors"),
+        (F.sum("count") - F.max("count")).alias("fringe_vectors"),
+    )
+    sized = join_per_key(members, sizes.where("fringe_vectors > 0"), "prefix")
+    return sized.withColumn("core", F.col("component") == F.col("largest")).drop("largest")
+
+
+def _compare_crowds(contents: DataFrame, crowds: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """Link summaries of the components that a pair in one of the ``crowds`` connects, each named as a ``digest``."""
+    members = crowds.join(contents, "digest").withColumn("digest", F.col("component"))
+    return _compare_fringes(members, "prefix", threshold, block_vectors).where("digest <> leader")
+
+
+def _merge(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Unite the components that ``bridges`` connect. A vector that had no link is a component of its own."""
+    merged = store(classes.components_of(bridges))
+    renamed = components.join(merged.selectExpr("digest AS component", "component AS merged"), "component", "left")
+    known = renamed.select("digest", F.coalesce("merged", "component").alias("component"))
+    return store(known.unionByName(merged.join(components, "digest", "left_anti")))
+
+
 def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """Shares of the exact number of ``links`` of each ``digest`` within its component.
 
@@ -137,6 +196,25 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
         left, right = np.split(_scaled(pa.concat_arrays([own.cast(centre.type), centre])), 2)
         return pa.array((left * right).sum(axis=1) > core_cosine * _norms(left) * _norms(right))
 
+    centres = store(_centres(members))
+    members = store(members.join(centres, "component").withColumn("core", in_core("vector", "centre")).drop("centre"))
+    core = F.col("core")
+    sizes = members.groupBy("component").agg(
+        F.sum(F.when(core, F.col("copies"))).alias("core_rows"),
+        F.count_if(core).alias("core_vectors"),
+        F.count_if(~core).alias("fringe_vectors"),
+    )
+    sized = members.join(store(sizes), "component")
+    within_core = sized.where(core).select("digest", (F.col("core_rows") - F.col("copies")).alias("links"))
+    return within_core.union(_compare_fringes(sized, "component", threshold, block_vectors).drop("leader"))
+
+
+def _compare_fringes(members: DataFrame, group: str, threshold: float, block_vectors: int) -> DataFrame:
+    """Link summaries of all pairs in each ``group`` but those inside its ``core``, compared tile by tile.
+
+    Each member carries its group's numbers of ``core_vectors`` and ``fringe_vectors``.
+    """
+
     def compare(batch: pa.RecordBatch) -> Iterator[dict]:
         tiles, sides = numbers(batch, "tile", "side")
         for first, stop in pairwise(run_bounds(tiles)):
@@ -145,22 +223,13 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
             on_left, on_right = np.nonzero(wanted & (_cosines(vectors[left], vectors[right]) >= threshold))
             yield classes.summarize_links(batch[first:stop], left[on_left], right[on_right])
 
-    centres = store(_centres(members))
-    members = store(members.join(centres, "component").withColumn("core", in_core("vector", "centre")).drop("centre"))
-    core = F.col("core")
-    sizes = members.groupBy("component").agg(
-        F.sum(F.when(core, F.col("copies"))).alias("core_rows"),
-        F.ceil(F.count_if(core) / block_vectors).alias("core_blocks"),
-        F.ceil(F.count_if(~core) / block_vectors).alias("fringe_blocks"),
-    )
-    sized, lot = members.join(store(sizes), "component"), F.xxhash64("digest")
-    fringe_blocks, core_blocks = F.col("fringe_blocks"), F.col("core_blocks")
+    core, lot = F.col("core"), F.xxhash64("vector")
+    fringe_blocks, core_blocks = (F.ceil(F.col(size) / block_vectors) for size in ("fringe_vectors", "core_vectors"))
     block = F.when(core, fringe_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, fringe_blocks))
     partners = F.when(core, fringe_blocks).otherwise(fringe_blocks + core_blocks)
-    tiles = classes.into_tiles(sized.where(fringe_blocks > 0), "component", block, partners)
+    tiles = classes.into_tiles(members.where(fringe_blocks > 0), group, block, partners)
     tiles = tiles.select("tile", "side", "digest", "copies", "vector")
-    within_core = sized.where(core).select("digest", (F.col("core_rows") - F.col("copies")).alias("links"))
-    return within_core.union(map_whole_groups(tiles, "tile", compare, classes.LINK_SUMMARY).drop("leader"))
+    return map_whole_groups(tiles, "tile", compare, classes.LINK_SUMMARY)
 
 
 def _centres(members: DataFrame) -> DataFrame:

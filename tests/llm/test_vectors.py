@@ -66,6 +66,33 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not any(row["n_links"] for row in rows[1000:3000] + rows[4000:])
 
 
+def test_recall_holds_with_a_third_of_the_vectors_in_one_dense_topic(spark):
+    random = np.random.default_rng(6)
+    topic = turned(np.tile(unit(random.normal(size=64)), (1500, 1)), math.sqrt(0.75), random)
+    vectors = np.vstack([topic, turned(topic[:1000], 0.905, random), unit(random.normal(size=(5000, 64)))])
+    linked = link_near_vectors(table(spark, enumerate(vectors.tolist())), Search(window=8), block_vectors=100)
+    rows, links = by_id(linked, "vec_id"), near_rows(vectors)
+    found = [sum(rows[n]["component_id"] == row["component_id"] for n in near) for row, near in zip(rows, links)]
+    assert [row["n_links"] for row in rows] == found
+    assert sum(found) / sum(map(len, links)) >= 0.99
+
+
+def test_two_clusters_under_one_prefix_stay_apart_and_meet_in_small_tiles(spark, monkeypatch):
+    random, sizes, into_tiles = np.random.default_rng(7), [], classes.into_tiles
+
+    def measure_tiles(*how):
+        tiles = into_tiles(*how)
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        return tiles
+
+    monkeypatch.setattr(classes, "into_tiles", measure_tiles)
+    centre = unit(random.normal(size=(1, 64)))
+    vectors = turned(np.repeat(np.vstack([centre, turned(centre, 0.85, random)]), 400, axis=0), 0.999, random)
+    linked = link_near_vectors(table(spark, enumerate(vectors.tolist())), block_vectors=50)
+    assert set(tuples(linked, "n_links", "component_id")) == {(399, 0), (399, 400)}
+    assert sizes and max(sizes) < 150
+
+
 def test_odd_vectors_and_ids(spark):
     lone = list(enumerate([*UNUSABLE, *UNUSABLE, [], [0.0, 0.0], [0.0, 0.0]]))
     linked = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-300, 0.0, 0.0])]
