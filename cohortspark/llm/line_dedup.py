@@ -59,6 +59,9 @@ def remove_repeated_chunks(
     Lines end at a line feed, and ``chunking`` takes the options of :func:`line_chunks`. A lone repeated
     line is not a chunk and stays. Equal chunks are reduced to their first place before the shuffle.
 
+    By default a cut depends on four lines, so a shared block of under about 6 lines inside different texts
+    usually stays whole. One of 8 lines loses a chunk nine times in ten, and the ends of a block mostly stay.
+
     Each row keeps its place, with the remaining lines as its text, and gains ``n_lines`` and
     ``n_removed_lines``. A null text stays null, and like an empty one has no lines. A text that loses
     every line becomes empty. Rows with the same id and text are one document and keep the same lines.

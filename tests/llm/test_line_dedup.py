@@ -53,6 +53,14 @@ def test_a_block_is_found_at_any_shift_and_a_lone_line_stays(cleaned):
     assert sum("Home | About" in (row["text"] or "") for row in cleaned) == 3
 
 
+@pytest.mark.parametrize("size, share", [(3, 0.1), (5, 0.41), (6, 0.62), (8, 0.89), (16, 1)])
+def test_the_share_of_blocks_found_grows_with_their_length(spark, size, share):
+    blocks = [lines(n, size) for n in range(500) for _ in range(2)]
+    texts = ["\n".join([*lines(1000 + n, 5), *block, *lines(2000 + n, 5)]) for n, block in enumerate(blocks)]
+    was_cut = [row["n_removed_lines"] > 0 for row in by_id(remove_repeated_chunks(documents(spark, texts)))]
+    assert not any(was_cut[::2]) and sum(was_cut[1::2]) / 500 == pytest.approx(share, abs=0.06)
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     rows = [(None, "a\nb"), (1, "a\nb"), (1, "a\nb"), (1, "c\nd")]
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "N_LINES", "chunk", "content")
