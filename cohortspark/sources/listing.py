@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, root: str, folder: str = "", names: Sequence
     A file is listed if its name fits one of the wildcard patterns ``names``. The folders of each level
     are shared out among tasks.
     """
-    system, base = _locate(spark, root)
+    system, base = locate(spark, root)
 
     def open_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in (f"{base}/{name}".rstrip("/") for batch in batches for name in batch["relative_path"]):
@@ -55,7 +55,7 @@ def is_named(path: Column | str, names: Sequence[str]) -> Column:
 
 def with_bodies(files: DataFrame, root: str) -> DataFrame:
     """Add the whole text of each listed file as ``body``."""
-    system, base = _locate(files.sparkSession, root)
+    system, base = locate(files.sparkSession, root)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,7 +68,7 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
 
 def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha256",)) -> DataFrame:
     """Add a column of lower-case hex per hash algorithm to a listing, reading each file once."""
-    system, base = _locate(files.sparkSession, root)
+    system, base = locate(files.sparkSession, root)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,7 +101,7 @@ def write_files(rows: DataFrame, root: str) -> None:
     """
     if Folder(rows.sparkSession, root).exists():
         raise FileExistsError(root)
-    system, base = _locate(rows.sparkSession, root)
+    system, base = locate(rows.sparkSession, root)
     system.create_dir(base)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,7 +128,8 @@ def _shared_out(files: DataFrame) -> DataFrame:
     return files.repartition(max(1, min(files.count(), shuffle_width(files.sparkSession))), "relative_path")
 
 
-def _locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+def locate(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system, which can be sent to tasks, and the path in it that Spark would mean by ``root``."""
     scheme, _, rest = Folder(spark, root).qualified().partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
