@@ -1,15 +1,27 @@
-"""Each operator applied to a whole table of a folder that holds ``documents``, ``labels`` and ``embeddings``."""
+"""Each operator applied to a whole table of a folder: ``documents`` with ``labels``, ``embeddings`` or ``pages``."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import embedding_dedup, jaccard_join, line_dedup, mixing, pii, quality, sentence_pieces
+from cohortspark.llm import (
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    sentence_pieces,
+    warc,
+    whitening,
+)
+from cohortspark.llm.hard_negatives import mine_hard_negatives
 from cohortspark.llm.substring_dedup import remove_repeated_words
 from cohortspark.llm.suffix_dedup import remove_repeated_bytes
-from cohortspark.llm.support.steps import limit_arrow_batches
+from cohortspark.llm.support.steps import limit_arrow_batches, store
 from cohortspark.llm.top_k_search import quantize, top_k
+from cohortspark.sources.folders import new_shared_folder
 
 RECIPE = mixing.Recipe(weights=(3, 1, 2), total=1.5, max_epochs=2)
 MIN_QUALITY = 0.3
@@ -98,3 +110,44 @@ def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ten hard negatives for each of five positives of every vector whose id is a multiple of 100.
+
+    Scores have a resolution of 1/256. Every seventh id takes the next label first, as a model of label noise.
+    """
+    label = F.col("label").cast("long")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumns({"embedding": quantize("embedding", 256), "label": noisy})
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors, positives=5, negatives=10, window=(30, 90))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, with revisits for repeated payloads, and describe each as it is read back.
+
+    Without ``archive_dir`` the archives last until the application ends.
+    """
+    path = archive_dir or (new_shared_folder(spark, "archives", temporary=True) / "pages").path
+    warc.archive_pages(read_table(spark, data_dir, "pages"), path, min_revisit_bytes=0)
+    records = warc.list_records(warc.read_archives(spark, path))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_chunks", "error")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all vectors, as integers around a million at a resolution of 1/64, to 32 components, a row for each."""
+    shifted = F.transform(quantize("embedding", 64), lambda entry: F.try_add(entry, F.lit(1_000_000)))
+    vectors = store(read_table(spark, data_dir, "embeddings").select("vec_id", shifted.alias("embedding")))
+    model = whitening.fit_whitening(vectors, components=32)
+    deviation = whitening.squared_deviation(F.col("embedding"), model.mean).alias("deviation")
+    whitened = store(whitening.whiten(vectors, model).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.mean.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), F.col("pos")).alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )

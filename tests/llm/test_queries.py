@@ -25,7 +25,13 @@ def small(data_root):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.join_similar_documents, queries.dedup_word_sequences, queries.dedup_embeddings, queries.search_embeddings],
+    [
+        queries.join_similar_documents,
+        queries.dedup_word_sequences,
+        queries.dedup_embeddings,
+        queries.search_embeddings,
+        queries.mine_negatives,
+    ],
 )
 def test_query_equals_its_sql(spark, data_root, query):
     data_dir = str(data_root / "sf0.01")
