@@ -50,8 +50,16 @@ def holds_any(column: str, wanted: Collection[str]) -> Column:
     """
     if not wanted:
         return F.lit(False)
-    literals = ", ".join(_string_literal(value) for value in sorted(wanted))
-    return F.expr(f"exists({quoted(column)}, element -> element IN ({literals}))")
+    return F.expr(f"exists({quoted(column)}, element -> element IN ({_string_literals(wanted)}))")
+
+
+def is_one_of(column: str, wanted: Collection[str]) -> Column:
+    """:func:`holds_any` for a single string. Spark pushes this one down to Parquet."""
+    return F.expr(f"{quoted(column)} IN ({_string_literals(wanted)})") if wanted else F.lit(False)
+
+
+def _string_literals(values: Collection[str]) -> str:
+    return ", ".join(_string_literal(value) for value in sorted(values))
 
 
 def _string_literal(value: str) -> str:

@@ -1,4 +1,4 @@
-"""Checksums and ids of catalogued files."""
+"""Checksums of files and of sets, and ids derived from content."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,10 @@ def derived_uuid(*parts: Column | str) -> Column:
     """A version 8 UUID hashed from ``parts``, so that a retried task hands out the same id again."""
     digest = F.sha2(F.to_json(F.struct(*parts)), 256)
     return F.regexp_replace(digest, r"(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
+
+
+def set_digest(value: Column | str) -> Column:
+    """Aggregate: a digest of distinct texts in any order. Parts of their hashes are added up, so none is gathered."""
+    hashed = F.sha2(value, 256)
+    parts = (F.conv(F.substring(hashed, start, 15), 16, 10).cast("decimal(38, 0)") for start in range(1, 60, 15))
+    return F.sha2(F.concat_ws(" ", *(F.sum(part).cast("string") for part in parts)), 256)

@@ -17,8 +17,8 @@ FILEREF = T.StringType()
 # Every search document has these two fields: the id of its root row and the snapshots holding it.
 SYSTEM_FIELDS = ("root_id", "snapshot_ids")
 
-# A leading underscore is reserved for the columns that the library adds.
-_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]{0,62}")
+# The name of a table, a column or a snapshot. A leading underscore is reserved for what the library adds.
+NAME_PATTERN = r"[A-Za-z0-9][A-Za-z0-9_]{0,62}"
 
 
 def array_of(element: T.DataType) -> T.ArrayType:
@@ -35,7 +35,7 @@ class Table:
 
     def __post_init__(self) -> None:
         for name in (self.name, *self.columns):
-            if not _NAME.fullmatch(name):
+            if not re.fullmatch(NAME_PATTERN, name):
                 raise ValueError(f"{name!r} is not 1 to 63 letters, digits and inner underscores")
         if len({name.lower() for name in self.columns}) < len(self.columns):
             raise ValueError(f"table {self.name} has column names that differ only in case")

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Names the folder for a local session without ``spark.checkpoint.dir``, which otherwise uses its warehouse.
 LOCAL_FOLDER_VARIABLE = "COHORTSPARK_LOCAL_DIR"
 
+# The application and the path of each folder that this process has started. Nothing outside them is ever removed.
+_started: set[tuple[str, str]] = set()
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
@@ -28,22 +31,39 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
-    def numbered(self) -> list[str]:
-        """The names of the numbered subfolders, newest first."""
+    def names(self) -> list[str]:
         if not self.exists():
             return []
         # Fetched as one string, since asking the JVM for each name takes several round trips.
         jvm = self.spark._jvm
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
         joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in joined.split("\0"))
-        return sorted((name for name in names if name.isdecimal()), key=int, reverse=True)
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def numbered(self) -> list[str]:
+        """The names of the numbered subfolders, newest first."""
+        return sorted((name for name in self.names() if name.isdecimal()), key=int, reverse=True)
 
     def next_number(self) -> str:
         """A subfolder name that no earlier write has used, whether or not that write finished."""
         used = self.numbered()
         return f"{int(used[0]) + 1 if used else 1:06d}"
 
+    def start(self, name: str) -> "Folder":
+        """A subfolder that does not exist yet, for this run to write."""
+        folder = self / name
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        _started.add((self.spark.sparkContext.applicationId, folder.path))
+        return folder
+
+    def remove_if_own(self) -> bool:
+        """Remove what is at this path if this run wrote it, and say whether it did."""
+        application, path = self.spark.sparkContext.applicationId, self.path
+        while path and (application, path) not in _started:
+            path = path.rpartition("/")[0]
+        return bool(path) and self._system.delete(self._location, True)
+
     def count_files(self, pattern: str) -> int:
         return len(self._system.listStatus(self._location, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
@@ -60,7 +80,7 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a small new file that readers see whole or not at all."""
-        draft, note = self._location.suffix(f"/{name}.draft"), self._location.suffix(f"/{name}")
+        draft, note = self._location.suffix(f"/{name}.{uuid.uuid4().hex}.draft"), self._location.suffix(f"/{name}")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -75,10 +95,12 @@ def new_shared_folder(spark: SparkSession, purpose: str, temporary: bool = False
 
     A ``temporary`` one is removed when the application ends.
     """
-    folder = Folder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    if temporary:
-        folder._system.mkdirs(folder._location)
-        folder._system.deleteOnExit(folder._location)
+    root, name = Folder(spark, _shared_root(spark)), f"{purpose}-{uuid.uuid4().hex}"
+    if not temporary:
+        return root / name
+    folder = root.start(name)
+    folder._system.mkdirs(folder._location)
+    folder._system.deleteOnExit(folder._location)
     return folder
 
 

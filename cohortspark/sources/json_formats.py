@@ -74,7 +74,7 @@ class JsonSequence(JsonObjects):
     """Objects of any number of lines, back to back. A file that is not wholly that is one bad record."""
 
     def parse(self, files: RawFiles, table: Table) -> DataFrame:
-        return self._parse_values(_objects(files, json_values.parse_sequence(F.col("_body"))), table)
+        return self._parse_values(whole_objects(files, json_values.parse_sequence(F.col("_body"))), table)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -87,7 +87,7 @@ class JsonArray(JsonObjects):
     nested: str | None = None
 
     def parse(self, files: RawFiles, table: Table) -> DataFrame:
-        records = _objects(files, json_values.parse_array(F.col("_body")))
+        records = whole_objects(files, json_values.parse_array(F.col("_body")))
         if self.nested is not None:
             inner = json_values.field(json_values.as_fields(F.col("_text")), self.nested)
             elements = F.when(F.isnull("_error"), using(inner, json_values.as_elements)).otherwise(F.array("_text"))
@@ -95,7 +95,7 @@ class JsonArray(JsonObjects):
         return self._parse_values(records, table)
 
 
-def _objects(files: RawFiles, values: Column) -> DataFrame:
+def whole_objects(files: RawFiles, values: Column) -> DataFrame:
     """A row for each of a file's ``values`` if all are objects, else one with an ``_error``; none if it is blank."""
 
     def checked(parsed: Column) -> Column:

@@ -1,18 +1,21 @@
 """Cutting lineage by writing rows to the cluster's shared folder, where they outlive any executor."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.sources.folders import new_shared_folder
+from cohortspark.sources.folders import Folder, new_shared_folder
 
 _scratch_by_application: dict[str, str] = {}
+# A local property of Spark, so it holds for one thread and for the actions that the thread runs concurrently.
+_SCOPE = "cohortspark.scratch"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet scan that lasts until the application ends."""
+    """Compute ``rows`` once, as a Parquet scan that lasts until its :func:`scratch_scope` or the application ends."""
     spark = rows.sparkSession
     path = f"{_scratch(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
@@ -31,7 +34,22 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free everything that is materialized inside the block when the block ends."""
+    context, folder = spark.sparkContext, Folder(spark, _scratch(spark)) / uuid.uuid4().hex
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove_if_own()
+
+
 def _scratch(spark: SparkSession) -> str:
+    if scoped := spark.sparkContext.getLocalProperty(_SCOPE):
+        return scoped
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         _scratch_by_application[application] = new_shared_folder(spark, "scratch", temporary=True).path

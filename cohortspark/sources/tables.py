@@ -2,16 +2,16 @@
 
 Spark cannot overwrite a Parquet folder while reading it, and an overwrite that fails loses the data.
 So each write goes to a new numbered folder, and counts only once a manifest in that folder names
-the folders that now make up the table. Nothing is ever deleted. A table has one writer at a time.
+the folders that now make up the table. No write deletes anything. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -56,12 +56,15 @@ class _Manifest:
 
 
 class StoredTable:
-    """A table in a folder, changed by whole writes only."""
+    """A table in a folder, changed by whole writes only. ``options`` are those of Spark's Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
+        self._options = options or {}
 
     def exists(self) -> bool:
         return self._manifest().schema is not None
@@ -72,9 +75,9 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self._written_manifest().schema)
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the returned DataFrame."""
-        return self._read(self._written_manifest())
+    def read(self, keys: Column | str = "true") -> DataFrame:
+        """The table as of now, or its rows that meet a condition on the ``keys``. Later writes do not change them."""
+        return self._read(self._written_manifest(), keys)
 
     def declare(self, schema: StructType) -> None:
         """Give the table these columns, starting it empty if need be. Stored rows read new columns as null."""
@@ -110,16 +113,16 @@ class StoredTable:
         manifest.key = list(key)
         return self._write(rows, manifest, progress, upsert=True)
 
-    def _read(self, manifest: _Manifest) -> DataFrame:
+    def _read(self, manifest: _Manifest, keys: Column | str = "true") -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         if not any(part["upsert"] for part in manifest.parts):
             scans = [self._scan(schema, part["folders"]) for part in manifest.parts]
-            return reduce(DataFrame.unionByName, scans or [self._scan(schema, [])])
+            return reduce(DataFrame.unionByName, scans or [self._scan(schema, [])]).where(keys)
 
         schema.add(DELETED, BooleanType())
         scans, overrides, key = [], [], F.struct(*manifest.key)
         for number, part in enumerate(manifest.parts):
-            scans.append(self._scan(schema, part["folders"]).withColumn("_part", F.lit(number)))
+            scans.append(self._scan(schema, part["folders"]).where(keys).withColumn("_part", F.lit(number)))
             if part["upsert"] and number > 0:
                 overrides.append(scans[-1].select(key.alias("_key"), F.lit(number).alias("_upserted_in")))
         rows = reduce(DataFrame.unionByName, scans).where(f"{DELETED} IS NOT TRUE")
@@ -152,7 +155,8 @@ class StoredTable:
 
     def _add_part(self, rows: DataFrame, manifest: _Manifest, upsert: bool) -> str:
         name = self.folder.next_number()
-        rows.write.parquet((self.folder / name).path, partitionBy=self._partition_by or None)
+        writer = rows.write.options(**self._options)
+        writer.parquet(self.folder.start(name).path, partitionBy=self._partition_by or None)
         # Spark cannot read two partitioned folders in one scan.
         if upsert or self._partition_by or not manifest.parts or manifest.parts[-1]["upsert"]:
             manifest.parts.append({"upsert": upsert, "folders": []})

@@ -18,7 +18,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_shared_folder(spark, "cohortspark").path
-        logger.info("writing to %s", self.root)
+        logger.info("working in %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -30,6 +30,11 @@ class Workspace:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, self.path(f"tables/{name}"), partition_by)
 
+    def rows(self, name: str, schema: str) -> DataFrame:
+        """The rows of a table, or none under ``schema`` if it has not been written."""
+        stored = self.table(name)
+        return stored.read() if stored.exists() else self.spark.read.schema(schema).parquet().limit(0)
+
     def report(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.path(f"reports/{name}"))
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortspark.plans.repository import SCHEMAS
+from cohortspark.sources.folders import Folder
 from cohortspark.sources.raw_files import InlineFiles
 
 
@@ -64,6 +65,28 @@ def stop_at_call(owner: type, method: str, call_no: int):
     return mock.patch.object(owner, method, stopping)
 
 
+def stop_at_table(name: str):
+    """A context in which a write to the table or index whose path holds ``name`` stops just before it would count."""
+    write_note = Folder.write_note
+
+    def stopping(folder, *arguments):
+        if f"/{name}/" in f"{folder.path}/":
+            raise Stopped
+        write_note(folder, *arguments)
+
+    return mock.patch.object(Folder, "write_note", stopping)
+
+
+def files_in(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_scanned(spark: SparkSession) -> int:
+    """The number of rows that all tasks of the session have read from files so far."""
+    counters = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    return counters.metricRegistry().counter("recordsRead").getCount()
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     """A data repository with these rows. The tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -91,6 +91,16 @@ def test_scratch_tables_are_in_the_shared_folder(spark):
     assert materialize(spark.range(0).withColumn("part", F.lit(1)), ["part"]).count() == 0
 
 
+def test_only_what_this_run_wrote_can_be_removed(spark, tmp_path):
+    (tmp_path / "earlier").mkdir()
+    root = folders.Folder(spark, str(tmp_path))
+    root.start("own").write_note("note", "text")
+    with pytest.raises(FileExistsError):
+        root.start("earlier")
+    assert [folder.remove_if_own() for folder in (root, root / "earlier", root / "own")] == [False, False, True]
+    assert root.names() == ["earlier"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
