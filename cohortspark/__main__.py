@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from cohortspark.jobs import all_jobs
+from cohortspark.jobs import all_entry_points, required_arguments
 from cohortspark.session import create_session
 from cohortspark.sources.workspace import Workspace
 
@@ -20,14 +20,14 @@ def _setting(text: str) -> tuple[str, Any]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+    jobs = all_entry_points()
     summaries = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "cohortspark", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
-    parser.add_argument("--output-dir", help="where to write; without it the first rows of the result are shown")
+    parser.add_argument("--output-dir", help="where jobs keep their changes; without it the first rows are shown")
     parser.add_argument(
         "--set",
         type=_setting,
@@ -42,8 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := set(settings) - set(accepted):
         parser.error(f"{options.job} takes {accepted}, not {sorted(unknown)}")
-    if "output_dir" in accepted:
-        settings.setdefault("output_dir", options.output_dir)
+    if missing := set(required_arguments(job)) - set(settings):
+        parser.error(f"{options.job} needs --set for {sorted(missing)}")
+    settings.setdefault("output_dir", options.output_dir)
 
     spark = create_session(f"cohortspark {options.job}")
     result = job(spark, options.data_dir, **settings)

@@ -13,7 +13,7 @@ from cohortspark import plans
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
+def all_entry_points() -> dict[str, Job]:
     """Every public function under ``cohortspark.plans`` that takes ``(spark, data_dir)``, by name."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
@@ -23,6 +23,16 @@ def all_jobs() -> dict[str, Job]:
     return jobs
 
 
+def all_jobs() -> dict[str, Job]:
+    """The entry points that need nothing but the data folder."""
+    return {name: job for name, job in all_entry_points().items() if not required_arguments(job)}
+
+
+def required_arguments(job: Job) -> list[str]:
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that gives the same rows as the job with its default arguments, or None if there is none."""
     statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

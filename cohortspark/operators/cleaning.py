@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.arrays import quoted
 from cohortspark.functions.cells import FLOAT_TEXT, INTEGER_TEXT, NULL_MARKERS, clean_cell, column_name, header_name
 from cohortspark.model import FLOAT, INTEGER, STRING, Table
+from cohortspark.operators.skew import join_per_key
 from cohortspark.sources.delimited import HeadedText
 from cohortspark.sources.raw_files import RawFiles
 from cohortspark.sources.scratch import materialize
@@ -17,32 +18,56 @@ DATATYPES = {"INTEGER": INTEGER, "FLOAT": FLOAT, "STRING": STRING}
 
 # A code such as 007, which would be another one as a number.
 _LEADING_ZERO = r"\A-?0[0-9]"
+# Cells that are data and never names: a number, the start of a date, and a UUID.
+_VALUE_TEXT = rf"{FLOAT_TEXT}|\A\d{{4}}-\d\d-\d\d|\A\p{{XDigit}}{{8}}(-\p{{XDigit}}{{4}}){{4}}\p{{XDigit}}{{8}}\z"
+MAX_COLUMNS = 10_000
 
 
-def read_delimited(files: RawFiles, delimiter: str = "\t") -> tuple[DataFrame, DataFrame]:
+def read_delimited(
+    files: RawFiles, delimiter: str = "\t", assume_headers: bool = False, max_columns: int = MAX_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
     """Headed files without a declared table as text columns with cells as written, and the files that have no header.
 
-    The table's header is the commonest first line, preferably one without numbers. A file whose first
-    line shares no name with it is left out, and is listed with its ``source_path`` and ``first_line``. Every
-    header of any other file is a column.
+    Each file is judged by itself, as :func:`judge_headers` describes, unless ``assume_headers``. Every header of
+    any other file is a column. More than ``max_columns`` are an error, since the driver has to hold their names.
     """
     text_format = HeadedText(delimiter)
-    cells = text_format.split(F.col("_text"))
-    names = F.array_remove(F.transform(cells, lambda cell: F.lower(header_name(cell))), "")
-    firsts = files.headed_lines(lambda header: F.lit(None)).where("_is_header")
-    firsts = materialize(firsts.select("_source_path", "_text", F.sort_array(F.array_distinct(names)).alias("_names")))
-    has_number = F.exists("_names", lambda name: name.rlike(FLOAT_TEXT))
-    candidates = firsts.where("size(_names) > 0").groupBy("_names").count()
-    usual = candidates.orderBy(has_number, F.desc("count"), "_names").first()
-    is_header = F.arrays_overlap("_names", F.lit(usual["_names"])) if usual else F.lit(False)
-
-    headers = firsts.where(is_header).select(F.posexplode(cells)).where("trim(col) <> ''")
+    judged = materialize(judge_headers(files, text_format))
+    headless = judged.where(F.isnotnull("reason") & F.lit(not assume_headers))
+    headed = judged.join(headless, "source_path", "left_anti")
+    headers = headed.select(F.posexplode(text_format.split(F.col("first_line")))).where("trim(col) <> ''")
     in_order = headers.groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col")
-    columns = [row["col"] for row in in_order.collect()]
-    headless = firsts.where(~is_header)
-    lines = text_format.cells(files, columns).join(headless, "_source_path", "left_anti")
-    rows = lines.select(*(F.get("_cells", n).alias(name) for n, name in enumerate(columns)))
-    return rows, headless.selectExpr("_source_path AS source_path", "_text AS first_line")
+    columns = [row["col"] for row in in_order.take(max_columns + 1)]
+    if len(columns) > max_columns:
+        raise ValueError(f"the files have more than {max_columns} different headers")
+    left_out = headless.selectExpr("source_path AS _source_path")
+    lines = join_per_key(text_format.cells(files, columns), left_out, "_source_path", "left_anti")
+    return lines.select(*(F.get("_cells", n).alias(name) for n, name in enumerate(columns))), headless
+
+
+def judge_headers(files: RawFiles, text_format: HeadedText) -> DataFrame:
+    """Each file's ``source_path`` and ``first_line``, and the ``reason`` why that line is no header, if it is none.
+
+    A header names at least one column. None of its cells is a number, a date, a UUID or a null marker, and
+    none comes again in its own column, other than in a repeat of the whole line.
+    """
+
+    def trimmed(line: Column) -> Column:
+        return F.transform(text_format.split(line), lambda cell: clean_cell(cell))
+
+    lines = files.headed_lines(trimmed).withColumn("_cells", trimmed(F.col("_text")))
+    shares_cell = F.array_contains(F.zip_with("_layout", "_cells", lambda name, cell: name == cell), True)
+    telling = lines.where(F.col("_is_header") | (shares_cell & (F.col("_layout") != F.col("_cells"))))
+    per_file = telling.groupBy(F.col("_source_path").alias("source_path")).agg(
+        F.max_by("_text", "_is_header").alias("first_line"), F.bool_or(~F.col("_is_header")).alias("_recurs")
+    )
+    names = F.array_compact(trimmed(F.col("first_line")))
+    reason = (
+        F.when(F.size(names) == 0, "no names")
+        .when(F.exists(names, lambda name: name.rlike(_VALUE_TEXT) | name.isin(*NULL_MARKERS)), "holds a value")
+        .when(F.col("_recurs"), "a name recurs in its column")
+    )
+    return per_file.select("source_path", "first_line", reason.alias("reason"))
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

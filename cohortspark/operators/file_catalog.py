@@ -115,6 +115,16 @@ def directory_checksums(catalog: DataFrame, max_joined: int = MAX_JOINED, min_de
     return union_all([*written, *pending])
 
 
+def describe_catalog(catalog: DataFrame) -> DataFrame:
+    """Every file and directory by ``object_path``, with its ``size_bytes`` and ``md5``, and a file's id and load."""
+    kind, md5 = F.lit("file").alias("file_type"), checksum_of("checksums", "md5").alias("md5")
+    files = catalog.select(F.col("file_path").alias("object_path"), kind, "file_id", "load_tag", "size_bytes", md5)
+    directories = directory_sizes(catalog).join(directory_checksums(catalog), "dir_path", "left").selectExpr(
+        "dir_path AS object_path", "'directory' AS file_type", "total_bytes AS size_bytes", "dir_md5 AS md5"
+    )
+    return union_all([files, directories])
+
+
 def describe_trees(files: DataFrame, key: str) -> DataFrame:
     """``size_bytes`` and ``md5`` of every file and directory, by ``object_path``, in the tree of each text ``key``."""
     # All trees are hung into one, each under a directory named after its key.

@@ -11,13 +11,14 @@ from cohortspark.functions.checksums import base64_bytes, checksum_of, derived_u
 from cohortspark.functions.paths import after_prefix, name_stem
 from cohortspark.functions.times import instant
 from cohortspark.model import STRING, Table
-from cohortspark.operators.frames import latest_rows
+from cohortspark.operators.file_catalog import remove_files
+from cohortspark.operators.frames import latest_rows, union_all
 from cohortspark.operators.ordering import number_rows, running_total, top_rows
 from cohortspark.operators.skew import join_per_key, salted_join, with_group_totals
 from cohortspark.sources.json_formats import JsonLines
 from cohortspark.sources.raw_files import RawFiles, StoredFiles
-from cohortspark.sources.scratch import materialize
-from cohortspark.sources.tables import StoredTable
+from cohortspark.sources.scratch import materialize, materialize_counted
+from cohortspark.sources.tables import DELETED, StoredTable
 
 JOB = ["load_tag", "job_id"]
 MICROS_PER_SECOND = 1_000_000
@@ -32,6 +33,8 @@ _CONTROL_FIELDS = {
 }
 # What a request may say about its file, for the catalog.
 _DESCRIPTIVE = ("description", "mime_type")
+# The job of the lines that come from a listing and not from a request.
+_INTAKE_JOB = "intake"
 
 # Spark limits the rows of a group before the shuffle only for a top-k of up to this size.
 _LARGEST_TOP_K = 1_000
@@ -154,10 +157,28 @@ def _nth_failure(checked: DataFrame, nth: int, job: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class BulkLoader:
-    """Runs bulk loads against a written file catalog and keeps the latest result of every line."""
+    """Adds files to a written catalog and removes them. It keeps the latest result of every line, and what went."""
 
     catalog: StoredTable
     results: StoredTable
+    removed: StoredTable | None = None
+
+    def removed_files(self) -> DataFrame:
+        """The catalog rows that :meth:`remove` has taken out."""
+        return self.removed.read() if self.removed and self.removed.exists() else self.catalog.read().limit(0)
+
+    def remove(self, ids: DataFrame) -> DataFrame:
+        """Take the files in ``ids`` out of the catalog as it is now, and return the ids that it never had.
+
+        Only the change is written. A file is noted as removed first, so no rerun of its load brings it back.
+        """
+        catalog = self.catalog.read()
+        found, count = materialize_counted(catalog.join(ids.select("file_id").distinct(), "file_id", "left_semi"))
+        if count and self.removed:
+            self.removed.upsert(found, ["file_id"])
+        if count:
+            self.catalog.upsert(found.select("file_id", F.lit(True).alias(DELETED)), ["file_id"])
+        return remove_files(catalog.unionByName(self.removed_files()), ids)[1]
 
     def run(
         self,
@@ -185,9 +206,23 @@ class BulkLoader:
             *_DESCRIPTIVE,
             "load_tag",
         )
-        self.catalog.append(files)
+        self.catalog.append(files.join(self.removed_files(), "file_id", "left_anti"))
         return results.drop("_is_new")
 
+    def load_new(self, listed: DataFrame, load_tag: str) -> DataFrame:
+        """Load the listed objects whose ``target_path`` holds no file and never did, and return all that the tag has.
+
+        Lines are numbered on from the files that the tag loaded earlier, so a rerun after a stop gives them the
+        same numbers and ids.
+        """
+        known = self.catalog.read().unionByName(self.removed_files())
+        earlier = known.where(F.col("load_tag") == load_tag).agg(F.count_distinct("file_id")).first()[0]
+        new = listed.join(known.selectExpr("file_path AS target_path"), "target_path", "left_anti")
+        labels = {"line_id": F.col("row_no") + earlier, "load_tag": F.lit(load_tag), "job_id": F.lit(_INTAKE_JOB)}
+        self.run(materialize(number_rows(new, [], ["source_path"]).withColumns(labels)), listed, max_failed=None)
+        of_tag = self.results.read((F.col("load_tag") == load_tag) & (F.col("job_id") == _INTAKE_JOB))
+        return of_tag.where("load_state = 'succeeded'").drop("_is_new")
+
     def run_control_files(
         self, source: str | RawFiles, listing: DataFrame, load_tag: str | DataFrame, max_failed: int | None = 0
     ) -> DataFrame:
@@ -206,6 +241,14 @@ class BulkLoader:
         )
 
 
+def with_results(lines: DataFrame, results: DataFrame) -> DataFrame:
+    """The table of load lines brought up to date with the ``results`` of a :class:`BulkLoader`."""
+    line = [*JOB, "line_id"]
+    outcomes = results.withColumnRenamed("error_code", "error_text")
+    outcomes = outcomes.join(lines.select(*line, "submitted_at"), line, "left")
+    return union_all([lines.join(results, line, "left_anti"), outcomes]).select(*lines.columns)
+
+
 def lines_to_retry(results: DataFrame) -> DataFrame:
     """The last failed line of each load tag and target path that has no line that succeeded or is running."""
     tried = results.where(F.col("load_state").isin("failed", "succeeded", "running"))

@@ -1,11 +1,16 @@
-"""A written index: one Parquet row per document, stored together with its mapping and tokens."""
+"""A written index: one Parquet row per document, stored together with its mapping and tokens.
 
-from collections.abc import Mapping, Sequence
+Every write is laid out in ranges of ``root_id`` with a Bloom filter on it, so a fetch by id skips nearly all of it.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortspark.functions.arrays import is_one_of
+from cohortspark.operators.lookups import Keys, clustered, lookup_options
 from cohortspark.operators.mapping import (
     OPEN_FIELDS,
     FieldMapping,
@@ -16,23 +21,42 @@ from cohortspark.operators.mapping import (
     without_helpers,
 )
 from cohortspark.sources.tables import DELETED, Progress, StoredTable
+from cohortspark.sources.workspace import Workspace
+
+# A note with the way from an index to its workspace. It is relative, so that a copied workspace governs its own copy.
+_GOVERNED_BY = "_GOVERNED_BY"
 
 
 class Index:
     """The index in the folder ``path``. A change that fails leaves it as it was."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path)
-        self._open_types = StoredTable(spark, f"{self._table.folder.path}/{OPEN_FIELDS}")
+        self._table = StoredTable(spark, path, options=lookup_options("root_id"))
+        self.path = self._table.folder.path
+        self._open_types = StoredTable(spark, f"{self.path}/{OPEN_FIELDS}")
+        self._way_home: str | None = None
+
+    @classmethod
+    def of(cls, workspace: Workspace, name: str) -> "Index":
+        """An index of a workspace. Its first write ties it to the policies and the snapshot catalog there."""
+        index = cls(workspace.spark, workspace.path(f"indexes/{name}"))
+        index._way_home = "/".join([".."] * (name.count("/") + 2))
+        return index
 
     def exists(self) -> bool:
         return self._table.exists()
 
+    def governor(self) -> Workspace | None:
+        """The workspace whose policies decide who sees these documents, however the index is opened."""
+        way = self._table.folder.read_note(_GOVERNED_BY)
+        return Workspace(self._table.spark, (self._table.folder / way).qualified()) if way else None
+
     def create(self, mapping: Mapping[str, FieldMapping], documents: DataFrame | None = None) -> "Index":
         """Start a new index, empty or with ``documents``. The system fields are added to its mapping."""
         if self.exists():
-            raise FileExistsError(f"there is an index at {self._table.folder.path} already")
+            raise FileExistsError(f"there is an index at {self.path} already")
         if documents is None:
+            self._tie()
             self._table.declare(apply_mapping(self._table.spark.range(0).drop("id"), mapping).schema)
         else:
             self.write(documents, mapping)
@@ -53,6 +77,10 @@ class Index:
         columns = {f"open_{name}" if name.lower() in taken else name: name for name in open_fields}
         return documents.withColumns({column: open_field(name, types[name]) for column, name in columns.items()})
 
+    def fetch(self, ids: Collection[str] | Keys) -> DataFrame:
+        """The documents with these root ids, with no access filter."""
+        return ids.look_up(self._table.read) if isinstance(ids, Keys) else self._table.read(is_one_of("root_id", ids))
+
     def open_types(self) -> DataFrame:
         """The ``field_name`` and ``json_type`` of every open field."""
         if self._open_types.exists():
@@ -67,15 +95,18 @@ class Index:
 
     def write(self, documents: DataFrame, mapping: Mapping[str, FieldMapping] | None = None) -> DataFrame:
         """Make ``documents`` the whole index, under ``mapping`` or else the stored one, and return them as stored."""
-        return self._table.replace(apply_mapping(documents, self.mapping() if mapping is None else mapping))
+        self._tie()
+        return self._table.replace(_laid_out(documents, self.mapping() if mapping is None else mapping))
 
     def put(self, documents: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Insert or wholly replace documents by root id, writing only those. New fields extend the index."""
-        return self._table.upsert(apply_mapping(documents, self.mapping()), ["root_id"], progress)
+        self._tie()
+        return self._table.upsert(_laid_out(documents, self.mapping()), ["root_id"], progress)
 
     def delete(self, ids: DataFrame) -> None:
         """Remove the documents whose ``root_id`` is in ``ids``."""
-        self._table.upsert(ids.select("root_id").dropna().distinct().withColumn(DELETED, F.lit(True)), ["root_id"])
+        gone = clustered(ids.select("root_id").dropna().distinct(), "root_id")
+        self._table.upsert(gone.withColumn(DELETED, F.lit(True)), ["root_id"])
 
     def add_fields(self, fields: Mapping[str, FieldMapping]) -> None:
         """Declare further fields without rewriting any document. Older documents read them as null."""
@@ -91,6 +122,15 @@ class Index:
         added = comparison.where("outcome = 'added'").selectExpr("field_name", "json_types[0] AS json_type")
         self._open_types.upsert(added, ["field_name"])
 
+    def _tie(self) -> None:
+        if self._way_home and not self._table.folder.read_note(_GOVERNED_BY):
+            self._table.folder.write_note(_GOVERNED_BY, self._way_home)
+
+
+def _laid_out(documents: DataFrame, mapping: Mapping[str, FieldMapping]) -> DataFrame:
+    """Text is analyzed after the shuffle, so that its tokens do not travel."""
+    return apply_mapping(clustered(without_helpers(documents), "root_id"), mapping)
+
 
 def dump_documents(documents: DataFrame, max_documents: int | None = 10) -> DataFrame:
     """Documents for an administrator, with no access filter: the first by root id, or all for None."""

@@ -196,17 +196,22 @@ def put_and_delete(index: DataFrame, events: DataFrame, fields: Table) -> IndexC
     deletes = events.where("event_kind = 'delete' AND root_id IS NOT NULL")
     deletes = deletes.selectExpr("root_id", "event_seq AS put_seq", f"true AS {DELETED}")
     last = latest_rows(union_all([puts.changed, deletes]), ["root_id"], ["put_seq"])
-    documents = put_documents(without_helpers(index), last).where(f"{DELETED} IS NULL").drop(DELETED)
-    return IndexChange(documents, last, puts.rejected)
+    return change_documents(index, last, puts.rejected)
 
 
-def trim_memberships(index: DataFrame, live: DataFrame) -> DataFrame:
-    """The documents that list anything but ``live`` snapshots, with those alone and a ``removed_count``.
+def change_documents(index: DataFrame, changed: DataFrame, rejected: DataFrame | None = None) -> IndexChange:
+    """Replace documents with the ``changed`` ones, and remove those that are marked ``_deleted`` there."""
+    documents = put_documents(without_helpers(index), changed).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+    return IndexChange(documents, changed, rejected)
+
+
+def trim_memberships(index: DataFrame, snapshots: DataFrame, keep: bool = True) -> DataFrame:
+    """The documents that change if they ``keep`` only ``snapshots``, or else lose those, with a ``removed_count``.
 
     The remaining memberships keep their order and repeats. A document left without any is marked ``_deleted``.
     """
     listed = index.select("root_id", F.posexplode("snapshot_ids").alias("_position", "snapshot_id"))
-    stale = listed.join(live, "snapshot_id", "left_anti")
+    stale = join_per_key(listed, snapshots.select("snapshot_id"), "snapshot_id", "left_anti" if keep else "left_semi")
     stale = stale.groupBy("root_id").agg(F.collect_list("_position").alias("_stale"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("snapshot_ids") - 1), "_stale")
     changes = {
@@ -236,7 +241,10 @@ def reconcile(
     root_column: str,
     fields: Sequence[str],
 ) -> DataFrame:
-    """Count each snapshot's missing and surplus documents, and those whose ``fields`` differ from their row."""
+    """Count each snapshot's missing and surplus documents, and those whose ``fields`` differ from their row.
+
+    ``max_root_id`` is the greatest id of its documents, or empty text if it has none.
+    """
     expected = expected_roots(catalog, roots, root_table.select(root_column, *fields), root_column)
     expected = expected.select("snapshot_id", "root_id", F.struct(*fields).alias("_row"))
     indexed = memberships(index, *fields).select("snapshot_id", "root_id", F.struct(*fields).alias("_document"))
@@ -246,8 +254,9 @@ def reconcile(
         "missing_count": F.count_if(F.isnull("_document")),
         "surplus_count": F.count_if(F.isnull("_row")),
         "outdated_count": F.count_if(F.col("_row") != F.col("_document")),
+        "max_root_id": F.max(F.when(F.isnotnull("_document"), F.col("root_id"))),
     }
     paired = expected.join(indexed, ["snapshot_id", "root_id"], "full")
     counted = paired.groupBy("snapshot_id").agg(*(count.alias(name) for name, count in counts.items()))
-    listed = catalog.select("snapshot_id").join(counted, "snapshot_id", "left").fillna(0)
+    listed = catalog.select("snapshot_id").join(counted, "snapshot_id", "left").fillna(0).fillna("", "max_root_id")
     return listed.withColumn("in_sync", F.expr("missing_count + surplus_count + outdated_count = 0"))

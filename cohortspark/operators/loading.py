@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.arrays import quoted
 from cohortspark.functions.times import load_tag_at
 from cohortspark.model import Table
 from cohortspark.operators.frames import latest_rows, sole_rows, union_all
@@ -111,31 +112,28 @@ def _with_key_errors(records: DataFrame, table: Table, within: Sequence[str]) ->
     return judged.drop("_copies")
 
 
-def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Upsert the loads stacked in ``rows`` into a keyed table, one by one in ascending order of their ``load_tag``.
+def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the loads stacked in ``rows`` to a keyed table, and return it as :func:`latest_versions` reads it.
 
-    Rows with a null key, or with a key that their load has twice, are quarantined and change nothing.
-    The column ``versions`` counts the loads that wrote a key. A row never replaces one of the same or
-    a later load, so a run that stopped can simply be repeated.
+    The table is only appended to, so a row is written once however many loads follow it, and loads may come
+    in any order. Rows with a null key, or with a key that their load has twice, are quarantined and change
+    nothing. The loads of one call count together or not at all, and a row that is stored is not added again.
     """
     in_load = [*key, "load_tag"]
     accepted = sole_rows(rows, *in_load).select(*rows.columns)
     reason = F.coalesce(*(F.when(F.isnull(name), NULL_KEY) for name in key), F.lit(REPEATED_KEY))
     rejected = join_per_key(rows, accepted.select(*in_load), in_load, "left_anti").withColumn("reason", reason)
-    quarantine.upsert(rejected, in_load)
-    pending = materialize(_new_versions(table, accepted, key).sortWithinPartitions("load_tag"))
-
-    for (tag,) in pending.select("load_tag").distinct().orderBy("load_tag").toLocalIterator():
-        table.upsert(pending.where(F.col("load_tag") == tag), key)
-    if not table.exists():
-        table.declare(pending.schema)
-
-
-def _new_versions(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of later loads than the stored row of their key, with ``versions`` counted on from it."""
-    versions = F.row_number().over(Window.partitionBy(*key).orderBy("load_tag")).cast("bigint")
-    if not table.exists():
-        return rows.withColumn("versions", versions)
-    stored = table.read().selectExpr(*key, "load_tag AS _stored_tag", "versions AS _stored_versions")
-    newer = rows.join(stored, list(key), "left").where("_stored_tag IS NULL OR load_tag > _stored_tag")
-    return newer.select(*rows.columns, (versions + F.zeroifnull("_stored_versions")).alias("versions"))
+    for target, new in ((quarantine, rejected), (table, accepted)):
+        if target.exists():
+            stored = target.read().select(F.struct(*in_load).alias("_stored")).distinct()
+            new = join_per_key(new.withColumn("_stored", F.struct(*in_load)), stored, "_stored", "left_anti")
+        target.append(new.drop("_stored").sortWithinPartitions("load_tag"))
+    return latest_versions(table.read(), key)
+
+
+def latest_versions(loads: DataFrame, key: Sequence[str], as_of: str | None = None) -> DataFrame:
+    """Each key's row of the greatest ``load_tag``, up to ``as_of``, and in ``versions`` the loads that wrote it."""
+    if as_of is not None:
+        loads = loads.where(F.col("load_tag") <= as_of)
+    newest = F.max_by(F.struct(*map(quoted, loads.columns)), "load_tag").alias("_row")
+    return loads.groupBy(*key).agg(newest, F.count("*").alias("versions")).select("_row.*", "versions")

@@ -15,6 +15,7 @@ from cohortspark.operators.frames import union_labelled
 from cohortspark.operators.index import Index
 from cohortspark.operators.mapping import analyze_once, without_helpers
 from cohortspark.operators.ordering import top_rows
+from cohortspark.operators.policies import Policies
 from cohortspark.operators.relevance import Bm25, Relevance
 
 # Scores that agree to so many decimals tie, so that the order of hits does not hang on rounding errors.
@@ -125,8 +126,14 @@ def search(
 
 
 def search_written(index_path: str, policies: DataFrame, member: str, request: Request | None = None) -> Response:
-    """Search the index at a path as it is now, through its stored tokens. A path without an index is an error."""
-    return search(Index(policies.sparkSession, index_path).read(), policies, member, request)
+    """Search the index at a path as it is now, through its stored tokens. A path without an index is an error.
+
+    Grants come from the written policies that govern the index. ``policies`` count only while there are none.
+    """
+    index = Index(policies.sparkSession, index_path)
+    if (governor := index.governor()) and Policies(governor).table.exists():
+        policies = Policies(governor).table.read()
+    return search(index.read(), policies, member, request)
 
 
 def multi_search(

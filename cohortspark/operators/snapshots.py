@@ -4,7 +4,7 @@ Any number of snapshots are cut at once. A table of the result holds the rows of
 labelled with its ``snapshot_id``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,10 @@ from cohortspark.model import Asset, Relationship
 from cohortspark.operators.frames import each_value, union_all
 from cohortspark.operators.ordering import expand_span, running_total, top_rows
 from cohortspark.operators.skew import fan_out_join, join_per_key, measured_join, salted_join
+from cohortspark.operators.withdrawals import Withdrawals
 from cohortspark.session import shuffle_width
-from cohortspark.sources.scratch import materialize
+from cohortspark.sources.folders import Folder
+from cohortspark.sources.scratch import materialize, materialize_counted
 from cohortspark.sources.tables import DELETED, StoredTable
 from cohortspark.sources.workspace import Workspace
 
@@ -114,28 +116,85 @@ def create_snapshots(
 
 
 def read_snapshot(workspace: Workspace, asset: Asset, table: str, snapshot_id: str) -> DataFrame:
-    """One table of one snapshot that :func:`create_snapshots` wrote."""
-    return _read_one(_stored_table(workspace, asset.name, table), snapshot_id)
+    """One table of one snapshot that :func:`create_snapshots` wrote. A withdrawn snapshot is an error."""
+    return _read_one(workspace, asset.name, table, snapshot_id)
 
 
-def read_snapshots(workspace: Workspace, asset: Asset, table: str) -> DataFrame:
-    """One table of all written snapshots of an asset, each row with its ``snapshot_id``."""
-    return _stored_table(workspace, asset.name, table).read().drop("_folder")
+def read_snapshots(workspace: Workspace, asset: Asset, table: str, ids: DataFrame | None = None) -> DataFrame:
+    """One table of an asset's written snapshots, or of those in ``ids``, each row with its ``snapshot_id``.
+
+    Withdrawn snapshots are left out.
+    """
+    stored = _stored_table(workspace, asset.name, table)
+    return Withdrawals(workspace).leave_out(stored.read().drop("_folder") if ids is None else _read_some(stored, ids))
 
 
 def open_snapshot(workspace: Workspace, catalog: DataFrame, snapshot_name: str, table: str) -> DataFrame:
-    """One table of the written snapshot of this name. An unknown name or table is an error."""
+    """One table of the written snapshot of this name. An unknown name or table is an error, as is a withdrawn one."""
     entry = named_snapshots(catalog, [snapshot_name]).first()
-    return _read_one(_stored_table(workspace, entry["asset_name"], table), entry["snapshot_id"])
+    return _read_one(workspace, entry["asset_name"], table, entry["snapshot_id"])
+
+
+def count_stored_rows(workspace: Workspace, ids: DataFrame | None = None) -> DataFrame:
+    """The ``row_count`` of each ``snapshot_id`` and ``table_name`` that has rows, whatever any catalog lists."""
+    labelled = [workspace.spark.range(0).selectExpr("string(NULL) AS snapshot_id", "string(NULL) AS table_name")]
+    for name, stored in _stored_tables(workspace):
+        rows = stored.read() if ids is None else _read_some(stored, ids)
+        labelled.append(rows.select("snapshot_id", F.lit(name).alias("table_name")))
+    return union_all(labelled).groupBy("snapshot_id", "table_name").agg(F.count("*").alias("row_count"))
+
+
+def erase_snapshots(workspace: Workspace, ids: DataFrame) -> list[str]:
+    """Take the rows of the snapshots in ``ids`` out of every written table, and return the files that still hold any.
+
+    Only the snapshots that share a file with them are written again. That file is then no part of its table.
+    It is removed if this run wrote it, and otherwise returned, for the owner of the storage to remove.
+    """
+    superseded = (file for _, stored in _stored_tables(workspace) for file in _supersede(stored, ids))
+    return [file.path for file in superseded if not file.remove_if_own()]
+
+
+def _supersede(stored: StoredTable, ids: DataFrame) -> Iterator[Folder]:
+    """The files are searched as they lie, since earlier cuts and unfinished writes hold such rows too."""
+    reader = stored.spark.read.schema(f"snapshot_id string, {DELETED} boolean")
+    file, folder = (F.regexp_extract("_metadata.file_path", r"\d+/_folder=(\d+)/[^/]+$", group) for group in (0, 1))
+    lying = reader.parquet(stored.folder.path, recursiveFileLookup=True)
+    lying = lying.where(folder.isin(list(map(str, _folders_of(stored, ids))))).withColumn("_file", file)
+    contents = materialize(lying.distinct())
+    holding = contents.where(f"NOT {DELETED}").join(ids, "snapshot_id", "left_semi")
+    files, count = materialize_counted(holding.select("_file").distinct())
+    if count:
+        neighbours = contents.join(files, "_file", "left_semi")
+        _write_table(stored, _read_some(stored, neighbours.join(ids, "snapshot_id", "left_anti")), neighbours)
+        yield from (stored.folder / row["_file"] for row in files.toLocalIterator())
+
+
+def _read_one(workspace: Workspace, asset_name: str, table: str, snapshot_id: str) -> DataFrame:
+    if withdrawn := Withdrawals(workspace).read().where(F.col("snapshot_id") == snapshot_id).first():
+        raise LookupError(f"the snapshot {snapshot_id} was {withdrawn['withdrawal']}")
+    stored = _stored_table(workspace, asset_name, table)
+    in_folder = F.col("_folder") == _folder(F.lit(snapshot_id), _folder_count(stored))
+    return stored.read(in_folder & (F.col("snapshot_id") == snapshot_id)).drop("_folder", "snapshot_id")
+
+
+def _read_some(stored: StoredTable, ids: DataFrame) -> DataFrame:
+    in_folders = stored.read(F.col("_folder").isin(_folders_of(stored, ids))).drop("_folder")
+    return join_per_key(in_folders, ids.select("snapshot_id"), "snapshot_id", "left_semi")
+
+
+def _folders_of(stored: StoredTable, ids: DataFrame) -> list[int]:
+    """At most ``MAX_FOLDERS`` numbers, however many ids there are."""
+    return [row[0] for row in ids.select(_folder(F.col("snapshot_id"), _folder_count(stored))).distinct().collect()]
 
 
-def _read_one(stored: StoredTable, snapshot_id: str) -> DataFrame:
-    in_folder = stored.read().where(F.col("_folder") == _folder(F.lit(snapshot_id), _folder_count(stored)))
-    return in_folder.where(F.col("snapshot_id") == snapshot_id).drop("_folder", "snapshot_id")
+def _stored_tables(workspace: Workspace) -> list[tuple[str, StoredTable]]:
+    assets = Folder(workspace.spark, workspace.path("tables/snapshot_tables"))
+    named = [(asset, name) for asset in assets.names() for name in (assets / asset).names()]
+    return [(name, stored) for asset, name in named if (stored := _stored_table(workspace, asset, name)).exists()]
 
 
 def _stored_table(workspace: Workspace, asset_name: str, table: str) -> StoredTable:
-    return workspace.table(f"snapshots/{asset_name}/{table}", partition_by=["_folder"])
+    return workspace.table(f"snapshot_tables/{asset_name}/{table}", partition_by=["_folder"])
 
 
 def _write_table(stored: StoredTable, rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,48 +1,138 @@
 """Changing policies, and auditing what they let each member see."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.operators import access, audience
-from cohortspark.operators.clauses import term
-from cohortspark.plans.repository import Repository
-from cohortspark.sources.workspace import Workspace
+from cohortspark.operators.clauses import Clause, term
+from cohortspark.operators.facets import term_counts
+from cohortspark.operators.frames import union_labelled
+from cohortspark.operators.policies import snapshot_grants
+from cohortspark.operators.search import Request
+from cohortspark.operators.snapshots import named_snapshots
+from cohortspark.plans.indexing.maintenance import SampleIndexJob
+from cohortspark.plans.repository import ANALYST, GUEST, STAFF, Repository
+from cohortspark.session import run_concurrently
+from cohortspark.sources.scratch import materialize
 
 
 def apply_policy_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the log of grants and revocations, write the new policy table, and list each policy's members."""
-    repository = Repository(spark, data_dir)
-    updated = access.apply_changes(repository["policies"], repository["policy_changes"])
-    return access.policy_members(Workspace(spark, output_dir).table("policies").replace(updated))
+    """Apply the logged grants and revocations that are new to the written policies, and list each policy's members."""
+    repository = Repository(spark, data_dir, output_dir)
+    repository.policies().apply_log(repository["policy_changes"])
+    return access.policy_members(repository["policies"])
+
+
+def share_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    role: str = "reader",
+    *,
+    snapshot_names: Sequence[str],
+    members: Sequence[str],
+) -> DataFrame:
+    """Give members a role on snapshots, and return those grants. An unknown name is an error."""
+    repository = Repository(spark, data_dir, output_dir)
+    grants = _grants(repository, snapshot_names, members, role)
+    repository.policies().share(grants)
+    return grants
+
+
+def revoke_access(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    role: str = "reader",
+    *,
+    snapshot_names: Sequence[str],
+    members: Sequence[str],
+) -> DataFrame:
+    """Take a role on snapshots from members, and return those grants. An unknown name is an error."""
+    repository = Repository(spark, data_dir, output_dir)
+    grants = _grants(repository, snapshot_names, members, role)
+    repository.policies().revoke(grants)
+    return grants
+
+
+def _grants(repository: Repository, snapshot_names: Sequence[str], members: Sequence[str], role: str) -> DataFrame:
+    if isinstance(members, str):
+        raise TypeError(f"expected a list of members, not the text {members!r}")
+    named = named_snapshots(repository["snapshots"], snapshot_names)
+    each_member = F.explode(F.lit(list(members)).cast("array<string>"))
+    return snapshot_grants(named.withColumn("member_email", each_member), role)
+
+
+def share_revoke_and_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    members: Sequence[str] = (ANALYST, GUEST, STAFF),
+    query: Clause = term("super_population", "NRV"),
+    facet: str = "population",
+) -> DataFrame:
+    """Search the written index as each member before the logged changes, after the grants, and after the revocations.
+
+    The index is written once. Hits, scores, totals and facets change only because the policies that govern it do.
+    """
+    job = SampleIndexJob(spark, data_dir, output_dir)
+    index, policies = run_concurrently(spark, job.written_index, job.repository.policies)
+    request = Request(query, aggregations={facet: partial(term_counts, name=facet)})
+
+    def answer(member: str) -> DataFrame:
+        response = Repository(spark, data_dir, job.workspace.root, index.path).search(member, request)
+        sections = {
+            "hit": response.all_hits.selectExpr("root_id AS item", "_score AS score"),
+            "total": response.total,
+            "facet": response.aggregations[facet].selectExpr("string(term) AS item", "doc_count"),
+        }
+        return union_labelled(sections, "section_name")
+
+    def search_as_each() -> DataFrame:
+        answers = run_concurrently(spark, *(partial(answer, member) for member in members))
+        return union_labelled(dict(zip(members, answers)), "member_email")
+
+    deciding = materialize(access.deciding_changes(job.repository["policy_changes"]))
+    stages = {"before": search_as_each()}
+    for stage, kind in (("shared", "add"), ("revoked", "remove")):
+        policies.apply_log(deciding.where(F.col("change_kind") == kind))
+        stages[stage] = search_as_each()
+    return union_labelled(stages, "stage_name")
 
 
-def readable_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def readable_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List for every member the snapshots that they may read."""
-    return access.readable_per_member(Repository(spark, data_dir)["policies"])
+    return access.readable_per_member(Repository(spark, data_dir, output_dir)["policies"])
 
 
-def visible_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def visible_document_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count exactly how many documents each member sees."""
-    repository = Repository(spark, data_dir)
-    return audience.member_counts(repository["sample_docs"], repository["policies"])
+    repository = Repository(spark, data_dir, output_dir)
+    return audience.member_counts(repository.documents(), repository["policies"])
 
 
-def member_population_facets(spark: SparkSession, data_dir: str, platform: str = "LUMEX", size: int = 10) -> DataFrame:
+def member_population_facets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, platform: str = "LUMEX", size: int = 10
+) -> DataFrame:
     """Give every member the population facet of one platform's samples, each under their own access."""
-    repository = Repository(spark, data_dir)
-    index = repository["sample_docs"]
+    repository = Repository(spark, data_dir, output_dir)
+    index = repository.documents()
     matches = index.where(term("phase1_e_platform", platform)(index).matches)
     return audience.member_facets(matches, repository["policies"], "population", size)
 
 
-def access_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_change_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how many documents each member would gain and lose through the logged policy changes."""
-    repository = Repository(spark, data_dir)
-    return audience.change_impact(repository["sample_docs"], repository["policies"], repository["policy_changes"])
+    repository = Repository(spark, data_dir, output_dir)
+    return audience.change_impact(repository.documents(), repository["policies"], repository["policy_changes"])
 
 
-def approx_member_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_member_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate cheaply how many distinct documents and families each member's grants expose."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     return audience.estimate_reach(
-        repository["sample_docs"], repository["policies"], approx_docs="root_id", approx_families="family_id"
+        repository.documents(), repository["policies"], approx_docs="root_id", approx_families="family_id"
     )

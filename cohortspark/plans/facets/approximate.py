@@ -11,10 +11,15 @@ from cohortspark.plans.repository import ANALYST, Repository
 
 
 def approx_facet_cardinality(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Estimate the distinct families and the distinct words in the notes of each super-population."""
-    documents = Repository(spark, data_dir, index_path).visible_samples(member).dropna(subset=["super_population"])
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    documents = repository.visible_samples(member).dropna(subset=["super_population"])
     return sketches.approx_cardinality(
         documents, ["super_population"], approx_families="family_id", approx_words="notes"
     )
@@ -23,20 +28,26 @@ def approx_facet_cardinality(
 def approx_facet_percentiles(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     percents: Sequence[float] = PERCENTS,
     index_path: str | None = None,
 ) -> DataFrame:
     """Estimate percentiles of file size for each file format."""
-    documents = Repository(spark, data_dir, index_path).visible_samples(member)
+    documents = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     files = flatten_records(documents, "data_files").dropna(subset=["file_format"])
     estimates = sketches.approx_percentiles(files, "size_bytes", percents, ["file_format"])
     return estimates.selectExpr("file_format", "pct", "value_count", "pct_value AS approx_bytes")
 
 
 def approx_top_terms(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, share: float = 0.01, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    share: float = 0.01,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Find every word that at least ``share`` of the documents hold in their notes, with an estimate of how many."""
-    documents = Repository(spark, data_dir, index_path).visible_samples(member)
+    documents = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     return sketches.frequent_terms(documents, "notes", share, error=share / 10)

@@ -17,28 +17,35 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 def facet_terms(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = GUEST,
     fields: Sequence[str] = ("population", "phase1_lc_centers", "family_id", "centers"),
     size: int = 10,
     index_path: str | None = None,
 ) -> DataFrame:
     """Count documents for the commonest values of keyword and list fields, and for all other values together."""
-    return facets.terms_facets(Repository(spark, data_dir, index_path).visible_samples(member), fields, size)
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return facets.terms_facets(repository.visible_samples(member), fields, size)
 
 
 def facet_value_counts(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     fields: Sequence[str] = ("root_id", "population", "family_id", "ebv_coverage", "centers"),
     index_path: str | None = None,
 ) -> DataFrame:
     """Count the values, the distinct values and the documents without a value, for several fields."""
-    return facets.value_counts(Repository(spark, data_dir, index_path).visible_samples(member), fields)
+    return facets.value_counts(Repository(spark, data_dir, output_dir, index_path).visible_samples(member), fields)
 
 
 def facet_filter_buckets(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Count documents in overlapping range and filter buckets, with the greatest id, coverage and file of each."""
     coverage = {"low": (None, 10), "middle": (5, 30), "high": (30, None)}
@@ -50,7 +57,7 @@ def facet_filter_buckets(
         "all": q.match_all(),
     }
     return facets.filter_buckets(
-        Repository(spark, data_dir, index_path).visible_samples(member),
+        Repository(spark, data_dir, output_dir, index_path).visible_samples(member),
         buckets,
         max_root_id=("max", "root_id"),
         max_ebv_coverage=("max", "ebv_coverage"),
@@ -61,52 +68,67 @@ def facet_filter_buckets(
 def facet_stats(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     fields: Sequence[str] = ("ebv_coverage", "total_lc_sequence", "data_files.size_bytes"),
     index_path: str | None = None,
 ) -> DataFrame:
     """Summarize the numeric fields of the female samples: count, extremes, sum, mean and spread."""
-    response = Repository(spark, data_dir, index_path).search(member, Request(q.term("gender", "female")))
+    response = Repository(spark, data_dir, output_dir, index_path).search(member, Request(q.term("gender", "female")))
     return facets.stats(response.matches, fields)
 
 
 def facet_percentiles(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     percents: Sequence[float] = PERCENTS,
     index_path: str | None = None,
 ) -> DataFrame:
     """Give exact percentiles of viral coverage for each super-population."""
-    documents = Repository(spark, data_dir, index_path).search(member, Request(q.exists("super_population"))).matches
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    documents = repository.search(member, Request(q.exists("super_population"))).matches
     return facets.percentiles(documents, "ebv_coverage", percents, ["super_population"])
 
 
 def facet_histogram(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     field: str = "ebv_coverage",
     interval: float = 5,
     index_path: str | None = None,
 ) -> DataFrame:
     """Show the distribution of a measurement in buckets of one width, keeping the empty ones."""
-    return facets.histogram(Repository(spark, data_dir, index_path).visible_samples(member), field, interval)
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return facets.histogram(repository.visible_samples(member), field, interval)
 
 
 def facet_date_series(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Count documents per month of creation, with a running total, the change and a three-month moving average."""
-    documents = Repository(spark, data_dir, index_path).visible_samples(member)
+    documents = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     months = facets.date_histogram(documents, "date_created", "month")
     return facets.bucket_series(months, window=3).withColumnRenamed("bucket_start", "month_start")
 
 
-def facet_tree(spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None) -> DataFrame:
+def facet_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
+) -> DataFrame:
     """Drill down from super-population to population to sequencing center, with the mean coverage of each bucket."""
     sizes = {"super_population": 3, "population": 3, "centers": 2}
-    documents = Repository(spark, data_dir, index_path).visible_samples(member)
+    documents = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     tree = facets.facet_tree(documents, sizes, mean_ebv_coverage=F.avg("ebv_coverage"))
     return tree.withColumnRenamed("centers", "center")
 
@@ -114,13 +136,14 @@ def facet_tree(spark: SparkSession, data_dir: str, member: str = ANALYST, index_
 def facet_composite_pages(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     size: int = 10,
     after: Sequence[Any] | None = None,
     index_path: str | None = None,
 ) -> DataFrame:
     """Count documents per population, platform and center, in pages: all of them, or the one ``after`` a key."""
-    documents = Repository(spark, data_dir, index_path).visible_samples(member)
+    documents = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     fields = ["population", "phase1_e_platform", "centers"]
     if after is None:
         pages = facets.composite_pages(documents, fields, size)

@@ -11,10 +11,10 @@ from cohortspark.operators.file_catalog import Lookup
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import select_roots
+from cohortspark.plans.files.linking import load_new_alignments
 from cohortspark.plans.files.loading import NIGHTLY_TAG
 from cohortspark.plans.repository import ANALYST, SAMPLE_BAM, Repository
 from cohortspark.sources.scratch import materialize
-from cohortspark.sources.workspace import Workspace
 
 LOOKUPS = {
     "root": Lookup("/", 1),
@@ -27,18 +27,23 @@ SNAPSHOT_LOOKUPS = {"root": Lookup("/", 1), "full": Lookup("/bam_files", -1), "o
 
 
 def lookup_files(
-    spark: SparkSession, data_dir: str, requests: Mapping[str, Lookup] = LOOKUPS, load_tag: str = NIGHTLY_TAG
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: Mapping[str, Lookup] = LOOKUPS,
+    load_tag: str = NIGHTLY_TAG,
 ) -> DataFrame:
     """Look up files and directories by path, each to a chosen depth, and the files of one load by id."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     catalog = repository["file_catalog"]
-    by_id = file_catalog.lookup_ids(catalog, repository["file_loads"].where(F.col("load_tag") == load_tag))
+    by_id = file_catalog.lookup_ids(catalog, repository.load_results().where(F.col("load_tag") == load_tag))
     return file_catalog.lookup_paths(catalog, requests).unionByName(by_id.withColumn("request_name", F.lit("by_id")))
 
 
 def lookup_snapshot_files(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     snapshot_id: str | None = None,
     path: str | None = None,
@@ -51,7 +56,7 @@ def lookup_snapshot_files(
     that the member may read are searched, and naming any other is refused. Without a ``path`` or ``file_id``
     the lookups are the top of the tree, its data directories, and the ids of all loaded files.
     """
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     readable = readable_by(repository["policies"], member).distinct()
     catalog = repository.snapshots_of(SAMPLE_BAM).join(readable, "snapshot_id", "left_semi")
     if snapshot_id is not None:
@@ -66,7 +71,7 @@ def lookup_snapshot_files(
         requests = SNAPSHOT_LOOKUPS if is_overview else {"by_path": Lookup(path, depth)}
         found.append(file_catalog.lookup_paths(held, requests, ["snapshot_id"]))
     if is_overview or file_id is not None:
-        ids = repository["file_loads"] if is_overview else held.where(F.col("file_id") == file_id)
+        ids = repository.load_results() if is_overview else held.where(F.col("file_id") == file_id)
         found.append(file_catalog.lookup_ids(held, ids, ["snapshot_id"]).withColumn("request_name", F.lit("by_id")))
     described = file_catalog.describe_trees(held, "snapshot_id")
     return union_all(found).drop("size_bytes").join(described, ["snapshot_id", "object_path"]).select(
@@ -81,19 +86,19 @@ def _held_alignments(repository: Repository, catalog: DataFrame, directly: bool
     return select_roots(files, "sample_id", repository.roots_of(catalog))
 
 
-def directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Total the files and bytes under every directory of the catalog."""
-    return file_catalog.directory_sizes(Repository(spark, data_dir)["file_catalog"])
+    return file_catalog.directory_sizes(Repository(spark, data_dir, output_dir)["file_catalog"])
 
 
-def directory_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_checksums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every directory a checksum of its content, which changes when any file below it does."""
-    return file_catalog.directory_checksums(Repository(spark, data_dir)["file_catalog"])
+    return file_catalog.directory_checksums(Repository(spark, data_dir, output_dir)["file_catalog"])
 
 
-def snapshot_directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_directory_sizes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the size and checksum of the alignment directory as each snapshot of alignments sees it."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     catalog = repository.snapshots_of(SAMPLE_BAM)
     sizes = file_catalog.summarize_groups(_held_alignments(repository, catalog, directly=True), "snapshot_id")
     return catalog.select("snapshot_id").join(sizes, "snapshot_id", "left").fillna(0)
@@ -102,17 +107,35 @@ def snapshot_directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_loaded_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str = NIGHTLY_TAG
 ) -> DataFrame:
-    """Write the catalog without the files of one load, even if tables refer to them, and report unknown ids."""
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
-    ids = repository["file_loads"].where(F.col("load_tag") == load_tag)
-    remaining, unknown = file_catalog.remove_files(repository["file_catalog"], ids)
-    workspace.report("file_ids_not_found").replace(unknown)
-    written = workspace.table("file_catalog").replace(remaining)
-    return written.select("file_id", "file_path", "size_bytes", "load_tag")
+    """Take the files of one load out of the written catalog, even if tables refer to them, and report unknown ids."""
+    repository = Repository(spark, data_dir, output_dir)
+    unknown = repository.loader().remove(repository.load_results().where(F.col("load_tag") == load_tag))
+    repository.workspace.report("file_ids_not_found").replace(unknown)
+    return repository["file_catalog"].select("file_id", "file_path", "size_bytes", "load_tag")
+
+
+def load_and_link_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_tag: str = "bam-intake",
+    removed_tag: str | None = NIGHTLY_TAG,
+) -> DataFrame:
+    """Load and link the bucket's new alignment files, remove an earlier load if one is named, and list the catalog.
+
+    Every file and directory is returned with its size and checksum, and a file of this load with its sample.
+    """
+    repository = Repository(spark, data_dir, output_dir)
+    links = load_new_alignments(repository, load_tag)
+    if removed_tag is not None:
+        remove_loaded_files(spark, data_dir, repository.workspace.root, removed_tag)
+    objects = file_catalog.describe_catalog(repository["file_catalog"])
+    samples = links.selectExpr("bam_file_path AS object_path", "bam_file_ref AS file_id", "sample_id")
+    return objects.join(samples, ["object_path", "file_id"], "left").select(*objects.columns, "sample_id")
 
 
-def find_dangling_file_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_dangling_file_refs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the laboratory records that refer to a file which is no longer in the catalog, since removal allows that."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     records = repository["lab_records"].select("record_kind", "record_id", "load_tag", "file_ref")
     return file_catalog.dangling_refs(records, "file_ref", repository["file_catalog"])

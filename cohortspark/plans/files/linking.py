@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.paths import derive_key
+from cohortspark.functions.paths import derive_key, name_stem
 from cohortspark.operators.cleaning import conform
 from cohortspark.operators.file_catalog import files_under, patch_file_refs, resolve_paths
 from cohortspark.operators.file_loads import listed_under
@@ -11,7 +11,6 @@ from cohortspark.plans.ingest.declarations import BAM_FILE
 from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, Repository
 from cohortspark.session import run_concurrently
 from cohortspark.sources.scratch import materialize
-from cohortspark.sources.workspace import Workspace
 
 # How alignment files are catalogued: their MIME type, and what follows the sample id in their description.
 OCTET_STREAM = "application/octet-stream"
@@ -28,9 +27,29 @@ def with_lab_file_refs(file_records: DataFrame, catalog: DataFrame) -> DataFrame
     return patch_file_refs(file_records, "record_id", "file_ref", files_under(catalog, "/", directly=True), record_id)
 
 
+def load_new_alignments(repository: Repository, load_tag: str) -> DataFrame:
+    """Catalog the bucket's new alignment files, link each to its sample, and return the links of all under the tag.
+
+    A name needs a dot, before which the sample is named. The links of other files stay in their table.
+    """
+    listed = listed_under(repository["source_objects"].drop("body"), BAM_SOURCE, BAM_DIRECTORY)
+    name = F.col("file_name")
+    described = {"description": F.concat(name_stem(name), F.lit(BAM_DESCRIPTION)), "mime_type": F.lit(OCTET_STREAM)}
+    loaded = repository.loader().load_new(listed.where(name.contains(".")).withColumns(described), load_tag)
+
+    found = resolve_paths(loaded.select("target_path").distinct(), "target_path", repository["file_catalog"])
+    links = found.dropna(subset=["file_id"]).select(
+        F.left("description", F.length("description") - len(BAM_DESCRIPTION)).alias("sample_id"),
+        F.col("target_path").alias("bam_file_path"),
+        F.col("file_id").alias("bam_file_ref"),
+    )
+    return repository.workspace.table(BAM_FILE.name).upsert(links, ["bam_file_path"])
+
+
 def link_bam_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Look up each listed alignment file in the catalog, and load the table that links samples to file ids."""
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
+    workspace = repository.workspace
     listed = listed_under(repository["source_objects"], BAM_SOURCE, BAM_DIRECTORY)
     links = resolve_paths(listed, "target_path", repository["file_catalog"]).select(
         "source_path",
@@ -52,7 +71,8 @@ def link_bam_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def patch_lab_file_refs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill in the file ids of laboratory file records, then export the records and load them as a table."""
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
+    workspace = repository.workspace
     exported = workspace.export(
         "lab_files", with_lab_file_refs(repository.lab_records("file"), repository["file_catalog"])
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.paths import after_prefix, as_file_path, as_object_name, folder_of
 from cohortspark.operators import file_loads
 from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM
-from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, Repository
+from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, LOAD_RESULTS, Repository
 from cohortspark.session import run_concurrently
 from cohortspark.sources.listing import is_named, list_files, with_digests, write_files
 from cohortspark.sources.workspace import Workspace
@@ -26,7 +26,7 @@ def list_source_files(
     """Mirror the text files of a folder of the bucket as a tree, then list them with measured size and SHA-256."""
     mirror = Workspace(spark, output_dir).new_folder("intake")
     prefix = f"{folder.strip('/')}/".lstrip("/")
-    mirror_objects(Repository(spark, data_dir)["source_objects"], INTAKE_BUCKET + prefix, mirror)
+    mirror_objects(Repository(spark, data_dir, output_dir)["source_objects"], INTAKE_BUCKET + prefix, mirror)
     object_name = F.concat(F.lit(prefix), as_object_name("relative_path"))
     listed = with_digests(list_files(spark, mirror).where(is_named(object_name, names)), mirror)
     listed = listed.withColumn("relative_path", object_name)
@@ -52,7 +52,8 @@ def bam_load_manifest(
     With ``first``, only the ``last`` of the first so many lines are returned, by default one batch.
     """
     workspace = Workspace(spark, output_dir)
-    listed = file_loads.listed_under(Repository(spark, data_dir)["source_objects"], BAM_SOURCE, BAM_DIRECTORY)
+    repository = Repository(spark, data_dir, output_dir)
+    listed = file_loads.listed_under(repository["source_objects"], BAM_SOURCE, BAM_DIRECTORY)
     has_dot = F.col("file_name").contains(".")
 
     def export() -> DataFrame:
@@ -68,50 +69,52 @@ def bam_load_manifest(
 
 def bulk_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed: int = 0) -> DataFrame:
     """Run the waiting load requests: register each good file, and stop a job once its failure budget is spent."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     waiting = repository["file_loads"].where("load_state = 'not_tried'")
-    return _run_loads(repository, Workspace(spark, output_dir), waiting, "file_load_jobs", max_failed)
+    return _run_loads(repository, waiting, "file_load_jobs", max_failed)
 
 
 def retry_failed_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try once more, without a failure budget, every file that failed and has not succeeded under its load tag."""
-    repository = Repository(spark, data_dir)
-    failed = file_loads.lines_to_retry(repository["file_loads"])
-    return _run_loads(repository, Workspace(spark, output_dir), failed, "file_load_retries", max_failed=None)
+    repository = Repository(spark, data_dir, output_dir)
+    failed = file_loads.lines_to_retry(repository.load_results("load_state = 'failed'"))
+    return _run_loads(repository, failed, "file_load_retries", max_failed=None)
 
 
-def _run_loads(
-    repository: Repository, workspace: Workspace, lines: DataFrame, report: str, max_failed: int | None
-) -> DataFrame:
-    loader = file_loads.BulkLoader(workspace.table("file_catalog"), workspace.table("file_load_results"))
-    loader.catalog.create(repository["file_catalog"])
-    results = loader.run(lines, repository["source_objects"], max_failed)
-    workspace.report(report).replace(file_loads.summarize_jobs(results, max_failed))
+def _run_loads(repository: Repository, lines: DataFrame, report: str, max_failed: int | None) -> DataFrame:
+    results = repository.loader().run(lines, repository["source_objects"], max_failed)
+    repository.workspace.report(report).replace(file_loads.summarize_jobs(results, max_failed))
     return results.drop("source_path", "description", "mime_type", "line_no")
 
 
-def file_load_summary(spark: SparkSession, data_dir: str, max_failed: int = 0) -> DataFrame:
+def file_load_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_failed: int = 0
+) -> DataFrame:
     """Count each bulk load job's files by state and check the job against the failure budget."""
-    return file_loads.summarize_jobs(Repository(spark, data_dir)["file_loads"], max_failed)
+    return file_loads.summarize_jobs(Repository(spark, data_dir, output_dir).load_results(), max_failed)
 
 
 def purge_load_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tags: Sequence[str] = (NIGHTLY_TAG,)
 ) -> DataFrame:
     """Clear the load results of whole tags, and of the first job of every tag that was run again. Files stay."""
-    results = Repository(spark, data_dir)["file_loads"]
-    remaining = file_loads.purge_results(results, load_tags, file_loads.superseded_jobs(results))
-    written = Workspace(spark, output_dir).table("file_loads").replace(remaining)
-    return written.select("line_id", "load_tag", "job_id", "target_path", "load_state", "file_id")
+    repository = Repository(spark, data_dir, output_dir)
+    # First jobs are those of the given table, so that a second run does not go on to purge the next ones.
+    purged = load_tags, file_loads.superseded_jobs(repository.given("file_loads"))
+    if (own_results := repository.workspace.table(LOAD_RESULTS)).exists():
+        own_results.replace(file_loads.purge_results(own_results.read(), *purged))
+    remaining = file_loads.purge_results(repository["file_loads"], *purged)
+    repository.workspace.table("file_loads").replace(remaining)
+    return repository.load_results().select("line_id", "load_tag", "job_id", "target_path", "load_state", "file_id")
 
 
-def verify_file_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_file_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every loaded file against its source by size and checksum, and count other files with its content."""
-    repository = Repository(spark, data_dir)
-    return file_loads.verify_copies(repository["file_loads"], repository["file_catalog"], repository["source_objects"])
+    repository = Repository(spark, data_dir, output_dir)
+    return file_loads.verify_copies(repository.load_results(), repository["file_catalog"], repository["source_objects"])
 
 
-def file_load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_load_throughput(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure the duration, speed and peak parallelism of the file loads of each load tag."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     return file_loads.throughput(file_loads.timed_loads(repository["file_loads"], repository["file_catalog"]))

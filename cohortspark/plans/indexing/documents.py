@@ -20,7 +20,6 @@ from cohortspark.plans.repository import BUILD_TIME, Repository
 from cohortspark.session import run_concurrently
 from cohortspark.sources.raw_files import InlineFiles, spread_records
 from cohortspark.sources.scratch import materialize
-from cohortspark.sources.workspace import Workspace
 
 PROVENANCE_FIELDS = ("date_created", "root_row_id", "snapshot_id", "snapshot_name", "snapshot_data_project")
 UNKNOWN_PARENT = "0"
@@ -55,7 +54,8 @@ def index_with_custom_builder(
 
     With None for a builder, a document holds only its creation time and the system fields.
     """
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
+    workspace = repository.workspace
     ids = repository["sample_info"].selectExpr("sample_id AS root_value")
     built = materialize(
         build_per_snapshot(repository.sample_snapshots(), repository["snapshot_roots"], ids, builder, BUILD_TIME)
@@ -80,9 +80,9 @@ def index_with_custom_builder(
 
 def assemble_sample_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build one rich document per sample, with its parents, family members and files. Repeated ids are reported."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     samples, pedigree = repository["sample_info"], repository["pedigree"]
-    Workspace(spark, output_dir).report("repeated_sample_ids").replace(repeated_keys(samples, "sample_id"))
+    repository.workspace.report("repeated_sample_ids").replace(repeated_keys(samples, "sample_id"))
 
     parents = {name: F.min(F.nullif(name, F.lit(UNKNOWN_PARENT))) for name in ("paternal_id", "maternal_id")}
     files = {
@@ -110,7 +110,7 @@ def assemble_sample_documents(spark: SparkSession, data_dir: str, output_dir: st
 
 def cancer_case_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine raw clinical and specimen downloads into one document per cancer case, and write them as an index."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     as_text = Table("clinical", dict.fromkeys(["case_id", "project_id", "vital_status", "treatment_type"], STRING))
     lines = CLINICAL.file_format.parse(InlineFiles(repository.table_files("clinical")), as_text)
     cases = lines.groupBy("case_id").agg(
@@ -124,7 +124,7 @@ def cancer_case_documents(spark: SparkSession, data_dir: str, output_dir: str |
     documents = documents.fillna(0).withColumns(
         {"specimen_types": or_empty("specimen_types"), "root_id": F.col("case_id")}
     )
-    written = Index(spark, Workspace(spark, output_dir).path("indexes/cases")).write(documents, CASE_MAPPING)
+    written = Index.of(repository.workspace, "cases").write(documents, CASE_MAPPING)
     return written.select("case_id", "project_id", "vital_status", "treatments", *counts)
 
 

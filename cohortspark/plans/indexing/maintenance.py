@@ -14,10 +14,10 @@ from cohortspark.operators import indexing
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.index import Index, dump_documents
 from cohortspark.operators.mapping import FieldMapping, compare_fields, token_column
+from cohortspark.operators.withdrawals import Withdrawals
 from cohortspark.plans.repository import SAMPLE_MAPPING, SEARCH_MAPPING, Repository
 from cohortspark.sources.scratch import materialize_counted
 from cohortspark.sources.tables import DELETED
-from cohortspark.sources.workspace import Workspace
 
 PUT_FIELDS = Table("put_document", {"family_id": STRING, "population": STRING, "notes": STRING, "ebv_coverage": FLOAT})
 
@@ -26,24 +26,18 @@ class SampleIndexJob:
     """The input tables, the workspace and the sample index of one run."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, index_path: str | None = None):
-        self.repository = Repository(spark, data_dir)
-        self.workspace = Workspace(spark, output_dir)
-        self.index_path = index_path or self.workspace.path("indexes/samples")
-        self.index = Index(spark, self.index_path)
-        is_written = self.index.exists()
-        self.documents = self.index.read() if is_written or index_path else self.repository["sample_docs"]
-        self.mapping = self.index.mapping() if is_written else SEARCH_MAPPING
-
-    def current(self, table: str) -> DataFrame:
-        """A table as earlier jobs left it in the workspace, or else as the repository has it."""
-        stored = self.workspace.table(table)
-        return stored.read() if stored.exists() else self.repository[table]
+        self.repository = Repository(spark, data_dir, output_dir, index_path)
+        self.workspace, self.index = self.repository.workspace, self.repository.index
+        self.documents = self.repository.documents()
+        self.mapping = self.index.mapping() if self.index.exists() else SEARCH_MAPPING
 
     def written_index(self) -> Index:
         return self.index if self.index.exists() else self.index.create(self.mapping, self.documents)
 
-    def events(self, kind: str) -> DataFrame:
-        return self.repository["index_events"].where(F.col("event_kind") == kind)
+    def events(self, *kinds: str) -> DataFrame:
+        """The logged events of these kinds. One that names a withdrawn snapshot names none."""
+        events = self.repository["index_events"].where(F.col("event_kind").isin(*kinds))
+        return Withdrawals(self.workspace).blank_out(events)
 
     def commit(self, change: indexing.IndexChange, quarantine: str | None = None) -> DataFrame:
         """Quarantine what was rejected and then change the index, so that any failure leaves it as it was."""
@@ -54,7 +48,7 @@ class SampleIndexJob:
         changed, count = materialize_counted(change.changed)
         if count:
             self.index.put(changed)
-        return union_all([self.index.read(), changed.drop(DELETED).limit(0)])
+        return union_all([self.repository.documents(), changed.drop(DELETED).limit(0)])
 
 
 def create_sample_index(

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.operators import indexing
 from cohortspark.operators.documents import Builder, column_builder
+from cohortspark.operators.frames import union_all
+from cohortspark.operators.withdrawals import Withdrawals
 from cohortspark.plans.indexing.maintenance import SampleIndexJob
-from cohortspark.plans.repository import BUILD_TIME, SAMPLE_MAPPING, Repository
+from cohortspark.plans.repository import BUILD_TIME, SAMPLE_ASSETS, SAMPLE_MAPPING, Repository
 from cohortspark.session import run_concurrently
 
 SAMPLE_BUILDER = column_builder(list(SAMPLE_MAPPING), BUILD_TIME)
@@ -78,14 +81,52 @@ def resume_indexing(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pending
 
 
-def index_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_high_water_marks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_path: str | None = None
+) -> DataFrame:
     """Report each snapshot's number of documents and greatest root id."""
-    repository = Repository(spark, data_dir)
-    return indexing.high_water_marks(repository["sample_docs"], repository["snapshots"])
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return indexing.high_water_marks(repository.documents(), repository["snapshots"])
 
 
-def reconcile_index(spark: SparkSession, data_dir: str, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
+def reconcile_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fields: Sequence[str] = COMPARED_FIELDS,
+    index_path: str | None = None,
+) -> DataFrame:
     """Compare the index with each sample snapshot, counting missing, surplus and outdated documents."""
-    repository = Repository(spark, data_dir)
-    catalog, roots = repository.sample_snapshots(), repository["snapshot_roots"]
-    return indexing.reconcile(repository["sample_docs"], catalog, roots, repository["sample_info"], "sample_id", fields)
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return _reconcile(repository, repository.sample_snapshots(), fields).drop("max_root_id")
+
+
+def audit_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fields: Sequence[str] = COMPARED_FIELDS,
+    *,
+    index_path: str,
+) -> DataFrame:
+    """Report how far a written index has come for each sample snapshot, and where it differs from the tables.
+
+    Withdrawn snapshots are listed too. They have no roots, so any document that is left of one is surplus.
+    Nothing is written, and a path without an index is an error.
+    """
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    ever = union_all([repository["snapshots"], Withdrawals(repository.workspace).read()])
+    listed = ever.where(F.col("asset_name").isin([asset.name for asset in SAMPLE_ASSETS]))
+    return _reconcile(repository, listed.dropDuplicates(["snapshot_id"]), fields).selectExpr(
+        "snapshot_id",
+        "indexed_count AS doc_count",
+        "max_root_id",
+        "missing_count AS pending_count",
+        "surplus_count",
+        "outdated_count",
+    )
+
+
+def _reconcile(repository: Repository, catalog: DataFrame, fields: Sequence[str]) -> DataFrame:
+    roots, samples = repository["snapshot_roots"], repository["sample_info"]
+    return indexing.reconcile(repository.documents(), catalog, roots, samples, "sample_id", fields)

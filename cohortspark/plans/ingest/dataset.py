@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.paths import name_stem
-from cohortspark.operators.file_loads import BulkLoader, listed_under
+from cohortspark.operators.file_loads import listed_under
 from cohortspark.operators.frames import union_all, union_labelled
 from cohortspark.operators.ordering import number_rows
 from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM, with_lab_file_refs
@@ -31,7 +31,7 @@ def _declare_schema(repository: Repository, workspace: Workspace, load_tag: str)
 
 
 def _load_tables(repository: Repository, workspace: Workspace, load_tag: str) -> DataFrame:
-    load = partial(load_from_bucket, repository, workspace, load_tag=load_tag, progress=Progress(load_tag))
+    load = partial(load_from_bucket, repository, load_tag=load_tag, progress=Progress(load_tag))
     run_concurrently(workspace.spark, *(partial(load, intake) for intake in ALL_TABLES))
     reports = union_labelled(
         {intake.table.name: workspace.report(intake.table.name).read() for intake in ALL_TABLES}, "table_name"
@@ -47,8 +47,8 @@ def _load_tables(repository: Repository, workspace: Workspace, load_tag: str) ->
 def _load_files(
     repository: Repository, workspace: Workspace, load_tag: str, directories: Mapping[str, str] = FILE_DIRECTORIES
 ) -> DataFrame:
-    loader = BulkLoader(workspace.table("file_catalog"), workspace.table("file_load_results"))
-    catalog = loader.catalog.create(repository["file_catalog"]).where(F.col("load_tag") != load_tag)
+    loader = repository.loader()
+    catalog = loader.catalog.read().where(F.col("load_tag") != load_tag)
     feeds_table = F.col("target_table").isin([intake.table.name for intake in ALL_TABLES])
     listing = repository["source_objects"].where(~feeds_table.eqNullSafe(True))
 
@@ -75,7 +75,7 @@ def _load_files(
 
 
 def _link_files(repository: Repository, workspace: Workspace, load_tag: str) -> DataFrame:
-    catalog = workspace.table("file_catalog").read()
+    catalog = repository["file_catalog"]
     alignments, lab_files = run_concurrently(
         workspace.spark,
         lambda: workspace.table(BAM_FILE.name).replace(bam_file_table(catalog)),
@@ -118,7 +118,8 @@ def ingest_whole_dataset(
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; the steps are {list(STEPS)}")
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
+    workspace = repository.workspace
     journal = workspace.report("ingest_steps")
     configured = STEPS | {"load_files": partial(_load_files, directories=file_directories)}
     for number, (name, step) in enumerate(configured.items(), 1):

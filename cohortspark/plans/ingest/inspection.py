@@ -18,9 +18,9 @@ STUDY_TABLES = ("clinical", "case", "file")
 STUDY_DOWNLOAD = HeadedText(null_markers=NULL_MARKERS, header_noise=HEADER_NOISE, ignore_case=True)
 
 
-def table_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each sample file's good and bad lines without loading it, with unknown fields ignored and refused."""
-    files = InlineFiles(Repository(spark, data_dir).table_files(SAMPLE_INFO.table.name))
+    files = InlineFiles(Repository(spark, data_dir, output_dir).table_files(SAMPLE_INFO.table.name))
     # Unknown fields are the last thing checked, so one strict pass answers for both modes.
     records = replace(SAMPLE_INFO.file_format, ignore_unknown=False).parse(files, SAMPLE_INFO.table)
     strict = load_report(records, files.paths(), forgivable=F.col("_error") == UNKNOWN_VALUES)
@@ -32,6 +32,7 @@ def table_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_modes.withColumn("accepted", F.col("bad_row_count") == 0)
 
 
-def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_column_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Propose a name and a type for every column of every tab-separated study download."""
-    return profile_columns(InlineFiles(Repository(spark, data_dir).table_files(*STUDY_TABLES)), STUDY_DOWNLOAD)
+    repository = Repository(spark, data_dir, output_dir)
+    return profile_columns(InlineFiles(repository.table_files(*STUDY_TABLES)), STUDY_DOWNLOAD)

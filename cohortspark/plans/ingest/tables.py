@@ -22,14 +22,13 @@ from cohortspark.sources.workspace import Workspace
 
 def load_from_bucket(
     repository: Repository,
-    workspace: Workspace,
     intake: Intake,
     load_tag: str | None = None,
     strategy: str = "append",
     progress: Progress | None = None,
 ) -> DataFrame:
     """Load a table's files, quarantining and reporting the bad records, and return the rows loaded with their file."""
-    files = InlineFiles(repository.table_files(intake.table.name))
+    workspace, files = repository.workspace, InlineFiles(repository.table_files(intake.table.name))
     load = load_table(
         workspace, intake.table, files, intake.file_format, strategy, load_tag, intake.max_bad_records, progress
     )
@@ -39,9 +38,9 @@ def load_from_bucket(
 def _load_and_export(
     spark: SparkSession, data_dir: str, output_dir: str | None, intake: Intake, load_tag: str | None
 ) -> DataFrame:
-    workspace = Workspace(spark, output_dir)
-    rows = load_from_bucket(Repository(spark, data_dir), workspace, intake, load_tag)
-    workspace.export(intake.table.name, rows.drop("source_path"))
+    repository = Repository(spark, data_dir, output_dir)
+    rows = load_from_bucket(repository, intake, load_tag)
+    repository.workspace.export(intake.table.name, rows.drop("source_path"))
     return rows
 
 
@@ -55,7 +54,7 @@ def ingest_sample_json(
 ) -> DataFrame:
     """Load newline-delimited JSON samples. A file with more bad lines than the budget loads nothing."""
     intake = declarations.SAMPLE_INFO._replace(max_bad_records=max_bad_records)
-    return load_from_bucket(Repository(spark, data_dir), Workspace(spark, output_dir), intake, load_tag, strategy)
+    return load_from_bucket(Repository(spark, data_dir, output_dir), intake, load_tag, strategy)
 
 
 def ingest_pedigree_csv(
@@ -67,7 +66,7 @@ def ingest_pedigree_csv(
 ) -> DataFrame:
     """Load quoted, multi-line CSV into the pedigree table by position, skipping bad records."""
     intake = declarations.PEDIGREE._replace(file_format=csv)
-    return load_from_bucket(Repository(spark, data_dir), Workspace(spark, output_dir), intake, load_tag)
+    return load_from_bucket(Repository(spark, data_dir, output_dir), intake, load_tag)
 
 
 def ingest_clinical_tsv(
@@ -102,24 +101,25 @@ def ingest_lab_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_tag: str | None = None
 ) -> DataFrame:
     """Load pretty-printed JSON records into the donor, biosample and library tables."""
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
     loads = {
-        intake.table.name: partial(load_from_bucket, repository, workspace, intake, load_tag)
-        for intake in declarations.LAB_TABLES
+        intake.table.name: partial(load_from_bucket, repository, intake, load_tag) for intake in declarations.LAB_TABLES
     }
     loaded = dict(zip(loads, run_concurrently(spark, *loads.values())))
     return union_labelled(loaded, "target_table").select("source_path", "target_table", *declarations.LAB_COLUMNS)
 
 
 def ingest_undeclared_tsv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "case"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "case", assume_headers: bool = False
 ) -> DataFrame:
     """Load tab-separated downloads that have no declared table yet, naming and typing columns by what they hold.
 
-    Files without a header are not loaded but reported.
+    Files may have any columns. One whose first line looks like data is not loaded but reported. Headers that
+    look so too, such as years, need ``assume_headers``.
     """
-    workspace = Workspace(spark, output_dir)
-    raw, headless = cleaning.read_delimited(InlineFiles(Repository(spark, data_dir).table_files(table)))
+    repository = Repository(spark, data_dir, output_dir)
+    workspace = repository.workspace
+    raw, headless = cleaning.read_delimited(InlineFiles(repository.table_files(table)), assume_headers=assume_headers)
     workspace.report("files_without_header").replace(headless)
     if not raw.columns:
         return raw
@@ -135,7 +135,7 @@ def copy_table_through_json(
     Every value comes back as it was. A damaged file is an error, and then nothing is copied.
     """
     workspace = Workspace(spark, output_dir)
-    return workspace.table(table).replace(workspace.export(table, Repository(spark, data_dir)[table]))
+    return workspace.table(table).replace(workspace.export(table, Repository(spark, data_dir, output_dir)[table]))
 
 
 def upsert_sample_json(
@@ -150,11 +150,11 @@ def upsert_sample_json(
 
     A null key, or one that a file has twice, is a bad record. A file over the budget changes nothing.
     """
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
+    workspace = repository.workspace
     declared, file_format, _ = declarations.SAMPLE_INFO
     table = replace(declared, primary_key=primary_key)
-    stored = workspace.table(table.name)
-    stored.create(repository[table.name])
+    (stored,) = repository.writable(table.name)
     files = InlineFiles(repository.table_files(table.name).withColumnRenamed("updated_at", "_arrival"))
     arrival = ["_arrival", "_source_path"]
     load_table(workspace, table, files, file_format, "upsert", load_tag, max_bad_records, file_order=arrival)
@@ -183,7 +183,8 @@ def load_folders(
 
 def upsert_lab_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the successive loads of laboratory records into one table with the newest version of each."""
-    workspace = Workspace(spark, output_dir)
-    table, key = workspace.table("lab_records"), ["record_kind", "record_id"]
-    merge_loads(table, workspace.quarantine("lab_records"), Repository(spark, data_dir)["lab_records"], key)
-    return table.read().select(*key, "load_tag", "modified_at", "primary_consent", "aliases", "file_ref", "versions")
+    repository = Repository(spark, data_dir, output_dir)
+    workspace, key = repository.workspace, ["record_kind", "record_id"]
+    table, quarantine = workspace.table("lab_record_loads"), workspace.quarantine("lab_records")
+    merged = merge_loads(table, quarantine, repository["lab_records"], key)
+    return merged.select(*key, "load_tag", "modified_at", "primary_consent", "aliases", "file_ref", "versions")

@@ -20,19 +20,19 @@ BACK_LINKS = {
 DOWNSTREAM_LINKS = ("donated", "derived_ids", "used_by", "output_ids")
 
 
-def lab_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lab_reference_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the links between laboratory records whose target is absent or does not link back."""
-    return lineage.faulty_links(Repository(spark, data_dir)["lab_records"], BACK_LINKS)
+    return lineage.faulty_links(Repository(spark, data_dir, output_dir)["lab_records"], BACK_LINKS)
 
 
-def biosample_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def biosample_origins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trace every biosample back through its derivations to the tissue that it came from."""
-    return lineage.trace_origins(Repository(spark, data_dir).lab_records("biosample"), "derived_from")
+    return lineage.trace_origins(Repository(spark, data_dir, output_dir).lab_records("biosample"), "derived_from")
 
 
-def donor_file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def donor_file_provenance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find every file that descends from each donor, for instance to act on a withdrawn consent."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     edges = lineage.record_links(repository["lab_records"], DOWNSTREAM_LINKS).selectExpr(
         "record_id AS src", "target_id AS dst"
     )
@@ -42,6 +42,6 @@ def donor_file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pedigree_kin_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def pedigree_kin_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group the individuals that parent links connect, so that a cohort can avoid or include relatives."""
-    return lineage.kin_groups(Repository(spark, data_dir)["pedigree"])
+    return lineage.kin_groups(Repository(spark, data_dir, output_dir)["pedigree"])

@@ -23,9 +23,11 @@ QC_MEASUREMENTS = (
 HELD_OUT_ENDINGS = ("0", "5")
 
 
-def learn_load_duration(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def learn_load_duration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Learn from the loads submitted before ``cutoff`` how long a file takes, and predict all later ones."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     loads = timed_loads(repository["file_loads"], repository["file_catalog"])
     is_past = F.col("submitted_at") < instant(cutoff)
     model = DurationModel.fit(loads.where(is_past))
@@ -34,9 +36,10 @@ def learn_load_duration(spark: SparkSession, data_dir: str, cutoff: datetime = T
     )
 
 
-def learn_sample_qc(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_sample_qc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the low-coverage quality verdict from measurements, and score held-out and unjudged samples."""
-    columns = Repository(spark, data_dir)["sample_info"].select("sample_id", "lc_passed_qc", *QC_MEASUREMENTS)
+    repository = Repository(spark, data_dir, output_dir)
+    columns = repository["sample_info"].select("sample_id", "lc_passed_qc", *QC_MEASUREMENTS)
     samples = materialize(sole_rows(columns, "sample_id"))
     is_held_out = F.right("sample_id", F.lit(1)).isin(*HELD_OUT_ENDINGS)
     model = VerdictModel.fit(samples.where(~is_held_out), "lc_passed_qc", QC_MEASUREMENTS)

@@ -1,18 +1,25 @@
 """The tables of the data repository, and the declarations that its jobs share."""
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortspark.functions.paths import name_stem
 from cohortspark.model import FLOAT, Asset, Relationship
 from cohortspark.operators.access import visible_to
 from cohortspark.operators.file_catalog import files_under
+from cohortspark.operators.file_loads import BulkLoader, with_results
 from cohortspark.operators.index import Index
 from cohortspark.operators.mapping import apply_mapping, keyword, text, with_tokens
+from cohortspark.operators.policies import Policies
 from cohortspark.operators.search import Request, Response, search
 from cohortspark.operators.snapshots import requested_roots
+from cohortspark.session import run_concurrently
+from cohortspark.sources.tables import StoredTable
+from cohortspark.sources.workspace import Workspace
 
 SCHEMAS = {
     "sample_info": """sample_id string, family_id string, population string, population_description string,
@@ -53,14 +60,17 @@ SCHEMAS = {
     "index_events": """event_seq bigint, published_at timestamp, event_kind string, root_id string,
         snapshot_id string, body string""",
 }
+# The table in which a workspace keeps the outcomes of the file loads that were run there.
+LOAD_RESULTS = "file_load_results"
 
 INTAKE_BUCKET = "gs://intake.example/"
 BAM_SOURCE = INTAKE_BUCKET + "bam/"
 BAM_DIRECTORY = "/bam_files/"
 
-# The members that jobs search as by default: one reads many snapshots, one a few, and one none.
+# The members that jobs search as by default: one reads many snapshots, two a few, and one none.
 ANALYST = "user_a@lab.example"
 GUEST = "user_b@lab.example"
+STAFF = "staff_00@lab.example"
 CUSTODIAN = "keeper@lab.example"
 
 # The creation time that jobs give documents by default, so that a rerun writes the same ones.
@@ -83,6 +93,8 @@ DONOR_LIBRARIES = Asset(
     ],
     columns=dict.fromkeys(["donor", "biosample", "activity", "library"], ("record_id", "load_tag")),
 )
+SAMPLE_ASSETS = (SAMPLE_PEDIGREE, SAMPLE_BAM)
+ASSETS = (*SAMPLE_ASSETS, DONOR_LIBRARIES)
 
 SAMPLE_MAPPING = {
     "family_id": keyword(),
@@ -98,28 +110,85 @@ SEARCH_MAPPING = {**SAMPLE_MAPPING, "notes": text()}
 
 
 class Repository:
-    """The tables in ``data_dir``, each a file or folder ``<name>.parquet``, read under their declared schemas.
+    """The current state of a data repository, which is where every job reads it.
 
-    Searches read the written index at ``index_path``, or without one the table ``sample_docs``.
+    ``data_dir`` holds the tables as they were given, each a file or folder ``<name>.parquet``, and is never
+    written. Jobs write to the workspace in ``output_dir``. A table or sample index that is there takes the place
+    of the given one. With ``index_path`` that index is used, together with the workspace that governs it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, index_path: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None = None, index_path: str | None = None
+    ):
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
-        self._index_path = index_path
+        self._chosen_index = Index(spark, index_path) if index_path else None
+        self._workspace = self._chosen_index and self._chosen_index.governor()
+        if output_dir and not self._workspace:
+            self._workspace = Workspace(spark, output_dir)
+
+    @property
+    def workspace(self) -> Workspace:
+        """Where changes go. Without an output folder, a new one is named at the first use."""
+        self._workspace = self._workspace or Workspace(self._spark)
+        return self._workspace
+
+    @property
+    def index(self) -> Index:
+        return self._chosen_index or Index.of(self.workspace, "samples")
 
     def __getitem__(self, table: str) -> DataFrame:
+        """A table as it was last written, under its declared schema."""
+        if self._workspace and (stored := self._workspace.table(table)).exists():
+            declared = StructType.fromDDL(SCHEMAS[table])
+            return _with_columns_of(stored.read(), declared).select(*declared.names)
+        return self.given(table)
+
+    def given(self, table: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
 
+    def writable(self, *tables: str) -> list[StoredTable]:
+        """These tables of the workspace, each of which starts as a copy of the given one."""
+        stored = {name: self.workspace.table(name) for name in tables}
+        copies = (partial(table.replace, self.given(name)) for name, table in stored.items() if not table.exists())
+        run_concurrently(self._spark, *copies)
+        return list(stored.values())
+
+    def policies(self) -> Policies:
+        """The policies, ready to be changed."""
+        self.writable("policies")
+        return Policies(self.workspace)
+
+    def loader(self) -> BulkLoader:
+        """The file catalog, ready to be changed."""
+        (catalog,) = self.writable("file_catalog")
+        return BulkLoader(catalog, self.workspace.table(LOAD_RESULTS), self.workspace.table("removed_files"))
+
+    def load_results(self, newer: Column | str = "true") -> DataFrame:
+        """The lines of ``file_loads`` and of the loads run here, with those outcomes from here that meet ``newer``."""
+        if self._workspace and (results := self._workspace.table(LOAD_RESULTS)).exists():
+            return with_results(self["file_loads"], results.read().where(newer))
+        return self["file_loads"]
+
+    def dataset(self, asset: Asset) -> dict[str, DataFrame]:
+        """The tables that an asset is cut from."""
+
+        def table(name: str) -> DataFrame:
+            if name == "bam_file":
+                return self.bam_file_table()
+            return self[name] if name in SCHEMAS else self.lab_records(name)
+
+        return {name: table(name) for name in (asset.root_table, *(hop.to_table for hop in asset.hops()))}
+
     def snapshots_of(self, *assets: Asset) -> DataFrame:
         return self["snapshots"].where(F.col("asset_name").isin([asset.name for asset in assets]))
 
     def sample_snapshots(self) -> DataFrame:
         """The catalog rows of the snapshots whose roots are samples."""
-        return self.snapshots_of(SAMPLE_PEDIGREE, SAMPLE_BAM)
+        return self.snapshots_of(*SAMPLE_ASSETS)
 
     def roots_of(self, catalog: DataFrame) -> DataFrame:
         return requested_roots(catalog, self["snapshot_roots"])
@@ -137,11 +206,18 @@ class Repository:
     def bam_file_table(self) -> DataFrame:
         return bam_file_table(self["file_catalog"])
 
+    def has_written_index(self) -> bool:
+        return bool(self._chosen_index or self._workspace and self.index.exists())
+
+    def documents(self) -> DataFrame:
+        """The written sample index, or ``sample_docs`` until there is one. An unknown ``index_path`` is an error."""
+        if self.has_written_index():
+            return _with_columns_of(self.index.read(), StructType.fromDDL(SCHEMAS["sample_docs"]))
+        return self["sample_docs"]
+
     def sample_index(self) -> DataFrame:
         """The sample documents under their mapping. A text field without stored tokens is analyzed if it is used."""
-        if self._index_path:
-            return with_tokens(Index(self._spark, self._index_path).read(), SEARCH_MAPPING)
-        return apply_mapping(self["sample_docs"], SEARCH_MAPPING)
+        return (with_tokens if self.has_written_index() else apply_mapping)(self.documents(), SEARCH_MAPPING)
 
     def visible_samples(self, member: str) -> DataFrame:
         return visible_to(self.sample_index(), self["policies"], member)
@@ -150,6 +226,12 @@ class Repository:
         return search(self.sample_index(), self["policies"], member, request, max_hits)
 
 
+def _with_columns_of(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The rows with null for each declared column that they lack."""
+    present = set(rows.columns)
+    return rows.withColumns({one.name: F.lit(None).cast(one.dataType) for one in declared if one.name not in present})
+
+
 def bam_files(catalog: DataFrame, directly: bool = False) -> DataFrame:
     """The catalogued alignment files, each with the ``sample_id`` that it is named after."""
     return files_under(catalog, BAM_DIRECTORY, directly).withColumn("sample_id", name_stem(F.col("file_name")))

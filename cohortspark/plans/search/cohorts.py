@@ -12,7 +12,6 @@ from cohortspark.operators import clauses as q
 from cohortspark.operators.access import readable_by, visible_to_each
 from cohortspark.operators.facets import term_counts, terms_facet_with_total
 from cohortspark.operators.frames import sole_rows, union_all, union_labelled
-from cohortspark.operators.index import Index
 from cohortspark.operators.indexing import index_cut, put_and_delete
 from cohortspark.operators.search import Request, Response, search
 from cohortspark.operators.snapshots import create_snapshots
@@ -26,6 +25,7 @@ from cohortspark.sources.workspace import Workspace
 def search_index(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     query: q.Clause | None = q.term("super_population", "NRV"),
     facet: str = "population",
@@ -33,7 +33,7 @@ def search_index(
     index_path: str | None = None,
 ) -> DataFrame:
     """Answer one request as a member: its best hits, its total, and the commonest values of a field."""
-    response = Repository(spark, data_dir, index_path).search(member, Request(query), max_hits)
+    response = Repository(spark, data_dir, output_dir, index_path).search(member, Request(query), max_hits)
     hits = response.hits.selectExpr("'hit' AS section_name", "row_no", "root_id AS item", "_score AS score")
     counts = terms_facet_with_total(response.matches, facet).selectExpr(
         "if(row_no = 0, 'total', 'facet') AS section_name",
@@ -52,14 +52,19 @@ def search_stored_index(
     Invalid puts are quarantined. Deleted documents and replaced versions are never found.
     """
     job = SampleIndexJob(spark, data_dir, output_dir)
-    job.commit(put_and_delete(job.written_index().read(), job.repository["index_events"], PUT_FIELDS), "invalid_puts")
-    matches = Repository(spark, data_dir, job.index_path).search(member, Request(q.match("notes", text))).matches
+    job.commit(put_and_delete(job.written_index().read(), job.events("put", "delete"), PUT_FIELDS), "invalid_puts")
+    matches = job.repository.search(member, Request(q.match("notes", text))).matches
     put_seq = F.col("put_seq") if "put_seq" in matches.columns else F.lit(None).cast("bigint")
     return matches.select("root_id", "population", "notes", put_seq.alias("put_seq"))
 
 
 def search_post_filter(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, platform: str = "SOLVA", index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    platform: str = "SOLVA",
+    index_path: str | None = None,
 ) -> DataFrame:
     """Narrow the hits to one platform while the platform facet stays whole. A minimum score narrows both."""
     points = [q.term("gender", "female"), q.value_range("ebv_coverage", gte=10), q.term("centers", "ARQ")]
@@ -69,7 +74,7 @@ def search_post_filter(
         post_filter=q.term("phase1_e_platform", platform),
         min_score=2,
     )
-    response = Repository(spark, data_dir, index_path).search(member, request)
+    response = Repository(spark, data_dir, output_dir, index_path).search(member, request)
     sections = {
         "facet": response.aggregations["platforms"].selectExpr("term AS item", "doc_count"),
         "hit": response.all_hits.selectExpr("root_id AS item", "_score AS score"),
@@ -78,10 +83,14 @@ def search_post_filter(
 
 
 def search_across_indexes(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Find female samples and donors in one search of two indexes that have different fields."""
-    repository = Repository(spark, data_dir, index_path)
+    repository = Repository(spark, data_dir, output_dir, index_path)
     records = repository.lab_records("donor").selectExpr("record_id AS root_id", "sex", "age_lower_bound")
     donors = sole_rows(records, "root_id")
     # One readable snapshot is enough to show a donor, so the others are not gathered.
@@ -103,7 +112,7 @@ def cohort_file_export(
     index_path: str | None = None,
 ) -> DataFrame:
     """Export a download manifest of a cohort's alignment files, and its root values as a snapshot request."""
-    repository, workspace = Repository(spark, data_dir, index_path), Workspace(spark, output_dir)
+    repository, workspace = Repository(spark, data_dir, output_dir, index_path), Workspace(spark, output_dir)
     query = q.bool_query(filter=[q.terms("super_population", ["NRV", "KOA"]), q.value_range("ebv_coverage", gte=10)])
     cohort = repository.search(member, Request(query)).matches.select("root_id", "population")
     alignments = repository.bam_files().where(F.col("file_path").endswith(".bam"))
@@ -133,13 +142,13 @@ def cohort_search_end_to_end(
 
     A member whose facet is empty gets one row without a population, so that their total is still shown.
     """
-    repository, workspace = Repository(spark, data_dir), Workspace(spark, output_dir)
+    repository = Repository(spark, data_dir, output_dir)
     samples, catalog = repository["sample_info"], repository.sample_snapshots()
     # Documents are built from the root table alone, so no relationship has to be followed.
     asset = Asset("samples", "sample_info", "sample_id")
-    cut = create_snapshots(workspace, {"sample_info": samples}, asset, repository.roots_of(catalog))
+    cut = create_snapshots(repository.workspace, {"sample_info": samples}, asset, repository.roots_of(catalog))
 
-    index = Index(spark, workspace.path("indexes/samples"))
+    index = repository.index
     if not index.exists():
         index.create(SAMPLE_MAPPING)
     index.put(index_cut(index.read(), catalog, cut.tables["sample_info"], "sample_id", SAMPLE_BUILDER).changed)

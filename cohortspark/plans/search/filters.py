@@ -19,7 +19,13 @@ def _run_all(repository: Repository, member: str, queries: dict[str, q.Clause],
     return multi_search(repository.sample_index(), repository["policies"], member, queries, scored)
 
 
-def search_terms(spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None) -> DataFrame:
+def search_terms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
+) -> DataFrame:
     """Filter by exact terms on keyword, list, id and text fields. A term is never split or lower-cased."""
     queries = {
         "term": q.term("population", "VEL"),
@@ -31,11 +37,16 @@ def search_terms(spark: SparkSession, data_dir: str, member: str = ANALYST, inde
         "upper_token": q.term("population_description", "River"),
         "no_terms": q.terms("population", []),
     }
-    return _run_all(Repository(spark, data_dir, index_path), member, queries).select("query_name", "root_id")
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return _run_all(repository, member, queries).select("query_name", "root_id")
 
 
 def search_ranges(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Filter by bounds on numbers, times, text and lists, each compared in the field's own type."""
     queries = {
@@ -45,11 +56,16 @@ def search_ranges(
         "text": q.value_range("family_id", gt="FM12", lte="FM2"),
         "list": q.value_range("centers", gte="C", lt="E"),
     }
-    return _run_all(Repository(spark, data_dir, index_path), member, queries).select("query_name", "root_id")
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return _run_all(repository, member, queries).select("query_name", "root_id")
 
 
 def search_patterns(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Find keywords by wildcard, prefix and regular expression, with constant scores."""
     queries = {
@@ -59,12 +75,16 @@ def search_patterns(
         "prefix": q.prefix("phase1_lc_centers", "ARQ,"),
         "regexp": q.regexp("family_id", "FM[1-4][0-9]*[05]"),
     }
-    matches = _run_all(Repository(spark, data_dir, index_path), member, queries, scored=True)
+    matches = _run_all(Repository(spark, data_dir, output_dir, index_path), member, queries, scored=True)
     return matches.selectExpr("query_name", "root_id", "_score AS score")
 
 
 def search_missing_fields(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Find documents that have or lack a field. A negated condition includes those without a value."""
     queries = {
@@ -75,12 +95,14 @@ def search_missing_fields(
         "not_high": q.negate(q.value_range("ebv_coverage", gte=10)),
         "unknown_field": q.exists("colour"),
     }
-    return _run_all(Repository(spark, data_dir, index_path), member, queries).select("query_name", "root_id")
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    return _run_all(repository, member, queries).select("query_name", "root_id")
 
 
 def search_match_text(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     any_of: str = "Saliva, CAFÉ проба",
     all_of: str = "low-coverage Blood",
@@ -100,15 +122,20 @@ def search_match_text(
         .when(name == "all", len(set(query_tokens(all_of))))
         .otherwise((name == "keyword").cast("int"))
     )
-    matches = _run_all(Repository(spark, data_dir, index_path), member, queries)
+    matches = _run_all(Repository(spark, data_dir, output_dir, index_path), member, queries)
     return matches.select("query_name", "root_id", matched_terms.alias("matched_terms"))
 
 
 def search_phrase(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, phrase: str = "Cell line", index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    phrase: str = "Cell line",
+    index_path: str | None = None,
 ) -> DataFrame:
     """Find notes that hold the words of a phrase side by side and in order, with how often and where first."""
-    visible = analyze_once(Repository(spark, data_dir, index_path).visible_samples(member), ["notes"])
+    visible = analyze_once(Repository(spark, data_dir, output_dir, index_path).visible_samples(member), ["notes"])
     matches = visible.where(q.match_phrase("notes", phrase)(visible).matches)
     words, wanted = F.col(NOTE_TOKENS), query_tokens(phrase)
     return matches.select(
@@ -121,13 +148,14 @@ def search_phrase(
 def search_fuzzy(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     word: str = "coverage",
     fuzziness: int = 2,
     index_path: str | None = None,
 ) -> DataFrame:
     """Find notes despite typing errors, by expanding a word to the nearest ones in the visible notes."""
-    visible = Repository(spark, data_dir, index_path).visible_samples(member)
+    visible = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     distances = q.expand_term(visible, "notes", word, fuzziness)
     matches = Response(visible, Request(q.terms("notes", list(distances)))).matches
     found = matches.select(
@@ -140,6 +168,7 @@ def search_fuzzy(
 def search_nested_files(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     file_format: str = "bam",
     platform: str = "SOLVA",
@@ -151,7 +180,8 @@ def search_nested_files(
     def qualifies(file: Column) -> Column:
         return (file["file_format"] == file_format) & (file["platform"] == platform) & (file["size_bytes"] >= min_bytes)
 
-    matches = Repository(spark, data_dir, index_path).search(member, Request(q.nested("data_files", qualifies))).matches
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    matches = repository.search(member, Request(q.nested("data_files", qualifies))).matches
     return matches.withColumn("_sizes", F.filter("data_files", qualifies)["size_bytes"]).select(
         "root_id",
         F.array_size("_sizes").cast("bigint").alias("matching_files"),
@@ -159,7 +189,13 @@ def search_nested_files(
     )
 
 
-def search_bool(spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None) -> DataFrame:
+def search_bool(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
+) -> DataFrame:
     """Select a cohort with nested must, filter, should and must-not clauses, adding up the scoring ones."""
     origin = q.bool_query(
         should=[q.constant_score(q.term("population", "VEL")), q.constant_score(q.term("centers", "ARQ"), 0.25)],
@@ -176,5 +212,5 @@ def search_bool(spark: SparkSession, data_dir: str, member: str = ANALYST, index
         ],
         minimum_should_match=2,
     )
-    hits = Repository(spark, data_dir, index_path).search(member, Request(cohort)).all_hits
+    hits = Repository(spark, data_dir, output_dir, index_path).search(member, Request(cohort)).all_hits
     return hits.selectExpr("root_id", "_score AS score")

@@ -13,19 +13,22 @@ from cohortspark.plans.repository import ANALYST, GUEST, Repository
 def rank_bm25(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     text: str = "Blood sample contamination",
     size: int = 10,
     index_path: str | None = None,
 ) -> DataFrame:
     """Return the documents whose notes are most relevant to a text, by BM25 over what the member may see."""
-    hits = Repository(spark, data_dir, index_path).search(member, Request(q.match("notes", text), size=size)).hits
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    hits = repository.search(member, Request(q.match("notes", text), size=size)).hits
     return hits.selectExpr("row_no", "root_id", "_score AS score")
 
 
 def rank_boosting(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     text: str = "coverage",
     unwanted: str = "failed withdrawn",
@@ -34,13 +37,14 @@ def rank_boosting(
     """Score all notes that match a text, halving the score of those that also hold an unwanted word."""
     negative = q.match("notes", unwanted)
     query = q.boosting(q.match("notes", text), negative, negative_boost=0.5)
-    hits = Repository(spark, data_dir, index_path).search(member, Request(query)).all_hits
+    hits = Repository(spark, data_dir, output_dir, index_path).search(member, Request(query)).all_hits
     return hits.select("root_id", negative(hits).holds().alias("demoted"), F.col("_score").alias("score"))
 
 
 def rank_multi_match(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     text: str = "northern river",
     size: int = 100,
@@ -48,25 +52,35 @@ def rank_multi_match(
 ) -> DataFrame:
     """Search all text fields at once, ranking by the best field plus a share of the others."""
     query = q.multi_match(["notes", "population_description", "super_population_description"], text, tie_breaker=0.3)
-    hits = Repository(spark, data_dir, index_path).search(member, Request(query, size=size)).hits
+    hits = Repository(spark, data_dir, output_dir, index_path).search(member, Request(query, size=size)).hits
     return hits.selectExpr("row_no", "root_id", "_score AS score")
 
 
 def rank_function_score(
-    spark: SparkSession, data_dir: str, member: str = GUEST, size: int = 100, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = GUEST,
+    size: int = 100,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Rank the female samples by a constant score times the logarithm of their viral coverage."""
     factor = F.log(2 + F.greatest("ebv_coverage", F.lit(0.0)))
     query = q.function_score(q.constant_score(q.term("gender", "female"), 2), factor)
-    hits = Repository(spark, data_dir, index_path).search(member, Request(query, size=size)).hits
+    hits = Repository(spark, data_dir, output_dir, index_path).search(member, Request(query, size=size)).hits
     return hits.selectExpr("row_no", "root_id", "ebv_coverage", "_score AS score")
 
 
 def page_sorted_hits(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, size: int = 10, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    size: int = 10,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Page through documents sorted by population and coverage, both by offset and from the last key seen."""
-    visible = Repository(spark, data_dir, index_path).visible_samples(member)
+    visible = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     documents = visible.select("root_id", "population", "ebv_coverage")
     sort = [SortKey("population"), SortKey("ebv_coverage", descending=True)]
     pages = {
@@ -79,10 +93,14 @@ def page_sorted_hits(
 
 
 def top_hits_per_group(
-    spark: SparkSession, data_dir: str, member: str = ANALYST, index_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    index_path: str | None = None,
 ) -> DataFrame:
     """Return the three most deeply sequenced samples of each population, and the best one of each family."""
-    documents = Repository(spark, data_dir, index_path).visible_samples(member)
+    documents = Repository(spark, data_dir, output_dir, index_path).visible_samples(member)
     sort = [SortKey("total_lc_sequence", descending=True)]
     groups = {
         name: search.top_hits_per_group(documents, name, size, sort)

@@ -10,9 +10,11 @@ from cohortspark.operators.overlap import similar_snapshots
 from cohortspark.plans.repository import ANALYST, Repository
 
 
-def union_snapshot_tables(spark: SparkSession, data_dir: str, population: str = "VEL") -> DataFrame:
+def union_snapshot_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, population: str = "VEL"
+) -> DataFrame:
     """List one population's samples in the sample tables of all snapshots, labelled with the snapshot's name."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     samples = repository["sample_info"].where(F.col("population") == population)
     roots = snapshots.requested_roots(repository.sample_snapshots(), repository["snapshot_roots"], "snapshot_name")
     stacked = snapshots.select_roots(samples, "sample_id", roots)
@@ -22,13 +24,14 @@ def union_snapshot_tables(spark: SparkSession, data_dir: str, population: str =
 def find_snapshots(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     member: str = ANALYST,
     text: str | None = "panel",
     name: str | None = None,
     snapshot_id: str | None = None,
 ) -> DataFrame:
     """Search the snapshots that a member has a role on, and return the newest and a page by name, with the total."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     matches = snapshots.matching_snapshots(repository["snapshots"], text, name, snapshot_id)
     matches = discoverable_by(matches, repository["policies"], member)
     pages = {
@@ -40,15 +43,17 @@ def find_snapshots(
     )
 
 
-def list_root_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_root_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the root ids of each sample snapshot in ascending order, repeated ids included."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     return snapshots.numbered_root_ids(
         repository["sample_info"], "sample_id", repository.roots_of(repository.sample_snapshots())
     )
 
 
-def snapshot_overlap(spark: SparkSession, data_dir: str, min_jaccard: float = 0.5) -> DataFrame:
+def snapshot_overlap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_jaccard: float = 0.5
+) -> DataFrame:
     """Find every pair of snapshots that largely share their roots, and so are near copies of each other."""
-    repository = Repository(spark, data_dir)
+    repository = Repository(spark, data_dir, output_dir)
     return similar_snapshots(repository.roots_of(repository["snapshots"]), min_jaccard)

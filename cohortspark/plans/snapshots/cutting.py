@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.model import Asset
 from cohortspark.operators.frames import union_labelled
-from cohortspark.operators.snapshots import create_snapshots
+from cohortspark.operators.snapshot_requests import claims
+from cohortspark.operators.snapshots import Snapshots, create_snapshots
 from cohortspark.plans.repository import DONOR_LIBRARIES, SAMPLE_BAM, SAMPLE_PEDIGREE, Repository
-from cohortspark.sources.workspace import Workspace
+
+
+def cut_catalogued(repository: Repository, asset: Asset) -> Snapshots:
+    """Cut and write the catalog's snapshots of an asset. Those that a request created stay as they were cut."""
+    catalog = repository.snapshots_of(asset).join(claims(repository.workspace), "snapshot_id", "left_anti")
+    return create_snapshots(repository.workspace, repository.dataset(asset), asset, repository.roots_of(catalog))
 
 
 def create_pedigree_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut snapshots of chosen samples together with the pedigree rows of their families."""
-    repository = Repository(spark, data_dir)
-    tables = {name: repository[name] for name in ("sample_info", "pedigree")}
-    roots = repository.roots_of(repository.snapshots_of(SAMPLE_PEDIGREE))
-    cut = create_snapshots(Workspace(spark, output_dir), tables, SAMPLE_PEDIGREE, roots)
+    cut = cut_catalogued(Repository(spark, data_dir, output_dir), SAMPLE_PEDIGREE)
     shown = ["row_id", "family_id", "population", "relationship"]
     identified = {
         "sample_info": cut.tables["sample_info"].withColumnRenamed("sample_id", "row_id").select("snapshot_id", *shown),
@@ -24,10 +28,7 @@ def create_pedigree_snapshots(spark: SparkSession, data_dir: str, output_dir: st
 
 def create_bam_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut snapshots of chosen samples together with the ids of their alignment files."""
-    repository = Repository(spark, data_dir)
-    tables = {"sample_info": repository["sample_info"], "bam_file": repository.bam_file_table()}
-    roots = repository.roots_of(repository.snapshots_of(SAMPLE_BAM))
-    cut = create_snapshots(Workspace(spark, output_dir), tables, SAMPLE_BAM, roots)
+    cut = cut_catalogued(Repository(spark, data_dir, output_dir), SAMPLE_BAM)
     return union_labelled(cut.tables, "table_name").select(
         "snapshot_id", "table_name", "sample_id", "population", "bam_file_path", "bam_file_ref"
     )
@@ -35,8 +36,5 @@ def create_bam_snapshots(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def create_lab_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut snapshots of chosen donors with their biosamples, the activities on those, and the libraries made."""
-    repository = Repository(spark, data_dir)
-    tables = {kind: repository.lab_records(kind) for kind in DONOR_LIBRARIES.columns}
-    roots = repository.roots_of(repository.snapshots_of(DONOR_LIBRARIES))
-    cut = create_snapshots(Workspace(spark, output_dir), tables, DONOR_LIBRARIES, roots)
+    cut = cut_catalogued(Repository(spark, data_dir, output_dir), DONOR_LIBRARIES)
     return union_labelled(cut.tables, "record_kind").select("snapshot_id", "record_kind", "record_id", "load_tag")

@@ -1,32 +1,72 @@
-"""Publishing and withdrawing snapshots.
+"""Publishing, retiring and deleting snapshots.
 
-These jobs change the tables ``snapshots``, ``snapshot_roots`` and ``policies`` and the sample index in their
-``output_dir``, starting from the repository's. The index is written last, so a failed run leaves it as it was.
+These jobs change the catalog, the root values, the policies and the sample index of their workspace. Each first
+notes what it is about to do, a claim on a name or a withdrawal, so that a run which stopped can be repeated. The
+index is the last of those tables to be written, so a failed run leaves it as it was.
 """
 
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.arrays import or_empty, sorted_set
 from cohortspark.functions.times import instant
 from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
-from cohortspark.operators.access import ON_SNAPSHOT, visible_to_each
-from cohortspark.operators.frames import union_all
-from cohortspark.operators.indexing import IndexChange, index_cut, put_documents, trim_memberships
-from cohortspark.operators.mapping import with_tokens
-from cohortspark.operators.search import Request, search
+from cohortspark.operators import snapshots
+from cohortspark.operators.access import ON_SNAPSHOT, memberships, reader_grants, visible_to_each
+from cohortspark.operators.frames import union_all, union_labelled
+from cohortspark.operators.indexing import change_documents, index_cut, put_documents, trim_memberships
+from cohortspark.operators.policies import snapshot_grants
+from cohortspark.operators.search import Request
 from cohortspark.operators.skew import join_per_key
-from cohortspark.operators.snapshots import Snapshots, create_snapshots, matching_snapshots
+from cohortspark.operators.snapshot_requests import (
+    CREATED,
+    NAME_TAKEN,
+    Requests,
+    claim_names,
+    claims,
+    one_request,
+    read_requests,
+)
+from cohortspark.operators.withdrawals import ERASED, RETIRED, Withdrawals
 from cohortspark.plans.indexing.maintenance import SampleIndexJob
-from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER
-from cohortspark.plans.repository import ANALYST, GUEST, SAMPLE_PEDIGREE, SEARCH_MAPPING
-from cohortspark.sources.scratch import materialize
+from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER, audit_index, resume_indexing
+from cohortspark.plans.repository import ANALYST, ASSETS, GUEST, SAMPLE_ASSETS, SAMPLE_PEDIGREE, Repository
+from cohortspark.plans.snapshots.cutting import cut_catalogued
+from cohortspark.session import run_concurrently
+from cohortspark.sources.raw_files import StoredFiles
+from cohortspark.sources.scratch import materialize, materialize_measured, scratch_scope
 from cohortspark.sources.tables import DELETED
 
+# Stored snapshots from before this time are past their retention by default.
+RETENTION_START = datetime(2022, 7, 1, tzinfo=UTC)
+
+
+def create_requested_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_per_line: bool = False, *, requests_path: str
+) -> DataFrame:
+    """Create, share and index the snapshots that JSON files ask for, refusing invalid names and those that are taken.
+
+    Each request is returned with its outcome. A created one also has what the written tables, policies and index
+    now hold of it. A refused request changes nothing, and running the same files again only finishes what is left.
+    """
+    job = SampleIndexJob(spark, data_dir, output_dir)
+    decided = _publish(job, read_requests(StoredFiles(spark, requests_path), one_per_line), ASSETS)
+
+    readers = reader_grants(job.repository["policies"]).groupBy("snapshot_id")
+    described = decided.join(readers.agg(sorted_set("member_email").alias("readers")), "snapshot_id", "left")
+    described = _with_counts(job.repository, described, pedigree_rows="table_name = 'pedigree'")
+    shown = {name: F.col(name) for name in ("sample_rows", "pedigree_rows", "readers", "doc_count")}
+    shown["readers"] = or_empty("readers")
+    figures = (F.when(F.col("outcome") == CREATED, value).alias(name) for name, value in shown.items())
+    return described.select("request_id", F.col("snapshot_name").alias("requested_name"), "outcome", *figures)
+
 
 def publish_cohort_snapshot(
     spark: SparkSession,
@@ -41,57 +81,79 @@ def publish_cohort_snapshot(
     """Cut the samples that a member's search finds as a new snapshot, share it with readers, and index it.
 
     Each sample is returned with its rows in the snapshot, and whether all readers saw it before and see it
-    now. The snapshot's name, by default a new one, must not be that of a snapshot made in another way. A
-    run that failed can be repeated under the same name.
+    now. The snapshot's name is a new one by default. A name that is invalid or taken is an error, and nothing
+    is written. Only the same member with the same cohort, asset and readers can repeat a run under its name.
     """
     job = SampleIndexJob(spark, data_dir, output_dir)
-    repository, policies = job.repository, job.current("policies")
-    snapshot_name = snapshot_name or f"cohort_{uuid.uuid4().hex}"
-    snapshot_id = F.lit(str(uuid.uuid5(uuid.NAMESPACE_OID, snapshot_name)))
-    namesakes = matching_snapshots(job.current("snapshots"), name=snapshot_name)
-    if namesakes.where(F.col("snapshot_id") != snapshot_id).take(1):
-        raise ValueError(f"there is a snapshot named {snapshot_name} already")
-
-    def record(table: str, rows: DataFrame, key: str, **values: Column) -> DataFrame:
-        stored = job.workspace.table(table)
-        stored.create(repository[table])
-        added = rows.withColumns({key: snapshot_id, **values}).select(key, *values)
-        return stored.upsert(union_all([repository[table].limit(0), added]), [key])
-
-    matches = search(with_tokens(job.documents, SEARCH_MAPPING), policies, member, Request(query)).matches
-    cohort = materialize(matches.select("root_id", "snapshot_ids"))
-    roots = record("snapshot_roots", cohort, "snapshot_id", root_value=F.col("root_id"))
-    tables = {name: repository[name] for name in ("sample_info", "pedigree")}
-    tables["bam_file"] = repository.bam_file_table()
-    cut = create_snapshots(job.workspace, tables, asset, roots)
-
-    one_row, now = spark.range(1, numPartitions=1), instant(datetime.now(UTC))
-    described = {"snapshot_name": F.lit(snapshot_name), "created_at": now, "asset_name": F.lit(asset.name)}
-    entry = record("snapshots", one_row, "snapshot_id", **described)
-    each_reader = F.explode(F.lit(list(readers)).cast("array<string>"))
-    granted = {"resource_type": F.lit("datasnapshot"), "policy_name": F.lit("reader"), "member_email": each_reader}
-    record("policies", one_row, "resource_id", **granted)
-    change = index_cut(job.documents, entry, cut.tables[asset.root_table], asset.root_column, SAMPLE_BUILDER)
-    indexed = job.commit(change, "rejected_roots")
-
-    def seen(documents: DataFrame, policies: DataFrame, name: str) -> DataFrame:
+    repository, policies = job.repository, job.repository["policies"]
+    name = f"cohort_{uuid.uuid4().hex}" if snapshot_name is None else snapshot_name
+    cohort = materialize(repository.search(member, Request(query)).matches.select("root_id", "snapshot_ids"))
+    request = one_request(name, asset.name, cohort.selectExpr("root_id AS root_value"), readers, member)
+    decided = _publish(job, request, [asset])
+    if (outcome := decided.first()["outcome"]) != CREATED:
+        raise ValueError(f"the snapshot name {name!r} is {'taken already' if outcome == NAME_TAKEN else 'not valid'}")
+
+    def seen(documents: DataFrame, policies: DataFrame, column: str) -> DataFrame:
         viewers = visible_to_each(documents, policies, readers).groupBy("root_id")
-        return viewers.agg((F.count("*") == len(set(readers))).alias(name))
+        return viewers.agg((F.count("*") == len(set(readers))).alias(column))
 
-    result = cohort.select("root_id").join(_rows_per_sample(cut), "root_id", "left")
+    result = cohort.select("root_id").join(_rows_per_sample(repository, asset, decided), "root_id", "left")
     result = result.join(seen(cohort, policies, "seen_before"), "root_id", "left")
-    result = result.join(seen(indexed, job.current("policies"), "seen_after"), "root_id", "left")
+    result = result.join(seen(repository.documents(), repository["policies"], "seen_after"), "root_id", "left")
     return result.fillna(0).fillna(False)
 
 
-def _rows_per_sample(cut: Snapshots) -> DataFrame:
-    samples = cut.tables["sample_info"].groupBy(F.col("sample_id").alias("root_id"), "family_id").count()
-    pedigree = cut.tables.get("pedigree", samples.limit(0))
+def _publish(job: SampleIndexJob, requests: Requests, assets: Sequence[Asset]) -> DataFrame:
+    """Decide all requests and carry out those that get their name, all together.
+
+    A snapshot is complete once it is in the catalog, and is never cut or shared again by its request.
+    """
+    repository, catalog = job.repository, job.repository["snapshots"]
+    decided = claim_names(job.workspace, catalog, requests, [asset.name for asset in assets])
+    accepted = union_all([catalog.limit(0), decided.where(F.col("outcome") == CREATED)])
+    accepted = accepted.join(catalog.selectExpr("snapshot_id", "true AS _complete"), "snapshot_id", "left")
+    accepted, used = materialize_measured(
+        accepted.withColumn("created_at", F.coalesce("submitted_at", instant(datetime.now(UTC)))),
+        by_any=F.collect_set("asset_name"),
+        by_new=F.collect_set(F.when(F.isnull("_complete"), F.col("asset_name"))),
+    )
+
+    if used["by_new"]:
+        new, ids = accepted.where("_complete IS NULL"), ["request_id", "snapshot_id"]
+        entries, root_values, _ = repository.writable("snapshots", "snapshot_roots", "policies")
+        roots = join_per_key(requests.roots, new.select(*ids), "request_id").select("snapshot_id", "root_value")
+        roots = root_values.upsert(roots, ["snapshot_id"])
+        for asset in (asset for asset in assets if asset.name in used["by_new"]):
+            own = snapshots.requested_roots(new.where(F.col("asset_name") == asset.name), roots)
+            snapshots.create_snapshots(job.workspace, repository.dataset(asset), asset, own)
+        repository.policies().share(snapshot_grants(join_per_key(requests.readers, new.select(*ids), "request_id")))
+        entries.upsert(new.select(*catalog.columns), ["snapshot_id"])
+
+    if indexed := [asset for asset in assets if asset.name in used["by_any"] and asset.root_table == "sample_info"]:
+        cut = union_all(snapshots.read_snapshots(job.workspace, asset, "sample_info", accepted) for asset in indexed)
+        job.commit(index_cut(job.documents, accepted, cut, "sample_id", SAMPLE_BUILDER), "rejected_roots")
+    return decided
+
+
+def _rows_per_sample(repository: Repository, asset: Asset, snapshot: DataFrame) -> DataFrame:
+    written = partial(snapshots.read_snapshots, repository.workspace, asset, ids=snapshot)
+    samples = written("sample_info").groupBy(F.col("sample_id").alias("root_id"), "family_id").count()
+    pedigree = written("pedigree") if any(hop.to_table == "pedigree" for hop in asset.hops()) else samples.limit(0)
     families = pedigree.groupBy("family_id").agg(F.count("*").alias("_relatives"))
     counts = [F.sum("count").alias("sample_rows"), F.sum("_relatives").alias("pedigree_rows")]
     return join_per_key(samples, families, "family_id", "left").groupBy("root_id").agg(*counts)
 
 
+def _with_counts(repository: Repository, listed: DataFrame, **tables: str) -> DataFrame:
+    """Add each snapshot's ``doc_count``, its stored ``sample_rows``, and its rows in the ``tables`` named so."""
+    tables = {"sample_rows": "table_name = 'sample_info'", **tables}
+    sums = (F.sum(F.when(F.expr(chosen), F.col("row_count"))).alias(name) for name, chosen in tables.items())
+    rows = snapshots.count_stored_rows(repository.workspace).groupBy("snapshot_id").agg(*sums)
+    documents = memberships(repository.documents()).groupBy("snapshot_id").agg(F.count("*").alias("doc_count"))
+    counted = listed.join(rows, "snapshot_id", "left").join(documents, "snapshot_id", "left")
+    return counted.fillna(0, [*tables, "doc_count"])
+
+
 def retire_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -102,24 +164,111 @@ def retire_snapshots(
     """Withdraw snapshots, and those that left the catalog earlier, from the catalog, the policies and the index.
 
     A document that belonged to nothing else is deleted. Every document is returned with what became of it.
-    A name that is not in the catalog counts as retired already, so a run can be repeated.
+    A name that is not in the catalog counts as retired already, so a run can be repeated. The snapshots'
+    written tables can no longer be opened, but stay in storage until they are deleted.
     """
     job = SampleIndexJob(spark, data_dir, output_dir, index_path)
-    workspace, policies = job.workspace, job.current("policies")
-    live = job.current("snapshots").where(~F.col("snapshot_name").isin(list(snapshot_names)))
-
-    # Access ends first, whatever happens later.
-    live_ids = live.selectExpr("snapshot_id AS resource_id")
-    on_live = policies.where(ON_SNAPSHOT).join(live_ids, "resource_id", "left_semi")
-    workspace.table("policies").replace(policies.where(f"NOT {ON_SNAPSHOT}").unionByName(on_live))
-    workspace.table("snapshot_roots").replace(job.current("snapshot_roots").join(live, "snapshot_id", "left_semi"))
-    workspace.table("snapshots").replace(live)
+    repository, catalog = job.repository, job.repository["snapshots"]
+    is_named = F.col("snapshot_name").isin(list(snapshot_names))
+    granted = repository["policies"].where(ON_SNAPSHOT).selectExpr("resource_id AS snapshot_id")
+    mentions = (granted, repository["snapshot_roots"], memberships(job.documents))
+    mentioned = union_all(rows.select("snapshot_id") for rows in mentions).distinct()
+    # A claimed snapshot that is not in the catalog is still being created, or was withdrawn before.
+    departed = mentioned.join(union_all([catalog, claims(job.workspace)]), "snapshot_id", "left_anti")
+    _withdraw(repository, union_all([catalog.where(is_named), departed]), RETIRED)
 
-    trimmed = materialize(trim_memberships(job.documents, live))
-    changed = trimmed.drop("removed_count")
-    remaining = put_documents(job.documents, changed).where(f"{DELETED} IS NOT TRUE").drop(DELETED)
-    job.commit(IndexChange(remaining, changed))
+    trimmed = materialize(trim_memberships(job.documents, catalog.where(~is_named)))
+    job.commit(change_documents(job.documents, trimmed.drop("removed_count")))
 
     unchanged = job.documents.selectExpr("root_id", "snapshot_ids", "0L AS removed_count", "'unchanged' AS outcome")
     outcome = F.when(F.col(DELETED), "deleted").otherwise("trimmed").alias("outcome")
     return put_documents(unchanged, trimmed.select("root_id", "snapshot_ids", "removed_count", outcome))
+
+
+def delete_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, snapshot_ids: Sequence[str] | DataFrame
+) -> DataFrame:
+    """Withdraw snapshots by id, whether live, retired or half created, and erase their written tables.
+
+    Each id is returned as ``deleted`` with its ``removed_rows``, also when a run is repeated, or as ``not_found``.
+    The dataset and the file catalog stay as they are. The library removes no file that an earlier run wrote.
+    Those that hold erased rows are no longer read, and the report ``files_to_remove`` lists them.
+    """
+    job = SampleIndexJob(spark, data_dir, output_dir)
+    workspace, withdrawals = job.workspace, Withdrawals(job.workspace)
+    if not isinstance(snapshot_ids, DataFrame):
+        snapshot_ids = _listed(spark, "snapshot_id", snapshot_ids)
+    requested = materialize(snapshot_ids.select("snapshot_id").dropna().distinct())
+
+    known = union_all([job.repository["snapshots"], claims(workspace), withdrawals.read()])
+    known = known.select("snapshot_id", "snapshot_name", "asset_name").dropna(subset=["snapshot_name"])
+    found = materialize(known.join(requested, "snapshot_id", "left_semi").distinct())
+    sizes = snapshots.count_stored_rows(workspace, found).groupBy("snapshot_id")
+    sized = found.join(sizes.agg(F.sum("row_count").alias("removed_rows")), "snapshot_id", "left").fillna(0)
+    _withdraw(job.repository, sized, ERASED)
+
+    left = _listed(spark, "file_path", snapshots.erase_snapshots(workspace, found))
+    workspace.report("files_to_remove").upsert(left, ["file_path"])
+    trimmed = materialize(trim_memberships(job.documents, found, keep=False).drop("removed_count"))
+    job.commit(change_documents(job.documents, trimmed))
+
+    erased = withdrawals.read().where(F.col("withdrawal") == ERASED)
+    outcomes = requested.join(erased, "snapshot_id", "left")
+    return outcomes.select("snapshot_id", F.coalesce("withdrawal", F.lit("not_found")).alias("outcome"), "removed_rows")
+
+
+def _withdraw(repository: Repository, entries: DataFrame, withdrawal: str) -> None:
+    """Note the withdrawal and end access. Whatever an earlier one that stopped has left is taken out as well."""
+    catalog, roots, _ = repository.writable("snapshots", "snapshot_roots", "policies")
+    withdrawals = Withdrawals(repository.workspace)
+    withdrawals.record(entries, withdrawal)
+    repository.policies().close(withdrawals.read())
+    for table in (catalog, roots):
+        listed = table.read().select("snapshot_id").distinct().join(withdrawals.read(), "snapshot_id", "left_semi")
+        table.upsert(listed.withColumn(DELETED, F.lit(True)), ["snapshot_id"])
+
+
+def _listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    if isinstance(values, str):
+        raise TypeError(f"expected a list of values for {name}, not the text {values!r}")
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
+
+
+def delete_stored_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, created_before: datetime = RETENTION_START
+) -> DataFrame:
+    """Store the sample snapshots, delete the old ones and those missing from the catalog, and show what is left.
+
+    Every snapshot is counted in the stored tables and the index, so the result shows that a deleted one keeps
+    nothing and that the others lose nothing.
+    """
+    repository = Repository(spark, data_dir, output_dir)
+    root, stored = repository.workspace.root, repository.sample_snapshots()
+    with scratch_scope(spark):
+        run_concurrently(spark, *(partial(cut_catalogued, repository, asset) for asset in SAMPLE_ASSETS))
+
+    listed = repository["snapshot_roots"].select("snapshot_id").distinct()
+    absent = listed.join(union_all([repository["snapshots"], claims(repository.workspace)]), "snapshot_id", "left_anti")
+    begun = Withdrawals(repository.workspace).read().where(F.col("withdrawal") == ERASED)
+    ids = union_all([stored.where(F.col("created_at") < instant(created_before)), absent, begun])
+    outcomes = delete_snapshots(spark, data_dir, root, snapshot_ids=ids)
+
+    outcomes = outcomes.join(stored.select("snapshot_id"), "snapshot_id", "full").fillna("kept", "outcome")
+    counted = _with_counts(repository, outcomes, related_rows="table_name <> 'sample_info'")
+    is_known = F.col("outcome") != "not_found"
+    figures = ("removed_rows", "sample_rows", "related_rows", "doc_count")
+    return counted.select("snapshot_id", "outcome", *(F.when(is_known, F.zeroifnull(n)).alias(n) for n in figures))
+
+
+def audit_stored_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, snapshot_names: Sequence[str] = ("open_release",)
+) -> DataFrame:
+    """Audit the written index as it is stored, after retiring snapshots, and after resuming its indexing."""
+    job = SampleIndexJob(spark, data_dir, output_dir)
+    job.repository.writable("snapshots", "snapshot_roots", "policies")
+    audit = partial(audit_index, spark, data_dir, job.workspace.root, index_path=job.written_index().path)
+    stages = {"stored": audit()}
+    retire_snapshots(spark, data_dir, job.workspace.root, snapshot_names)
+    stages["retired"] = audit()
+    resume_indexing(spark, data_dir, job.workspace.root)
+    return union_labelled(stages | {"resumed": audit()}, "stage_name")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from cohortspark.operators.access import GRANTS_READING, deciding_changes, reader_grants
+from cohortspark.operators.policies import Policies
+from cohortspark.sources.scratch import materialize
 from cohortspark.sources.tables import DELETED, StoredTable
 from cohortspark.sources.workspace import Workspace
 from cohortspark.streaming.feed import catch_up
@@ -12,22 +14,24 @@ def maintain_grants(changes: DataFrame, workspace: Workspace, policies: DataFram
     """Keep the table ``reader_grants``, starting from ``policies``, with the change that decided each grant.
 
     Spark's state store holds the newest change of every grant, revoked ones included, so a late ``add``
-    never undoes a newer ``remove``. A batch writes only the grants that it touches.
+    never undoes a newer ``remove``. A batch writes only the grants that it touches, and first to the
+    workspace's policies, so that the next search follows it.
     """
-    table = workspace.table("reader_grants")
+    in_force, table = Policies(workspace), workspace.table("reader_grants")
     undecided = ["bigint(NULL) AS last_change_id", "timestamp(NULL) AS last_changed_at"]
-    table.create(reader_grants(policies).distinct().selectExpr("*", *undecided))
-
-    decided = deciding_changes(changes.where(GRANTS_READING)).selectExpr(
-        "member_email",
-        "resource_id AS snapshot_id",
-        "change_id AS last_change_id",
-        "changed_at AS last_changed_at",
-        f"change_kind = 'remove' AS {DELETED}",
-    )
-
-    def apply(touched: DataFrame, _: int) -> None:
-        table.upsert(touched.hint("rebalance"), ["member_email", "snapshot_id"])
-
-    catch_up(decided, workspace, "reader_grants", apply, "update")
+    table.create(reader_grants(in_force.table.create(policies)).distinct().selectExpr("*", *undecided))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        touched = materialize(batch.hint("rebalance"))
+        in_force.apply_log(touched)
+        decided = touched.selectExpr(
+            "member_email",
+            "resource_id AS snapshot_id",
+            "change_id AS last_change_id",
+            "changed_at AS last_changed_at",
+            f"change_kind = 'remove' AS {DELETED}",
+        )
+        table.upsert(decided, ["member_email", "snapshot_id"])
+
+    catch_up(deciding_changes(changes.where(GRANTS_READING)), workspace, "reader_grants", apply, "update")
     return table

@@ -1,0 +1,88 @@
+"""What the state store remembers of a root: its last delete, and its distinct adds since.
+
+A late delete may fall between two adds of one snapshot, and then the second counts. So repeated adds have to
+be kept too. Those of a very busy root are handed out to be stored elsewhere, which bounds its state by the size
+of its document.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+MAX_KEPT_REPEATS = 1_000
+
+# What a note says of its event: an add that arrived in this batch, an earlier one that gives a membership, one that
+# leaves the state, a delete that is now the last, and a delete after which the adds that left the state are needed.
+NEW, KEPT, SPILLED, DELETE, RECALL = "new", "kept", "spilled", "delete", "recall"
+
+_NOTE = ["root_id", "note", "event_seq", "snapshot_id", "micros"]
+_NOTE_SCHEMA = "root_id string, note string, event_seq bigint, snapshot_id string, micros bigint"
+_STATE_SCHEMA = """last_delete bigint, last_spilled bigint, recalls boolean,
+    event_seqs array<bigint>, snapshot_ids array<string>, micros array<bigint>"""
+_NEVER = -(2**63)
+
+# The event_seq, the snapshot and the time of publication.
+Add = tuple[int, str, int]
+
+
+@dataclass
+class RootState:
+    last_delete: int = _NEVER
+    last_spilled: int = _NEVER
+    recalls: bool = False
+    adds: set[Add] = field(default_factory=set)
+
+    def take(self, adds: Iterable[Add], deletes: Iterable[int]) -> set[Add]:
+        """Take in events in any order, and return the adds that are neither known nor outdated."""
+        if (latest := max(deletes, default=_NEVER)) > self.last_delete:
+            self.last_delete, self.recalls = latest, self.last_spilled > latest
+            self.adds = {add for add in self.adds if add[0] > latest}
+        new = {add for add in adds if add[0] > self.last_delete} - self.adds
+        self.adds |= new
+        return new
+
+    def firsts(self) -> set[Add]:
+        """The first add of each snapshot."""
+        return set({add[1]: add for add in sorted(self.adds, reverse=True)}.values())
+
+    def spill(self, max_repeats: int) -> set[Add]:
+        """Give up the repeated adds if there are too many."""
+        if len(self.adds) <= max_repeats or len(repeats := self.adds - self.firsts()) <= max_repeats:
+            return set()
+        self.adds -= repeats
+        self.last_spilled = max(self.last_spilled, max(repeats)[0])
+        return repeats
+
+
+def track_roots(events: DataFrame, max_repeats: int = MAX_KEPT_REPEATS) -> DataFrame:
+    """A stream of adds and deletes as events with a ``note``, for the roots whose state a batch changes."""
+
+    def track(key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+        state = RootState(*stored.get[:3], set(zip(*stored.get[3:]))) if stored.exists else RootState()
+        deleted_before, has_new, notes = state.last_delete, False, []
+        for frame in frames:
+            if notes:
+                yield pd.DataFrame(notes, columns=_NOTE)
+            rows = frame.to_numpy(object).tolist()
+            new = state.take((tuple(row[2:]) for row in rows if row[1]), (row[2] for row in rows if not row[1]))
+            has_new |= bool(new)
+            notes = [(*key, NEW, *add) for add in new] + [(*key, SPILLED, *add) for add in state.spill(max_repeats)]
+        if has_new or state.last_delete > deleted_before:
+            notes += [(*key, KEPT, *add) for add in state.firsts() - new]
+            marks = {DELETE: state.last_delete > deleted_before, RECALL: state.recalls}
+            notes += [(*key, note, state.last_delete, "", 0) for note, applies in marks.items() if applies]
+            lists = [[add[part] for add in state.adds] for part in range(3)]
+            stored.update((state.last_delete, state.last_spilled, state.recalls, *lists))
+            yield pd.DataFrame(notes, columns=_NOTE)
+
+    narrow = events.selectExpr(
+        "root_id", "event_kind = 'add' AS is_add", "event_seq", "snapshot_id", "unix_micros(published_at) AS micros"
+    )
+    notes = narrow.groupBy("root_id").applyInPandasWithState(
+        track, _NOTE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return notes.withColumn("published_at", F.timestamp_micros("micros")).drop("micros")

@@ -1,11 +1,12 @@
 """Plain Python versions of the jobs whose result SQL cannot state. Each takes the rows of the tables it reads."""
 
+import base64
 import csv
 import hashlib
 import io
 import json
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import UTC, datetime
 
 from cohortspark.plans.ingest import declarations
@@ -183,16 +184,15 @@ def ingest_lab_json(source_objects):
 
 
 def ingest_undeclared_tsv(source_objects):
-    def names(header):
-        return sorted({name.replace("# ", "").replace(" ", "").lower() for name in header} - {""})
+    value = r"-?[0-9]{1,18}(\.[0-9]+)?|[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|'--|null"
 
-    def has_number(listed):
-        return any(re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]+)?", name) for name in listed)
+    def has_header(file):
+        names, *lines = ([cell.strip(" ") for cell in line] for line in file)
+        recurs = any(name == cell != "" for line in lines if line != names for name, cell in zip(names, line))
+        return any(names) and not recurs and not any(re.fullmatch(value, name) for name in names)
 
-    files, spellings, records = list(map(tab_separated, files_of(source_objects, "case"))), [], []
-    counts = Counter(tuple(names(header)) for header, *_ in files if names(header))
-    usual = min(counts, key=lambda listed: (has_number(listed), -counts[listed], listed), default=())
-    for header, *lines in (file for file in files if set(names(file[0])) & set(usual)):
+    spellings, records = [], []
+    for header, *lines in filter(has_header, map(tab_separated, files_of(source_objects, "case"))):
         spellings += [(position, name) for position, name in enumerate(header) if name.strip(" ")]
         records += [dict(zip(header, cells + [None] * len(header))) for cells in lines]
     rows, columns = [{} for _ in records], {}
@@ -249,6 +249,37 @@ def directory_checksums(file_catalog):
     return rows
 
 
+def load_and_link_files(source_objects, file_catalog, file_loads):
+    files, line_id = {file["file_path"]: file for file in file_catalog}, 0
+    for source in sorted(source_objects, key=lambda source: source["source_path"]):
+        folder, _, name = source["source_path"].partition("/bam/")
+        if folder == "gs://intake.example" and "." in name and (path := f"/bam_files/{name}") not in files:
+            line_id += 1
+            line = {"job_id": "intake", "line_id": line_id, "target_path": path}
+            h = hashlib.sha256(json.dumps(line, separators=(",", ":"), ensure_ascii=False).encode()).hexdigest()
+            md5 = base64.b64decode(source["md5_base64"] or "")
+            files[path] = {
+                "file_id": f"{h[:8]}-{h[8:12]}-8{h[12:15]}-a{h[15:18]}-{h[18:30]}",
+                "file_path": path,
+                "load_tag": "bam-intake",
+                "size_bytes": source["size_bytes"],
+                "checksums": [{"checksum_type": "md5", "checksum": md5.hex()}] if len(md5) == 16 else [],
+                "sample_id": name.partition(".")[0],
+            }
+    removed = {line["file_id"] for line in file_loads if line["load_tag"] == "nightly-sync"}
+    remaining, sizes = [file for file in files.values() if file["file_id"] not in removed], defaultdict(int)
+    for file in remaining:
+        path, shown = file["file_path"], ("file_id", "load_tag", "size_bytes", "sample_id")
+        yield {"object_path": path, "file_type": "file", "md5": md5_of(file)} | {name: file.get(name) for name in shown}
+        while path:
+            path = path.rpartition("/")[0]
+            sizes[path or "/"] += file["size_bytes"]
+    checksums = {row["dir_path"]: row["dir_md5"] for row in directory_checksums(remaining)}
+    for path, size in sizes.items():
+        figures = {"object_path": path, "file_type": "directory", "size_bytes": size, "md5": checksums.get(path)}
+        yield figures | dict.fromkeys(["file_id", "load_tag", "sample_id"])
+
+
 def lookup_snapshot_files(snapshots, snapshot_roots, sample_info, file_catalog, file_loads, policies):
     samples, loaded = {row["sample_id"] for row in sample_info}, {row["file_id"] for row in file_loads}
     of_alignments = {row["snapshot_id"] for row in snapshots if row["asset_name"] == "sample_bam"}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.model import FLOAT, INTEGER, STRING
-from cohortspark.operators import indexing
+from cohortspark.operators import indexing, lookups
 from cohortspark.operators.access import visible_to
 from cohortspark.operators.documents import column_builder, json_builder, provenance_builder
 from cohortspark.operators.index import Index, dump_documents
@@ -19,7 +19,18 @@ from cohortspark.plans.indexing.snapshots import index_snapshots_keep, index_sna
 from cohortspark.plans.repository import ANALYST
 from cohortspark.plans.search.cohorts import search_stored_index
 from cohortspark.plans.search.ranking import rank_bm25
-from tests.support import at, column, executed_plan, frame, policies_of, read_rows, tuples, write_tables, written_rows
+from tests.support import (
+    at,
+    column,
+    executed_plan,
+    frame,
+    policies_of,
+    read_rows,
+    rows_scanned,
+    tuples,
+    write_tables,
+    written_rows,
+)
 
 NOW = at(2025, 1, 1)
 INDEX = "root_id string, snapshot_ids array<string>"
@@ -136,6 +147,27 @@ def test_a_written_index_keeps_its_mapping_through_changes(spark, tmp_path):
         index.put(frame(spark, "root_id string, colour int", []))
 
 
+def test_a_fetch_by_id_skips_nearly_all_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "ROW_GROUP_BYTES", 32 << 10)
+    documents = spark.range(100_000).selectExpr("string(id * 7919 % 100000 * 2) AS root_id", "md5(string(id)) AS notes")
+    index = Index(spark, tmp_path).create({}, documents)
+    index.put(documents.where("root_id LIKE '%4'").withColumn("notes", F.upper("notes")))
+    index.delete(frame(spark, "root_id string", [("20000",)]))
+
+    def fetch(ids) -> tuple[list[str], int]:
+        before = rows_scanned(spark)
+        return column(index.fetch(ids), "root_id"), rows_scanned(spark) - before
+
+    scattered = [str(n) for n in range(0, 200_000, 20_000)] + ["14", "5554"]
+    found, scanned = fetch(scattered)
+    assert found == sorted(set(scattered) - {"20000"}) and 0 < scanned < 15_000
+    # Odd ids lie inside the ranges of the row groups, so only the Bloom filters can rule them out.
+    found, scanned = fetch([str(n) for n in range(1, 200_000, 40_000)])
+    assert found == [] and scanned < 1000
+    joined = lookups.Keys(frame(spark, "root_id string", [("14",), ("14",), ("1",), (None,)]), "root_id", max_inline=1)
+    assert fetch(joined)[0] == ["14"]
+
+
 def test_fields_that_bodies_bring(spark, tmp_path):
     index = Index(spark, tmp_path).create({"depth": keyword(FLOAT)}, frame(spark, INDEX, [("old", [])]))
     bodies = [

@@ -8,7 +8,7 @@ import pytest
 
 from cohortspark.model import FLOAT, INTEGER, STRING, TIMESTAMP, Table, array_of
 from cohortspark.operators import cleaning
-from cohortspark.operators.loading import load_table, merge_loads
+from cohortspark.operators.loading import latest_versions, load_table, merge_loads
 from cohortspark.plans.ingest.dataset import FILE_DIRECTORIES, STEPS, ingest_whole_dataset
 from cohortspark.plans.ingest.tables import copy_table_through_json, upsert_sample_json
 from cohortspark.plans.repository import INTAKE_BUCKET, Repository
@@ -16,7 +16,19 @@ from cohortspark.sources.json_formats import JsonLines
 from cohortspark.sources.tables import Progress, StoredTable
 from cohortspark.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import Stopped, at, column, frame, inline_files, read_rows, stop_at_call, tuples, write_tables
+from tests.support import (
+    Stopped,
+    at,
+    column,
+    frame,
+    inline_files,
+    read_rows,
+    stop_at_call,
+    stop_at_table,
+    tuples,
+    write_tables,
+    written_rows,
+)
 
 PAIR = Table("pair", {"name": STRING, "n": INTEGER}, primary_key=["name"])
 
@@ -64,22 +76,25 @@ def test_wrong_requests_are_refused(spark, workspace):
             Table("table", columns)
 
 
-def test_any_number_of_loads_are_merged_one_by_one_and_survive_a_stop(spark, workspace):
-    rows = [("a", f"load-{n:x}", n) for n in range(16)] + [("a", f"load-x{n}", n) for n in range(4)]
-    rows += [("b", "load-0", 0), ("b", "load-3", 3), ("b", "load-3", 3)]
-    loads = frame(spark, "id string, load_tag string, n int", [*rows, (None, "load-1", 1), ("c", "load-4", None)])
+def test_any_number_of_loads_are_merged_in_any_order_and_survive_a_stop(spark, workspace):
+    rows = [("a", f"load-{n:03d}", n) for n in range(200)]
+    rows += [("b", "load-000", 0), ("b", "load-003", 3), ("b", "load-003", 3), (None, "load-001", 1)]
+    loads = frame(spark, "id string, load_tag string, n int", [*rows, ("c", "load-004", None)])
     table, quarantine = workspace.table("records"), workspace.quarantine("records")
+    others = [("b", "load-000", 0, 1), ("c", "load-004", None, 1)]
 
-    # The quarantine and twelve loads are written before the stop.
-    with stop_at_call(StoredTable, "upsert", 14), pytest.raises(Stopped):
+    merge_loads(table, quarantine, loads.where("load_tag < 'load-012' OR load_tag = 'load-150'"), ["id"])
+    with stop_at_table("tables/records"), pytest.raises(Stopped):
         merge_loads(table, quarantine, loads, ["id"])
-    assert tuples(table.read()) == [("a", "load-b", 11, 12), ("b", "load-0", 0, 1), ("c", "load-4", None, 1)]
+    assert tuples(latest_versions(table.read(), ["id"])) == [("a", "load-150", 150, 13), *others]
     for _ in range(2):
-        merge_loads(table, quarantine, loads, ["id"])
-        assert tuples(table.read()) == [("a", "load-x3", 3, 20), ("b", "load-0", 0, 1), ("c", "load-4", None, 1)]
+        assert tuples(merge_loads(table, quarantine, loads, ["id"])) == [("a", "load-199", 199, 200), *others]
+    assert tuples(latest_versions(table.read(), ["id"], as_of="load-011")) == [("a", "load-011", 11, 12), *others]
     assert tuples(quarantine.read(), "id", "reason") == [
         (None, "null key"), ("b", "repeated key"), ("b", "repeated key")
     ]
+    # Each row is written once, apart from the write that stopped.
+    assert written_rows(table.folder.path) == [15, 187, 187, 0]
 
 
 def test_whole_ingest_resumes_without_loading_anything_twice(spark, data_root, tmp_path):
@@ -141,13 +156,27 @@ def test_files_without_a_declared_table(spark):
     headed = ["Case ID\t# Genes\na\t 1\tsurplus\n\nshort", "Depth\tgenes\t\n2.5\t7\t", ""]
     files = inline_files(spark, *headed, *headerless)
     raw, left_out = cleaning.read_delimited(files)
-    assert left_out.count() == len(headerless) and ("3", "case 0\t0") in tuples(left_out)
+    assert left_out.count() == len(headerless) and ("3", "case 0\t0", "holds a value") in tuples(left_out)
     assert raw.columns == ["Case ID", "Depth", "# Genes", "genes"]
     merged = cleaning.normalize_headers(raw)
     assert merged.columns == ["CaseID", "Depth", "Genes"]
     assert tuples(merged) == [(None, "2.5", "7"), ("a", None, " 1"), ("short", None, None)]
 
 
+def test_each_file_is_judged_by_its_own_first_line(spark):
+    valid = ["id\tn\na\t1", "id\tn\nb\t2\nid\tn", "donor\tsex\nd\tfemale"]
+    headless = ["e\tmale\nf\tmale", "g\t2024-02-29", "h\t'--", " \t\ni\tj"]
+    raw, left_out = cleaning.read_delimited(inline_files(spark, *valid, *headless))
+    assert raw.columns == ["donor", "id", "n", "sex"] and ("d", None, None, "female") in tuples(raw)
+    assert dict(tuples(left_out, "source_path", "reason")) == {
+        "3": "a name recurs in its column", "4": "holds a value", "5": "holds a value", "6": "no names"
+    }
+    by_year = inline_files(spark, "site\t2023\t2024\nnorth\t1\t2")
+    assert cleaning.read_delimited(by_year, assume_headers=True)[0].columns == ["site", "2023", "2024"]
+    with pytest.raises(ValueError, match="different headers"):
+        cleaning.read_delimited(by_year, assume_headers=True, max_columns=2)
+
+
 def test_codes_with_leading_zeros_stay_text(spark):
     raw = frame(spark, "code string, n string", [("007", "0"), ("07", "0.5"), ("7", "-0.25")])
     typed = cleaning.coerce_numbers(raw)
