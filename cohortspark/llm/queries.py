@@ -101,14 +101,20 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes, and give each document's counts and a checksum of the rest."""
-    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """Remove every repeated string of 400 bytes, and give each document's counts and a checksum of the rest.
+
+    A repeated passage of over 50 words is often shorter than that and then stays, so all of those are counted too.
+    """
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400, passage_words=51)
+    passage_bytes = F.aggregate("passages", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_repeated_passages"),
+        passage_bytes.cast("long").alias("n_repeated_passage_bytes"),
     )
 
 

@@ -1,15 +1,20 @@
 """Removing long repeated byte strings with run-length Burrows-Wheeler indexes."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortspark.llm.kernels.arrays import merge_spans, owners_of
+from cohortspark.llm.kernels.arrays import merge_spans, owners_of, ragged
 from cohortspark.llm.kernels.run_length_index import build_index, matching_statistics
 from cohortspark.llm.kernels.texts import Texts
-from cohortspark.llm.support.anchors import SHARD_BYTES, SPANS, Windows, list_spans, read_spans, with_repeats
+from cohortspark.llm.support.anchors import SHARD_BYTES, SPANS, Windows, find_repeats, list_spans, read_spans
 from cohortspark.llm.support.batches import struct, text_function
-from cohortspark.llm.support.rows import text_bytes, with_fields
+from cohortspark.llm.support.rows import attach, document_key, text_bytes, with_fields
+from cohortspark.llm.support.steps import store
+
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def remove_repeated_bytes(
@@ -18,6 +23,7 @@ def remove_repeated_bytes(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte of a ``min_bytes`` string that also starts anywhere else, the first occurrence included.
 
@@ -29,24 +35,54 @@ def remove_repeated_bytes(
     and ``spans``, the maximal removed ranges. A null text is empty. Every row counts as an occurrence, so
     a repeated row loses all of a text of ``min_bytes`` or more.
     Texts of any length are read whole, other columns pass through, and an empty table stays empty.
+
+    Many words can be few bytes. With ``passage_words``, each row also gains ``passages``: the maximal ranges in
+    which every so many words also occur elsewhere, whatever white space divides them. They are found in the same
+    way, at about twice the cost in all, and are reported but not removed.
     """
+    find = partial(find_repeats, docs, id_column=id_column, text_column=text_column, shard_bytes=shard_bytes)
+    key, seeds = document_key(id_column, text_column), (max(1, min_bytes // 3), min_bytes - min_bytes // 12)
+    found = find(Windows(False, min_bytes, seeds), partial(_long_strings, min_bytes=min_bytes))
+    if passage_words is not None:
+        windows = Windows(True, passage_words, (max(1, passage_words // 3), passage_words - passage_words // 12))
+        passages = find(windows, partial(_long_passages, min_words=passage_words))
+        found = store(found.join(passages.withColumnRenamed("spans", "passages"), list(key), "full"))
+
+    lists = found.drop(*key).columns
+    returns = ", ".join(["kept_bytes binary, n_bytes long", *(f"{name} {SPANS}" for name in lists)])
+    cut = text_function(partial(_cut_bytes, names=lists), returns)
+    return with_fields(attach(docs, key, found), cut(text_bytes(text_column), *lists))
+
+
+def _longest_matches(pieces: Texts, copies: np.ndarray) -> np.ndarray:
+    """A piece that stands for several is indexed once, for others to match, and matches its own copies whole."""
+    statistics = matching_statistics(build_index(pieces), pieces, np.flatnonzero(copies == 1))
+    copied = np.flatnonzero(copies > 1)
+    owners, before_end = ragged(np.diff(pieces.offsets)[copied])
+    statistics[pieces.offsets[copied + 1][owners] - 1 - before_end] = before_end + 1
+    return statistics
+
+
+def _long_strings(pieces: Texts, copies: np.ndarray, min_bytes: int) -> Spans:
+    statistics = _longest_matches(pieces, copies)
+    starts = np.flatnonzero((statistics >= min_bytes) & (np.diff(statistics, prepend=0) >= 0))
+    return merge_spans(owners_of(pieces.offsets, starts), starts, starts + statistics[starts])
 
-    def mark_long_matches(pieces: Texts, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # A piece that stands for several is indexed once, for others to match, and matches its own copies whole.
-        statistics = matching_statistics(build_index(pieces), pieces, np.flatnonzero(copies == 1))
-        statistics[pieces.offsets[:-1][copies > 1]] = np.diff(pieces.offsets)[copies > 1]
-        starts = np.flatnonzero((statistics >= min_bytes) & (np.diff(statistics, prepend=0) >= 0))
-        return merge_spans(owners_of(pieces.offsets, starts), starts, starts + statistics[starts])
 
-    windows = Windows(False, min_bytes, (max(1, min_bytes // 3), min_bytes - min_bytes // 12))
-    marked = with_repeats(docs, windows, mark_long_matches, id_column, text_column, shard_bytes)
-    cut = text_function(_cut_bytes, f"kept_bytes binary, n_bytes long, spans {SPANS}")
-    return with_fields(marked, cut(text_bytes(text_column), "spans"))
+def _long_passages(pieces: Texts, copies: np.ndarray, min_words: int) -> Spans:
+    """Every word is indexed as its number, in digits of one width. Only a first digit has the high bit set."""
+    words = pieces.words()
+    numbers = pieces.numbers(words.starts, words.ends)
+    width = int(numbers.max()).bit_length() // 7 + 1
+    digits = (numbers[:, None] >> 7 * np.arange(width) & 0x7F).astype(np.uint8)
+    digits[:, 0] |= 0x80
+    matched = _longest_matches(Texts(digits.ravel(), words.offsets * width), copies)[::width] // width
+    firsts = np.flatnonzero(matched >= min_words)
+    return merge_spans(owners_of(words.offsets, firsts), words.starts[firsts], words.ends[firsts + matched[firsts] - 1])
 
 
-def _cut_bytes(array: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+def _cut_bytes(array: pa.Array, *lists: pa.ListArray, names: list[str]) -> pa.StructArray:
     texts = Texts.of(array)
-    removed = read_spans(texts, spans)
-    return struct(
-        kept_bytes=texts.without(*removed).arrow(), n_bytes=np.diff(texts.offsets), spans=list_spans(texts, *removed)
-    )
+    merged = {name: read_spans(texts, spans) for name, spans in zip(names, lists)}
+    listed = {name: list_spans(texts, *spans) for name, spans in merged.items()}
+    return struct(kept_bytes=texts.without(*merged["spans"]).arrow(), n_bytes=np.diff(texts.offsets), **listed)

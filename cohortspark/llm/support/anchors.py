@@ -62,6 +62,14 @@ def with_repeats(
     docs: DataFrame, windows: Windows, matcher: Matcher, id_column: str, text_column: str, shard_bytes: int
 ) -> DataFrame:
     """Add ``spans``, the overlapping byte ranges that ``matcher`` marks and all but the first of identical pieces."""
+    found = find_repeats(docs, windows, matcher, id_column, text_column, shard_bytes)
+    return attach(docs, document_key(id_column, text_column), found)
+
+
+def find_repeats(
+    docs: DataFrame, windows: Windows, matcher: Matcher, id_column: str, text_column: str, shard_bytes: int
+) -> DataFrame:
+    """The ``spans`` of :func:`with_repeats` alone, by the ``id`` and ``version`` of the documents that have any."""
     key = document_key(id_column, text_column)
     texts = docs.select(*key.values(), F.lit(0), F.lit(1).cast("long"), text_bytes(text_column))
     texts = texts.toDF(*_PLACE, "copies", "text")
@@ -82,7 +90,7 @@ def with_repeats(
 
     spans.append(_match(union_all(sharded), matcher))
     listed = union_all(spans).groupBy(*key).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return attach(docs, key, store(listed))
+    return store(listed)
 
 
 def read_spans(texts: Texts, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -41,7 +41,7 @@ def test_query_equals_its_sql(spark, data_root, query):
 def test_byte_string_digests(spark, small):
     docs = read_rows(small, "documents")
     texts = [row["text"].encode() for row in docs]
-    found = {row["doc_id"]: tuple(row.values())[1:] for row in dicts(queries.dedup_byte_strings(spark, small))}
+    found = {row["doc_id"]: tuple(row.values())[1:5] for row in dicts(queries.dedup_byte_strings(spark, small))}
     for row, text, covered in zip(docs, texts, covered_bytes(texts, 400)):
         kept = hashlib.sha256(np.frombuffer(text, np.uint8)[~covered]).hexdigest()
         runs = np.diff(covered, prepend=False, append=False).sum() // 2

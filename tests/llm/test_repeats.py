@@ -1,5 +1,6 @@
 """Both removals of repeated spans, against listing every window."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -85,6 +86,23 @@ def test_all_occurrences_of_a_byte_string_go(spark, shard_bytes):
         assert [edge for span in row["spans"] for edge in span.values()] == edges.tolist()
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 500], ids=["roomy", "crowded"])
+def test_passages_of_many_words_are_reported_however_few_their_bytes(spark, shard_bytes):
+    short = [f"s{n}" for n in range(52)]
+    corpus = [*CORPUS, " ".join(short[:51]), "\n".join(short), "x" + " ".join(short[:51]), " ".join(short[1:]) + "x"]
+    rows = by_id(remove_repeated_bytes(documents(spark, corpus), shard_bytes=shard_bytes, passage_words=51))
+    found = [list(re.finditer(rb"\S+", (text or "").encode())) for text in corpus]
+    windows = [[words[n : n + 51] for n in range(len(words) - 50)] for words in found]
+    counts = Counter(b" ".join(word[0] for word in window) for own in windows for window in own)
+    for row, own in zip(rows, windows, strict=True):
+        covered = np.zeros(row["n_bytes"], bool)
+        for window in (window for window in own if counts[b" ".join(word[0] for word in window)] > 1):
+            covered[window[0].start() : window[-1].end()] = True
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+        assert [edge for span in row["passages"] for edge in span.values()] == edges.tolist()
+    assert [(len(row["passages"]), row["spans"]) for row in rows[-4:]] == [(1, []), (1, []), (0, []), (0, [])]
+
+
 def test_repeated_rows_and_null_ids(spark):
     first, second = prose(1, 100), prose(2, 100)
     rows = [(None, first), (1, first), (2, second), (2, second), (3, prose(3, 100)), (3, prose(4, 100))]
