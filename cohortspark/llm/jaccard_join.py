@@ -1,26 +1,29 @@
 """Joining documents on the Jaccard similarity of their word shingles, through a MinHash LSH forest."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.kernels.arrays import run_bounds
 from cohortspark.llm.kernels.lsh_forest import Forest
-from cohortspark.llm.kernels.shingles import minhash, shingle_sets, similarities
+from cohortspark.llm.kernels.shingles import minhash, shingle_hashes, shingle_sets, similarities
 from cohortspark.llm.kernels.texts import Texts
 from cohortspark.llm.support import classes
 from cohortspark.llm.support.batches import map_batches, map_whole_groups, numbers, text_function
 from cohortspark.llm.support.rows import attach, digest, ordered_id, text_bytes
-from cohortspark.llm.support.steps import store
+from cohortspark.llm.support.steps import store, store_counted
+from cohortspark.operators.graph import connected_components
 
 # A task compares two blocks at a time, each of about so many texts or bytes at most.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2 << 20
+# A home of more blocks is crowded, and is first split by an exact filter.
+FEW_BLOCKS = 4
 _DIGIT_BYTES = 4
 
 
@@ -72,7 +75,11 @@ def text_classes(
     same_text = signed.groupBy("digest", "bytes", "signature")
     contents = store(same_text.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
 
-    visits = _plan_visits(contents, _match_prefixes(contents, forest), block_texts)
+    def split_crowd(crowd: DataFrame) -> DataFrame:
+        crowded = texts.drop("id").join(crowd, "digest", "left_semi").dropDuplicates(["digest"])
+        return _circles(crowded, forest.threshold, shingle_words)
+
+    visits = _plan_visits(contents, _match_prefixes(contents, forest), block_texts, split_crowd)
     visitors = texts.drop("id").dropDuplicates(["digest"]).join(visits, "digest")
     visitors = visitors.select("*", F.inline("visits")).drop("visits")
     tiles = classes.into_tiles(visitors, "home", F.pmod(F.xxhash64("digest"), "blocks"), F.col("blocks"))
@@ -104,18 +111,65 @@ def _match_prefixes(contents: DataFrame, forest: Forest) -> DataFrame:
     return map_batches(tries, match, "digest binary, tree int, node long, home long")
 
 
-def _plan_visits(contents: DataFrame, matches: DataFrame, block_texts: int) -> DataFrame:
+def _plan_visits(
+    contents: DataFrame, matches: DataFrame, block_texts: int, split_crowd: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Each candidate's ``nodes``, and its ``visits`` to their homes with the number of ``blocks`` that each needs."""
+
+    def measure(candidates: DataFrame) -> tuple[DataFrame, int]:
+        visits = candidates.select("digest", "bytes", F.explode(F.array_distinct("nodes.home")).alias("home"))
+        needed = F.least(F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / BLOCK_BYTES)), F.count("*"))
+        homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), needed.alias("blocks"))
+        homes, crowded = store_counted(homes.where("visitors > 1"), F.col("blocks") > FEW_BLOCKS)
+        return visits.join(homes, "home"), crowded
+
     listed = matches.groupBy("digest").agg(F.collect_list(F.struct("tree", "node", "home")).alias("nodes"))
     candidates = store(listed.join(contents.select("digest", "bytes", "copies"), "digest"))
-    visits = candidates.select("digest", "bytes", F.explode(F.array_distinct("nodes.home")).alias("home"))
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / BLOCK_BYTES))
-    homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), F.least(needed, F.count("*")).alias("blocks"))
-    sized = visits.join(store(homes.where("visitors > 1")), "home")
+    sized, crowded = measure(candidates)
+    if crowded:
+        crowd = sized.where(F.col("blocks") > FEW_BLOCKS).groupBy("digest").agg(F.collect_list("home").alias("crowded"))
+        crowd = store(crowd)
+        moving = candidates.join(crowd.join(split_crowd(crowd), "digest", "left"), "digest", "left")
+
+        def move(node: Column) -> Column:
+            within_circle = F.xxhash64(node["home"], F.coalesce("circle", "digest"))
+            home = F.when(F.array_contains("crowded", node["home"]), within_circle).otherwise(node["home"])
+            return node.withField("home", home)
+
+        candidates = store(moving.withColumn("nodes", F.transform("nodes", move)).select(*candidates.columns))
+        sized, _ = measure(candidates)
     planned = sized.groupBy("digest").agg(F.collect_list(F.struct("home", "blocks")).alias("visits"))
     return store(planned.join(candidates.drop("bytes"), "digest"))
 
 
+def _circles(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The ``circle`` of each ``digest`` that may be similar to another. Similar texts are always in the same one.
+
+    This is the prefix filter of Xiao, Wang, Lin and Yu (2008). With all shingles ordered from rare to common,
+    the first one that two similar texts share is early in both, and very early in the smaller. A template is
+    common, so pages that share nothing else stay apart.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> dict:
+        rows, hashes = shingle_hashes(Texts.of(batch["text"]), shingle_words)
+        return {"digest": batch["digest"].take(rows), "size": np.bincount(rows)[rows], "shingle": hashes}
+
+    def is_early(share: float) -> Column:
+        """Whether enough shingles follow one, itself included, for that share of the text to be common."""
+        return F.col("shared") - F.col("pos") >= F.col("size") * (share - 1e-9)
+
+    held = store(map_batches(texts, list_shingles, "digest binary, size int, shingle long"))
+    shared = held.join(store(held.groupBy("shingle").count().where("count > 1")), "shingle")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("ranked")
+    listed = shared.groupBy("digest", "size").agg(ranked, F.count("*").alias("shared"))
+    placed = listed.select("digest", "size", "shared", F.posexplode("ranked").alias("pos", "shingle"))
+    very_early = is_early(2 * threshold / (1 + threshold)).alias("very_early")
+    early = store(placed.where(is_early(threshold)).select("digest", "shingle", very_early))
+    hubs = store(early.where("very_early").groupBy("shingle").agg(F.min("digest").alias("src")))
+    edges = early.join(hubs, "shingle").selectExpr("src", "digest AS dst").distinct()
+    return connected_components(edges).selectExpr("node AS digest", "component AS circle")
+
+
 def _similar_pairs(batch: pa.RecordBatch, forest: Forest, shingle_words: int) -> np.ndarray:
     """The similar pairs of rows in each tile. A pair counts only at the home of the first tree in which it matches."""
     tiles, sides, homes = numbers(batch, "tile", "side", "home")

@@ -1,63 +1,50 @@
 """An LSH forest (Bawa, Condie and Ganesan, 2005), whose tries are kept as sorted lists of labels."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from cohortspark.llm.kernels.arrays import hash_pairs
 
-MAX_DEPTH = 16
-
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` prefix tries, in each of which a text is labelled with MinHash values of its own.
+    """``trees`` prefix tries, in each of which a text is labelled with ``depth`` MinHash values of its own.
 
-    Texts are candidates if their labels match in some tree. Recall is the chance that this happens to
-    a pair at the ``threshold``. Whole labels are as long as ``min_recall`` allows. The prefix that has to
-    match is then shortened, node by node, until it gives ``target_recall`` or would gather more than
-    ``max_node`` texts. That limit drops nobody: a crowded node only keeps its longer prefix.
+    Texts are candidates if their labels share a long enough prefix in some tree. Recall is the chance that
+    this happens to a pair at the ``threshold``. Matching starts with whole labels, and the prefix is shortened,
+    which merges neighbouring nodes, until it gives ``target_recall``. That holds in nodes of any size.
     """
 
     threshold: float = 0.8
     trees: int = 32
-    min_recall: float = 0.99999
-    target_recall: float = 1 - 1e-9
-    max_node: int = 4
+    depth: int = 7
+    target_recall: float = 0.99999
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.recall(1) < self.min_recall:
-            raise ValueError("the threshold is above 0 and at most 1, with enough trees for the least recall")
+        if not 0 < self.threshold <= 1 or self.depth < 1 or self.recall(1) < self.target_recall:
+            raise ValueError("the threshold is above 0 and at most 1, with enough trees for the recall")
 
     def recall(self, depth: int) -> float:
         return 1 - (1 - self.threshold**depth) ** self.trees
 
-    @property
-    def depth(self) -> int:
-        return max(depth for depth in range(1, MAX_DEPTH + 1) if self.recall(depth) >= self.min_recall)
-
     def match(self, labels: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows of a sorted slice of the forest that may share a node, with a hash of that node and its home.
 
         A row of ``labels`` is the tree's number and then the label. The home is the least of the node's
         ``names``, so the nodes of one set of texts mostly share it. The slice's first and last node may go
-        on in other slices. They are never shortened and are their own home, which all slices agree on.
+        on in other slices. They are their own home, which all slices agree on, so slicing changes no candidate.
         """
-        count = len(labels)
-        matched = np.append(0, np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1))
-        prefixes = [labels[:, 0].astype(np.uint64) + 1]
-        for digits in labels.T[1:]:
-            prefixes.append(hash_pairs(prefixes[-1], digits))
-
-        nodes, homes, shared = np.zeros(count, np.int64), np.zeros(count, np.int64), np.zeros(count, bool)
-        for depth in range(self.depth, 0, -1):
-            opens = matched <= depth
-            node = np.cumsum(opens) - 1
-            size, at_edge = np.bincount(node)[node], (node == 0) | (node == node[-1])
-            moves = (depth == self.depth) | ~at_edge & (size <= self.max_node)
-            prefix = prefixes[depth].view(np.int64)
-            home = np.where(at_edge, prefix, np.minimum.reduceat(names, np.flatnonzero(opens))[node])
-            nodes[moves], homes[moves], shared[moves] = prefix[moves], home[moves], (at_edge | (size > 1))[moves]
-            if self.recall(depth) >= self.target_recall:
-                break
-        return np.flatnonzero(shared), nodes[shared], homes[shared]
+        matched, depth = np.append(0, np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1)), self.depth
+        firsts = np.flatnonzero(matched <= depth)
+        while self.recall(depth) < self.target_recall:
+            depth -= 1
+            firsts = firsts[matched[firsts] <= depth]
+
+        nodes = reduce(hash_pairs, labels[firsts, 1 : depth + 1].T, labels[firsts, 0].astype(np.uint64) + 1)
+        nodes, sizes = nodes.view(np.int64), np.diff(firsts, append=len(labels))
+        homes, is_shared = np.minimum.reduceat(names, firsts), sizes > 1
+        homes[[0, -1]], is_shared[[0, -1]] = nodes[[0, -1]], True
+        rows = np.flatnonzero(np.repeat(is_shared, sizes))
+        return rows, np.repeat(nodes, sizes)[rows], np.repeat(homes, sizes)[rows]

@@ -19,6 +19,16 @@ def minhash(texts: Texts, width: int, count: int, seed: int) -> np.ndarray:
     return np.column_stack([np.minimum.reduceat(values * multiplier, offsets[:-1]) for multiplier in multipliers])
 
 
+def shingle_hashes(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and a hash of each of its distinct shingles. The hash is the same in every batch."""
+    words = texts.words()
+    hashes, offsets = _shingles(texts.hashes(words.starts, words.ends), words.offsets, width, hash_pairs)
+    numbers, _ = _shingles(texts.numbers(words.starts, words.ends) + 1, words.offsets, width, number_pairs)
+    rows = ragged(np.diff(offsets))[0]
+    distinct = np.unique(rows << 32 | numbers, return_index=True)[1]
+    return rows[distinct], hashes[distinct].view(np.int64)
+
+
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, numbered by their words and not by a hash, and where each text's begin."""
     words = texts.words()

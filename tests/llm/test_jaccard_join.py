@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,6 +8,7 @@ from cohortspark.llm.jaccard_join import drop_near_duplicates, link_similar
 from cohortspark.llm.kernels.lsh_forest import Forest
 from cohortspark.llm.kernels.shingles import minhash
 from cohortspark.llm.kernels.texts import Texts
+from cohortspark.llm.support import classes
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, classes_of, documents, edited, prose, with_clashes, words_of
 from tests.support import frame
 
@@ -62,14 +65,31 @@ def test_recall_at_the_threshold_is_as_the_forest_reckons():
     matched = np.cumprod(left == right, axis=2).sum(axis=2).max(axis=1)
     for length in range(1, depth + 1):
         assert (matched >= length).mean() == pytest.approx(forest.recall(length), abs=0.012)
-    assert matched.min() >= forest.depth
-
-
-def test_prefixes_are_shortened_only_in_sparse_nodes():
-    sparse = [[0, 1, 1, 1, 1, 1], [0, 1, 1, 1, 2, 2]]
-    crowded = [[0, 2, 2, 2, digit, 0] for digit in (1, 2, 3, 4, 4)]
-    labels = np.array([[0] * 6, *sparse, *crowded, [1] * 6], np.uint32)
-    rows, _, homes = Forest(max_node=4).match(labels, 100 + np.arange(len(labels)))
-    assert dict(zip(rows[1:-1].tolist(), homes[1:-1].tolist())) == {1: 101, 2: 101, 6: 106, 7: 106}
+    assert forest.recall(matched.min() + 1) < forest.target_recall
+
+
+@pytest.mark.parametrize("slice_rows", [1, 3, 100])
+@pytest.mark.parametrize("target_recall, depth", [(0.99, 7), (0.9999, 6), (0.99999, 5), (1 - 1e-9, 3)])
+def test_prefixes_are_shortened_until_the_recall_is_met_however_the_forest_is_sliced(target_recall, depth, slice_rows):
+    labels = np.unique(np.random.default_rng(0).integers(0, 2, (90, 8), np.uint32), axis=0).repeat(2, axis=0)[1:-1]
+    forest, meetings = Forest(target_recall=target_recall), {}
+    for first in range(0, len(labels), slice_rows):
+        own = labels[first : first + slice_rows]
+        rows, *places = forest.match(own, first + np.arange(len(own)))
+        meetings |= dict(zip(first + rows, zip(*places)))
+    for left, right in combinations(range(len(labels)), 2):
+        meet = left in meetings and meetings[left] == meetings.get(right)
+        assert meet == (labels[left] == labels[right])[: depth + 1].all()
     with pytest.raises(ValueError):
         Forest(trees=2)
+
+
+@pytest.mark.parametrize("own_words", [30, 16])
+def test_pages_that_only_share_a_template_are_not_compared(spark, monkeypatch, own_words):
+    tiled, into_tiles = [], classes.into_tiles
+    monkeypatch.setattr(classes, "into_tiles", lambda *how: tiled.append(into_tiles(*how).count()) or into_tiles(*how))
+    pages = [f"{prose(1, 100)} {prose(1000 + n, own_words, 10**5)}" for n in range(2000)]
+    copies = [f"{page} more" for page in pages[:100]]
+    rows = by_id(link_similar(documents(spark, pages + copies), block_texts=8))
+    assert [row["class_id"] for row in rows] == [*range(2000), *range(100)]
+    assert tiled[0] < 5 * len(rows)
