@@ -33,7 +33,10 @@ def pseudonymize(
 
 
 def restore(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS, text_column: str = "text") -> DataFrame:
-    """Undo :func:`pseudonymize` with the same key. A month or day of one digit comes back with two."""
+    """Undo :func:`pseudonymize` with the same key. A month or day of one digit comes back with two.
+
+    A card right beside other groups of four digits may be missed, if its pseudonym makes a valid card with them.
+    """
     return docs.withColumn(text_column, _permute_text(text_column, key, formats, inverse=True)["text"])
 
 
@@ -60,13 +63,17 @@ def _permute_text(text_column: str, key: bytes, formats: Sequence[Format], inver
         return using(F.coalesce(*kinds), of_kind)
 
     def assemble(found: Column) -> Column:
-        def rejoin(gap: Column, match: Column) -> Column:
-            return F.concat_ws("", gap, F.coalesce(match["pseudonym"], match["value"]))
+        def rejoin(gap: Column, parts: Column) -> Column:
+            return F.concat_ws("", gap, F.transform(parts, lambda part: F.coalesce(part["pseudonym"], part["value"])))
 
-        valid = F.filter(or_empty(found), lambda match: F.isnotnull(match["pseudonym"]))
+        valid = F.filter(F.flatten(or_empty(found)), lambda match: F.isnotnull(match["pseudonym"]))
         rewritten = F.array_join(F.zip_with(F.split(text, pattern), found, rejoin), "")
         listed = F.transform(valid, lambda match: match.dropFields("value"))
         return F.struct(F.when(F.size(valid) > 0, rewritten).otherwise(text).alias("text"), listed.alias("pii"))
 
+    def permute_parts(match: Column) -> Column:
+        divided = (kind.divide(match) for kind in formats if kind.divide)
+        return F.transform(F.coalesce(*divided, F.array(match)), permute)
+
     matches = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(pattern), 0))
-    return using(F.transform(matches, permute), assemble)
+    return using(F.transform(matches, permute_parts), assemble)

@@ -11,24 +11,61 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortspark.functions.arrays import using
+
 _FIRST_DAY = date(1900, 1, 1)
-# The factors of 73,049, the days from 1900 to 2099.
-_DAY_RADICES = [17, 4297]
+# From 1900 to 2099 there are 200 * 144 early days, which could be a month, and 200 * 221 + 7 * 7 late ones.
+_EARLY_DAYS, _YEARS, _EARLY_A_YEAR, _LATE_A_YEAR, _LEFT_OVER = 12, 200, 144, 221, 7
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _YEAR, _OCTET = r"(?:19|20)\d\d", r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# Four or more groups of four digits, none of which begins a date or a card of another layout.
+_GROUP = rf"(?!{_YEAR}[-/]\d\d?[-/]\d\d?(?!\d)|\d{{4}}[ -]\d{{6}}[ -]\d{{4}})\d{{4}}(?![\p{{L}}\p{{N}}]|\.\d)"
+_GROUPS = rf"\d{{4}}(?:[ -]{_GROUP}){{3,}}+"
+
+# The countries by the number of characters in their bank accounts.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Calling codes by the least number of digits that usually follow them.
+CALLING_CODES = {
+    8: "32 36 45 47 64 65 852",
+    9: "27 31 33 34 39 40 41 46 48 61 81 82 351 353 358 380 420 971 972",
+    10: "1 7 20 30 43 44 49 52 54 55 57 63 86 90 91 92 234",
+}
+# Any calling code. None is the start of another.
+_CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 
 @dataclass(frozen=True)
 class Format:
     """``read`` gives the :func:`mixed_radix` number of a match of ``pattern``, or null if it is not valid.
 
-    ``write`` takes the match and other digits, and gives those in the layout of the match.
+    ``write`` takes the match and other digits, and gives those in the layout of the match. If a match may hold
+    more than one value, ``divide`` cuts it into parts that are each read alone. It gives null for any other text.
     """
 
     name: str
     pattern: str
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    divide: Callable[[Column], Column] | None = None
 
 
 def mixed_radix(digits: Column, radices: Column) -> Column:
@@ -71,6 +108,43 @@ def _write_card(value: Column, digits: Column) -> Column:
     return _put_digits(value, F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), F.lit(10))))
 
 
+def _divide_groups(run: Column) -> Column:
+    """Cut a row of groups into its valid cards, and the other groups and the separators.
+
+    Every four neighbouring groups are tried. Where valid ones overlap, those that begin like a payment
+    card, with 3 to 6, go first, and then those further left.
+    """
+
+    def divide(groups: Column) -> Column:
+        def from_here(position: Column, count: int) -> Column:
+            return F.concat(*(F.get(groups, position + step) for step in range(count)))
+
+        def rate(group: Column, position: Column) -> Column:
+            is_valid = _luhn_sum(_numbers(from_here(position, 4))) % 10 == 0
+            return F.when(is_valid, F.when(group.rlike("^[3-6]"), "2").otherwise("1")).otherwise("0")
+
+        def parts(mark: Column, position: Column) -> Column:
+            taken = F.when(mark == "C", from_here(position, 4)).when(mark != "c", from_here(position, 1)).otherwise("")
+            return F.split(taken, "(?=[ -]$)")
+
+        ratings = F.array_join(F.transform(groups, rate), "")
+        marks = F.regexp_replace(F.regexp_replace(ratings, r"2\d{3}", "Cccc"), r"1\d{3}", "Cccc")
+        return F.flatten(F.transform(F.regexp_extract_all(marks, F.lit("."), 0), parts))
+
+    return F.when(run.rlike(f"^{_GROUPS}$"), using(F.split(run, "(?<=[ -])"), divide))
+
+
+def _iban_pattern() -> str:
+    """Compact or in groups of four. An account of a known country ends at its length, whatever follows."""
+    layouts = []
+    for length, countries in IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        grouped = f"(?: [A-Z0-9]{{4}}){{{groups}}}" + (f" [A-Z0-9]{{{rest}}}" if rest else "")
+        layouts.append(rf"(?<=(?:{countries.replace(' ', '|')})\d\d){grouped}")
+    any_country = r" [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?"
+    return rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|{'|'.join(layouts)}|{any_country})"
+
+
 def _iban_remainder(value: Column) -> Column:
     """The number modulo 97, read from its fifth character round to its fourth, with letters as 10 to 35."""
     characters = F.regexp_extract_all(F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4))), F.lit(r"\w"), 0)
@@ -89,18 +163,46 @@ def _write_iban(value: Column, digits: Column) -> Column:
     return F.overlay(unchecked, F.format_string("%02d", 98 - _iban_remainder(unchecked)), 3)
 
 
-def _phone_prefix(value: Column) -> Column:
-    """How many digits stay: the first of a country code. A number then has one pseudonym with and without +1."""
-    return (value.startswith("+") | (F.size(_numbers(value)) > 10)).cast("int")
+def _phone_pattern() -> str:
+    """A number of a known country ends with the group of digits in which it reaches its length."""
+    digit = r"(?:(?:[ .-]| ?\(|\) ?)?\d)"
+    known = (f"(?:{codes.replace(' ', '|')}){digit}{{{length},12}}?" for length, codes in CALLING_CODES.items())
+    # With spaces alone, it has to be a number that could be dialled, and not the start of a card.
+    spaced = r"[2-9]\d\d [2-9]\d\d[ -]\d{4}(?!(?: \d{4}){3}(?! \d{4}))"
+    north_american = rf"(?:\+?1[ .-]?)?(?:(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}|{spaced})"
+    return rf"{north_american}|\+(?:{'|'.join(known)}|[1-9]{digit}{{7,14}})"
+
+
+def _phone_parts(value: Column) -> tuple[Column, Column]:
+    """The digits of the calling code, which stay, and the others. So a number has one pseudonym with and without +1."""
+    digits, code = _numbers(value), F.regexp_extract(F.regexp_replace(value, r"\D", ""), f"^(?:{_CALLING_CODE})", 0)
+    kept = F.when(value.startswith("+") | (F.size(digits) > 10), F.length(code)).otherwise(0)
+    return F.slice(digits, 1, kept), F.slice(digits, kept + 1, 15)
+
+
+def _phone_ranges(national: Column) -> Column:
+    """The ``least`` value and the ``radix`` of each digit. Of ten, the first and the fourth stay above 1, or not."""
+
+    def range_of(digit: Column, position: Column) -> Column:
+        leads = (F.size(national) == 10) & position.isin(0, 3)
+        least, radix = F.when(leads & (digit > 1), 2).otherwise(0), F.when(leads & (digit < 2), 2).otherwise(10)
+        return F.struct(least.alias("least"), (radix - least).alias("radix"))
+
+    return F.transform(national, range_of)
 
 
 def _read_phone(value: Column) -> Column:
-    digits = _numbers(value)
-    return F.when(F.size(digits).between(8, 15), _decimal(F.slice(digits, _phone_prefix(value) + 1, 15)))
+    def read(national: Column) -> Column:
+        ranges = _phone_ranges(national)
+        return mixed_radix(F.zip_with(national, ranges["least"], lambda digit, least: digit - least), ranges["radix"])
+
+    return F.when(F.size(_numbers(value)).between(8, 15), using(_phone_parts(value)[1], read))
 
 
 def _write_phone(value: Column, digits: Column) -> Column:
-    return _put_digits(value, F.concat(F.slice(_numbers(value), 1, _phone_prefix(value)), digits))
+    code, national = _phone_parts(value)
+    raised = F.zip_with(digits, using(national, _phone_ranges)["least"], lambda digit, least: digit + least)
+    return _put_digits(value, F.concat(code, raised))
 
 
 def _read_ssn(value: Column) -> Column:
@@ -130,29 +232,64 @@ def _write_address(value: Column, digits: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _day_number(day: Column) -> Column:
+    """A day's position among the early days or among the late ones, as a number of two digits."""
+    months = (F.year(day) - _FIRST_DAY.year) * 12 + F.month(day) - 1
+    early, late = months * _EARLY_DAYS + F.day(day) - 1, F.datediff(day, F.lit(_FIRST_DAY)) - (months + 1) * _EARLY_DAYS
+
+    def split(position: Column, low: int, high: int) -> Column:
+        return mixed_radix(F.array(position % low, F.floor(position / low)), F.lit([low, high]))
+
+    return (
+        F.when(F.day(day) <= _EARLY_DAYS, split(early, _EARLY_A_YEAR, _YEARS))
+        .when(late < _LATE_A_YEAR * _YEARS, split(late, _LATE_A_YEAR, _YEARS))
+        .when(day.isNotNull(), split(late - _LATE_A_YEAR * _YEARS, _LEFT_OVER, _LEFT_OVER))
+    )
+
+
+def _numbered_day(digits: Column, low: Column) -> Column:
+    """The reverse of :func:`_day_number`, whose ``low`` radix tells the kind of day."""
+    position = F.get(digits, 0) + low * F.get(digits, 1) + F.when(low == _LEFT_OVER, _LATE_A_YEAR * _YEARS).otherwise(0)
+    early = F.date_add(F.add_months(F.lit(_FIRST_DAY), (position / _EARLY_DAYS).cast("int")), position % _EARLY_DAYS)
+
+    def late_day_of(month: Column) -> Column:
+        day = F.date_add(F.lit(_FIRST_DAY), position + (month + 1) * _EARLY_DAYS)
+        return F.when(day < F.add_months(F.lit(_FIRST_DAY), month + 1), day)
+
+    about = (position / (365.25 / 12 - _EARLY_DAYS)).cast("int")
+    late = F.array_min(F.transform(F.sequence(about - 1, about + 1), late_day_of))
+    return F.when(low == _EARLY_A_YEAR, early).otherwise(late)
+
+
 def date_format(pattern: str, separator: str, order: str) -> Format:
     """Dates whose year, month and day stand in ``order``, such as ``dmy``."""
 
     def read(value: Column) -> Column:
         year, month, day = (F.get(_numbers(value, r"\d+"), order.index(part)) for part in "ymd")
-        number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY))
-        digits = F.array(number % _DAY_RADICES[0], F.floor(number / _DAY_RADICES[0]))
-        return F.when(F.isnotnull(number), mixed_radix(digits, F.lit(_DAY_RADICES)))
+        return using(F.concat_ws("-", year, month, day).try_cast("date"), _day_number)
 
-    def write(_value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), F.get(digits, 0) + _DAY_RADICES[0] * F.get(digits, 1))
+    def spell(day: Column) -> Column:
         layout = separator.join({"y": "%1$d", "m": "%2$02d", "d": "%3$02d"}[part] for part in order)
         return F.format_string(layout, F.year(day), F.month(day), F.day(day))
 
+    def write(value: Column, digits: Column) -> Column:
+        return using(using(F.get(read(value)["radices"], 0), lambda low: _numbered_day(digits, low)), spell)
+
     return Format("date", pattern, read, write)
 
 
 def _mailbox(value: Column) -> Column:
-    return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[0-9a-zA-Z]"), 0)
+    return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(r"[\p{L}\p{N}]"), 0)
 
 
 def _alphabet(character: Column) -> Column:
-    return F.get(F.filter(F.lit(list(_ALPHABETS)), lambda alphabet: alphabet.contains(character)), 0)
+    """The characters of the same kind, such as lower-case letters, in the same block of 128 code points."""
+    first = F.ascii(character) - F.ascii(character) % 128
+    codes = F.transform(F.sequence(first, first + 127), lambda code: F.format_string("%08x", code))
+    kinds = (r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"\p{Lt}\p{Lm}\p{Lo}")
+    others = F.coalesce(*(F.when(character.rlike(f"[{kind}]"), f"[^{kind}]") for kind in kinds))
+    in_ascii = F.get(F.filter(F.lit(list(_ALPHABETS)), lambda alphabet: alphabet.contains(character)), 0)
+    return F.coalesce(in_ascii, F.regexp_replace(F.decode(F.unhex(F.array_join(codes, "")), "UTF-32"), others, ""))
 
 
 def _read_email(value: Column) -> Column:
@@ -163,11 +300,11 @@ def _read_email(value: Column) -> Column:
 
 def _write_email(value: Column, digits: Column) -> Column:
     letters = F.zip_with(_mailbox(value), digits, lambda old, digit: F.substring(_alphabet(old), digit + 1, F.lit(1)))
-    gaps = F.split(value, F.lit("[0-9a-zA-Z]"), F.size(digits) + 1)
+    gaps = F.split(value, F.lit(r"[\p{L}\p{N}]"), F.size(digits) + 1)
     return F.array_join(F.zip_with(gaps, letters, lambda gap, letter: F.concat_ws("", gap, letter)), "")
 
 
-# The ASCII letters and digits of the mailbox are permuted. The domain stays.
+# The letters and digits of the mailbox are permuted, each within its script. The domain stays.
 EMAIL = Format(
     "email",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,254}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}+",
@@ -176,34 +313,23 @@ EMAIL = Format(
 )
 # It passes the Luhn check, and so does its pseudonym. The first digit, which names the network, stays.
 CARD = Format(
-    "card",
-    _alone(r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", "."),
-    _read_card,
-    _write_card,
+    "card", _alone(_GROUPS + r"|\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}", "."), _read_card, _write_card, _divide_groups
 )
 # A bank account whose check digits are right, as its pseudonym's are. Its country and other letters stay.
-IBAN = Format(
-    "iban",
-    _alone(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)", "."),
-    _read_iban,
-    _write_iban,
-)
+IBAN = Format("iban", _alone(_iban_pattern(), "."), _read_iban, _write_iban)
 # North American with separators, or international with a plus sign and 8 to 15 digits.
-PHONE = Format(
-    "phone",
-    _alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", ".-"),
-    _read_phone,
-    _write_phone,
-)
+PHONE = Format("phone", _alone(_phone_pattern(), ".-"), _read_phone, _write_phone)
 # A social security number whose area, group and serial could have been issued.
 SSN = Format("ssn", _alone(r"\d{3}-\d\d-\d{4}", "-"), _read_ssn, _write_ssn)
 # Each octet keeps its number of digits.
 IPV4 = Format("ipv4", _alone(rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."), _read_address, _write_address)
 # Real days from 1900 to 2099. A day has one pseudonym in all layouts, written with a two-digit month and day.
+# With slashes the month comes first if it can. A day above 12 stays above 12, so a pseudonym is read in the same order.
 DATES = (
     date_format(rf"(?<![\p{{L}}\p{{N}}])(?<!\d-){_YEAR}-\d\d-\d\d(?=T\d|(?![\p{{L}}\p{{N}}]|-\d))", "-", "ymd"),
     date_format(_alone(rf"{_YEAR}/\d\d?/\d\d?", "/"), "/", "ymd"),
-    date_format(_alone(rf"\d\d?/\d\d?/{_YEAR}", "/"), "/", "mdy"),
+    date_format(_alone(rf"(?:0?\d|1[0-2])/\d\d?/{_YEAR}", "/"), "/", "mdy"),
+    date_format(_alone(rf"(?:1[3-9]|[23]\d)/\d\d?/{_YEAR}", "/"), "/", "dmy"),
     date_format(_alone(rf"\d\d?\.\d\d?\.{_YEAR}", "."), ".", "dmy"),
 )
 FORMATS = (EMAIL, PHONE, CARD, IBAN, SSN, IPV4, *DATES)

@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a folder: ``documents`` with ``labels``, ``embeddings`` or ``pages``."""
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,8 @@ def dedup_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymize_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Give each document with pseudonyms for its personal data, under ``key`` or that in ``PSEUDONYM_KEY``."""
     secret = key or os.environ.get("PSEUDONYM_KEY", EXAMPLE_KEY)
+    if secret == EXAMPLE_KEY:
+        warnings.warn("anyone can undo pseudonyms under the example key; set PSEUDONYM_KEY", stacklevel=2)
     masked = pii.pseudonymize(read_table(spark, data_dir, "documents"), secret.encode())
     return masked.select("doc_id", "text", F.size("pii").alias("n_replaced"), F.col("pii.kind").alias("kinds"))
 

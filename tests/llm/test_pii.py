@@ -1,9 +1,13 @@
 """All personal data and keys here are made up for the test."""
 
+import hashlib
+import random
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
+import xxhash
 
 from cohortspark.llm.pii import pseudonymize, restore
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -12,12 +16,15 @@ from tests.support import executed_plan
 KEY = b"test key"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+44 20 7946 0958"],
-    "iban": ["GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "202 555 0143", "+44 20 7946 0958"],
+    "iban": [
+        *("GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"),
+        "BE68 5390 0754 7034",
+    ],
     "ssn": ["123-45-6789", "667-01-0001"],
     "ipv4": ["192.0.2.17", "0.0.0.0", "255.255.255.255"],
-    "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
-    "email": ["Ann.Lee+7@mail3.example.com", "é.9@example.org"],
+    "date": ["2024-02-29", "02/29/2024", "29.02.2024", "29/02/2024", "25/12/1980", "1900-01-01", "2099-12-31"],
+    "email": ["Ann.Lee+7@mail3.example.com", "é.9@example.org", "Иван@example.org", "用户@example.org"],
 }
 INVALID = [
     *("4111111111111112", "a4111111111111111", "0.4111111111111111", "2025550143", "666-12-3456", "123-00-4567"),
@@ -27,7 +34,7 @@ INVALID = [
 
 
 def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return "".join(unicodedata.category(c) + str(ord(c) // 128) if c.isalnum() else c for c in text)
 
 
 def passes_luhn(number: str) -> bool:
@@ -57,12 +64,73 @@ def test_pseudonyms_are_valid_and_link_a_value_across_layouts(spark):
     for account in (new[value].replace(" ", "") for value in VALID["iban"]):
         assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
-    assert len({re.sub(r"\D", "", new[phone])[-10:] for phone in VALID["phone"][:3]}) == 1
-    layouts = zip(VALID["date"], ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y"))
+    assert len({re.sub(r"\D", "", new[phone])[-10:] for phone in VALID["phone"][:4]}) == 1
+    layouts = zip(VALID["date"], ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y"))
     assert len({datetime.strptime(new[day], layout) for day, layout in layouts}) == 1
     assert not set(pseudonyms(spark, VALID["card"], b"another key")) & set(new.values())
 
 
+def test_a_value_has_one_pseudonym_whatever_numbers_stand_beside_it(spark):
+    values = [value for listed in VALID.values() for value in listed]
+    frames = ["pay {} 100 EUR", "order 2024 {}", "{} 24 hours", "{} 2024", "100 200 {}", "1234 0000 {} 9999 7"]
+    cases = [(around, [value]) for around in frames for value in values]
+    cases += [("{} {}", [left, right]) for left in values for right in values]
+    found = pseudonyms(spark, values + [around.format(*inside) for around, inside in cases])
+    alone = dict(zip(values, found))
+    expected = (around.format(*map(alone.get, inside)) for around, inside in cases)
+    assert [case for case, text, wanted in zip(cases, found[len(values) :], expected) if text != wanted] == []
+
+
+def deranged(digits: list[int], radices: list[int], kind: str) -> list[int]:
+    """Encipher with ten Feistel rounds, count on by one, and decipher."""
+
+    def network(rounds: range, sign: int) -> None:
+        for round_no in rounds:
+            message = "|".join(map(str, [KEY.hex(), kind, round_no, *digits[1 - round_no % 2 :: 2], KEY.hex()]))
+            seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+            for n in range(round_no % 2, len(digits), 2):
+                step = int.from_bytes(xxhash.xxh64_digest(n.to_bytes(4, "little"), seed), signed=True)
+                digits[n] = (digits[n] + sign * step) % radices[n]
+
+    network(range(1, 11), 1)
+    for n, radix in enumerate(radices):
+        digits[n] = (digits[n] + 1) % radix
+        if digits[n]:
+            break
+    network(range(10, 0, -1), -1)
+    return digits
+
+
+def plainly(word: str) -> str:
+    if word.isdigit() and 13 <= len(word) <= 19 and passes_luhn(word):
+        body = word[0] + "".join(map(str, deranged(list(map(int, word[1:-1])), [10] * (len(word) - 2), "card")))
+        return next(body + check for check in "0123456789" if passes_luhn(body + check))
+    if word.startswith("+33"):
+        return "+33" + "".join(map(str, deranged(list(map(int, word[3:])), [10] * 9, "phone")))
+    if "@" in word:
+        mailbox, domain = word.split("@")
+        letters = deranged([ord(letter) - 97 for letter in mailbox], [26] * len(mailbox), "email")
+        return "".join(chr(97 + letter) for letter in letters) + "@" + domain
+    if word.count(".") == 3 and max(octets := list(map(int, word.split(".")))) < 256:
+        ranges = [next(r for r in (range(10), range(10, 100), range(100, 256)) if octet in r) for octet in octets]
+        moved = deranged([r.index(octet) for r, octet in zip(ranges, octets)], list(map(len, ranges)), "ipv4")
+        return ".".join(str(r[n]) for r, n in zip(ranges, moved))
+    return word
+
+
+def test_the_result_equals_a_plain_scanner_and_feistel_network(spark):
+    chance = random.Random(0)
+    makers = [
+        lambda: str(chance.randrange(10 ** chance.randint(11, 21))),
+        lambda: f"+33{chance.randrange(10**9):09d}",
+        lambda: "".join(chance.choices("abcxyz", k=chance.randint(1, 9))) + "@example.org",
+        lambda: ".".join(str(chance.randrange(280)) for _ in range(4)),
+        lambda: "and",
+    ]
+    texts = [" ".join(make() for make in chance.choices(makers, [6, 1, 1, 1, 1], k=30)) for _ in range(40)]
+    assert pseudonyms(spark, texts) == [" ".join(map(plainly, text.split())) for text in texts]
+
+
 def test_a_whole_format_is_permuted_without_a_fixed_point(spark):
     mailboxes = [f"{letter}{digit}@example.org" for letter in "abcdefghijklmnopqrstuvwxyz" for digit in range(10)]
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in range(0, 73_049, 97)]
