@@ -2,10 +2,12 @@
 
 No piece spans two bytes that are never neighbours in any piece, so the lattice falls apart there into
 independent units, about a word each. Forward filtering is done once for each distinct unit of a batch,
-and backward sampling for every occurrence, all units in step.
+and backward sampling for every occurrence, all units in step. A long unit, such as "aaaa...", would keep the others
+waiting, so it is done alone and block by block, with the same probabilities.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +15,14 @@ import numpy as np
 from cohortspark.llm.kernels.arrays import GOLDEN, mix, offsets_of, ragged
 from cohortspark.llm.kernels.texts import Texts
 
-# A unit has a piece boundary at the first character after so many bytes. Only runs like "aaaa..." get that long.
-MAX_UNIT_BYTES = 512
+LONG_UNIT_BYTES = 512
+_BLOCK_BYTES = 1 << 15
 _UNITS_AT_ONCE = 1 << 16
 
+# Takes bytes and how many of them a piece may cover from each. Gives, for each length from one byte up, where a
+# piece of that length starts and which it is.
+PieceFinder = Callable[[np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
+
 
 class PieceTrie:
     """The pieces as a trie over bytes. A byte that is no piece leads to its fallback, so every text has a path."""
@@ -26,7 +32,7 @@ class PieceTrie:
         inner = {piece[:end] for piece in ids for end in range(len(piece))}
         prefixes = [*sorted(inner, key=lambda prefix: (len(prefix), prefix)), *sorted(ids.keys() - inner)]
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self.inner_nodes = len(inner)
+        self.inner_nodes, self.longest = len(inner), max(map(len, ids))
         self.pieces = np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
         self.arrivals = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]], np.int32)
         self.neighbours = np.zeros(1 << 16, bool)
@@ -59,21 +65,29 @@ def sample_pieces(
     """
     if not len(texts.data):
         return np.empty(0, np.int32), texts.offsets
-    bounds = _unit_bounds(texts, trie)
-    units = Texts(texts.data, bounds).arrow().dictionary_encode()
-    lattice = filter_forward(Texts.of(units.dictionary), trie, weights)
-
+    bounds, find_pieces = _unit_bounds(texts, trie), partial(_find_pieces, trie, trie.transitions())
     first_units = bounds.searchsorted(texts.offsets)
     streams = np.repeat(mix(seeds.view(np.uint64)) - texts.offsets[:-1].view(np.uint64) * GOLDEN, np.diff(first_units))
-    last_nodes, ending_at = lattice.last_nodes[units.indices.to_numpy()], np.full(len(texts.data) + 1, -1, np.int32)
-    for first in range(0, len(last_nodes), _UNITS_AT_ONCE):
-        some = slice(first, first + _UNITS_AT_ONCE)
-        _sample_backward(lattice, last_nodes[some], bounds[1:][some], streams[some], ending_at)
+    units, ends, ending_at = Texts(texts.data, bounds).arrow(), bounds[1:], np.full(len(texts.data) + 1, -1, np.int32)
+
+    if (is_long := np.diff(bounds) > LONG_UNIT_BYTES).any():
+        for first, end, stream in zip(bounds[:-1][is_long], ends[is_long], streams[is_long]):
+            draws = _draws(stream, np.arange(first + 1, end + 1))
+            sampled = _sample_long_unit(texts.data[first:end], draws, find_pieces, weights, trie.longest)
+            ending_at[first + 1 : end + 1] = sampled
+        units, ends, streams = units.filter(~is_long), ends[~is_long], streams[~is_long]
+    if len(units):
+        units = units.dictionary_encode()
+        lattice = filter_forward(Texts.of(units.dictionary), find_pieces, weights)
+        last_nodes = lattice.last_nodes[units.indices.to_numpy()]
+        for first in range(0, len(last_nodes), _UNITS_AT_ONCE):
+            some = slice(first, first + _UNITS_AT_ONCE)
+            _sample_backward(lattice, last_nodes[some], ends[some], streams[some], ending_at)
     ends = np.flatnonzero(ending_at >= 0)
     return ending_at[ends], ends.searchsorted(texts.offsets, "right")
 
 
-def filter_forward(units: Texts, trie: PieceTrie, weights: np.ndarray) -> Lattice:
+def filter_forward(units: Texts, find_pieces: PieceFinder, weights: np.ndarray) -> Lattice:
     """Sum the weights of all paths to every node. Nodes are numbered by their depth in the unit; 0 starts them all."""
     sizes = np.diff(units.offsets)
     ranks = np.argsort(np.argsort(-sizes, kind="stable"))
@@ -82,7 +96,7 @@ def filter_forward(units: Texts, trie: PieceTrie, weights: np.ndarray) -> Lattic
     node_after = (levels[depths + 1] + ranks[owners]).astype(np.int32)
     node_before = np.where(depths > 0, np.roll(node_after, 1), 0)
 
-    matches = _find_pieces(units.data, (sizes[owners] - depths).astype(np.int32), trie)
+    matches = find_pieces(units.data, (sizes[owners] - depths).astype(np.int32))
     counts = np.zeros(levels[-1], np.int32)
     for length, (starts, _) in enumerate(matches, 1):
         counts[node_after[starts + (length - 1)]] += 1
@@ -113,8 +127,7 @@ def _sample_backward(
 ) -> None:
     """Walk from each unit's last node to its start, noting in ``ending_at`` the piece that ends at each byte."""
     while len(nodes):
-        draws = (mix(streams + ends.view(np.uint64) * GOLDEN) >> 40).astype(np.float32) * np.float32(2**-24)
-        edges = lattice.first_edges.take(nodes)
+        draws, edges = _draws(streams, ends), lattice.first_edges.take(nodes)
         draws -= lattice.chances.take(edges)
         undecided = np.flatnonzero(draws >= 0)
         draws = draws.take(undecided)
@@ -129,26 +142,53 @@ def _sample_backward(
         nodes, ends, streams = nodes.take(going), ends.take(going), streams.take(going)
 
 
+def _draws(streams: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return (mix(streams + ends.view(np.uint64) * GOLDEN) >> 40).astype(np.float32) * np.float32(2**-24)
+
+
+def _sample_long_unit(
+    data: np.ndarray, draws: np.ndarray, find_pieces: PieceFinder, weights: np.ndarray, longest: int
+) -> np.ndarray:
+    """The piece that ends with each byte, or -1. Only the forward totals are carried from block to block."""
+
+    def edges_into(first: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that end with each byte of a block, from the ``longest`` possible down, and their weights."""
+        lead = min(first, longest)
+        block = data[first - lead : first + _BLOCK_BYTES]
+        pieces = np.full((len(block), longest), -1, np.int32)
+        for length, (starts, found) in enumerate(find_pieces(block, np.arange(len(block), 0, -1)), 1):
+            pieces[starts + (length - 1), longest - length] = found
+        return pieces[lead:], np.where(pieces >= 0, weights[pieces], -np.inf)[lead:]
+
+    # The total of all paths up to and including byte n is at n + longest.
+    totals, blocks = np.zeros(len(data) + longest), range(0, len(data), _BLOCK_BYTES)
+    for first in blocks:
+        for byte, into in enumerate(edges_into(first)[1], first):
+            totals[byte + longest] = np.logaddexp.reduce(totals[byte : byte + longest] + into)
+
+    ending, byte = np.full(len(data), -1, np.int32), len(data) - 1
+    for first in reversed(blocks):
+        pieces, into = edges_into(first)
+        while byte >= first:
+            chances = np.exp(totals[byte : byte + longest] + into[byte - first] - totals[byte + longest]).cumsum()
+            chosen = chances.searchsorted(draws[byte] * chances[-1], "right")
+            ending[byte] = pieces[byte - first, chosen]
+            byte -= longest - chosen
+    return ending
+
+
 def _unit_bounds(texts: Texts, trie: PieceTrie) -> np.ndarray:
     data = texts.data
     opens = np.ones(len(data) + 1, bool)
     opens[1:-1] = ~trie.neighbours[data[:-1].astype(np.uint16) << 8 | data[1:]]
     opens[texts.offsets] = True
-    bounds = np.flatnonzero(opens)
-    long = np.flatnonzero(np.diff(bounds) > MAX_UNIT_BYTES)
-    if not len(long):
-        return bounds
-    owners, nth = ragged((bounds[long + 1] - bounds[long] - 1) // MAX_UNIT_BYTES)
-    cuts = bounds[long[owners]] + (nth + 1) * MAX_UNIT_BYTES
-    for _ in range(3):
-        cuts += (cuts < len(data)) & (data.take(cuts, mode="clip") >> 6 == 0b10)
-    opens[cuts] = True
     return np.flatnonzero(opens)
 
 
-def _find_pieces(data: np.ndarray, room: np.ndarray, trie: PieceTrie) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length from one byte up, where a piece of that length starts and which it is."""
-    transitions, matches = trie.transitions(), []
+def _find_pieces(
+    trie: PieceTrie, transitions: np.ndarray, data: np.ndarray, room: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    matches = []
     starts, nodes = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
     while len(starts):
         nodes = transitions.take(nodes << 8 | data.take(starts + len(matches))).astype(np.int32)

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from cohortspark.llm.kernels.piece_lattice import sample_pieces
+from cohortspark.llm.kernels import piece_lattice
+from cohortspark.llm.kernels.piece_lattice import PieceTrie, sample_pieces
 from cohortspark.llm.kernels.texts import Texts
 from cohortspark.llm.sentence_pieces import DEFAULT_MODEL, Vocabulary, decode, encode
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -64,6 +65,23 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(vocabulary, alph
         assert abs(drawn[path] - draws * weight / total) <= 5 * math.sqrt(draws * weight / total) + 2
 
 
+def test_a_long_run_has_its_exact_chance_of_a_boundary_at_every_byte(monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_BLOCK_BYTES", 256)
+    trie = PieceTrie({b"a": 256, b"aa": 257, b"aaa": 258}, list(range(256)))
+    chances, size, draws = [0.5, 0.3, 0.2], 700, 600
+    weights, paths = np.log([1e-30] * 256 + chances), [1.0]
+    while len(paths) <= size:
+        paths.append(sum(chance * total for chance, total in zip(chances, reversed(paths))))
+    expected = np.array(paths) * paths[::-1] / paths[-1]
+
+    texts = Texts.of(pa.array(["a" * size] * draws))
+    ids, _ = sample_pieces(texts, np.arange(draws), trie, weights)
+    boundaries = np.bincount(np.cumsum(ids - 255) % size) / draws
+    assert np.abs(boundaries - expected[:-1]).max() < 5 * math.sqrt(0.25 / draws)
+    monkeypatch.setattr(piece_lattice, "LONG_UNIT_BYTES", size)
+    assert sample_pieces(texts, np.arange(draws), trie, weights)[0].tolist() == ids.tolist()
+
+
 def test_odd_ids_and_an_empty_table(spark, vocabulary):
     letter = vocabulary.fallbacks[ord("A")]
     rows = frame(spark, "ids array<int>", [([1, letter, None, -5, 10**6, 2],)])
