@@ -5,6 +5,7 @@ import numpy as np
 from cohortspark.llm.kernels.arrays import ragged, run_bounds
 
 _LONG = np.iinfo(np.int64)
+_BELOW_ALL = np.array(-(2**200), object)
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -38,14 +39,16 @@ class KdTree:
     def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
         """The query's number, the id and the score of each query's ``k`` best points that reach its floor.
 
-        Ties go to the lesser id, and no query finds a point of its own id.
+        Ties go to the lesser id, and no query finds a point of its own id. The least long is no floor at all.
         """
+        if self.number is object:
+            floors = np.where(floors == _LONG.min, _BELOW_ALL, floors.astype(object))
         found, count = [np.empty((3, 0), np.int64)], len(queries)
         at_once = max(1, _CELLS_AT_ONCE // (len(self.boxes) + len(self.points) // (self.first_leaf + 1)))
         for part in np.split(np.arange(count), range(at_once, count, at_once)):
             best = _BestHits(own_ids[part], k, floors[part])
             self._traverse(queries[part].astype(self.number), best)
-            found.append(np.vstack([part[best.hits[0]], best.hits[1:]]))
+            found.append(np.vstack([part[best.hits[0].astype(np.int64)], best.hits[1:]]))
         return np.hstack(found)
 
     def _traverse(self, queries: np.ndarray, best: "_BestHits") -> None:
@@ -57,7 +60,7 @@ class KdTree:
         # The bounds of the nodes that wait for a visit. Rounding to doubles keeps their order, so it prunes no hit.
         waiting = np.full((len(queries), len(self.boxes)), -np.inf)
         waiting[:, :1] = self._products(self.boxes[:1], corners)
-        while len(active := np.flatnonzero(waiting.max(axis=1) >= best.floors)):
+        while len(active := np.flatnonzero(waiting.max(axis=1) >= best.floors.astype(np.float64))):
             nodes = waiting.argmax(axis=1)
             waiting[active, nodes[active]] = -np.inf
             active, found = active[np.argsort(nodes[active])], []
@@ -76,7 +79,7 @@ class KdTree:
 
     def _products(self, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
         products = queries @ rows.T
-        return (products.clip(_LONG.min, _LONG.max) if self.number is object else products).astype(np.int64)
+        return products if self.number is object else products.astype(np.int64)
 
 
 class _BestHits:
@@ -88,13 +91,14 @@ class _BestHits:
 
     def offer(self, found: np.ndarray) -> None:
         """Take in hits that reach their floors. Ties that lose are dropped before sorting, as copies make many."""
-        askers, ids, scores = found
+        (askers, ids), scores = found[:2].astype(np.int64, copy=False), found[2]
         wins = (ids != self._own_ids[askers]) & ((scores > self.floors[askers]) | (ids <= self._last_ids[askers]))
-        challenged = np.isin(self.hits[0], askers[wins], kind="table")
+        challenged = np.isin(self.hits[0].astype(np.int64), askers[wins], kind="table")
         rivals = np.hstack([self.hits[:, challenged], found[:, wins]])
         rivals = rivals[:, np.lexsort((rivals[1], ~rivals[2], rivals[0]))]
-        ranks = ragged(np.bincount(rivals[0]))[1]
+        ranks = ragged(np.bincount(rivals[0].astype(np.int64)))[1]
         full, last_ids, floors = rivals[:, ranks == self._k - 1]
+        full = full.astype(np.int64)
         self._last_ids[full], self.floors[full] = last_ids, floors
         self.hits = np.hstack([self.hits[:, ~challenged], rivals[:, ranks < self._k]])
 

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.kernels.kd_tree import KdTree, largest_magnitude
+from cohortspark.llm.support.scores import MIN_LONG, SCORE_TYPES, highest_first, score_columns
 from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.llm.support.vectors import is_finite, matrix
 from cohortspark.operators.ordering import top_rows
 from cohortspark.session import shuffle_width
 
-_NO_FLOOR = -(2**63)
 _QUERY = ["query_id", "version"]
-_HITS = [*_QUERY, "id", "score"]
+_HITS = [*_QUERY, "id", "score", "wide_score"]
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -43,8 +43,8 @@ def top_k(
 
     A row without an id or a whole vector takes no part, and no query finds a row of its own id. Shorter
     vectors count as filled up with zeros. A repeated candidate is listed as often as it occurs, a repeated
-    query once. Scores beyond the range of a long are clamped to it. Other columns are left out, and
-    if either table is empty so is the result.
+    query once. A score beyond the range of a long is ranked exactly and clamped only in the result. Other
+    columns are left out, and if either table is empty so is the result.
     """
     if min(k, shard_rows, block_queries, leaf_size) < 1:
         raise ValueError("k and all sizes are at least 1")
@@ -56,10 +56,11 @@ def top_k(
         return store_counted(listed.toDF("id", "version", "vector").groupBy("id", "version", "vector").count())
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return pa.table(dict(zip(_HITS, _search_shard(asked, indexed, k, leaf_size))))
+        *keys, scores = _search_shard(asked, indexed, k, leaf_size)
+        return pa.table(dict(zip(_HITS, np.array(keys, np.int64))) | score_columns(scores.tolist()))
 
     def best(hits: DataFrame) -> DataFrame:
-        return top_rows(hits, [F.desc("score"), "id"], k, _QUERY)
+        return top_rows(hits, [*highest_first(), "id"], k, _QUERY)
 
     (points, point_count), (asked, query_count) = distinct(candidates), distinct(queries)
     shards = max(1, math.ceil(point_count / shard_rows))
@@ -76,12 +77,12 @@ def top_k(
         # A fixed width, since adaptive execution would merge tasks that are small in bytes but not in work.
         left, right = (side.repartition(shuffle_width(side.sparkSession), "shard", "block") for side in sides)
         tiles = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
-        return tiles.applyInArrow(search, ", ".join(f"{name} long" for name in _HITS))
+        return tiles.applyInArrow(search, f"query_id long, version long, id long, {SCORE_TYPES}")
 
-    at_home = asked.withColumns({"shard": F.col("home"), "floor": F.lit(_NO_FLOOR)})
+    at_home = asked.withColumns({"shard": F.col("home"), "floor": F.lit(MIN_LONG)})
     first_hits = store(best(visit(at_home, query_count / shards)))
     floors = first_hits.where(F.col("row_no") == k).select(*_QUERY, "score")
-    bounded = asked.join(floors, _QUERY, "left").withColumn("floor", F.coalesce("score", F.lit(_NO_FLOOR)))
+    bounded = asked.join(floors, _QUERY, "left").withColumn("floor", F.coalesce("score", F.lit(MIN_LONG)))
     abroad = bounded.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))))
     hits = first_hits.select(*_HITS).union(visit(abroad.where("shard <> home").drop("score"), query_count))
     return best(hits).select("query_id", F.col("row_no").alias("rank"), F.col("id").alias(id_column), "score")
@@ -96,4 +97,5 @@ def _search_shard(asked: pa.Table, indexed: pa.Table, k: int, leaf_size: int) ->
     tree = KdTree(points[rows], indexed["id"].to_numpy()[rows], leaf_size, largest_magnitude(queries))
     query_ids, versions, floors = (asked[name].to_numpy() for name in (*_QUERY, "floor"))
     askers, ids, scores = tree.search(queries, query_ids, k, floors)
+    askers = askers.astype(np.int64)
     return np.stack([query_ids[askers], versions[askers], ids, scores])

@@ -136,6 +136,13 @@ def test_scores_beyond_the_range_of_a_long_are_clamped(spark):
     assert tuples(top_k(vectors.where("vec_id = 0"), vectors, 5)) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, -(2**63))]
 
 
+def test_clamped_scores_are_ranked_by_their_exact_values(spark):
+    rows = [(n, [2**62 + n * 7 % 20]) for n in range(20)] + [(100, [2**62]), (101, [-(2**62)])]
+    vectors = frame(spark, "vec_id long, embedding array<long>", rows)
+    found = top_k(vectors.where("vec_id >= 100"), vectors, 3, shard_rows=8, leaf_size=2)
+    assert tuples(found, "query_id", "rank", "vec_id") == [hit[:3] for hit in best_products(rows, rows[-2:], 3)]
+
+
 def test_the_tree_skips_boxes_that_cannot_reach_the_kth_score(monkeypatch):
     points = np.random.default_rng(3).integers(-1000, 1000, size=(20_000, 3))
     tree, scanned, products = KdTree(points, np.arange(len(points)), 16, 1000), [], KdTree._products
