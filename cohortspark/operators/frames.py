@@ -3,13 +3,21 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cohortspark.functions.arrays import quoted
 
 
+def from_texts(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A table of one column. A single text is refused, since it would be taken for a list of its characters."""
+    if isinstance(values, str):
+        raise TypeError(f"expected a list of values for {name}, not the text {values!r}")
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

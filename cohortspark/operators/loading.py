@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.arrays import quoted
 from cohortspark.functions.times import load_tag_at
 from cohortspark.model import Table
-from cohortspark.operators.frames import latest_rows, sole_rows, union_all
+from cohortspark.operators.frames import latest_rows, sole_rows, union_all, union_labelled
 from cohortspark.operators.skew import join_per_key, salted_join, with_group_totals
 from cohortspark.session import run_concurrently
 from cohortspark.sources.raw_files import RawFiles, StoredFiles
@@ -137,3 +137,17 @@ def latest_versions(loads: DataFrame, key: Sequence[str], as_of: str | None = No
         loads = loads.where(F.col("load_tag") <= as_of)
     newest = F.max_by(F.struct(*map(quoted, loads.columns)), "load_tag").alias("_row")
     return loads.groupBy(*key).agg(newest, F.count("*").alias("versions")).select("_row.*", "versions")
+
+
+def summarize_loads(loads: DataFrame, rejected: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each ``load_tag``, its rows that were inserted, replaced one, were rejected, and are still current."""
+    ends = loads.groupBy(*key).agg(F.min("load_tag").alias("first"), F.max("load_tag").alias("last"))
+    rows = {"accepted": loads.select("load_tag"), "rejected": rejected.select("load_tag")}
+    marks = union_all([union_labelled(rows, "_mark"), ends.unpivot([], ["first", "last"], "_mark", "load_tag")])
+    accepted, refused, first, last = (F.count_if(F.col("_mark") == mark) for mark in (*rows, "first", "last"))
+    return marks.groupBy("load_tag").agg(
+        first.alias("inserted_rows"),
+        (accepted - first).alias("replacing_rows"),
+        refused.alias("rejected_rows"),
+        last.alias("current_rows"),
+    )

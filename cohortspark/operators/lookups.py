@@ -31,15 +31,15 @@ def lookup_options(key: str) -> dict[str, str]:
 
 
 class Keys:
-    """The non-null values of the text column ``key``, to be looked up in any number of tables."""
+    """The distinct non-null ``values`` of the text column ``key``, to be looked up in any number of tables."""
 
     def __init__(self, rows: DataFrame, key: str, max_inline: int = MAX_INLINE_KEYS):
-        self._key, self._values = key, rows.select(key).dropna().distinct()
-        first = self._values.take(max_inline + 1)
+        self._key, self.values = key, rows.select(key).dropna().distinct()
+        first = self.values.take(max_inline + 1)
         self._condition = is_one_of(key, [row[0] for row in first]) if len(first) <= max_inline else None
 
     def look_up(self, read: Callable[[Column], DataFrame]) -> DataFrame:
         """The rows that have one of the keys. ``read`` gives a table's rows under a condition, as ``where`` does."""
         if self._condition is not None:
             return read(self._condition)
-        return read(F.lit(True)).join(self._values, self._key, "left_semi")
+        return read(F.lit(True)).join(self.values, self._key, "left_semi")

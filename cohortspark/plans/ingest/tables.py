@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import cleaning
 from cohortspark.operators.frames import union_all, union_labelled
-from cohortspark.operators.loading import load_table, merge_loads
+from cohortspark.operators.loading import latest_versions, load_table, merge_loads, summarize_loads
 from cohortspark.plans.ingest import declarations
 from cohortspark.plans.ingest.declarations import Intake
 from cohortspark.plans.repository import Repository
@@ -19,6 +19,8 @@ from cohortspark.sources.raw_files import InlineFiles
 from cohortspark.sources.tables import Progress
 from cohortspark.sources.workspace import Workspace
 
+LAB_KEY = ("record_kind", "record_id")
+
 
 def load_from_bucket(
     repository: Repository,
@@ -181,10 +183,25 @@ def load_folders(
     return union_all(run_concurrently(workspace.spark, *(partial(load, *source) for source in sources.items())))
 
 
-def upsert_lab_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the successive loads of laboratory records into one table with the newest version of each."""
-    repository = Repository(spark, data_dir, output_dir)
-    workspace, key = repository.workspace, ["record_kind", "record_id"]
-    table, quarantine = workspace.table("lab_record_loads"), workspace.quarantine("lab_records")
-    merged = merge_loads(table, quarantine, repository["lab_records"], key)
-    return merged.select(*key, "load_tag", "modified_at", "primary_consent", "aliases", "file_ref", "versions")
+def upsert_lab_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Merge the successive loads of laboratory records into one table with the newest version of each.
+
+    With a load tag in ``as_of``, the table is returned as that load left it.
+    """
+    loads, _ = _merge_lab_loads(Repository(spark, data_dir, output_dir))
+    merged = latest_versions(loads, LAB_KEY, as_of)
+    return merged.select(*LAB_KEY, "load_tag", "modified_at", "primary_consent", "aliases", "file_ref", "versions")
+
+
+def lab_load_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the laboratory loads, and count what each inserted, replaced and had rejected, and what is left of it."""
+    return summarize_loads(*_merge_lab_loads(Repository(spark, data_dir, output_dir)), LAB_KEY)
+
+
+def _merge_lab_loads(repository: Repository) -> tuple[DataFrame, DataFrame]:
+    """All accepted and all rejected rows, after storing those that are new."""
+    table, quarantine = repository.workspace.table("lab_record_loads"), repository.workspace.quarantine("lab_records")
+    merge_loads(table, quarantine, repository["lab_records"], LAB_KEY)
+    return table.read(), quarantine.read()

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cohortspark.operators.access import visible_to
 from cohortspark.operators.file_catalog import files_under
 from cohortspark.operators.file_loads import BulkLoader, with_results
 from cohortspark.operators.index import Index
+from cohortspark.operators.lookups import Keys
 from cohortspark.operators.mapping import apply_mapping, keyword, text, with_tokens
 from cohortspark.operators.policies import Policies
 from cohortspark.operators.search import Request, Response, search
@@ -126,11 +128,13 @@ class Repository:
         self._workspace = self._chosen_index and self._chosen_index.governor()
         if output_dir and not self._workspace:
             self._workspace = Workspace(spark, output_dir)
+        self._naming = Lock()
 
     @property
     def workspace(self) -> Workspace:
         """Where changes go. Without an output folder, a new one is named at the first use."""
-        self._workspace = self._workspace or Workspace(self._spark)
+        with self._naming:
+            self._workspace = self._workspace or Workspace(self._spark)
         return self._workspace
 
     @property
@@ -209,11 +213,15 @@ class Repository:
     def has_written_index(self) -> bool:
         return bool(self._chosen_index or self._workspace and self.index.exists())
 
-    def documents(self) -> DataFrame:
-        """The written sample index, or ``sample_docs`` until there is one. An unknown ``index_path`` is an error."""
-        if self.has_written_index():
-            return _with_columns_of(self.index.read(), StructType.fromDDL(SCHEMAS["sample_docs"]))
-        return self["sample_docs"]
+    def documents(self, ids: Keys | None = None) -> DataFrame:
+        """All sample documents, or those with these ids: from the written index, or ``sample_docs`` until there is one.
+
+        An ``index_path`` without an index is an error.
+        """
+        if not self.has_written_index():
+            return ids.look_up(self["sample_docs"].where) if ids else self["sample_docs"]
+        written = self.index.fetch(ids) if ids else self.index.read()
+        return _with_columns_of(written, StructType.fromDDL(SCHEMAS["sample_docs"]))
 
     def sample_index(self) -> DataFrame:
         """The sample documents under their mapping. A text field without stored tokens is analyzed if it is used."""

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from cohortspark.functions.checksums import checksum_of
 from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
-from cohortspark.operators.access import readable_by, visible_to_each
+from cohortspark.operators.access import readable_by, visible_to, visible_to_each
 from cohortspark.operators.facets import term_counts, terms_facet_with_total
-from cohortspark.operators.frames import sole_rows, union_all, union_labelled
+from cohortspark.operators.frames import from_texts, sole_rows, union_all, union_labelled
 from cohortspark.operators.indexing import index_cut, put_and_delete
+from cohortspark.operators.lookups import Keys
 from cohortspark.operators.search import Request, Response, search
-from cohortspark.operators.snapshots import create_snapshots
+from cohortspark.operators.snapshots import create_snapshots, matching_snapshots
 from cohortspark.plans.indexing.maintenance import PUT_FIELDS, SampleIndexJob
 from cohortspark.plans.indexing.snapshots import SAMPLE_BUILDER
 from cohortspark.plans.repository import ANALYST, CUSTODIAN, GUEST, SAMPLE_MAPPING, Repository
@@ -58,6 +59,33 @@ def search_stored_index(
     return matches.select("root_id", "population", "notes", put_seq.alias("put_seq"))
 
 
+def fetch_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    root_ids: Sequence[str] | None = None,
+    snapshot_name: str = "panel_north",
+    index_path: str | None = None,
+) -> DataFrame:
+    """Fetch documents by id as a member, which reads only the parts of a written index that may hold them.
+
+    Without ``root_ids``, the ids are the root values of a snapshot, if the member may read it. Every id is returned
+    once. A document that the member may not see looks like one that does not exist.
+    """
+    repository = Repository(spark, data_dir, output_dir, index_path)
+    if root_ids is None:
+        named = matching_snapshots(repository["snapshots"], name=snapshot_name)
+        named = named.join(readable_by(repository["policies"], member), "snapshot_id", "left_semi")
+        ids = repository.roots_of(named).selectExpr("root_value AS root_id")
+    else:
+        ids = from_texts(spark, "root_id", root_ids)
+    wanted = Keys(ids, "root_id")
+    visible = visible_to(repository.documents(wanted), repository["policies"], member)
+    found = visible.selectExpr("root_id", "true AS is_found", "family_id", "population", "ebv_coverage", "notes")
+    return wanted.values.join(found, "root_id", "left").fillna(False)
+
+
 def search_post_filter(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
 from cohortspark.operators import snapshots
 from cohortspark.operators.access import ON_SNAPSHOT, memberships, reader_grants, visible_to_each
-from cohortspark.operators.frames import union_all, union_labelled
+from cohortspark.operators.frames import from_texts, union_all, union_labelled
 from cohortspark.operators.indexing import change_documents, index_cut, put_documents, trim_memberships
 from cohortspark.operators.policies import snapshot_grants
 from cohortspark.operators.search import Request
@@ -197,7 +196,7 @@ def delete_snapshots(
     job = SampleIndexJob(spark, data_dir, output_dir)
     workspace, withdrawals = job.workspace, Withdrawals(job.workspace)
     if not isinstance(snapshot_ids, DataFrame):
-        snapshot_ids = _listed(spark, "snapshot_id", snapshot_ids)
+        snapshot_ids = from_texts(spark, "snapshot_id", snapshot_ids)
     requested = materialize(snapshot_ids.select("snapshot_id").dropna().distinct())
 
     known = union_all([job.repository["snapshots"], claims(workspace), withdrawals.read()])
@@ -207,7 +206,7 @@ def delete_snapshots(
     sized = found.join(sizes.agg(F.sum("row_count").alias("removed_rows")), "snapshot_id", "left").fillna(0)
     _withdraw(job.repository, sized, ERASED)
 
-    left = _listed(spark, "file_path", snapshots.erase_snapshots(workspace, found))
+    left = from_texts(spark, "file_path", snapshots.erase_snapshots(workspace, found))
     workspace.report("files_to_remove").upsert(left, ["file_path"])
     trimmed = materialize(trim_memberships(job.documents, found, keep=False).drop("removed_count"))
     job.commit(change_documents(job.documents, trimmed))
@@ -228,12 +227,6 @@ def _withdraw(repository: Repository, entries: DataFrame, withdrawal: str) -> No
         table.upsert(listed.withColumn(DELETED, F.lit(True)), ["snapshot_id"])
 
 
-def _listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
-    if isinstance(values, str):
-        raise TypeError(f"expected a list of values for {name}, not the text {values!r}")
-    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
-
-
 def delete_stored_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, created_before: datetime = RETENTION_START
 ) -> DataFrame:

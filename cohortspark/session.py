@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile longer methods, which the conversions of a wide table can add up to.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream's batch needs more generated classes than the default of 100, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep state for every key that they have seen, which is more than the heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

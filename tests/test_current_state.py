@@ -108,6 +108,8 @@ def test_every_search_follows_the_policies_that_govern_its_index(spark, data_dir
     assert hits(run("search_index")) == hits(by_path("search_index")) == "bc"
     assert column(by_path("rank_bm25"), "root_id") == ["b", "c"]
     assert column(by_path("facet_terms").where("term = 'VEL'"), "doc_count") == [2]
+    fetched = run("fetch_documents", root_ids=["a", "b", "b", "z"])
+    assert tuples(fetched, "root_id", "notes") == [("a", None), ("b", "blood"), ("z", None)]
     assert column(run("visible_document_counts"), "doc_count") == [2]
     assert search_written(repository.index.path, repository.given("policies"), ANALYST).hits.first()["root_id"] == "b"
     assert files_in(repository.index.path) == index_files

@@ -4,7 +4,7 @@ import json
 import re
 from pathlib import Path
 
-from cohortspark.jobs import all_jobs
+from cohortspark.jobs import all_entry_points
 from cohortspark.plans.repository import SCHEMAS
 from tests.support import column, frame, policies_of, tuples
 
@@ -12,7 +12,7 @@ README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 
 
 def test_every_job_is_listed():
-    assert sorted(re.findall(r"^- `(\w+)`:", README, re.MULTILINE)) == sorted(all_jobs())
+    assert sorted(re.findall(r"^- `(\w+)`:", README, re.MULTILINE)) == sorted(all_entry_points())
 
 
 def test_example(spark, tmp_path):
