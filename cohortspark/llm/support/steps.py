@@ -1,17 +1,25 @@
 """Keeping the disk and memory of text-sized steps within bounds."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.sources.scratch import materialize_measured
 
 ARROW_BATCH_BYTES = "8m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in small batches, as their tokens take several times their size. Results do not change."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    """Hand texts to Python in small batches, as their tokens take several times their size. Results do not change.
+
+    Results are computed later, so the setting has to stay. A size that the session has chosen itself is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -21,12 +29,18 @@ def store(rows: DataFrame) -> DataFrame:
 
 def store_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Like :func:`store`, with the number of rows, or of those that meet ``condition``."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with shuffles_freed(rows.sparkSession):
         count = F.count("*") if condition is None else F.count_if(condition)
         stored, measured = materialize_measured(rows, count=count)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
     return stored, measured["count"]
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each action in the block as soon as that action ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

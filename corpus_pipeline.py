@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import jaccard_join, line_dedup, mixing, quality, sentence_pieces
 from cohortspark.llm.queries import MIN_QUALITY, RECIPE, learn_quality, read_table
-from cohortspark.llm.support.steps import limit_arrow_batches, store
+from cohortspark.llm.support.steps import limit_arrow_batches, shuffles_freed
 from cohortspark.session import create_session
+from cohortspark.sources.folders import new_shared_folder
+from cohortspark.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +44,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its sampled piece ids, and confirm that they decode to its text. A null text has null ids."""
+    """Give each row its sampled piece ids, and confirm that they decode to its text. A null text has null ids.
+
+    The repeats of a row are numbered as its ``epoch``, and each gets a segmentation of its own.
+    """
     limit_arrow_batches(spark)
-    encoded = sentence_pieces.encode(docs, sentence_pieces.Vocabulary())
-    return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "lossless")
+    counted = docs.groupBy("doc_id", "lang", "source", "text").agg(F.count("*").alias("epochs"))
+    readings = counted.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
+    encoded = sentence_pieces.encode(readings, sentence_pieces.Vocabulary(), key_columns=("doc_id", "epoch"))
+    return encoded.select("doc_id", "lang", "source", "piece_ids", "n_pieces", "lossless", "epoch")
 
 
 STAGES = [
@@ -58,10 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each reads what the one before it wrote to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages. Each reads what the one before it wrote to the shared folder.
+
+    A stage's steps and its input are freed once its result is written, so at most two copies of the corpus are kept.
+    """
+    docs, stages = read_table(spark, sf_dir, "documents"), new_shared_folder(spark, "stages", temporary=True)
+    for number, (name, stage) in enumerate(STAGES[:-1]):
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            with shuffles_freed(spark):
+                kept.write.parquet((stages / name).path)
+        docs = spark.read.schema(kept.schema).parquet((stages / name).path)
+        if number:
+            (stages / STAGES[number - 1][0]).remove_if_own()
     return STAGES[-1][1](spark, docs, sf_dir)
 
 

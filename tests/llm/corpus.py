@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def spark_hash(*fields: bytes) -> int:
+    """Spark's ``xxhash64`` of values that are given as their bytes, with numbers little-endian."""
+    state = 42
+    for field in fields:
+        state = xxhash.xxh64_intdigest(field, state)
+    return signed(state)
+
+
+def signed(number: int) -> int:
+    return (number + 2**63) % 2**64 - 2**63
+
+
 def edited(text: str, changes: int, seed: int) -> str:
     words, chance = words_of(text), random.Random(seed)
     for place in chance.sample(range(len(words)), changes):

@@ -2,6 +2,9 @@
 
 import hashlib
 import re
+import struct
+import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +13,7 @@ import pytest
 import corpus_pipeline
 from cohortspark.jobs import equivalent_sql
 from cohortspark.llm import queries
-from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, with_clashes, words_of
+from tests.llm.corpus import CLASHING, ODD_TEXTS, prose, signed, spark_hash, with_clashes, words_of
 from tests.llm.test_jaccard_join import similar_rows
 from tests.llm.test_repeats import covered_bytes
 from tests.support import assert_matches_sql, dicts, frame, read_rows, tuples
@@ -56,8 +59,50 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert len(rows) > 50 and np.mean([row["predicted"] == labels[row["doc_id"]] for row in rows]) >= 0.97
 
 
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    def flipped(label: dict) -> tuple[int, int]:
+        return label["doc_id"], label["quality"] ^ (zlib.crc32(str(label["doc_id"]).encode()) % 5 == 0)
+
+    (tmp_path / "documents.parquet").symlink_to(f"{small}/documents.parquet")
+    labels = frame(spark, "doc_id long, quality int", map(flipped, read_rows(small, "labels")))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert tuples(queries.classify_quality(spark, str(tmp_path))) == tuples(queries.classify_quality(spark, small))
+
+
+def test_the_mix_equals_a_plain_sort_and_running_sum(spark, small):
+    def lot(row: dict) -> int:
+        version = spark_hash(row["text"].encode(), bytes(4), row["source"].encode())
+        return spark_hash(struct.pack("<q", row["doc_id"]), struct.pack("<q", version), bytes(4))
+
+    found, left = {row["doc_id"]: row for row in dicts(queries.mix_sources(spark, small))}, {}
+    for row in sorted(read_rows(small, "documents"), key=lot):
+        planned, size = found[row["doc_id"]], len(words_of(row["text"]))
+        epochs, rest = divmod(int(planned["target"] + 0.5), planned["source_size"])
+        part = min(size, left.setdefault(row["source"], rest))
+        left[row["source"]] -= part
+        assert planned["taken"] == epochs * size + part
+
+
+def test_line_dedup_equals_a_plain_chunker(spark, data_root):
+    data_dir, seen, expected = str(data_root / "sf0.01"), set(), []
+    for row in sorted(read_rows(data_dir, "documents"), key=lambda row: row["doc_id"]):
+        lines, kept = row["text"].split("\n"), []
+        hashes = [spark_hash(line.encode()) % 2**64 for line in lines]
+        rolling = [signed(own ^ (before << 1 | before >> 63)) for before, own in pairwise([0, *hashes])]
+        minima = [n for n in range(2, len(lines) - 1) if rolling[n - 1] < min(rolling[n - 2], rolling[n])]
+        for start, end in pairwise([0, *minima, len(lines)]):
+            chunk = tuple(lines[start:end])
+            kept += chunk if len(chunk) < 2 or chunk not in seen else ()
+            seen.add(chunk)
+        expected.append((row["doc_id"], len(lines) - len(kept), "\n".join(kept)))
+    assert tuples(queries.dedup_line_chunks(spark, data_dir), "doc_id", "n_removed_lines", "text") == expected
+    assert any(removed for _, removed, _ in expected)
+
+
 def test_no_address_or_phone_number_survives(spark, small):
-    masked = {row["doc_id"]: row["text"] for row in dicts(queries.pseudonymize_documents(spark, small))}
+    with pytest.warns(UserWarning, match="example key"):
+        rows = dicts(queries.pseudonymize_documents(spark, small, queries.EXAMPLE_KEY))
+    masked = {row["doc_id"]: row["text"] for row in rows}
     private = re.compile(r"[\w.]+@[\w.]+|\+1 \(\d+\) [\d-]+|\d+(?:\.\d+){3}")
     values = [(row["doc_id"], value) for row in read_rows(small, "documents") for value in private.findall(row["text"])]
     assert values and not any(value in masked[doc_id] for doc_id, value in values)
@@ -85,15 +130,36 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small, tmp_path):
     assert len(encoded) == len(mixed) and all(row["lossless"] for row in encoded)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_directly(spark, small, name, stage):
+    odd = [(n, text, None, None, None) for n, text in enumerate([*ODD_TEXTS, prose(1, 30_000)])]
+    docs = with_clashes(frame(spark, DOCUMENTS, [*odd, *odd, (None, "No id.", "en", "src0", 6)]), "epoch", "epochs")
+    result = stage(spark, docs, small)
+    rows = dicts(result)
+    assert {None, len(ODD_TEXTS)} <= {row["doc_id"] for row in rows}
+    if name == "sentencepiece":
+        assert len(rows) == 2 * len(odd) + 1 and all(row["lossless"] for row in rows)
+        assert len({tuple(row["piece_ids"]) for row in rows if row["doc_id"] == len(ODD_TEXTS)}) == 2
+    else:
+        assert result.dtypes == docs.dtypes and all(row["epoch"] == "mine" for row in rows)
+
+
 def test_pipeline_on_an_empty_corpus(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id long, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert {file.parent.name for file in set(shared.rglob("*.parquet")) - earlier} == {"source_mixing"}
 
 
-def test_the_example_in_the_readme_runs(spark, small):
+def test_the_examples_in_the_readme_run(spark, small, tmp_path):
     readme = (Path(corpus_pipeline.__file__).parent / "README.md").read_text(encoding="utf-8")
     docs = queries.read_table(spark, small, "documents").replace({"src0": "books", "src1": "web"}, subset="source")
     names = {"docs": docs, "labels": queries.read_table(spark, small, "labels"), "key": b"made up for the test"}
-    exec(re.search(r"```python\n(from cohortspark.llm.*?)```", readme, re.DOTALL)[1], names)
+    names |= {table: queries.read_table(spark, small, table) for table in ("pages", "embeddings")}
+    names |= {"spark": spark, "archive_dir": str(tmp_path / "archives")}
+    for example in re.findall(r"```python\n(from cohortspark.llm.*?)```", readme, re.DOTALL):
+        exec(example, names)
+    assert names["records"].count() == names["pages"].count() and not names["triples"].isEmpty()
     assert set(tuples(names["tokens"], "source", "lossless")) == {("books", True), ("web", True)}
