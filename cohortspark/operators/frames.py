@@ -6,7 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from cohortspark.functions.arrays import quoted
 
@@ -28,6 +28,12 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def with_declared(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with null for each column of ``schema`` that they lack."""
+    absent = (column for column in StructType.fromDDL(schema) if column.name not in rows.columns)
+    return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
+
+
 def each_value(rows: DataFrame, column: str) -> Column:
     """A column's value or, if it is a list, a generator of its distinct elements."""
     is_list = isinstance(rows.select(column).schema[0].dataType, ArrayType)

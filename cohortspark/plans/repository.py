@@ -13,6 +13,7 @@ from cohortspark.model import FLOAT, Asset, Relationship
 from cohortspark.operators.access import visible_to
 from cohortspark.operators.file_catalog import files_under
 from cohortspark.operators.file_loads import BulkLoader, with_results
+from cohortspark.operators.frames import with_declared
 from cohortspark.operators.index import Index
 from cohortspark.operators.lookups import Keys
 from cohortspark.operators.mapping import apply_mapping, keyword, text, with_tokens
@@ -144,8 +145,7 @@ class Repository:
     def __getitem__(self, table: str) -> DataFrame:
         """A table as it was last written, under its declared schema."""
         if self._workspace and (stored := self._workspace.table(table)).exists():
-            declared = StructType.fromDDL(SCHEMAS[table])
-            return _with_columns_of(stored.read(), declared).select(*declared.names)
+            return with_declared(stored.read(), SCHEMAS[table]).select(*StructType.fromDDL(SCHEMAS[table]).names)
         return self.given(table)
 
     def given(self, table: str) -> DataFrame:
@@ -221,7 +221,7 @@ class Repository:
         if not self.has_written_index():
             return ids.look_up(self["sample_docs"].where) if ids else self["sample_docs"]
         written = self.index.fetch(ids) if ids else self.index.read()
-        return _with_columns_of(written, StructType.fromDDL(SCHEMAS["sample_docs"]))
+        return with_declared(written, SCHEMAS["sample_docs"])
 
     def sample_index(self) -> DataFrame:
         """The sample documents under their mapping. A text field without stored tokens is analyzed if it is used."""
@@ -234,12 +234,6 @@ class Repository:
         return search(self.sample_index(), self["policies"], member, request, max_hits)
 
 
-def _with_columns_of(rows: DataFrame, declared: StructType) -> DataFrame:
-    """The rows with null for each declared column that they lack."""
-    present = set(rows.columns)
-    return rows.withColumns({one.name: F.lit(None).cast(one.dataType) for one in declared if one.name not in present})
-
-
 def bam_files(catalog: DataFrame, directly: bool = False) -> DataFrame:
     """The catalogued alignment files, each with the ``sample_id`` that it is named after."""
     return files_under(catalog, BAM_DIRECTORY, directly).withColumn("sample_id", name_stem(F.col("file_name")))
