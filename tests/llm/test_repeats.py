@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,9 @@ def test_repeated_rows_and_null_ids(spark):
     assert [len(row["spans"]) for row in by_id(remove_repeated_bytes(docs))] == [1, 1, 1, 0, 0, 1]
 
 
-@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+@pytest.mark.parametrize(
+    "remove", [remove_repeated_words, remove_repeated_bytes, partial(remove_repeated_bytes, passage_words=51)]
+)
 def test_empty_table(spark, remove):
     assert remove(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
