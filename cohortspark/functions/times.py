@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+_TAG_PREFIX = "load-at-"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ZONED_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
@@ -33,7 +34,15 @@ def creation_stamp(now: datetime, style: str = "timestamp") -> Column:
 
 def load_tag_at(moment: datetime) -> str:
     """The tag of a load that was given none. Such tags sort in the order of their times."""
-    return "load-at-" + as_utc(moment).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    return _TAG_PREFIX + as_utc(moment).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+
+
+def load_tag_of(moment: Column | str) -> Column:
+    """:func:`load_tag_at` for a column of times."""
+    millis = F.pmod(F.unix_millis(moment), F.lit(SECONDS_PER_DAY * 1000))
+    clock = (F.floor(millis / unit) % 60 for unit in (3_600_000, 60_000, 1000))
+    time = F.format_string("T%02d:%02d:%02d.%03dZ", *clock, millis % 1000)
+    return F.concat(F.lit(_TAG_PREFIX), utc_date(moment).cast("string"), time)
 
 
 def parse_zoned_time(text: Column) -> Column:

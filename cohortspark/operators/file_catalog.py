@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.checksums import checksum_of
 from cohortspark.functions.paths import after_prefix, ancestor, parent, path_depth
 from cohortspark.operators.digests import MAX_JOINED, group_checksums
-from cohortspark.operators.frames import union_all
+from cohortspark.operators.frames import union_all, union_labelled
 from cohortspark.operators.skew import join_per_key
 from cohortspark.sources.scratch import materialize, materialize_measured
 
@@ -152,6 +152,17 @@ def remove_files(catalog: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFra
     return catalog.join(wanted, "file_id", "left_anti"), wanted.join(catalog, "file_id", "left_anti")
 
 
+def count_holders(files: DataFrame, **holders: DataFrame) -> DataFrame:
+    """Add, under each given name, the number of distinct rows of that table that have the file's ``file_id``.
+
+    All tables are counted in one aggregation, and a file that most rows refer to is counted in many tasks.
+    """
+    refs = {name: rows.dropna(subset=["file_id"]).distinct().select("file_id") for name, rows in holders.items()}
+    counts = (F.count_if(F.col("_holder") == name).alias(name) for name in holders)
+    counted = union_labelled(refs, "_holder").groupBy("file_id").agg(*counts)
+    return files.join(counted, "file_id", "left").fillna(0, list(holders))
+
+
 def dangling_refs(rows: DataFrame, ref_column: str, catalog: DataFrame) -> DataFrame:
     """The rows whose ``ref_column`` holds the id of a file that is not in the catalog."""
     ids = catalog.select(F.col("file_id").alias(ref_column))

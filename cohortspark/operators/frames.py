@@ -56,3 +56,10 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """The row of each key that is greatest in ``order``. Every task reduces its own rows before the shuffle."""
     rest = F.struct(*(quoted(name) for name in rows.drop(*keys).columns))
     return rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+
+
+def differing_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
+    """The names among ``fields`` in which two structs differ. Null equals only null. None if a struct is null."""
+    both = old.isNotNull() & new.isNotNull()
+    names = (F.when(both & ~old[name].eqNullSafe(new[name]), name) for name in fields)
+    return F.array_compact(F.array(*names).cast("array<string>"))

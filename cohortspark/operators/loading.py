@@ -120,7 +120,7 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     nothing. The loads of one call count together or not at all, and a row that is stored is not added again.
     """
     in_load = [*key, "load_tag"]
-    accepted = sole_rows(rows, *in_load).select(*rows.columns)
+    accepted = accepted_versions(rows, key)
     reason = F.coalesce(*(F.when(F.isnull(name), NULL_KEY) for name in key), F.lit(REPEATED_KEY))
     rejected = join_per_key(rows, accepted.select(*in_load), in_load, "left_anti").withColumn("reason", reason)
     for target, new in ((quarantine, rejected), (table, accepted)):
@@ -131,6 +131,11 @@ def merge_loads(table: StoredTable, quarantine: StoredTable, rows: DataFrame, ke
     return latest_versions(table.read(), key)
 
 
+def accepted_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of stacked loads that have a whole key which their load has only once."""
+    return sole_rows(rows, *key, "load_tag").select(*rows.columns)
+
+
 def latest_versions(loads: DataFrame, key: Sequence[str], as_of: str | None = None) -> DataFrame:
     """Each key's row of the greatest ``load_tag``, up to ``as_of``, and in ``versions`` the loads that wrote it."""
     if as_of is not None:

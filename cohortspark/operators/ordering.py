@@ -70,6 +70,17 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     return totals.withColumnsRenamed({"running_total": "row_no", "group_total": "group_size"})
 
 
+def with_next(rows: DataFrame, by: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
+    """Add, under each given name, a column of the next row of the group, or null after its last.
+
+    It is ``lead`` over a window, for groups of any size. ``order`` is ascending and unique within a group.
+    """
+    numbered = materialize(number_rows(rows, by, order).withColumn("_group", F.struct(*by)))
+    named = (F.col(column).alias(name) for name, column in values.items())
+    following = numbered.select("_group", (F.col("row_no") - 1).alias("row_no"), *named)
+    return numbered.join(following, ["_group", "row_no"], "left").select(*rows.columns, *values)
+
+
 def expand_span(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row for each integer ``name`` from column ``first`` to ``last``. Long spans are shared out in chunks."""
     chunks = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(SPAN_CHUNK))))

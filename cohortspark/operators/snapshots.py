@@ -144,6 +144,15 @@ def count_stored_rows(workspace: Workspace, ids: DataFrame | None = None) -> Dat
     return union_all(labelled).groupBy("snapshot_id", "table_name").agg(F.count("*").alias("row_count"))
 
 
+def stored_values(workspace: Workspace, columns: Sequence[str], name: str) -> DataFrame:
+    """As ``name``, the texts that written snapshots hold in any of these columns. Retired snapshots count too."""
+    values = [workspace.spark.range(0).selectExpr("string(NULL) AS snapshot_id", f"string(NULL) AS {name}")]
+    for _, stored in _stored_tables(workspace):
+        present = (column for column in columns if column in stored.schema().names)
+        values += (stored.read().select("snapshot_id", F.col(column).alias(name)) for column in present)
+    return union_all(values)
+
+
 def erase_snapshots(workspace: Workspace, ids: DataFrame) -> list[str]:
     """Take the rows of the snapshots in ``ids`` out of every written table, and return the files that still hold any.
 

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import access, audience
+from cohortspark.operators.access_history import grant_periods, in_force_after
 from cohortspark.operators.clauses import Clause, term
 from cohortspark.operators.facets import term_counts
-from cohortspark.operators.frames import union_labelled
+from cohortspark.operators.frames import from_texts, union_labelled
+from cohortspark.operators.lookups import Keys
 from cohortspark.operators.policies import snapshot_grants
 from cohortspark.operators.search import Request
+from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import named_snapshots
 from cohortspark.plans.indexing.maintenance import SampleIndexJob
 from cohortspark.plans.repository import ANALYST, GUEST, STAFF, Repository
@@ -130,6 +133,35 @@ def access_change_impact(spark: SparkSession, data_dir: str, output_dir: str | N
     return audience.change_impact(repository.documents(), repository["policies"], repository["policy_changes"])
 
 
+def reader_access_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    root_ids: Sequence[str] | None = None,
+    after_change: int | None = None,
+) -> DataFrame:
+    """List every period in which the policy log let a member read a snapshot, with the documents that it now holds.
+
+    With ``root_ids`` only those documents count, and only snapshots that hold any are listed: it answers who could
+    have seen a sample. With ``after_change`` only the periods running just after that change are. The log is replayed
+    over the given policies, so grants that other jobs made directly have no period. ``reads_now`` tells whether the
+    policies as last written, by whichever job, let that member read that snapshot.
+    """
+    repository = Repository(spark, data_dir, output_dir)
+    history = repository.given("policies"), repository["policy_changes"]
+    periods = grant_periods(*(rows.where(access.GRANTS_READING) for rows in history))
+    if after_change is not None:
+        periods = in_force_after(periods, after_change)
+    periods = periods.withColumnRenamed("resource_id", "snapshot_id").drop("resource_type", "policy_name")
+
+    ids = None if root_ids is None else Keys(from_texts(spark, "root_id", root_ids), "root_id")
+    sizes = access.memberships(repository.documents(ids)).groupBy("snapshot_id").agg(F.count("*").alias("doc_count"))
+    present = access.reader_grants(repository["policies"]).distinct().withColumn("reads_now", F.lit(True))
+    listed = periods.join(present, ["member_email", "snapshot_id"], "left").fillna({"reads_now": False})
+    sized = join_per_key(listed, sizes, "snapshot_id", "left" if root_ids is None else "inner")
+    return sized.select(*listed.columns, F.zeroifnull("doc_count").alias("doc_count"))
+
+
 def approx_member_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate cheaply how many distinct documents and families each member's grants expose."""
     repository = Repository(spark, data_dir, output_dir)

@@ -10,9 +10,10 @@ from cohortspark.operators.access import readable_by
 from cohortspark.operators.file_catalog import Lookup
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.skew import join_per_key
-from cohortspark.operators.snapshots import select_roots
-from cohortspark.plans.files.linking import load_new_alignments
+from cohortspark.operators.snapshots import select_roots, stored_values
+from cohortspark.plans.files.linking import LAB_FILES, load_new_alignments
 from cohortspark.plans.files.loading import NIGHTLY_TAG
+from cohortspark.plans.ingest.tables import LAB_KEY, LAB_LOADS
 from cohortspark.plans.repository import ANALYST, SAMPLE_BAM, Repository
 from cohortspark.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ LOOKUPS = {
     "absent": Lookup("/cases/ONC", -1),
 }
 SNAPSHOT_LOOKUPS = {"root": Lookup("/", 1), "full": Lookup("/bam_files", -1), "outside": Lookup("/cases", -1)}
+FILE_REF_COLUMNS = ("bam_file_ref", "file_ref")
 
 
 def lookup_files(
@@ -114,6 +116,38 @@ def remove_loaded_files(
     return repository["file_catalog"].select("file_id", "file_path", "size_bytes", "load_tag")
 
 
+def remove_unused_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_tag: str = NIGHTLY_TAG,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Take out of the written catalog only those files of a load that no snapshot and no laboratory record needs.
+
+    Every file of the load that is in the catalog is returned as ``removed`` or ``kept``, with the numbers of
+    snapshots and of records that hold it. A snapshot holds the files in its written tables, until it is deleted, and
+    those that a new cut would take. A record holds the file of any of its versions. A ``dry_run`` changes no table.
+    """
+    repository = Repository(spark, data_dir, output_dir)
+    workspace, records = repository.workspace, repository["lab_records"]
+    loaded = repository.load_results().where(F.col("load_tag") == load_tag).select("file_id").distinct()
+    files = repository["file_catalog"].join(loaded, "file_id", "left_semi").select("file_id", "file_path", "size_bytes")
+
+    live = _held_alignments(repository, repository.snapshots_of(SAMPLE_BAM)).select("snapshot_id", "file_id")
+    written = (table.read() for table in map(workspace.table, (LAB_LOADS, LAB_FILES)) if table.exists())
+    counted = file_catalog.count_holders(
+        files,
+        snapshot_count=union_all([live, stored_values(workspace, FILE_REF_COLUMNS, "file_id")]),
+        record_count=union_all([records, *written]).select(*LAB_KEY, F.col("file_ref").alias("file_id")),
+    )
+    outcome = F.when(F.expr("snapshot_count + record_count = 0"), "removed").otherwise("kept")
+    decided = workspace.report("unused_files").replace(counted.withColumn("outcome", outcome))
+    if not dry_run:
+        repository.loader().remove(decided.where("outcome = 'removed'"))
+    return decided
+
+
 def load_and_link_files(
     spark: SparkSession,
     data_dir: str,

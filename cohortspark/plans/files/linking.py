@@ -19,6 +19,8 @@ BAM_DESCRIPTION = " BAM file"
 # The laboratory abbreviates the names of aggregated alignments: the file name and the id of its record.
 LAB_FILE_NAME = r"aggregated_aln_0(.*)\.bam"
 LAB_RECORD_ID = "aggregated_alignment_file_alignment_post_processing_$1"
+# The table of laboratory file records with their ids filled in.
+LAB_FILES = "lab_files"
 
 
 def with_lab_file_refs(file_records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def patch_lab_file_refs(spark: SparkSession, data_dir: str, output_dir: str | No
     repository = Repository(spark, data_dir, output_dir)
     workspace = repository.workspace
     exported = workspace.export(
-        "lab_files", with_lab_file_refs(repository.lab_records("file"), repository["file_catalog"])
+        LAB_FILES, with_lab_file_refs(repository.lab_records("file"), repository["file_catalog"])
     )
-    loaded = workspace.table("lab_files").replace(exported)
+    loaded = workspace.table(LAB_FILES).replace(exported)
     return loaded.select("record_id", "load_tag", "file_format", "size_bytes", "file_ref", "patched")

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.operators import indexing
+from cohortspark.operators import indexing, repairs
 from cohortspark.operators.documents import Builder, column_builder
 from cohortspark.operators.frames import union_all
+from cohortspark.operators.snapshots import named_snapshots
 from cohortspark.operators.withdrawals import Withdrawals
 from cohortspark.plans.indexing.maintenance import SampleIndexJob
 from cohortspark.plans.repository import BUILD_TIME, SAMPLE_ASSETS, SAMPLE_MAPPING, Repository
@@ -81,6 +82,34 @@ def resume_indexing(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pending
 
 
+def repair_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    snapshot_names: Sequence[str] | None = None,
+    fields: Sequence[str] = tuple(SAMPLE_MAPPING),
+    dry_run: bool = False,
+    index_path: str | None = None,
+) -> DataFrame:
+    """Mend the missing, surplus and outdated documents of the named sample snapshots, or of all, and list the repairs.
+
+    Resuming only adds. This also takes a document from the readers of a snapshot that does not list it, and
+    corrects its ``fields``, all in one write of just those documents. Afterwards an audit finds nothing, and
+    so does a second run. A ``dry_run`` writes only the report ``index_repairs``.
+    """
+    job = SampleIndexJob(spark, data_dir, output_dir, index_path)
+    catalog, samples = job.repository.sample_snapshots(), job.repository["sample_info"]
+    if snapshot_names is not None:
+        catalog = named_snapshots(catalog, snapshot_names)
+    indexing.require_unique_roots(job.documents)
+    roots = job.repository["snapshot_roots"]
+    needed = repairs.plan_repairs(job.documents, catalog, roots, samples, "sample_id", fields)
+    needed = job.workspace.report("index_repairs").replace(needed)
+    if not dry_run:
+        job.commit(repairs.apply_repairs(job.documents, needed, catalog, samples, "sample_id", fields, SAMPLE_BUILDER))
+    return needed
+
+
 def index_high_water_marks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, index_path: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortspark.functions.paths import name_stem
 from cohortspark.operators.file_loads import listed_under
 from cohortspark.operators.frames import union_all, union_labelled
 from cohortspark.operators.ordering import number_rows
-from cohortspark.plans.files.linking import BAM_DESCRIPTION, OCTET_STREAM, with_lab_file_refs
+from cohortspark.plans.files.linking import BAM_DESCRIPTION, LAB_FILES, OCTET_STREAM, with_lab_file_refs
 from cohortspark.plans.ingest.declarations import ALL_TABLES, BAM_FILE
 from cohortspark.plans.ingest.tables import load_from_bucket
 from cohortspark.plans.repository import BAM_DIRECTORY, BAM_SOURCE, INTAKE_BUCKET, Repository, bam_file_table
@@ -79,7 +79,7 @@ def _link_files(repository: Repository, workspace: Workspace, load_tag: str) ->
     alignments, lab_files = run_concurrently(
         workspace.spark,
         lambda: workspace.table(BAM_FILE.name).replace(bam_file_table(catalog)),
-        lambda: workspace.table("lab_files").replace(with_lab_file_refs(repository.lab_records("file"), catalog)),
+        lambda: workspace.table(LAB_FILES).replace(with_lab_file_refs(repository.lab_records("file"), catalog)),
     )
     return union_all([_tally(BAM_FILE.name, alignments, "true"), _tally("lab_files", lab_files, "patched")])
 

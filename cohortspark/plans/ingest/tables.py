@@ -20,6 +20,8 @@ from cohortspark.sources.tables import Progress
 from cohortspark.sources.workspace import Workspace
 
 LAB_KEY = ("record_kind", "record_id")
+# The table with every accepted row of every laboratory load.
+LAB_LOADS = "lab_record_loads"
 
 
 def load_from_bucket(
@@ -202,6 +204,6 @@ def lab_load_history(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _merge_lab_loads(repository: Repository) -> tuple[DataFrame, DataFrame]:
     """All accepted and all rejected rows, after storing those that are new."""
-    table, quarantine = repository.workspace.table("lab_record_loads"), repository.workspace.quarantine("lab_records")
+    table, quarantine = repository.workspace.table(LAB_LOADS), repository.workspace.quarantine("lab_records")
     merge_loads(table, quarantine, repository["lab_records"], LAB_KEY)
     return table.read(), quarantine.read()
