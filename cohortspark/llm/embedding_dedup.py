@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.kernels.arrays import offsets_of, run_bounds
@@ -68,7 +68,8 @@ def link_near_vectors(
     Every pass orders the distinct vectors by the concatenated signs of random projections and verifies
     each window by its cosine in double precision. Where more vectors share a prefix than a window holds, they
     are compared in full, so the recall holds however densely they lie. The pairs of all passes are united into
-    components. A cluster may outgrow the window, so the links inside each component are then counted exactly.
+    components. A cluster may outgrow the window, so the links inside each component are then counted again: in
+    full where it is compact, and as the distinct verified pairs of the passes where it sprawls, as a chain does.
 
     A vector that is null, zero or not finite links with nothing. Shorter vectors count as filled up with
     zeros. Repeated rows link to each other. A row with a null id is kept if all that it reaches have one.
@@ -81,8 +82,11 @@ def link_near_vectors(
     distinct = listed.groupBy(digest(F.col("vector").cast("string")).alias("digest"), "vector")
     contents, count = store_counted(distinct.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
 
-    members = store(_find_components(contents, count, search, block_vectors).join(contents, "digest"))
-    links = _count_links(members, search.threshold, block_vectors)
+    passes = range(search.passes(count))
+    groups = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
+    codes = [store(_project(contents, search, some)) for some in groups]
+    members = store(_find_components(contents, codes, count, search, block_vectors).join(contents, "digest"))
+    links = _count_links(members, codes, int(search.prefix_bits(count)), search.threshold, block_vectors)
 
     labelled = classes.label_classes(contents, members.select("digest", "component"), links)
     results = store(labelled.select("digest", "n_links", F.col("class_id").alias("component_id")))
@@ -93,11 +97,10 @@ def link_near_vectors(
     )
 
 
-def _find_components(contents: DataFrame, count: int, search: Search, block_vectors: int) -> DataFrame:
+def _find_components(
+    contents: DataFrame, codes: list[DataFrame], count: int, search: Search, block_vectors: int
+) -> DataFrame:
     """The ``component`` of each linked ``digest``. Linked vectors that share a prefix in any pass get the same."""
-    passes = range(search.passes(count))
-    groups = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
-    codes = [store(_project(contents, search, some)) for some in groups]
     found = union_all([store(_compare_windows(contents, some, search)) for some in codes])
     components = store(classes.components_of(found))
     for some in codes:
@@ -182,12 +185,14 @@ def _merge(components: DataFrame, bridges: DataFrame) -> DataFrame:
     return store(known.unionByName(merged.join(components, "digest", "left_anti")))
 
 
-def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
-    """Shares of the exact number of ``links`` of each ``digest`` within its component.
+def _count_links(
+    members: DataFrame, codes: list[DataFrame], max_bits: int, threshold: float, block_vectors: int
+) -> DataFrame:
+    """Shares of the number of ``links`` of each ``digest`` within its component.
 
     Members within half the threshold's angle of its centre are its core. They all link to each other
-    by the triangle inequality, so a tight cluster of any size costs one cosine for each member. Only the
-    fringe is compared with everything, block by block.
+    by the triangle inequality, so a tight cluster of any size costs one cosine for each member. The fringe
+    is compared with everything, block by block, or with the members of its cells where that is less work.
     """
     core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
 
@@ -196,7 +201,7 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
         left, right = np.split(_scaled(pa.concat_arrays([own.cast(centre.type), centre])), 2)
         return pa.array((left * right).sum(axis=1) > core_cosine * _norms(left) * _norms(right))
 
-    centres = store(_centres(members))
+    centres = store(_centres(members, threshold))
     members = store(members.join(centres, "component").withColumn("core", in_core("vector", "centre")).drop("centre"))
     core = F.col("core")
     sizes = members.groupBy("component").agg(
@@ -204,15 +209,73 @@ def _count_links(members: DataFrame, threshold: float, block_vectors: int) -> Da
         F.count_if(core).alias("core_vectors"),
         F.count_if(~core).alias("fringe_vectors"),
     )
-    sized = members.join(store(sizes), "component")
-    within_core = sized.where(core).select("digest", (F.col("core_rows") - F.col("copies")).alias("links"))
-    return within_core.union(_compare_fringes(sized, "component", threshold, block_vectors).drop("leader"))
+    is_large = F.col("fringe_vectors") > 2 * block_vectors
+    sizes, large = store_counted(sizes, is_large)
+    compact = members.join(sizes, "component")
+    shares = [compact.where(core).select("digest", (F.col("core_rows") - F.col("copies")).alias("links"))]
+    if large:
+        cells, sprawling = _cells(members, sizes.where(is_large), union_all(codes), max_bits, block_vectors)
+        compact = join_per_key(compact, sprawling, "component", "left_anti")
+        cells = join_per_key(cells, sprawling, "component", "left_semi")
+        shares += _compare_cells(members, store(cells), len(codes), threshold, block_vectors)
+    shares.append(_compare_fringes(compact, "component", threshold, block_vectors))
+    return union_all(share.select("digest", "links") for share in shares)
+
+
+def _cells(
+    members: DataFrame, sizes: DataFrame, codes: DataFrame, max_bits: int, block_vectors: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``cell`` of each member in each pass, and the components whose cells fill fewer tiles than their pairs.
+
+    A cell is the part of a component that shares a prefix, which is so short that about a block of the fringe does.
+    The number of passes relies on ``max_bits``. With a few bits less, as by default, a link is missed far more rarely.
+    """
+    bits = F.least(F.ceil(F.log2(F.col("fringe_vectors") / block_vectors)), F.lit(max_bits)).cast("int")
+    divided = members.select("digest", "component", "core").join(sizes.withColumn("bits", bits), "component")
+    cell = F.xxhash64("component", "pass_no", F.expr(f"shiftright(code, {CODE_BITS} - bits)")).alias("cell")
+    placed = store(divided.join(codes, "digest").select("digest", "component", "core", "pass_no", cell))
+    counts = F.count_if("core").alias("core_vectors"), F.count_if(~F.col("core")).alias("fringe_vectors")
+    filled = store(placed.groupBy("component", "cell").agg(*counts))
+    work = filled.groupBy("component").agg(F.sum(_tile_rows(2 * block_vectors)).alias("by_cells"))
+    sprawling = sizes.join(work, "component").where(F.col("by_cells") < _tile_rows(block_vectors))
+    return placed.join(filled.drop("component"), "cell"), store(sprawling.select("component"))
+
+
+def _compare_cells(
+    members: DataFrame, cells: DataFrame, groups: int, threshold: float, block_vectors: int
+) -> list[DataFrame]:
+    """Link summaries of the pairs that share a cell, for so many ``groups`` of passes.
+
+    A member carries the cells that it was in ``earlier``, so a pair counts only where it first meets.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("pass_no", "cell", "core_vectors", "fringe_vectors")))
+    routes = members.join(store(cells.groupBy("digest").agg(in_order.alias("route"))), "digest")
+    summaries = []
+    for first in range(0, groups * PASSES_AT_ONCE, PASSES_AT_ONCE):
+        visits = routes.select("*", F.inline(F.slice("route", first + 1, PASSES_AT_ONCE)))
+        visits = visits.withColumn("earlier", F.slice("route.cell", 1, F.col("pass_no")))
+        summaries.append(store(_compare_fringes(visits, "cell", threshold, 2 * block_vectors, "earlier")))
+    return summaries
+
+
+def _blocks(block_vectors: int) -> tuple[Column, Column]:
+    """The blocks of a group's fringe and of its core."""
+    return F.ceil(F.col("fringe_vectors") / block_vectors), F.ceil(F.col("core_vectors") / block_vectors)
+
 
+def _tile_rows(block_vectors: int) -> Column:
+    """The rows that :func:`_compare_fringes` sends into the tiles of a group."""
+    fringe_blocks, core_blocks = (blocks.cast("double") for blocks in _blocks(block_vectors))
+    return F.col("fringe_vectors") * (fringe_blocks + core_blocks) + F.col("core_vectors") * fringe_blocks
 
-def _compare_fringes(members: DataFrame, group: str, threshold: float, block_vectors: int) -> DataFrame:
+
+def _compare_fringes(
+    members: DataFrame, group: str, threshold: float, block_vectors: int, met_in: str | None = None
+) -> DataFrame:
     """Link summaries of all pairs in each ``group`` but those inside its ``core``, compared tile by tile.
 
-    Each member carries its group's numbers of ``core_vectors`` and ``fringe_vectors``.
+    Each member carries its group's numbers of ``core_vectors`` and ``fringe_vectors``. A pair whose lists in the
+    column ``met_in`` agree at any position has been counted elsewhere, and is left out.
     """
 
     def compare(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -221,24 +284,35 @@ def _compare_fringes(members: DataFrame, group: str, threshold: float, block_vec
             vectors = _scaled(batch["vector"][first:stop])
             left, right, wanted = classes.tile_pairs(sides[first:stop])
             on_left, on_right = np.nonzero(wanted & (_cosines(vectors[left], vectors[right]) >= threshold))
-            yield classes.summarize_links(batch[first:stop], left[on_left], right[on_right])
+            pairs = np.stack([left[on_left], right[on_right]])
+            for places in matrix(batch[met_in][first:stop], min_width=0).T if met_in else ():
+                pairs = pairs[:, places[pairs[0]] != places[pairs[1]]]
+            yield classes.summarize_links(batch[first:stop], *pairs)
 
     core, lot = F.col("core"), F.xxhash64("vector")
-    fringe_blocks, core_blocks = (F.ceil(F.col(size) / block_vectors) for size in ("fringe_vectors", "core_vectors"))
+    fringe_blocks, core_blocks = _blocks(block_vectors)
     block = F.when(core, fringe_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, fringe_blocks))
     partners = F.when(core, fringe_blocks).otherwise(fringe_blocks + core_blocks)
     tiles = classes.into_tiles(members.where(fringe_blocks > 0), group, block, partners)
-    tiles = tiles.select("tile", "side", "digest", "copies", "vector")
+    tiles = tiles.select("tile", "side", "digest", "copies", "vector", *filter(None, [met_in]))
     return map_whole_groups(tiles, "tile", compare, classes.LINK_SUMMARY)
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    """The mean direction of each component. In many dimensions, members lie far nearer to it than to each other."""
+def _centres(members: DataFrame, threshold: float) -> DataFrame:
+    """The mean direction of each component. In many dimensions, members lie far nearer to it than to each other.
+
+    A large component has that of its densest part, since a long tail would pull the mean out of a tight cluster.
+    """
 
     @F.arrow_udf("array<double>")
     def mean_direction(lists: pa.Array) -> pa.Array:
         vectors = _scaled(lists.flatten())
-        sums = np.add.reduceat(vectors / _norms(vectors)[:, None], offsets_of(lists.value_lengths().to_numpy())[:-1])
+        units, bounds = vectors / _norms(vectors)[:, None], offsets_of(lists.value_lengths().to_numpy())
+        for n in np.flatnonzero(np.diff(bounds) > CENTRE_VECTORS // 2):
+            drawn = units[bounds[n] : bounds[n + 1]]
+            linked = drawn @ drawn.T >= threshold
+            drawn[~linked[linked.sum(axis=1).argmax()]] = 0
+        sums = np.add.reduceat(units, bounds[:-1])
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
 
     # Large components are thinned out before they are gathered. The member that names one always stays.

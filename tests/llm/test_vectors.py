@@ -1,9 +1,12 @@
 """Near-duplicate vectors and top-k search, against comparing all pairs."""
 
 import math
+from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 
+from cohortspark.llm import embedding_dedup
 from cohortspark.llm.embedding_dedup import Search, link_near_vectors
 from cohortspark.llm.kernels import kd_tree
 from cohortspark.llm.kernels.kd_tree import KdTree
@@ -93,6 +96,45 @@ def test_two_clusters_under_one_prefix_stay_apart_and_meet_in_small_tiles(spark,
     assert sizes and max(sizes) < 150
 
 
+def walk(start: np.ndarray, steps: int, cosine: float, random: np.random.Generator) -> np.ndarray:
+    return np.vstack(list(accumulate(range(steps), lambda last, _: turned(last, cosine, random), initial=start)))
+
+
+def test_the_work_on_a_chain_grows_far_slower_than_its_pairs(spark, monkeypatch):
+    random, into_tiles, tile_rows = np.random.default_rng(8), classes.into_tiles, Counter()
+
+    def count_tiles(rows, group, *how):
+        tiles = into_tiles(rows, group, *how)
+        tile_rows[length, group] += tiles.count()
+        return tiles
+
+    monkeypatch.setattr(classes, "into_tiles", count_tiles)
+    chain = walk(unit(random.normal(size=(1, 64))), 8000, 0.96, random)
+    for length in (2000, 8000):
+        linked = link_near_vectors(table(spark, enumerate(chain[:length].tolist())), block_vectors=128)
+        found, links = [row["n_links"] for row in by_id(linked, "vec_id")], list(map(len, near_rows(chain[:length])))
+        assert np.all(np.less_equal(found, links)) and sum(found) >= 0.999 * sum(links)
+        assert tile_rows[length, "component"] == 0
+    assert 0 < tile_rows[8000, "cell"] < 6.5 * tile_rows[2000, "cell"]
+
+
+def test_a_cluster_with_a_long_tail_counts_each_link_once_over_all_passes(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PASSES_AT_ONCE", 12)
+    random, compare_cells, compared = np.random.default_rng(9), embedding_dedup._compare_cells, []
+
+    def note_cells(members, cells, *how):
+        compared.extend(tuples(cells.select("core").distinct()))
+        return compare_cells(members, cells, *how)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_cells", note_cells)
+    centre = unit(random.normal(size=(1, 64)))
+    tail, pair = walk(centre, 1200, 0.98, random), walk(-centre, 1, 0.95, random)
+    vectors = np.vstack([turned(np.repeat(centre, 1500, axis=0), 0.999, random), tail, tail[::9], pair])
+    linked = link_near_vectors(table(spark, enumerate(vectors.tolist())), Search(recall=0.99999), block_vectors=25)
+    assert [row["n_links"] for row in by_id(linked, "vec_id")] == list(map(len, near_rows(vectors)))
+    assert compared == [(False,), (True,)]
+
+
 def test_odd_vectors_and_ids(spark):
     lone = list(enumerate([*UNUSABLE, *UNUSABLE, [], [0.0, 0.0], [0.0, 0.0]]))
     linked = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300]), (None, [1e-300, 0.0, 0.0])]
