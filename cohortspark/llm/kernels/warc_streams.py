@@ -1,20 +1,21 @@
 """WARC records (ISO 28500) to and from chunks, holding one chunk at a time however large a record is."""
 
 import base64
-import gzip
 import hashlib
+import io
 import itertools
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
+from cohortspark.llm.kernels.gzip_members import GZIP_FRAMING, MEMBER_START, Members, seek_member
+
 # The headers of a record are held whole, so longer ones are taken for damage.
 MAX_HEAD_BYTES = 64 << 20
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _END_OF_RECORD = b"\r\n\r\n"
-_GZIP_MAGIC, _GZIP_FRAMING = b"\x1f\x8b", 31
-_DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
+_DAMAGE = (EOFError, zlib.error)
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 NOT_A_RECORD = "not a record"
@@ -36,6 +37,7 @@ class Chunk(NamedTuple):
     payload_bytes: int | None = None
     payload_digest: str | None = None
     error: str | None = None
+    record_offset: int | None = None
 
 
 class _Digests:
@@ -68,34 +70,61 @@ class _Digests:
         return all(value == digest.hex() or value == _base32(digest).lower() for digest, value in found)
 
 
-def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
-    """The chunks of a buffered archive, plain or gzipped. Damage is a chunk with an ``error``.
+def read_chunks(archive: BinaryIO, chunk_bytes: int, is_gzipped: bool = False) -> Iterator[Chunk]:
+    """The chunks of a buffered, seekable archive from its present position on. Damage is a chunk with an ``error``.
 
-    Reading goes on at the next record, except after bad compression, which ends it.
+    Reading goes on at the next record, or after bad compression at the next gzip member that begins with one.
+    The first bytes tell whether the archive is compressed. If they are damaged, ``is_gzipped`` does.
     """
-    stream = gzip.GzipFile(fileobj=archive) if archive.peek(2)[:2] == _GZIP_MAGIC else archive
-    is_lost = False
-    try:
-        while line := stream.readline(1 << 16):
-            if _VERSION.fullmatch(line):
-                for chunk in _read_record(stream, line, chunk_bytes):
-                    yield chunk
+    opening = archive.peek(len(MEMBER_START))
+    if not opening.startswith(MEMBER_START[:1]) and (opening.startswith(b"WARC") or not is_gzipped):
+        yield from _read_records(archive, chunk_bytes, lambda position: position)
+        return
+    while True:
+        members = Members(archive)
+        try:
+            for chunk in _read_records(io.BufferedReader(members), chunk_bytes, members.offset_of):
+                yield chunk
                 if chunk.error == BAD_COMPRESSION:
-                    return
-                is_lost = chunk.error is not None
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield Chunk(head=line, error=NOT_A_RECORD)
-    except _DAMAGE:
-        yield Chunk(error=BAD_COMPRESSION)
+                    break
+            else:
+                return
+        except _DAMAGE:
+            yield Chunk(error=BAD_COMPRESSION, record_offset=members.member_offset)
+        if not seek_member(archive, members.member_offset + 1, _VERSION):
+            return
+
+
+def read_record_at(offset: int, archive: BinaryIO, chunk_bytes: int, is_gzipped: bool = False) -> Iterator[Chunk]:
+    """The chunks of the one record that begins at ``offset``, or a chunk with an ``error``."""
+    archive.seek(offset)
+    for chunk in read_chunks(archive, chunk_bytes, is_gzipped):
+        if chunk.record_offset != offset:
+            break
+        yield chunk
+        if chunk.is_last:
+            return
+    yield Chunk(error=NOT_A_RECORD, record_offset=offset)
+
+
+def _read_records(stream: BinaryIO, chunk_bytes: int, offset_of: Callable[[int], int | None]) -> Iterator[Chunk]:
+    is_lost = False
+    while line := stream.readline(1 << 16):
+        if _VERSION.fullmatch(line):
+            for chunk in _read_record(stream, line, chunk_bytes, offset_of(stream.tell() - len(line))):
+                yield chunk
+            is_lost = chunk.error is not None
+        elif line.strip() and not is_lost:
+            is_lost = True
+            yield Chunk(head=line, error=NOT_A_RECORD, record_offset=offset_of(stream.tell() - len(line)))
 
 
-def _read_record(stream: BinaryIO, version: bytes, chunk_bytes: int) -> Iterator[Chunk]:
+def _read_record(stream: BinaryIO, version: bytes, chunk_bytes: int, offset: int | None) -> Iterator[Chunk]:
     head = version + _read_headers(stream, MAX_HEAD_BYTES)
     fields, surplus = _parse_head(head)
     record_id, length = fields.get("warc-record-id"), fields.get("content-length", "")
     if surplus is None or record_id is None or not re.fullmatch(r"[0-9]{1,18}", length):
-        yield Chunk(record_id, fields=fields, head=head, error=BAD_HEADER)
+        yield Chunk(record_id, fields=fields, head=head, error=BAD_HEADER, record_offset=offset)
         return
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     http_head = _read_headers(stream, min(int(length), MAX_HEAD_BYTES)) if is_http else b""
@@ -112,7 +141,7 @@ def _read_record(stream: BinaryIO, version: bytes, chunk_bytes: int) -> Iterator
         is_last = error is not None or digests.length == size
         if is_last and error is None and not digests.are_as_declared():
             error = WRONG_DIGEST
-        yield Chunk(record_id, chunk_no, is_last, fields, head, data, digests.length, digests.so_far(), error)
+        yield Chunk(record_id, chunk_no, is_last, fields, head, data, digests.length, digests.so_far(), error, offset)
         if is_last:
             return
 
@@ -120,7 +149,7 @@ def _read_record(stream: BinaryIO, version: bytes, chunk_bytes: int) -> Iterator
 def compress_record(head: bytes, pieces: Iterable[bytes], level: int) -> Iterator[bytes]:
     """One gzip member with a record. A payload of another length or digest than ``head`` declares is an error."""
     fields, http_head = _parse_head(head)
-    digests, member = _Digests(fields, http_head), zlib.compressobj(level, wbits=_GZIP_FRAMING)
+    digests, member = _Digests(fields, http_head), zlib.compressobj(level, wbits=GZIP_FRAMING)
     yield member.compress(head)
     for data in pieces:
         digests.update(data)

@@ -4,6 +4,7 @@ A row is one chunk of a record's payload, known by ``record_id`` and ``chunk_no`
 record's ``head``, which is its WARC and HTTP headers as they are in the file, and the WARC ``fields`` by
 their lower-case names. ``payload_bytes`` and ``payload_digest``, a SHA-1 in base 32, cover the payload up to
 the end of the chunk, so the chunk that ``is_last`` describes the whole. An empty payload is one empty chunk.
+``record_offset`` is where the record, or the gzip member that it begins, lies in its ``archive``.
 """
 
 import hashlib
@@ -24,17 +25,18 @@ from pyspark.sql.types import StructType
 from cohortspark.functions.arrays import using
 from cohortspark.functions.checksums import derived_uuid
 from cohortspark.functions.times import as_utc
-from cohortspark.llm.kernels.warc_streams import compress_record, read_chunks
+from cohortspark.llm.kernels.warc_streams import Chunk, compress_record, read_chunks, read_record_at
 from cohortspark.llm.support.rows import ordered_id, text_bytes
 from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.skew import join_per_key, salted_join
+from cohortspark.session import shuffle_width
 from cohortspark.sources.folders import Folder
 from cohortspark.sources.listing import list_files, locate
 
 CHUNK_BYTES = 64 << 10
 CHUNKS = """archive string, record_id string, chunk_no long, is_last boolean, fields map<string, string>, head binary,
-    data binary, payload_bytes long, payload_digest string, error string"""
+    data binary, payload_bytes long, payload_digest string, error string, record_offset long"""
 NO_ORIGINAL = "no original"
 MAX_READ_TASKS = 100_000
 _BATCH_BYTES = 4 << 20
@@ -116,30 +118,56 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
     """The chunks of the archives that were written to ``path``, or of all ``.warc`` and ``.warc.gz`` files under it.
 
     A task streams one ``archive``, and checks the digests that its records declare as it goes. The last chunk
-    of a damaged record has an ``error``, as has a row without a record for bytes that belong to none.
+    of a damaged record has an ``error``, as has a row without a record for bytes that belong to none. A damaged
+    gzip member costs only its own records: reading goes on at the next member that begins with a record.
     """
+    archives, count = _list_archives(Folder(spark, path))
+    spread = archives.repartitionByRange(min(max(count, 1), MAX_READ_TASKS), "archive")
+    return _read_places(spread.withColumn("record_offset", F.lit(None).cast("long")), path, chunk_bytes, 1 << 20)
+
+
+def fetch_records(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunks of just these ``records`` of the archives under ``path``, by their ``archive`` and ``record_offset``.
+
+    Keep the result of :func:`list_records` as an index, and choose from it. Only those records are read, and many
+    tasks share a large archive. A repeated row counts once. A place where no record begins gives a chunk with an
+    ``error``. A row without a place is an error, as for a record in the middle of a gzip member.
+    """
+    is_placed = F.isnotnull("archive") & (F.col("record_offset") >= 0)
+    offset = F.when(is_placed, F.col("record_offset")).otherwise(F.raise_error("a record has no place"))
+    places = store(records.select("archive", offset.alias("record_offset")).distinct())
+    spread = places.repartitionByRange(shuffle_width(records.sparkSession), *places.columns)
+    return _read_places(spread.sortWithinPartitions(*places.columns), path, chunk_bytes, 64 << 10)
+
+
+def _read_places(places: DataFrame, path: str, chunk_bytes: int, buffer_bytes: int) -> DataFrame:
+    """The chunks of the record at each ``record_offset`` of an ``archive``, or of all its records for null."""
     if chunk_bytes < 1:
         raise ValueError("a chunk has at least one byte")
-    archives, count = _list_archives(Folder(spark, path))
-    (system, base), schema = locate(spark, path), to_arrow_schema(StructType.fromDDL(CHUNKS))
+    (system, base), schema = locate(places.sparkSession, path), to_arrow_schema(StructType.fromDDL(CHUNKS))
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema)
 
+    def read_archive(name: str, offsets: Iterator[int | None]) -> Iterator[Chunk]:
+        with io.BufferedReader(system.open_input_file(f"{base}/{name}"), buffer_bytes) as archive:
+            how = archive, chunk_bytes, name.endswith(".gz")
+            for offset in offsets:
+                yield from read_chunks(*how) if offset is None else read_record_at(offset, *how)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for name in (name for batch in batches for name in batch["archive"].to_pylist()):
-            with io.BufferedReader(system.open_input_stream(f"{base}/{name}", compression=None), 1 << 20) as stream:
-                for chunk in read_chunks(stream, chunk_bytes):
-                    held.append((name, *chunk))
-                    size += len(chunk.data) + 2 * len(chunk.head or b"")
-                    if size >= _BATCH_BYTES:
-                        yield as_batch(held)
-                        held, size = [], 0
+        for name, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("archive")):
+            for chunk in read_archive(name, map(itemgetter("record_offset"), rows)):
+                held.append((name, *chunk))
+                size += len(chunk.data) + 2 * len(chunk.head or b"")
+                if size >= _BATCH_BYTES:
+                    yield as_batch(held)
+                    held, size = [], 0
         if held:
             yield as_batch(held)
 
-    return archives.repartitionByRange(min(max(count, 1), MAX_READ_TASKS), "archive").mapInArrow(read, CHUNKS)
+    return places.mapInArrow(read, CHUNKS)
 
 
 def list_records(chunks: DataFrame) -> DataFrame:
@@ -158,6 +186,7 @@ def list_records(chunks: DataFrame) -> DataFrame:
         F.when(fields["warc-type"] == "revisit", fields["warc-refers-to"]).alias("original_id"),
         fields["warc-payload-digest"].alias("declared_digest"),
         "archive",
+        "record_offset",
         (F.col("chunk_no") + 1).alias("n_chunks"),
         "error",
         "payload_bytes",

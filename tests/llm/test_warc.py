@@ -154,6 +154,44 @@ def test_archives_of_other_writers_are_read_and_their_damage_reported(spark, tmp
     assert column(records.where("error IS NULL"), "payload_bytes") == [4, 18, 300_000]
 
 
+@pytest.mark.parametrize("size", [40, 100_000])
+@pytest.mark.parametrize("damaged", [0, 2, 4])
+def test_a_damaged_gzip_member_costs_only_its_own_record(damaged, size):
+    payloads = [prose(n, size // 5).encode() + b"\x1f\x8b\x08" + random.Random(n).randbytes(size) for n in range(5)]
+    declared = (record(str(n), data, f"WARC-Payload-Digest: sha1:{sha1(data)}") for n, data in enumerate(payloads))
+    members = list(map(gzip.compress, declared))
+    member, middle = members[damaged], len(members[damaged]) // 2
+    flipped = (member[:n] + bytes([member[n] ^ 0xFF]) + member[n + 1 :] for n in (0, 2, 12, middle, -6))
+    for broken in (*flipped, member[:middle], member[middle:]):
+        archive = b"\0\0".join([*members[:damaged], broken, *members[damaged + 1 :]])
+        chunks = list(warc_streams.read_chunks(io.BufferedReader(io.BytesIO(archive)), 5000, is_gzipped=True))
+        sound = [chunk for chunk in chunks if chunk.is_last and not chunk.error]
+        expected = [(sha1(payloads[n]), archive.index(members[n])) for n in range(5) if n != damaged]
+        assert [(chunk.payload_digest, chunk.record_offset) for chunk in sound] == expected
+        assert warc_streams.BAD_COMPRESSION in {chunk.error for chunk in chunks}
+
+
+def test_listed_records_are_fetched_by_their_offsets(spark, tmp_path):
+    records = [record(f"<{n}>", prose(n, 400).encode()) for n in range(90)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:60])))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records[60:80]))
+    solid = b"".join(records[80:])
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(solid[:999]) + gzip.compress(solid[999:]))
+    chunks = warc.read_archives(spark, str(tmp_path), chunk_bytes=700)
+    listed = warc.list_records(chunks)
+    assert column(listed, "error") == [None] * 90 and listed.dropna(subset=["record_offset"]).count() == 81
+
+    chosen = listed.where("record_id LIKE '%0>' OR record_id LIKE '<7%'")
+    fetched = warc.fetch_records(chosen.union(chosen), str(tmp_path), chunk_bytes=700)
+    assert tuples(fetched) == tuples(chunks.where(F.col("record_id").isin(column(chosen, "record_id")))) != []
+    nowhere = [(name, offset) for name in ("members.warc.gz", "plain.warc") for offset in (5, 10**7)]
+    missed = warc.fetch_records(frame(spark, "archive string, record_offset long", nowhere), str(tmp_path))
+    assert tuples(missed.where("error IS NOT NULL AND record_id IS NULL"), "archive", "record_offset") == nowhere
+    assert warc.fetch_records(chosen.limit(0), str(tmp_path)).collect() == []
+    with pytest.raises(Exception, match="no place"):
+        warc.fetch_records(listed, str(tmp_path))
+
+
 def test_a_huge_record_is_written_and_read_in_little_memory():
     piece, count = bytes(range(256)) * 256, 1024
     head = f"WARC/1.1\r\nWARC-Record-ID: huge\r\nContent-Length: {len(piece) * count}\r\n\r\n".encode()
