@@ -19,7 +19,8 @@ per_root AS (
     SELECT root_id, count(created_at) > 0 AS belongs,
         coalesce(list(snapshot_id ORDER BY created_at, snapshot_id) FILTER (place IS NULL), []) AS gained_ids,
         coalesce(list(snapshot_id ORDER BY snapshot_id) FILTER (is_surplus), []) AS lost_ids,
-        coalesce(list(snapshot_id ORDER BY place NULLS LAST, created_at, snapshot_id) FILTER (NOT is_surplus), []) AS ids
+        coalesce(list(snapshot_id ORDER BY place NULLS LAST, created_at, snapshot_id) FILTER (NOT is_surplus), [])
+            AS ids
     FROM paired GROUP BY ALL
 ),
 planned AS (
