@@ -25,11 +25,11 @@ from pyspark.sql.types import StructType
 from cohortspark.functions.arrays import using
 from cohortspark.functions.checksums import derived_uuid
 from cohortspark.functions.times import as_utc
-from cohortspark.llm.kernels.warc_streams import Chunk, compress_record, read_chunks, read_record_at
+from cohortspark.llm.kernels.warc_streams import NOT_A_RECORD, Chunk, compress_record, read_chunks, read_record_at
 from cohortspark.llm.support.rows import ordered_id, text_bytes
 from cohortspark.llm.support.steps import store, store_counted
 from cohortspark.operators.frames import union_all
-from cohortspark.operators.skew import join_per_key, salted_join
+from cohortspark.operators.skew import join_per_key, measured_join, salted_join
 from cohortspark.session import shuffle_width
 from cohortspark.sources.folders import Folder
 from cohortspark.sources.listing import list_files, locate
@@ -140,6 +140,29 @@ def fetch_records(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
     return _read_places(spread.sortWithinPartitions(*places.columns), path, chunk_bytes, 64 << 10)
 
 
+def fetch_payloads(chosen: DataFrame, records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The whole payloads of some ``chosen`` rows of ``records``, which :func:`list_records` gave, as chunks.
+
+    A revisit gets the chunks of its original under its own ``record_id``, whether or not that is chosen too.
+    An original is read once, and many tasks share its revisits. A repeated row counts once, and a record
+    that was listed with an ``error``, or is no longer at its place, gives one chunk with an error and no data.
+    """
+    holder = F.coalesce("original_id", "record_id").alias("holder_id")
+    wanted = store(chosen.select("record_id", holder, "error").distinct())
+    sound = wanted.where("error IS NULL").drop("error")
+    holders = records.where("error IS NULL AND original_id IS NULL").groupBy(F.col("record_id").alias("holder_id"))
+    places = holders.agg(F.max(F.struct("record_offset", "archive")).alias("place"))
+    places = places.join(sound.select("holder_id").distinct(), "holder_id", "left_semi").select("place.*")
+
+    columns = ["chunk_no", "is_last", "data", "payload_bytes", "payload_digest", "error"]
+    held = store(fetch_records(places, path, chunk_bytes).select(F.col("record_id").alias("holder_id"), *columns))
+    fetched = measured_join(sound, held, "holder_id", "record_id")
+    lost = join_per_key(sound, held.where("is_last").select("holder_id"), "holder_id", "left_anti")
+    failed = union_all([wanted.dropna(subset=["error"]), lost.withColumn("error", F.lit(NOT_A_RECORD))])
+    failed = failed.selectExpr("record_id", "0L AS chunk_no", "true AS is_last", "error")
+    return union_all([fetched, failed]).select("record_id", *columns)
+
+
 def _read_places(places: DataFrame, path: str, chunk_bytes: int, buffer_bytes: int) -> DataFrame:
     """The chunks of the record at each ``record_offset`` of an ``archive``, or of all its records for null."""
     if chunk_bytes < 1:

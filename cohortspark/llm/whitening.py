@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StructType
 
 from cohortspark.llm.kernels.feast import eigenpairs, slice_spectrum
 from cohortspark.llm.support.batches import map_batches
@@ -16,6 +17,7 @@ from cohortspark.llm.support.vectors import matrix
 
 # Sums of squares of larger entries could overflow, so those count as infinite.
 _LARGEST_ENTRY = 1e100
+_MODEL = "count long, sums array<string>, variance double, eigenvalues array<double>, components array<double>"
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,38 @@ def whiten(vectors: DataFrame, model: Whitening, vector_column: str = "embedding
     return vectors.withColumn("whitened", project(_usable(vector_column).cast("array<double>")))
 
 
+def unwhiten(vectors: DataFrame, model: Whitening, vector_column: str = "whitened") -> DataFrame:
+    """Add ``restored``: the nearest vector to the original that the model's components can express.
+
+    With all components that is the original. Odd vectors and other columns fare as in :func:`whiten`.
+    """
+    axes = model.components * np.sqrt(model.eigenvalues)[:, None]
+    centre = np.array([float(total / model.mean.count) for total in model.mean.sums])
+
+    @F.arrow_udf("array<double>")
+    def expand(column: pa.Array) -> pa.Array:
+        offsets = np.arange(len(column) + 1, dtype=np.int32) * len(centre)
+        restored = matrix(column.fill_null([]), len(axes))[:, : len(axes)] @ axes + centre
+        return pa.ListArray.from_arrays(offsets, restored.ravel(), mask=column.is_null())
+
+    return vectors.withColumn("restored", expand(_usable(vector_column).cast("array<double>")))
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model without loss to the new folder ``path``, so that later jobs put vectors into the same space."""
+    arrays = model.eigenvalues.tolist(), model.components.ravel().tolist()
+    row = model.mean.count, list(map(str, model.mean.sums)), model.variance, *arrays
+    schema = to_arrow_schema(StructType.fromDDL(_MODEL))
+    spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row))], schema)).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that :func:`save_whitening` wrote."""
+    count, sums, variance, eigenvalues, components = spark.read.schema(_MODEL).parquet(path).first()
+    axes = np.reshape(components, (len(eigenvalues), len(sums)))
+    return Whitening(Mean(count, tuple(map(Fraction, sums))), variance, np.array(eigenvalues), axes)
+
+
 def identity_error(whitened: DataFrame, vector_column: str = "whitened") -> float:
     """The largest absolute entry of the vectors' measured covariance minus the identity; 0 without any."""
     covariance = moments(whitened, vector_column)[1]

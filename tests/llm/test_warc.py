@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import queries, warc
 from cohortspark.llm.kernels import warc_streams
+from cohortspark.llm.support.steps import store
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import at, column, dicts, frame, read_rows, tuples
 
@@ -203,3 +204,26 @@ def test_a_huge_record_is_written_and_read_in_little_memory():
     tracemalloc.stop()
     assert (last.chunk_no, last.payload_digest, last.error) == (count - 1, sha1(piece * count), None)
     assert peak < len(piece) * count / 30
+
+
+def test_a_fetched_revisit_has_the_whole_payload_of_its_original(spark, tmp_path):
+    html, path = {0: prose(1, 300), 1: prose(1, 300), 2: prose(1, 300), 3: None, 4: "", 5: "é"}, str(tmp_path / "web")
+    warc.archive_pages(pages_of(spark, [(n, f"https://site.example/{n}", text) for n, text in html.items()]), path)
+    records = store(warc.list_records(warc.read_archives(spark, path)))
+    page_of = dict(tuples(records, "record_id", "page_id"))
+
+    def like_the_last(record_id: str, **changed):
+        values = {name: F.lit(value) for name, value in {"record_id": record_id, **changed}.items()}
+        return records.where("page_id = 5").withColumns(values)
+
+    records = records.union(like_the_last("torn", error="cut off")).union(like_the_last("moved", record_offset=10**7))
+    chosen = records.where("page_id > 0")
+    chunks, payloads, errors = warc.fetch_payloads(chosen.union(chosen), records, path, chunk_bytes=500), {}, {}
+    for record_id, _, _, data, size, digest, error in tuples(chunks):
+        if error:
+            errors[record_id] = error
+            continue
+        whole = payloads[page_of[record_id]] = payloads.get(page_of[record_id], b"") + data
+        assert (size, digest) == (len(whole), sha1(whole))
+    assert payloads == {n: (text or "").encode() for n, text in html.items() if n > 0}
+    assert errors == {"torn": "cut off", "moved": "not a record"}

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.llm import queries
+from cohortspark.llm import queries, whitening
 from cohortspark.llm.kernels import feast
 from cohortspark.llm.whitening import fit_whitening, identity_error, squared_deviation, whiten
 from tests.llm.corpus import by_id, with_clashes
-from tests.support import column, dicts, frame, read_rows
+from tests.support import column, dicts, frame, read_rows, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
 SPECTRA = {
@@ -116,3 +116,25 @@ def test_a_deviation_is_exact_or_null(spark):
         rows = table(spark, [[2**62], [2**62], [2**62 + step]], "vec_id long, embedding array<long>")
         deviations = rows.withColumn("deviation", squared_deviation(F.col("embedding"), fit_whitening(rows).mean))
         assert [row["deviation"] for row in by_id(deviations, "vec_id")] == expected
+
+
+@pytest.mark.parametrize("components", [2, 5])
+def test_a_saved_model_whitens_later_vectors_and_restores_them(spark, tmp_path, components):
+    fitted, later = np.split(np.random.default_rng(5).normal(size=(60, 5)) * [9, 5, 2, 1, 0.5] + 1e6, [50])
+    model, path = fit_whitening(table(spark, fitted.tolist()), components), str(tmp_path / "model")
+    whitening.save_whitening(spark, model, path)
+    loaded = whitening.load_whitening(spark, path)
+    assert (loaded.mean, loaded.explained) == (model.mean, model.explained)
+    assert np.array_equal(loaded.components, model.components)
+
+    rows = whitening.unwhiten(whiten(table(spark, [*later.tolist(), None, [math.nan]]), loaded), loaded)
+    *restored, absent, broken = (vector for _, vector in tuples(rows, "vec_id", "restored"))
+    mean, leading = fitted.mean(axis=0), np.linalg.eigh(np.cov(fitted.T)).eigenvectors[:, -components:]
+    assert np.abs((later - mean) @ leading @ leading.T + mean - restored).max() < 1e-6
+    assert absent is None and broken is None
+
+
+def test_a_saved_model_of_no_vectors_restores_empty_ones(spark, tmp_path):
+    whitening.save_whitening(spark, fit_whitening(table(spark, [])), str(tmp_path / "model"))
+    loaded = whitening.load_whitening(spark, str(tmp_path / "model"))
+    assert column(whitening.unwhiten(whiten(table(spark, [[1.0]]), loaded), loaded), "restored") == [[]]
