@@ -7,6 +7,8 @@ from cohortspark.operators.access import GRANT
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.ordering import running_total
 
+RESTORED, REVOKED = "restored", "revoked"
+
 
 def grant_periods(policies: DataFrame, changes: DataFrame) -> DataFrame:
     """One row for each unbroken period in which a grant was in force, by the order of ``change_id``.
@@ -42,3 +44,38 @@ def in_force_after(periods: DataFrame, change_id: int) -> DataFrame:
     """The periods that were running just after a change. They are policies that any search or audit can be given."""
     has_begun = F.isnull("granted_by") | (F.col("granted_by") <= change_id)
     return periods.where(has_begun & (F.isnull("revoked_by") | (F.col("revoked_by") > change_id)))
+
+
+def summarize_revisions(policies: DataFrame, journal: DataFrame) -> DataFrame:
+    """Each ``revision`` that named grants, with how many it ``granted``, ``revoked`` and left ``unchanged``."""
+    turns = F.expr("stack(2, granted_by, true, revoked_by, false) AS (change_id, _begins)")
+    both = union_all([journal, grant_periods(policies, journal).select(turns).dropna()])
+    return both.groupBy(F.col("change_id").alias("revision")).agg(
+        F.max("changed_at").alias("changed_at"),
+        F.max("cause").alias("cause"),
+        F.count_if("_begins").alias("granted"),
+        F.count_if(~F.col("_begins")).alias("revoked"),
+        (F.count("cause") - F.count("_begins")).alias("unchanged"),
+    )
+
+
+def plan_undo(policies: DataFrame, journal: DataFrame, revision: int) -> DataFrame:
+    """Each grant that a revision of the journal named, with the ``outcome`` of undoing that, in one aggregation.
+
+    A grant that it gave is ``revoked`` and one that it took is ``restored``. One that it found as asked is
+    ``unchanged``. One that any later revision named is ``superseded``, so no newer decision is overturned.
+    """
+    initial = policies.selectExpr(*GRANT, "0L AS change_id", "'add' AS change_kind")
+    number, adds = F.col("change_id"), F.col("change_kind") == "add"
+    states = union_all([initial, journal]).groupBy(*GRANT).agg(
+        F.coalesce(F.max_by(adds, F.when(number < revision, number)), F.lit(False)).alias("_before"),
+        F.bool_or(F.when((number == revision) & (number > 0), adds)).alias("_after"),
+        F.min(F.when(number > revision, number)).alias("next_revision"),
+    )
+    outcome = (
+        F.when(F.col("_before") == F.col("_after"), "unchanged")
+        .when(F.isnotnull("next_revision"), "superseded")
+        .when(F.col("_before"), RESTORED)
+        .otherwise(REVOKED)
+    )
+    return states.dropna(subset=["_after"]).select(*GRANT, outcome.alias("outcome"), "next_revision")

@@ -1,18 +1,29 @@
-"""Changing the written policies. A change writes only the grants that it touches, and never the index."""
+"""Changing the written policies. A change writes only the grants that it touches, and never the index.
+
+Each change is a numbered revision, which is journalled first and takes effect with the write to the policies. Its
+entries name the revision that it follows, so one that stopped in between is never followed and never counts.
+"""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.times import instant
 from cohortspark.operators.access import GRANT, ON_SNAPSHOT, deciding_changes
+from cohortspark.operators.access_history import RESTORED, REVOKED, plan_undo
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.withdrawals import Withdrawals
-from cohortspark.sources.scratch import materialize_counted
-from cohortspark.sources.tables import DELETED
+from cohortspark.sources.scratch import materialize_counted, materialize_measured
+from cohortspark.sources.tables import DELETED, Progress
 from cohortspark.sources.workspace import Workspace
 
 SNAPSHOT_ROLES = ("reader", "discoverer", "steward", "custodian")
 _APPLIED = "applied_policy_changes"
 _APPLIED_SCHEMA = ", ".join([*(f"{name} string" for name in GRANT), "applied_id bigint"])
+_JOURNAL = "policy_journal"
+_JOURNAL_SCHEMA = """change_id bigint, follows bigint, changed_at timestamp, cause string, change_kind string,
+    resource_type string, resource_id string, policy_name string, member_email string"""
 
 
 def snapshot_grants(members: DataFrame, role: str = "reader") -> DataFrame:
@@ -28,19 +39,20 @@ class Policies:
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
         self.table = workspace.table("policies")
+        self._journal = workspace.table(_JOURNAL)
 
-    def share(self, grants: DataFrame) -> None:
+    def share(self, grants: DataFrame, cause: str = "shared") -> None:
         """Put grants in force. Those that are present or repeated do no harm, and incomplete ones are ignored."""
-        self._write(grants.select(*GRANT, F.lit(False).alias(DELETED)).dropna().distinct())
+        self._write(grants.select(*GRANT, F.lit(False).alias(DELETED)).dropna().distinct(), cause)
 
-    def revoke(self, grants: DataFrame) -> None:
+    def revoke(self, grants: DataFrame, cause: str = "revoked") -> None:
         """Take out every copy of these grants. Absent ones do no harm."""
-        self._write(grants.select(*GRANT, F.lit(True).alias(DELETED)).distinct())
+        self._write(grants.select(*GRANT, F.lit(True).alias(DELETED)).distinct(), cause)
 
     def close(self, snapshots: DataFrame) -> None:
         """Revoke every role on the snapshots with these ids."""
         ids = snapshots.selectExpr("snapshot_id AS resource_id")
-        self.revoke(join_per_key(self.table.read().where(ON_SNAPSHOT), ids, "resource_id", "left_semi"))
+        self.revoke(join_per_key(self.table.read().where(ON_SNAPSHOT), ids, "resource_id", "left_semi"), "withdrawn")
 
     def apply_log(self, changes: DataFrame) -> None:
         """Apply each grant's last ``add`` or ``remove``, unless that or a later one has been applied before.
@@ -50,10 +62,47 @@ class Policies:
         decided = deciding_changes(changes).join(self._workspace.rows(_APPLIED, _APPLIED_SCHEMA), GRANT, "left")
         new, count = materialize_counted(decided.where("applied_id IS NULL OR change_id > applied_id"))
         if count:
-            self._write(new.selectExpr(*GRANT, f"change_kind = 'remove' AS {DELETED}"))
+            self._write(new.selectExpr(*GRANT, f"change_kind = 'remove' AS {DELETED}"), "logged")
             self._workspace.table(_APPLIED).upsert(new.selectExpr(*GRANT, "change_id AS applied_id"), GRANT)
 
-    def _write(self, changes: DataFrame) -> None:
+    def revision(self) -> int:
+        """The number of the last revision that took effect, or 0."""
+        begun = map(int, self._journal.folder.numbered())
+        return next((number for number in begun if self.table.has_taken(Progress(_JOURNAL, number))), 0)
+
+    def journal(self) -> DataFrame:
+        """What all jobs have changed, as a policy log whose ``change_id`` is the revision, with each ``cause``."""
+        entries = self._workspace.rows(_JOURNAL, _JOURNAL_SCHEMA)
+        effective = entries.select(F.explode(F.array("follows", F.lit(self.revision()))).alias("change_id"))
+        return join_per_key(entries, effective.distinct(), "change_id", "left_semi").drop("follows")
+
+    def undo(self, revision: int, initial: DataFrame, dry_run: bool = False) -> DataFrame:
+        """Reverse one revision by a new one, and return :func:`plan_undo` from the ``initial`` policies.
+
+        A grant on a snapshot that has been withdrawn is not restored, and has the outcome ``withdrawn``.
+        """
+        planned = plan_undo(initial, self.journal(), revision)
+        reopened = F.when(F.expr(ON_SNAPSHOT) & (F.col("outcome") == RESTORED), F.col("resource_id"))
+        checked = Withdrawals(self._workspace).blank_out(planned.withColumn("snapshot_id", reopened))
+        outcome = F.when(reopened.eqNullSafe(F.col("snapshot_id")), F.col("outcome")).otherwise("withdrawn")
+        decided, is_reversed = checked.withColumn("outcome", outcome), F.col("outcome").isin(RESTORED, REVOKED)
+        decided, measured = materialize_measured(decided.drop("snapshot_id"), reversals=F.count_if(is_reversed))
+        if measured["reversals"] and not dry_run:
+            changes = decided.where(is_reversed).select(*GRANT, (F.col("outcome") == REVOKED).alias(DELETED))
+            self._write(changes, f"undid {revision}")
+        return decided
+
+    def _write(self, changes: DataFrame, cause: str) -> None:
         opened = F.when(F.expr(f"{ON_SNAPSHOT} AND NOT {DELETED}"), F.col("resource_id"))
         allowed = Withdrawals(self._workspace).leave_out(changes.withColumn("snapshot_id", opened))
-        self.table.upsert(allowed.drop("snapshot_id"), GRANT)
+        revision = int(self._journal.folder.next_number())
+        entries = allowed.select(
+            F.lit(revision).cast("bigint").alias("change_id"),
+            F.lit(self.revision()).cast("bigint").alias("follows"),
+            instant(datetime.now(UTC)).alias("changed_at"),
+            F.lit(cause).alias("cause"),
+            F.when(F.col(DELETED), "remove").otherwise("add").alias("change_kind"),
+            *GRANT,
+        )
+        noted = self._journal.append(entries).selectExpr(*GRANT, f"change_kind = 'remove' AS {DELETED}")
+        self.table.upsert(noted, GRANT, Progress(_JOURNAL, revision))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import access, audience
-from cohortspark.operators.access_history import grant_periods, in_force_after
+from cohortspark.operators.access_history import grant_periods, in_force_after, summarize_revisions
 from cohortspark.operators.clauses import Clause, term
 from cohortspark.operators.facets import term_counts
 from cohortspark.operators.frames import from_texts, union_labelled
 from cohortspark.operators.lookups import Keys
-from cohortspark.operators.policies import snapshot_grants
+from cohortspark.operators.policies import Policies, snapshot_grants
 from cohortspark.operators.search import Request
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import named_snapshots
@@ -69,6 +69,27 @@ def _grants(repository: Repository, snapshot_names: Sequence[str], members: Sequ
     return snapshot_grants(named.withColumn("member_email", each_member), role)
 
 
+def list_policy_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, after_revision: int
+) -> DataFrame:
+    """List what each change to the written policies granted and revoked, when and why, whichever job made it."""
+    repository = Repository(spark, data_dir, output_dir)
+    revisions = summarize_revisions(repository.given("policies"), Policies(repository.workspace).journal())
+    return revisions.where(F.col("revision") > after_revision)
+
+
+def undo_policy_revision(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False, *, revision: int
+) -> DataFrame:
+    """Reverse one mistaken change to the written policies, keeping every later decision, and list its grants.
+
+    A member who had a role before a mistaken share keeps it, which a plain revocation would not allow. A revision
+    that never took effect has no grants. A second run changes nothing, and neither does a ``dry_run``.
+    """
+    repository = Repository(spark, data_dir, output_dir)
+    return Policies(repository.workspace).undo(revision, repository.given("policies"), dry_run)
+
+
 def share_revoke_and_search(
     spark: SparkSession,
     data_dir: str,
@@ -139,16 +160,19 @@ def reader_access_history(
     output_dir: str | None = None,
     root_ids: Sequence[str] | None = None,
     after_change: int | None = None,
+    as_written: bool = False,
 ) -> DataFrame:
     """List every period in which the policy log let a member read a snapshot, with the documents that it now holds.
 
     With ``root_ids`` only those documents count, and only snapshots that hold any are listed: it answers who could
     have seen a sample. With ``after_change`` only the periods running just after that change are. The log is replayed
-    over the given policies, so grants that other jobs made directly have no period. ``reads_now`` tells whether the
-    policies as last written, by whichever job, let that member read that snapshot.
+    over the given policies. With ``as_written`` the journal of all jobs' revisions is replayed instead, which gives
+    the periods that searches really followed. ``reads_now`` tells whether the policies as last written let that
+    member read that snapshot.
     """
     repository = Repository(spark, data_dir, output_dir)
-    history = repository.given("policies"), repository["policy_changes"]
+    changes = Policies(repository.workspace).journal() if as_written else repository["policy_changes"]
+    history = repository.given("policies"), changes
     periods = grant_periods(*(rows.where(access.GRANTS_READING) for rows in history))
     if after_change is not None:
         periods = in_force_after(periods, after_change)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import file_catalog
 from cohortspark.operators.access import readable_by
 from cohortspark.operators.file_catalog import Lookup
+from cohortspark.operators.file_recovery import restore_files
 from cohortspark.operators.frames import union_all
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshots import select_roots, stored_values
@@ -148,6 +149,18 @@ def remove_unused_files(
     return decided
 
 
+def restore_removed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dry_run: bool = False, *, load_tag: str
+) -> DataFrame:
+    """Put the removed files of one load back under their old ids, wherever later loads have left their paths free.
+
+    Each is returned with its outcome. No file that is in the catalog is displaced, and a ``dry_run`` restores none.
+    """
+    repository = Repository(spark, data_dir, output_dir)
+    loaded = repository.load_results().where(F.col("load_tag") == load_tag)
+    return restore_files(repository.loader(), loaded, dry_run).select("file_id", "file_path", "size_bytes", "outcome")
+
+
 def load_and_link_files(
     spark: SparkSession,
     data_dir: str,

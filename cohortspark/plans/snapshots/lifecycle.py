@@ -18,10 +18,11 @@ from cohortspark.functions.times import instant
 from cohortspark.model import Asset
 from cohortspark.operators import clauses as q
 from cohortspark.operators import snapshots
-from cohortspark.operators.access import ON_SNAPSHOT, memberships, reader_grants, visible_to_each
+from cohortspark.operators.access import ON_SNAPSHOT, memberships, readable_by, reader_grants, visible_to_each
 from cohortspark.operators.frames import from_texts, union_all, union_labelled
 from cohortspark.operators.indexing import change_documents, index_cut, put_documents, trim_memberships
 from cohortspark.operators.policies import snapshot_grants
+from cohortspark.operators.pooling import CHOSEN, pool_roots
 from cohortspark.operators.search import Request
 from cohortspark.operators.skew import join_per_key
 from cohortspark.operators.snapshot_requests import (
@@ -87,10 +88,7 @@ def publish_cohort_snapshot(
     repository, policies = job.repository, job.repository["policies"]
     name = f"cohort_{uuid.uuid4().hex}" if snapshot_name is None else snapshot_name
     cohort = materialize(repository.search(member, Request(query)).matches.select("root_id", "snapshot_ids"))
-    request = one_request(name, asset.name, cohort.selectExpr("root_id AS root_value"), readers, member)
-    decided = _publish(job, request, [asset])
-    if (outcome := decided.first()["outcome"]) != CREATED:
-        raise ValueError(f"the snapshot name {name!r} is {'taken already' if outcome == NAME_TAKEN else 'not valid'}")
+    decided = _publish_one(job, name, asset, cohort, readers, member)
 
     def seen(documents: DataFrame, policies: DataFrame, column: str) -> DataFrame:
         viewers = visible_to_each(documents, policies, readers).groupBy("root_id")
@@ -102,6 +100,65 @@ def publish_cohort_snapshot(
     return result.fillna(0).fillna(False)
 
 
+def publish_replication_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    member: str = ANALYST,
+    pooled_names: Sequence[str] | None = None,
+    avoided_names: Sequence[str] = ("panel_south",),
+    asset: Asset = SAMPLE_PEDIGREE,
+    snapshot_name: str | None = None,
+    readers: Sequence[str] = (),
+    dry_run: bool = False,
+) -> DataFrame:
+    """Pool a member's snapshots into a new one that shares no sample and no family with an earlier study's.
+
+    Only snapshots of ``asset`` that the member may read are pooled: those named, or all. Each of their samples is
+    returned as ``chosen``, ``excluded`` or ``related``, and whether it ``is_indexed`` under the new snapshot. That
+    is cut from the tables as they are now, and shared with the member and ``readers``. Its name is claimed as in
+    :func:`publish_cohort_snapshot`.
+
+    If an avoided name is no sample snapshot that the member may read, every sample is ``unverified``, so the result
+    tells nothing about a hidden snapshot. Nothing is published if no sample is chosen, or in a ``dry_run``.
+    """
+    if any(isinstance(names, str) for names in (pooled_names, avoided_names, readers)):
+        raise TypeError("names and readers are given as lists")
+    job = SampleIndexJob(spark, data_dir, output_dir)
+    repository, is_avoided = job.repository, F.col("snapshot_name").isin(list(avoided_names))
+    is_pooled = F.col("asset_name") == asset.name
+    if pooled_names is not None:
+        is_pooled &= F.col("snapshot_name").isin(list(pooled_names))
+    sources = repository.sample_snapshots().where(is_pooled | is_avoided).withColumn("is_avoided", is_avoided)
+    sources, found = materialize_measured(
+        sources.join(readable_by(repository["policies"], member).distinct(), "snapshot_id", "left_semi"),
+        avoided=F.collect_set(F.when(is_avoided, F.col("snapshot_name"))),
+    )
+
+    pool = pool_roots(sources, repository["snapshot_roots"], repository["sample_info"], "sample_id", "family_id")
+    if set(found["avoided"] or ()) != set(avoided_names):
+        pool = pool.withColumn("outcome", F.lit("unverified"))
+    is_chosen = F.col("outcome") == CHOSEN
+    pool, counted = materialize_measured(pool, chosen=F.count_if(is_chosen))
+    if dry_run or not counted["chosen"]:
+        return pool.withColumn("is_indexed", F.lit(False))
+
+    name = f"replication_{uuid.uuid4().hex}" if snapshot_name is None else snapshot_name
+    snapshot_id = _publish_one(job, name, asset, pool.where(is_chosen), [member, *readers], member).first().snapshot_id
+    held = repository.documents().where(F.array_contains("snapshot_ids", snapshot_id))
+    return pool.join(held.selectExpr("root_id", "true AS is_indexed"), "root_id", "left").fillna(False)
+
+
+def _publish_one(
+    job: SampleIndexJob, name: str, asset: Asset, cohort: DataFrame, readers: Sequence[str], member: str
+) -> DataFrame:
+    request = one_request(name, asset.name, cohort.selectExpr("root_id AS root_value"), readers, member)
+    decided = _publish(job, request, [asset])
+    if (outcome := decided.first()["outcome"]) != CREATED:
+        raise ValueError(f"the snapshot name {name!r} is {'taken already' if outcome == NAME_TAKEN else 'not valid'}")
+    return decided
+
+
 def _publish(job: SampleIndexJob, requests: Requests, assets: Sequence[Asset]) -> DataFrame:
     """Decide all requests and carry out those that get their name, all together.
 
@@ -125,7 +182,8 @@ def _publish(job: SampleIndexJob, requests: Requests, assets: Sequence[Asset]) -
         for asset in (asset for asset in assets if asset.name in used["by_new"]):
             own = snapshots.requested_roots(new.where(F.col("asset_name") == asset.name), roots)
             snapshots.create_snapshots(job.workspace, repository.dataset(asset), asset, own)
-        repository.policies().share(snapshot_grants(join_per_key(requests.readers, new.select(*ids), "request_id")))
+        readers = join_per_key(requests.readers, new.select(*ids), "request_id")
+        repository.policies().share(snapshot_grants(readers), "published")
         entries.upsert(new.select(*catalog.columns), ["snapshot_id"])
 
     if indexed := [asset for asset in assets if asset.name in used["by_any"] and asset.root_table == "sample_info"]:
