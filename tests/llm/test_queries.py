@@ -158,7 +158,7 @@ def test_the_examples_in_the_readme_run(spark, small, tmp_path):
     docs = queries.read_table(spark, small, "documents").replace({"src0": "books", "src1": "web"}, subset="source")
     names = {"docs": docs, "labels": queries.read_table(spark, small, "labels"), "key": b"made up for the test"}
     names |= {table: queries.read_table(spark, small, table) for table in ("pages", "embeddings")}
-    names |= {"spark": spark, "archive_dir": str(tmp_path / "archives")}
+    names |= {"spark": spark, "archive_dir": str(tmp_path / "archives"), "model_dir": str(tmp_path / "model")}
     for example in re.findall(r"```python\n(from cohortspark.llm.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert names["records"].count() == names["pages"].count() and not names["triples"].isEmpty()
