@@ -83,8 +83,20 @@ def files_in(folder: str) -> set[Path]:
 
 def rows_scanned(spark: SparkSession) -> int:
     """The number of rows that all tasks of the session have read from files so far."""
+    return _task_counter(spark, "recordsRead")
+
+
+def rows_shuffled(spark: SparkSession) -> int:
+    return _task_counter(spark, "shuffleRecordsWritten")
+
+
+def bytes_shuffled(spark: SparkSession) -> int:
+    return _task_counter(spark, "shuffleBytesWritten")
+
+
+def _task_counter(spark: SparkSession, name: str) -> int:
     counters = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
-    return counters.metricRegistry().counter("recordsRead").getCount()
+    return counters.metricRegistry().counter(name).getCount()
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
