@@ -24,6 +24,8 @@ from cohortspark.sources.workspace import Workspace
 
 MAX_FOLDERS = 1024
 TASKS_PER_FOLDER = 4
+# Up to so many ids, some tens of MB, are sent to the stored rows. Beyond that the rows are shuffled to the ids.
+MAX_BROADCAST_IDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -139,9 +141,11 @@ def count_stored_rows(workspace: Workspace, ids: DataFrame | None = None) -> Dat
     """The ``row_count`` of each ``snapshot_id`` and ``table_name`` that has rows, whatever any catalog lists."""
     labelled = [workspace.spark.range(0).selectExpr("string(NULL) AS snapshot_id", "string(NULL) AS table_name")]
     for name, stored in _stored_tables(workspace):
-        rows = stored.read() if ids is None else _read_some(stored, ids)
+        rows = stored.read() if ids is None else _read_folders(stored, _folders_of(stored, ids))
         labelled.append(rows.select("snapshot_id", F.lit(name).alias("table_name")))
-    return union_all(labelled).groupBy("snapshot_id", "table_name").agg(F.count("*").alias("row_count"))
+    counts = union_all(labelled).groupBy("snapshot_id", "table_name").agg(F.count("*").alias("row_count"))
+    # An inner join, since Spark would move a semi join below the count, where it shuffles every row.
+    return counts if ids is None else counts.join(ids.select("snapshot_id").distinct(), "snapshot_id")
 
 
 def stored_values(workspace: Workspace, columns: Sequence[str], name: str) -> DataFrame:
@@ -166,15 +170,22 @@ def erase_snapshots(workspace: Workspace, ids: DataFrame) -> list[str]:
 def _supersede(stored: StoredTable, ids: DataFrame) -> Iterator[Folder]:
     """The files are searched as they lie, since earlier cuts and unfinished writes hold such rows too."""
     reader = stored.spark.read.schema(f"snapshot_id string, {DELETED} boolean")
-    file, folder = (F.regexp_extract("_metadata.file_path", r"\d+/_folder=(\d+)/[^/]+$", group) for group in (0, 1))
+    file, folders = F.substring_index("_metadata.file_path", "/", -3), _folders_of(stored, ids)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     lying = reader.parquet(stored.folder.path, recursiveFileLookup=True)
-    lying = lying.where(folder.isin(list(map(str, _folders_of(stored, ids))))).withColumn("_file", file)
+    lying = lying.where(folder.isin([f"_folder={number}" for number in folders])).withColumn("_file", file)
     contents = materialize(lying.distinct())
     holding = contents.where(f"NOT {DELETED}").join(ids, "snapshot_id", "left_semi")
     files, count = materialize_counted(holding.select("_file").distinct())
     if count:
         neighbours = contents.join(files, "_file", "left_semi")
-        _write_table(stored, _read_some(stored, neighbours.join(ids, "snapshot_id", "left_anti")), neighbours)
+        staying = neighbours.join(ids, "snapshot_id", "left_anti").select("snapshot_id")
+        others, other_count = materialize_counted(contents.select("snapshot_id").subtract(staying))
+        if other_count <= MAX_BROADCAST_IDS:
+            rows = _read_folders(stored, folders).join(F.broadcast(others), "snapshot_id", "left_anti")
+            _write_table(stored, rows, neighbours, is_laid_out=True)
+        else:
+            _write_table(stored, _read_some(stored, staying), neighbours)
         yield from (stored.folder / row["_file"] for row in files.toLocalIterator())
 
 
@@ -187,10 +198,14 @@ def _read_one(workspace: Workspace, asset_name: str, table: str, snapshot_id: st
 
 
 def _read_some(stored: StoredTable, ids: DataFrame) -> DataFrame:
-    in_folders = stored.read(F.col("_folder").isin(_folders_of(stored, ids))).drop("_folder")
+    in_folders = _read_folders(stored, _folders_of(stored, ids))
     return join_per_key(in_folders, ids.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
+def _read_folders(stored: StoredTable, folders: list[int]) -> DataFrame:
+    return stored.read(F.col("_folder").isin(folders)).drop("_folder")
+
+
 def _folders_of(stored: StoredTable, ids: DataFrame) -> list[int]:
     """At most ``MAX_FOLDERS`` numbers, however many ids there are."""
     return [row[0] for row in ids.select(_folder(F.col("snapshot_id"), _folder_count(stored))).distinct().collect()]
@@ -206,18 +221,20 @@ def _stored_table(workspace: Workspace, asset_name: str, table: str) -> StoredTa
     return workspace.table(f"snapshot_tables/{asset_name}/{table}", partition_by=["_folder"])
 
 
-def _write_table(stored: StoredTable, rows: DataFrame, roots: DataFrame) -> DataFrame:
+def _write_table(stored: StoredTable, rows: DataFrame, roots: DataFrame, is_laid_out: bool = False) -> DataFrame:
     """Hash snapshots to a fixed number of folders and sort each file, so that reading one skips nearly all others.
 
-    A folder per snapshot would mean millions of tiny files.
+    A folder per snapshot would mean millions of tiny files. What ``is_laid_out`` in that way already is not shuffled.
     """
-    rows = rows.withColumn(DELETED, F.lit(False))
+    folders = _folder_count(stored)
+    folder = _folder(F.col("snapshot_id"), folders).alias("_folder", metadata={"of": folders})
+    placed = rows.withColumn(DELETED, F.lit(False)).select("*", folder)
+    parts = [placed if is_laid_out else placed.hint("rebalance", "_folder")]
     if stored.exists():
         # A snapshot that is cut again loses its old rows even if it now has none.
-        rows = union_all([rows, roots.select("snapshot_id", F.lit(True).alias(DELETED)).distinct()])
-    folders = _folder_count(stored)
-    placed = rows.select("*", _folder(F.col("snapshot_id"), folders).alias("_folder", metadata={"of": folders}))
-    clustered = placed.hint("rebalance", "_folder").sortWithinPartitions("_folder", "snapshot_id")
+        emptied = roots.select("snapshot_id").distinct().select("*", F.lit(True).alias(DELETED), folder)
+        parts.append(emptied.hint("rebalance", "_folder"))
+    clustered = union_all(parts).sortWithinPartitions("_folder", "snapshot_id")
     return stored.upsert(clustered, ["snapshot_id"]).where(f"NOT {DELETED}").drop("_folder", DELETED)
 
 

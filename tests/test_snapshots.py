@@ -8,7 +8,7 @@ from cohortspark.operators.index import Index
 from cohortspark.plans.repository import ANALYST, GUEST
 from cohortspark.plans.snapshots.families import summarize_families
 from cohortspark.plans.snapshots.lifecycle import publish_cohort_snapshot, retire_snapshots
-from tests.support import at, column, executed_plan, frame, largest_share, tuples, write_tables
+from tests.support import at, column, executed_plan, frame, largest_share, rows_shuffled, tuples, write_tables
 
 ROOTS = "snapshot_id string, root_value string"
 CHAIN = [Relationship("tissue", "donors", "donor", "id"), Relationship("tissue", "assays", "assay", "id")]
@@ -79,6 +79,26 @@ def test_later_cuts_keep_earlier_snapshots_and_replace_those_cut_again(spark, wo
     assert stored == {"S": ["a"], "T": ["b"], "U": [], "V": ["b"]}
 
 
+@pytest.mark.parametrize("ids_are_few", [True, False])
+def test_erasing_keeps_the_neighbours_and_shuffles_no_rows_for_few_ids(
+    spark, workspace, configure, monkeypatch, ids_are_few
+):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not ids_are_few:
+        monkeypatch.setattr(snapshots, "MAX_BROADCAST_IDS", 0)
+    tables = {"donor": frame(spark, "site string, id int", [("a", n) for n in range(3000)])}
+    asset = Asset("sites", "donor", "site")
+    snapshots.create_snapshots(workspace, tables, asset, frame(spark, ROOTS, [(name, "a") for name in "STU"]))
+    before = rows_shuffled(spark)
+    for name in "ST":
+        ids = frame(spark, "snapshot_id string", [(name,), (name,)])
+        assert tuples(snapshots.count_stored_rows(workspace, ids)) == [(name, "donor", 3000)]
+        assert snapshots.erase_snapshots(workspace, ids) == []
+    assert tuples(snapshots.count_stored_rows(workspace)) == [("U", "donor", 3000)]
+    assert (rows_shuffled(spark) - before < 3000) == ids_are_few
+    assert column(snapshots.read_snapshot(workspace, asset, "donor", "U"), "id") == list(range(3000))
+
+
 def test_root_ids_are_numbered_in_the_order_of_their_own_type(spark):
     table = frame(spark, "id int", [(10,), (9,), (9,), (None,), (100,)])
     roots = frame(spark, ROOTS, [("S", "10"), ("S", "9"), ("S", "9"), ("T", "100"), ("T", None)])
