@@ -77,7 +77,9 @@ def read_control_files(files: RawFiles, load_tag: str | DataFrame) -> DataFrame:
     parsed = JsonLines(field_names=_CONTROL_FIELDS, lenient=True).parse(
         files, Table("control", dict.fromkeys(_CONTROL_FIELDS, STRING))
     )
-    lines = materialize(number_rows(parsed.drop("_error", "_text"), [], ["_source_path", "_position"]))
+    # Numbering samples its input, which would read and parse every file a second time.
+    parsed = materialize(parsed.drop("_error", "_text"))
+    lines = materialize(number_rows(parsed, [], ["_source_path", "_position"]))
     lines = with_group_totals(lines, ["_source_path"], "row_no", _first=(F.min, "row_no")).selectExpr(
         "_source_path AS control_file", "row_no AS line_id", "row_no - _first + 1 AS line_no", *_CONTROL_FIELDS
     )

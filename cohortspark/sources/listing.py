@@ -4,11 +4,14 @@ Spark's ``binaryFile`` source leaves out empty and hidden files and cannot read
 less than an alignment file. So tasks reach the file system through Arrow and stream each file.
 """
 
+import codecs
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from cohortspark.sources.folders import Folder
 from cohortspark.sources.scratch import materialize_measured
 
 READ_BYTES = 8 << 20
+_ENTRIES_AT_ONCE = 10_000
 
 
 def list_files(spark: SparkSession, root: str, folder: str = "", names: Sequence[str] = ("*",)) -> DataFrame:
@@ -30,11 +34,15 @@ def list_files(spark: SparkSession, root: str, folder: str = "", names: Sequence
     """
     system, base = locate(spark, root)
 
+    def open_folder(path: str) -> list[fs.FileInfo]:
+        own = system.get_file_info(path)
+        return [own] if own.is_file else system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
     def open_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path in (f"{base}/{name}".rstrip("/") for batch in batches for name in batch["relative_path"]):
-            own = system.get_file_info(path)
-            found = [own] if own.is_file else system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            yield pd.DataFrame([(entry.path[len(base) + 1 :], entry.size) for entry in found])
+        paths = (f"{base}/{name}".rstrip("/") for batch in batches for name in batch["relative_path"])
+        found = ((entry.path[len(base) + 1 :], entry.size) for path in paths for entry in open_folder(path))
+        while some := list(islice(found, _ENTRIES_AT_ONCE)):
+            yield pd.DataFrame(some)
 
     folders = spark.range(1, numPartitions=1).select(F.lit(folder.strip("/")).alias("relative_path"))
     count, levels = 1, []
@@ -66,6 +74,29 @@ def with_bodies(files: DataFrame, root: str) -> DataFrame:
     return _shared_out(files).mapInPandas(read, StructType([*files.schema, StructField("body", StringType())]))
 
 
+def read_lines(files: DataFrame, root: str) -> DataFrame:
+    """``relative_path``, ``line_no`` and ``value`` of each line of small listed files, as Spark's reader splits at LF.
+
+    A task reads any number of files, and hands on their lines about ``READ_BYTES`` at a time.
+    """
+    system, base = locate(files.sparkSession, root)
+
+    def lines_of(path: str) -> list[bytes]:
+        with system.open_input_file(f"{base}/{path}") as stream:
+            return stream.read().removeprefix(codecs.BOM_UTF8).split(b"\n")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listed in (batch.to_pandas() for batch in batches):
+            for _, some in listed["relative_path"].groupby(listed["content_bytes"].cumsum() // READ_BYTES):
+                lines = pa.array([lines_of(path) for path in some], pa.list_(pa.binary()))
+                yield pa.record_batch({"relative_path": pa.array(list(some), pa.string()), "lines": lines})
+
+    shared = _shared_out(files.select("relative_path", "content_bytes"))
+    split = shared.mapInArrow(read, "relative_path string, lines array<binary>")
+    numbered = split.select("relative_path", F.posexplode("lines"))
+    return numbered.selectExpr("relative_path", "pos + 1L AS line_no", "string(col) AS value")
+
+
 def with_digests(files: DataFrame, root: str, algorithms: Sequence[str] = ("sha256",)) -> DataFrame:
     """Add a column of lower-case hex per hash algorithm to a listing, reading each file once."""
     system, base = locate(files.sparkSession, root)

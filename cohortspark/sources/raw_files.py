@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.paths import percent_decoded
 from cohortspark.sources.folders import Folder
-from cohortspark.sources.listing import list_files, with_bodies
+from cohortspark.sources.listing import list_files, read_lines, with_bodies
 
 _MARKERS = r"/(_SUCCESS\z|\.[^/]*\.crc\z|_temporary/|_spark_metadata/)"
 # The names that Spark's file sources pass over: below the path that they are given, or that path if it is a file.
 _HIDDEN = r"(/|\A(?![^/]*/))(\.|_(?!(common_)?metadata[^/]*/|[^/]*=))|\._COPYING_(/|\z)"
+# The names that Spark's reader decompresses.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
+
+# Spark's reader lists every file on the driver and gives a task only a few. Beyond so many small ones that
+# costs more than their lines do.
+MANY_FILES = 200
+SMALL_FILE_BYTES = 1 << 20
 
 
 class RawFiles(ABC):
@@ -69,7 +76,7 @@ class StoredFiles(RawFiles):
     """The files at or under ``path``, whatever their names, but for the markers that Spark's writers leave.
 
     Lines are read in splits, so a file may be of any size. Spark's reader passes over names that start
-    with ``_`` or ``.``, so those files are read whole by tasks of their own.
+    with ``_`` or ``.``, so those files are read whole by tasks of their own. Many small files are too.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -84,18 +91,19 @@ class StoredFiles(RawFiles):
         return self._listing.select("_source_path")
 
     def bodies(self) -> DataFrame:
-        bodies = self._scan(wholetext=True).select(_scanned_path(), F.col("value").alias("_body"))
+        bodies = self._scan([self._path], wholetext=True).select(_scanned_path(), F.col("value").alias("_body"))
         return bodies.unionByName(self._hidden.bodies())
 
     def lines(self, skip: int = 0) -> DataFrame:
         # The offset of the line's split in KiB, then the line's 33-bit serial number within its task.
         split = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), 33)
         position = split + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        lines = self._scan(lineSep="\n").select(
-            _scanned_path(),
-            position.alias("_position"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("_text"),
-        )
+        small, others = self._by_size
+        lines = self._scan(others, lineSep="\n").select(_scanned_path(), position.alias("_position"), "value")
+        if small is not None:
+            lines = lines.union(read_lines(small, self._parent).select(self._listed_path(), "line_no", "value"))
+        text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+        lines = lines.select("_source_path", "_position", text.alias("_text"))
         lines = lines.where("_text <> ''").unionByName(self._hidden.lines())
         if not skip:
             return lines
@@ -116,16 +124,28 @@ class StoredFiles(RawFiles):
     @cached_property
     def _listing(self) -> DataFrame:
         listed = list_files(self._spark, self._parent, self._name).where(~F.col("relative_path").rlike(_MARKERS))
-        return listed.withColumn("_source_path", F.concat(F.lit(f"{self._parent}/"), "relative_path"))
+        return listed.withColumn("_source_path", self._listed_path())
+
+    @cached_property
+    def _by_size(self) -> tuple[DataFrame | None, list[str]]:
+        """The small plain files if they are many, and the paths that are left to Spark's reader."""
+        visible = self._listing.where(~F.col("relative_path").rlike(_HIDDEN))
+        is_small = (F.col("content_bytes") <= SMALL_FILE_BYTES) & ~F.col("relative_path").rlike(_COMPRESSED)
+        if visible.where(is_small).count() <= MANY_FILES:
+            return None, [self._path]
+        return visible.where(is_small), [row[0] for row in visible.where(~is_small).select("_source_path").collect()]
 
     @cached_property
     def _hidden(self) -> InlineFiles:
         hidden = with_bodies(self._listing.where(F.col("relative_path").rlike(_HIDDEN)), self._parent)
         return InlineFiles(hidden.selectExpr("_source_path AS source_path", "body"))
 
-    def _scan(self, **options) -> DataFrame:
-        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self._path)
-        return self._spark.read.text(literal_path, recursiveFileLookup=True, **options)
+    def _listed_path(self) -> Column:
+        return F.concat(F.lit(f"{self._parent}/"), "relative_path")
+
+    def _scan(self, paths: list[str], **options) -> DataFrame:
+        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return self._spark.read.text(literal_paths, recursiveFileLookup=True, **options)
 
 
 def _scanned_path() -> Column:

@@ -1,6 +1,7 @@
 """Listing files, loading them into the catalog, and the directories of the catalog."""
 
 import base64
+import gzip
 import hashlib
 import json
 import random
@@ -16,6 +17,7 @@ from cohortspark.plans.files.linking import with_lab_file_refs
 from cohortspark.plans.files.loading import bam_load_manifest, bulk_file_load, list_source_files, retry_failed_loads
 from cohortspark.plans.repository import ANALYST, BAM_SOURCE, INTAKE_BUCKET, SCHEMAS
 from cohortspark.sources.listing import bucket_listing, list_files, with_bodies, with_digests, write_files
+from cohortspark.sources.raw_files import StoredFiles
 from cohortspark.sources.tables import StoredTable
 from tests import brute_force
 from tests.support import Stopped, assert_same_rows, column, frame, stop_at_call, tuples, write_tables
@@ -221,3 +223,18 @@ def test_only_the_record_named_after_a_file_is_patched(spark):
     )
     patched = with_lab_file_refs(records, frame(spark, SCHEMAS["file_catalog"], map(file, paths)))
     assert [row[2] for row in tuples(patched)] == [f"id of {paths[0]}", "old", "id of /plain", "old", "old"]
+
+
+def test_many_small_files_share_tasks_and_give_the_same_lines(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    bodies = {f"{n}.json": f"\ufeff{n}\r\n\n\u00e9\rb\r".encode() for n in range(300)}
+    expected = {f"{n}.json": [str(n), "\u00e9\rb"] for n in range(300)}
+    bodies |= {"empty": b"", "_hidden": b"h\n", "packed.gz": gzip.compress(b"p\nq"), "[large] %20": b"x" * (2 << 20)}
+    expected |= {"_hidden": ["h"], "packed.gz": ["p", "q"], "[large] %20": ["x" * (2 << 20)]}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    lines, found = StoredFiles(spark, str(tmp_path)).lines(), {}
+    for path, _, text in tuples(lines):
+        found.setdefault(path.removeprefix(f"file:{tmp_path}/"), []).append(text)
+    assert found == expected
+    assert len(set(tuples(lines.select(F.spark_partition_id())))) < 20
