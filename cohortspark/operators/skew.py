@@ -89,6 +89,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, /, *
     return salted.join(per_salt, [*keys, "_salt"], "left").drop("_salt")
 
 
+def gather_keys(rows: DataFrame, keys: Sequence[str], spread_by: str, probed: DataFrame) -> DataFrame:
+    """Partition rows by ``keys`` and a ``_salt`` that splits only the keys that are hot in the stored ``probed``."""
+    hot = hot_hashes(probed, keys)
+    if not hot:
+        return rows.repartition(*keys).withColumn("_salt", F.lit(0))
+    salt = F.when(_key_hash(keys).isin(hot), _salt(rows, spread_by)).otherwise(0)
+    return rows.withColumn("_salt", salt).repartition(*keys, "_salt")
+
+
 def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the commonest hot keys in stored rows, going by a sample."""
     probed = rows.select(_key_hash(keys).alias("_hash")).sample(PROBE_SHARE, seed=0).groupBy("_hash").count()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from cohortspark.model import Asset, Relationship
 from cohortspark.operators.frames import each_value, union_all
@@ -42,9 +42,12 @@ def requested_roots(catalog: DataFrame, roots: DataFrame, *columns: str) -> Data
     return salted_join(roots.select("snapshot_id", "root_value"), wanted, ["snapshot_id"], "root_value")
 
 
-def select_roots(table: DataFrame, root_column: str, roots: DataFrame) -> DataFrame:
+def select_roots(table: DataFrame, root_column: str, roots: DataFrame, are_distinct: bool = False) -> DataFrame:
     """For each snapshot, the rows whose root column equals one of its root values, which are given as text."""
-    return _related(_root_keys(table, root_column, roots).drop("root_value").distinct(), table, root_column)
+    keys = _root_keys(table, root_column, roots).drop("root_value")
+    # Distinct texts can spell the same number.
+    are_distinct = are_distinct and keys.schema["_key"].dataType == StringType()
+    return _related(keys if are_distinct else keys.distinct(), table, root_column)
 
 
 def follow(parent: DataFrame, child: DataFrame, hop: Relationship, store_keys: bool = False) -> DataFrame:
@@ -74,7 +77,8 @@ def cut_snapshots(
         stored[name] = store(name, rows.select("snapshot_id", *(asset.columns.get(name) or tables[name].columns)))
 
     root_table, hops = tables[asset.root_table], asset.hops()
-    keep(asset.root_table, select_roots(root_table, asset.root_column, roots))
+    roots = materialize(roots.distinct())
+    keep(asset.root_table, select_roots(root_table, asset.root_column, roots, are_distinct=True))
     for hop in hops:
         if hop.from_column in stored[hop.from_table].columns:
             keep(hop.to_table, follow(stored[hop.from_table], tables[hop.to_table], hop))
@@ -82,8 +86,8 @@ def cut_snapshots(
             leads_on = any(further.from_table == hop.to_table for further in hops)
             keep(hop.to_table, follow(kept[hop.from_table], tables[hop.to_table], hop, store_keys=leads_on))
 
-    present = root_table.select(F.col(asset.root_column).alias("_key")).distinct()
-    unmatched = join_per_key(_root_keys(root_table, asset.root_column, roots), present, "_key", "left_anti")
+    present = root_table.select(F.col(asset.root_column).alias("_key"))
+    unmatched = _root_keys(root_table, asset.root_column, roots).join(present, "_key", "left_anti")
     return Snapshots(stored, unmatched.select("snapshot_id", "root_value").distinct())
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.skew import join_per_key
+from cohortspark.operators.frames import union_all
+from cohortspark.operators.skew import gather_keys, join_per_key
 from cohortspark.operators.snapshots import read_snapshots
 from cohortspark.plans.repository import SAMPLE_PEDIGREE
 from cohortspark.sources.workspace import Workspace
@@ -20,18 +21,34 @@ def summarize_families(workspace: Workspace, catalog: DataFrame, current_samples
     """
     samples, pedigree = (read_snapshots(workspace, SAMPLE_PEDIGREE, name) for name in ("sample_info", "pedigree"))
 
-    members = samples.select(*_FAMILY, "sample_id").dropna().distinct()
+    members = samples.select(*_FAMILY, "sample_id").dropna()
     remaining = current_samples.selectExpr("sample_id", "true AS _remains").distinct()
-    counted = join_per_key(members, remaining, "sample_id", "left").groupBy(*_FAMILY)
-    families = counted.agg(F.count("*").alias("sample_count"), F.count_if(F.isnull("_remains")).alias("dropped_count"))
+    members = join_per_key(members, remaining, "sample_id", "left")
 
     trios = pedigree.where((F.col("paternal_id") != _UNKNOWN_PARENT) & (F.col("maternal_id") != _UNKNOWN_PARENT))
-    for role in ("individual_id", "paternal_id", "maternal_id"):
-        held = samples.select("snapshot_id", F.col("sample_id").alias(role)).distinct()
-        trios = join_per_key(trios, held, ["snapshot_id", role], "left_semi")
-    for name, rows in (("individual_count", pedigree), ("trio_count", trios)):
-        individuals = rows.groupBy(*_FAMILY).agg(F.count_distinct("individual_id").alias(name))
-        families = families.join(individuals, _FAMILY, "left")
+    for role in ("paternal_id", "maternal_id", "individual_id"):
+        held = samples.select("snapshot_id", F.col("sample_id").alias(role))
+        trios = trios.join(held, ["snapshot_id", role], "left_semi")
+
+    mentions = union_all(
+        [
+            members.selectExpr(*_FAMILY, "sample_id AS individual_id", "true AS _sample", "_remains"),
+            pedigree.select(*_FAMILY, "individual_id").dropna(),
+            trios.selectExpr(*_FAMILY, "individual_id", "true AS _trio"),
+        ]
+    )
+    # A family's rows are stored side by side. Shuffled by family they stay so, and compress to a fraction.
+    gathered = gather_keys(mentions, _FAMILY, "individual_id", probed=pedigree)
+    people = gathered.groupBy(*_FAMILY, "_salt", "individual_id")
+    counted = {
+        "sample_count": F.isnotnull("_sample"),
+        "dropped_count": F.isnotnull("_sample") & F.isnull("_remains"),
+        "individual_count": F.isnull("_sample"),
+        "trio_count": F.isnotnull("_trio"),
+    }
+    people = people.agg(*(F.bool_or(counts).alias(name) for name, counts in counted.items()))
+    families = people.groupBy(*_FAMILY).agg(*(F.count_if(name).alias(name) for name in counted))
+    families = families.where("sample_count > 0")
 
     named = catalog.select("snapshot_id", "snapshot_name").join(families, "snapshot_id")
-    return named.drop("snapshot_id").fillna(0)
+    return named.drop("snapshot_id")

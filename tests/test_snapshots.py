@@ -5,10 +5,20 @@ import pytest
 from cohortspark.model import Asset, Relationship
 from cohortspark.operators import snapshots
 from cohortspark.operators.index import Index
-from cohortspark.plans.repository import ANALYST, GUEST
+from cohortspark.plans.repository import ANALYST, GUEST, SAMPLE_PEDIGREE
 from cohortspark.plans.snapshots.families import summarize_families
 from cohortspark.plans.snapshots.lifecycle import publish_cohort_snapshot, retire_snapshots
-from tests.support import at, column, executed_plan, frame, largest_share, rows_shuffled, tuples, write_tables
+from tests.support import (
+    at,
+    bytes_shuffled,
+    column,
+    executed_plan,
+    frame,
+    largest_share,
+    rows_shuffled,
+    tuples,
+    write_tables,
+)
 
 ROOTS = "snapshot_id string, root_value string"
 CHAIN = [Relationship("tissue", "donors", "donor", "id"), Relationship("tissue", "assays", "assay", "id")]
@@ -134,6 +144,24 @@ def test_a_family_in_many_snapshots_is_cut_by_many_tasks(spark, configure, datat
     assert related.count() == 400 * 500 and largest_share(related) < 0.35
 
 
+@pytest.mark.parametrize("families, size", [(100, 30), (1, 30_000)])
+def test_families_of_any_size_are_summarized_with_little_shuffling(spark, workspace, configure, families, size):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pedigree = spark.range(families * size).selectExpr(
+        f"string(id DIV {size}) AS family_id",
+        "concat('p', id) AS individual_id",
+        f"if(id % {size} < 2, '0', concat('p', id - 1)) AS paternal_id",
+        f"if(id % {size} < 2, '0', concat('p', id - 2)) AS maternal_id",
+    )
+    samples = pedigree.selectExpr("individual_id AS sample_id", "family_id")
+    roots = samples.selectExpr("'S' AS snapshot_id", "sample_id AS root_value")
+    snapshots.create_snapshots(workspace, {"sample_info": samples, "pedigree": pedigree}, SAMPLE_PEDIGREE, roots)
+    catalog, before = frame(spark, "snapshot_id string, snapshot_name string", [("S", "all")]), bytes_shuffled(spark)
+    summary = tuples(summarize_families(workspace, catalog, samples.where("sample_id <> 'p0'")))
+    assert summary == sorted(("all", str(n), size, int(n == 0), size, size - 2) for n in range(families))
+    assert (bytes_shuffled(spark) - before) / (families * size) < 140
+
+
 def test_a_cohort_is_published_queried_as_it_was_cut_and_retired(spark, tmp_path, workspace):
     held = dict.fromkeys(["child", "twice", "absent"], ["A"])
     held |= {"father": ["A", "B"], "mother": ["A", None], "hidden": ["B"]}
