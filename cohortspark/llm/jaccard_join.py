@@ -16,14 +16,17 @@ from cohortspark.llm.kernels.texts import Texts
 from cohortspark.llm.support import classes
 from cohortspark.llm.support.batches import map_batches, map_whole_groups, numbers, text_function
 from cohortspark.llm.support.rows import attach, digest, ordered_id, text_bytes
-from cohortspark.llm.support.steps import store, store_counted
+from cohortspark.llm.support.steps import store, store_measured
 from cohortspark.operators.graph import connected_components
+from cohortspark.session import shuffle_width
 
 # A task compares two blocks at a time, each of about so many texts or bytes at most.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2 << 20
 # A home of more blocks is crowded, and is first split by an exact filter.
 FEW_BLOCKS = 4
+# That filter takes over a dozen shuffles, which cost each task more than comparing so many tiles outright.
+FILTER_COST_IN_TILES = 4
 _DIGIT_BYTES = 4
 
 
@@ -117,16 +120,18 @@ def _plan_visits(
     """Each candidate's ``nodes``, and its ``visits`` to their homes with the number of ``blocks`` that each needs."""
 
     def measure(candidates: DataFrame) -> tuple[DataFrame, int]:
+        """The visits with the size of their home, and the number of tiles that the crowded homes need."""
         visits = candidates.select("digest", "bytes", F.explode(F.array_distinct("nodes.home")).alias("home"))
         needed = F.least(F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / BLOCK_BYTES)), F.count("*"))
         homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), needed.alias("blocks"))
-        homes, crowded = store_counted(homes.where("visitors > 1"), F.col("blocks") > FEW_BLOCKS)
-        return visits.join(homes, "home"), crowded
+        tiles = F.when(F.col("blocks") > FEW_BLOCKS, F.expr("blocks * (blocks + 1) DIV 2"))
+        homes, measured = store_measured(homes.where("visitors > 1"), tiles=F.sum(tiles))
+        return visits.join(homes, "home"), measured["tiles"] or 0
 
     listed = matches.groupBy("digest").agg(F.collect_list(F.struct("tree", "node", "home")).alias("nodes"))
     candidates = store(listed.join(contents.select("digest", "bytes", "copies"), "digest"))
-    sized, crowded = measure(candidates)
-    if crowded:
+    sized, crowded_tiles = measure(candidates)
+    if crowded_tiles > FILTER_COST_IN_TILES * shuffle_width(contents.sparkSession):
         crowd = sized.where(F.col("blocks") > FEW_BLOCKS).groupBy("digest").agg(F.collect_list("home").alias("crowded"))
         crowd = store(crowd)
         moving = candidates.join(crowd.join(split_crowd(crowd), "digest", "left"), "digest", "left")
@@ -139,7 +144,7 @@ def _plan_visits(
         candidates = store(moving.withColumn("nodes", F.transform("nodes", move)).select(*candidates.columns))
         sized, _ = measure(candidates)
     planned = sized.groupBy("digest").agg(F.collect_list(F.struct("home", "blocks")).alias("visits"))
-    return store(planned.join(candidates.drop("bytes"), "digest"))
+    return planned.join(candidates.drop("bytes"), "digest")
 
 
 def _circles(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -166,7 +171,7 @@ def _circles(texts: DataFrame, threshold: float, shingle_words: int) -> DataFram
     very_early = is_early(2 * threshold / (1 + threshold)).alias("very_early")
     early = store(placed.where(is_early(threshold)).select("digest", "shingle", very_early))
     hubs = store(early.where("very_early").groupBy("shingle").agg(F.min("digest").alias("src")))
-    edges = early.join(hubs, "shingle").selectExpr("src", "digest AS dst").distinct()
+    edges = store(early.join(hubs, "shingle").selectExpr("src", "digest AS dst").distinct())
     return connected_components(edges).selectExpr("node AS digest", "component AS circle")
 
 

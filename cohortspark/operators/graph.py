@@ -15,6 +15,8 @@ from cohortspark.sources.scratch import materialize, materialize_counted, materi
 JUMPS_PER_PASS = 3
 # The results of so many passes are rewritten as one table, to keep plans short.
 MAX_UNIONS = 12
+# The merges of up to so many nodes are sent to the edges, which spares those two shuffles.
+MAX_BROADCAST_NODES = 50_000
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -97,17 +99,23 @@ def connected_components(edges: DataFrame, near: str = "src") -> DataFrame:
     least hash that it is seen to be connected to, which shrinks any graph by a constant share per pass.
     The merges are then undone in reverse. Edges that sort together by the column ``near`` are seen
     together in the first pass, so a good choice leaves little for the others; any choice is correct.
+    Once the edges that are left fit one Arrow batch, a single task merges them all.
     """
-    merges = []
+    merges, batch_rows = [], int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
     edges, remaining = edges.where("src <> dst"), True
     while remaining:
-        merged = materialize(_merge_locally(edges, near, seed=len(merges)))
+        together = edges.hint("rebalance", near).sortWithinPartitions(near)
+        merged, nodes = materialize_counted(_merge_locally(together, seed=len(merges)))
         merges.append(merged)
+        merged = F.broadcast(merged) if nodes <= MAX_BROADCAST_NODES else merged
         for end in ("src", "dst"):
             edges = edges.join(merged.toDF(end, "_into"), end).drop(end).withColumnRenamed("_into", end)
         crossing = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges, remaining = materialize_counted(crossing.distinct())
         near = "src"
+        if 0 < remaining <= batch_rows:
+            merges.append(materialize(_merge_locally(edges.coalesce(1), seed=len(merges), as_one_batch=True)))
+            break
 
     labels = merges.pop()
     while merges:
@@ -129,11 +137,11 @@ def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return leader
 
 
-def _merge_locally(edges: DataFrame, near: str, seed: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, seed: int, as_one_batch: bool = False) -> DataFrame:
     """For each ``node``, as its ``component``, the node of least hash that any Arrow batch of edges connects it to."""
 
     def lead_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in [pd.concat(batches)] if as_one_batch else batches:
             ends, nodes = pd.factorize(pd.concat([batch["src"], batch["dst"]]))
             hashes = np.empty(len(nodes), np.int64)
             hashes[ends] = np.concatenate([batch["src_hash"], batch["dst_hash"]])
@@ -143,7 +151,7 @@ def _merge_locally(edges: DataFrame, near: str, seed: int) -> DataFrame:
             yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "hash": hashes[leader]})
 
     hashes = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_hash") for end in ("src", "dst"))
-    together = edges.hint("rebalance", near).sortWithinPartitions(near).select("src", "dst", *hashes)
+    hashed = edges.select("src", "dst", *hashes)
     node_type = edges.schema["src"].dataType.simpleString()
-    offers = together.mapInPandas(lead_batches, f"node {node_type}, leader {node_type}, hash bigint")
+    offers = hashed.mapInPandas(lead_batches, f"node {node_type}, leader {node_type}, hash bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))

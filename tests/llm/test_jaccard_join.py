@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortspark.llm import jaccard_join
 from cohortspark.llm.jaccard_join import drop_near_duplicates, link_similar
 from cohortspark.llm.kernels.lsh_forest import Forest
 from cohortspark.llm.kernels.shingles import minhash
@@ -93,3 +94,11 @@ def test_pages_that_only_share_a_template_are_not_compared(spark, monkeypatch, o
     rows = by_id(link_similar(documents(spark, pages + copies), block_texts=8))
     assert [row["class_id"] for row in rows] == [*range(2000), *range(100)]
     assert tiled[0] < 5 * len(rows)
+
+
+def test_a_crowd_of_few_tiles_is_compared_outright(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "201"})
+    monkeypatch.setattr(jaccard_join, "_circles", lambda *_: pytest.fail("the filter costs more than these tiles"))
+    pages = [f"{prose(1, 150)} page{n}" for n in range(120)]
+    rows = by_id(link_similar(documents(spark, pages), block_texts=24))
+    assert [(row["class_id"], row["n_links"]) for row in rows] == [(0, 119)] * 120

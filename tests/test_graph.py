@@ -74,6 +74,14 @@ def test_components_equal_breadth_first_search(spark, configure, edges, batch_si
     }
 
 
+def test_edges_that_fit_one_batch_are_merged_in_one_last_pass(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    passes, merge = [], graph._merge_locally
+    monkeypatch.setattr(graph, "_merge_locally", lambda *edges, **how: passes.append(how) or merge(*edges, **how))
+    labels = dict(tuples(graph.connected_components(frame(spark, "src string, dst string", chain("c", 2000)))))
+    assert (len(labels), len(set(labels.values())), len(passes)) == (2001, 1, 2)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similar_snapshots_equal_all_pairs(spark, threshold):
     chance = random.Random(3)
