@@ -47,7 +47,7 @@ class SampleIndexJob:
             return self.index.write(change.documents, self.mapping)
         changed, count = materialize_counted(change.changed)
         if count:
-            self.index.put(changed)
+            self.index.put(changed, in_ranges=False)
         return union_all([self.repository.documents(), changed.drop(DELETED).limit(0)])
 
 

@@ -27,6 +27,7 @@ from tests.support import (
     policies_of,
     read_rows,
     rows_scanned,
+    rows_shuffled,
     tuples,
     write_tables,
     written_rows,
@@ -168,6 +169,20 @@ def test_a_fetch_by_id_skips_nearly_all_row_groups(spark, tmp_path, monkeypatch)
     assert fetch(joined)[0] == ["14"]
 
 
+def test_an_audit_shuffles_documents_and_not_their_memberships(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names, ids = [f"s{n:02d}" for n in range(50)], [f"r{n:03d}" for n in range(200)]
+    stored = [*((root, [*names, None, "s00"], 1) for root in ids[2:]), ("r001", names, None), (None, names, 1)]
+    index = frame(spark, "root_id string, snapshot_ids array<string>, n int", [*stored, stored[0], ("r000", None, 1)])
+    catalog = frame(spark, "snapshot_id string, created_at timestamp", [(name, NOW) for name in names])
+    roots = frame(spark, "snapshot_id string, root_value string", [(name, root) for name in names for root in ids])
+    rows = frame(spark, "id string, n int", [(root, 1) for root in [*ids, "r199", None]])
+    before = rows_shuffled(spark)
+    audit = tuples(indexing.reconcile(index, catalog, roots, rows, "id", ["n"]))
+    assert audit == [(name, 200, 201, 1, 2, 1, "r199", False) for name in names]
+    assert rows_shuffled(spark) - before < 1.5 * len(names) * len(ids)
+
+
 def test_fields_that_bodies_bring(spark, tmp_path):
     index = Index(spark, tmp_path).create({"depth": keyword(FLOAT)}, frame(spark, INDEX, [("old", [])]))
     bodies = [
